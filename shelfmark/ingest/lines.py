@@ -1,0 +1,131 @@
+"""Type each dump line and tie it to its record.
+
+A line belongs to the nearest ``Id`` line above it. Neither a file nor a record is safe to handle
+in one task: a dump can be a single file, and a popular product's record grows with its reviews.
+So lines are worked on in task-sized blocks, cut into *fragments* at each ``Id`` line. Only a
+block's first and last fragment can be part of a longer record. Those are stitched together from
+two summary rows per block, and the outcome is joined back on the partitioning the lines already
+have. The lines are shuffled once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+
+from shelfmark.functions import dump_syntax
+from shelfmark.functions.columns import listed, named
+from shelfmark.operators.ranking import BEFORE_HERE, UP_TO_HERE, WHOLE_GROUP
+
+IN_BLOCK = "PARTITION BY file_name, block ORDER BY position"
+IN_FRAGMENT = "PARTITION BY file_name, block, fragment ORDER BY position"
+
+# The lines above a file's first record, its banner, have record number -1.
+IN_A_RECORD = "record_no >= 0"
+
+_ASIN_ON_LINE = f"if(kind = 'ASIN', {dump_syntax.label_value('ltrim(line)', 'kind')}, NULL)"
+
+
+def parse_lines(lines: DataFrame, kinds: Collection[str] | None = None) -> DataFrame:
+    """Parse the lines that ``shelfmark.sources.dump_files`` reads.
+
+    Adds each line's ``kind``, its record's ``record_no`` (from 0 within the file) and ``asin``,
+    and sets ``batch_no`` to that of the record. A header line gets its ``value``, a path line its
+    ``nodes`` and a review line its ``review``; ``entry_no`` counts a record's paths, and its
+    reviews, from 0. Unreadable values become null.
+
+    ``kinds`` drops all other lines, except ``Id`` lines, before the shuffle.
+    """
+    classified = lines.selectExpr("*", "ltrim(line) AS unindented").selectExpr(
+        "* EXCEPT (unindented)", f"{dump_syntax.line_kind('line', 'unindented')} AS kind"
+    )
+    if kinds is not None:
+        classified = classified.where(f"kind IN ({listed(repr(kind) for kind in ('Id', *kinds))})")
+    # The join below would add this filter to one of its sides only, and so prevent them from
+    # sharing one scan and shuffle.
+    cut = classified.where("file_name IS NOT NULL AND block IS NOT NULL").selectExpr(
+        "*", f"count_if(kind = 'Id') OVER ({IN_BLOCK} {UP_TO_HERE}) AS fragment"
+    )
+    cut = cut.selectExpr("* EXCEPT (line)", f"{dump_syntax.without_carriage_return('line')} AS line")
+
+    def entry_no(kind: str) -> str:
+        return f"{kind}s_seen - 1 + if(fragment = 0, carried_{kind}s, 0)"
+
+    placed = (
+        cut.join(_stitch_blocks(cut), ["file_name", "block"])
+        .selectExpr(
+            "*",
+            f"first(batch_no) OVER ({IN_FRAGMENT} {UP_TO_HERE}) AS own_batch",
+            f"first({_ASIN_ON_LINE}, true) OVER ({IN_FRAGMENT} {WHOLE_GROUP}) AS own_asin",
+            f"count_if(kind = 'review') OVER ({IN_FRAGMENT} {UP_TO_HERE}) AS reviews_seen",
+            f"count_if(kind = 'path') OVER ({IN_FRAGMENT} {UP_TO_HERE}) AS paths_seen",
+        )
+        .selectExpr(
+            "file_name",
+            "block",
+            "position",
+            "line",
+            "kind",
+            "carried_record + fragment AS record_no",
+            "if(fragment = 0, coalesce(carried_batch, own_batch), own_batch) AS batch_no",
+            "CASE fragment WHEN 0 THEN carried_asin WHEN last_fragment THEN last_asin ELSE own_asin END AS asin",
+            f"CASE kind WHEN 'review' THEN {entry_no('review')} WHEN 'path' THEN {entry_no('path')} END AS entry_no",
+        )
+    )
+    return _with_values(placed)
+
+
+def _stitch_blocks(cut: DataFrame) -> DataFrame:
+    """One row per block, on the record it carries on from earlier blocks and the one it leaves open."""
+    fragments = cut.groupBy("file_name", "block", "fragment").agg(
+        *named(
+            batch_no="max(if(kind = 'Id', batch_no, NULL))",
+            asin=f"min_by({_ASIN_ON_LINE}, if(kind = 'ASIN', position, NULL))",
+            reviews="count_if(kind = 'review')",
+            paths="count_if(kind = 'path')",
+        )
+    )
+    in_file = "PARTITION BY file_name ORDER BY block, fragment"
+    in_record = "PARTITION BY file_name, record_no ORDER BY block"
+    return (
+        fragments.selectExpr("*", "max(fragment) OVER (PARTITION BY file_name, block) AS last_fragment")
+        .where("fragment IN (0, last_fragment)")
+        # The number of a block's last fragment is also the number of records the block opens.
+        .selectExpr("*", f"sum(fragment) OVER ({in_file} {UP_TO_HERE}) - 1 AS record_no")
+        .selectExpr(
+            "file_name",
+            "block",
+            "fragment",
+            "record_no",
+            f"max(batch_no) OVER ({in_record} {WHOLE_GROUP}) AS record_batch",
+            f"first(asin, true) OVER ({in_record} {WHOLE_GROUP}) AS record_asin",
+            f"sum(reviews) OVER ({in_record} {BEFORE_HERE}) AS reviews_before",
+            f"sum(paths) OVER ({in_record} {BEFORE_HERE}) AS paths_before",
+        )
+        .groupBy("file_name", "block")
+        .agg(
+            *named(
+                carried_record="max(record_no) - max(fragment)",
+                carried_batch="min_by(record_batch, fragment)",
+                carried_asin="min_by(record_asin, fragment)",
+                carried_reviews="min_by(reviews_before, fragment)",
+                carried_paths="min_by(paths_before, fragment)",
+                last_fragment="max(fragment)",
+                last_asin="max_by(record_asin, fragment)",
+            )
+        )
+    )
+
+
+def _with_values(lines: DataFrame) -> DataFrame:
+    return (
+        lines.selectExpr("*", f"if(kind = 'review', {dump_syntax.tokens('line')}, NULL) AS words")
+        .selectExpr("*", "split(get(words, 0), '-') AS date_parts")
+        .selectExpr(
+            *lines.columns,
+            f"{dump_syntax.label_value('ltrim(line)', 'kind')} AS value",
+            f"if(kind = 'path', {dump_syntax.path_nodes('ltrim(line)')}, NULL) AS nodes",
+            f"if(kind = 'review', {dump_syntax.review_fields('words', 'date_parts')}, NULL) AS review",
+        )
+    )
