@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +15,8 @@ from types import SimpleNamespace
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfmark.model import CATALOG_TABLES, DUMP_LINES, STAGED_TABLES, Table
 
@@ -26,17 +30,54 @@ ARROW_TYPES = {
     "timestamp": pa.timestamp("us", "UTC"),
 }
 
+EVERY_SCENARIO = ("sample", "awkward", "strained", "empty")
+
+
+@dataclass(frozen=True)
+class Result:
+    """A query's collected result, with the folders it read and wrote."""
+
+    name: str
+    frame: DataFrame
+    rows: list[Row]
+    data_dir: str
+    output_dir: str
+
+    def input(self, table: Table) -> list[SimpleNamespace]:
+        return read_rows(self.data_dir, table)
+
+
+def runs(*names: str, on: Sequence[str] = EVERY_SCENARIO):
+    """Run a test once per query and scenario, passing the outcome as the ``result`` fixture."""
+    cases = [(name, scenario) for name in names for scenario in on]
+    return pytest.mark.parametrize("result", cases, indirect=True, ids="-".join)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """The plan of ``frame``; once it has been collected, the plan that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def write_rows(path: Path, table: Table, rows: Iterable[Sequence]) -> None:
-    """Write tuples in the table's column order as one Parquet file."""
+def arrow_table(table: Table, rows: Iterable[Sequence]) -> pa.Table:
+    """Tuples in the table's column order, typed."""
     schema = pa.schema([(name, ARROW_TYPES[sql_type]) for name, sql_type in table.types.items()])
+    return pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema)
+
+
+def frame_of(spark: SparkSession, table: Table | str, rows: Iterable[Sequence]) -> DataFrame:
+    """Tuples as a DataFrame with the columns of a table or of a DDL schema."""
+    return spark.createDataFrame(arrow_table(Table("rows", table) if isinstance(table, str) else table, rows))
+
+
+def write_rows(path: Path, table: Table, rows: Iterable[Sequence]) -> None:
+    """Write tuples as one Parquet file."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(table.columns, row, strict=True)) for row in rows], schema), path)
+    pq.write_table(arrow_table(table, rows), path)
 
 
 def write_data_folder(folder: Path, rows: Mapping[Table, Iterable[Sequence]]) -> str:
@@ -51,6 +92,15 @@ def read_rows(data_dir: str, table: Table) -> list[SimpleNamespace]:
     return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()]
 
 
+def written_rows(store_dir: str, table: Table) -> list[tuple]:
+    """The rows in the files that a store's newest manifest lists for ``table``, read without Spark."""
+    manifest = json.loads(max(Path(store_dir, "versions").glob("[0-9]*.json")).read_text())
+    files = (
+        file for segment in manifest["segments"].get(table.name, []) for file in Path(store_dir, segment["path"]).glob("part-*")
+    )
+    return [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over a data folder."""
     with duckdb.connect(config={"threads": 2}) as connection:
