@@ -17,7 +17,6 @@ from shelfmark.plans.publish import publish_catalog
 from shelfmark.plans.salvage import salvage_dump
 from shelfmark.registry import all_queries
 from shelfmark.session import build_session
-from shelfmark.sources.dump_files import watch_dump
 from shelfmark.sources.store import TableStore
 from shelfmark.streaming.products import live_dump_products
 
@@ -72,7 +71,7 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    live = live_dump_products(watch_dump(spark, options.inbox), options.output)
+    live = live_dump_products(spark, options.inbox, options.output)
     if options.once:
         live.catch_up()
     else:

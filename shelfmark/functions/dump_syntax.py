@@ -1,6 +1,6 @@
-"""The syntax of single dump lines, as SQL expressions that never raise on bad input.
+"""The syntax of a product dump, as SQL expressions that never raise on bad input.
 
-A record looks like this; ``shelfmark.ingest`` puts the lines together::
+A record runs from its ``Id`` line to the next one, or to the end of the file::
 
     Id:   7
     ASIN: 0500000007
@@ -12,78 +12,101 @@ A record looks like this; ``shelfmark.ingest`` puts the lines together::
        |Books[100]|Travel [maps][4711]
       reviews: total: 3  downloaded: 1  avg rating: 4.5
         2019-3-7  customer:  U00000000000A  rating: 5  votes:  10  helpful:   9
+
+Lines are recognised by how they start, never by their position or by a declared count. The
+``text`` that the functions take is any number of lines, as ``framed`` returns them.
 """
 
-# The text that opens a record, and the labels of a record's other header lines.
+from collections.abc import Iterable
+
+# The text that opens a record, and the labels of its other header lines.
 RECORD_START = "Id:   "
 LABELS = ("ASIN", "title", "group", "salesrank", "similar", "categories", "reviews")
 
 # The banner line that declares how many records a file holds.
 BANNER_TOTAL = "Total items: "
 
+# The pattern that each kind of line starts with, after any spaces.
+LINE_STARTS = {"path": r"\|", "review": "[0-9]+-[0-9]+-[0-9]+", **{label: f"{label}: " for label in LABELS}}
+
+
+def is_one_of(line: str, kinds: Iterable[str]) -> str:
+    """Whether a single line opens a record or starts like one of these ``LINE_STARTS``."""
+    return f"{line} RLIKE r'^({RECORD_START}| *+({'|'.join(LINE_STARTS[kind] for kind in kinds)}))'"
+
+
+def framed(text: str) -> str:
+    """``text`` with a line feed before and after every line, and one closing carriage return dropped from each."""
+    return rf"replace(concat('\n', {text}, '\n'), '\r\n', '\n')"
 
-def number(text: str, sql_type: str) -> str:
-    """``text`` as a number if it is an optional minus and ASCII digits that fit the type, else null."""
-    return rf"if({text} RLIKE r'^-?[0-9]+\z', try_cast({text} AS {sql_type}), NULL)"
 
+def number(value: str, sql_type: str) -> str:
+    """``value`` as a number if it is an optional minus and ASCII digits that fit the type, else null."""
+    return rf"if({value} RLIKE r'^-?[0-9]+\z', try_cast({value} AS {sql_type}), NULL)"
 
-def tokens(text: str) -> str:
+
+def tokens(value: str) -> str:
     """The non-empty pieces between spaces."""
-    return f"array_remove(split({text}, ' '), '')"
+    return f"array_remove(split({value}, ' '), '')"
 
 
-def without_carriage_return(line: str) -> str:
-    """``line`` without the one carriage return that a CRLF file leaves at its end."""
-    return rf"if(endswith({line}, '\r'), left({line}, length({line}) - 1), {line})"
+def record_id(text: str) -> str:
+    """The rest of the first line, if that opens a record."""
+    rest = rf"substring(substring_index({text}, '\n', 2), {len(RECORD_START) + 2})"
+    return rf"if(startswith({text}, '\n{RECORD_START}'), {rest}, NULL)"
 
 
-def line_kind(line: str, unindented: str) -> str:
-    """``Id``, one of ``LABELS``, ``path``, ``review`` or ``other``. Labels count only at the start."""
-    labelled = " ".join(f"WHEN startswith({unindented}, '{label}: ') THEN '{label}'" for label in LABELS)
-    return rf"""CASE
-        WHEN startswith({line}, '{RECORD_START}') THEN 'Id'
-        WHEN startswith({unindented}, '|') THEN 'path'
-        WHEN {unindented} RLIKE r'^[0-9]+-[0-9]+-[0-9]+( |\r?\z)' THEN 'review'
-        {labelled}
-        ELSE 'other' END"""
+def header_lines(text: str) -> str:
+    """The lines that start with one of the ``LABELS``, without their indent."""
+    return rf"regexp_extract_all({text}, r'\n *+((?:{'|'.join(LABELS)}): [^\n]*)')"
+
 
+def label_value(headers: str, label: str) -> str:
+    """The untrimmed rest of the first of the ``header_lines`` with this label; null if there is none."""
+    return f"substring(get(filter({headers}, line -> startswith(line, '{label}: ')), 0), {len(label) + 3})"
 
-def label_value(unindented: str, kind: str) -> str:
-    """The untrimmed rest of a header line; null for the other kinds of line."""
-    return f"""CASE
-        WHEN {kind} = 'Id' THEN substring({unindented}, {len(RECORD_START) + 1})
-        WHEN {kind} NOT IN ('review', 'path', 'other') THEN substring({unindented}, length({kind}) + 3) END"""
 
+def banner_total(text: str) -> str:
+    """The number on the first line that declares a readable record count."""
+    declared = rf"regexp_extract_all({text}, r'\n{BANNER_TOTAL}(-?[0-9]+)(?=\n)')"
+    return f"get(array_compact(try_cast({declared} AS array<bigint>)), 0)"
 
-def banner_total(line: str) -> str:
-    """The record count on a banner line; null for any other line."""
-    total = number(f"substring({line}, {len(BANNER_TOTAL) + 1})", "bigint")
-    return f"if(startswith({line}, '{BANNER_TOTAL}'), {total}, NULL)"
 
+def filled_lines(text: str) -> str:
+    """The number of lines that are not empty."""
+    return rf"regexp_count({text}, r'\n[^\n]')"
 
-def path_nodes(unindented: str) -> str:
-    """The nodes of a path line, root first.
+
+def paths(text: str) -> str:
+    """For each path line, its nodes from the root down.
 
     The id is in the bracket that ends a node, and the name stops at its first bracket, so
     ``Best of [1999][77]`` is category 77, named ``"Best of "``.
     """
-    return rf"""transform(split(substring({unindented}, 2), r'\|'), node -> named_struct(
-        'category_id', try_cast(regexp_extract(node, r'\[(-?[0-9]+)\]\z', 1) AS bigint),
-        'category_name', nullif(substring_index(node, '[', 1), '')))"""
-
-
-def calendar_date(parts: str) -> str:
-    """The date for an array of year, month and day digits; null if there is no such day."""
-    year, month, day = (f"try_cast(get({parts}, {index}) AS int)" for index in range(3))
-    midnight = f"try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0)"
-    return f"if({year} >= 1 AND {year} <= 9999, date({midnight}), NULL)"
-
-
-def review_fields(words: str, date_parts: str) -> str:
-    """The values of a review line. They are found by position, since the words between them vary."""
-    return f"""named_struct(
-        'review_date', {calendar_date(date_parts)},
-        'customer_id', get({words}, 2),
-        'rating', {number(f"get({words}, 4)", "int")},
-        'votes', {number(f"get({words}, 6)", "int")},
-        'helpful', {number(f"get({words}, 8)", "int")})"""
+    node = r"""named_struct(
+        'category_id', try_cast(regexp_extract(node, r'\[(-?[0-9]+)\]\z') AS bigint),
+        'category_name', nullif(substring_index(node, '[', 1), ''))"""
+    lines = rf"regexp_extract_all({text}, r'\n *+{LINE_STARTS['path']}([^\n]*)')"
+    return rf"transform({lines}, line -> transform(split(line, r'\|'), node -> {node}))"
+
+
+def reviews(text: str) -> str:
+    """For each review line, its values. They are found by position, since the words between them vary."""
+    review = f"""named_struct(
+        'review_date', {calendar_date("words[0]")},
+        'customer_id', get(words, 2),
+        'rating', {number("get(words, 4)", "int")},
+        'votes', {number("get(words, 6)", "int")},
+        'helpful', {number("get(words, 8)", "int")})"""
+    lines = rf"regexp_extract_all({text}, r'\n *+({LINE_STARTS['review']}(?=[ \n])[^\n]*)')"
+    return f"transform(transform({lines}, line -> {tokens('line')}), words -> {review})"
+
+
+def calendar_date(value: str) -> str:
+    """The day that ``year-month-day`` digits name, however they are padded; null if there is no such day."""
+    year, month, day = (f"try_cast(split_part({value}, '-', {part}) AS int)" for part in (1, 2, 3))
+    # Spark's cast is several times faster, but only takes the usual padding.
+    return rf"""CASE
+        WHEN {value} RLIKE r'^[1-9][0-9]{{3}}-[0-9][0-9]?-[0-9][0-9]?\z' THEN try_cast({value} AS date)
+        WHEN {year} >= 1 AND {year} <= 9999 THEN date(try_make_timestamp_ntz({year}, {month}, {day}, 0, 0, 0))
+        END"""

@@ -1,7 +1,7 @@
 """The catalog rows in a parsed dump, unchecked: faulty and repeated records give rows like any other.
 
 Rows keep the ``batch_no`` of their record. Those that a later row can supersede also have
-``seq``, their place in the dump.
+``seq``, their place in the dump. Numbering comes from array positions, so it needs no shuffle.
 """
 
 from __future__ import annotations
@@ -9,43 +9,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named
-from shelfmark.ingest.lines import IN_A_RECORD
 from shelfmark.ingest.records import DUMP_ORDER
 from shelfmark.model import PRODUCTS
 
 
-def extract_products(records: DataFrame) -> DataFrame:
+def extract_products(parsed: DataFrame) -> DataFrame:
     """One product per record. A discontinued one has no title, rank or group."""
-    return records.selectExpr(*PRODUCTS.columns, "batch_no", f"{DUMP_ORDER} AS seq")
+    return parsed.where("opens").selectExpr(*PRODUCTS.columns, "batch_no", f"{DUMP_ORDER} AS seq")
 
 
 def extract_groups(products: DataFrame) -> DataFrame:
-    """The distinct group names of records or product rows, each with its ``record_count``."""
+    """The distinct group names of product rows, each with its ``record_count``."""
     return products.where("group_name IS NOT NULL").groupBy("group_name").agg(*named(record_count="count(*)"))
 
 
-def extract_similar(records: DataFrame) -> DataFrame:
+def extract_similar(parsed: DataFrame) -> DataFrame:
     """One directed link per listed target. No reverse link is added."""
-    return records.selectExpr("asin", "explode(similar_asins) AS similar_asin", "batch_no")
+    return parsed.where("opens").selectExpr("asin", "explode(similar_asins) AS similar_asin", "batch_no")
 
 
-def extract_paths(lines: DataFrame) -> DataFrame:
-    """One numbered path per path line, with its ``node_count``."""
-    paths = lines.where(f"kind = 'path' AND {IN_A_RECORD}")
-    return paths.selectExpr("asin", "entry_no AS path_no", "size(nodes) AS node_count", "batch_no")
+def extract_paths(parsed: DataFrame) -> DataFrame:
+    """One path per path line, numbered from 0 within its record, with its ``node_count``."""
+    return _numbered_paths(parsed).selectExpr("asin", "path_no", "size(nodes) AS node_count", "batch_no")
 
 
-def extract_path_nodes(lines: DataFrame) -> DataFrame:
+def extract_path_nodes(parsed: DataFrame) -> DataFrame:
     """One row per node of each path line, with its ``depth`` from 1 and its ``category_name``."""
-    nodes = lines.where(f"kind = 'path' AND {IN_A_RECORD}").selectExpr("*", "posexplode_outer(nodes) AS (place, node)")
+    nodes = _numbered_paths(parsed).selectExpr("*", "posexplode(nodes) AS (level, node)")
     return nodes.selectExpr(
         "asin",
-        "entry_no AS path_no",
+        "path_no",
         "node.category_id",
-        "place + 1 AS depth",
+        "level + 1 AS depth",
         "node.category_name",
         "batch_no",
-        f"struct({DUMP_ORDER} AS record, entry_no, place) AS seq",
+        f"struct({DUMP_ORDER} AS fragment, path_no, level) AS seq",
     )
 
 
@@ -55,15 +53,20 @@ def extract_categories(path_nodes: DataFrame) -> DataFrame:
     return identified.agg(*named(category_name="nullif(max_by(category_name, seq), '')"))
 
 
-def extract_reviews(lines: DataFrame) -> DataFrame:
-    """One review per review line, numbered in file order, so that identical lines all survive."""
-    return lines.where(f"kind = 'review' AND {IN_A_RECORD}").selectExpr(
+def extract_reviews(parsed: DataFrame) -> DataFrame:
+    """One review per review line, numbered from 0 within its record, so that identical lines all survive."""
+    return parsed.selectExpr("*", "posexplode(reviews) AS (place, review)").selectExpr(
         "asin",
         "review.review_date",
         "review.customer_id",
-        "entry_no AS review_no",
+        "reviews_before + place AS review_no",
         "review.rating",
         "review.votes",
         "review.helpful",
         "batch_no",
     )
+
+
+def _numbered_paths(parsed: DataFrame) -> DataFrame:
+    paths = parsed.selectExpr("*", "posexplode(paths) AS (place, nodes)")
+    return paths.selectExpr("*", "paths_before + place AS path_no")

@@ -5,51 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named, union_all
-from shelfmark.functions.dump_syntax import banner_total
+from shelfmark.functions.dump_syntax import banner_total, filled_lines, framed
 from shelfmark.functions.terms import IS_LISTED, PRODUCT_DETAILS
-from shelfmark.ingest.lines import IN_A_RECORD
-from shelfmark.ingest.records import DUMP_ORDER, RECORD_KEY, parse_records
+from shelfmark.ingest.records import DUMP_ORDER, RECORD_KEY
+from shelfmark.ingest.stitch import stitch
 from shelfmark.model import PRODUCTS
 from shelfmark.operators.merge import latest_per_key, matching_rows
 from shelfmark.operators.skew import salted_join
-from shelfmark.sources.scratch import materialize
 
 
-def file_summary(lines: DataFrame, file_names: DataFrame) -> DataFrame:
+def file_summary(fragments: DataFrame, file_names: DataFrame) -> DataFrame:
     """Each file's record count against the one its banner declares, to catch truncated deliveries."""
-    per_record = (
-        lines.selectExpr("*", f"if({IN_A_RECORD}, NULL, {banner_total('line')}) AS total")
-        .groupBy(*RECORD_KEY)
-        .agg(
-            *named(
-                filled_lines="count_if(line <> '')",
-                declared_count="min_by(total, if(total IS NULL, NULL, struct(block, position)))",
-            )
-        )
+    measured = fragments.selectExpr("* EXCEPT (text)", f"{framed('text')} AS text").selectExpr(
+        "* EXCEPT (text)",
+        f"bigint({filled_lines('text')}) AS filled_lines",
+        f"if(opened = 0, {banner_total('text')}, NULL) AS declared",
     )
+    stitched = stitch(measured, merge={"filled_lines": "sum", "declared": "first"}, offsets={})
     return (
-        union_all([per_record, file_names])
+        union_all([stitched.fragments, file_names])
         .groupBy("file_name")
         .agg(
             *named(
-                record_count=f"count_if({IN_A_RECORD})",
-                declared_count="max(declared_count)",
-                complete=f"count_if({IN_A_RECORD}) = max(declared_count)",
-                longest_record=f"max(if({IN_A_RECORD}, filled_lines, 0))",
+                record_count="coalesce(max(record_no) + 1, 0)",
+                declared_count="max(if(record_no < 0, declared, NULL))",
+                longest_record="max(if(record_no >= 0, filled_lines, 0))",
             )
         )
+        .selectExpr("* EXCEPT (longest_record)", "record_count = declared_count AS complete", "longest_record")
     )
 
 
-def record_faults(records: DataFrame) -> DataFrame:
+def record_faults(parsed: DataFrame) -> DataFrame:
     """One row for each record and kind of fault it has."""
-    return records.selectExpr(*RECORD_KEY, "explode(faults) AS fault", "batch_no", "asin")
+    return parsed.where("opens").selectExpr(*RECORD_KEY, "explode(faults) AS fault", "batch_no", "asin")
 
 
-def review_coverage(records: DataFrame) -> DataFrame:
+def review_coverage(parsed: DataFrame) -> DataFrame:
     """Per group, how many of the reviews that the source declares are really in the dump."""
     return (
-        records.where("declared_reviews IS NOT NULL")
+        parsed.where("opens AND declared_reviews IS NOT NULL")
         .groupBy("group_name")
         .agg(
             *named(
@@ -63,22 +58,19 @@ def review_coverage(records: DataFrame) -> DataFrame:
     )
 
 
-def catalog_diff(lines: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
+def catalog_diff(parsed: DataFrame, products: DataFrame, reviews: DataFrame) -> DataFrame:
     """What each product's last sound record would change: its details, and reviews not yet stored."""
-    lines = materialize(lines.drop("line"))
-    sound = parse_records(lines).where("size(faults) = 0").select(*RECORD_KEY, "batch_no", *PRODUCTS.columns)
+    sound = parsed.where("opens AND size(faults) = 0")
+    latest = latest_per_key(sound.selectExpr(*RECORD_KEY, *PRODUCTS.columns, f"{DUMP_ORDER} AS seq"), ["asin"], "seq")
 
     # A crawl renumbers a product's reviews, so they are recognised by day and customer.
     identity = ["asin", "review_date", "customer_id"]
-    crawled = lines.where("kind = 'review'").selectExpr(
-        *RECORD_KEY, "entry_no", "asin", "review.review_date", "review.customer_id"
-    )
+    crawled = parsed.selectExpr(*RECORD_KEY, "fragment_no", "asin", "inline(reviews)")
     known = matching_rows(reviews.select(*identity), crawled, identity).distinct()
     unseen = salted_join(crawled, known, identity, "left_anti").groupBy(*RECORD_KEY).count()
 
     return (
-        latest_per_key(sound, ["asin"], DUMP_ORDER)
-        .join(products.selectExpr("asin", f"{PRODUCT_DETAILS} AS stored"), "asin", "left")
+        latest.join(products.selectExpr("asin", f"{PRODUCT_DETAILS} AS stored"), "asin", "left")
         .join(unseen, RECORD_KEY, "left")
         .selectExpr(
             "asin",

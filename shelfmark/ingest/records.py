@@ -1,30 +1,44 @@
-"""Sum parsed dump lines up to one row per record, and judge each record."""
+"""Parse the fragments of a dump into typed records, and judge each record."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
+from shelfmark.functions import dump_syntax
 from shelfmark.functions.columns import listed, named
 from shelfmark.functions.dump_syntax import LABELS, number, tokens
-from shelfmark.ingest.lines import IN_A_RECORD
+from shelfmark.ingest.stitch import Stitched, stitch
 from shelfmark.model import Table
 from shelfmark.operators.constraints import too_long
-from shelfmark.operators.skew import salted_join
 
 RECORD_KEY = ["file_name", "record_no"]
 
-# The order in which a load meets the records. Where records disagree, the last one wins.
-DUMP_ORDER = "struct(batch_no, file_name, record_no)"
+# The order in which a load meets the fragments. Where records disagree, the last one wins.
+DUMP_ORDER = "struct(batch_no, file_name, block, part_no)"
 
-# Records that were set aside, with their text. A very long record has several numbered parts.
+# Records that were set aside, with their text. A record may have several rows, numbered from 0.
 REJECTED_RECORDS = Table(
     "rejected_records",
-    "batch_no int, file_name string, record_no bigint, outcome string, part_no int, raw_text string",
+    "batch_no int, file_name string, record_no bigint, outcome string, fragment_no bigint, raw_text string",
 )
 
+_HEADER_TEXTS = [f"{label.lower()}_text" for label in ("Id", *LABELS)]
+
+# What can be wrong with the path and review lines of one fragment.
+_ENTRY_FLAWS = {
+    "has_bad_date": "exists(reviews, review -> review.review_date IS NULL)",
+    "has_bad_number": """exists(reviews, r -> r.rating IS NULL OR r.votes IS NULL OR r.helpful IS NULL)
+        OR exists(flatten(paths), node -> node.category_id IS NULL)""",
+    "has_long_entry": f"""exists(reviews, review -> {too_long("customer_id", "review.customer_id")})
+        OR exists(flatten(paths), node -> {too_long("category_name", "node.category_name")})""",
+    "has_looping_path": "exists(paths, path -> size(array_distinct(path.category_id)) < size(path))",
+}
+
 # Each kind of fault, and when a record has it. An absent count line declares 0.
 _FAULTS = {
-    "no_asin": "ASIN_text IS NULL",
+    "no_asin": "asin IS NULL",
     "bad_number": "product_id IS NULL OR (salesrank_text IS NOT NULL AND sales_rank IS NULL) OR has_bad_number",
     "bad_date": "has_bad_date",
     "path_count": f"NOT path_count <=> if(categories_text IS NULL, 0, {number('categories_text', 'bigint')})",
@@ -32,89 +46,88 @@ _FAULTS = {
 }
 
 
-def parse_records(lines: DataFrame, **extra: str) -> DataFrame:
-    """One row per record of the parsed ``lines``, faulty and repeated records included.
+def parse_records(fragments: DataFrame, by_batch: bool = False, keep_text: bool = False) -> Stitched:
+    """Parse what ``shelfmark.sources.dump_files`` reads. Faulty and repeated records are kept.
 
-    Besides the product's columns and ``similar_asins``, a row has ``declared_reviews`` (the total
-    that the source claims), ``review_count`` (the lines present), its ``faults``, whether a value
-    is ``too_long`` for the catalog, whether it ``repeats_key`` within itself, and the ``extra``
-    SQL aggregates over its lines. Fields are found by label, and the first line with one counts.
+    The result has a row per fragment of a record; ``opens`` marks the first, so that filter gives
+    one row per record. A row has its own ``paths`` and ``reviews``, numbered on from
+    ``paths_before`` and ``reviews_before``, and with ``keep_text`` its ``raw_text``.
+
+    The other columns describe the whole record: the product's five, ``similar_asins``,
+    ``declared_reviews`` (the total that the source claims), ``review_count`` (the lines present),
+    its ``faults``, whether a value is ``too_long`` for the catalog, and whether it ``repeats_key``
+    within itself. A missing or unreadable value is null.
     """
-    headers = {
-        f"{label}_text": f"min_by(value, if(kind = '{label}', struct(block, position), NULL))"
-        for label in ("Id", *LABELS)
-    }
-    summed = (
-        lines.where(IN_A_RECORD)
-        .groupBy(*RECORD_KEY)
-        .agg(
-            *named(
-                **headers,
-                **extra,
-                batch_no="max(batch_no)",
-                path_count="count(nodes)",
-                review_count="count(review)",
-                has_bad_date="count(review.review_date) < count(review)",
-                has_bad_number="""least(count(review.rating), count(review.votes), count(review.helpful)) < count(review)
-                                  OR count_if(exists(nodes, node -> node.category_id IS NULL)) > 0""",
-                has_long_entry=f"""count_if({too_long("customer_id", "review.customer_id")}
-                                   OR exists(nodes, node -> {too_long("category_name", "node.category_name")})) > 0""",
-                has_looping_path="count_if(array_size(array_distinct(nodes.category_id)) < array_size(nodes)) > 0",
-            )
+    raw_text = ["raw_text"] if keep_text else []
+    place = [column for column in fragments.columns if column != "text"]
+    measured = (
+        fragments.selectExpr(*place, "text AS raw_text", f"{dump_syntax.framed('text')} AS text")
+        .selectExpr(
+            *place,
+            *raw_text,
+            f"{dump_syntax.record_id('text')} AS id_text",
+            f"{dump_syntax.header_lines('text')} AS headers",
+            f"{dump_syntax.paths('text')} AS paths",
+            f"{dump_syntax.reviews('text')} AS reviews",
+        )
+        .selectExpr(
+            "* EXCEPT (headers)",
+            "id_text IS NOT NULL AS opens",
+            "bigint(size(paths)) AS path_count",
+            "bigint(size(reviews)) AS review_count",
+            *(f"{dump_syntax.label_value('headers', label)} AS {label.lower()}_text" for label in LABELS),
+            *(f"{condition} AS {flaw}" for flaw, condition in _ENTRY_FLAWS.items()),
         )
     )
-    typed = summed.selectExpr(
-        "*",
-        f"{number('Id_text', 'bigint')} AS product_id",
-        "ASIN_text AS asin",
-        "title_text AS title",
-        "group_text AS group_name",
-        f"{number('salesrank_text', 'int')} AS sales_rank",
-        # The first token is a count, which is often wrong and never needed.
-        f"coalesce(filter({tokens('similar_text')}, (target, place) -> place > 0), array()) AS similar_asins",
-        f"get({tokens('reviews_text')}, 1) AS total_text",
-        f"get({tokens('reviews_text')}, 3) AS downloaded_text",
-    )
-    faults = listed(f"if({condition}, '{fault}', NULL)" for fault, condition in _FAULTS.items())
-    return typed.selectExpr(
-        *RECORD_KEY,
-        "batch_no",
-        "product_id",
-        "asin",
-        "title",
-        "group_name",
-        "sales_rank",
-        "similar_asins",
-        *extra,
-        f"{number('total_text', 'int')} AS declared_reviews",
-        "review_count",
-        f"array_compact(array({faults})) AS faults",
-        f"""has_long_entry OR {too_long("asin")} OR {too_long("title")} OR {too_long("group_name")}
-            OR exists(similar_asins, target -> {too_long("similar_asin", "target")}) AS too_long""",
-        "has_looping_path OR size(array_distinct(similar_asins)) < size(similar_asins) AS repeats_key",
+    stitched = stitch(
+        measured,
+        merge={
+            **dict.fromkeys(_HEADER_TEXTS, "first"),
+            **dict.fromkeys(["path_count", "review_count"], "sum"),
+            **dict.fromkeys(_ENTRY_FLAWS, "max"),
+        },
+        offsets={"fragment_no": "1", "paths_before": "path_count", "reviews_before": "review_count"},
+        by_batch=by_batch,
     )
+    return replace(stitched, fragments=_judge(stitched.fragments.where("id_text IS NOT NULL")))
 
 
-def nest_records(lines: DataFrame) -> DataFrame:
-    """Each record as one nested row, with its ``paths`` and ``reviews`` in file order.
+def nest_records(parsed: DataFrame) -> DataFrame:
+    """Each parsed record as one nested row, with all its ``paths`` and ``reviews`` in file order.
 
-    This form holds a whole record in one row. The loads do not use it, and so have no such limit.
+    This form has to hold a whole record in one row. The loads do not use it, and have no such limit.
     """
-
-    def in_file_order(entry: str) -> str:
-        return f"sort_array(collect_list(struct(entry_no, {entry})) FILTER (WHERE {entry} IS NOT NULL)).{entry}"
-
-    records = parse_records(lines, paths=in_file_order("nodes"), reviews=in_file_order("review"))
-    return records.drop("declared_reviews", "review_count", "faults", "too_long", "repeats_key")
+    header = [*RECORD_KEY, "batch_no", "product_id", "asin", "title", "group_name", "sales_rank", "similar_asins"]
+    entries = {
+        name: f"flatten(sort_array(collect_list(struct(fragment_no, {name}))).{name})" for name in ("paths", "reviews")
+    }
+    joined = parsed.where("NOT whole").groupBy(*header).agg(*named(**entries))
+    return parsed.where("whole").selectExpr(*header, *entries).unionByName(joined)
 
 
-def quarantine_records(lines: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``REJECTED_RECORDS`` rows for the ``rejected`` records, each of which has an ``outcome``."""
-    text = lines.select(*RECORD_KEY, "batch_no", "block", "position", "line")
+def _judge(records: DataFrame) -> DataFrame:
+    """Type the header values, and find what is wrong with each record."""
+    faults = listed(f"if({condition}, '{fault}', NULL)" for fault, condition in _FAULTS.items())
     return (
-        salted_join(text, rejected.select(*RECORD_KEY, "outcome"), RECORD_KEY)
-        .groupBy("batch_no", *RECORD_KEY, "outcome", "block")
-        .agg(*named(raw_text=r"array_join(sort_array(collect_list(struct(position, line))).line, '\n')"))
-        .selectExpr("*", f"row_number() OVER (PARTITION BY {listed(RECORD_KEY)} ORDER BY block) AS part_no")
-        .selectExpr(*REJECTED_RECORDS.columns)
+        records.selectExpr(
+            "*",
+            f"{number('id_text', 'bigint')} AS product_id",
+            "asin_text AS asin",
+            "title_text AS title",
+            "group_text AS group_name",
+            f"{number('salesrank_text', 'int')} AS sales_rank",
+            # The first token is a count, which is often wrong and never needed.
+            f"coalesce(slice({tokens('similar_text')}, 2, length(similar_text)), array()) AS similar_asins",
+            f"get({tokens('reviews_text')}, 1) AS total_text",
+            f"get({tokens('reviews_text')}, 3) AS downloaded_text",
+        )
+        .selectExpr(
+            "*",
+            f"{number('total_text', 'int')} AS declared_reviews",
+            f"array_compact(array({faults})) AS faults",
+            f"""has_long_entry OR {too_long("asin")} OR {too_long("title")} OR {too_long("group_name")}
+                OR exists(similar_asins, target -> {too_long("similar_asin", "target")}) AS too_long""",
+            "has_looping_path OR size(array_distinct(similar_asins)) < size(similar_asins) AS repeats_key",
+        )
+        .drop(*_HEADER_TEXTS, *_ENTRY_FLAWS, "total_text", "downloaded_text")
     )

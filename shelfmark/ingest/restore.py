@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.columns import named
 from shelfmark.functions.dump_syntax import RECORD_START
-from shelfmark.ingest.lines import IN_BLOCK
 from shelfmark.model import DUMP_LINES
 from shelfmark.operators.ranking import BEFORE_HERE, UP_TO_HERE
-from shelfmark.sources.dump_files import SPLIT_SUFFIX, archived_lines
+from shelfmark.sources.dump_files import SPLIT_SUFFIX, in_blocks
 from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.tables import read_table
 
@@ -17,33 +16,15 @@ from shelfmark.sources.tables import read_table
 def write_dump(dump_lines: DataFrame, folder: str) -> None:
     """Write archived lines to the new ``folder``, as a dump that ``read_dump`` accepts.
 
-    Files are written in pieces, so that no task handles more than a block of lines. Every line
-    is filed under the batch of its record, so that each batch can be read by itself.
+    Files are written in pieces, so that no task handles more than a block of lines.
     """
-    lines = archived_lines(dump_lines).selectExpr("*", f"if(startswith(line, '{RECORD_START}'), batch_no, NULL) AS opens")
-    open_at_start = (
-        lines.groupBy("file_name", "block")
-        .agg(*named(opens="max_by(opens, if(opens IS NULL, NULL, position))"))
-        .selectExpr(
-            "file_name",
-            "block",
-            f"last(opens, true) OVER (PARTITION BY file_name ORDER BY block {BEFORE_HERE}) AS carried",
-        )
-    )
-    pieces = (
-        lines.join(open_at_start, ["file_name", "block"])
-        .selectExpr("*", f"coalesce(last(opens, true) OVER ({IN_BLOCK} {UP_TO_HERE}), carried, batch_no) AS batch")
-        .selectExpr("*", f"batch <=> lag(batch) OVER ({IN_BLOCK}) AS continues")
-        .selectExpr(
-            "batch AS batch_no",
-            f"concat(url_encode(file_name), '{SPLIT_SUFFIX}') AS file",
-            f"max(if(continues, NULL, position)) OVER ({IN_BLOCK} {UP_TO_HERE}) AS first_line",
-            "position",
-            "line",
-        )
-    )
-    layout = ["batch_no", "file", "first_line"]
-    in_order = pieces.sortWithinPartitions(*layout, "position").drop("position")
+    lines = in_blocks(dump_lines)
+    per_file = dump_lines.groupBy("file_name").agg(*named(mixed="min(batch_no) < max(batch_no)"))
+    pieces = lines.selectExpr("*", "block AS piece") if per_file.where("mixed").isEmpty() else _part_batches(lines)
+
+    layout = ["batch_no", "file", "piece"]
+    named_pieces = pieces.selectExpr("*", f"concat(url_encode(file_name), '{SPLIT_SUFFIX}') AS file")
+    in_order = named_pieces.sortWithinPartitions(*layout, "line_no").select(*layout, "line")
     in_order.write.option("maxRecordsPerFile", 0).partitionBy(*layout).text(str(folder), lineSep="\n")
 
 
@@ -52,3 +33,25 @@ def restore_dump(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "dump")
     write_dump(read_table(spark, data_dir, DUMP_LINES), folder)
     return folder
+
+
+def _part_batches(lines: DataFrame) -> DataFrame:
+    """Cut files whose lines came in several batches, so that each batch can be read by itself.
+
+    A line goes to the batch of its record's first line, and each run of one batch is a ``piece``.
+    """
+    in_block = "PARTITION BY file_name, block ORDER BY line_no"
+    marked = lines.selectExpr("*", f"if(startswith(line, '{RECORD_START}'), batch_no, NULL) AS opens")
+    carried = f"last(opens, true) OVER (PARTITION BY file_name ORDER BY block {BEFORE_HERE}) AS carried"
+    open_at_start = (
+        marked.groupBy("file_name", "block")
+        .agg(*named(opens="max_by(opens, if(opens IS NULL, NULL, line_no))"))
+        .selectExpr("file_name", "block", carried)
+    )
+    batch_of_record = f"coalesce(last(opens, true) OVER ({in_block} {UP_TO_HERE}), carried, batch_no)"
+    return (
+        marked.join(open_at_start, ["file_name", "block"])
+        .selectExpr("* EXCEPT (batch_no)", f"{batch_of_record} AS batch_no")
+        .selectExpr("*", f"batch_no <=> lag(batch_no) OVER ({in_block}) AS continues")
+        .selectExpr("*", f"max(if(continues, NULL, line_no)) OVER ({in_block} {UP_TO_HERE}) AS piece")
+    )

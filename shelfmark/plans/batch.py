@@ -1,4 +1,4 @@
-"""What a batch of incoming rows does to the catalog, and the rules that can refuse it.
+"""What a batch of incoming rows does to the catalog.
 
 Within a batch, the last row of a product adds or overwrites it, nulls included. New groups and
 categories are added and stored ones stay. Links, reviews, paths and nodes are appended, and an
@@ -7,15 +7,11 @@ unknown link target becomes a code-only placeholder product.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import key_text, listed, named, union_all
 from shelfmark.ingest import extract
-from shelfmark.ingest.inspection import record_faults
-from shelfmark.ingest.records import RECORD_KEY
 from shelfmark.model import (
     CATEGORIES,
     CATEGORY_PATH_NODES,
@@ -24,26 +20,20 @@ from shelfmark.model import (
     PRODUCTS,
     REVIEWS,
     SIMILAR_PRODUCTS,
-    STAGED_PATH_NODES,
     Catalog,
     Table,
 )
-from shelfmark.operators.constraints import column_violations, describe_violation, key_violations
-from shelfmark.operators.merge import add_placeholders, append, matching_rows, missing_rows, upsert
-from shelfmark.sources.store import Changes, empty_table
+from shelfmark.operators.merge import add_placeholders, append, upsert
+from shelfmark.sources.store import Changes
 
 APPEND_ONLY_TABLES = (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS, CATEGORY_PATH_NODES)
 
-# Why batches were refused: one row per broken rule and offending key.
-VIOLATIONS = Table("violations", "batch_no int, table_name string, column_name string, rule string, key string")
-
 
 @dataclass(frozen=True)
 class Incoming:
     """Unchecked rows for the catalog, each with its ``batch_no``.
 
     Products and nodes also have ``seq``, their order of precedence, and nodes a ``category_name``.
-    ``faults`` holds the ``VIOLATIONS`` that were found while reading the source.
     """
 
     products: DataFrame
@@ -51,57 +41,36 @@ class Incoming:
     reviews: DataFrame
     category_paths: DataFrame
     category_path_nodes: DataFrame
-    faults: DataFrame
 
     @classmethod
-    def from_dump(cls, lines: DataFrame, records: DataFrame) -> Incoming:
-        faults = record_faults(records).selectExpr(
-            "batch_no",
-            "'dump' AS table_name",
-            "string(NULL) AS column_name",
-            "fault AS rule",
-            f"{key_text(RECORD_KEY)} AS key",
-        )
+    def from_dump(cls, parsed: DataFrame) -> Incoming:
         return cls(
-            extract.extract_products(records),
-            extract.extract_similar(records),
-            extract.extract_reviews(lines),
-            extract.extract_paths(lines),
-            extract.extract_path_nodes(lines),
-            faults,
+            extract.extract_products(parsed),
+            extract.extract_similar(parsed),
+            extract.extract_reviews(parsed),
+            extract.extract_paths(parsed),
+            extract.extract_path_nodes(parsed),
         )
 
     @classmethod
     def from_staged(cls, products: DataFrame, links: DataFrame, reviews: DataFrame, nodes: DataFrame) -> Incoming:
-        return cls(products, links, reviews, staged_paths(nodes), nodes, empty_table(nodes.sparkSession, VIOLATIONS))
+        """The four staged tables. The nodes imply one path per batch, product and path number."""
+        return cls(products, links, reviews, nodes.select("batch_no", *CATEGORY_PATHS.key).distinct(), nodes)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return getattr(self, table.name)
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Incoming:
-        return Incoming(*map(change, vars(self).values()))
-
-
-def staged_paths(nodes: DataFrame) -> DataFrame:
-    """The paths that staged nodes imply: one per batch, product and path number."""
-    return nodes.select("batch_no", *CATEGORY_PATHS.key).distinct()
-
-
-def load_batch(catalog: Catalog, batch: Incoming) -> tuple[Catalog, DataFrame]:
-    """The catalog after taking all of ``batch`` as one batch, and the violations that forbid keeping it."""
-    batch = batch.transform(lambda rows: rows.selectExpr("* EXCEPT (batch_no)", "0 AS batch_no"))
-    merged = apply_changes(catalog, batch_changes(catalog, batch))
-    violations = batch_violations(suspect_rows(catalog, batch), 0, accepted=(), merged_products=merged.products)
-    return merged, violations.drop("batch_no")
+    def batch(self, batch_no: int) -> Incoming:
+        return Incoming(*(rows.where(f"batch_no = {batch_no}") for rows in vars(self).values()))
 
 
 def batch_changes(catalog: Catalog, batch: Incoming) -> Changes:
     """The writes that take ``batch`` in. Only ``products`` is rewritten; the others just grow."""
-    products = upsert(catalog.products, batch.products, PRODUCTS.key, order="seq")
+    with_placeholders = add_placeholders(catalog.products, batch.similar_products)
     groups = extract.extract_groups(batch.products)
     categories = extract.extract_categories(batch.category_path_nodes)
     return Changes(
-        replace={PRODUCTS: add_placeholders(products, batch.similar_products)},
+        replace={PRODUCTS: upsert(with_placeholders, batch.products, PRODUCTS.key, order="seq")},
         append={
             PRODUCT_GROUPS: groups.join(catalog.product_groups, "group_name", "left_anti"),
             CATEGORIES: categories.join(catalog.categories, "category_id", "left_anti"),
@@ -114,88 +83,3 @@ def apply_changes(catalog: Catalog, changes: Changes) -> Catalog:
     """The catalog that committing ``batch_changes`` would give, without writing anything."""
     grown = {table.name: append(catalog[table], rows) for table, rows in changes.append.items()}
     return replace(catalog, **grown, **{table.name: rows for table, rows in changes.replace.items()})
-
-
-def suspect_rows(catalog: Catalog, incoming: Incoming) -> DataFrame:
-    """Everything in any batch that breaks a rule, or will if certain earlier batches get in.
-
-    This is the costly part of validation. Doing it for all batches together reads the large
-    stored tables once per load, not once per batch. Besides the ``VIOLATIONS`` columns, a row says
-    whether it is ``certain``; ``batch_violations`` settles the others when their batch's turn comes.
-    """
-    checked = {PRODUCTS: PRODUCTS, SIMILAR_PRODUCTS: SIMILAR_PRODUCTS, REVIEWS: REVIEWS}
-    # Nodes bring category names with them, so they are held to the wider, staged set of rules.
-    checked[CATEGORY_PATH_NODES] = STAGED_PATH_NODES
-    misfits = [
-        column_violations(incoming[table], rules).selectExpr(
-            "batch_no", f"'{table.name}' AS table_name", "column_name", "rule", f"{key_text(table.key)} AS key"
-        )
-        for table, rules in checked.items()
-    ]
-    certain = union_all([incoming.faults, *misfits]).selectExpr("*", "true AS certain")
-    return union_all([certain, _key_clashes(catalog, incoming), _products_not_in_batch(incoming)])
-
-
-def batch_violations(
-    suspects: DataFrame, batch_no: int, accepted: Collection[int], merged_products: DataFrame
-) -> DataFrame:
-    """The ``VIOLATIONS`` of one batch, given the batches ``accepted`` since ``suspect_rows`` ran."""
-    own = suspects.where(f"batch_no = {batch_no}")
-    confirmed = own.where(f"certain OR arrays_overlap(also_in, CAST(array({listed(map(str, accepted))}) AS array<int>))")
-    unknown = missing_rows(own.where("rule = 'missing_parent'"), merged_products.selectExpr("asin AS key"), ["key"])
-    shared_ids = key_violations(merged_products, ["product_id"]).selectExpr(
-        f"{batch_no} AS batch_no", *describe_violation(PRODUCTS, ["product_id"], "repeated_key")
-    )
-    return union_all([confirmed, unknown, shared_ids]).selectExpr(*VIOLATIONS.columns)
-
-
-def _key_clashes(catalog: Catalog, incoming: Incoming) -> DataFrame:
-    """Keys that a batch repeats, that are stored already, or that are ``also_in`` other batches."""
-    # The keys of all four tables go through the same two shuffles; a stored key has no batch.
-    keys = union_all(
-        union_all([rows, matching_rows(catalog[table].selectExpr(*table.key), rows, table.key)]).selectExpr(
-            "*", f"{table_no} AS table_no"
-        )
-        for table_no, table in enumerate(APPEND_ONLY_TABLES)
-        for rows in [incoming[table].selectExpr("batch_no", *table.key).dropna()]
-    )
-    key = [column for column in keys.columns if column != "batch_no"]
-    descriptions = listed(
-        f"struct({listed(describe_violation(table, table.key, 'repeated_key'))})" for table in APPEND_ONLY_TABLES
-    )
-    same_key = f"(PARTITION BY {listed(key)})"
-    return (
-        keys.groupBy(*key, "batch_no")
-        .agg(*named(copies="count(*)"))
-        .selectExpr("*", f"sum(copies) OVER {same_key} AS all_copies")
-        .where("all_copies > 1")
-        .selectExpr(
-            "*",
-            f"copies > 1 OR bool_or(batch_no IS NULL) OVER {same_key} AS certain",
-            f"collect_list(batch_no) OVER {same_key} AS also_in",
-        )
-        .where("batch_no IS NOT NULL")
-        .selectExpr("batch_no", f"array({descriptions})[table_no] AS description", "certain", "also_in")
-        .selectExpr("batch_no", "description.*", "certain", "also_in")
-    )
-
-
-def _products_not_in_batch(incoming: Incoming) -> DataFrame:
-    """Products that a batch's rows belong to but that it does not list. They must exist by its turn."""
-    owners = union_all(
-        incoming[table].where("asin IS NOT NULL").selectExpr("batch_no", "asin", f"'{table.name}' AS table_name")
-        for table in (PRODUCTS, SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATH_NODES)
-    )
-    return (
-        owners.groupBy("batch_no", "asin")
-        .agg(*named(tables="collect_set(table_name)"))
-        .where(f"NOT array_contains(tables, '{PRODUCTS.name}')")
-        .selectExpr(
-            "batch_no",
-            "explode(tables) AS table_name",
-            "'asin' AS column_name",
-            "'missing_parent' AS rule",
-            "asin AS key",
-            "false AS certain",
-        )
-    )

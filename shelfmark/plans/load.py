@@ -13,14 +13,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import literal_rows, named, union_all
-from shelfmark.functions.dump_syntax import LABELS
-from shelfmark.ingest.lines import parse_lines
 from shelfmark.ingest.records import parse_records
-from shelfmark.model import CATALOG_TABLES, PRODUCTS, STAGED_TABLES
-from shelfmark.plans.batch import VIOLATIONS, Incoming, batch_changes, batch_violations, suspect_rows
+from shelfmark.model import CATALOG_TABLES, PRODUCTS, STAGED_TABLES, Catalog
+from shelfmark.plans.batch import Incoming, apply_changes, batch_changes
+from shelfmark.plans.validation import VIOLATIONS, Suspects
 from shelfmark.sources.dump_files import read_dump
 from shelfmark.sources.scratch import save
-from shelfmark.sources.store import Changes, TableStore, Version
+from shelfmark.sources.store import Changes, TableStore, Version, empty_table
 from shelfmark.sources.tables import catalog_at, create_catalog, read_tables
 
 log = logging.getLogger(__name__)
@@ -28,55 +27,36 @@ log = logging.getLogger(__name__)
 
 def load_dump(dump_path: str, store: TableStore) -> None:
     """Load the batches of a text dump that the catalog has not settled yet, in ascending order."""
-    create_catalog(store)
-    unsettled = read_dump(store.spark, dump_path, skip_batches=settled_batches(store).keys())
-    if unsettled.isEmpty():
-        return
+    base = create_catalog(store)
     # The text is parsed once. Each batch then reads only its own partition of the typed rows.
-    lines = save(parse_lines(unsettled, (*LABELS, "path", "review")).drop("line"), ["batch_no"])
-    records = save(parse_records(lines.rows), ["batch_no"])
-    record_counts = dict(records.rows.groupBy("batch_no").count().collect())
-    load_batches(Incoming.from_dump(lines.rows, records.rows), record_counts, store)
-    lines.discard()
-    records.discard()
+    dump = parse_records(read_dump(store.spark, dump_path, skip_batches=settled_batches(store)), by_batch=True)
+    if record_counts := _count_by_batch(dump.fragments.where("opens")):
+        suspects = Suspects.in_dump(catalog_at(store, base), dump.fragments)
+        _settle(Incoming.from_dump(dump.fragments), suspects, record_counts, store, base)
+    dump.table.discard()
 
 
 def load_staged(staged_dir: str, store: TableStore) -> None:
     """Load the batches of a folder's four staged tables that the catalog has not settled yet."""
-    create_catalog(store)
+    base = create_catalog(store)
     settled = list(settled_batches(store))
     staged = [
         rows.where(~rows.batch_no.isin(settled))
         for rows in read_tables(store.spark, staged_dir, *STAGED_TABLES, verify=True)
     ]
-    record_counts = dict(union_all(rows.select("batch_no") for rows in staged).groupBy("batch_no").count().collect())
-    load_batches(Incoming.from_staged(*staged), record_counts, store)
+    if record_counts := _count_by_batch(union_all(rows.select("batch_no") for rows in staged)):
+        incoming = Incoming.from_staged(*staged)
+        _settle(incoming, Suspects.among_rows(catalog_at(store, base), incoming), record_counts, store, base)
 
 
-def load_batches(incoming: Incoming, record_counts: Mapping[int, int], store: TableStore) -> None:
-    """Accept or refuse each batch in ``record_counts``, judged against the catalog as it then stands."""
-    if not record_counts:
-        return
-    run_no = 1 + max((version.note["run_no"] for version in settled_batches(store).values()), default=0)
-    version = store.current()
-    catalog = catalog_at(store, version)
-    suspects = save(suspect_rows(catalog, incoming), ["batch_no"])
-    accepted: list[int] = []
-    for batch_no in sorted(record_counts):
-        in_batch = f"batch_no = {batch_no}"
-        changes = batch_changes(catalog, incoming.transform(lambda rows: rows.where(in_batch)))
-        violations = save(batch_violations(suspects.rows, batch_no, accepted, changes.replace[PRODUCTS]), count="count(*)")
-        note = {"batch_no": batch_no, "run_no": run_no, "record_count": record_counts[batch_no]}
-        if violations.totals["count"]:
-            version = store.commit(version, Changes(append={VIOLATIONS: violations.rows}), accepted=False, **note)
-            log.info("batch %d refused with %d violations", batch_no, violations.totals["count"])
-        else:
-            version = store.commit(version, changes, accepted=True, **note)
-            catalog = catalog_at(store, version)
-            accepted.append(batch_no)
-            log.info("batch %d accepted as version %d", batch_no, version.number)
-        violations.discard()
-    suspects.discard()
+def load_batch(catalog: Catalog, parsed: DataFrame) -> tuple[Catalog, DataFrame]:
+    """A dry run: the catalog with the ``parsed`` records added as one batch, and what forbids keeping it."""
+    batch = parsed.selectExpr("* EXCEPT (batch_no)", "0 AS batch_no")
+    merged = apply_changes(catalog, batch_changes(catalog, Incoming.from_dump(parsed)))
+    violations = Suspects.in_dump(catalog, batch).violations(0, (), merged.products)
+    if violations is None:
+        violations = empty_table(parsed.sparkSession, VIOLATIONS)
+    return merged, violations.drop("batch_no")
 
 
 def settled_batches(store: TableStore) -> dict[int, Version]:
@@ -104,3 +84,29 @@ def load_ledger(store: TableStore) -> DataFrame:
     counts = per_file.selectExpr("substring_index(substring_index(file_path, '/', -4), '/', 3) AS segment", "count")
     batches = ledger.join(counts, "segment", "left").groupBy(*ledger.drop("segment").columns)
     return batches.agg(*named(row_count="coalesce(sum(count), 0)"))
+
+
+def _count_by_batch(records: DataFrame) -> dict[int, int]:
+    return dict(records.groupBy("batch_no").count().collect())
+
+
+def _settle(
+    incoming: Incoming, suspects: Suspects, record_counts: Mapping[int, int], store: TableStore, version: Version
+) -> None:
+    """Accept or refuse each batch, judged against the catalog as it then stands."""
+    run_no = 1 + max((earlier.note["run_no"] for earlier in settled_batches(store).values()), default=0)
+    catalog = catalog_at(store, version)
+    accepted: list[int] = []
+    for batch_no in sorted(record_counts):
+        note = {"batch_no": batch_no, "run_no": run_no, "record_count": record_counts[batch_no]}
+        changes = batch_changes(catalog, incoming.batch(batch_no))
+        possible = suspects.violations(batch_no, accepted, changes.replace[PRODUCTS])
+        violations = None if possible is None else save(possible, count="count(*)")
+        if violations and violations.totals["count"]:
+            version = store.commit(version, Changes(append={VIOLATIONS: violations.rows}), accepted=False, **note)
+            log.info("batch %d refused with %d violations", batch_no, violations.totals["count"])
+        else:
+            version = store.commit(version, changes, accepted=True, **note)
+            catalog = catalog_at(store, version)
+            accepted.append(batch_no)
+            log.info("batch %d accepted as version %d", batch_no, version.number)

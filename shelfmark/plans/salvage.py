@@ -5,34 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named
-from shelfmark.ingest.lines import IN_A_RECORD, parse_lines
-from shelfmark.ingest.records import DUMP_ORDER, RECORD_KEY, REJECTED_RECORDS, parse_records, quarantine_records
+from shelfmark.ingest.records import DUMP_ORDER, RECORD_KEY, REJECTED_RECORDS, parse_records
 from shelfmark.operators.constraints import catalog_violations
 from shelfmark.operators.merge import latest_per_key
-from shelfmark.operators.skew import salted_join
 from shelfmark.plans.batch import Incoming, batch_changes
 from shelfmark.sources.dump_files import read_dump
-from shelfmark.sources.scratch import materialize, save
+from shelfmark.sources.scratch import materialize
 from shelfmark.sources.store import Changes, TableStore
 from shelfmark.sources.tables import catalog_at, empty_catalog
 
+_FLAW = """CASE WHEN size(faults) > 0 THEN 'faulty'
+                WHEN too_long THEN 'too_long'
+                WHEN repeats_key THEN 'repeated_key' END"""
 
-def record_outcomes(records: DataFrame) -> DataFrame:
-    """Add each record's ``outcome``, the first of these that applies:
+
+def record_outcomes(parsed: DataFrame) -> DataFrame:
+    """One row per record, with the ``review_count`` it adds and the first ``outcome`` that applies:
 
     ``faulty``, ``too_long``, ``repeated_key``; ``superseded``, if a later usable record has its
     code; ``id_taken``, if an earlier surviving record has its product id; or else ``loaded``.
     """
-    flaw = "CASE WHEN size(faults) > 0 THEN 'faulty' WHEN too_long THEN 'too_long' WHEN repeats_key THEN 'repeated_key' END"
-    usable = records.where(f"{flaw} IS NULL").select("asin", "product_id", "batch_no", *RECORD_KEY)
-    survivors = latest_per_key(usable, ["asin"], DUMP_ORDER)
-    id_owners = survivors.groupBy("product_id").agg(*named(owner=f"min({DUMP_ORDER})"))
+    records = parsed.where("opens").selectExpr(
+        *RECORD_KEY, "asin", "product_id", "review_count", f"{_FLAW} AS flaw", f"{DUMP_ORDER} AS seq"
+    )
+    records = materialize(records)
+    survivors = latest_per_key(records.where("flaw IS NULL"), ["asin"], "seq")
+    id_owners = survivors.groupBy("product_id").agg(*named(owner="min_by(struct(file_name, record_no), seq)"))
     return (
         records.join(survivors.selectExpr(*RECORD_KEY, "true AS survives"), RECORD_KEY, "left")
-        .join(id_owners.selectExpr("owner.file_name", "owner.record_no", "true AS owns_id"), RECORD_KEY, "left")
+        .join(id_owners.selectExpr("owner.*", "true AS owns_id"), RECORD_KEY, "left")
         .selectExpr(
-            *records.columns,
-            f"coalesce({flaw}, CASE WHEN owns_id THEN 'loaded' WHEN survives THEN 'id_taken' END, 'superseded') AS outcome",
+            *RECORD_KEY,
+            "asin",
+            "product_id",
+            """CASE WHEN flaw IS NOT NULL THEN flaw
+                    WHEN owns_id THEN 'loaded'
+                    WHEN survives THEN 'id_taken'
+                    ELSE 'superseded' END AS outcome""",
+            "if(owns_id, review_count, 0) AS review_count",
         )
     )
 
@@ -46,22 +56,17 @@ def salvage_dump(dump_path: str, store: TableStore) -> DataFrame:
     base = store.current()
     if base.number:
         raise FileExistsError(f"{store.folder} already holds a catalog")
-    lines = save(parse_lines(read_dump(store.spark, dump_path)).where(IN_A_RECORD))
-    unjudged = save(parse_records(lines.rows))
-    records = materialize(record_outcomes(unjudged.rows))
-    rejected = records.where("outcome <> 'loaded'")
+    dump = parse_records(read_dump(store.spark, dump_path), keep_text=True)
+    outcomes = materialize(record_outcomes(dump.fragments))
+    rejected = materialize(outcomes.where("outcome <> 'loaded'").select(*RECORD_KEY, "outcome"))
 
-    loaded_lines = salted_join(lines.rows.drop("line"), rejected.select(*RECORD_KEY), RECORD_KEY, "left_anti")
-    loaded = Incoming.from_dump(loaded_lines, records.where("outcome = 'loaded'"))
+    loaded = Incoming.from_dump(dump.fragments.join(rejected, RECORD_KEY, "left_anti"))
     changes = batch_changes(empty_catalog(store.spark), loaded)
-    tables = {**changes.replace, **changes.append, REJECTED_RECORDS: quarantine_records(lines.rows, rejected)}
+    tables = {**changes.replace, **changes.append, REJECTED_RECORDS: dump.fragments.join(rejected, RECORD_KEY)}
     version = store.commit(base, Changes(replace=tables))
-    lines.discard()
-    unjudged.discard()
+    dump.table.discard()
 
     broken = catalog_violations(catalog_at(store, version)).groupBy("table_name", "rule").count().collect()
     if broken:
         raise RuntimeError(f"the catalog in {store.folder} breaks its rules: {broken}")
-    return records.selectExpr(
-        *RECORD_KEY, "asin", "product_id", "outcome", "if(outcome = 'loaded', review_count, 0) AS review_count"
-    )
+    return outcomes

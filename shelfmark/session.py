@@ -19,6 +19,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loads and graph jobs repeat the same plans, which need more than the default 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

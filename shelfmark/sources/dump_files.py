@@ -1,18 +1,17 @@
-"""Read the lines of a product dump, in parallel but without losing their order.
+"""Read a product dump in parallel, without a shuffle and without losing its order.
 
 A dump is one UTF-8 text file or a folder of them. Files under a ``batch_no=<n>`` folder belong
 to that delivery, and all others to delivery 1. A file may also come as a folder of pieces, which
 is how Spark writes one that is too large for a single task::
 
     dump/batch_no=1/crawl-a.txt
-    dump/batch_no=2/file=crawl-b.txt.split/first_line=1/part-0.txt
-    dump/batch_no=2/file=crawl-b.txt.split/first_line=500000/part-1.txt
+    dump/batch_no=2/file=crawl-b.txt.split/piece=0/part-0.txt
+    dump/batch_no=2/file=crawl-b.txt.split/piece=1/part-1.txt
 
 A plain file is named by its path within the dump, and a split one by the name in its folder.
 
-Every reader returns *lines*: ``file_name``, ``batch_no``, ``line``, a ``block`` that is a
-task-sized run of the file's lines, and a ``position``. Sorting a file's lines by block and then
-by position restores their order.
+The readers return the fragments of ``shelfmark.sources.fragments``, with ``file_name``,
+``batch_no`` and ``block``. Sorting a file's fragments by block and ``part_no`` restores their order.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.columns import literal_rows
 from shelfmark.operators.skew import rows_per_task
 from shelfmark.sources.files import Location
+from shelfmark.sources.fragments import cut_into_fragments
 from shelfmark.sources.tables import ANY_FILE_AGE
 
 SPLIT_SUFFIX = ".split"
@@ -32,26 +32,32 @@ SPLIT_SUFFIX = ".split"
 # Only a line feed ends a line. By default a lone carriage return inside a title would, too.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+_LINE_COLUMNS = ("_metadata.file_path AS url", "_metadata.file_block_start AS offset", "value AS line")
+_PIECE = rf"r'file=([^/]*)\{SPLIT_SUFFIX}/piece=(-?[0-9]+)/'"
+_BATCH_NO = "if(contains(url, '/batch_no='), int(substring_index(substring_index(url, '/batch_no=', -1), '/', 1)), 1)"
+
 
 def read_dump(spark: SparkSession, path: str, skip_batches: Collection[int] = ()) -> DataFrame:
-    """The lines of the dump at ``path``. The files of ``skip_batches`` are not opened."""
-    lines = _locate(spark.read.options(**TEXT_OPTIONS).text(str(path)), path)
+    """The fragments of the dump at ``path``. The files of ``skip_batches`` are not opened."""
+    lines = spark.read.options(**TEXT_OPTIONS).text(str(path)).selectExpr(*_LINE_COLUMNS)
     if skip_batches:
-        lines = lines.where(~F.col("batch_no").isin(list(skip_batches)))
-    return with_position(lines)
+        lines = lines.where(~F.expr(_BATCH_NO).isin(list(skip_batches)))
+    return file_fragments(lines, path)
 
 
 def watch_dump(spark: SparkSession, folder: str) -> DataFrame:
     """A stream of the lines of the dump files that are moved into ``folder``, each file whole.
 
-    Streams cannot number rows, so apply ``with_position`` to each micro-batch.
+    Apply ``file_fragments`` to each micro-batch.
     """
-    return _locate(spark.readStream.options(**TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE).text(str(folder)), folder)
+    reader = spark.readStream.options(**TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
+    return reader.text(str(folder)).selectExpr(*_LINE_COLUMNS)
 
 
-def with_position(lines: DataFrame) -> DataFrame:
-    """Record the order in which lines come out of the scan. Nothing may have shuffled them yet."""
-    return lines.selectExpr("*", "monotonically_increasing_id() AS position")
+def file_fragments(lines: DataFrame, dump_path: str) -> DataFrame:
+    """The fragments of lines that come straight from a scan of the dump at ``dump_path``."""
+    fragments = _describe_files(cut_into_fragments(lines, ["url", "offset"]), dump_path)
+    return fragments.selectExpr("* EXCEPT (url, piece, offset)", "struct(piece, offset) AS block")
 
 
 def dump_file_names(spark: SparkSession, path: str) -> DataFrame:
@@ -61,37 +67,30 @@ def dump_file_names(spark: SparkSession, path: str) -> DataFrame:
     return _describe_files(urls, path).select("file_name")
 
 
-def archived_lines(dump_lines: DataFrame) -> DataFrame:
-    """The lines of a dump that is archived as a table with one row per line."""
-    block = f"line_no DIV {rows_per_task(dump_lines.sparkSession)}"
-    return dump_lines.selectExpr("file_name", "batch_no", "line", f"{block} AS block", "line_no AS position")
+def in_blocks(dump_lines: DataFrame) -> DataFrame:
+    """Partition a dump that is archived as a table of lines by ``block``, a task-sized run of one file."""
+    block = f"line_no DIV {rows_per_task(dump_lines.sparkSession)} AS block"
+    return dump_lines.selectExpr("*", block).repartition("file_name", "block")
 
 
-def _locate(text: DataFrame, dump_path: str) -> DataFrame:
-    scanned = text.selectExpr("value AS line", "_metadata.file_path AS url", "_metadata.file_block_start AS offset")
-    described = _describe_files(scanned, dump_path)
-    return described.selectExpr("file_name", "batch_no", "line", "struct(first_line, offset) AS block")
+def archived_fragments(dump_lines: DataFrame) -> DataFrame:
+    """The fragments of a dump that is archived as a table. A table has no order, so this takes a shuffle."""
+    in_order = in_blocks(dump_lines).sortWithinPartitions("block", "file_name", "line_no")
+    return cut_into_fragments(in_order.drop("line_no"), ["block", "file_name"])
 
 
 def _describe_files(rows: DataFrame, dump_path: str) -> DataFrame:
-    """Add the ``file_name``, ``batch_no`` and ``first_line`` that follow from each row's ``url``."""
+    """Add the ``file_name``, ``batch_no`` and ``piece`` that follow from each row's ``url``."""
     dump = Location(rows.sparkSession, dump_path)
     root = (dump.parent if dump.is_file() else dump).url_path.rstrip("/") + "/"
-    piece = f"{SPLIT_SUFFIX}/first_line="
+    path = "url_decode(replace(substring(url, instr(url, root) + length(root)), '+', '%2B')) AS path"
     # A split file's name is encoded twice: to keep it ASCII, and by Spark as a partition value.
-    split_name = f"url_decode(url_decode(substring_index(substring_index(path, '{piece}', 1), 'file=', -1)))"
-
-    def number_after(text: str, marker: str, sql_type: str) -> str:
-        digits = f"substring_index(substring_index({text}, '{marker}', -1), '/', 1)"
-        return f"if(contains({text}, '{marker}'), CAST({digits} AS {sql_type}), 1)"
-
+    split_name = f"url_decode(url_decode(regexp_extract(path, {_PIECE}, 1)))"
     return (
         rows.withColumn("root", F.lit(root))
-        .selectExpr("*", "url_decode(replace(substring(url, instr(url, root) + length(root)), '+', '%2B')) AS path")
+        .selectExpr("*", path)
+        .selectExpr("*", f"bigint(nullif(regexp_extract(path, {_PIECE}, 2), '')) AS piece")
         .selectExpr(
-            "*",
-            f"if(contains(path, '{piece}'), {split_name}, path) AS file_name",
-            f"{number_after('url', '/batch_no=', 'int')} AS batch_no",
-            f"{number_after('path', piece, 'bigint')} AS first_line",
+            *rows.columns, "piece", f"if(piece IS NULL, path, {split_name}) AS file_name", f"{_BATCH_NO} AS batch_no"
         )
     )

@@ -52,6 +52,13 @@ class Saved:
     totals: dict[str, Any]
     path: str
 
+    def extended(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add ``rows`` to the table, and return all it then holds. ``self.rows`` does not see them."""
+        if dict(rows.dtypes) != dict(self.rows.dtypes):
+            raise ValueError(f"cannot add rows of {rows.dtypes} to a table of {self.rows.dtypes}")
+        rows.write.parquet(self.path, "append", list(partition_by) or None)
+        return rows.sparkSession.read.schema(self.rows.schema).parquet(self.path)
+
     def discard(self) -> None:
         """Free the table's storage once nothing reads ``rows`` any more."""
         Location(self.rows.sparkSession, self.path).remove()

@@ -32,6 +32,10 @@ class Step:
         # A micro-batch belongs to the stream's own session, which may have adaptive execution off.
         return self._store.spark.read.schema(rows.schema).parquet(self._kept[-1].path)
 
+    def adopt(self, table: Saved) -> None:
+        """Have an intermediate table discarded after the commit, like the kept ones."""
+        self._kept.append(table)
+
     def commit(self, changes: Changes, **note: Any) -> None:
         self._store.commit(self._version, changes, **note)
         for saved in self._kept:
@@ -42,9 +46,9 @@ class Step:
 class LiveTable:
     """A ``table`` in ``folder`` that follows the stream ``updates``.
 
-    ``apply`` turns each micro-batch, after ``prepare``, into the changes to commit; by default the
-    rows are upserted as they are. ``initial`` gives the tables' content before the first
-    micro-batch, and ``rejected`` is a stream of rows for the quarantine.
+    ``prepare`` computes each micro-batch once; by default it just keeps the rows. ``apply`` turns
+    the outcome into the changes to commit; by default it is upserted as it is. ``initial`` gives
+    the tables' content before the first micro-batch, and ``rejected`` is a stream for the quarantine.
 
     The folder holds everything: table versions, stream checkpoints and the quarantine. Each
     commit notes its micro-batch, so one that Spark delivers again after a crash is not applied twice.
@@ -54,7 +58,7 @@ class LiveTable:
     table: Table
     updates: DataFrame
     apply: Callable[[DataFrame, Step], Changes] | None = None
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    prepare: Callable[[DataFrame, Step], DataFrame] | None = None
     initial: Callable[[Step], Mapping[Table, DataFrame]] | None = None
     rejected: DataFrame | None = None
 
@@ -94,7 +98,7 @@ class LiveTable:
             rows.write.format("noop").mode("append").save()
             return
         step = Step(store, version)
-        updates = step.keep(self.prepare(rows) if self.prepare else rows)
+        updates = self.prepare(rows, step) if self.prepare else step.keep(rows)
         step.commit(self.apply(updates, step) if self.apply else Changes(upsert={self.table: updates}), batch_id=batch_id)
 
     def read(self) -> DataFrame:

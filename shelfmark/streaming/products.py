@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.functions.terms import PRODUCT_DETAILS
-from shelfmark.ingest.lines import IN_A_RECORD, parse_lines
-from shelfmark.ingest.records import DUMP_ORDER, REJECTED_RECORDS, parse_records, quarantine_records
+from shelfmark.ingest.records import REJECTED_RECORDS, parse_records
 from shelfmark.model import PRODUCTS, Table
 from shelfmark.operators.constraints import rejection_reason, too_long
 from shelfmark.operators.merge import matching_rows, missing_rows, upsert
 from shelfmark.operators.skew import salted_join
-from shelfmark.sources.dump_files import with_position
+from shelfmark.sources.dump_files import file_fragments, watch_dump
 from shelfmark.sources.store import Changes
 from shelfmark.streaming.live_table import LiveTable, Step
 
@@ -50,18 +49,24 @@ def live_products(product_feed: DataFrame, products: DataFrame, folder: str) ->
     )
 
 
-def live_dump_products(dump_feed: DataFrame, folder: str) -> LiveTable:
-    """The products of the dump files that ``watch_dump`` picks up, with placeholders for link targets.
+def live_dump_products(spark: SparkSession, inbox: str, folder: str) -> LiveTable:
+    """The products of the dump files that arrive in ``inbox``, with placeholders for link targets.
 
     Each product remembers where in the dump its record stood, so a file that arrives late cannot
     overwrite a later record. Faulty and over-long records go to the ``rejected_records`` table.
     """
     record = [column for column in CRAWLED_PRODUCTS.columns if column not in ("asin", "record_count")]
+    # A mere link target has only nulls for its place in the dump, and so loses to any record.
+    last_record = f"max_by(struct({listed(record)}), struct(batch_no, file_name, record_no))"
 
-    def apply(lines: DataFrame, step: Step) -> Changes:
+    def prepare(lines: DataFrame, step: Step) -> DataFrame:
+        dump = parse_records(file_fragments(lines, inbox), keep_text=True)
+        step.adopt(dump.table)
         outcome = "CASE WHEN size(faults) > 0 THEN 'faulty' WHEN too_long THEN 'too_long' END AS outcome"
-        records = step.keep(parse_records(lines).selectExpr("*", outcome))
-        usable = records.where("outcome IS NULL")
+        return dump.fragments.selectExpr("*", outcome)
+
+    def apply(parsed: DataFrame, step: Step) -> Changes:
+        usable = step.keep(parsed.where("opens AND outcome IS NULL").selectExpr("asin", *record, "similar_asins"))
         mentions = union_all(
             [
                 usable.selectExpr("asin", *record, "1L AS record_count"),
@@ -71,17 +76,14 @@ def live_dump_products(dump_feed: DataFrame, folder: str) -> LiveTable:
         merged = (
             mentions.unionByName(matching_rows(step.stored(CRAWLED_PRODUCTS), mentions, ["asin"]))
             .groupBy("asin")
-            # A mere mention has only nulls for its place in the dump, and so loses to any record.
-            .agg(*named(last=f"max_by(struct({listed(record)}), {DUMP_ORDER})", record_count="sum(record_count)"))
+            .agg(*named(last=last_record, record_count="sum(record_count)"))
         )
         return Changes(
             upsert={CRAWLED_PRODUCTS: merged.selectExpr("asin", "last.*", "record_count")},
-            append={REJECTED_RECORDS: quarantine_records(lines, records.where("outcome IS NOT NULL"))},
+            append={REJECTED_RECORDS: parsed.where("outcome IS NOT NULL")},
         )
 
-    return LiveTable(
-        folder, CRAWLED_PRODUCTS, dump_feed, apply, prepare=lambda text: parse_lines(with_position(text)).where(IN_A_RECORD)
-    )
+    return LiveTable(folder, CRAWLED_PRODUCTS, watch_dump(spark, inbox), apply, prepare)
 
 
 def live_placeholders(link_feed: DataFrame, product_feed: DataFrame, products: DataFrame, folder: str) -> LiveTable:

@@ -16,7 +16,7 @@ from shelfmark.streaming.replay import Replay
 def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The products of the dump, taken in file by file."""
     replay = Replay(spark, data_dir, output_dir)
-    crawled = replay.run(products.live_dump_products(replay.dump_feed(), replay.folder))
+    crawled = replay.run(products.live_dump_products(spark, replay.dump_inbox(), replay.folder))
     return crawled.selectExpr(*PRODUCTS.columns, "record_count")
 
 

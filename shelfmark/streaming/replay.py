@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.ingest.restore import restore_dump
 from shelfmark.model import Table
-from shelfmark.sources.dump_files import watch_dump
 from shelfmark.sources.files import Location
 from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.tables import read_table, watch_table
@@ -35,9 +34,9 @@ class Replay:
         rows.write.parquet(waiting, partitionBy="delivery")
         return watch_table(self._spark, self._inbox_for(waiting), table)
 
-    def dump_feed(self) -> DataFrame:
-        """A stream that will deliver the archived dump as text files."""
-        return watch_dump(self._spark, self._inbox_for(restore_dump(self._spark, self._data_dir)))
+    def dump_inbox(self) -> str:
+        """A folder into which the archived dump will be delivered as text files."""
+        return self._inbox_for(restore_dump(self._spark, self._data_dir))
 
     def run(self, live: LiveTable, increments: int = 3) -> DataFrame:
         """Deliver everything in ``increments`` parts, and return the final table.

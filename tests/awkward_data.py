@@ -110,8 +110,8 @@ def _staged_tables(chance: random.Random, stored: dict[Table, list[tuple]]) -> d
     nodes = [(1, "NEW0", 0, 9, 1, "Renamed"), (1, "NEW0", 0, 700, 2, "First"), (1, "NEW1", 0, 700, 1, "")]
     nodes += [(3, "NEW2", 0, 700, 1, "Later"), (3, "NEW2", 0, 701, 5, None), (4, "NEW0", 0, 10, 1, "General")]
     nodes += [(2, "P005", 77, 9, 1, "General"), (2, *stored[CATEGORY_PATH_NODES][0], "General")]
-    links.append((2, "NOBODY", "NEW0"))
-    nodes.append((2, "NOBODY", 7, 9, 1, "General"))
+    links.append((2, "STRANGER", "NEW0"))
+    nodes.append((2, "STRANGER", 7, 9, 1, "General"))
 
     def code() -> str | None:
         return chance.choice([None, "", "x" * 11, "NOBODY", "NEW0", "NEW2", "NEW5", "ab ", *[FEATURED_ASIN] * 4])

@@ -10,6 +10,7 @@ import pytest
 from shelfmark.operators.skew import ROWS_PER_TASK_SETTING
 from shelfmark.registry import all_queries
 from shelfmark.session import build_session
+from shelfmark.sources.fragments import FRAGMENT_BYTES_SETTING
 from tests.awkward_data import awkward_tables
 from tests.support import Result, sample_data, write_data_folder
 
@@ -41,6 +42,8 @@ def strained(spark):
     """A session that treats a handful of rows as a task's share, and so takes every path meant for large data."""
     session = spark.newSession()
     session.conf.set(ROWS_PER_TASK_SETTING, "9")
+    session.conf.set(FRAGMENT_BYTES_SETTING, "200")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "3")

@@ -13,8 +13,8 @@ from shelfmark.model import (
     REVIEWS,
     SIMILAR_PRODUCTS,
 )
-from shelfmark.plans.batch import VIOLATIONS
 from shelfmark.plans.queries import dashboard
+from shelfmark.plans.validation import VIOLATIONS
 from shelfmark.registry import query_sql
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, runs, write_data_folder, written_rows
@@ -112,7 +112,7 @@ def test_salvaged_catalog_holds_exactly_the_loaded_records(result, tmp_path):
     for _, *key, outcome, _, text in sorted(written_rows(f"{result.output_dir}/catalog", REJECTED_RECORDS)):
         quarantined[*key, outcome] += text.split("\n")
     assert quarantined == {
-        (*key, outcome): [row.line.removesuffix("\r") for row in records[key]]
+        (*key, outcome): [row.line for row in records[key]]
         for key, outcome in outcomes.items()
         if outcome != "loaded"
     }

@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from shelfmark.ingest.lines import parse_lines
+from shelfmark.ingest import extract
+from shelfmark.ingest.records import parse_records
 from shelfmark.registry import all_queries
 from shelfmark.sources.dump_files import read_dump
 from tests.small_dump import SMALL_DUMP, write_text
@@ -40,12 +41,23 @@ def test_single_product_reports_push_the_code_into_every_scan(spark, awkward_dir
     assert pushed and all(re.search(r"(EqualTo|In)\(asin,", filters) for filters in pushed)
 
 
-@runs("dump_products", "dump_paths", "dump_path_nodes", "dump_categories", "dump_reviews", "dump_faults", on=["sample", "strained"])
-def test_the_dump_is_scanned_once(result):
-    assert physical_plan(result.frame).count("FileScan") == 1
+def test_text_becomes_catalog_rows_without_a_shuffle(strained, tmp_path):
+    fragments = read_dump(strained, write_text(tmp_path / "dump.txt", SMALL_DUMP))
+    assert "Exchange" not in physical_plan(fragments)
+    parsed = parse_records(fragments).fragments
+    for table in ("products", "similar", "paths", "path_nodes", "reviews"):
+        assert "Exchange" not in physical_plan(getattr(extract, f"extract_{table}")(parsed))
 
 
-def test_a_load_scans_the_text_once(spark, tmp_path):
-    lines = parse_lines(read_dump(spark, write_text(tmp_path / "dump.txt", SMALL_DUMP))).drop("line")
-    lines.collect()
-    assert physical_plan(lines).count("FileScan") == 1
+def test_an_enormous_record_is_spread_over_rows_and_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3m")
+    reviews = "".join(f"  2020-1-1 customer: C{number} rating: 5 votes: 1 helpful: 1\n" for number in range(150_000))
+    text = f"Id:   1\nreviews: total: 1 downloaded: 150000\n{reviews}ASIN: LAST\n"
+    fragments = read_dump(session, write_text(tmp_path / "dump.txt", text))
+    sizes = fragments.selectExpr("spark_partition_id()", "length(text)").collect()
+    assert len(dict(sizes)) == 3 and max(size for _, size in sizes) < 2_000_000
+
+    parsed = parse_records(fragments).fragments
+    assert parsed.where("size(faults) > 0").isEmpty()
+    assert extract.extract_reviews(parsed).where("asin = 'LAST' AND customer_id = 'C' || review_no").count() == 150_000

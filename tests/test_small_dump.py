@@ -7,14 +7,12 @@ import pytest
 
 from shelfmark.cli import main
 from shelfmark.ingest.inspection import file_summary
-from shelfmark.ingest.lines import parse_lines
 from shelfmark.ingest.records import nest_records, parse_records
 from shelfmark.model import CATALOG_TABLES, CATEGORIES, PRODUCTS, REVIEWS
 from shelfmark.operators.constraints import catalog_violations
-from shelfmark.plans.batch import Incoming, load_batch
 from shelfmark.plans.dashboard import Limits, dashboard
 from shelfmark.plans.drill import InterruptedStore, LoadInterrupted
-from shelfmark.plans.load import load_dump, settled_batches
+from shelfmark.plans.load import load_batch, load_dump, settled_batches
 from shelfmark.sources.dump_files import dump_file_names, read_dump
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_catalog
@@ -30,12 +28,11 @@ def catalog_dir(spark, tmp_path_factory):
 
 
 def records_of(spark, path):
-    return nest_records(parse_lines(read_dump(spark, path))).drop("file_name").collect()
+    return nest_records(parse_records(read_dump(spark, path)).fragments).drop("file_name").collect()
 
 
 def batch_of(spark, path, text):
-    lines = parse_lines(read_dump(spark, write_text(path, text)))
-    return Incoming.from_dump(lines.checkpoint(), parse_records(lines).checkpoint())
+    return parse_records(read_dump(spark, write_text(path, text))).fragments
 
 
 def test_tables(spark, catalog_dir):
@@ -111,7 +108,7 @@ def test_files_are_named_by_their_path_and_empty_ones_are_reported(spark, tmp_pa
     write_text(folder / "batch_no=2/crawl.txt", SMALL_DUMP[: SMALL_DUMP.index("Id:   1")])
     write_text(folder / "batch_no=2/zero bytes+%.txt", "")
     (folder / "packed.txt.gz").write_bytes(gzip.compress(SMALL_DUMP.encode()))
-    summary = file_summary(parse_lines(read_dump(spark, folder)), dump_file_names(spark, folder))
+    summary = file_summary(read_dump(spark, folder), dump_file_names(spark, folder))
     expected = [
         ("batch_no=1/crawl.txt", 6, 6, True, 17),
         ("batch_no=2/crawl.txt", 1, 6, False, 3),

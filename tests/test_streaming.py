@@ -106,4 +106,4 @@ def test_a_late_dump_file_does_not_overwrite_a_later_record(spark, tmp_path):
     store = TableStore(spark, tmp_path / "live")
     crawled = store.read(products.CRAWLED_PRODUCTS).select("asin", "product_id", "title", "record_count")
     assert_same_rows(crawled.collect(), [("A", 1, "newer", 2), ("B", 2, None, 1), ("C", None, None, 0)])
-    assert_same_rows(store.read(REJECTED_RECORDS).collect(), [(9, "batch_no=9/z.txt", 2, "faulty", 1, "Id:   x\nASIN: C")])
+    assert_same_rows(store.read(REJECTED_RECORDS).collect(), [(9, "batch_no=9/z.txt", 2, "faulty", 0, "Id:   x\nASIN: C")])
