@@ -4,71 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import named, union_all
+from shelfmark.functions.columns import named
 from shelfmark.graph.links import without_self_links
-from shelfmark.operators.overlap import group_equal_sets
-from shelfmark.operators.ranking import number_rows, top_k_per_group
-from shelfmark.operators.skew import count_up_to, hot_keys, partners_per_task, salted_join
-from shelfmark.sources.scratch import materialize, save
-
-BEST_FIRST = "route_count DESC, suggested_asin"
+from shelfmark.operators.ranking import top_k_per_group
+from shelfmark.operators.routes import leading_routes
+from shelfmark.operators.skew import salted_join
 
 
 def similar_two_hop_suggestions(products: DataFrame, links: DataFrame, k: int = 5) -> DataFrame:
-    """Per asin, the ``k`` titled products with most two-link routes from it that it does not link yet.
-
-    Routes through a middle asin with a short similar list are simply listed. Through one with a
-    very long list they could number its incoming times its outgoing links, so those are counted
-    apart, with the same result.
-    """
-    first_hops = without_self_links(links).toDF("asin", "middle")
-    titled = products.where("title IS NOT NULL").selectExpr("asin AS suggested_asin")
-    second_hops = salted_join(first_hops.toDF("middle", "suggested_asin"), titled, "suggested_asin", "left_semi")
-    list_lengths = first_hops.groupBy("asin").agg(*named(list_length="count(*)"))
-    wide = save(
-        list_lengths.where(f"list_length > {partners_per_task(links.sparkSession)}").selectExpr("asin AS middle"),
-        count="count(*)",
-    )
-
-    if wide.totals["count"]:
-        second_hops = materialize(second_hops)
-        narrow = _count_routes(salted_join(first_hops, salted_join(second_hops, wide.rows, "middle", "left_anti"), "middle"))
-        into_wide = materialize(salted_join(first_hops, wide.rows, "middle", "left_semi").select("asin", "middle"))
-        routes = _add_wide_routes(narrow, into_wide, second_hops, list_lengths, k)
-    else:
-        routes = _count_routes(salted_join(first_hops, second_hops, "middle"))
-
-    new = routes.where("asin <> suggested_asin").join(
-        first_hops.toDF("asin", "suggested_asin"), ["asin", "suggested_asin"], "left_anti"
-    )
-    best = top_k_per_group(new, ["asin"], BEST_FIRST, k, "position")
-    return best.selectExpr("asin", "position", "suggested_asin", "route_count")
-
-
-def _count_routes(routes: DataFrame) -> DataFrame:
-    return routes.groupBy("asin", "suggested_asin").agg(*named(route_count="count(*)"))
-
-
-def _add_wide_routes(
-    narrow: DataFrame, into_wide: DataFrame, second_hops: DataFrame, list_lengths: DataFrame, k: int
-) -> DataFrame:
-    """Complete the ``narrow`` route counts, for every candidate that can be among a source's best ``k``.
-
-    Sources that link to the same wide middles share one chart of what those lead to. A candidate
-    with narrow routes looks its wide ones up there. One without can only make it from the top of
-    the chart, since at most the source itself and its direct targets drop out ahead of it.
-    """
-    charts_used = materialize(group_equal_sets(into_wide.toDF("set_id", "member")).selectExpr("set_id AS asin", "first_id AS chart"))
-    owners_hops = salted_join(into_wide, charts_used.where("asin = chart").select("asin"), "asin", "left_semi")
-    counts = _count_routes(salted_join(second_hops, owners_hops, "middle")).withColumnRenamed("asin", "chart")
-    charts = materialize(number_rows(counts, ["chart"], BEST_FIRST, "place").withColumnRenamed("route_count", "wide_count"))
-
-    depths = charts_used.join(list_lengths, "asin").selectExpr("asin", "chart", f"list_length + {k + 1} AS depth")
-    from_top = salted_join(count_up_to(depths, "depth", "place"), charts, ["chart", "place"])
-    with_chart = materialize(salted_join(narrow, charts_used, "asin", "left", hot_keys(second_hops, "middle")))
-    looked_up = salted_join(with_chart, charts, ["chart", "suggested_asin"], "left")
-    return (
-        union_all([from_top, looked_up])
-        .groupBy("asin", "suggested_asin")
-        .agg(*named(route_count="coalesce(max(route_count), 0) + coalesce(max(wide_count), 0)"))
+    """Per asin, the ``k`` titled products with most two-link routes from it that it does not link yet."""
+    links = without_self_links(links).selectExpr("asin AS source", "similar_asin AS target")
+    titled = products.where("title IS NOT NULL").selectExpr("asin AS target")
+    onward = salted_join(links, titled, "target", "left_semi")
+    best_first = "route_count DESC, target"
+    routes = leading_routes(
+        links.toDF("source", "middle"),
+        onward.selectExpr("source AS middle", "target", "1L AS route_count"),
+        best_first,
+        k,
+        spare=links.groupBy("source").agg(*named(spare="count(*) + 1")),
     )
+    new = routes.where("source <> target").join(links, ["source", "target"], "left_anti")
+    best = top_k_per_group(new, ["source"], best_first, k, "position")
+    return best.selectExpr("source AS asin", "position", "target AS suggested_asin", "route_count")

@@ -15,6 +15,7 @@ from shelfmark.graph.links import without_self_links
 from shelfmark.learning.products import IS_HELD_OUT
 from shelfmark.learning.reviews import DEFAULT_CUTOFF
 from shelfmark.operators.ranking import number_rows, top_k_per_group
+from shelfmark.operators.routes import leading_routes
 from shelfmark.operators.skew import count_up_to, hot_keys, salted_join
 from shelfmark.reports.common import audiences
 from shelfmark.sources.scratch import materialize, save
@@ -43,19 +44,23 @@ def recommend_products(
         number_rows(buzz.selectExpr("asin", "coalesce(buzz, 0) + 100000 AS buzz"), [], "buzz DESC, asin", "place"),
         top="coalesce(max(buzz), 1)",
     )
-    appeal = f"buzz / {chart.totals['top']} AS appeal"
-
-    depths = seen.groupBy("customer_id").agg(*named(depth=f"count(*) + {k}"))
-    popular = salted_join(count_up_to(depths, "depth", "place"), chart.rows.selectExpr("place", "asin", appeal), "place")
-    targets = salted_join(links, chart.rows.selectExpr("asin AS similar_asin", appeal), "similar_asin")
-    linked = salted_join(seen, targets, "asin").selectExpr("customer_id", "similar_asin AS asin", "appeal", "true AS linked")
+    offers = chart.rows.selectExpr("place", "asin", f"struct(asin, buzz / {chart.totals['top']} AS appeal) AS target")
+    score = f"target.appeal + {LINK_WEIGHT}D * routes * sqrt(target.appeal)"
+
+    reviewed = seen.groupBy("customer_id").count().toDF("source", "spare")
+    popular = salted_join(count_up_to(reviewed.selectExpr("source", f"spare + {k} AS depth"), "depth", "place"), offers, "place")
+    onward = salted_join(links.toDF("middle", "asin"), offers, "asin").selectExpr("middle", "target", "1L AS routes")
+    linked = leading_routes(seen.toDF("middle", "source"), onward, f"{score} DESC, target.asin", k, spare=reviewed)
+    candidates = union_all([linked, popular.selectExpr("source", "target", "0L AS routes")]).selectExpr(
+        "source AS customer_id", "target.asin", f"{score} AS score"
+    )
+    # A reviewed product joins as a row without a score, and strikes its candidates out.
     scored = (
-        union_all([popular.select("customer_id", "asin", "appeal"), linked, seen.selectExpr("*", "true AS reviewed")])
+        union_all([candidates, seen])
         .groupBy("customer_id", "asin")
-        .agg(*named(score=f"max(appeal) + {LINK_WEIGHT}D * count(linked) * sqrt(max(appeal))", reviewed="count(reviewed)"))
-        .where("reviewed = 0")
+        .agg(*named(score="max(score)", reviewed="bool_or(score IS NULL)"))
     )
-    best = top_k_per_group(scored, ["customer_id"], "score DESC, asin", k, "position")
+    best = top_k_per_group(scored.where("NOT reviewed"), ["customer_id"], "score DESC, asin", k, "position")
     return best.selectExpr("customer_id", "int(position) AS position", "asin", "score")
 
 

@@ -23,10 +23,10 @@ def hubs(edges: DataFrame) -> HotKeys:
     return hot_keys(edges.selectExpr("explode(array(low, high)) AS node"), "node")
 
 
-def join_both_ends(edges: DataFrame, values: DataFrame, hot: HotKeys) -> DataFrame:
+def join_both_ends(edges: DataFrame, values: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
     """Add ``of_low`` and ``of_high`` from ``values``, whose two columns are a node and its value."""
     for end in ("low", "high"):
-        edges = salted_join(edges, values.toDF(end, f"of_{end}"), end, hot=hot)
+        edges = salted_join(edges, values.toDF(end, f"of_{end}"), end, how, hot)
     return edges
 
 

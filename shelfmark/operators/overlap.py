@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named
 from shelfmark.operators.ranking import number_rows
-from shelfmark.operators.skew import hot_keys, many_to_many_join, salted_join
+from shelfmark.operators.skew import hot_keys, many_to_many_join, partners_per_task, salted_join
 from shelfmark.sources.scratch import materialize
 
 # Sets up to this size look for partners by two members at once, which far fewer sets share than
@@ -67,12 +67,10 @@ class SimilarSets:
         within = self.groups.where("set_id = first_id AND copies > 1").selectExpr(
             "first_id AS smaller", "first_id AS larger", "size AS shared", "1D AS jaccard"
         )
-        one_end = materialize(
-            salted_join(
-                self.groups.selectExpr("first_id AS smaller", "set_id AS one"), self.pairs.unionByName(within), "smaller"
-            )
-        )
-        both_ends = many_to_many_join(one_end, self.groups.selectExpr("first_id AS larger", "set_id AS other"), "larger")
+        ones = self.groups.selectExpr("first_id AS smaller", "set_id AS one")
+        others = self.groups.selectExpr("first_id AS larger", "set_id AS other")
+        one_end = materialize(salted_join(ones, self.pairs.unionByName(within), "smaller"))
+        both_ends = many_to_many_join(one_end, others, "larger", partners_per_task(others.sparkSession))
         return both_ends.where("smaller <> larger OR one < other").selectExpr(
             "least(one, other) AS set_a", "greatest(one, other) AS set_b", "shared", "jaccard"
         )
@@ -131,6 +129,7 @@ def _candidate_pairs(rarest: DataFrame, threshold: Fraction) -> DataFrame:
             tokens.selectExpr("token", "struct(size, set_id) AS x", "place AS x_place", "worth"),
             as_smaller.selectExpr("token", "struct(size, set_id) AS y", "place AS y_place"),
             "token",
+            partners_per_task(rarest.sparkSession),
         )
         .where(f"y < x AND {_early_enough('x_place', 'x.size', needed)} AND {_early_enough('y_place', 'y.size', needed)}")
         .groupBy(*named(smaller="y.set_id", larger="x.set_id", both_sizes="x.size + y.size"))

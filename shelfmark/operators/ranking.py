@@ -21,6 +21,11 @@ BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+def sorted_by(rows: DataFrame, order: str) -> DataFrame:
+    """``orderBy`` for an order that is given as SQL text."""
+    return rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {order}", rows=rows)
+
+
 def top_k_per_group(rows: DataFrame, group: Sequence[str], order: str, k: int, name: str) -> DataFrame:
     """The first ``k`` rows of each group, with their place from 1 in the new column ``name``.
 
@@ -42,7 +47,7 @@ def slice_in_order(rows: DataFrame, group: Sequence[str], order: str) -> DataFra
     """
     if is_small(rows):
         return rows.selectExpr("*", "0 AS slice_no")
-    in_order = rows.sparkSession.sql(f"SELECT * FROM {{rows}} ORDER BY {listed([*group, order])}", rows=rows)
+    in_order = sorted_by(rows, listed([*group, order]))
     return materialize(in_order.selectExpr("*", "spark_partition_id() AS slice_no"))
 
 

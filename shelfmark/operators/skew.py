@@ -11,12 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed
+from shelfmark.sources.scratch import materialize
 
 # How many rows of one key a single task should take.
 ROWS_PER_TASK_SETTING = "spark.shelfmark.rowsPerTask"
@@ -45,26 +46,32 @@ def is_small(rows: DataFrame, share: int | None = None) -> bool:
     return all(int(str(sources.apply(i).stats().sizeInBytes())) <= limit for i in range(sources.size()))
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """``rows`` for several readers: written out once, unless computing them again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """Over how many tasks to spread each hot key, by the key's hash."""
 
     salts: Mapping[int, int]
+    column: str = "_salt"
 
     def join_columns(self, key: Sequence[str]) -> list[str]:
-        return [*key, "_salt"] if self.salts else list(key)
+        return [*key, self.column] if self.salts else list(key)
 
     def scatter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Give each row one salt. It depends on the row alone, so a retried task repeats it."""
         if not self.salts:
             return rows
-        return rows.selectExpr("*", f"int(pmod(xxhash64(*), {self._salt_count(key)})) AS _salt")
+        return rows.selectExpr("*", f"int(pmod(xxhash64(*), {self._salt_count(key)})) AS {self.column}")
 
     def replicate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Repeat each row once for every salt of its key."""
         if not self.salts:
             return rows
-        return rows.selectExpr("*", f"explode(sequence(0, {self._salt_count(key)} - 1)) AS _salt")
+        return rows.selectExpr("*", f"explode(sequence(0, {self._salt_count(key)} - 1)) AS {self.column}")
 
     def _salt_count(self, key: Sequence[str]) -> str:
         hashed = f"xxhash64({listed(key)})"
@@ -100,22 +107,25 @@ def salted_join(
         return skewed.join(other, key, how)
     if skewed.select(*key).dtypes != other.select(*key).dtypes:
         raise ValueError(f"both sides must have the same types in {listed(key)}")
-    return hot.scatter(skewed, key).join(hot.replicate(other, key), hot.join_columns(key), how).drop("_salt")
+    return hot.scatter(skewed, key).join(hot.replicate(other, key), hot.join_columns(key), how).drop(hot.column)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
-    """An inner join on a key that may be frequent on both sides, spread by the work it causes.
+def many_to_many_join(left: DataFrame, right: DataFrame, on: str, share: int) -> DataFrame:
+    """An inner join that cuts a frequent key into tiles of at most about ``share`` rows from each side.
 
     The number of partitions is fixed, because adaptive execution would merge them again: it sees
     how little goes into such a join, not how much comes out.
     """
-    spark = left.sparkSession
-    hot = hot_keys(left, on, share=partners_per_task(spark))
-    if not hot.salts:
+    hot_left = hot_keys(left, on, share=share)
+    hot_right = replace(hot_keys(right, on, share=share), column="_right_salt")
+    if not hot_left.salts and not hot_right.salts:
         return left.join(right, on)
-    columns = hot.join_columns([on])
-    spread = hot.scatter(left, [on]).repartition(_shuffle_partitions(spark), *columns)
-    return spread.join(hot.replicate(right, [on]), columns).drop("_salt")
+    tile = hot_right.join_columns(hot_left.join_columns([on]))
+    left, right = (
+        other.replicate(own.scatter(rows, [on]), [on]).repartition(_shuffle_partitions(rows.sparkSession), *tile)
+        for rows, own, other in ((left, hot_left, hot_right), (right, hot_right, hot_left))
+    )
+    return left.join(right, tile).drop(hot_left.column, hot_right.column)
 
 
 def count_up_to(rows: DataFrame, upper: str, name: str) -> DataFrame:
@@ -142,7 +152,7 @@ def repeated_join(skewed: DataFrame, on: str) -> Iterator[Callable[[DataFrame, s
     if worth_caching:
         prepared = prepared.repartition(*columns).sortWithinPartitions(*columns).persist()
     try:
-        yield lambda other, how: prepared.join(hot.replicate(other, [on]), columns, how).drop("_salt")
+        yield lambda other, how: prepared.join(hot.replicate(other, [on]), columns, how).drop(hot.column)
     finally:
         if worth_caching:
             prepared.unpersist()

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.columns import named, union_all
 from shelfmark.functions.terms import BEST_SELLERS_FIRST
 from shelfmark.operators.ranking import top_k_per_group
-from shelfmark.operators.skew import hot_keys, salted_join
+from shelfmark.operators.routes import leading_routes
+from shelfmark.operators.skew import salted_join
 from shelfmark.reports.common import category_sets, helpful_positive_totals
 from shelfmark.sources.scratch import materialize, save
 
@@ -53,14 +54,15 @@ def top_sellers_by_category(products: DataFrame, categories: DataFrame, nodes: D
 
 def top_reviewers_by_category(nodes: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most active customers of every category."""
-    counts = (
-        salted_join(reviews.select("asin", "review_no", "customer_id", "helpful"), category_sets(nodes), "asin")
-        .selectExpr("explode(category_ids) AS category_id", "customer_id", "helpful")
-        .groupBy("category_id", "customer_id")
-        .agg(*named(review_count="count(*)", helpful_sum="sum(helpful)"))
+    filings = nodes.selectExpr("category_id AS source", "asin AS middle").distinct()
+    per_product = reviews.groupBy(*named(middle="asin", target="customer_id")).agg(
+        *named(review_count="count(*)", helpful_sum="sum(helpful)")
+    )
+    most_active = "review_count DESC, target"
+    counts = leading_routes(filings, per_product, most_active, k)
+    return top_k_per_group(counts, ["source"], most_active, k, "category_rank").selectExpr(
+        "source AS category_id", "category_rank", "target AS customer_id", "review_count", "helpful_sum"
     )
-    best = top_k_per_group(counts, ["category_id"], "review_count DESC, customer_id", k, "category_rank")
-    return best.selectExpr("category_id", "category_rank", "customer_id", "review_count", "helpful_sum")
 
 
 def category_tree(categories: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -92,8 +94,9 @@ def category_association_rules(
     A product's *basket* is its categories at ``depth``. A set of categories is frequent if at
     least ``min_baskets`` baskets, and at least ``min_share`` of all baskets, contain it.
     """
-    per_product = category_sets(nodes.where(f"depth = {depth}")).selectExpr("sort_array(category_ids) AS basket")
-    baskets = save(per_product.groupBy("basket").agg(*named(weight="count(*)")), total="sum(weight)")
+    # Equal baskets are mined once, with their number as weight and one of their asins as id.
+    distinct = category_sets(nodes.where(f"depth = {depth}")).groupBy(*named(choices="sort_array(category_ids)"))
+    baskets = save(distinct.agg(*named(basket="min(asin)", weight="count(*)")), total="sum(weight)")
     total = baskets.totals["total"] or 0
     min_support = max(min_baskets, math.ceil(total * Fraction(str(min_share))))
 
@@ -122,7 +125,7 @@ def _frequent_sets(baskets: DataFrame, min_support: int) -> DataFrame:
     three, where a few equal baskets of 30 categories would yield a billion sets.
     """
     levels = []
-    extensions = baskets.selectExpr("basket", "weight", "CAST(array() AS array<bigint>) AS stem", "basket AS choices")
+    extensions = baskets.selectExpr("*", "CAST(array() AS array<bigint>) AS stem")
     for size in (1, 2, 3):
         found = extensions.selectExpr("basket", "weight", "stem", "explode(choices) AS newest").selectExpr(
             "*", "array_append(stem, newest) AS members"

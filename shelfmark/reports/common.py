@@ -18,14 +18,15 @@ PANEL_ORDERS = {
 }
 
 
+def review_panel(reviews: DataFrame, label: str, k: int) -> DataFrame:
+    """For every asin, its first ``k`` reviews in one half of the panel, with ``label`` and ``position``."""
+    chosen = top_k_per_group(reviews, ["asin"], PANEL_ORDERS[label], k, "position")
+    return chosen.selectExpr(f"'{label}' AS label", "position", *REVIEWS.columns)
+
+
 def review_panels(reviews: DataFrame, k: int) -> DataFrame:
-    """For every asin, its first ``k`` reviews under each label, with ``label`` and ``position``."""
-    return union_all(
-        top_k_per_group(reviews, ["asin"], order, k, "position").selectExpr(
-            f"'{label}' AS label", "position", *REVIEWS.columns
-        )
-        for label, order in PANEL_ORDERS.items()
-    )
+    """Both halves of every asin's panel."""
+    return union_all(review_panel(reviews, label, k) for label in PANEL_ORDERS)
 
 
 def reviews_with_groups(products: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:

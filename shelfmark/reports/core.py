@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import named
+from shelfmark.functions.columns import named, union_all
 from shelfmark.functions.terms import BEST_SELLERS_FIRST
 from shelfmark.model import PRODUCTS
-from shelfmark.operators.ranking import top_k_per_group
+from shelfmark.operators.ranking import sorted_by, top_k_per_group
 from shelfmark.operators.skew import salted_join
 from shelfmark.reports.common import (
+    PANEL_ORDERS,
     helpful_positive_totals,
-    review_panels,
+    review_panel,
     reviewer_leaderboard,
     reviews_per_customer_and_group,
 )
@@ -32,8 +33,12 @@ def product_lookup(products: DataFrame, asin: str) -> DataFrame:
 
 def most_helpful_reviews(products: DataFrame, reviews: DataFrame, asin: str, k: int = 5) -> DataFrame:
     """A product's ``k`` most helpful reviews leaning to high ratings, and the ``k`` leaning to low ones."""
-    panels = review_panels(reviews.where(F.col("asin") == asin), k)
-    known = panels.join(product_lookup(products, asin), "asin", "left_semi").selectExpr(*panels.columns)
+    own = reviews.where(F.col("asin") == asin)
+    # With a limit, each task keeps its best few rows in a heap instead of sorting all the product's reviews.
+    panels = union_all(
+        review_panel(sorted_by(own, order).limit(k), label, k) for label, order in PANEL_ORDERS.items()
+    )
+    known = panels.where(product_lookup(products, asin).exists())
     return known.orderBy("label", "position").limit(2 * k)
 
 

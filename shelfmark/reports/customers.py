@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import named
+from shelfmark.functions.columns import listed, named
 from shelfmark.functions.terms import without_noise
+from shelfmark.operators.contraction import hubs, join_both_ends
 from shelfmark.operators.overlap import count_shared_members
 from shelfmark.operators.skew import hot_keys, salted_join
-from shelfmark.reports.common import audiences, category_sets
+from shelfmark.reports.common import audiences
 from shelfmark.sources.scratch import materialize
 
 
@@ -98,39 +99,37 @@ def also_reviewed(reviews: DataFrame, products: DataFrame, links: DataFrame, asi
 
 def similar_link_overlap(links: DataFrame, products: DataFrame, nodes: DataFrame, reviews: DataFrame) -> DataFrame:
     """How well founded each link is: mutual, same group, shared categories and shared customers."""
-    members = materialize(audiences(reviews).toDF("set_id", "member"))
-    audience_sizes = members.groupBy("set_id").count().toDF("asin", "audience_size")
-    profiles = (
-        products.select("asin", "group_name")
-        .join(category_sets(nodes), "asin", "full")
-        .join(audience_sizes, "asin", "full")
-        .selectExpr("asin", "struct(group_name, category_ids, audience_size) AS profile")
-    )
+    sets = {
+        "categories": materialize(nodes.selectExpr("asin AS set_id", "category_id AS member").distinct()),
+        "reviewers": materialize(audiences(reviews).toDF("set_id", "member")),
+    }
+    profiles = products.select("asin", "group_name")
+    for name, members in sets.items():
+        profiles = profiles.join(members.groupBy("set_id").count().toDF("asin", name), "asin", "full")
+    profiles = profiles.selectExpr("asin", f"struct(group_name, {listed(sets)}) AS profile")
+
     # A link and its reverse have the same figures, so each pair of ends is measured once.
     pairs = links.groupBy(*named(low="least(asin, similar_asin)", high="greatest(asin, similar_asin)")).agg(
         *named(upward="bool_or(asin <= similar_asin)", downward="bool_or(asin > similar_asin)")
     )
-    hot = hot_keys(links.selectExpr("explode(array(asin, similar_asin)) AS asin"), "asin")
-    for end in ("low", "high"):
-        pairs = salted_join(pairs, profiles.toDF(end, f"of_{end}"), end, "left", hot)
-    pairs = materialize(
-        pairs.selectExpr(
-            "* EXCEPT (of_low, of_high)",
-            "of_low.group_name = of_high.group_name AS same_group",
-            "coalesce(array_size(array_intersect(of_low.category_ids, of_high.category_ids)), 0L) AS shared_categories",
-            "if(of_low.audience_size <= of_high.audience_size, low, high) AS smaller",
-            "if(of_low.audience_size <= of_high.audience_size, high, low) AS larger",
-            "of_low.audience_size > 0 AND of_high.audience_size > 0 AS both_reviewed",
+    pairs = materialize(join_both_ends(pairs, profiles, hubs(links.toDF("low", "high")), "left"))
+    measured = pairs
+    for name, members in sets.items():
+        low_is_smaller = f"of_low.{name} <= of_high.{name}"
+        by_size = pairs.where(f"({low_is_smaller}) IS NOT NULL").selectExpr(
+            f"if({low_is_smaller}, low, high) AS smaller", f"if({low_is_smaller}, high, low) AS larger"
         )
-    )
-    shared = count_shared_members(pairs.where("both_reviewed"), members)
+        shared = count_shared_members(by_size, members).selectExpr(
+            "least(smaller, larger) AS low", "greatest(smaller, larger) AS high", f"shared AS {name}"
+        )
+        measured = measured.join(shared, ["low", "high"], "left")
+
     directions = """array_compact(array(
         if(upward, named_struct('asin', low, 'similar_asin', high), NULL),
         if(downward, named_struct('asin', high, 'similar_asin', low), NULL)))"""
-    return pairs.join(shared, ["smaller", "larger"], "left").selectExpr(
+    return measured.selectExpr(
         f"inline({directions})",
         "low = high OR (upward AND downward) AS mutual",
-        "same_group",
-        "shared_categories",
-        "coalesce(shared, 0) AS shared_reviewers",
+        "of_low.group_name = of_high.group_name AS same_group",
+        *(f"coalesce({name}, 0) AS shared_{name}" for name in sets),
     )

@@ -50,7 +50,7 @@ def test_salted_join_refuses_what_it_would_get_wrong(strained):
 
 def test_many_to_many_join_is_whole_and_spread(strained):
     rows = lopsided(strained, 150)
-    joined = many_to_many_join(rows, rows.toDF("key", "other"), "key")
+    joined = many_to_many_join(rows, rows.toDF("key", "other"), "key", share=20)
     assert joined.distinct().count() == joined.count() == 100 * 100 + 50
     assert largest_task_share(joined) < 0.55
 

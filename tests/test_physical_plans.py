@@ -23,7 +23,6 @@ def test_no_python_workers_and_no_joins_without_keys(result):
     "top_sellers_by_category",
     "top_reviewers_by_category",
     "top_weighted_products_by_group",
-    "most_helpful_reviews",
     "most_helpful_reviews_all",
     "similar_two_hop_suggestions",
     "recommend_products",
@@ -33,6 +32,12 @@ def test_groups_are_trimmed_before_the_shuffle(result):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", physical_plan(result.frame))
 
 
+@runs("most_helpful_reviews", "top_rated_products", "top_rated_categories", on=["strained"])
+def test_a_single_ranking_needs_no_full_sort(result):
+    plan = physical_plan(result.frame)
+    assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
+
+
 @pytest.mark.parametrize("name", ["product_lookup", "most_helpful_reviews", "better_selling_similar", "daily_rating"])
 def test_single_product_reports_push_the_code_into_every_scan(spark, awkward_dir, name):
     session = spark.newSession()
