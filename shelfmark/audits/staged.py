@@ -15,15 +15,16 @@ from shelfmark.sources.scratch import materialize
 
 
 def repeated_keys(table: Table, stored: DataFrame, staged: DataFrame) -> DataFrame:
-    """The keys of an append-only ``table`` that would occur more than once, and where they come from."""
-    offered = staged.selectExpr(*table.key, "true AS staged")
-    held = matching_rows(stored, staged, table.key).selectExpr(*table.key, "false AS staged")
-    repeats = key_violations(
-        offered.unionByName(held), table.key, stored_count="count_if(NOT staged)", staged_count="count_if(staged)"
-    )
-    return repeats.selectExpr(
-        f"'{table.name}' AS table_name", "asin", f"{key_text(table.key[1:])} AS key_rest", "stored_count", "staged_count"
-    )
+    """The keys of an append-only ``table`` that would occur more than once, and where they come from.
+
+    The narrow tables that are nothing but a key are counted in full, which also shows a row that
+    was stored twice. Of the large ones, only the keys that staged rows use are shuffled.
+    """
+    held = stored if len(table.key) == len(table.columns) else matching_rows(stored, staged, table.key)
+    keys = staged.selectExpr(*table.key, "true AS staged").union(held.selectExpr(*table.key, "false"))
+    repeats = key_violations(keys, table.key, stored_count="count_if(NOT staged)", staged_count="count_if(staged)")
+    key_rest = f"{key_text(table.key[1:])} AS key_rest"
+    return repeats.selectExpr(f"'{table.name}' AS table_name", "asin", key_rest, "stored_count", "staged_count")
 
 
 def product_id_conflicts(products: DataFrame, staged: DataFrame) -> DataFrame:
@@ -41,13 +42,14 @@ def product_id_conflicts(products: DataFrame, staged: DataFrame) -> DataFrame:
 
 def offending_rows(staged: Mapping[Table, DataFrame]) -> DataFrame:
     """Every staged row that breaks a not-null or length rule, as JSON, once per column and rule."""
+    json_options = "map('ignoreNullFields', 'false', 'timeZone', 'UTC')"
     return union_all(
         column_violations(rows, table).selectExpr(
             f"'{table.name}' AS table_name",
             "batch_no",
             "column_name",
             "rule",
-            f"to_json(struct({listed(table.columns)}), map('ignoreNullFields', 'false', 'timeZone', 'UTC')) AS staged_row",
+            f"to_json(struct({listed(table.columns)}), {json_options}) AS staged_row",
         )
         for table, rows in staged.items()
     )

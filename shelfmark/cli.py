@@ -40,11 +40,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     store = TableStore(spark, options.catalog)
     before = store.current().number
     if options.command == "load":
-        load.load_dump(options.dump, store)
+        load.load_dump(options.dump, store, options.source)
     else:
-        load.load_staged(options.staged, store)
-    _show(load.load_ledger(store).orderBy("batch_no", "table_name"))
-    settled = load.settled_batches(store).values()
+        load.load_staged(options.staged, store, options.source)
+    _show(load.load_ledger(store).orderBy("source", "batch_no", "table_name"))
+    settled = load.settled_batches(store)
     return int(any(version.number > before and not version.note["accepted"] for version in settled))
 
 
@@ -109,8 +109,11 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    command("load", _load, "load a text dump, each batch all or nothing", "dump", "catalog")
-    command("load-staged", _load, "load staged tables, each batch all or nothing", "staged", "catalog")
+    for loading in (
+        command("load", _load, "load a text dump, each batch all or nothing", "dump", "catalog"),
+        command("load-staged", _load, "load staged tables, each batch all or nothing", "staged", "catalog"),
+    ):
+        loading.add_argument("--source", help="the name under which batches are remembered; by default the path")
     command("salvage", _salvage, "build a catalog from the usable records of a dump", "dump", "catalog")
     command("publish", _publish, "store seven tables as one catalog version", "data", "catalog")
 

@@ -49,14 +49,14 @@ def rolling_reviewers(products: DataFrame, reviews: DataFrame, months: int = 12)
 def sales_rank_quantiles(products: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
     """The positive sales ranks that stand at about the given percentiles of each group."""
     shares = listed(f"{percentile / 100}D" for percentile in percentiles)
+    ranks = f"percentile_approx(sales_rank, array({shares}), {QUANTILE_ACCURACY})"
+    percentile = f"array({listed(map(str, percentiles))})[place] AS percentile"
     return (
         products.where("sales_rank > 0")
         .groupBy("group_name")
-        .agg(*named(product_count="count(*)", ranks=f"percentile_approx(sales_rank, array({shares}), {QUANTILE_ACCURACY})"))
+        .agg(*named(product_count="count(*)", ranks=ranks))
         .selectExpr("*", "posexplode(ranks) AS (place, rank_estimate)")
-        .selectExpr(
-            "group_name", f"array({listed(map(str, percentiles))})[place] AS percentile", "product_count", "rank_estimate"
-        )
+        .selectExpr("group_name", percentile, "product_count", "rank_estimate")
     )
 
 

@@ -8,10 +8,10 @@ from shelfmark.functions.columns import named, union_all
 from shelfmark.graph.links import all_nodes, undirected_edges
 from shelfmark.operators.contraction import (
     connected_components,
-    contract,
     final_labels,
     hubs,
     join_both_ends,
+    merge_nodes,
     name_groups,
 )
 from shelfmark.operators.skew import HotKeys, salted_join
@@ -41,7 +41,7 @@ def similar_communities(links: DataFrame, min_gain: float = 0.005) -> DataFrame:
             levels = levels[:-1] if gain < -1e-9 else levels
             break
         levels.append(choices.rows)
-        previous, graph = graph, save(contract(graph.rows, choices.rows, hot))
+        previous, graph = graph, save(merge_nodes(graph.rows, choices.rows, hot))
         if previous is not edges:
             previous.discard()
 
@@ -65,7 +65,7 @@ def similar_triangles(links: DataFrame) -> DataFrame:
         join_both_ends(edges, degrees, hot)
         .selectExpr("if(of_low <= of_high, low, high) AS node", "if(of_low <= of_high, high, low) AS neighbour")
         .groupBy("node")
-        .agg(*named(onward="collect_list(neighbour)"))
+        .agg(*named(onward="sort_array(collect_list(neighbour))"))
     )
     corners = (
         salted_join(

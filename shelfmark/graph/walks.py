@@ -36,8 +36,8 @@ def similar_pagerank(products: DataFrame, links: DataFrame, iterations: int = 20
     score = f"{1 / node_count!r}D"
     with repeated_join(edges, "asin") as join_edges:
         for _ in range(iterations):
-            received = join_edges(inflow, "left").groupBy("similar_asin").agg(*named(inflow=f"sum({score} / out_links)"))
-            current = save(received.toDF("asin", "inflow"), total="coalesce(sum(inflow), 0D)")
+            flows = join_edges(inflow, "left").selectExpr("similar_asin AS asin", f"{score} / out_links AS flow")
+            current = save(flows.groupBy("asin").agg(*named(inflow="sum(flow)")), total="coalesce(sum(inflow), 0D)")
             if previous:
                 previous.discard()
             inflow, previous = current.rows, current
@@ -50,7 +50,8 @@ def similar_hops(links: DataFrame, goal: str) -> DataFrame:
     """For each asin that can reach ``goal``: the fewest links needed, and the first step to take."""
     start = literal_rows(links.sparkSession, [{"node": goal, "value": goal}], "node string, value string")
     backwards = links.selectExpr("similar_asin AS sender", "asin AS node")
-    return spread_in_waves(start, backwards, "min(sender)").selectExpr("node AS asin", "wave AS hops", "value AS next_asin")
+    reached = spread_in_waves(start, backwards, "min(sender)")
+    return reached.selectExpr("node AS asin", "wave AS hops", "value AS next_asin")
 
 
 def infer_missing_groups(products: DataFrame, links: DataFrame) -> DataFrame:
@@ -62,7 +63,9 @@ def infer_missing_groups(products: DataFrame, links: DataFrame) -> DataFrame:
         materialize(salted_join(neighbours, ungrouped, "node", "left_semi")),
         "mode() WITHIN GROUP (ORDER BY value)",
     )
-    return ungrouped.join(inferred, "node", "left").selectExpr("node AS asin", "value AS inferred_group", "wave AS round_no")
+    return ungrouped.join(inferred, "node", "left").selectExpr(
+        "node AS asin", "value AS inferred_group", "wave AS round_no"
+    )
 
 
 def spread_in_waves(seeds: DataFrame, edges: DataFrame, choose: str) -> DataFrame:
@@ -108,7 +111,7 @@ def best_seller_chain(products: DataFrame, links: DataFrame) -> DataFrame:
     )
     chains = save(first_steps, moving="count_if(moving)")
     while chains.totals["moving"]:
-        onward = chains.rows.selectExpr("asin AS final_asin", "struct(final_asin, final_rank, step_count, moving) AS onward")
+        onward = chains.rows.selectExpr("asin AS final_asin", "struct(*) AS onward")
         jumped = salted_join(chains.rows.where("moving"), onward, "final_asin", "left").selectExpr(
             "asin",
             "next_asin",

@@ -1,4 +1,4 @@
-"""Parse the fragments of a dump into typed records, and judge each record."""
+"""Parse the fragments of a dump into typed records, and find their faults."""
 
 from __future__ import annotations
 
@@ -89,7 +89,7 @@ def parse_records(fragments: DataFrame, by_batch: bool = False, keep_text: bool
         offsets={"fragment_no": "1", "paths_before": "path_count", "reviews_before": "review_count"},
         by_batch=by_batch,
     )
-    return replace(stitched, fragments=_judge(stitched.fragments.where("id_text IS NOT NULL")))
+    return replace(stitched, fragments=_with_typed_header(stitched.fragments.where("id_text IS NOT NULL")))
 
 
 def nest_records(parsed: DataFrame) -> DataFrame:
@@ -105,7 +105,7 @@ def nest_records(parsed: DataFrame) -> DataFrame:
     return parsed.where("whole").selectExpr(*header, *entries).unionByName(joined)
 
 
-def _judge(records: DataFrame) -> DataFrame:
+def _with_typed_header(records: DataFrame) -> DataFrame:
     """Type the header values, and find what is wrong with each record."""
     faults = listed(f"if({condition}, '{fault}', NULL)" for fault, condition in _FAULTS.items())
     return (

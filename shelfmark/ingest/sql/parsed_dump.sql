@@ -53,7 +53,8 @@ WITH stripped AS (
               'bad_number', NULL),
            if(r.bad_date, 'bad_date', NULL),
            if(try_cast(regexp_extract(paths_text, '^-?[0-9]+$') AS BIGINT) = coalesce(p.n, 0), NULL, 'path_count'),
-           if(try_cast(regexp_extract(downloaded_text, '^-?[0-9]+$') AS BIGINT) = coalesce(r.n, 0), NULL, 'review_count')
+           if(try_cast(regexp_extract(downloaded_text, '^-?[0-9]+$') AS BIGINT) = coalesce(r.n, 0),
+              NULL, 'review_count')
          ], lambda fault: fault IS NOT NULL) AS faults,
          coalesce(length(asin) > 10 OR length(title) > 500 OR length(group_name) > 50 OR p.too_long OR r.too_long
                   OR list_max(list_transform(similar_asins, lambda code: length(code))) > 10, false) AS too_long

@@ -6,9 +6,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from shelfmark.audits.stored import works
 from shelfmark.functions.columns import listed, named
 from shelfmark.operators.contraction import connected_components
-from shelfmark.operators.overlap import group_equal_sets, similar_sets
+from shelfmark.operators.overlap import similar_sets
 from shelfmark.operators.skew import salted_join
 from shelfmark.sources.scratch import materialize, save
 
@@ -17,12 +18,14 @@ FEATURES = {"log_reviews": "ln(count(*))", "avg_rating": "avg(rating)", "helpful
 
 def reviewer_segments(reviews: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:
     """Every customer's ``FEATURES`` and k-means ``segment``, numbered from the least active to the most."""
+    means = {f"{name}_mean": f"avg({name})" for name in FEATURES}
     spreads = {f"{name}_spread": f"if(min({name}) < max({name}), stddev_pop({name}), NULL)" for name in FEATURES}
-    customers = save(
-        reviews.groupBy("customer_id").agg(*named(**FEATURES)), **{name: f"avg({name})" for name in FEATURES}, **spreads
-    )
-    totals = customers.totals
-    scaled = [f"({name} - {totals[name]!r}D) / {spread!r}D" for name in FEATURES if (spread := totals[f"{name}_spread"])]
+    customers = save(reviews.groupBy("customer_id").agg(*named(**FEATURES)), **means, **spreads)
+    scaled = [
+        f"({name} - {customers.totals[mean]!r}D) / {customers.totals[spread]!r}D"
+        for name, mean, spread in zip(FEATURES, means, spreads)
+        if customers.totals[spread]
+    ]
     if not scaled:
         return customers.rows.selectExpr("*", "0 AS segment")
 
@@ -54,23 +57,13 @@ def suspicious_reviewer_rings(
     products, share and mean rating of the moves it made with other members. This is a list to
     look into: two accounts can share two moves by chance, while a large ring with many cannot.
     """
-    opinions = reviews.selectExpr("asin AS set_id", "struct(review_date, customer_id, rating) AS member").distinct()
-    works = group_equal_sets(opinions).selectExpr("set_id AS asin", "first_id AS work").join(products, "asin", "left_semi")
+    known_works = works(reviews).select("asin", "work_asin").join(products, "asin", "left_semi")
     moves = materialize(
-        salted_join(reviews, works, "asin")
-        .selectExpr("customer_id", "struct(work, trunc(review_date, 'WEEK') AS week, rating) AS move")
+        salted_join(reviews.drop("votes", "helpful"), known_works, "asin")
+        .selectExpr("customer_id", "struct(work_asin, trunc(review_date, 'WEEK') AS week, rating) AS move")
         .distinct()
     )
-    joint = materialize(salted_join(moves, _made_by_several(moves, "move"), "move", "left_semi").select(*moves.columns))
-    lockstep = similar_sets(joint.toDF("set_id", "member"), min_jaccard, min_products)
-    edges = materialize(
-        lockstep.pairs.where(f"shared >= {min_products}")
-        .selectExpr("least(smaller, larger) AS low", "greatest(smaller, larger) AS high")
-        .union(lockstep.groups.where("set_id <> first_id").select("first_id", "set_id"))
-    )
-    accounts = edges.selectExpr("explode(array(low, high)) AS node").distinct()
-    rings = connected_components(accounts, edges).toDF("customer_id", "ring", "ring_size")
-
+    rings = _rings(moves, min_products, min_jaccard)
     ring_moves = materialize(salted_join(moves, rings, "customer_id"))
     together = _made_by_several(ring_moves, "ring", "move").selectExpr("*", "move AS shared")
     return (
@@ -79,7 +72,7 @@ def suspicious_reviewer_rings(
         .agg(
             *named(
                 move_count="count(*)",
-                lockstep_products="count(DISTINCT shared.work)",
+                lockstep_products="count(DISTINCT shared.work_asin)",
                 lockstep_share="count(shared) / count(*)",
                 lockstep_avg_rating="avg(shared.rating)",
             )
@@ -88,5 +81,19 @@ def suspicious_reviewer_rings(
     )
 
 
+def _rings(moves: DataFrame, min_moves: int, min_jaccard: float) -> DataFrame:
+    """The ``ring`` and ``ring_size`` of each ``customer_id`` that is in lockstep with another."""
+    joint = salted_join(moves, _made_by_several(moves, "move"), "move", "left_semi")
+    lockstep = similar_sets(joint.selectExpr("customer_id AS set_id", "move AS member"), min_jaccard, min_moves)
+    # Accounts with equal moves are tied to the first of them, not each to every other.
+    edges = materialize(
+        lockstep.pairs.where(f"shared >= {min_moves}")
+        .selectExpr("least(smaller, larger) AS low", "greatest(smaller, larger) AS high")
+        .union(lockstep.groups.where("set_id <> first_id").select("first_id", "set_id"))
+    )
+    accounts = edges.selectExpr("explode(array(low, high)) AS node").distinct()
+    return connected_components(accounts, edges).toDF("customer_id", "ring", "ring_size")
+
+
 def _made_by_several(moves: DataFrame, *key: str) -> DataFrame:
     return moves.groupBy(*key).count().where("count > 1").drop("count")

@@ -29,8 +29,9 @@ def predict_sales_rank(products: DataFrame, reviews: DataFrame, links: DataFrame
         "log_out_links": "log1p(coalesce(out_links, 0))",
     }
     known_rank = "if(split = 'train', log_rank, NULL)"
+    reviewed = reviews.groupBy("asin").agg(*named(review_count="count(*)", avg_rating="avg(rating)"))
     described = save(
-        products.join(reviews.groupBy("asin").agg(*named(review_count="count(*)", avg_rating="avg(rating)")), "asin", "left")
+        products.join(reviewed, "asin", "left")
         .join(links.groupBy("asin").agg(*named(out_links="count(*)")), "asin", "left")
         .join(links.groupBy("similar_asin").count().toDF("asin", "in_links"), "asin", "left")
         .selectExpr(

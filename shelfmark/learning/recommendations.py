@@ -48,7 +48,8 @@ def recommend_products(
     score = f"target.appeal + {LINK_WEIGHT}D * routes * sqrt(target.appeal)"
 
     reviewed = seen.groupBy("customer_id").count().toDF("source", "spare")
-    popular = salted_join(count_up_to(reviewed.selectExpr("source", f"spare + {k} AS depth"), "depth", "place"), offers, "place")
+    depths = reviewed.selectExpr("source", f"spare + {k} AS depth")
+    popular = salted_join(count_up_to(depths, "depth", "place"), offers, "place")
     onward = salted_join(links.toDF("middle", "asin"), offers, "asin").selectExpr("middle", "target", "1L AS routes")
     linked = leading_routes(seen.toDF("middle", "source"), onward, f"{score} DESC, target.asin", k, spare=reviewed)
     candidates = union_all([linked, popular.selectExpr("source", "target", "0L AS routes")]).selectExpr(
@@ -114,10 +115,9 @@ def predict_similar_links(
 def _circles(products: DataFrame, links: DataFrame, nodes: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each asin's circles, and whether it is ``choosing`` targets there, is ``offered`` as one, or both."""
 
-    def members(rows: DataFrame, kind: str, circle: str, asin: str, choosing: bool = True, offered: bool = True) -> DataFrame:
-        return rows.selectExpr(
-            f"'{kind}' AS kind", f"{circle} AS circle", f"{asin} AS asin", f"{choosing} AS choosing", f"{offered} AS offered"
-        )
+    def members(rows: DataFrame, kind: str, circle: str, asin: str, **roles: bool) -> DataFrame:
+        flags = (f"{roles.get(role, True)} AS {role}" for role in ("choosing", "offered"))
+        return rows.selectExpr(f"'{kind}' AS kind", f"{circle} AS circle", f"{asin} AS asin", *flags)
 
     links = without_self_links(links)
     leaves = nodes.groupBy("asin", "path_no").agg(*named(leaf="max(struct(depth, category_id)).category_id"))

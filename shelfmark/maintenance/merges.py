@@ -48,9 +48,9 @@ def upsert_products(products: DataFrame, staged: DataFrame) -> Merge:
 
     The report has every resulting product, with its ``action``.
     """
-    judged = staged.selectExpr("*", f"{rejection_reason(PRODUCTS)} AS reason")
+    screened = staged.selectExpr("*", f"{rejection_reason(PRODUCTS)} AS reason")
     winners = materialize(
-        latest_per_key(judged.where("reason IS NULL").select("seq", *PRODUCTS.columns), PRODUCTS.key, "seq")
+        latest_per_key(screened.where("reason IS NULL").select("seq", *PRODUCTS.columns), PRODUCTS.key, "seq")
         .join(products.selectExpr("asin", f"{PRODUCT_DETAILS} AS stored"), "asin", "left")
         .selectExpr(
             *PRODUCTS.columns,
@@ -60,7 +60,7 @@ def upsert_products(products: DataFrame, staged: DataFrame) -> Merge:
         )
     )
     merged = upsert(products.selectExpr("*", "'kept' AS action"), winners, PRODUCTS.key)
-    rejected = judged.where("reason IS NOT NULL")
+    rejected = screened.where("reason IS NOT NULL")
     return Merge(Changes(replace={PRODUCTS: merged}, append={STAGED_PRODUCTS.quarantine: rejected}), merged)
 
 
@@ -85,14 +85,11 @@ def add_placeholders(products: DataFrame, links: DataFrame, staged_links: DataFr
 
 def append_similar(links: DataFrame, staged: DataFrame, known: DataFrame) -> Merge:
     """Append each new valid link once. Its source must be a ``known`` asin; its target need not be."""
-    judged = materialize(
-        salted_join(staged, known.selectExpr("asin", "true AS known"), "asin", "left").selectExpr(
-            *staged.columns, f"coalesce({rejection_reason(SIMILAR_PRODUCTS)}, if(known, NULL, 'unknown_product')) AS reason"
-        )
-    )
-    valid = judged.where("reason IS NULL").select(*SIMILAR_PRODUCTS.key).distinct()
+    reason = f"coalesce({rejection_reason(SIMILAR_PRODUCTS)}, if(known, NULL, 'unknown_product')) AS reason"
+    screened = materialize(_mark_known(staged, known, staged).selectExpr(*staged.columns, reason))
+    valid = screened.where("reason IS NULL").select(*SIMILAR_PRODUCTS.key).distinct()
     merge = _add(SIMILAR_PRODUCTS, links, missing_rows(valid, links, SIMILAR_PRODUCTS.key))
-    rejected = {STAGED_SIMILAR.quarantine: judged.where("reason IS NOT NULL")}
+    rejected = {STAGED_SIMILAR.quarantine: screened.where("reason IS NOT NULL")}
     return Merge(Changes(append={**merge.changes.append, **rejected}), merge.report)
 
 
@@ -110,10 +107,9 @@ def append_reviews(reviews: DataFrame, staged: DataFrame, known: DataFrame) -> M
         .groupBy(*key)
         .agg(*named(first_seq="min(seq)", stored="bool_or(stored)"))
     )
-    per_key = salted_join(per_key, known.selectExpr("asin", "true AS known"), "asin", "left", hot_keys(staged, "asin"))
     per_seq = flawed.groupBy(*flawed.columns).agg(*named(copies="count(*)"))
-    judged = materialize(
-        salted_join(per_seq, per_key, key, "left", hot_keys(staged, *key)).selectExpr(
+    screened = materialize(
+        salted_join(per_seq, _mark_known(per_key, known, staged), key, "left", hot_keys(staged, *key)).selectExpr(
             *staged.columns,
             "copies",
             """CASE WHEN flaw IS NOT NULL THEN flaw
@@ -125,11 +121,11 @@ def append_reviews(reviews: DataFrame, staged: DataFrame, known: DataFrame) -> M
     )
     changes = Changes(
         append={
-            REVIEWS: judged.where("outcome = 'appended'"),
-            STAGED_REVIEWS.quarantine: judged.where("outcome <> 'appended'").withColumnRenamed("outcome", "reason"),
+            REVIEWS: screened.where("outcome = 'appended'"),
+            STAGED_REVIEWS.quarantine: screened.where("outcome <> 'appended'").withColumnRenamed("outcome", "reason"),
         }
     )
-    return Merge(changes, judged.selectExpr("seq", *REVIEWS.columns, "copies", "outcome"))
+    return Merge(changes, screened.selectExpr("seq", *REVIEWS.columns, "copies", "outcome"))
 
 
 def append_category_paths(paths: DataFrame, nodes: DataFrame, staged: DataFrame, known: DataFrame) -> Merge:
@@ -161,8 +157,8 @@ def append_category_paths(paths: DataFrame, nodes: DataFrame, staged: DataFrame,
         .selectExpr("*", "min(if(flaw IS NULL, batch_no, NULL)) OVER (PARTITION BY asin, path_no) AS first_sound")
     )
     with_verdict = salted_join(staged, verdicts, ["batch_no", *key], "left")
-    judged = materialize(
-        salted_join(with_verdict, known.selectExpr("asin", "true AS known"), "asin", "left", hot_keys(staged, "asin")).selectExpr(
+    screened = materialize(
+        _mark_known(with_verdict, known, staged).selectExpr(
             *staged.columns,
             """CASE WHEN asin IS NULL OR path_no IS NULL THEN 'null_value'
                     WHEN flaw IS NOT NULL THEN flaw
@@ -170,17 +166,22 @@ def append_category_paths(paths: DataFrame, nodes: DataFrame, staged: DataFrame,
                     WHEN batch_no > first_sound THEN 'repeated' END AS reason""",
         )
     )
-    added = judged.where("reason IS NULL").select(*CATEGORY_PATH_NODES.columns, "batch_no")
+    added = screened.where("reason IS NULL").select(*CATEGORY_PATH_NODES.columns, "batch_no")
     changes = Changes(
         append={
             CATEGORY_PATHS: added.select(*key).distinct(),
             CATEGORY_PATH_NODES: added,
-            STAGED_PATH_NODES.quarantine: judged.where("reason IS NOT NULL"),
+            STAGED_PATH_NODES.quarantine: screened.where("reason IS NOT NULL"),
         }
     )
     return Merge(changes, union_all([nodes, added]))
 
 
+def _mark_known(rows: DataFrame, known: DataFrame, staged: DataFrame) -> DataFrame:
+    """Add ``known``, true or null, to ``rows`` that derive from ``staged``."""
+    return salted_join(rows, known.selectExpr("asin", "true AS known"), "asin", "left", hot_keys(staged, "asin"))
+
+
 def _add(table: Table, stored: DataFrame, new_rows: DataFrame) -> Merge:
     """Append ``new_rows``, and report the resulting table with the flag ``added``."""
     added = materialize(new_rows.selectExpr(*table.columns))

@@ -30,7 +30,7 @@ def join_both_ends(edges: DataFrame, values: DataFrame, hot: HotKeys, how: str =
     return edges
 
 
-def contract(edges: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
+def merge_nodes(edges: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
     """The edges between labels, given each ``node``'s ``label``. Those within a label become one loop."""
     relabelled = join_both_ends(edges, labels.select("node", "label"), hot).selectExpr(
         "least(of_low, of_high) AS low", "greatest(of_low, of_high) AS high", "weight"
@@ -65,15 +65,24 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     graph = save(edges.where("low <> high").selectExpr("low", "high", "1L AS weight"), edges="count(*)")
     while graph.totals["edges"]:
         hot = hubs(graph.rows)
-        lowest = f"if(xxhash64('{len(levels)}', low) < xxhash64('{len(levels)}', high), low, high)"
-        picks = (
-            graph.rows.selectExpr("explode(array(low, high)) AS node", f"{lowest} AS pick")
-            .groupBy("node")
-            .agg(*named(pick=f"min_by(pick, struct(xxhash64('{len(levels)}', pick), pick))"))
-        )
-        # Following the pick's own pick as well saves about a third of the levels.
-        levels.append(materialize(salted_join(picks, picks.toDF("pick", "label"), "pick", hot=hot).drop("pick")))
-        previous, graph = graph, save(contract(graph.rows, levels[-1], hot).where("low <> high"), edges="count(*)")
+        labels = materialize(_lowest_nearby(graph.rows, seed=len(levels), hot=hot))
+        levels.append(labels)
+        previous, graph = graph, save(merge_nodes(graph.rows, labels, hot).where("low <> high"), edges="count(*)")
         previous.discard()
-    labelled = nodes.join(final_labels(levels), "node", "left") if levels else nodes.selectExpr("node", "node AS label")
+    if not levels:
+        return name_groups(nodes.selectExpr("node", "node AS label"))
+    labelled = nodes.join(final_labels(levels), "node", "left")
     return name_groups(labelled.selectExpr("node", "coalesce(label, node) AS label"))
+
+
+def _lowest_nearby(edges: DataFrame, seed: int, hot: HotKeys) -> DataFrame:
+    def rank(node: str) -> str:
+        return f"xxhash64('{seed}', {node})"
+
+    picks = (
+        edges.selectExpr("explode(array(low, high)) AS node", f"if({rank('low')} < {rank('high')}, low, high) AS pick")
+        .groupBy("node")
+        .agg(*named(pick=f"min_by(pick, struct({rank('pick')}, pick))"))
+    )
+    # Following the pick's own pick as well merges more nodes per level.
+    return salted_join(picks, picks.toDF("pick", "label"), "pick", hot=hot).drop("pick")

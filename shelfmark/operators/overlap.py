@@ -90,13 +90,12 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int) -> Simil
     distinct_sets = groups.where("set_id = first_id").select("set_id", "size")
 
     frequencies = members.groupBy("member").agg(*named(frequency="count(*)"))
-    weighed = salted_join(
-        salted_join(members, distinct_sets, "set_id"), frequencies, "member", hot=hot_keys(members, "member")
-    )
+    large_sets = hot_keys(members, "set_id")
+    sized = salted_join(members, distinct_sets, "set_id", hot=large_sets)
+    weighed = salted_join(sized, frequencies, "member", hot=hot_keys(members, "member"))
+    by_rarity = number_rows(weighed, ["set_id"], "frequency, member", "place", hot=large_sets)
     rarest = materialize(
-        number_rows(weighed, ["set_id"], "frequency, member", "place").where(
-            f"frequency > 1 AND {_early_enough('place', 'size', _at_least(threshold, 'size'))}"
-        )
+        by_rarity.where(f"frequency > 1 AND {_early_enough('place', 'size', _at_least(threshold, 'size'))}")
     )
     candidates = materialize(_candidate_pairs(rarest, threshold))
     pairs = (
@@ -124,6 +123,7 @@ def _candidate_pairs(rarest: DataFrame, threshold: Fraction) -> DataFrame:
     # A set must share more of itself with a larger partner than with a smaller one.
     as_smaller = tokens.where(_early_enough("place", "size", _at_least(2 * threshold / (1 + threshold), "size")))
     needed = _at_least(threshold / (1 + threshold), "x.size + y.size")
+    early_in_both = " AND ".join(_early_enough(f"{side}_place", f"{side}.size", needed) for side in "xy")
     return (
         many_to_many_join(
             tokens.selectExpr("token", "struct(size, set_id) AS x", "place AS x_place", "worth"),
@@ -131,7 +131,7 @@ def _candidate_pairs(rarest: DataFrame, threshold: Fraction) -> DataFrame:
             "token",
             partners_per_task(rarest.sparkSession),
         )
-        .where(f"y < x AND {_early_enough('x_place', 'x.size', needed)} AND {_early_enough('y_place', 'y.size', needed)}")
+        .where(f"y < x AND {early_in_both}")
         .groupBy(*named(smaller="y.set_id", larger="x.set_id", both_sizes="x.size + y.size"))
         .agg(*named(common="sum(worth)"))
         .where("common >= 2")

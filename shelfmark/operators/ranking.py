@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import listed, named
-from shelfmark.operators.skew import is_small
+from shelfmark.operators.skew import HotKeys, is_small
 from shelfmark.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -51,13 +51,16 @@ def slice_in_order(rows: DataFrame, group: Sequence[str], order: str) -> DataFra
     return materialize(in_order.selectExpr("*", "spark_partition_id() AS slice_no"))
 
 
-def running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
+def running_total(
+    rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``name``: the sum of the SQL expression ``amount`` over the group's rows up to this one.
 
     Each slice is summed by itself, and then shifted by the totals of the group's earlier slices.
-    An empty ``group`` makes the whole table one group.
+    A plain window does it if the input is small, or if ``hot`` shows that no group is large. An
+    empty ``group`` makes the whole table one group.
     """
-    if is_small(rows):
+    if is_small(rows) or (hot is not None and not hot.salts):
         partition = f"PARTITION BY {listed(group)}" if group else ""
         return rows.selectExpr("*", f"sum({amount}) OVER ({partition} ORDER BY {order} {UP_TO_HERE}) AS {name}")
 
@@ -76,6 +79,6 @@ def running_total(rows: DataFrame, group: Sequence[str], order: str, amount: str
     return sliced.join(offsets, ["_group", "slice_no"]).selectExpr(*rows.columns, f"_before + {in_slice} AS {name}")
 
 
-def number_rows(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+def number_rows(rows: DataFrame, group: Sequence[str], order: str, name: str, hot: HotKeys | None = None) -> DataFrame:
     """Add ``name``: every row's place in its group, from 1."""
-    return running_total(rows, group, order, "1L", name)
+    return running_total(rows, group, order, "1L", name, hot)

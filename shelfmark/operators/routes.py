@@ -27,50 +27,65 @@ from shelfmark.sources.scratch import materialize
 MAX_FAN_OUT = 100
 
 
-def leading_routes(first: DataFrame, second: DataFrame, order: str, k: int, spare: DataFrame | None = None) -> DataFrame:
+def leading_routes(
+    first: DataFrame, second: DataFrame, order: str, k: int, spare: DataFrame | None = None
+) -> DataFrame:
     """Exact totals per ``source`` and ``target``, at least for the first ``k`` targets of each source.
 
     ``first`` has distinct ``(source, middle)`` rows. ``second`` has one row per ``(middle, target)``,
     and its other columns are the amounts to add up. ``order`` ranks a source's targets, and must
-    not rank one lower for having more routes. A caller that will strike targets out passes the
-    ``(source, spare)`` number of them, and gets that many more.
+    not rank one lower for having more routes. A caller that will strike targets out passes
+    every source's number of them as ``(source, spare)``, and gets that many more.
     """
-    spark = first.sparkSession
     first, second = reusable(first), reusable(second)
-    amounts = [column for column in second.columns if column not in ("middle", "target")]
+    wide = reusable(_wide_middles(first, second))
+    if wide.isEmpty():
+        return _add_up(first, second)
 
-    def busy_middles(hops: DataFrame, name: str) -> DataFrame:
-        counted = hops.groupBy("middle").agg(*named(**{name: "count(*)"}))
-        return counted.where(f"{name} > {min(MAX_FAN_OUT, partners_per_task(spark))}")
+    narrow_hops = (materialize(salted_join(hops, wide, "middle", "left_anti")) for hops in (first, second))
+    narrow = materialize(_add_up(*narrow_hops))
+    charts_used, charts = _charts(materialize(salted_join(first, wide, "middle", "left_semi")), second, order)
 
-    def add_up(hops_in: DataFrame, hops_out: DataFrame) -> DataFrame:
-        routes = many_to_many_join(hops_in, hops_out, "middle", rows_per_task(spark))
-        return routes.groupBy("source", "target").agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
+    # A target with narrow routes looks its wide ones up. One without can only lead from the top of the chart.
+    asked = materialize(salted_join(narrow.select("source", "target"), charts_used, "source"))
+    looked_up = salted_join(asked, charts, ["chart", "target"])
+    if spare is None:
+        depths = charts_used.selectExpr("*", f"{k}L AS depth")
+    else:
+        depths = charts_used.join(spare, "source").selectExpr("source", "chart", f"spare + {k} AS depth")
+    from_top = salted_join(count_up_to(depths, "depth", "place"), charts, ["chart", "place"])
 
-    wide = reusable(
-        busy_middles(first, "sources")
-        .join(busy_middles(second, "targets"), "middle")
-        .where(f"double(sources) * targets > {rows_per_task(spark)}")
-    )
-    if wide.isEmpty():
-        return add_up(first, second)
+    amounts = _amounts(second)
+    through_wide = looked_up.unionByName(from_top.drop("depth")).withColumnsRenamed({a: f"wide_{a}" for a in amounts})
+    totals = {amount: f"coalesce(max({amount}), 0) + coalesce(max(wide_{amount}), 0)" for amount in amounts}
+    return union_all([narrow, through_wide]).groupBy("source", "target").agg(*named(**totals))
+
+
+def _amounts(second: DataFrame) -> list[str]:
+    return [column for column in second.columns if column not in ("middle", "target")]
+
+
+def _add_up(first: DataFrame, second: DataFrame) -> DataFrame:
+    routes = many_to_many_join(first, second, "middle", rows_per_task(first.sparkSession))
+    return routes.groupBy("source", "target").agg(*named(**{amount: f"sum({amount})" for amount in _amounts(second)}))
 
-    narrow = materialize(add_up(*(materialize(salted_join(hops, wide, "middle", "left_anti")) for hops in (first, second))))
-    into_wide = materialize(salted_join(first, wide, "middle", "left_semi"))
 
-    # Sources with the same wide middles share one chart of what those lead to, named after the first of them.
+def _wide_middles(first: DataFrame, second: DataFrame) -> DataFrame:
+    spark = first.sparkSession
+    is_busy = f"count > {min(MAX_FAN_OUT, partners_per_task(spark))}"
+    sources = first.groupBy("middle").count().where(is_busy).toDF("middle", "sources")
+    targets = second.groupBy("middle").count().where(is_busy).toDF("middle", "targets")
+    return sources.join(targets, "middle").where(f"double(sources) * targets > {rows_per_task(spark)}")
+
+
+def _charts(into_wide: DataFrame, second: DataFrame, order: str) -> tuple[DataFrame, DataFrame]:
+    """Each source's ``chart``, and each chart's targets with their totals and ``place``.
+
+    Sources with the same wide middles share one chart, which is named after the first of them.
+    """
     alike = group_equal_sets(into_wide.selectExpr("source AS set_id", "middle AS member"))
     charts_used = materialize(alike.selectExpr("set_id AS source", "first_id AS chart"))
     namesakes = charts_used.where("source = chart")
-    totals = add_up(materialize(salted_join(into_wide, namesakes, "source", "left_semi")), second)
-    charts = materialize(number_rows(totals, ["source"], order, "place").withColumnRenamed("source", "chart"))
-
-    # A target with narrow routes looks its wide ones up. One without can only lead from the top of the chart.
-    with_spare = charts_used.join(spare, "source", "left") if spare else charts_used.selectExpr("*", "0L AS spare")
-    depths = with_spare.selectExpr("source", "chart", f"coalesce(spare, 0) + {k} AS depth")
-    from_top = salted_join(count_up_to(depths, "depth", "place"), charts, ["chart", "place"])
-    asked = materialize(salted_join(narrow.select("source", "target"), charts_used, "source"))
-    looked_up = salted_join(asked, charts, ["chart", "target"])
-    parts = [narrow, *(rows.selectExpr("source", "target", *(f"{a} AS wide_{a}" for a in amounts)) for rows in (from_top, looked_up))]
-    both = {amount: f"coalesce(max({amount}), 0) + coalesce(max(wide_{amount}), 0)" for amount in amounts}
-    return union_all(parts).groupBy("source", "target").agg(*named(**both))
+    totals = _add_up(materialize(salted_join(into_wide, namesakes, "source", "left_semi")), second)
+    charts = number_rows(totals, ["source"], order, "place").withColumnRenamed("source", "chart")
+    return charts_used, materialize(charts)

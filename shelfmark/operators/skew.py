@@ -62,7 +62,7 @@ class HotKeys:
         return [*key, self.column] if self.salts else list(key)
 
     def scatter(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Give each row one salt. It depends on the row alone, so a retried task repeats it."""
+        """Give each row one salt. It is a hash of the row's values, so a retried task repeats it."""
         if not self.salts:
             return rows
         return rows.selectExpr("*", f"int(pmod(xxhash64(*), {self._salt_count(key)})) AS {self.column}")
@@ -102,7 +102,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched rows")
     key = [on] if isinstance(on, str) else list(on)
-    hot = hot or hot_keys(skewed, *key)
+    if hot is None:
+        hot = hot_keys(skewed, *key)
     if not hot.salts:
         return skewed.join(other, key, how)
     if skewed.select(*key).dtypes != other.select(*key).dtypes:
@@ -131,7 +132,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: str, share: int) ->
 def count_up_to(rows: DataFrame, upper: str, name: str) -> DataFrame:
     """Repeat each row with ``name`` from 1 to the column ``upper``, dealing long runs out to many tasks."""
     spark = rows.sparkSession
-    run = partners_per_task(spark)
+    run = rows_per_task(spark)
     runs = rows.where(f"{upper} > 0").selectExpr("*", f"explode(sequence(1L, {upper}, {run}L)) AS _start")
     if not is_small(rows):
         runs = runs.repartition(_shuffle_partitions(spark), *runs.columns)

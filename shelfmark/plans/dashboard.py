@@ -86,7 +86,7 @@ def dashboard_lines(reports: Mapping[str, DataFrame]) -> DataFrame:
     ]
     placed = [
         lines("product_lookup", "'product'", "asin", "sales_rank", "1L AS position"),
-        lines("most_helpful_reviews", "if(label = 'MAIOR', 'a_maior', 'a_menor')", "customer_id", "helpful", "position"),
+        lines("most_helpful_reviews", "'a_' || lower(label)", "customer_id", "helpful", "position"),
         lines("top_sellers_by_group", "'d'", "asin", "sales_rank", "group_name", "group_rank AS position"),
         lines("top_reviewers_by_group", "'g'", "customer_id", "review_count", "group_name", "group_rank AS position"),
         number_rows(union_all(unplaced), ["report"], "sort_key, item NULLS LAST", "position"),

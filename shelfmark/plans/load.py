@@ -3,6 +3,9 @@
 Every batch ends in exactly one commit: either its rows in all seven tables, or its violations in
 the ``violations`` table. The commit's note is also the durable record that the batch is settled,
 so no crash can separate the two, and a rerun picks up from what is on disk.
+
+Batch numbers count per *source*, which is the input's path unless the caller names it. A batch
+is settled once; corrections and late files must come under a new number.
 """
 
 from __future__ import annotations
@@ -18,95 +21,107 @@ from shelfmark.model import CATALOG_TABLES, PRODUCTS, STAGED_TABLES, Catalog
 from shelfmark.plans.batch import Incoming, apply_changes, batch_changes
 from shelfmark.plans.validation import VIOLATIONS, Suspects
 from shelfmark.sources.dump_files import read_dump
+from shelfmark.sources.files import Location
 from shelfmark.sources.scratch import save
 from shelfmark.sources.store import Changes, TableStore, Version, empty_table
 from shelfmark.sources.tables import catalog_at, create_catalog, read_tables
 
 log = logging.getLogger(__name__)
 
+_NOTE_SCHEMA = "source string, batch_no int, accepted boolean, run_no int, record_count bigint"
+
 
-def load_dump(dump_path: str, store: TableStore) -> None:
+def load_dump(dump_path: str, store: TableStore, source: str | None = None) -> None:
     """Load the batches of a text dump that the catalog has not settled yet, in ascending order."""
-    base = create_catalog(store)
+    run = _Run(store, source or str(Location(store.spark, dump_path)))
     # The text is parsed once. Each batch then reads only its own partition of the typed rows.
-    dump = parse_records(read_dump(store.spark, dump_path, skip_batches=settled_batches(store)), by_batch=True)
+    dump = parse_records(read_dump(store.spark, dump_path, skip_batches=run.settled), by_batch=True)
     if record_counts := _count_by_batch(dump.fragments.where("opens")):
-        suspects = Suspects.in_dump(catalog_at(store, base), dump.fragments)
-        _settle(Incoming.from_dump(dump.fragments), suspects, record_counts, store, base)
+        run.settle(Incoming.from_dump(dump.fragments), Suspects.in_dump(run.catalog, dump.fragments), record_counts)
     dump.table.discard()
 
 
-def load_staged(staged_dir: str, store: TableStore) -> None:
+def load_staged(staged_dir: str, store: TableStore, source: str | None = None) -> None:
     """Load the batches of a folder's four staged tables that the catalog has not settled yet."""
-    base = create_catalog(store)
-    settled = list(settled_batches(store))
-    staged = [
-        rows.where(~rows.batch_no.isin(settled))
-        for rows in read_tables(store.spark, staged_dir, *STAGED_TABLES, verify=True)
-    ]
+    run = _Run(store, source or str(Location(store.spark, staged_dir)))
+    tables = read_tables(store.spark, staged_dir, *STAGED_TABLES, verify=True)
+    staged = [rows.where(~rows.batch_no.isin(run.settled)) for rows in tables]
     if record_counts := _count_by_batch(union_all(rows.select("batch_no") for rows in staged)):
         incoming = Incoming.from_staged(*staged)
-        _settle(incoming, Suspects.among_rows(catalog_at(store, base), incoming), record_counts, store, base)
+        run.settle(incoming, Suspects.among_rows(run.catalog, incoming), record_counts)
 
 
 def load_batch(catalog: Catalog, parsed: DataFrame) -> tuple[Catalog, DataFrame]:
     """A dry run: the catalog with the ``parsed`` records added as one batch, and what forbids keeping it."""
-    batch = parsed.selectExpr("* EXCEPT (batch_no)", "0 AS batch_no")
     merged = apply_changes(catalog, batch_changes(catalog, Incoming.from_dump(parsed)))
-    violations = Suspects.in_dump(catalog, batch).violations(0, (), merged.products)
+    as_one = parsed.selectExpr("* EXCEPT (batch_no)", "0 AS batch_no")
+    violations = Suspects.in_dump(catalog, as_one).violations(0, (), merged.products)
     if violations is None:
         violations = empty_table(parsed.sparkSession, VIOLATIONS)
     return merged, violations.drop("batch_no")
 
 
-def settled_batches(store: TableStore) -> dict[int, Version]:
-    """For each accepted or refused batch, the version that settled it."""
-    return {version.note["batch_no"]: version for version in store.history() if "batch_no" in version.note}
+def settled_batches(store: TableStore) -> list[Version]:
+    """The versions that accepted or refused a batch, oldest first."""
+    return [version for version in store.history() if "batch_no" in version.note]
 
 
 def load_ledger(store: TableStore) -> DataFrame:
-    """One row per settled batch and catalog table, with the table's ``row_count`` after the batch.
+    """One row per settled batch and catalog table: the batch's note, and the table's ``row_count`` after it.
 
     The rows are counted in the written files, each segment once however many versions share it.
     """
-    spark = store.spark
     entries = [
         {**version.note, "table_name": table.name, "segment": segment.path}
-        for version in settled_batches(store).values()
+        for version in settled_batches(store)
         for table in CATALOG_TABLES
         for segment in version.segments[table.name]
     ]
-    ledger = literal_rows(
-        spark, entries, "batch_no int, table_name string, accepted boolean, run_no int, record_count bigint, segment string"
-    )
     folders = sorted({f"{store.folder}/{entry['segment']}" for entry in entries})
-    per_file = spark.read.schema("asin string").parquet(*folders).groupBy("_metadata.file_path").count()
-    counts = per_file.selectExpr("substring_index(substring_index(file_path, '/', -4), '/', 3) AS segment", "count")
-    batches = ledger.join(counts, "segment", "left").groupBy(*ledger.drop("segment").columns)
-    return batches.agg(*named(row_count="coalesce(sum(count), 0)"))
+    per_file = store.spark.read.schema("asin string").parquet(*folders).groupBy("_metadata.file_path").count()
+    counts = per_file.selectExpr("regexp_extract(file_path, '(tables/[^/]+/[^/]+)/[^/]+$') AS segment", "count")
+
+    ledger = literal_rows(store.spark, entries, f"{_NOTE_SCHEMA}, table_name string, segment string")
+    per_table = ledger.join(counts, "segment", "left").groupBy(*ledger.drop("segment").columns)
+    return per_table.agg(*named(row_count="coalesce(sum(count), 0)"))
 
 
 def _count_by_batch(records: DataFrame) -> dict[int, int]:
-    return dict(records.groupBy("batch_no").count().collect())
-
-
-def _settle(
-    incoming: Incoming, suspects: Suspects, record_counts: Mapping[int, int], store: TableStore, version: Version
-) -> None:
-    """Accept or refuse each batch, judged against the catalog as it then stands."""
-    run_no = 1 + max((earlier.note["run_no"] for earlier in settled_batches(store).values()), default=0)
-    catalog = catalog_at(store, version)
-    accepted: list[int] = []
-    for batch_no in sorted(record_counts):
-        note = {"batch_no": batch_no, "run_no": run_no, "record_count": record_counts[batch_no]}
-        changes = batch_changes(catalog, incoming.batch(batch_no))
-        possible = suspects.violations(batch_no, accepted, changes.replace[PRODUCTS])
-        violations = None if possible is None else save(possible, count="count(*)")
-        if violations and violations.totals["count"]:
-            version = store.commit(version, Changes(append={VIOLATIONS: violations.rows}), accepted=False, **note)
-            log.info("batch %d refused with %d violations", batch_no, violations.totals["count"])
-        else:
-            version = store.commit(version, changes, accepted=True, **note)
-            catalog = catalog_at(store, version)
-            accepted.append(batch_no)
-            log.info("batch %d accepted as version %d", batch_no, version.number)
+    counts = dict(records.groupBy("batch_no").count().collect())
+    log.info("%d batches to settle", len(counts))
+    return counts
+
+
+class _Run:
+    """One attempt at loading what is left of a source."""
+
+    def __init__(self, store: TableStore, source: str) -> None:
+        earlier = [version.note for version in settled_batches(store) if version.note["source"] == source]
+        self._store = store
+        self._note = {"source": source, "run_no": 1 + max((note["run_no"] for note in earlier), default=0)}
+        self._version = create_catalog(store)
+        self.catalog = catalog_at(store, self._version)
+        self.settled = [note["batch_no"] for note in earlier]
+
+    def settle(self, incoming: Incoming, suspects: Suspects, record_counts: Mapping[int, int]) -> None:
+        """Accept or refuse each batch, checked against the catalog as it then stands."""
+        accepted: list[int] = []
+        for batch_no, record_count in sorted(record_counts.items()):
+            changes = batch_changes(self.catalog, incoming.batch(batch_no))
+            possible = suspects.violations(batch_no, accepted, changes.replace[PRODUCTS])
+            violations = None if possible is None else save(possible, count="count(*)")
+            is_valid = violations is None or not violations.totals["count"]
+            self._version = self._store.commit(
+                self._version,
+                changes if is_valid else Changes(append={VIOLATIONS: violations.rows}),
+                **self._note,
+                batch_no=batch_no,
+                accepted=is_valid,
+                record_count=record_count,
+            )
+            if is_valid:
+                self.catalog = catalog_at(self._store, self._version)
+                accepted.append(batch_no)
+                log.info("batch %d accepted as version %d", batch_no, self._version.number)
+            else:
+                log.info("batch %d refused with %d violations", batch_no, violations.totals["count"])

@@ -28,7 +28,8 @@ def profile_catalog(catalog: Catalog) -> DataFrame:
         longest = f"max(length({name}))" if sql_type == "string" else "int(NULL)"
         return f"""named_struct(
             'column_name', '{name}', 'data_type', '{sql_type}', 'row_count', count(*),
-            'null_count', count_if({name} IS NULL), 'distinct_count', count(DISTINCT {name}), 'max_length', {longest})"""
+            'null_count', count_if({name} IS NULL), 'distinct_count', count(DISTINCT {name}),
+            'max_length', {longest})"""
 
     return union_all(
         catalog[table]

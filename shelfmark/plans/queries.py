@@ -15,6 +15,7 @@ from shelfmark.model import (
     CATEGORIES,
     CATEGORY_PATH_NODES,
     CATEGORY_PATHS,
+    DUMP_LINES,
     FEATURED_ASIN,
     PRODUCTS,
     REVIEWS,
@@ -32,14 +33,14 @@ _TABLE_SIZES = ("batch_no", "table_name", "accepted", "row_count")
 def load_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the dump into an empty catalog; each table's size after each batch."""
     store = TableStore(spark, _folder(spark, output_dir, "catalog"))
-    load.load_dump(restore_dump(spark, data_dir), store)
+    load.load_dump(restore_dump(spark, data_dir), store, source=f"{data_dir}/{DUMP_LINES.name}")
     return load.load_ledger(store).selectExpr(*_TABLE_SIZES)
 
 
 def load_dump_into_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the dump into a copy of the stored catalog; every final product with its row counts."""
     store = copy_tables(spark, data_dir, _folder(spark, output_dir, "catalog"), *CATALOG_TABLES)
-    load.load_dump(restore_dump(spark, data_dir), store)
+    load.load_dump(restore_dump(spark, data_dir), store, source=f"{data_dir}/{DUMP_LINES.name}")
     catalog = catalog_at(store, store.current())
     counted = {
         "link_count": SIMILAR_PRODUCTS,

@@ -1,6 +1,6 @@
 """The rules that can refuse a batch.
 
-Whether a batch is valid depends on which earlier ones got in, so batches are judged in turn. But
+Whether a batch is valid depends on which earlier ones got in, so batches are settled in turn. But
 the costly search is done for all of them together: it reads the large stored tables once per
 load, and leaves a short list of *suspects*. A suspect is a ``VIOLATIONS`` row with a ``doubt``
 that says what is left to find out, and a batch that has none needs no further check.
@@ -59,7 +59,7 @@ class Suspects:
 
     @classmethod
     def in_dump(cls, catalog: Catalog, parsed: DataFrame) -> Suspects:
-        """Each record was judged by itself as it was parsed, so only clashes between records are left."""
+        """Each record was checked by itself as it was parsed, so only clashes between records are left."""
         records = parsed.where("opens")
         rivals = Incoming.from_dump(_records_that_can_clash(catalog, parsed))
         return cls(_flawed_records(records), _key_clashes(catalog, rivals), _contested_ids(catalog.products, records))
@@ -87,11 +87,11 @@ class Suspects:
 
 
 def _flawed_records(records: DataFrame) -> DataFrame:
-    flaws = "concat(faults, array_compact(array(if(too_long, 'too_long', NULL), if(repeats_key, 'repeated_key', NULL))))"
+    misfits = "array(if(too_long, 'too_long', NULL), if(repeats_key, 'repeated_key', NULL))"
     return records.selectExpr(
         "batch_no",
         "'dump' AS table_name",
-        f"explode({flaws}) AS rule",
+        f"explode(concat(faults, array_compact({misfits}))) AS rule",
         f"{key_text(RECORD_KEY)} AS key",
         f"'{NONE}' AS doubt",
     )

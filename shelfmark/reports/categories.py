@@ -15,7 +15,7 @@ from shelfmark.functions.columns import named, union_all
 from shelfmark.functions.terms import BEST_SELLERS_FIRST
 from shelfmark.operators.ranking import top_k_per_group
 from shelfmark.operators.routes import leading_routes
-from shelfmark.operators.skew import salted_join
+from shelfmark.operators.skew import reusable, salted_join
 from shelfmark.reports.common import category_sets, helpful_positive_totals
 from shelfmark.sources.scratch import materialize, save
 
@@ -45,7 +45,9 @@ def category_ratings(categories: DataFrame, nodes: DataFrame, reviews: DataFrame
 def top_sellers_by_category(products: DataFrame, categories: DataFrame, nodes: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best sellers of every known category, from the roots to the leaves."""
     ranked = products.where("sales_rank IS NOT NULL").select("asin", "title", "sales_rank")
-    filed = ranked.join(category_sets(nodes), "asin").selectExpr(*ranked.columns, "explode(category_ids) AS category_id")
+    filed = ranked.join(category_sets(nodes), "asin").selectExpr(
+        *ranked.columns, "explode(category_ids) AS category_id"
+    )
     best = top_k_per_group(filed, ["category_id"], BEST_SELLERS_FIRST, k, "category_rank")
     return best.join(categories, "category_id").selectExpr(
         "category_id", "category_rank", "category_name", "asin", "title", "sales_rank"
@@ -104,7 +106,7 @@ def category_association_rules(
     rules = (
         frequent.where("size(members) > 1")
         .selectExpr("support", "members", "explode(members) AS consequent")
-        .selectExpr("support", "consequent", "array_remove(members, consequent) AS given", "array(consequent) AS implied")
+        .selectExpr("*", "array_remove(members, consequent) AS given", "array(consequent) AS implied")
         .join(frequent.selectExpr("members AS given", "support AS given_support"), "given")
         .join(frequent.selectExpr("members AS implied", "support AS implied_support"), "implied")
     )
@@ -125,21 +127,26 @@ def _frequent_sets(baskets: DataFrame, min_support: int) -> DataFrame:
     three, where a few equal baskets of 30 categories would yield a billion sets.
     """
     levels = []
-    extensions = baskets.selectExpr("*", "CAST(array() AS array<bigint>) AS stem")
+    found = baskets.selectExpr("basket", "weight", "explode(choices) AS choice")
+    found = found.selectExpr("basket", "weight", "array(choice) AS members")
     for size in (1, 2, 3):
-        found = extensions.selectExpr("basket", "weight", "stem", "explode(choices) AS newest").selectExpr(
-            "*", "array_append(stem, newest) AS members"
-        )
+        if size > 1:
+            found = _extend(salted_join(found, levels[-1], "members", "left_semi"))
         counted = found.groupBy("members").agg(*named(support="sum(weight)"))
         levels.append(materialize(counted.where(f"support >= {min_support}")))
-        if size < 3:
-            extensions = materialize(
-                salted_join(found, levels[-1], "members", "left_semi")
-                .groupBy("basket", "weight", "stem")
-                .agg(*named(kept="sort_array(collect_list(newest))"))
-                .where("size(kept) > 1")
-            )
-            extensions = extensions.selectExpr("*", "posexplode(kept) AS (place, newest)").selectExpr(
-                "basket", "weight", "array_append(stem, newest) AS stem", "slice(kept, place + 2, size(kept)) AS choices"
-            )
     return union_all(levels)
+
+
+def _extend(frequent_in_basket: DataFrame) -> DataFrame:
+    """Each basket's next larger sets: the unions of two of its sets that differ only in their last member."""
+    families = (
+        frequent_in_basket.groupBy("basket", "weight", *named(stem="slice(members, 1, size(members) - 1)"))
+        .agg(*named(endings="sort_array(collect_list(element_at(members, -1)))"))
+        .where("size(endings) > 1")
+    )
+    return (
+        reusable(families)
+        .selectExpr("*", "posexplode(endings) AS (earlier, second)")
+        .selectExpr("*", "explode(slice(endings, 1, earlier)) AS first")
+        .selectExpr("basket", "weight", "concat(stem, array(first, second)) AS members")
+    )

@@ -82,9 +82,10 @@ def also_reviewed(reviews: DataFrame, products: DataFrame, links: DataFrame, asi
         .agg(*named(shared_reviewers="count(in_audience)", reviewer_count="count(*)"))
         .where("shared_reviewers > 0")
     )
+    targets = links.where(is_given).selectExpr("similar_asin AS asin", "true AS linked").distinct()
     return (
         overlap.join(products.select("asin", "title"), "asin", "left")
-        .join(links.where(is_given).selectExpr("similar_asin AS asin", "true AS linked"), "asin", "left")
+        .join(targets, "asin", "left")
         .withColumn("audience_size", audience.selectExpr("count(*)").scalar())
         .selectExpr(
             "asin",
@@ -110,7 +111,7 @@ def similar_link_overlap(links: DataFrame, products: DataFrame, nodes: DataFrame
 
     # A link and its reverse have the same figures, so each pair of ends is measured once.
     pairs = links.groupBy(*named(low="least(asin, similar_asin)", high="greatest(asin, similar_asin)")).agg(
-        *named(upward="bool_or(asin <= similar_asin)", downward="bool_or(asin > similar_asin)")
+        *named(upward="count_if(asin <= similar_asin)", downward="count_if(asin > similar_asin)")
     )
     pairs = materialize(join_both_ends(pairs, profiles, hubs(links.toDF("low", "high")), "left"))
     measured = pairs
@@ -124,12 +125,12 @@ def similar_link_overlap(links: DataFrame, products: DataFrame, nodes: DataFrame
         )
         measured = measured.join(shared, ["low", "high"], "left")
 
-    directions = """array_compact(array(
-        if(upward, named_struct('asin', low, 'similar_asin', high), NULL),
-        if(downward, named_struct('asin', high, 'similar_asin', low), NULL)))"""
+    directions = """concat(
+        array_repeat(named_struct('asin', low, 'similar_asin', high), int(upward)),
+        array_repeat(named_struct('asin', high, 'similar_asin', low), int(downward)))"""
     return measured.selectExpr(
         f"inline({directions})",
-        "low = high OR (upward AND downward) AS mutual",
+        "low = high OR (upward > 0 AND downward > 0) AS mutual",
         "of_low.group_name = of_high.group_name AS same_group",
         *(f"coalesce({name}, 0) AS shared_{name}" for name in sets),
     )

@@ -31,7 +31,8 @@ def better_selling_links(products: DataFrame, links: DataFrame) -> DataFrame:
 
 def better_selling_similar_all(products: DataFrame, links: DataFrame) -> DataFrame:
     """Every product's better-selling alternatives, best first."""
-    return number_rows(better_selling_links(products, links), ["asin"], "similar_rank, similar_asin", "position")
+    better = better_selling_links(products, links)
+    return number_rows(better, ["asin"], "similar_rank, similar_asin", "position", hot_keys(links, "asin"))
 
 
 def top_weighted_products_by_group(

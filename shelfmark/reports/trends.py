@@ -8,19 +8,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import named, union_all
+from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.functions.terms import HELPFUL_POSITIVE
 from shelfmark.operators.ranking import UP_TO_HERE
+from shelfmark.operators.skew import reusable, salted_join
 from shelfmark.reports.common import reviews_with_groups
 from shelfmark.sources.scratch import save
 
-DAY_TOTALS = {"review_count": "count(*)", "rating_sum": "sum(rating)"}
+RATING_TOTALS = {"review_count": "count(*)", "rating_sum": "sum(rating)"}
 
 
 def daily_rating_all(reviews: DataFrame) -> DataFrame:
     """Each asin's mean rating per review day, and the running mean that a shopper would have seen."""
     so_far = f"(PARTITION BY asin ORDER BY review_date {UP_TO_HERE})"
-    days = reviews.groupBy("asin", "review_date").agg(*named(**DAY_TOTALS))
+    days = reviews.groupBy("asin", "review_date").agg(*named(**RATING_TOTALS))
     return days.selectExpr(
         "asin",
         "review_date",
@@ -36,7 +37,7 @@ def group_rating_calendar(products: DataFrame, reviews: DataFrame, window_days:
     days = (
         reviews_with_groups(products, reviews, "review_date", "rating")
         .groupBy("group_name", "review_date")
-        .agg(*named(**DAY_TOTALS))
+        .agg(*named(**RATING_TOTALS))
     )
     days = save(days, first="unix_date(min(review_date))", last="unix_date(max(review_date))")
     first, last = days.totals["first"] or 0, days.totals["last"] or 0
@@ -69,63 +70,73 @@ def group_rating_calendar(products: DataFrame, reviews: DataFrame, window_days:
 def group_year_totals(products: DataFrame, reviews: DataFrame) -> DataFrame:
     """Review activity by group and year, with subtotals and a grand total.
 
-    A cube with two exact distinct counts would copy every review twelve times. Each count gets
-    its own cube instead, over rows already reduced to one per year and product or customer.
+    A cube with two exact distinct counts would shuffle twelve copies of every review. Here each
+    product and each customer is reduced to its few groups and years first.
     """
-    by_product = (
-        reviews.groupBy("asin", *named(review_year="year(review_date)"))
-        .agg(*named(**DAY_TOTALS, helpful_positive_count=f"count_if({HELPFUL_POSITIVE})"))
+    cell = ["level", "group_name", "review_year"]
+
+    def cells_of(group: str, year: str) -> str:
+        levels = [("'group_year'", group, year), ("'group'", group, "NULL"), ("'year'", "NULL", year)]
+        structs = (
+            f"named_struct('level', {level}, 'group_name', {of_group}, 'review_year', {of_year})"
+            for level, of_group, of_year in [*levels, ("'all'", "NULL", "NULL")]
+        )
+        return f"array({listed(structs)})"
+
+    activity = (
+        reviews.groupBy("asin", *named(year="year(review_date)"))
+        .agg(*named(**RATING_TOTALS, helpful_positive_count=f"count_if({HELPFUL_POSITIVE})"))
         .join(products.select("asin", "group_name"), "asin")
-    )
-    by_customer = (
-        reviews_with_groups(products, reviews, "review_date", "customer_id")
-        .selectExpr("group_name", "year(review_date) AS review_year", "customer_id")
-        .distinct()
-    )
-    level = "array('group_year', 'group', 'year', 'all')[int(grouping_id())]"
-    cubes = [
-        by_product.cube("group_name", "review_year").agg(
+        .selectExpr("* EXCEPT (group_name)", f"inline({cells_of('group_name', 'year')})")
+        .groupBy(*cell)
+        .agg(
             *named(
-                level=level,
                 review_count="sum(review_count)",
-                rating_sum="sum(rating_sum)",
                 product_count="count(DISTINCT asin)",
+                avg_rating="sum(rating_sum) / sum(review_count)",
                 helpful_positive_count="sum(helpful_positive_count)",
             )
-        ),
-        by_customer.cube("group_name", "review_year").agg(
-            *named(level=level, reviewer_count="count(DISTINCT customer_id)")
-        ),
-    ]
-    cells = union_all(cubes).groupBy("level", "group_name", "review_year")
-    return cells.agg(
-        *named(
-            review_count="max(review_count)",
-            reviewer_count="max(reviewer_count)",
-            product_count="max(product_count)",
-            avg_rating="max(rating_sum) / max(review_count)",
-            helpful_positive_count="max(helpful_positive_count)",
         )
     )
+    audience = (
+        reviews_with_groups(products, reviews, "review_date", "customer_id")
+        .groupBy("customer_id")
+        .agg(*named(active="collect_set(struct(group_name, year(review_date) AS year))"))
+        .selectExpr(f"inline(array_distinct(flatten(transform(active, a -> {cells_of('a.group_name', 'a.year')}))))")
+        .groupBy(*cell)
+        .agg(*named(reviewer_count="count(*)"))
+    )
+    figures = ["review_count", "reviewer_count", "product_count", "avg_rating", "helpful_positive_count"]
+    return union_all([activity, audience]).groupBy(*cell).agg(*named(**{name: f"max({name})" for name in figures}))
 
 
 def review_bursts(reviews: DataFrame, min_reviews: int = 5, prior_days: int = 30) -> DataFrame:
-    """Days on which an asin got at least ``min_reviews``, and more than in the ``prior_days`` before."""
-    days = reviews.groupBy("asin", "review_date").agg(
-        *named(**DAY_TOTALS, reviewer_count="count(DISTINCT customer_id)")
+    """Days on which an asin got at least ``min_reviews``, and more than in the ``prior_days`` before.
+
+    Customers are counted in a second pass, for the few burst days only.
+    """
+    day = ["asin", "review_date"]
+    before = f"(PARTITION BY asin ORDER BY unix_date(review_date) RANGE BETWEEN {prior_days} PRECEDING AND 1 PRECEDING)"
+    bursts = reusable(
+        reviews.groupBy(*day)
+        .agg(*named(**RATING_TOTALS))
+        .selectExpr(
+            "*",
+            f"coalesce(sum(review_count) OVER {before}, 0) AS prior_count",
+            f"sum(rating_sum) OVER {before} AS prior_sum",
+        )
+        .where(f"review_count >= {min_reviews} AND review_count > prior_count")
     )
-    before = f"""(PARTITION BY asin ORDER BY unix_date(review_date)
-                  RANGE BETWEEN {prior_days} PRECEDING AND 1 PRECEDING)"""
     return (
-        days.selectExpr(
-            "asin",
-            "review_date",
+        salted_join(reviews.select(*day, "customer_id", "review_no"), bursts, day)
+        .groupBy(*bursts.columns)
+        .agg(*named(reviewer_count="count(DISTINCT customer_id)"))
+        .selectExpr(
+            *day,
             "review_count",
             "reviewer_count",
             "rating_sum / review_count AS avg_rating",
-            f"coalesce(sum(review_count) OVER {before}, 0) AS prior_count",
-            f"sum(rating_sum) OVER {before} AS prior_sum",
+            "prior_count",
+            "try_divide(prior_sum, prior_count) AS prior_avg_rating",
         )
-        .where(f"review_count >= {min_reviews} AND review_count > prior_count")
-        .selectExpr("* EXCEPT (prior_sum)", "try_divide(prior_sum, prior_count) AS prior_avg_rating")
     )

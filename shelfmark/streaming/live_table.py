@@ -99,7 +99,8 @@ class LiveTable:
             return
         step = Step(store, version)
         updates = self.prepare(rows, step) if self.prepare else step.keep(rows)
-        step.commit(self.apply(updates, step) if self.apply else Changes(upsert={self.table: updates}), batch_id=batch_id)
+        changes = self.apply(updates, step) if self.apply else Changes(upsert={self.table: updates})
+        step.commit(changes, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last commit."""

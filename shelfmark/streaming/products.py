@@ -17,7 +17,9 @@ from shelfmark.streaming.live_table import LiveTable, Step
 
 UPDATED_PRODUCTS = Table("products", f"{PRODUCTS.schema}, last_seq bigint, change_count bigint", PRODUCTS.key)
 CRAWLED_PRODUCTS = Table(
-    "products", f"{PRODUCTS.schema}, record_count bigint, batch_no int, file_name string, record_no bigint", PRODUCTS.key
+    "products",
+    f"{PRODUCTS.schema}, record_count bigint, batch_no int, file_name string, record_no bigint",
+    key=PRODUCTS.key,
 )
 PLACEHOLDERS = Table(
     "placeholders", "asin string, first_linked_at timestamp, listed_at timestamp, status string", key=("asin",)
@@ -33,9 +35,9 @@ ARRIVALS = Table("arrivals", "asin string, seq bigint, received_at timestamp, ra
 
 def live_products(product_feed: DataFrame, products: DataFrame, folder: str) -> LiveTable:
     """``products`` with a feed of changes applied. The highest ``seq`` wins, however late others come."""
-    judged = product_feed.selectExpr("*", f"{rejection_reason(PRODUCTS)} AS reason")
+    screened = product_feed.selectExpr("*", f"{rejection_reason(PRODUCTS)} AS reason")
     latest = (
-        judged.where("reason IS NULL")
+        screened.where("reason IS NULL")
         .groupBy("asin")
         .agg(*named(details=f"max_by({PRODUCT_DETAILS}, seq)", last_seq="max(seq)", change_count="count(*)"))
     )
@@ -45,7 +47,7 @@ def live_products(product_feed: DataFrame, products: DataFrame, folder: str) ->
         UPDATED_PRODUCTS,
         latest.selectExpr("asin", "details.*", "last_seq", "change_count"),
         initial=lambda step: {UPDATED_PRODUCTS: untouched},
-        rejected=judged.where("reason IS NOT NULL"),
+        rejected=screened.where("reason IS NOT NULL"),
     )
 
 

@@ -23,7 +23,8 @@ REVIEW_COUNTS = Table(
 LEADERBOARD = Table("leaderboard", f"{REVIEW_COUNTS.schema}, group_rank bigint", ("group_name", "customer_id"))
 FEED_HEALTH = Table(
     "feed_health",
-    "window_start timestamp, row_count bigint, copy_count bigint, null_count bigint, late_count bigint, future_count bigint",
+    "window_start timestamp, row_count bigint, copy_count bigint, "
+    "null_count bigint, late_count bigint, future_count bigint",
     ("window_start",),
 )
 FEED_HEALTH_PARTS = Table("feed_health_parts", f"{FEED_HEALTH.schema}, seq_range bigint", ("window_start", "seq_range"))
@@ -46,10 +47,9 @@ def first_copies(review_feed: DataFrame) -> DataFrame:
 
 def live_reviews(review_feed: DataFrame, folder: str) -> LiveTable:
     """Each valid review of the feed exactly once."""
-    judged = review_feed.selectExpr("*", f"{rejection_reason(REVIEWS)} AS reason")
-    return LiveTable(
-        folder, UNIQUE_REVIEWS, first_copies(judged.where("reason IS NULL")), rejected=judged.where("reason IS NOT NULL")
-    )
+    screened = review_feed.selectExpr("*", f"{rejection_reason(REVIEWS)} AS reason")
+    firsts = first_copies(screened.where("reason IS NULL"))
+    return LiveTable(folder, UNIQUE_REVIEWS, firsts, rejected=screened.where("reason IS NOT NULL"))
 
 
 def live_daily_ratings(review_feed: DataFrame, folder: str) -> LiveTable:
@@ -73,8 +73,9 @@ def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5) -> LiveT
 
     def apply(changed: DataFrame, step: Step) -> Changes:
         shown = matching_rows(step.stored(PANELS), changed, ["asin"]).selectExpr(*REVIEWS.columns)
-        corrected = shown.join(changed.selectExpr(*REVIEWS.key, "struct(rating, helpful) AS now"), list(REVIEWS.key))
-        waiting = matching_rows(step.stored(UNIQUE_REVIEWS), corrected.where("now <> struct(rating, helpful)"), ["asin"])
+        latest = changed.selectExpr(*REVIEWS.key, "struct(rating, helpful) AS now")
+        corrected = shown.join(latest, list(REVIEWS.key)).where("now <> struct(rating, helpful)")
+        waiting = matching_rows(step.stored(UNIQUE_REVIEWS), corrected, ["asin"])
         rivals = upsert(shown.unionByName(waiting.drop("seq")).distinct(), changed, REVIEWS.key)
         return Changes(upsert={UNIQUE_REVIEWS: changed, PANELS: review_panels(step.keep(rivals), k)})
 
@@ -121,9 +122,8 @@ def live_feed_health(review_feed: DataFrame, folder: str, late_after_days: int =
         "late_count": f"count_if({days_late} > {late_after_days})",
         "future_count": f"count_if({days_late} < 0)",
     }
-    parts = review_feed.groupBy(
-        *named(window_start=f"timestamp_seconds({seconds} - pmod({seconds}, 3600))", seq_range=f"seq DIV {SEQS_PER_RANGE}")
-    ).agg(*named(**counts))
+    hour = f"timestamp_seconds({seconds} - pmod({seconds}, 3600))"
+    parts = review_feed.groupBy(*named(window_start=hour, seq_range=f"seq DIV {SEQS_PER_RANGE}")).agg(*named(**counts))
 
     def apply(changed: DataFrame, step: Step) -> Changes:
         same_hours = matching_rows(step.stored(FEED_HEALTH_PARTS), changed, FEED_HEALTH.key)

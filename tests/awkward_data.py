@@ -53,7 +53,7 @@ def _stored_tables(chance: random.Random) -> dict[Table, list[tuple]]:
         return chance.choice([None, "", "a b \"c\" \\ \x00", *[chance.choice([" ", ", ", "_"]).join(words)] * 9])
 
     ranks = [None, -INT_MAX - 1, -1, 0, 1, 5, 5, 5, 40, 41, 300, 7000, INT_MAX]
-    products = [(code, number, title(), chance.choice(ranks), chance.choice(GROUPS)) for number, code in enumerate(CODES)]
+    products = [(code, n, title(), chance.choice(ranks), chance.choice(GROUPS)) for n, code in enumerate(CODES)]
     products[0] = (FEATURED_ASIN, 0, "The River Atlas", 300, "Book")
     products[-3:] = [(CODES[-3], None, "atlas, river: the", 9, "Solo"), (CODES[-2], 99, None, None, None)]
     products += [(CODES[-1], None, None, None, None), ("ALONE", 105, None, None, None)]
@@ -69,7 +69,7 @@ def _stored_tables(chance: random.Random) -> dict[Table, list[tuple]]:
     for _ in range(420):
         day = date(2022, 11, 20) + timedelta(chance.choice([0, 30, 31, 75, -400, chance.randint(0, 80)]))
         customer = chance.choice(["guest", *chance.sample(CUSTOMERS, 2)])
-        figures = (chance.choice([0, 1, 3, 4, 4, 5, 5, 9]), chance.choice([0, 2, 9, INT_MAX]), chance.choice([-1, 0, 2, 2, 9]))
+        figures = tuple(map(chance.choice, ([0, 1, 3, 4, 4, 5, 5, 9], [0, 2, 9, INT_MAX], [-1, 0, 2, 2, 9])))
         code = chance.choice([FEATURED_ASIN, *chance.sample(list(opinions), 2)])
         opinions[code] += [(day, customer, *figures)] * chance.choice([1, 1, 1, 1, 3])
     opinions |= {"P024": opinions["P003"][::-1], "P025": opinions["P003"] * 2, "P026": opinions["P003"][1:]}
@@ -106,7 +106,8 @@ def _staged_tables(chance: random.Random, stored: dict[Table, list[tuple]]) -> d
     links = [(1, "NEW0", "NEW1"), (1, "NEW0", "NEW5"), (1, "NEW1", "NEW1"), (3, "NEW2", "LATER"), (4, "NEW0", "NEW1")]
     links += [(2, "NEW2", "LATER"), (2, *stored[SIMILAR_PRODUCTS][9]), (7, "NEW3", "GHOST1"), (7, "NEW3", "HOLDER")]
     reviews = [(1, "NEW0", day, "guest", number, 5, 1, 1) for number in range(4)]
-    reviews += [(5, "ONLY4", day, "guest", 0, 5, 1, 1), (7, "HOLDER", day, "guest", 0, 1, 0, 0), (2, *stored[REVIEWS][0])]
+    reviews += [(5, "ONLY4", day, "guest", 0, 5, 1, 1), (7, "HOLDER", day, "guest", 0, 1, 0, 0)]
+    reviews.append((2, *stored[REVIEWS][0]))
     nodes = [(1, "NEW0", 0, 9, 1, "Renamed"), (1, "NEW0", 0, 700, 2, "First"), (1, "NEW1", 0, 700, 1, "")]
     nodes += [(3, "NEW2", 0, 700, 1, "Later"), (3, "NEW2", 0, 701, 5, None), (4, "NEW0", 0, 10, 1, "General")]
     nodes += [(2, "P005", 77, 9, 1, "General"), (2, *stored[CATEGORY_PATH_NODES][0], "General")]
@@ -124,14 +125,17 @@ def _staged_tables(chance: random.Random, stored: dict[Table, list[tuple]]) -> d
         products.append((2, code(), chance.choice([None, 1, 2, 900]), text, chance.choice([None, 1]), group))
         links.append((2, code(), code()))
         path = (code(), rarely_null(chance.choice([0, 50, 51])))
-        nodes.append((2, *path, rarely_null(chance.randint(700, 705)), rarely_null(1), chance.choice([*NAMES, "n" * 101])))
+        node = (rarely_null(chance.randint(700, 705)), rarely_null(1), chance.choice([*NAMES, "n" * 101]))
+        nodes.append((2, *path, *node))
     for _ in range(220):
-        key = (day + timedelta(chance.choice([0, 0, -7, -8, 3])), chance.choice(["guest", "guest", "", "c" * 15]), chance.randint(0, 2))
+        dated = day + timedelta(chance.choice([0, 0, -7, -8, 3]))
+        key = (dated, chance.choice(["guest", "guest", "", "c" * 15]), chance.randint(0, 2))
         figures = (chance.randint(1, 5), 9, chance.randint(0, 9))
         reviews.append((chance.choice([2, 2, 4, 6]), code(), *map(rarely_null, key + figures)))
 
     def arrival() -> datetime:
-        return START + timedelta(hours=chance.choice([0, 24, chance.randint(0, 60)]), microseconds=chance.choice([0, 0, -1]))
+        hours = chance.choice([0, 24, chance.randint(0, 60)])
+        return START + timedelta(hours=hours, microseconds=chance.choice([0, 0, -1]))
 
     def numbered(rows: list[tuple]) -> list[tuple]:
         return list(zip(chance.sample(range(-5_000, 15_000), len(rows)), rows))
@@ -149,6 +153,14 @@ def _dump_lines(chance: random.Random, stored: dict[Table, list[tuple]]) -> list
     """Batches 1, 3 and 10 suit an empty catalog. 2 is damaged, 4 repeats a record, and 5 reuses an id."""
     ids = count(1_000)
 
+    def path_line() -> str:
+        return f"   |Shop[9]|{chance.choice(['', 'A ', 'B [x]', 'C [1999]'])}[{chance.randint(800, 803)}]"
+
+    def review_line() -> str:
+        day, customer = chance.choice(["2022-11-20", "2023-1-5", "2020-02-029"]), chance.choice(["guest", "C01"])
+        rating, helpful = chance.randint(3, 5), chance.randint(0, 3)
+        return f"    {day}  customer: {customer}  rating: {rating}  votes:  3 helpful:   {helpful}"
+
     def record(code: str, reviews: int = 2, paths: int = 1, product_id: int | None = None) -> list[str]:
         return [
             f"Id:   {product_id or next(ids)}",
@@ -158,13 +170,9 @@ def _dump_lines(chance: random.Random, stored: dict[Table, list[tuple]]) -> list
             f"  salesrank: {chance.choice(['-1', '0', '007', '40'])}",
             "  similar: 9  " + "  ".join(chance.sample(["D1", "D2", "D30", "P001", "GHOST2", "00"], 2)) * (reviews > 0),
             f"  categories: {paths}",
-            *(f"   |Shop[9]|{chance.choice(['', 'A ', 'B [x]', 'C [1999]'])}[{chance.randint(800, 803)}]" for _ in range(paths)),
+            *(path_line() for _ in range(paths)),
             f"  reviews: total: {reviews + chance.randint(-1, 1)}  downloaded: {reviews}  avg rating: 4",
-            *(
-                f"    {chance.choice(['2022-11-20', '2023-1-5', '2020-02-029'])}  customer: {chance.choice(['guest', 'C01'])}"
-                f"  rating: {chance.randint(3, 5)}  votes:  3 helpful:   {chance.randint(0, 3)}"
-                for _ in range(reviews)
-            ),
+            *(review_line() for _ in range(reviews)),
             "",
         ]
 
@@ -174,8 +182,9 @@ def _dump_lines(chance: random.Random, stored: dict[Table, list[tuple]]) -> list
 
     one_review, one_path = "reviews: total: 1 downloaded: 1", "categories: 1"
     damaged = [
-        *["Id:   1", "title: no code", one_review, "2020-1-1 a b c 1 d 2 e 3", "Id:    2", "ASIN: PADDED", "Id:   ", "ASIN: "],
-        *[f"Id:   {2**63}", "ASIN: HUGE", "Id:   -4", "ASIN: MINUS", "ASIN: SECOND", "title:", "subtitle: no", "\ttitle: tab"],
+        *["Id:   1", "title: no code", one_review, "2020-1-1 a b c 1 d 2 e 3"],
+        *["Id:    2", "ASIN: PADDED", "Id:   ", "ASIN: ", f"Id:   {2**63}", "ASIN: HUGE"],
+        *["Id:   -4", "ASIN: MINUS", "ASIN: SECOND", "title:", "subtitle: no", "\ttitle: tab"],
         *(line for rank in ("n/a", "+5", "5 ", "1.0", "٣", str(INT_MAX + 1)) for line in stub(f"salesrank: {rank}")),
         *stub("salesrank: 3", "salesrank: n/a", " Id:   5", "Id:  6", "similar: "),
         *(line for day in ("2019-2-30", "2019-13-1", "0-1-1") for line in stub(one_review, f"{day} a b c 1 d 2 e 3")),
@@ -184,7 +193,8 @@ def _dump_lines(chance: random.Random, stored: dict[Table, list[tuple]]) -> list
         *stub(one_review, f"2019-2-3 a {'c' * 15} c 1 d 2 e 3 more"),
         *stub("reviews: total: many downloaded: none", "categories: some"),
         *stub("reviews: total: 0", "group: Nothing declared"),
-        *(line for path in ("|", "|A[1]|", "|A[1] ", "|A[x]|B", "|A[1]|B[1]", f"|{'n' * 101}[2]") for line in stub(one_path, path)),
+        *(line for path in ("|", "|A[1]|", "|A[1] ", "|A[x]|B") for line in stub(one_path, path)),
+        *(line for path in ("|A[1]|B[1]", f"|{'n' * 101}[2]") for line in stub(one_path, path)),
         *stub("|Undeclared[-3]|[800]"),
         *stub(f"title: {'t' * 501}"),
         *stub(f"group: {'g' * 51}"),
@@ -195,9 +205,12 @@ def _dump_lines(chance: random.Random, stored: dict[Table, list[tuple]]) -> list
     late_code = record("D3", reviews=12)
     late_code.insert(-1, late_code.pop(1))
     stored_link = next(link for link in stored[SIMILAR_PRODUCTS] if link[0].startswith("P") and link[1].startswith("P"))
+    banner = ["# banner", "ASIN: BANNER", "|B[1]", "Total items: x", f"Total items: {2**64}", "Total items: 3"]
+    plain_lines = [*banner, *first, *late_code, *record("D2")]
+    crlf_lines = ["Total items: 9", *record(FEATURED_ASIN, 60, 0), "Id:   77", "ASIN: D2"]
     files = {
-        "b.txt": [(1, ["# banner", "ASIN: BANNER", "|B[1]", "Total items: x", "Total items: 3", *first, *late_code, *record("D2")])],
-        "a b+%2F/é=.txt": [(1, [line + "\r" for line in ["Total items: 9", *record(FEATURED_ASIN, 60, 0), "Id:   77", "ASIN: D2"]])],
+        "b.txt": [(1, plain_lines)],
+        "a b+%2F/é=.txt": [(1, [line + "\r" for line in crlf_lines])],
         "007": [(2, [*damaged, *resent])],
         "_mixed": [(3, resent[:4]), (4, resent[4:] + first), (3, [*record("D30", paths=14), "Id:   78", "ASIN: D1"])],
         "": [(5, record("D40", 0, 0, product_id=78))],

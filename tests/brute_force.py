@@ -55,8 +55,9 @@ def dump_batches(data_dir: str) -> dict[int, Batch]:
             rows[REVIEWS].append((asin, day, customer, number, *figures))
         for number, path in enumerate(paths):
             rows[CATEGORY_PATHS].append((asin, number))
-            rows[CATEGORY_PATH_NODES] += [(asin, number, node["category_id"], depth) for depth, node in enumerate(path, 1)]
-            rows[CATEGORIES] += [tuple(node.values()) for node in path]
+            for depth, node in enumerate(path, 1):
+                rows[CATEGORY_PATH_NODES].append((asin, number, node["category_id"], depth))
+                rows[CATEGORIES].append(tuple(node.values()))
     for fault in run_sql(query_sql(dump_faults), data_dir)[1]:
         batches[fault[3]].faulty = True
     return batches
@@ -116,4 +117,5 @@ def _is_consistent(merged: Tables, rows: Tables) -> bool:
     unique = [[row[: len(table.key)] for row in merged[table]] for table in CATALOG_TABLES]
     unique.append([product[1] for product in merged[PRODUCTS] if product[1] is not None])
     owners = {row[0] for table in (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS) for row in rows[table]}
-    return all(len(keys) == len(set(keys)) for keys in unique) and owners <= {product[0] for product in merged[PRODUCTS]}
+    known = {product[0] for product in merged[PRODUCTS]}
+    return owners <= known and all(len(keys) == len(set(keys)) for keys in unique)

@@ -55,7 +55,8 @@ def runs(*names: str, on: Sequence[str] = EVERY_SCENARIO):
 
 def physical_plan(frame: DataFrame) -> str:
     """The plan of ``frame``; once it has been collected, the plan that really ran."""
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan()
+    return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
 def sample_data(scale: str) -> str:
@@ -95,9 +96,8 @@ def read_rows(data_dir: str, table: Table) -> list[SimpleNamespace]:
 def written_rows(store_dir: str, table: Table) -> list[tuple]:
     """The rows in the files that a store's newest manifest lists for ``table``, read without Spark."""
     manifest = json.loads(max(Path(store_dir, "versions").glob("[0-9]*.json")).read_text())
-    files = (
-        file for segment in manifest["segments"].get(table.name, []) for file in Path(store_dir, segment["path"]).glob("part-*")
-    )
+    folders = [Path(store_dir, segment["path"]) for segment in manifest["segments"].get(table.name, [])]
+    files = [file for folder in folders for file in folder.glob("part-*")]
     return [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
 
 

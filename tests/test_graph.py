@@ -118,7 +118,8 @@ def test_loosely_joined_cliques_are_the_communities(session, request):
     links = [pair for clique in cliques for pair in combinations(clique, 2)]
     links += [(left[0], right[1]) for left, right in pairwise(cliques)]
     found = structure.similar_communities(frame_of(request.getfixturevalue(session), SIMILAR_PRODUCTS, links))
-    assert {row.asin: row.community for row in found.collect()} == {node: clique[0] for clique in cliques for node in clique}
+    expected = [(node, clique[0]) for clique in cliques for node in clique]
+    assert_same_rows(found.select("asin", "community").collect(), expected)
 
 
 def test_a_long_chain_takes_few_iterations(spark):

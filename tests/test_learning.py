@@ -142,7 +142,8 @@ def test_every_title_gets_one_known_group(result):
         for p in titled.values()
     ]
     assert_same_rows([row[:-1] for row in result.rows], expected)
-    assert {row.predicted_group for row in result.rows} <= {row.group_name for row in result.rows if row.split == "train"}
+    trained = {row.group_name for row in result.rows if row.split == "train"}
+    assert {row.predicted_group for row in result.rows} <= trained
     verdicts = {(titled[row.asin].title.lower(), row.predicted_group) for row in result.rows}
     assert len(verdicts) == len(dict(verdicts))
 
@@ -203,8 +204,8 @@ def test_changing_the_held_out_answers_changes_no_prediction(result, spark, tmp_
     assert rows
     for row in rows:
         vars(row).update(answers)
-    altered = write_data_folder(tmp_path, {table: [vars(row).values() for row in rows] for table, rows in tables.items()})
-    again = all_queries()[result.name](spark, altered)
+    altered = {table: [vars(row).values() for row in content] for table, content in tables.items()}
+    again = all_queries()[result.name](spark, write_data_folder(tmp_path, altered))
     assert_same_rows(again.select(*predictions).collect(), result.frame.select(*predictions).collect())
 
 
@@ -230,7 +231,7 @@ def test_a_planted_ring_is_found_despite_camouflage(spark):
     written += [(f"T{t}", monday + timedelta(7 * t + 70), "latecomer", 5) for t in range(5)]
     # One chance meeting, which three editions of the same work repeat.
     written += [(f"E{edition}", monday, reader, 4) for edition in range(3) for reader in ("reader1", "reader2")]
-    reviews = [(asin, day, customer, number, rating, 0, 0) for number, (asin, day, customer, rating) in enumerate(written)]
+    reviews = [(*key, number, rating, 0, 0) for number, (*key, rating) in enumerate(written)]
     products = [(asin, None, None, None, None) for asin in {review[0] for review in reviews}]
 
     found = suspicious_reviewer_rings(frame_of(spark, REVIEWS, reviews), frame_of(spark, PRODUCTS, products))

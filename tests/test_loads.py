@@ -51,7 +51,11 @@ def test_written_catalog_and_reasons_for_refusal(result):
 def test_each_kind_of_violation_is_named(result):
     found = {violation[:2] + violation[3:] for violation in written_rows(f"{result.output_dir}/catalog", VIOLATIONS)}
     expected = {
-        "load_dump": {(2, "dump", "no_asin", "007|0"), (4, "category_paths", "repeated_key", "D1|0"), (5, "products", "repeated_key", "78")},
+        "load_dump": {
+            (2, "dump", "no_asin", "007|0"),
+            (4, "category_paths", "repeated_key", "D1|0"),
+            (5, "products", "repeated_key", "78"),
+        },
         "load_dump_into_catalog": {(2, "dump", "bad_number", "007|1")},
         "load_staged_batches": {
             (2, "products", "too_long", "x" * 11),
@@ -66,11 +70,10 @@ def test_each_kind_of_violation_is_named(result):
 @runs("load_dump_into_catalog")
 def test_products_with_their_row_counts(result):
     _, catalog = expected_load(result)
-    owners = [
-        [row[0] for row in catalog[table]] for table in (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS, CATEGORY_PATH_NODES)
-    ]
-    counts = [Counter(asins) for asins in owners]
-    assert_same_rows(result.rows, [(*product, *(count[product[0]] for count in counts)) for product in catalog[PRODUCTS]])
+    children = (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS, CATEGORY_PATH_NODES)
+    counts = [Counter(row[0] for row in catalog[table]) for table in children]
+    expected = [(*product, *(count[product[0]] for count in counts)) for product in catalog[PRODUCTS]]
+    assert_same_rows(result.rows, expected)
 
 
 @runs("load_dump_restart")
@@ -102,7 +105,8 @@ def test_salvaged_catalog_holds_exactly_the_loaded_records(result, tmp_path):
 
     # The loaded records alone, as one batch in their old order.
     loaded = sorted((records[key][0].batch_no, key) for key, outcome in outcomes.items() if outcome == "loaded")
-    lines = [("all", number, 1, row.line) for number, row in enumerate(row for _, key in loaded for row in records[key])]
+    kept = (row.line for _, key in loaded for row in records[key])
+    lines = [("all", number, 1, line) for number, line in enumerate(kept)]
     steps, catalog = brute_force.load(brute_force.dump_batches(write_data_folder(tmp_path, {DUMP_LINES: lines})))
     assert all(accepted for _, accepted, _ in steps)
     for table in CATALOG_TABLES:

@@ -48,21 +48,23 @@ def test_every_staged_review_is_either_appended_or_quarantined(result):
 @runs("append_category_paths")
 def test_paths_and_nodes_stay_in_step(result):
     added = [row for row in result.rows if row.batch_no is not None]
-    new_paths = list({row[:2] for row in added})
-    assert_same_rows(written_rows(result.output_dir, CATEGORY_PATHS), stored_tables(result.data_dir)[CATEGORY_PATHS] + new_paths)
+    paths = stored_tables(result.data_dir)[CATEGORY_PATHS] + list({row[:2] for row in added})
+    assert_same_rows(written_rows(result.output_dir, CATEGORY_PATHS), paths)
     quarantined = written_rows(result.output_dir, STAGED_PATH_NODES.quarantine)
     assert len(added) + len(quarantined) == len(result.input(STAGED_PATH_NODES))
 
 
 @runs("upsert_products", "append_similar", "append_reviews", "append_category_paths", on=["awkward"])
 def test_the_quarantine_gives_reasons(result):
+    misfits = {"null_value", "too_long"}
+    clashes = {"unknown_product", "already_stored", "repeated"}
     staged, reasons = {
-        "upsert_products": (STAGED_PRODUCTS, set()),
-        "append_similar": (STAGED_SIMILAR, {"unknown_product"}),
-        "append_reviews": (STAGED_REVIEWS, {"unknown_product", "already_stored", "repeated"}),
-        "append_category_paths": (STAGED_PATH_NODES, {"unknown_product", "already_stored", "repeated", "repeated_category"}),
+        "upsert_products": (STAGED_PRODUCTS, misfits),
+        "append_similar": (STAGED_SIMILAR, misfits | {"unknown_product"}),
+        "append_reviews": (STAGED_REVIEWS, misfits | clashes),
+        "append_category_paths": (STAGED_PATH_NODES, misfits | clashes | {"repeated_category"}),
     }[result.name]
-    assert {row[-1] for row in written_rows(result.output_dir, staged.quarantine)} == {"null_value", "too_long", *reasons}
+    assert {row[-1] for row in written_rows(result.output_dir, staged.quarantine)} == reasons
 
 
 def test_merging_within_a_catalog_keeps_its_files_and_can_be_repeated(spark, awkward_dir, tmp_path):

@@ -101,7 +101,9 @@ def test_similar_sets_misses_no_pair_of_any_size(spark, threshold):
         base = chance.sample(range(1, 200), size)
         for variant in range(8):
             kept = chance.sample(base, chance.randint((size + 1) // 2, size))
-            sets[f"{family}-{variant}"] = {*kept, *chance.sample(range(200), chance.randint(0, size // 5)), *[0][: variant % 2]}
+            added = chance.sample(range(200), chance.randint(0, size // 5))
+            in_half_of_all_sets = [0] if variant % 2 else []
+            sets[f"{family}-{variant}"] = {*kept, *added, *in_half_of_all_sets}
     expected = [
         (a, b, shared, shared / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(sets), 2)

@@ -43,7 +43,8 @@ def test_tables(spark, catalog_dir):
         ("A4", 4, "Canções do Mar", 500, "Music"),
         ("X9", None, None, None, None),
     }
-    assert set(written_rows(catalog_dir, CATEGORIES)) > {(12, "General"), (14, "General"), (20, None), (21, "Silva, Ana ")}
+    odd_names = {(12, "General"), (14, "General"), (20, None), (21, "Silva, Ana ")}
+    assert set(written_rows(catalog_dir, CATEGORIES)) > odd_names
     assert set(written_rows(catalog_dir, REVIEWS)) > {("A1", date(2003, 2, 10), "C3", twin, 4, 8, 7) for twin in (2, 3)}
     assert catalog_violations(read_catalog(spark, catalog_dir)).isEmpty()
 
@@ -97,6 +98,7 @@ def test_any_text_is_just_an_unknown_code_and_limits_apply(spark, catalog_dir):
 def test_neither_line_endings_nor_tiny_splits_change_the_records(spark, tmp_path, text):
     chopping = spark.newSession()
     chopping.conf.set("spark.sql.files.maxPartitionBytes", "41")
+    chopping.conf.set("spark.sql.files.maxPartitionNum", "8")
     expected = records_of(spark, write_text(tmp_path / "plain.txt", SMALL_DUMP))
     assert len(expected) == 6
     assert_same_rows(records_of(chopping, write_text(tmp_path / "variant.txt", text)), expected)
@@ -135,7 +137,8 @@ def test_a_second_batch_fills_placeholders_and_overwrites_products_but_not_names
 
 
 def test_the_same_dump_cannot_be_loaded_twice(spark, catalog_dir, tmp_path):
-    merged, violations = load_batch(read_catalog(spark, catalog_dir), batch_of(spark, tmp_path / "again.txt", SMALL_DUMP))
+    again = batch_of(spark, tmp_path / "again.txt", SMALL_DUMP)
+    merged, violations = load_batch(read_catalog(spark, catalog_dir), again)
     repeated = {"similar_products": 7, "reviews": 10, "category_paths": 4, "category_path_nodes": 10}
     assert dict(violations.groupBy("table_name").count().collect()) == repeated
     assert_same_rows(catalog_violations(merged).collect(), violations.collect())
@@ -145,7 +148,7 @@ def test_readers_see_nothing_of_a_half_written_batch(spark, tmp_path):
     dump, folder = write_text(tmp_path / "dump.txt", SMALL_DUMP), tmp_path / "catalog"
     with pytest.raises(LoadInterrupted):
         load_dump(dump, InterruptedStore(spark, folder, survived_batches=0))
-    on_disk = [spark.read.option("recursiveFileLookup", True).parquet(f"{folder}/tables/{t.name}") for t in CATALOG_TABLES]
+    on_disk = [spark.read.parquet(f"{folder}/tables/{table.name}/*") for table in CATALOG_TABLES]
     assert 0 < sum(not rows.isEmpty() for rows in on_disk) < len(CATALOG_TABLES)
     catalog = read_catalog(spark, folder)
     assert all(catalog[table].isEmpty() for table in CATALOG_TABLES)

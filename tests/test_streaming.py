@@ -75,7 +75,8 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path, after_commit):
 
 
 def test_a_corrected_review_makes_way_for_one_that_had_left_the_panel(spark, tmp_path):
-    live = reviews.live_review_panels(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"), k=1)
+    feed = open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS)
+    live = reviews.live_review_panels(feed, str(tmp_path / "live"), k=1)
     leaders = []
     for increment, row in enumerate([staged_review(5, 1, 4), staged_review(6, 2, 9), staged_review(1, 2, 0)]):
         write_rows(tmp_path / f"inbox/{increment}.parquet", STAGED_REVIEWS, [row])
@@ -88,8 +89,9 @@ def test_rejected_rows_reach_the_quarantine_once_and_old_files_are_not_ignored(s
     live = reviews.live_reviews(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
     write_rows(tmp_path / "inbox/new.parquet", STAGED_REVIEWS, [staged_review(1, 1, None), staged_review(2, 2, 0)])
     live.catch_up()
-    write_rows(tmp_path / "inbox/old.parquet", STAGED_REVIEWS, [staged_review(3, 3, 0, "x" * 11), staged_review(4, 4, 0)])
-    os.utime(tmp_path / "inbox/old.parquet", (86_400, 86_400))
+    old_file = tmp_path / "inbox/old.parquet"
+    write_rows(old_file, STAGED_REVIEWS, [staged_review(3, 3, 0, "x" * 11), staged_review(4, 4, 0)])
+    os.utime(old_file, (86_400, 86_400))
     live.catch_up()
     assert_same_rows(live.read_quarantine().select("seq", "reason").collect(), [(1, "null_value"), (3, "too_long")])
     assert_same_rows(live.read().select("seq").collect(), [(2,), (4,)])
@@ -106,4 +108,5 @@ def test_a_late_dump_file_does_not_overwrite_a_later_record(spark, tmp_path):
     store = TableStore(spark, tmp_path / "live")
     crawled = store.read(products.CRAWLED_PRODUCTS).select("asin", "product_id", "title", "record_count")
     assert_same_rows(crawled.collect(), [("A", 1, "newer", 2), ("B", 2, None, 1), ("C", None, None, 0)])
-    assert_same_rows(store.read(REJECTED_RECORDS).collect(), [(9, "batch_no=9/z.txt", 2, "faulty", 0, "Id:   x\nASIN: C")])
+    rejected = (9, "batch_no=9/z.txt", 2, "faulty", 0, "Id:   x\nASIN: C")
+    assert_same_rows(store.read(REJECTED_RECORDS).collect(), [rejected])
