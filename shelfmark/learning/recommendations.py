@@ -70,7 +70,7 @@ def predict_similar_links(
 ) -> DataFrame:
     """Up to ``k`` link targets for every product that has no link once the held-out ones are hidden.
 
-    Products meet in *circles*: a leaf category, one customer's products, a similar list, and so
+    Products meet in *circles*: a main category, one customer's products, a similar list, and so
     on. The model takes a link to pick a member of one of its source's circles, in proportion to
     popularity, and learns from the visible links how often each kind and size of circle is used.
     A target scores by its best circle, so only a circle's ``k + 1`` most popular members can win.
@@ -80,7 +80,12 @@ def predict_similar_links(
         products.select("asin")
         .join(reviews.groupBy("asin").count(), "asin", "left")
         .join(visible.selectExpr("asin", "true AS has_list").distinct(), "asin", "left")
-        .selectExpr("asin", "coalesce(count, 0) + 3 AS popularity", "has_list IS NOT NULL AS has_list")
+        .selectExpr(
+            "asin",
+            # Whole numbers add up exactly, so ties do not depend on how the rows are partitioned.
+            "bigint(1000 * sqrt(coalesce(count, 0) + 3)) AS popularity",
+            "has_list IS NOT NULL AS has_list",
+        )
     )
     members = materialize(salted_join(_circles(products, visible, nodes, reviews), standing, "asin"))
 
@@ -120,11 +125,12 @@ def _circles(products: DataFrame, links: DataFrame, nodes: DataFrame, reviews: D
         return rows.selectExpr(f"'{kind}' AS kind", f"{circle} AS circle", f"{asin} AS asin", *flags)
 
     links = without_self_links(links)
-    leaves = nodes.groupBy("asin", "path_no").agg(*named(leaf="max(struct(depth, category_id)).category_id"))
+    # A product's main category is the deepest one on its first path.
+    mains = nodes.groupBy("asin").agg(*named(main="min(struct(path_no, -bigint(depth), category_id)).category_id"))
     return union_all(
         [
             members(products, "group", "coalesce(group_name, '')", "asin"),
-            members(leaves.select("asin", "leaf").distinct(), "category", "string(leaf)", "asin"),
+            members(mains, "category", "string(main)", "asin"),
             members(audiences(reviews), "customer", "customer_id", "asin"),
             members(links, "listed_together", "asin", "similar_asin"),
             members(links, "linked_from", "similar_asin", "asin", choosing=False),
