@@ -38,6 +38,11 @@ def catalog_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.catalog_orphans(read_catalog(spark, data_dir))
 
 
+def catalog_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every key, uniqueness, null, length and foreign-key rule that the stored catalog breaks."""
+    return constraints.catalog_violations(read_catalog(spark, data_dir))
+
+
 def column_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write out the staged rows with a forbidden null or over-long text; their counts per rule."""
     offending = staged.offending_rows(dict(zip(STAGED_TABLES, read_tables(spark, data_dir, *STAGED_TABLES))))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
@@ -43,9 +44,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
         load.load_dump(options.dump, store, options.source)
     else:
         load.load_staged(options.staged, store, options.source)
-    _show(load.load_ledger(store).orderBy("source", "batch_no", "table_name"))
-    settled = load.settled_batches(store)
-    return int(any(version.number > before and not version.note["accepted"] for version in settled))
+    settled = [version for version in load.settled_batches(store) if version.number > before]
+    for version in settled:
+        sizes = {table: sum(segment.row_count for segment in parts) for table, parts in version.segments.items()}
+        print(json.dumps({**version.note, "rows": sizes}))
+    return int(not all(version.note["accepted"] for version in settled))
 
 
 def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -57,6 +60,11 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(publish_catalog(spark, options.data, options.catalog))
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
+    for folder in TableStore(spark, options.catalog).unused_folders(options.keep):
+        print(folder)
+
+
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     limits = Limits(**{limit.name: getattr(options, f"top_{limit.name}") for limit in fields(Limits)})
     if options.command == "report-on-dump":
@@ -116,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         loading.add_argument("--source", help="the name under which batches are remembered; by default the path")
     command("salvage", _salvage, "build a catalog from the usable records of a dump", "dump", "catalog")
     command("publish", _publish, "store seven tables as one catalog version", "data", "catalog")
+    unused = command("unused", _unused, "list the folders that only old versions need", "catalog")
+    unused.add_argument("--keep", type=int, default=2, metavar="N", help="how many versions must stay readable")
 
     report = command("dashboard", _dashboard, "show the eight reports", "catalog")
     report.add_argument("--reports", help="also write each report to a new folder under this one")

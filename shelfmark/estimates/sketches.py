@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed, named
+from shelfmark.operators.skew import salted_join
 from shelfmark.reports.common import category_sets, reviews_with_groups
+from shelfmark.sources.scratch import materialize
 
 # HyperLogLog with 2^14 registers: a standard error of about 0.8%. The ids are hashed first
 # because the sketch would ignore an empty string.
@@ -18,6 +20,9 @@ MERGED_ESTIMATE = "hll_sketch_estimate(hll_union_agg(customers))"
 # A quantile's place is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2_000
 
+# The frequent-items sketches of this many map tasks are merged in one reduce task.
+TASKS_PER_MERGE = 256
+
 
 def reviewers_by_category(nodes: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each category's exact review count and estimated number of different customers.
@@ -63,14 +68,23 @@ def sales_rank_quantiles(products: DataFrame, percentiles: Sequence[int] = (10,
 def heavy_reviewers(reviews: DataFrame, min_share: float = 0.002) -> DataFrame:
     """The customers who wrote more than ``min_share`` of all reviews.
 
-    A frequent-items sketch names at most ``2 / min_share`` suspects and misses no heavy customer.
-    A second scan counts just those, so the long tail of customers is never shuffled.
+    A customer with that share of the table has it in at least one part of the table, and there a
+    frequent-items sketch cannot miss them. A second scan counts just those suspects exactly, so
+    the long tail of customers is never shuffled.
     """
-    customers = reviews.select("customer_id")
-    suspects = customers.freqItems(["customer_id"], min_share / 2).first()[0]
-    total = customers.count()
+    # With this many counters, the sketch is off by less than half of ``min_share``.
+    frequent = f"approx_top_k(customer_id, {math.ceil(2 / min_share)}, {math.ceil(6 / min_share)})"
+    suspects = materialize(
+        reviews.selectExpr("customer_id", f"spark_partition_id() DIV {TASKS_PER_MERGE} AS part")
+        .groupBy("part")
+        .agg(*named(part_size="count(*)", frequent=frequent))
+        .selectExpr("part_size", "inline(frequent)")
+        .where(f"count > {min_share / 2}D * part_size")
+        .selectExpr("item AS customer_id")
+    )
+    total = reviews.count()
     return (
-        customers.where(F.col("customer_id").isin(suspects))
+        salted_join(reviews.select("customer_id", "asin", "review_no"), suspects, "customer_id", "left_semi")
         .groupBy("customer_id")
         .agg(*named(review_estimate="count(*)", total_reviews=f"{total}L"))
         .where(f"review_estimate > {min_share * total}D")

@@ -49,7 +49,7 @@ def suspicious_reviewer_rings(
 
     A *move* is a product, a calendar week and a rating. Two accounts are in lockstep if their
     moves reach ``min_jaccard``, and a ring is all accounts that lockstep connects. Moves that
-    nobody else made are ignored, so an account cannot hide behind unrelated reviews. Editions
+    nobody else made are ignored, so solitary reviews do not dilute the evidence. Editions
     with the same reviews count as one product, or each copy would look like a repeat offence.
 
     Returns one row per account that moved with its ring on at least ``min_products``: the

@@ -87,11 +87,15 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder)
         self._manifests = Location(spark, f"{folder}/versions")
+        self._newest = Version()
 
     def current(self) -> Version:
         """The newest version; number 0 if nothing was committed yet."""
-        names = self._manifests.names()
-        return self._read_manifest(names[-1]) if names else Version()
+        # A long-running stream has many versions, so they are listed only if someone else may have added one.
+        if not self._newest.number or self._manifest(self._newest.number + 1).exists():
+            names = self._manifests.names()
+            self._newest = self._read_manifest(names[-1]) if names else Version()
+        return self._newest
 
     def history(self) -> list[Version]:
         """All versions, oldest first."""
@@ -100,6 +104,20 @@ class TableStore:
     def path_of(self, segment: Segment) -> str:
         return f"{self.folder}/{segment.path}"
 
+    def unused_folders(self, kept_versions: int = 1) -> list[str]:
+        """The segments that none of the newest ``kept_versions`` needs, including those of failed commits.
+
+        The store never deletes anything. These are safe to delete while no writer is running and
+        nobody reads an older version. ``load_ledger`` reads every version that settled a batch.
+        """
+        if kept_versions < 1:
+            raise ValueError("the newest version must be kept")
+        kept = map(self._read_manifest, self._manifests.names()[-kept_versions:])
+        used = {segment.path for version in kept for segments in version.segments.values() for segment in segments}
+        tables = Location(self.spark, f"{self.folder}/tables")
+        written = (f"tables/{table}/{name}" for table in tables.names() for name in (tables / table).names())
+        return [f"{self.folder}/{path}" for path in written if path not in used]
+
     def read(self, table: Table, version: Version | None = None) -> DataFrame:
         """The rows of ``table`` in ``version``, by default the newest."""
         segments = [s for s in (version or self.current()).segments.get(table.name, []) if s.row_count]
@@ -139,7 +157,8 @@ class TableStore:
                 segments[table.name] = [*earlier, Segment(written.path, written.row_count, is_patch)]
 
         version = Version(base.number + 1, segments, note)
-        (self._manifests / f"{version.number:08d}.json").write_once(json.dumps(asdict(version), indent=1))
+        self._manifest(version.number).write_once(json.dumps(asdict(version), indent=1))
+        self._newest = version
         return version
 
     def write_segments(self, rows_by_table: Mapping[Table, DataFrame]) -> dict[Table, Segment]:
@@ -151,7 +170,7 @@ class TableStore:
                 # Sorted files let a lookup by product code skip almost all pages.
                 rows = rows.sortWithinPartitions(table.key[0])
             path = f"tables/{table.name}/{uuid.uuid4().hex}"
-            return Segment(path, write_parquet(rows, f"{self.folder}/{path}", rows_written="count(*)")["rows_written"])
+            return Segment(path, **write_parquet(rows, f"{self.folder}/{path}", row_count="count(*)"))
 
         for table, rows in rows_by_table.items():
             require_columns(rows, table)
@@ -162,6 +181,9 @@ class TableStore:
             return empty_table(self.spark, table)
         return self.spark.read.schema(table.schema).parquet(*map(self.path_of, segments))
 
+    def _manifest(self, number: int) -> Location:
+        return self._manifests / f"{number:08d}.json"
+
     def _read_manifest(self, name: str) -> Version:
         stored = json.loads((self._manifests / name).read_text())
         segments = {table: [Segment(**s) for s in entries] for table, entries in stored["segments"].items()}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -64,10 +65,9 @@ class LiveTable:
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the streaming queries, with the arguments of ``DataStreamWriter.trigger``."""
-        store = self._store()
-        if not store.current().number:
-            step = Step(store, Version())
-            initial = self.initial(step) if self.initial else {self.table: empty_table(store.spark, self.table)}
+        if not self._store.current().number:
+            step = Step(self._store, Version())
+            initial = self.initial(step) if self.initial else {self.table: empty_table(self._store.spark, self.table)}
             step.commit(Changes(replace=initial))
         writers = {"updates": self.updates.writeStream.outputMode("update").foreachBatch(self.take_batch)}
         if self.rejected is not None:
@@ -91,20 +91,19 @@ class LiveTable:
 
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch, unless that has happened already."""
-        store = self._store()
-        version = store.current()
+        version = self._store.current()
         if batch_id <= version.note.get("batch_id", -1):
             # The stream's own state advances only if the rows are computed.
             rows.write.format("noop").mode("append").save()
             return
-        step = Step(store, version)
+        step = Step(self._store, version)
         updates = self.prepare(rows, step) if self.prepare else step.keep(rows)
         changes = self.apply(updates, step) if self.apply else Changes(upsert={self.table: updates})
         step.commit(changes, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last commit."""
-        return self._store().read(self.table)
+        return self._store.read(self.table)
 
     def read_quarantine(self) -> DataFrame:
         """The ``rejected`` rows so far."""
@@ -116,5 +115,6 @@ class LiveTable:
     def _quarantine_dir(self) -> str:
         return f"{self.folder}/quarantine"
 
+    @cached_property
     def _store(self) -> TableStore:
         return TableStore(self.updates.sparkSession, self.folder)

@@ -29,7 +29,7 @@ from shelfmark.model import (
 INT_MAX = 2**31 - 1
 
 # The last two sort one way by code point and the other way by UTF-16 unit.
-ODD_CODES = ["", "007", "7", "ab", "AB", "ab ", "o'; --", "a|b", "～", "\U0001f4d6" * 10]
+ODD_CODES = ["", "007", "7", "ab", "AB", "ab ", "o'; --", "a|b", "\uff5e", "\U0001f4d6" * 10]
 CODES = [FEATURED_ASIN, *ODD_CODES, *(f"P{number:03d}" for number in range(30))]
 CHAIN = [f"CHAIN{number:02d}" for number in range(9)]
 UNKNOWN_CODES = ["GHOST1", "GHOST2"]
@@ -50,7 +50,7 @@ def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
 def _stored_tables(chance: random.Random) -> dict[Table, list[tuple]]:
     def title() -> str | None:
         words = chance.sample(WORDS[: chance.choice([5, 11])], chance.randint(2, 5))
-        return chance.choice([None, "", "a b \"c\" \\ \x00", *[chance.choice([" ", ", ", "_"]).join(words)] * 9])
+        return chance.choice([None, "", "a\u2028b \"c\" \\ \x00", *[chance.choice([" ", ", ", "_"]).join(words)] * 9])
 
     ranks = [None, -INT_MAX - 1, -1, 0, 1, 5, 5, 5, 40, 41, 300, 7000, INT_MAX]
     products = [(code, n, title(), chance.choice(ranks), chance.choice(GROUPS)) for n, code in enumerate(CODES)]
@@ -165,7 +165,7 @@ def _dump_lines(chance: random.Random, stored: dict[Table, list[tuple]]) -> list
         return [
             f"Id:   {product_id or next(ids)}",
             f"ASIN: {code}",
-            "  title: " + chance.choice(["About ASIN: codes", " padded ", "a\rb c\x85d", "", "Id:   1", "x\r\r"]),
+            "  title: " + chance.choice(["About ASIN: codes", " padded ", "a\rb\u2028c\x85d", "", "Id:   1", "x\r\r"]),
             f"  group: {chance.choice(GROUPS[:-1])}",
             f"  salesrank: {chance.choice(['-1', '0', '007', '40'])}",
             "  similar: 9  " + "  ".join(chance.sample(["D1", "D2", "D30", "P001", "GHOST2", "00"], 2)) * (reviews > 0),

@@ -14,7 +14,12 @@ from shelfmark.sources.fragments import FRAGMENT_BYTES_SETTING
 from tests.awkward_data import awkward_tables
 from tests.support import Result, sample_data, write_data_folder
 
-CONCURRENT_QUERIES = 6
+CONCURRENT_QUERIES = 3
+
+
+def pytest_collection_modifyitems(items):
+    """Tests that run their own jobs go first, while the pool works on the results for the others."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
 
 
 @pytest.fixture(scope="session")
@@ -67,7 +72,7 @@ def scenarios(spark, strained, awkward_dir, tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def pending_results(request, scenarios, tmp_path_factory):
     """Small Spark jobs mostly wait, so all that the selected tests need are run side by side."""
     outputs = tmp_path_factory.mktemp("outputs")

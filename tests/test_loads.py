@@ -1,6 +1,7 @@
 """The loads against a row-by-row model: what they report, and what they leave on disk."""
 
 from collections import Counter, defaultdict
+from datetime import UTC, datetime
 from pathlib import Path
 
 from shelfmark.ingest.records import REJECTED_RECORDS
@@ -12,8 +13,9 @@ from shelfmark.model import (
     PRODUCTS,
     REVIEWS,
     SIMILAR_PRODUCTS,
+    STAGED_PRODUCTS,
 )
-from shelfmark.plans.queries import dashboard
+from shelfmark.plans.queries import dashboard, load_staged_batches
 from shelfmark.plans.validation import VIOLATIONS
 from shelfmark.registry import query_sql
 from tests import brute_force
@@ -88,6 +90,15 @@ def test_second_run_settles_the_rest(result):
     assert_same_rows(result.rows, expected)
 
 
+def test_a_stored_id_conflict_refuses_every_batch_until_one_resolves_it(spark, tmp_path):
+    twins = [("A", 1, None, None, None), ("B", 1, None, None, None)]
+    arrival = datetime(2024, 1, 1, tzinfo=UTC)
+    staged = [(n, n, arrival, asin, 10 + n, None, None, None) for n, asin in enumerate("CBD", 1)]
+    ledger = load_staged_batches(spark, write_data_folder(tmp_path, {PRODUCTS: twins, STAGED_PRODUCTS: staged}))
+    sizes = ledger.where("table_name = 'products'").drop("table_name")
+    assert_same_rows(sizes.collect(), [(1, False, 2), (2, True, 2), (3, True, 3)])
+
+
 @runs("dump_to_dashboard")
 def test_dashboard_on_the_loaded_dump(result, tmp_path):
     _, catalog = expected_load(result)

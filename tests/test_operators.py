@@ -2,16 +2,21 @@
 
 import random
 from collections import Counter
+from dataclasses import replace
+from datetime import date
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from shelfmark.model import PRODUCTS, SIMILAR_PRODUCTS
+from shelfmark.model import PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
+from shelfmark.operators.constraints import catalog_violations
 from shelfmark.operators.merge import add_placeholders, insert_missing, upsert
 from shelfmark.operators.overlap import similar_sets
 from shelfmark.operators.ranking import number_rows, running_total, slice_in_order, top_k_per_group
+from shelfmark.operators.routes import leading_routes
 from shelfmark.operators.skew import count_up_to, hot_keys, many_to_many_join, salted_join
+from shelfmark.sources.tables import empty_catalog
 from tests.support import assert_same_rows, frame_of
 
 
@@ -94,6 +99,33 @@ def test_a_placeholder_is_added_once_and_only_for_targets(spark):
     assert_same_rows(add_placeholders(products, links).collect(), expected)
 
 
+def test_catalog_rules_spare_placeholders_and_odd_ratings(spark):
+    products = [("a", 1, "t" * 501, 1, None), ("b", 1, "t" * 500, 1, "Unknown")]
+    placeholders = [(code, None, None, None, None) for code in "cd"]
+    reviews = [("a", date(2020, 1, 2), "C", 0, None, 0, 0), ("c", date(2020, 1, 2), "C", 0, 9, 0, 5)]
+    catalog = replace(
+        empty_catalog(spark),
+        products=frame_of(spark, PRODUCTS, products + placeholders),
+        reviews=frame_of(spark, REVIEWS, reviews),
+    )
+    expected = [
+        ("products", "product_id", "repeated_key", "1"),
+        ("products", "title", "too_long", "a"),
+        ("products", "group_name", "missing_parent", "Unknown"),
+        ("reviews", "rating", "null", "a|2020-01-02|C|0"),
+    ]
+    assert_same_rows(catalog_violations(catalog).collect(), expected)
+
+
+def test_routes_through_a_wide_middle_are_counted_but_not_listed(spark):
+    # Middle 0 joins 50,000 sources to 50,000 targets. Middle 1 gives source 7 a second route to target 999.
+    first = spark.range(50_000).selectExpr("id AS source", "0 AS middle").union(spark.sql("SELECT 7L, 1"))
+    second = spark.range(50_000).selectExpr("0 AS middle", "id AS target", "1L AS routes")
+    found = leading_routes(first, second.union(spark.sql("SELECT 1, 999L, 1L")), "routes DESC, target", k=2)
+    expected = [(source, target, 1) for source in range(50_000) for target in (0, 1)]
+    assert_same_rows(found.collect(), [*expected, (7, 999, 2)])
+
+
 @pytest.mark.parametrize("threshold", [0.35, 0.6, 0.7, 1.0])
 def test_similar_sets_misses_no_pair_of_any_size(spark, threshold):
     chance, sets = random.Random(3), {}

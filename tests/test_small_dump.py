@@ -91,7 +91,7 @@ def test_any_text_is_just_an_unknown_code_and_limits_apply(spark, catalog_dir):
         SMALL_DUMP,
         SMALL_DUMP.replace("\n", "\r\n"),
         SMALL_DUMP.removesuffix("\n"),
-        "﻿" + SMALL_DUMP[SMALL_DUMP.index("Id:") :],
+        "\ufeff" + SMALL_DUMP[SMALL_DUMP.index("Id:") :],
     ],
     ids=["plain", "crlf", "no final line feed", "byte order mark and no banner"],
 )
@@ -120,6 +120,13 @@ def test_files_are_named_by_their_path_and_empty_ones_are_reported(spark, tmp_pa
     assert_same_rows(summary.collect(), expected)
 
 
+def test_bytes_that_are_not_utf8_spoil_only_their_own_value(spark, tmp_path):
+    # Deliberately in the wrong encoding.
+    (tmp_path / "dump.txt").write_bytes("Id:   1\nASIN: A\n  title: Caf\xe9 noir\nId:   2\nASIN: B\n".encode("latin-1"))
+    titles = {record.asin: record.title for record in records_of(spark, tmp_path)}
+    assert titles == {"A": "Caf\ufffd noir", "B": None}
+
+
 def test_files_of_skipped_batches_are_not_opened(spark, tmp_path):
     # Deliberately not gzip data, so that opening it would fail.
     write_text(tmp_path / "batch_no=1/damaged.txt.gz", "plain text")
@@ -167,6 +174,9 @@ def test_command_line(spark, catalog_dir, tmp_path, capsys):
 
     refused = ["load", write_text(tmp_path / "bad.txt", "Id:   1\n"), str(tmp_path / "catalog")]
     assert [main(refused, spark), main(refused, spark)] == [1, 0]
+    # Another dump has its own batch numbers, so its first batch is not taken for settled.
+    assert main(["load", write_text(tmp_path / "good.txt", "Id:   1\nASIN: A\n"), refused[2]], spark) == 0
+    assert written_rows(refused[2], PRODUCTS) == [("A", 1, None, None, None)]
 
     assert main(["list"]) == 0
     assert "top_sellers_by_group" in capsys.readouterr().out

@@ -47,6 +47,20 @@ def test_a_stale_writer_is_refused(spark, store):
     assert store.current() == winner
 
 
+def test_another_writers_commit_becomes_visible(spark, store):
+    other = TableStore(spark, store.folder)
+    newer = other.commit(store.current(), Changes(append={STOCK: frame_of(spark, STOCK, [("b", 3)])}))
+    assert store.current() == newer
+
+
+def test_replaced_and_uncommitted_segments_are_listed_as_unused(store):
+    (replaced,) = store.current().segments["stock"]
+    abandoned = store.write_segments({STOCK: store.read(STOCK)})[STOCK]
+    store.commit(store.current(), Changes(replace={STOCK: store.read(STOCK)}))
+    assert store.unused_folders(kept_versions=2) == [store.path_of(abandoned)]
+    assert set(store.unused_folders()) == {store.path_of(abandoned), store.path_of(replaced)}
+
+
 def test_upserts_write_only_changes_until_they_are_folded(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
     expected, sizes = {"a": 1, None: 2}, []
