@@ -16,7 +16,9 @@ from shelfmark.sources.scratch import save
 # Every fifth product is kept out of training, to measure the models on.
 IS_HELD_OUT = "product_id % 5 <=> 0"
 
+# Words are hashed into this many buckets, or fewer if one weight per group and bucket would be too many.
 WORD_BUCKETS = 1 << 18
+MAX_MODEL_WEIGHTS = 1 << 24
 
 
 def predict_sales_rank(products: DataFrame, reviews: DataFrame, links: DataFrame) -> DataFrame:
@@ -68,9 +70,10 @@ def classify_group_from_title(products: DataFrame) -> DataFrame:
         return titled.selectExpr("asin", "split", "group_name", "string(NULL) AS predicted_group")
 
     groups = StringIndexer(inputCol="group_name", outputCol="label").fit(examples)
+    buckets = min(WORD_BUCKETS, MAX_MODEL_WEIGHTS // len(groups.labels))
     model = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),
             NaiveBayes(smoothing=0.3),
             IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels),
         ]

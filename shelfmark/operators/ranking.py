@@ -45,7 +45,7 @@ def slice_in_order(rows: DataFrame, group: Sequence[str], order: str) -> DataFra
     The cuts come from a distributed sort, whose range boundaries are sampled. The result is
     written out, so that every reader and every retry sees the same cuts.
     """
-    if is_small(rows):
+    if group and is_small(rows):
         return rows.selectExpr("*", "0 AS slice_no")
     in_order = sorted_by(rows, listed([*group, order]))
     return materialize(in_order.selectExpr("*", "spark_partition_id() AS slice_no"))
@@ -57,12 +57,12 @@ def running_total(
     """Add ``name``: the sum of the SQL expression ``amount`` over the group's rows up to this one.
 
     Each slice is summed by itself, and then shifted by the totals of the group's earlier slices.
-    A plain window does it if the input is small, or if ``hot`` shows that no group is large. An
-    empty ``group`` makes the whole table one group.
+    A plain window does for groups that ``hot``, or the input's size, shows to be small. An empty
+    ``group`` makes the whole table one group, which is always sliced.
     """
-    if is_small(rows) or (hot is not None and not hot.salts):
-        partition = f"PARTITION BY {listed(group)}" if group else ""
-        return rows.selectExpr("*", f"sum({amount}) OVER ({partition} ORDER BY {order} {UP_TO_HERE}) AS {name}")
+    if group and (is_small(rows) or (hot is not None and not hot.salts)):
+        in_group = f"(PARTITION BY {listed(group)} ORDER BY {order} {UP_TO_HERE})"
+        return rows.selectExpr("*", f"sum({amount}) OVER {in_group} AS {name}")
 
     # Inside a struct, a null group joins like any other value.
     sliced = slice_in_order(rows, group, order).selectExpr("*", f"struct({listed(['0', *group])}) AS _group")
