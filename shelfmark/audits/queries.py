@@ -13,19 +13,21 @@ from shelfmark.model import (
     SIMILAR_PRODUCTS,
     STAGED_PATH_NODES,
     STAGED_PRODUCTS,
+    STAGED_REVIEWS,
+    STAGED_SIMILAR,
     STAGED_TABLES,
 )
 from shelfmark.operators import constraints
-from shelfmark.plans.batch import APPEND_ONLY_TABLES, Incoming
+from shelfmark.plans.batch import APPEND_ONLY_TABLES, staged_paths
 from shelfmark.sources.scratch import scratch_folder
 from shelfmark.sources.tables import read_catalog, read_table, read_tables
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that would occur twice if the staged rows were appended."""
-    incoming = Incoming.from_staged(*read_tables(spark, data_dir, *STAGED_TABLES))
-    held = zip(APPEND_ONLY_TABLES, read_tables(spark, data_dir, *APPEND_ONLY_TABLES))
-    return union_all(staged.repeated_keys(table, rows, incoming[table]) for table, rows in held)
+    held = read_tables(spark, data_dir, *APPEND_ONLY_TABLES)
+    links, reviews, nodes = read_tables(spark, data_dir, STAGED_SIMILAR, STAGED_REVIEWS, STAGED_PATH_NODES)
+    return union_all(map(staged.repeated_keys, APPEND_ONLY_TABLES, held, [links, reviews, staged_paths(nodes), nodes]))
 
 
 def product_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,15 +42,11 @@ def placeholder_backlog(products: DataFrame, links: DataFrame) -> DataFrame:
     return number_rows(wanted, [], "link_count DESC, best_source_rank NULLS LAST, asin", "priority")
 
 
-def works(reviews: DataFrame) -> DataFrame:
-    """Each reviewed asin with its ``work_asin``: the smallest asin that has exactly the same set of reviews."""
+def shared_review_editions(reviews: DataFrame, min_reviews: int = 2) -> DataFrame:
+    """Editions of one work: asins with exactly the same set of at least ``min_reviews`` reviews."""
     opinions = reviews.select("asin", "review_date", "customer_id", "rating").distinct()
     members = opinions.selectExpr("asin AS set_id", "struct(review_date, customer_id, rating) AS member")
-    return group_equal_sets(members).selectExpr(
+    editions = group_equal_sets(members).where(f"copies > 1 AND size >= {min_reviews}")
+    return editions.selectExpr(
         "set_id AS asin", "first_id AS work_asin", "copies AS edition_count", "size AS shared_reviews"
     )
-
-
-def shared_review_editions(reviews: DataFrame, min_reviews: int = 2) -> DataFrame:
-    """The asins that are one of several editions of a work with at least ``min_reviews`` different reviews."""
-    return works(reviews).where(f"edition_count > 1 AND shared_reviews >= {min_reviews}")

@@ -1,4 +1,4 @@
-"""Find kinds of customers, and groups of accounts that act as one."""
+"""Find the kinds of customers there are."""
 
 from __future__ import annotations
 
@@ -6,11 +6,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from shelfmark.audits.stored import works
 from shelfmark.functions.columns import listed, named
-from shelfmark.operators.contraction import connected_components
-from shelfmark.operators.overlap import similar_sets
-from shelfmark.operators.skew import salted_join
 from shelfmark.sources.scratch import materialize, save
 
 FEATURES = {"log_reviews": "ln(count(*))", "avg_rating": "avg(rating)", "helpful_rate": "avg(int(helpful > 0))"}
@@ -40,60 +36,3 @@ def reviewer_segments(reviews: DataFrame, segments: int = 5, seed: int = 1) -> D
     return customers.rows.selectExpr("*", f"array({distances}) AS distances").selectExpr(
         "customer_id", *FEATURES, "int(array_position(distances, array_min(distances))) - 1 AS segment"
     )
-
-
-def suspicious_reviewer_rings(
-    reviews: DataFrame, products: DataFrame, min_products: int = 2, min_jaccard: float = 0.5
-) -> DataFrame:
-    """Rings of accounts that keep giving the same products the same rating in the same week.
-
-    A *move* is a product, a calendar week and a rating. Two accounts are in lockstep if their
-    moves reach ``min_jaccard``, and a ring is all accounts that lockstep connects. Moves that
-    nobody else made are ignored, so solitary reviews do not dilute the evidence. Editions
-    with the same reviews count as one product, or each copy would look like a repeat offence.
-
-    Returns one row per account that moved with its ring on at least ``min_products``: the
-    ``ring``, named by its smallest id, the ``ring_size``, the account's ``move_count``, and the
-    products, share and mean rating of the moves it made with other members. This is a list to
-    look into: two accounts can share two moves by chance, while a large ring with many cannot.
-    """
-    known_works = works(reviews).select("asin", "work_asin").join(products, "asin", "left_semi")
-    moves = materialize(
-        salted_join(reviews.drop("votes", "helpful"), known_works, "asin")
-        .selectExpr("customer_id", "struct(work_asin, trunc(review_date, 'WEEK') AS week, rating) AS move")
-        .distinct()
-    )
-    rings = _rings(moves, min_products, min_jaccard)
-    ring_moves = materialize(salted_join(moves, rings, "customer_id"))
-    together = _made_by_several(ring_moves, "ring", "move").selectExpr("*", "move AS shared")
-    return (
-        salted_join(ring_moves, together, ["ring", "move"], "left")
-        .groupBy("ring", "customer_id", "ring_size")
-        .agg(
-            *named(
-                move_count="count(*)",
-                lockstep_products="count(DISTINCT shared.work_asin)",
-                lockstep_share="count(shared) / count(*)",
-                lockstep_avg_rating="avg(shared.rating)",
-            )
-        )
-        .where(f"lockstep_products >= {min_products}")
-    )
-
-
-def _rings(moves: DataFrame, min_moves: int, min_jaccard: float) -> DataFrame:
-    """The ``ring`` and ``ring_size`` of each ``customer_id`` that is in lockstep with another."""
-    joint = salted_join(moves, _made_by_several(moves, "move"), "move", "left_semi")
-    lockstep = similar_sets(joint.selectExpr("customer_id AS set_id", "move AS member"), min_jaccard, min_moves)
-    # Accounts with equal moves are tied to the first of them, not each to every other.
-    edges = materialize(
-        lockstep.pairs.where(f"shared >= {min_moves}")
-        .selectExpr("least(smaller, larger) AS low", "greatest(smaller, larger) AS high")
-        .union(lockstep.groups.where("set_id <> first_id").select("first_id", "set_id"))
-    )
-    accounts = edges.selectExpr("explode(array(low, high)) AS node").distinct()
-    return connected_components(accounts, edges).toDF("customer_id", "ring", "ring_size")
-
-
-def _made_by_several(moves: DataFrame, *key: str) -> DataFrame:
-    return moves.groupBy(*key).count().where("count > 1").drop("count")

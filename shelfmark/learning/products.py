@@ -20,6 +20,9 @@ IS_HELD_OUT = "product_id % 5 <=> 0"
 WORD_BUCKETS = 1 << 18
 MAX_MODEL_WEIGHTS = 1 << 24
 
+# Most title words are rare, and light smoothing lets them count. Chosen by cross-validation.
+WORD_SMOOTHING = 0.03
+
 
 def predict_sales_rank(products: DataFrame, reviews: DataFrame, links: DataFrame) -> DataFrame:
     """Every product with a ridge-regression estimate of the logarithm of its sales rank."""
@@ -74,7 +77,7 @@ def classify_group_from_title(products: DataFrame) -> DataFrame:
     model = Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),
-            NaiveBayes(smoothing=0.3),
+            NaiveBayes(smoothing=WORD_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted_group", labels=groups.labels),
         ]
     ).fit(groups.transform(examples))

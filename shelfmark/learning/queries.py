@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.learning import customers, products, recommendations, reviews
+from shelfmark.learning import customers, products, recommendations, reviews, rings
 from shelfmark.model import CATEGORY_PATH_NODES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.sources.tables import read_table, read_tables
 
@@ -47,4 +47,4 @@ def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspicious_reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that review in lockstep, ring by ring."""
-    return customers.suspicious_reviewer_rings(*read_tables(spark, data_dir, REVIEWS, PRODUCTS))
+    return rings.suspicious_reviewer_rings(*read_tables(spark, data_dir, REVIEWS, PRODUCTS))

@@ -54,8 +54,7 @@ class Incoming:
 
     @classmethod
     def from_staged(cls, products: DataFrame, links: DataFrame, reviews: DataFrame, nodes: DataFrame) -> Incoming:
-        """The four staged tables. The nodes imply one path per batch, product and path number."""
-        return cls(products, links, reviews, nodes.select("batch_no", *CATEGORY_PATHS.key).distinct(), nodes)
+        return cls(products, links, reviews, staged_paths(nodes), nodes)
 
     def __getitem__(self, table: Table) -> DataFrame:
         return getattr(self, table.name)
@@ -64,6 +63,11 @@ class Incoming:
         return Incoming(*(rows.where(f"batch_no = {batch_no}") for rows in vars(self).values()))
 
 
+def staged_paths(staged_nodes: DataFrame) -> DataFrame:
+    """The paths that staged nodes imply: one per batch, product and path number."""
+    return staged_nodes.select("batch_no", *CATEGORY_PATHS.key).distinct()
+
+
 def batch_changes(catalog: Catalog, batch: Incoming) -> Changes:
     """The writes that take ``batch`` in. Only ``products`` is rewritten; the others just grow."""
     with_placeholders = add_placeholders(catalog.products, batch.similar_products)

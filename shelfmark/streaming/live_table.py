@@ -92,7 +92,10 @@ class LiveTable:
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch, unless that has happened already."""
         version = self._store.current()
-        if batch_id <= version.note.get("batch_id", -1):
+        last_batch_id = version.note.get("batch_id", -1)
+        if batch_id < last_batch_id:
+            raise RuntimeError(f"the checkpoint in {self.folder} is behind its table; rebuild it in a new folder")
+        if batch_id == last_batch_id:
             # The stream's own state advances only if the rows are computed.
             rows.write.format("noop").mode("append").save()
             return

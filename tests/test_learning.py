@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from itertools import islice
 from statistics import fmean, pstdev
 
-from shelfmark.learning.customers import suspicious_reviewer_rings
+from shelfmark.learning.rings import suspicious_reviewer_rings
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.registry import all_queries
 from tests.support import assert_same_rows, frame_of, runs, write_data_folder
@@ -221,7 +221,7 @@ def test_ring_members_share_their_moves(result):
         assert row.ring <= row.customer_id and row.ring_size >= 2
 
 
-def test_a_planted_ring_is_found_despite_camouflage(spark):
+def test_planted_rings_are_found_despite_camouflage_and_editions_are_not(spark):
     monday, written = date(2023, 5, 1), []
     for member in range(4):
         targets = [target for target in range(5) if target != member or member < 2]
@@ -229,11 +229,15 @@ def test_a_planted_ring_is_found_despite_camouflage(spark):
         written += [(f"X{other}", monday - timedelta(50 * member + other), f"ring{member}", 3) for other in range(9)]
     written += [(f"T{t}", monday + timedelta(7 * t), "critic", 1) for t in range(5)]
     written += [(f"T{t}", monday + timedelta(7 * t + 70), "latecomer", 5) for t in range(5)]
-    # One chance meeting, which three editions of the same work repeat.
-    written += [(f"E{edition}", monday, reader, 4) for edition in range(3) for reader in ("reader1", "reader2")]
+    # A ring that strikes three otherwise unreviewed products on a single day.
+    written += [(f"B{target}", monday, f"blitz{member}", 1) for target in range(3) for member in range(3)]
     reviews = [(*key, number, rating, 0, 0) for number, (*key, rating) in enumerate(written)]
+    # One chance meeting, which three editions of a work repeat, votes and all. One has a review of its own.
+    reviews += [(f"E{edition}", monday, f"reader{n}", n, 4, 7 + n, 5) for edition in range(3) for n in range(2)]
+    reviews.append(("E1", monday, "reader2", 2, 1, 0, 0))
     products = [(asin, None, None, None, None) for asin in {review[0] for review in reviews}]
 
     found = suspicious_reviewer_rings(frame_of(spark, REVIEWS, reviews), frame_of(spark, PRODUCTS, products))
     expected = [("ring0", f"ring{member}", 4, 9 + n, n, n / (9 + n), 5.0) for member, n in enumerate([5, 5, 4, 4])]
+    expected += [("blitz0", f"blitz{member}", 3, 3, 3, 1.0, 1.0) for member in range(3)]
     assert_same_rows(found.collect(), expected)

@@ -15,9 +15,9 @@ from shelfmark.operators.merge import add_placeholders, insert_missing, upsert
 from shelfmark.operators.overlap import similar_sets
 from shelfmark.operators.ranking import number_rows, running_total, slice_in_order, top_k_per_group
 from shelfmark.operators.routes import leading_routes
-from shelfmark.operators.skew import count_up_to, hot_keys, many_to_many_join, salted_join
+from shelfmark.operators.skew import count_up_to, hot_keys, many_to_many_join, repeated_join, salted_join
 from shelfmark.sources.tables import empty_catalog
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, physical_plan
 
 
 def lopsided(session, size=3_000):
@@ -53,6 +53,17 @@ def test_salted_join_refuses_what_it_would_get_wrong(strained):
         salted_join(rows, rows.selectExpr("int(key) AS key"), "key")
 
 
+def test_repeated_join_shuffles_only_the_changing_side(strained):
+    rows = lopsided(strained)
+    with repeated_join(rows, "key") as join_rows:
+        for size in (1, 2_500):
+            other = strained.range(size).selectExpr("id * 1 AS key")
+            joined = join_rows(other, "inner")
+            assert_same_rows(joined.collect(), rows.join(other, "key").collect())
+            above_the_cache, found, _ = physical_plan(joined).partition("InMemoryTableScan")
+            assert found and "Exchange" not in above_the_cache and "Sort " not in above_the_cache
+
+
 def test_many_to_many_join_is_whole_and_spread(strained):
     rows = lopsided(strained, 150)
     joined = many_to_many_join(rows, rows.toDF("key", "other"), "key", share=20)

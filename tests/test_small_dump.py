@@ -162,6 +162,23 @@ def test_readers_see_nothing_of_a_half_written_batch(spark, tmp_path):
     assert not settled_batches(TableStore(spark, folder))
 
 
+def test_other_commands(spark, tmp_path, capsys):
+    dump, catalog = write_text(tmp_path / "dump.txt", SMALL_DUMP + "Id:   x\n"), str(tmp_path / "catalog")
+    assert main(["salvage", dump, catalog], spark) == 0
+    assert "faulty" in capsys.readouterr().out
+    products = written_rows(catalog, PRODUCTS)
+
+    assert main(["publish", catalog, catalog], spark) == 0
+    assert_same_rows(written_rows(catalog, PRODUCTS), products)
+    capsys.readouterr()
+    assert main(["unused", catalog, "--keep", "1"], spark) == 0
+    assert len(capsys.readouterr().out.splitlines()) == len(CATALOG_TABLES)
+
+    folders = [write_text(tmp_path / "clean.txt", SMALL_DUMP), str(tmp_path / "second"), str(tmp_path / "reports")]
+    assert main(["report-on-dump", *folders, "--asin", "A4"], spark) == 0
+    assert spark.read.parquet(f"{folders[2]}/product_lookup").first().title == "Canções do Mar"
+
+
 def test_command_line(spark, catalog_dir, tmp_path, capsys):
     assert main(["dashboard", catalog_dir, "--asin", "A1", "--top-categories", "1"], spark) == 0
     shown = capsys.readouterr().out
