@@ -16,7 +16,7 @@ from shelfmark.learning.products import IS_HELD_OUT
 from shelfmark.learning.reviews import DEFAULT_CUTOFF
 from shelfmark.operators.ranking import number_rows, top_k_per_group
 from shelfmark.operators.routes import leading_routes
-from shelfmark.operators.skew import count_up_to, hot_keys, salted_join
+from shelfmark.operators.skew import count_up_to, salted_join
 from shelfmark.reports.common import audiences
 from shelfmark.sources.scratch import materialize, save
 
@@ -24,6 +24,12 @@ from shelfmark.sources.scratch import materialize, save
 HALF_LIFE_DAYS = 180
 # What one link from a reviewed product is worth, against popularity alone.
 LINK_WEIGHT = 3.0
+# Popularity is kept in whole numbers, this many for a fresh review. They add up exactly, so
+# ties do not depend on how the rows are partitioned.
+POPULARITY_UNIT = 1_000_000
+# How often a kind of circle is taken to be used before any link is seen, and how much evidence that is worth.
+PRIOR_RATE = 0.1
+PRIOR_WEIGHT = 10
 
 
 def recommend_products(
@@ -37,13 +43,11 @@ def recommend_products(
     """
     earlier = reviews.where(f"review_date < DATE'{cutoff}'")
     seen = materialize(audiences(earlier))
-    # Whole-number weights add up exactly, so ties do not depend on how the rows are partitioned.
-    freshness = f"bigint(1e6 * pow(0.5, datediff(DATE'{cutoff}', review_date) / {HALF_LIFE_DAYS}))"
+    freshness = f"bigint({POPULARITY_UNIT} * pow(0.5, datediff(DATE'{cutoff}', review_date) / {HALF_LIFE_DAYS}))"
     buzz = products.select("asin").join(earlier.groupBy("asin").agg(*named(buzz=f"sum({freshness})")), "asin", "left")
-    chart = save(
-        number_rows(buzz.selectExpr("asin", "coalesce(buzz, 0) + 100000 AS buzz"), [], "buzz DESC, asin", "place"),
-        top="coalesce(max(buzz), 1)",
-    )
+    # A tenth of a review for everyone lets a link count even for a product without any.
+    buzz = buzz.selectExpr("asin", f"coalesce(buzz, 0) + {POPULARITY_UNIT // 10} AS buzz")
+    chart = save(number_rows(buzz, [], "buzz DESC, asin", "place"), top="coalesce(max(buzz), 1)")
     offers = chart.rows.selectExpr("place", "asin", f"struct(asin, buzz / {chart.totals['top']} AS appeal) AS target")
     score = f"target.appeal + {LINK_WEIGHT}D * routes * sqrt(target.appeal)"
 
@@ -82,8 +86,7 @@ def predict_similar_links(
         .join(visible.selectExpr("asin", "true AS has_list").distinct(), "asin", "left")
         .selectExpr(
             "asin",
-            # Whole numbers add up exactly, so ties do not depend on how the rows are partitioned.
-            "bigint(1000 * sqrt(coalesce(count, 0) + 3)) AS popularity",
+            f"bigint({POPULARITY_UNIT} * sqrt(coalesce(count, 0) + 3)) AS popularity",
             "has_list IS NOT NULL AS has_list",
         )
     )
@@ -97,21 +100,21 @@ def predict_similar_links(
         .join(sizes, circle)
         .selectExpr(*circle, "size_class", "similar_asin", "popularity / total AS share")
     )
-    proposals = salted_join(members.where("choosing"), favourites, circle, hot=hot_keys(members, *circle)).where(
-        "asin <> similar_asin"
-    )
+    choosers = members.where("choosing")
+    proposals = salted_join(choosers, favourites, circle).where("asin <> similar_asin")
+    expected = "double(sum(CAST(share AS decimal(12, 7))))"
     usage = (
         proposals.where("has_list")
         .join(visible.selectExpr("*", "true AS hit"), ["asin", "similar_asin"], "left")
         .groupBy("kind", "size_class")
-        .agg(*named(rate="(count(hit) + 1) / (double(sum(CAST(share AS decimal(8, 7)))) + 10)"))
+        .agg(*named(rate=f"(count(hit) + {PRIOR_RATE * PRIOR_WEIGHT}D) / ({expected} + {PRIOR_WEIGHT})"))
     )
-    # One row per kind and power of two, whatever the size of the data.
     scored = (
         proposals.where("NOT has_list")
+        # One row per kind and power of two, whatever the size of the data.
         .join(usage.hint("broadcast"), ["kind", "size_class"], "left")
         .groupBy("asin", "similar_asin")
-        .agg(*named(score="max(coalesce(rate, 0.1D) * share)"))
+        .agg(*named(score=f"max(coalesce(rate, {PRIOR_RATE}D) * share)"))
     )
     best = top_k_per_group(scored, ["asin"], "score DESC, similar_asin", k, "position")
     return best.selectExpr("asin", "int(position) AS position", "similar_asin", "score")

@@ -20,6 +20,10 @@ from shelfmark.sources.scratch import materialize
 # a single member. Larger sets have too many such combinations, and go by single members.
 MAX_SIZE_FOR_DUOS = 12
 
+# A candidate pair must show two shared rare members, and one more for each this many it has to share
+# in all. Otherwise most pairs of very large sets would qualify by chance, and be costly to measure.
+OVERLAP_PER_WITNESS = 16
+
 
 def count_shared_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """``shared``, the size of the intersection, for those ``(smaller, larger)`` pairs of sets that have one.
@@ -79,8 +83,8 @@ class SimilarSets:
 def similar_sets(members: DataFrame, min_jaccard: float, min_size: int) -> SimilarSets:
     """All sets of at least ``min_size`` that share two or more members and reach ``min_jaccard``.
 
-    Two sets can only overlap that much if they have two of their rarest members in common
-    (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Only those
+    Two sets can only overlap that much if some of their rarest members, the *witnesses*, are the
+    same (Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Only those
     members propose candidates, so one that is in very many sets hardly ever does. No pair is
     missed, and each candidate is then measured on its whole sets. Equal sets take part only once.
     """
@@ -107,43 +111,73 @@ def similar_sets(members: DataFrame, min_jaccard: float, min_size: int) -> Simil
 
 
 def _candidate_pairs(rarest: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that have two members in common early enough in their order of rarity."""
-    duos = (
+    """The pairs of sets with enough witnesses. ``x`` is the larger set of a pair, and ``y`` the smaller."""
+    tokens = _duos(rarest, threshold).unionByName(_singles(rarest))
+    # A set must share more of itself with a larger partner than with a smaller one.
+    least_as_smaller = _at_least(2 * threshold / (1 + threshold), "size")
+    as_smaller = tokens.where(_early_enough("place", "size", least_as_smaller, "counts"))
+    # The smaller set's size decides the kind of token, so that no pair meets in both ways.
+    as_smaller = as_smaller.where(f"worth = if(size <= {MAX_SIZE_FOR_DUOS}, 2, 1)")
+    as_larger = tokens.where(_early_enough("place", "size", _at_least(threshold, "size"), "counts"))
+    meetings = many_to_many_join(
+        as_larger.selectExpr("token", "struct(size, set_id, place, counts) AS x", "worth"),
+        as_smaller.selectExpr("token", "struct(size, set_id, place, counts) AS y"),
+        "token",
+        partners_per_task(rarest.sparkSession),
+    )
+    overlap = _at_least(threshold / (1 + threshold), "both_sizes")
+    return (
+        meetings.selectExpr("*", "x.size + y.size AS both_sizes")
+        .where("(y.size, y.set_id) < (x.size, x.set_id)")
+        .where(" AND ".join(_early_enough(f"{side}.place", f"{side}.size", overlap) for side in "xy"))
+        .groupBy("both_sizes", *named(smaller="y.set_id", larger="x.set_id", counts="x.counts AND y.counts"))
+        .agg(*named(found="sum(worth)"))
+        .where(f"found >= {_witnesses(overlap, 'counts')}")
+        .select("smaller", "larger", "both_sizes")
+    )
+
+
+def _duos(rarest: DataFrame, threshold: Fraction) -> DataFrame:
+    """A token for every two rare members of each set that can pair with a small one."""
+    return (
         rarest.where(f"size <= {MAX_SIZE_FOR_DUOS // threshold}")
         .groupBy("set_id", "size")
         .agg(*named(picks="sort_array(collect_list(struct(place, member)))"))
         .selectExpr("*", "posexplode(picks) AS (earlier, second)")
         .selectExpr("set_id", "size", "second", "explode(slice(picks, 1, earlier)) AS first")
-        .selectExpr("xxhash64(first.member, second.member) AS token", "set_id", "size", "second.place", "2 AS worth")
-    )
-    singles = rarest.where(f"size > {MAX_SIZE_FOR_DUOS}").selectExpr(
-        "xxhash64(member) AS token", "set_id", "size", "place", "1 AS worth"
-    )
-    tokens = duos.unionByName(singles)
-    # A set must share more of itself with a larger partner than with a smaller one.
-    as_smaller = tokens.where(_early_enough("place", "size", _at_least(2 * threshold / (1 + threshold), "size")))
-    needed = _at_least(threshold / (1 + threshold), "x.size + y.size")
-    early_in_both = " AND ".join(_early_enough(f"{side}_place", f"{side}.size", needed) for side in "xy")
-    return (
-        many_to_many_join(
-            tokens.selectExpr("token", "struct(size, set_id) AS x", "place AS x_place", "worth"),
-            as_smaller.selectExpr("token", "struct(size, set_id) AS y", "place AS y_place"),
-            "token",
-            partners_per_task(rarest.sparkSession),
+        .selectExpr(
+            "xxhash64(first.member, second.member) AS token",
+            "set_id",
+            "size",
+            "second.place",
+            "2 AS worth",
+            "true AS counts",
         )
-        .where(f"y < x AND {early_in_both}")
-        .groupBy(*named(smaller="y.set_id", larger="x.set_id", both_sizes="x.size + y.size"))
-        .agg(*named(common="sum(worth)"))
-        .where("common >= 2")
-        .drop("common")
     )
 
 
+def _singles(rarest: DataFrame) -> DataFrame:
+    """A token for each rare member of each large set.
+
+    Counting several witnesses means looking further into a set. One in which that reaches a
+    common member, which would meet all other sets that have it, settles for a single witness.
+    """
+    large = rarest.where(f"size > {MAX_SIZE_FOR_DUOS}")
+    all_rare = f"max(frequency) <= {partners_per_task(rarest.sparkSession)}"
+    flagged = salted_join(large, large.groupBy("set_id").agg(*named(counts=all_rare)), "set_id")
+    return flagged.selectExpr("xxhash64(member) AS token", "set_id", "size", "place", "1 AS worth", "counts")
+
+
 def _at_least(share: Fraction, count: str) -> str:
     """SQL for the ceiling of ``share * count``, in integers, so that a pair right at the threshold counts."""
     return f"(({share.numerator} * ({count}) + {share.denominator - 1}) DIV {share.denominator})"
 
 
-def _early_enough(place: str, size: str, overlap: str) -> str:
-    """SQL that is true where the first two of ``overlap`` shared members can stand in a sorted set."""
-    return f"{place} <= {size} - {overlap} + 2"
+def _witnesses(overlap: str, counts: str) -> str:
+    """SQL for how many witnesses are asked of a pair that must share ``overlap`` members."""
+    return f"if({counts}, 2 + {overlap} DIV {OVERLAP_PER_WITNESS}, 1)"
+
+
+def _early_enough(place: str, size: str, overlap: str, counts: str = "true") -> str:
+    """SQL that is true where the witnesses, the first of ``overlap`` shared members, can stand in a set."""
+    return f"{place} <= {size} - {overlap} + {_witnesses(overlap, counts)}"

@@ -53,8 +53,10 @@ def cut_into_fragments(lines: DataFrame, block: Sequence[str]) -> DataFrame:
         held, parts, opened = [], 0, 0
         for batch, following in pairwise(chain(batches, [None])):
             rows = pa.concat_batches([*held, batch])
+            # One entry per line and one for the end, where nothing is known to open.
             opens = np.append(pc.starts_with(rows["line"], RECORD_START), False)
             bounds = np.union1d([0, len(rows)], np.flatnonzero(opens))
+            # The last run may go on in the next batch, so it waits for that unless it is already long.
             last = rows[bounds[-2] :]
             held = [last] if following is not None and last["line"].nbytes < max_bytes else []
             bounds = bounds[: len(bounds) - len(held)]

@@ -15,7 +15,14 @@ from shelfmark.operators.merge import add_placeholders, insert_missing, upsert
 from shelfmark.operators.overlap import similar_sets
 from shelfmark.operators.ranking import number_rows, running_total, slice_in_order, top_k_per_group
 from shelfmark.operators.routes import leading_routes
-from shelfmark.operators.skew import count_up_to, hot_keys, many_to_many_join, repeated_join, salted_join
+from shelfmark.operators.skew import (
+    ROWS_PER_TASK_SETTING,
+    count_up_to,
+    hot_keys,
+    many_to_many_join,
+    repeated_join,
+    salted_join,
+)
 from shelfmark.sources.tables import empty_catalog
 from tests.support import assert_same_rows, frame_of, physical_plan
 
@@ -137,8 +144,10 @@ def test_routes_through_a_wide_middle_are_counted_but_not_listed(spark):
     assert_same_rows(found.collect(), [*expected, (7, 999, 2)])
 
 
-@pytest.mark.parametrize("threshold", [0.35, 0.6, 0.7, 1.0])
-def test_similar_sets_misses_no_pair_of_any_size(spark, threshold):
+@pytest.mark.parametrize(("threshold", "task_rows"), [(0.35, 9999), (0.6, 9999), (0.6, 150), (0.7, 100), (1.0, 9999)])
+def test_similar_sets_misses_no_pair_of_any_size(spark, threshold, task_rows):
+    spark = spark.newSession()
+    spark.conf.set(ROWS_PER_TASK_SETTING, str(task_rows))
     chance, sets = random.Random(3), {}
     for family, size in enumerate([*range(2, 26), 40, 90]):
         base = chance.sample(range(1, 200), size)
@@ -156,6 +165,26 @@ def test_similar_sets_misses_no_pair_of_any_size(spark, threshold):
     assert_same_rows(similar_sets(members, threshold, 2).spelled_out().collect(), expected)
 
 
+def test_pairs_exactly_at_the_threshold_are_found_when_what_they_share_is_commonest(spark):
+    # Each pair shares 3n members and has n of its own on either side, so its Jaccard index is 0.6.
+    members = [
+        (f"{n}{side}", f"{n}-{side if number < n else ''}-{number}")
+        for n in range(1, 40)
+        for side in "ab"
+        for number in range(4 * n)
+    ]
+    found = similar_sets(frame_of(spark, "set_id string, member string", members), 0.6, 2).spelled_out()
+    assert_same_rows(found.collect(), [(f"{n}a", f"{n}b", 3 * n, 0.6) for n in range(1, 40)])
+
+
+@pytest.mark.parametrize(("common", "own"), [(4, 1), (10, 3)])
+def test_boilerplate_just_below_the_threshold_proposes_no_pairs(spark, common, own):
+    # Five billion pairs of these sets have most of their members in common.
+    members = spark.range(100_000).selectExpr("id AS set_id", f"explode(sequence(1, {common + own})) AS place")
+    members = members.selectExpr("set_id", f"if(place <= {common}, -place, set_id * 100 + place) AS member")
+    assert similar_sets(members, 0.7, 3).pairs.isEmpty()
+
+
 def test_copies_of_a_set_are_searched_once(spark):
     members = spark.range(20_000).selectExpr("id AS set_id", "explode(sequence(1, if(id = 0, 6, 5))) AS member")
     found = similar_sets(members, 0.7, 3)
