@@ -44,7 +44,8 @@ class Replay:
         The job stops after each part, and resumes from its checkpoint for the next.
         """
         size = max(math.ceil(len(self._moves) / increments), 1)
-        for batch_numbers in batched(sorted(self._moves), size):
+        # Without any delivery the job still runs once, to set its table up.
+        for batch_numbers in list(batched(sorted(self._moves), size)) or [()]:
             for batch_no in batch_numbers:
                 for source, target in self._moves.pop(batch_no):
                     source.move_to(target)

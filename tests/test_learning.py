@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from itertools import islice
 from statistics import fmean, pstdev
 
+from shelfmark.learning.recommendations import recommend_products
 from shelfmark.learning.rings import suspicious_reviewer_rings
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.registry import all_queries
@@ -84,6 +85,30 @@ def test_every_customer_gets_five_unreviewed_products(result):
         assert len(items) == 5 and catalog.issuperset(items) and seen[customer].isdisjoint(items)
 
 
+@runs("recommend_products", on=["awkward", "strained"])
+def test_recommendations_are_the_best_of_all_products(result):
+    buzz, seen = {product.asin: 100_000 for product in result.input(PRODUCTS)}, defaultdict(set)
+    for review in split_reviews(result)[0]:
+        seen[review.customer_id].add(review.asin)
+        if review.asin in buzz:
+            buzz[review.asin] += int(1e6 * 0.5 ** ((CUTOFF - review.review_date).days / 180))
+    appeal = {asin: value / max(buzz.values()) for asin, value in buzz.items()}
+    links, expected = result.input(SIMILAR_PRODUCTS), []
+    for customer, reviewed in seen.items():
+        routes = Counter(link.similar_asin for link in links if link.asin in reviewed)
+        scores = {asin: appeal[asin] + 3.0 * routes[asin] * math.sqrt(appeal[asin]) for asin in buzz.keys() - reviewed}
+        best = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:5]
+        expected += [(customer, position, *entry) for position, entry in enumerate(best, 1)]
+    assert_same_rows(result.rows, expected)
+
+
+def test_a_customer_who_reviewed_nearly_everything_gets_what_is_left(spark):
+    products = frame_of(spark, PRODUCTS, [(f"P{number:02d}", None, None, None, None) for number in range(40)])
+    reviews = frame_of(spark, REVIEWS, [(f"P{n:02d}", date(2022, 1, 1), "guest", 0, 5, 0, 0) for n in range(38)])
+    left = recommend_products(reviews, products, frame_of(spark, SIMILAR_PRODUCTS, []))
+    assert ranked_lists(left.collect()) == {"guest": ["P38", "P39"]}
+
+
 @runs("recommend_products", on=["sample"])
 def test_recommendations_beat_the_most_reviewed_products(result):
     earlier, later = split_reviews(result)

@@ -14,8 +14,9 @@ from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_tables, watch_table
 from shelfmark.streaming import products, queries, reviews
 from shelfmark.streaming.live_table import LiveTable
+from tests.brute_force import stored_tables
 from tests.small_dump import write_text
-from tests.support import assert_matches_sql, assert_same_rows, frame_of, read_rows, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame_of, read_rows, write_data_folder, write_rows
 
 # Each query's live table, with the feeds and stored tables it takes.
 LIVE_TABLES = {
@@ -53,6 +54,14 @@ def test_result_does_not_depend_on_the_order_of_arrival(spark, awkward_dir, tmp_
     assert_matches_sql(live.table.columns, live.read().collect(), query_sql(getattr(queries, name)), awkward_dir)
 
 
+@pytest.mark.parametrize("query", [queries.stream_product_upsert, queries.stream_top_reviewers])
+def test_a_silent_feed_leaves_the_stored_rows(spark, awkward_dir, tmp_path, query):
+    data_dir = write_data_folder(tmp_path, stored_tables(awkward_dir))
+    table = query(spark, data_dir)
+    assert not table.isEmpty()
+    assert_matches_sql(table.columns, table.collect(), query_sql(query), data_dir)
+
+
 @pytest.mark.parametrize("after_commit", [False, True])
 def test_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path, after_commit):
     class Crashing(LiveTable):
