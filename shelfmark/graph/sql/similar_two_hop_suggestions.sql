@@ -1,7 +1,7 @@
 WITH links AS (
   SELECT * FROM similar_products WHERE asin <> similar_asin
 ), routes AS (
-  SELECT one.asin, two.similar_asin, count(*) AS route_count
+  SELECT one.asin, two.similar_asin, count(DISTINCT two.asin) AS route_count
   FROM links AS one JOIN links AS two ON two.asin = one.similar_asin
   WHERE two.similar_asin <> one.asin AND two.similar_asin IN (SELECT asin FROM products WHERE title IS NOT NULL)
   GROUP BY ALL

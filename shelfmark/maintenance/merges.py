@@ -84,13 +84,16 @@ def add_placeholders(products: DataFrame, links: DataFrame, staged_links: DataFr
 
 
 def append_similar(links: DataFrame, staged: DataFrame, known: DataFrame) -> Merge:
-    """Append each new valid link once. Its source must be a ``known`` asin; its target need not be."""
+    """Append each new valid link once. Its source must be a ``known`` asin; its target need not be.
+
+    The report has every resulting link once, with the flag ``added``.
+    """
     reason = f"coalesce({rejection_reason(SIMILAR_PRODUCTS)}, if(known, NULL, 'unknown_product')) AS reason"
     screened = materialize(_mark_known(staged, known, staged).selectExpr(*staged.columns, reason))
     valid = screened.where("reason IS NULL").select(*SIMILAR_PRODUCTS.key).distinct()
     merge = _add(SIMILAR_PRODUCTS, links, missing_rows(valid, links, SIMILAR_PRODUCTS.key))
     rejected = {STAGED_SIMILAR.quarantine: screened.where("reason IS NOT NULL")}
-    return Merge(Changes(append={**merge.changes.append, **rejected}), merge.report)
+    return Merge(Changes(append={**merge.changes.append, **rejected}), merge.report.distinct())
 
 
 def append_reviews(reviews: DataFrame, staged: DataFrame, known: DataFrame) -> Merge:

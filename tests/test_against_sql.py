@@ -1,7 +1,11 @@
 """Every query that has a SQL statement returns what DuckDB returns for it."""
 
+import pytest
+
+from shelfmark.model import SIMILAR_PRODUCTS
 from shelfmark.registry import all_queries, query_sql
-from tests.support import assert_matches_sql, plain, run_sql, runs
+from tests.awkward_data import awkward_tables
+from tests.support import assert_matches_sql, plain, run_sql, runs, write_data_folder
 
 STATEMENTS = {name: sql for name, query in all_queries().items() if (sql := query_sql(query))}
 
@@ -16,6 +20,17 @@ def test_the_awkward_tables_give_every_query_something_to_find(result):
     assert result.rows
 
 
+@pytest.mark.parametrize(
+    "name", ["append_similar", "key_violations", "also_reviewed", "similar_link_overlap", "similar_two_hop_suggestions"]
+)
+def test_links_that_were_stored_twice(spark, tmp_path, name):
+    tables = awkward_tables()
+    tables[SIMILAR_PRODUCTS] += tables[SIMILAR_PRODUCTS][::3]
+    data_dir = write_data_folder(tmp_path, tables)
+    frame = all_queries()[name](spark, data_dir)
+    assert_matches_sql(frame.columns, frame.collect(), STATEMENTS[name], data_dir)
+
+
 @runs("most_helpful_reviews", "better_selling_similar", "daily_rating", "top_rated_products", "top_rated_categories")
 def test_row_order(result):
     _, expected = run_sql(STATEMENTS[result.name], result.data_dir)

@@ -6,6 +6,8 @@ from datetime import date, timedelta
 from itertools import islice
 from statistics import fmean, pstdev
 
+import pytest
+
 from shelfmark.learning.recommendations import recommend_products
 from shelfmark.learning.rings import suspicious_reviewer_rings
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
@@ -246,7 +248,9 @@ def test_ring_members_share_their_moves(result):
         assert row.ring <= row.customer_id and row.ring_size >= 2
 
 
-def test_planted_rings_are_found_despite_camouflage_and_editions_are_not(spark):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_planted_rings_are_found_despite_camouflage_and_editions_are_not(session, request):
+    spark = request.getfixturevalue(session)
     monday, written = date(2023, 5, 1), []
     for member in range(4):
         targets = [target for target in range(5) if target != member or member < 2]
