@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -42,8 +43,8 @@ def run_concurrently(
 ) -> list[Result]:
     """Submit one Spark action per item at once, so small jobs fill the gaps that large ones leave.
 
-    The jobs inherit the caller's job group and tags. If one fails, the others finish first.
+    The jobs inherit the caller's job group, tags and context. If one fails, the others finish first.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]

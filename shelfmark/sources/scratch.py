@@ -2,14 +2,17 @@
 
 A written table survives the loss of any executor, cuts the lineage of iterative jobs, and tells
 the optimizer its true size, so that later joins broadcast it only when it really is small.
+A job that is marked ``tidy`` frees the tables it wrote, apart from those its result still reads.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +22,9 @@ from shelfmark.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The temporary folders that the innermost running ``tidy`` job has made.
+_made_by_job: ContextVar[list[Location] | None] = ContextVar("made_by_job", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """The path of a new folder that every executor can reach.
@@ -35,6 +41,49 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A new scratch folder that lasts only as long as the running ``tidy`` job, or its result, needs it."""
+    path = scratch_folder(spark, label)
+    if (made := _made_by_job.get()) is not None:
+        made.append(Location(spark, path))
+    return path
+
+
+def tidy[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Make ``job`` remove its temporary folders when it ends or fails.
+
+    If it returns a DataFrame, the folders which that reads stay, and pass to the calling job.
+    """
+
+    @wraps(job)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Result:
+        made: list[Location] = []
+        token = _made_by_job.set(made)
+        result = None
+        try:
+            result = job(*args, **kwargs)
+            return result
+        finally:
+            _made_by_job.reset(token)
+            needed = folders_read(result) if made and isinstance(result, DataFrame) else set()
+            for folder in made:
+                if not any(f"{path}/".startswith(f"{folder}/") for path in needed):
+                    folder.remove()
+                elif (of_caller := _made_by_job.get()) is not None:
+                    of_caller.append(folder)
+
+    return run
+
+
+def folders_read(rows: DataFrame) -> set[str]:
+    """The paths that the file scans of ``rows`` were given."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
+    relations = [scan.relation() for scan in scans]
+    files = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+    return {path for relation in files for path in relation.location().rootPaths().mkString("\0").split("\0")}
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **totals: str) -> dict[str, Any]:
     """Write ``rows`` to a new folder, and return the named SQL aggregates, measured on the way."""
     observation = Observation()
@@ -67,7 +116,7 @@ class Saved:
 def save(rows: DataFrame, partition_by: Sequence[str] = (), **totals: str) -> Saved:
     """Compute ``rows`` now, together with the named SQL aggregates over them."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table")
+    path = temporary_folder(spark, "table")
     measured = write_parquet(rows, path, partition_by, **totals)
     return Saved(spark.read.schema(rows.schema).parquet(path), measured, path)
 
