@@ -8,12 +8,13 @@ from shelfmark.functions.columns import named
 from shelfmark.graph.links import without_self_links
 from shelfmark.operators.ranking import top_k_per_group
 from shelfmark.operators.routes import leading_routes
-from shelfmark.operators.skew import reusable, salted_join
+from shelfmark.operators.skew import salted_join
+from shelfmark.sources.scratch import materialize
 
 
 def similar_two_hop_suggestions(products: DataFrame, links: DataFrame, k: int = 5) -> DataFrame:
     """Per asin, the ``k`` titled products with most two-link routes from it that it does not link yet."""
-    links = reusable(without_self_links(links).selectExpr("asin AS source", "similar_asin AS target").distinct())
+    links = materialize(without_self_links(links).selectExpr("asin AS source", "similar_asin AS target").distinct())
     titled = products.where("title IS NOT NULL").selectExpr("asin AS target")
     onward = salted_join(links, titled, "target", "left_semi")
     best_first = "route_count DESC, target"

@@ -18,9 +18,9 @@ from shelfmark.operators.skew import HotKeys, hot_keys, salted_join
 from shelfmark.sources.scratch import materialize, save
 
 
-def hubs(edges: DataFrame) -> HotKeys:
+def hubs(edges: DataFrame, edge_count: int | None = None) -> HotKeys:
     """The nodes with too many edges for one task."""
-    return hot_keys(edges.selectExpr("explode(array(low, high)) AS node"), "node")
+    return hot_keys(edges.selectExpr("explode(array(low, high)) AS node"), "node", at_most=edge_count)
 
 
 def join_both_ends(edges: DataFrame, values: DataFrame, hot: HotKeys, how: str = "inner") -> DataFrame:
@@ -38,11 +38,12 @@ def merge_nodes(edges: DataFrame, labels: DataFrame, hot: HotKeys) -> DataFrame:
     return relabelled.groupBy("low", "high").agg(*named(weight="sum(weight)"))
 
 
-def final_labels(levels: Sequence[DataFrame]) -> DataFrame:
+def final_labels(levels: Sequence[DataFrame], node_count: int | None = None) -> DataFrame:
     """Each first-level ``node`` with its ``label`` on the last level it reaches. Small levels are joined first."""
     resolved = levels[-1].select("node", "label")
     for level in reversed(levels[:-1]):
-        joined = salted_join(level.select("node", "label"), resolved.toDF("label", "later"), "label", "left")
+        hot = hot_keys(level, "label", at_most=node_count)
+        joined = salted_join(level.select("node", "label"), resolved.toDF("label", "later"), "label", "left", hot)
         resolved = joined.selectExpr("node", "coalesce(later, label) AS label")
     return resolved
 
@@ -55,7 +56,13 @@ def name_groups(labelled: DataFrame) -> DataFrame:
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` with the ``first_node`` and ``group_size`` of its component. ``nodes`` must be distinct.
+    """Each ``node`` with the ``first_node`` and ``group_size`` of its component. ``nodes`` must be distinct."""
+    labelled = nodes.join(component_labels(edges), "node", "left")
+    return name_groups(labelled.selectExpr("node", "coalesce(label, node) AS label"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a neighbour, with a ``label``: some node of its component, the same for all of them.
 
     A node is labelled with whichever of itself and its neighbours hashes lowest, under a new hash
     on each level, so no order of the ids can slow the contraction down (Bögeholz et al.,
@@ -63,16 +70,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     levels = []
     graph = save(edges.where("low <> high").selectExpr("low", "high", "1L AS weight"), edges="count(*)")
+    most_nodes = 2 * graph.totals["edges"]
     while graph.totals["edges"]:
-        hot = hubs(graph.rows)
+        hot = hubs(graph.rows, graph.totals["edges"])
         labels = materialize(_lowest_nearby(graph.rows, seed=len(levels), hot=hot))
         levels.append(labels)
         previous, graph = graph, save(merge_nodes(graph.rows, labels, hot).where("low <> high"), edges="count(*)")
         previous.discard()
-    if not levels:
-        return name_groups(nodes.selectExpr("node", "node AS label"))
-    labelled = nodes.join(final_labels(levels), "node", "left")
-    return name_groups(labelled.selectExpr("node", "coalesce(label, node) AS label"))
+    return final_labels(levels, most_nodes) if levels else graph.rows.selectExpr("low AS node", "low AS label")
 
 
 def _lowest_nearby(edges: DataFrame, seed: int, hot: HotKeys) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import listed, named
-from shelfmark.operators.skew import HotKeys, is_small
+from shelfmark.operators.skew import HotKeys, hot_keys
 from shelfmark.sources.scratch import materialize
 
 GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
@@ -45,8 +45,6 @@ def slice_in_order(rows: DataFrame, group: Sequence[str], order: str) -> DataFra
     The cuts come from a distributed sort, whose range boundaries are sampled. The result is
     written out, so that every reader and every retry sees the same cuts.
     """
-    if group and is_small(rows):
-        return rows.selectExpr("*", "0 AS slice_no")
     in_order = sorted_by(rows, listed([*group, order]))
     return materialize(in_order.selectExpr("*", "spark_partition_id() AS slice_no"))
 
@@ -57,10 +55,10 @@ def running_total(
     """Add ``name``: the sum of the SQL expression ``amount`` over the group's rows up to this one.
 
     Each slice is summed by itself, and then shifted by the totals of the group's earlier slices.
-    A plain window does for groups that ``hot``, or the input's size, shows to be small. An empty
-    ``group`` makes the whole table one group, which is always sliced.
+    A plain window does if no group is larger than a task's share; pass ``hot`` when that is known
+    already. An empty ``group`` makes the whole table one group, which is always sliced.
     """
-    if group and (is_small(rows) or (hot is not None and not hot.salts)):
+    if group and not (hot or hot_keys(rows, *group)).salts:
         in_group = f"(PARTITION BY {listed(group)} ORDER BY {order} {UP_TO_HERE})"
         return rows.selectExpr("*", f"sum({amount}) OVER {in_group} AS {name}")
 

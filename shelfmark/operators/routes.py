@@ -17,7 +17,6 @@ from shelfmark.operators.skew import (
     count_up_to,
     many_to_many_join,
     partners_per_task,
-    reusable,
     rows_per_task,
     salted_join,
 )
@@ -37,8 +36,8 @@ def leading_routes(
     not rank one lower for having more routes. A caller that will strike targets out passes
     every source's number of them as ``(source, spare)``, and gets that many more.
     """
-    first, second = reusable(first), reusable(second)
-    wide = reusable(_wide_middles(first, second))
+    first, second = materialize(first), materialize(second)
+    wide = materialize(_wide_middles(first, second))
     if wide.isEmpty():
         return _add_up(first, second)
 

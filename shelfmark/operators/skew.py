@@ -17,13 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed
-from shelfmark.sources.scratch import materialize
 
 # How many rows of one key a single task should take.
 ROWS_PER_TASK_SETTING = "spark.shelfmark.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
-STORED_BYTES_PER_ROW = 16
 SAMPLED_ROWS_PER_TASK = 100
 # A key outside the thousand largest holds under a thousandth of the rows, and is joined unsalted.
 MAX_HOT_KEYS = 1_000
@@ -34,23 +32,15 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def partners_per_task(spark: SparkSession) -> int:
     """A task's share of a key that is frequent on both sides of a join, where work grows quadratically."""
     return math.isqrt(rows_per_task(spark))
 
 
-def is_small(rows: DataFrame, share: int | None = None) -> bool:
-    """Whether every table behind ``rows`` is within one task's ``share`` of rows, judged by its size on disk."""
-    limit = (share or rows_per_task(rows.sparkSession)) * STORED_BYTES_PER_ROW
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return all(int(str(sources.apply(i).stats().sizeInBytes())) <= limit for i in range(sources.size()))
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows`` for several readers: written out once, unless computing them again is cheaper."""
-    return rows if is_small(rows) else materialize(rows)
-
-
 @dataclass(frozen=True)
 class HotKeys:
     """Over how many tasks to spread each hot key, by the key's hash."""
@@ -68,10 +58,14 @@ class HotKeys:
         return rows.selectExpr("*", f"int(pmod(xxhash64(*), {self._salt_count(key)})) AS {self.column}")
 
     def replicate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Repeat each row once for every salt of its key."""
+        """Repeat each row once for every salt of its key.
+
+        Spark takes the copies to be as small as ``rows``, so a hint keeps it from broadcasting them.
+        """
         if not self.salts:
             return rows
-        return rows.selectExpr("*", f"explode(sequence(0, {self._salt_count(key)} - 1)) AS {self.column}")
+        copies = rows.selectExpr("*", f"explode(sequence(0, {self._salt_count(key)} - 1)) AS {self.column}")
+        return copies.hint("merge")
 
     def _salt_count(self, key: Sequence[str]) -> str:
         hashed = f"xxhash64({listed(key)})"
@@ -80,10 +74,13 @@ class HotKeys:
         return f"if({hashed} IN ({hashes}), map({counts})[{hashed}], 1)"
 
 
-def hot_keys(rows: DataFrame, *key: str, share: int | None = None) -> HotKeys:
-    """The values of ``key`` with more rows than one task's ``share``. Small input is not scanned."""
+def hot_keys(rows: DataFrame, *key: str, share: int | None = None, at_most: int | None = None) -> HotKeys:
+    """The values of ``key`` with more rows than one task's ``share``.
+
+    A caller that has counted the rows passes ``at_most``, a bound for any one key, which may save the scan.
+    """
     share = share or rows_per_task(rows.sparkSession)
-    if is_small(rows, share):
+    if at_most is not None and at_most <= share:
         return HotKeys({})
     fraction = min(1.0, SAMPLED_ROWS_PER_TASK / share)
     sampled = rows.select(*key).sample(fraction=fraction, seed=0).selectExpr("xxhash64(*) AS key_hash")
@@ -123,7 +120,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: str, share: int) ->
         return left.join(right, on)
     tile = hot_right.join_columns(hot_left.join_columns([on]))
     left, right = (
-        other.replicate(own.scatter(rows, [on]), [on]).repartition(_shuffle_partitions(rows.sparkSession), *tile)
+        other.replicate(own.scatter(rows, [on]), [on]).repartition(shuffle_partitions(rows.sparkSession), *tile)
         for rows, own, other in ((left, hot_left, hot_right), (right, hot_right, hot_left))
     )
     return left.join(right, tile).drop(hot_left.column, hot_right.column)
@@ -134,8 +131,7 @@ def count_up_to(rows: DataFrame, upper: str, name: str) -> DataFrame:
     spark = rows.sparkSession
     run = rows_per_task(spark)
     runs = rows.where(f"{upper} > 0").selectExpr("*", f"explode(sequence(1L, {upper}, {run}L)) AS _start")
-    if not is_small(rows):
-        runs = runs.repartition(_shuffle_partitions(spark), *runs.columns)
+    runs = runs.repartition(shuffle_partitions(spark), *runs.columns)
     numbers = f"sequence(_start, least(_start + {run - 1}, {upper}))"
     return runs.selectExpr(*rows.columns, f"explode({numbers}) AS {name}")
 
@@ -148,16 +144,8 @@ def repeated_join(skewed: DataFrame, on: str) -> Iterator[Callable[[DataFrame, s
     """
     hot = hot_keys(skewed, on)
     columns = hot.join_columns([on])
-    prepared = hot.scatter(skewed, [on])
-    worth_caching = not is_small(skewed)
-    if worth_caching:
-        prepared = prepared.repartition(*columns).sortWithinPartitions(*columns).persist()
+    prepared = hot.scatter(skewed, [on]).repartition(*columns).sortWithinPartitions(*columns).persist()
     try:
         yield lambda other, how: prepared.join(hot.replicate(other, [on]), columns, how).drop(hot.column)
     finally:
-        if worth_caching:
-            prepared.unpersist()
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+        prepared.unpersist()

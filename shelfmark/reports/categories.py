@@ -15,7 +15,7 @@ from shelfmark.functions.columns import named, union_all
 from shelfmark.functions.terms import BEST_SELLERS_FIRST
 from shelfmark.operators.ranking import top_k_per_group
 from shelfmark.operators.routes import leading_routes
-from shelfmark.operators.skew import reusable, salted_join
+from shelfmark.operators.skew import salted_join
 from shelfmark.reports.common import category_sets, helpful_positive_totals
 from shelfmark.sources.scratch import materialize, save
 
@@ -145,7 +145,7 @@ def _extend(frequent_in_basket: DataFrame) -> DataFrame:
         .where("size(endings) > 1")
     )
     return (
-        reusable(families)
+        materialize(families)
         .selectExpr("*", "posexplode(endings) AS (earlier, second)")
         .selectExpr("*", "explode(slice(endings, 1, earlier)) AS first")
         .selectExpr("basket", "weight", "concat(stem, array(first, second)) AS members")

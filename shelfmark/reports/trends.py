@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.functions.terms import HELPFUL_POSITIVE
 from shelfmark.operators.ranking import UP_TO_HERE
-from shelfmark.operators.skew import reusable, salted_join
+from shelfmark.operators.skew import salted_join
 from shelfmark.reports.common import reviews_with_groups
-from shelfmark.sources.scratch import save
+from shelfmark.sources.scratch import materialize, save
 
 RATING_TOTALS = {"review_count": "count(*)", "rating_sum": "sum(rating)"}
 
@@ -117,7 +117,7 @@ def review_bursts(reviews: DataFrame, min_reviews: int = 5, prior_days: int = 30
     """
     day = ["asin", "review_date"]
     before = f"(PARTITION BY asin ORDER BY unix_date(review_date) RANGE BETWEEN {prior_days} PRECEDING AND 1 PRECEDING)"
-    bursts = reusable(
+    bursts = materialize(
         reviews.groupBy(*day)
         .agg(*named(**RATING_TOTALS))
         .selectExpr(
