@@ -37,7 +37,7 @@ def query_sql(query: Query) -> str | None:
     It is the file ``sql/<name>.sql`` beside the query. A line ``-- include <path>`` stands for
     the text of that file of the library.
     """
-    path = f"{query.__module__.split('.')[1]}/sql/{query.__name__}.sql"
+    path = "/".join([*query.__module__.split(".")[1:-1], "sql", f"{query.__name__}.sql"])
     return _read_sql(path) if resources.files("shelfmark").joinpath(path).is_file() else None
 
 
