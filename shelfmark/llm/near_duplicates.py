@@ -15,7 +15,9 @@ intersects the full sets and returns a spanning forest of the links it finds.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import named
+from shelfmark.llm.arrays import run_bounds
 from shelfmark.llm.shingles import SIGNATURE, SKETCH_LONGS, Scheme, ShingleSets, sketch_distances
 from shelfmark.llm.tasks import per_group, per_text, text_bytes, with_whole_row
 from shelfmark.operators.contraction import component_labels
@@ -34,6 +37,8 @@ THRESHOLD = 0.8
 # A longer document takes more than one place in its block, which bounds a task's memory.
 SHINGLES_PER_PLACE = 500
 
+_TWO_BLOCKS = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
+
 
 @tidy
 def group_near_duplicates(
@@ -126,7 +131,7 @@ class _Search:
         # Similar nodes mostly have the same smallest leader, so their links stay within few blocks.
         blocks = f"ceil(sum(greatest(size, {SHINGLES_PER_PLACE})) / {SHINGLES_PER_PLACE * self.tile_side})"
         anchors = materialize(nodes.groupBy("anchor").agg(*named(blocks=blocks)))
-        block = "xxhash64(anchor, pmod(xxhash64(node), blocks)) AS block"
+        block = f"xxhash64(anchor, {_one_of('blocks')}) AS block"
         return materialize(self.join(nodes, anchors, "anchor").selectExpr("* EXCEPT (anchor, blocks)", block))
 
     def _ask_leaders(self, nodes: DataFrame) -> DataFrame:
@@ -137,7 +142,7 @@ class _Search:
         close = self.join(followers, leaders, "leader").where(f"{distance} <= {self.scheme.max_distance(0.1)}")
         chosen = close.groupBy("node", "block").agg(*named(leader="min(leader)", other="min_by(leader_block, leader)"))
         both_ends = chosen.selectExpr("stack(2, node, block, other, leader, other, block) AS (node, block, partner)")
-        return both_ends.selectExpr("node", "node AS label", "block", "partner")
+        return both_ends.selectExpr("node", "node AS label", *_TWO_BLOCKS).distinct()
 
     def _ask_the_rest(self, nodes: DataFrame) -> DataFrame:
         """Requests that cover every two nodes of different components that share a bucket and have close sketches."""
@@ -159,23 +164,29 @@ class _Search:
         )
         sliced = self.join(members, materialize(buckets), "bucket").selectExpr(
             *members.columns,
-            "if(label = largest, outer_slices + pmod(xxhash64(node), inner_slices),"
-            " pmod(xxhash64(node), outer_slices)) AS slice",
+            f"if(label = largest, outer_slices + {_one_of('inner_slices')}, {_one_of('outer_slices')}) AS slice",
             "explode(sequence(0L, outer_slices + if(label = largest, 0, inner_slices) - 1)) AS other",
         )
         tiled = sliced.selectExpr("* EXCEPT (other)", "least(slice, other) AS low", "greatest(slice, other) AS high")
         compare = partial(_compare_sketches, self.scheme, self.scheme.max_distance())
-        return per_group(tiled, ["bucket", "low", "high"], compare, "node long, label long, block long, partner long")
+        lists = per_group(tiled, ["bucket", "low", "high"], compare, "low long, high long, nodes array<long>")
+        # Close nodes share many buckets, so most lists for two blocks repeat each other.
+        merged = lists.groupBy("low", "high").agg(*named(nodes="array_distinct(flatten(collect_list(nodes)))"))
+        return merged.selectExpr("low", "high", "explode(nodes) AS node").join(nodes.select("node", "label"), "node")
 
     def _confirm(self, requests: DataFrame, texts: DataFrame) -> DataFrame:
-        """Edges between labels, given requests to compare a ``node`` of a ``block`` with a ``partner`` block."""
-        pair = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
-        meetings = requests.selectExpr("node", "label", *pair).distinct().join(texts, "node")
+        """Edges between labels, given each ``node`` and ``label`` that the blocks ``low`` and ``high`` must compare."""
+        meetings = requests.join(texts, "node")
         return per_group(meetings, ["low", "high"], partial(_link_sets, self.scheme), "low long, high long")
 
 
-def _compare_sketches(scheme: Scheme, max_distance: int, tile: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """Each node of a tile, once for every block in which the tile has a possible partner for it."""
+def _one_of(parts: str) -> str:
+    """SQL that deals nodes into ranges of one hash, so that a slice of any bucket overlaps only a few blocks."""
+    return f"shiftright(shiftrightunsigned(xxhash64(node), 32) * {parts}, 32)"
+
+
+def _compare_sketches(scheme: Scheme, max_distance: int, tile: pa.RecordBatch) -> Iterator[tuple]:
+    """For every two blocks between which a tile has possible links, the nodes at the ends of those."""
     nodes, labels, blocks, sizes, slices = (
         tile[name].to_numpy() for name in ("node", "label", "block", "size", "slice")
     )
@@ -185,16 +196,21 @@ def _compare_sketches(scheme: Scheme, max_distance: int, tile: pa.RecordBatch) -
     ours, theirs = left[ours], right[theirs]
     possible = scheme.reaches(np.minimum(sizes[ours], sizes[theirs]), np.maximum(sizes[ours], sizes[theirs]))
     possible &= labels[ours] != labels[theirs]
+    if not possible.any():
+        return
     ours, theirs = ours[possible], theirs[possible]
 
     distinct_blocks, block_no = np.unique(blocks, return_inverse=True)
     wanted = np.zeros((len(tile), len(distinct_blocks)), bool)
     wanted[ours, block_no[theirs]] = wanted[theirs, block_no[ours]] = True
     rows, partners = np.nonzero(wanted)
-    return nodes[rows], labels[rows], blocks[rows], distinct_blocks[partners]
+    low, high = np.sort([block_no[rows], partners], axis=0)
+    order = np.lexsort((high, low))
+    for first, end in pairwise(run_bounds(low[order] * len(distinct_blocks) + high[order])):
+        yield distinct_blocks[low[order[first]]], distinct_blocks[high[order[first]]], nodes[rows[order[first:end]]]
 
 
-def _link_sets(scheme: Scheme, meeting: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _link_sets(scheme: Scheme, meeting: pa.RecordBatch) -> Iterable[tuple]:
     """At most one edge per text, which together connect the labels of all texts that are linked."""
     sets = ShingleSets(meeting["text"].to_pylist(), scheme.width)
     overlaps = sets.overlaps()
@@ -208,4 +224,4 @@ def _link_sets(scheme: Scheme, meeting: pa.RecordBatch) -> tuple[np.ndarray, np.
             smallest[frontier], unseen[frontier] = labels[start], False
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
     joined = smallest != labels
-    return smallest[joined], labels[joined]
+    return set(zip(smallest[joined].tolist(), labels[joined].tolist()))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from shelfmark.llm.arrays import opens_run, run_bounds
 
 # Small enough for the arrays made from a chunk to stay in the processor's caches.
 CHUNK_BYTES = 1 << 20
-OUTPUT_ROWS = 10_000
+OUTPUT_ROWS = 2_000
 
 
 class _WithCode:
@@ -67,9 +67,9 @@ def per_text(
 
 
 def per_group(
-    rows: DataFrame, key: Sequence[str], compute: Callable[[pa.RecordBatch], Sequence[np.ndarray]], schema: str
+    rows: DataFrame, key: Sequence[str], compute: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Apply ``compute``, which returns one array per column of ``schema``, to each group of rows.
+    """Apply ``compute``, which returns rows of ``schema``, to each group of rows.
 
     The ``key`` columns are non-null numbers, and the caller bounds the size of a group. Unlike
     ``applyInArrow`` this moves many groups in one batch, which matters when most have two rows.
@@ -83,19 +83,11 @@ def per_group(
             for start, end in pairwise([*starts.tolist(), len(batch)]):
                 yield [values[start] for values in keys], batch.slice(start, end - start)
 
-    def as_batch(results: list[Sequence[np.ndarray]]) -> pa.RecordBatch:
-        return pa.record_batch([np.concatenate(column) for column in zip(*results)], schema=result_schema)
-
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results, held = [], 0
-        for _, of_group in groupby(pieces(batches), key=lambda piece: piece[0]):
-            results.append(compute(pa.concat_batches([piece for _, piece in of_group])))
-            held += len(results[-1][0]) + 1
-            if held >= OUTPUT_ROWS:
-                yield as_batch(results)
-                results, held = [], 0
-        if results:
-            yield as_batch(results)
+        groups = groupby(pieces(batches), key=lambda piece: piece[0])
+        results = (row for _, of_group in groups for row in compute(pa.concat_batches([part for _, part in of_group])))
+        for some in batched(results, OUTPUT_ROWS):
+            yield pa.record_batch(list(zip(*some)), schema=result_schema)
 
     return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(apply, schema)
 
