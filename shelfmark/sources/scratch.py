@@ -76,12 +76,16 @@ def tidy[**Arguments, Result](job: Callable[Arguments, Result]) -> Callable[Argu
 
 
 def folders_read(rows: DataFrame) -> set[str]:
-    """The paths that the file scans of ``rows`` were given."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"]
-    relations = [scan.relation() for scan in scans]
+    """The paths that the file scans of ``rows`` and its subqueries were given."""
+
+    def items(sequence: Any) -> list:
+        return [sequence.apply(index) for index in range(sequence.size())]
+
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = [leaf for part in [plan, *items(plan.subqueriesAll())] for leaf in items(part.collectLeaves())]
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
     files = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
-    return {path for relation in files for path in relation.location().rootPaths().mkString("\0").split("\0")}
+    return {path.toString() for relation in files for path in items(relation.location().rootPaths())}
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **totals: str) -> dict[str, Any]:

@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from shelfmark.session import run_concurrently
 from shelfmark.sources.files import Location
 from shelfmark.sources.scratch import write_parquet
 
-# An upsert only writes the changed rows, as a patch. At this many patches the table is rewritten.
+# An upsert only writes the changed rows, as a patch. At this many patches the newer ones are folded into one.
 MAX_PATCHES = 16
 
 
@@ -48,6 +48,9 @@ class Version:
     segments: Mapping[str, list[Segment]] = field(default_factory=dict)
     note: Mapping[str, Any] = field(default_factory=dict)
 
+    def filled_segments(self, table: Table) -> list[Segment]:
+        return [segment for segment in self.segments.get(table.name, []) if segment.row_count]
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -108,28 +111,20 @@ class TableStore:
         """The segments that none of the newest ``kept_versions`` needs, including those of failed commits.
 
         The store never deletes anything. These are safe to delete while no writer is running and
-        nobody reads an older version. ``load_ledger`` reads every version that settled a batch.
+        nobody reads an older version.
         """
         if kept_versions < 1:
             raise ValueError("the newest version must be kept")
         kept = map(self._read_manifest, self._manifests.names()[-kept_versions:])
-        used = {segment.path for version in kept for segments in version.segments.values() for segment in segments}
+        paths = (segment.path for version in kept for segments in version.segments.values() for segment in segments)
+        used = {path.partition("/part=")[0] for path in paths}
         tables = Location(self.spark, f"{self.folder}/tables")
         written = (f"tables/{table}/{name}" for table in tables.names() for name in (tables / table).names())
         return [f"{self.folder}/{path}" for path in written if path not in used]
 
     def read(self, table: Table, version: Version | None = None) -> DataFrame:
         """The rows of ``table`` in ``version``, by default the newest."""
-        segments = [s for s in (version or self.current()).segments.get(table.name, []) if s.row_count]
-        rows = self._scan(table, [s for s in segments if not s.is_patch])
-        patches = [
-            self._scan(table, [segment]).selectExpr("*", f"{age} AS patch_no")
-            for age, segment in enumerate(segments)
-            if segment.is_patch
-        ]
-        if not patches:
-            return rows
-        return upsert(rows, union_all(patches), table.key, order="patch_no" if len(patches) > 1 else None)
+        return self._combine(table, (version or self.current()).filled_segments(table))
 
     def create(self, initial_rows: Mapping[Table, DataFrame]) -> Version:
         """Create those of the tables that do not exist yet. Existing ones stay as they are."""
@@ -142,20 +137,19 @@ class TableStore:
 
         Raises ``FileExistsError``, changing nothing, if another writer has moved on from ``base``.
         """
-        replace, patch = dict(changes.replace), {}
-        for table, rows in changes.upsert.items():
-            if sum(segment.is_patch for segment in base.segments.get(table.name, [])) < MAX_PATCHES:
-                patch[table] = rows
-            else:
-                replace[table] = upsert(self.read(table, base), rows, table.key)
-
+        for table in changes.upsert:
+            base = self.fold_patches(base, table)
+        written = self.write_segments({**changes.replace, **changes.upsert, **changes.append})
+        emptied = replace(base, segments={**base.segments, **{table.name: [] for table in changes.replace}})
+        added = {table: [replace(segment, is_patch=table in changes.upsert)] for table, segment in written.items()}
+        return self.publish(emptied, added, **note)
+
+    def publish(self, base: Version, added: Mapping[Table, Sequence[Segment]], **note: Any) -> Version:
+        """Make written segments visible, as the version after ``base``."""
         segments = dict(base.segments)
-        for table, written in self.write_segments({**replace, **patch, **changes.append}).items():
-            earlier = [] if table in replace else [s for s in segments.get(table.name, []) if s.row_count]
-            if written.row_count or not earlier:
-                is_patch = table in patch and bool(earlier)
-                segments[table.name] = [*earlier, Segment(written.path, written.row_count, is_patch)]
-
+        for table, written in added.items():
+            first, *rest = [s for s in [*base.filled_segments(table), *written] if s.row_count] or written[:1]
+            segments[table.name] = [replace(first, is_patch=False), *rest]
         version = Version(base.number + 1, segments, note)
         self._manifest(version.number).write_once(json.dumps(asdict(version), indent=1))
         self._newest = version
@@ -163,19 +157,59 @@ class TableStore:
 
     def write_segments(self, rows_by_table: Mapping[Table, DataFrame]) -> dict[Table, Segment]:
         """Write one new, still invisible segment per table."""
-
-        def write(table: Table) -> Segment:
-            rows = rows_by_table[table].selectExpr(*table.columns)
+        written = self._write(rows_by_table, [], row_count="count(*)")
+        return {table: Segment(path, **counts) for table, (path, counts) in written.items()}
+
+    def write_parts(self, rows_by_table: Mapping[Table, DataFrame], parts: Sequence[str]) -> dict[Table, dict]:
+        """Write, with one job per table, an invisible segment for each of the ``parts`` that occurs in ``part``."""
+        written = self._write(rows_by_table, ["part"], **{part: f"count_if(part = '{part}')" for part in parts})
+        return {
+            table: {part: Segment(f"{path}/part={part}", count) for part, count in counts.items() if count}
+            for table, (path, counts) in written.items()
+        }
+
+    def fold_patches(self, base: Version, table: Table) -> Version:
+        """``base`` with the same rows of ``table`` in fewer than ``MAX_PATCHES`` patches; nothing is published.
+
+        Older segments are rewritten only together with at least as many newer rows, so over time a
+        row is rewritten a logarithmic number of times, and a large table not for a few changes.
+        """
+        segments = base.filled_segments(table)
+        patches, rest = ([s for s in segments if s.is_patch == wanted] for wanted in (True, False))
+        if len(patches) < MAX_PATCHES:
+            return base
+        older, newer = patches[: len(patches) // 2 - 1], patches[len(patches) // 2 - 1 :]
+        while older and (len(older) >= MAX_PATCHES // 2 or older[-1].row_count <= _row_count(newer)):
+            newer.insert(0, older.pop())
+        if not older and _row_count(rest) <= _row_count(newer):
+            rest, newer = [], segments
+        folded = replace(self.write_segments({table: self._combine(table, newer)})[table], is_patch=bool(rest))
+        return replace(base, segments={**base.segments, table.name: [*rest, *older, folded]})
+
+    def _write(self, rows_by_table: Mapping[Table, DataFrame], partition_by: list[str], **totals: str) -> dict:
+        def write(table: Table) -> tuple[str, dict[str, Any]]:
+            rows = rows_by_table[table].selectExpr(*table.columns, *partition_by)
             if table.key:
                 # Sorted files let a lookup by product code skip almost all pages.
-                rows = rows.sortWithinPartitions(table.key[0])
+                rows = rows.sortWithinPartitions(*partition_by, table.key[0])
             path = f"tables/{table.name}/{uuid.uuid4().hex}"
-            return Segment(path, **write_parquet(rows, f"{self.folder}/{path}", row_count="count(*)"))
+            return path, write_parquet(rows, f"{self.folder}/{path}", partition_by, **totals)
 
         for table, rows in rows_by_table.items():
             require_columns(rows, table)
         return dict(zip(rows_by_table, run_concurrently(self.spark, write, rows_by_table)))
 
+    def _combine(self, table: Table, segments: list[Segment]) -> DataFrame:
+        rows = self._scan(table, [s for s in segments if not s.is_patch])
+        patches = [
+            self._scan(table, [segment]).selectExpr("*", f"{age} AS patch_no")
+            for age, segment in enumerate(segments)
+            if segment.is_patch
+        ]
+        if not patches:
+            return rows
+        return upsert(rows, union_all(patches), table.key, order="patch_no" if len(patches) > 1 else None)
+
     def _scan(self, table: Table, segments: list[Segment]) -> DataFrame:
         if not segments:
             return empty_table(self.spark, table)
@@ -188,3 +222,7 @@ class TableStore:
         stored = json.loads((self._manifests / name).read_text())
         segments = {table: [Segment(**s) for s in entries] for table, entries in stored["segments"].items()}
         return Version(stored["number"], segments, stored["note"])
+
+
+def _row_count(segments: Sequence[Segment]) -> int:
+    return sum(segment.row_count for segment in segments)

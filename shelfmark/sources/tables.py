@@ -47,10 +47,18 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return read_tables(spark, folder, table)[0]
 
 
-def watch_table(spark: SparkSession, inbox: str, table: Table) -> DataFrame:
-    """A stream of the rows of the Parquet files that are moved into ``inbox``, at any depth."""
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup="true", maxFileAge=ANY_FILE_AGE)
-    return reader.parquet(str(inbox))
+def stream_options(max_bytes: int | None) -> dict[str, str]:
+    """The options of a file stream that takes files of any age and depth, about ``max_bytes`` at a time."""
+    limit = {} if max_bytes is None else {"maxBytesPerTrigger": str(max_bytes)}
+    return {"recursiveFileLookup": "true", "maxFileAge": ANY_FILE_AGE, **limit}
+
+
+def watch_table(spark: SparkSession, inbox: str, table: Table, max_bytes: int | None = None) -> DataFrame:
+    """A stream of the rows of the Parquet files that are moved into ``inbox``, at any depth.
+
+    With ``max_bytes`` a backlog is worked off in micro-batches of about that size, not all at once.
+    """
+    return spark.readStream.schema(table.schema).options(**stream_options(max_bytes)).parquet(str(inbox))
 
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import inspect
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shelfmark.operators.skew import ROWS_PER_TASK_SETTING
 from shelfmark.registry import all_queries
 from shelfmark.session import build_session
 from shelfmark.sources.fragments import FRAGMENT_BYTES_SETTING
+from shelfmark.sources.scratch import CHECKPOINT_SETTING
 from tests.awkward_data import awkward_tables
-from tests.support import Result, sample_data, write_data_folder
+from tests.support import Result, physical_plan, sample_data, with_scratch_folder, write_data_folder
 
 CONCURRENT_QUERIES = 3
 
@@ -35,6 +38,9 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.ui.retainedJobs": "5000",
+            "spark.ui.retainedStages": "10000",
+            "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         }
@@ -72,18 +78,34 @@ def scenarios(spark, strained, awkward_dir, tmp_path_factory):
     }
 
 
+@pytest.fixture(scope="session")
+def written_plans():
+    """The plan of every Parquet write, by the scratch folder of the session that made it."""
+    plans, write = defaultdict(list), DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        plans[writer._spark.conf.get(CHECKPOINT_SETTING)].append(physical_plan(writer._df))
+        write(writer, *args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", recording)
+        yield plans
+
+
 @pytest.fixture(scope="session", autouse=True)
-def pending_results(request, scenarios, tmp_path_factory):
+def pending_results(request, scenarios, written_plans, tmp_path_factory):
     """Small Spark jobs mostly wait, so all that the selected tests need are run side by side."""
-    outputs = tmp_path_factory.mktemp("outputs")
+    outputs, scratch = tmp_path_factory.mktemp("outputs"), tmp_path_factory.mktemp("scratch")
     queries = all_queries()
 
     def run(name: str, scenario: str) -> Result:
-        session, data_dir = scenarios[scenario]
-        output_dir = str(outputs / f"{name}-{scenario}")
+        shared, data_dir = scenarios[scenario]
+        output_dir, scratch_dir = str(outputs / f"{name}-{scenario}"), scratch / f"{name}-{scenario}"
+        session = with_scratch_folder(shared, scratch_dir)
         writes = "output_dir" in inspect.signature(queries[name]).parameters
         frame = queries[name](session, data_dir, **({"output_dir": output_dir} if writes else {}))
-        return Result(name, frame, frame.collect(), data_dir, output_dir)
+        left_over = [f"file:{folder}" for folder in scratch_dir.glob("*")]
+        return Result(name, frame, frame.collect(), data_dir, output_dir, left_over, written_plans[str(scratch_dir)])
 
     wanted = (item.callspec.params.get("result") for item in request.session.items if hasattr(item, "callspec"))
     pool = ThreadPoolExecutor(CONCURRENT_QUERIES)

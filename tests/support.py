@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfmark.model import CATALOG_TABLES, DUMP_LINES, STAGED_TABLES, Table
+from shelfmark.sources.scratch import CHECKPOINT_SETTING
 
 ALL_TABLES = (*CATALOG_TABLES, *STAGED_TABLES, DUMP_LINES)
 
@@ -35,13 +36,15 @@ EVERY_SCENARIO = ("sample", "awkward", "strained", "empty")
 
 @dataclass(frozen=True)
 class Result:
-    """A query's collected result, with the folders it read and wrote."""
+    """A query's collected result, the folders it read and wrote, and the plan of each table that it wrote."""
 
     name: str
     frame: DataFrame
     rows: list[Row]
     data_dir: str
     output_dir: str
+    scratch_folders: list[str]
+    written_plans: list[str]
 
     def input(self, table: Table) -> list[SimpleNamespace]:
         return read_rows(self.data_dir, table)
@@ -59,6 +62,22 @@ def physical_plan(frame: DataFrame) -> str:
     return (plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan).toString()
 
 
+def with_scratch_folder(spark: SparkSession, folder: Path) -> SparkSession:
+    """A copy of the session whose intermediate tables go to a folder of their own."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(CHECKPOINT_SETTING, str(folder))
+    return session
+
+
+def rows_read(spark: SparkSession, job_groups: Iterable[str]) -> int:
+    """The rows that the jobs of these groups took from files."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = [tracker.getJobInfo(job) for group in job_groups for job in tracker.getJobIdsForGroup(group)]
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in {s for job in jobs for s in job.stageIds})
+
+
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -96,9 +115,16 @@ def read_rows(data_dir: str, table: Table) -> list[SimpleNamespace]:
 def written_rows(store_dir: str, table: Table) -> list[tuple]:
     """The rows in the files that a store's newest manifest lists for ``table``, read without Spark."""
     manifest = json.loads(max(Path(store_dir, "versions").glob("[0-9]*.json")).read_text())
-    folders = [Path(store_dir, segment["path"]) for segment in manifest["segments"].get(table.name, [])]
-    files = [file for folder in folders for file in folder.glob("part-*")]
-    return [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
+    rows, patched = [], {}
+    for segment in manifest["segments"].get(table.name, []):
+        files = Path(store_dir, segment["path"]).glob("part-*")
+        for row in (row for file in files for row in pq.ParquetFile(file).read().to_pylist()):
+            key = tuple(row[column] for column in table.key)
+            if segment["is_patch"]:
+                patched[key] = tuple(row.values())
+            else:
+                rows.append((key, tuple(row.values())))
+    return [row for key, row in rows if key not in patched] + list(patched.values())
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:

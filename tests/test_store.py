@@ -6,11 +6,12 @@ from types import SimpleNamespace
 import pytest
 
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, Table
+from shelfmark.session import run_concurrently
 from shelfmark.sources import store as store_module
-from shelfmark.sources.scratch import save, scratch_folder
+from shelfmark.sources.scratch import materialize, save, scratch_folder, tidy
 from shelfmark.sources.store import Changes, TableStore
 from shelfmark.sources.tables import create_catalog, empty_catalog, read_catalog, write_catalog
-from tests.support import assert_same_rows, frame_of, write_data_folder, write_rows
+from tests.support import assert_same_rows, frame_of, with_scratch_folder, write_data_folder, write_rows
 
 STOCK = Table("stock", "item string, amount int", key=("item",))
 LOG = Table("log", "entry string")
@@ -69,7 +70,18 @@ def test_upserts_write_only_changes_until_they_are_folded(spark, store, monkeypa
         expected[item] = amount
         sizes.append([segment.row_count for segment in version.segments["stock"]])
         assert_same_rows(store.read(STOCK).collect(), expected.items())
-    assert sizes == [[2, 1], [2, 1, 1], [3], [3, 1]]
+    assert sizes == [[2, 1], [2, 1, 1], [2, 1], [2, 1, 1]]
+
+
+def test_a_large_table_is_not_rewritten_for_small_patches(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 4)
+    stock = {str(number): 0 for number in range(100)}
+    large = store.commit(store.current(), Changes(replace={STOCK: frame_of(spark, STOCK, stock.items())}))
+    for amount, item in enumerate("1213141516"):
+        version = store.commit(store.current(), Changes(upsert={STOCK: frame_of(spark, STOCK, [(item, amount)])}))
+        stock[item] = amount
+        assert version.segments["stock"][0] == large.segments["stock"][0] and len(version.segments["stock"]) <= 5
+    assert_same_rows(store.read(STOCK).collect(), stock.items())
 
 
 def test_rows_of_the_wrong_type_are_not_written(spark, store):
@@ -107,6 +119,26 @@ def test_intermediate_tables_live_in_the_checkpoint_folder(spark):
     assert not Path(saved.path).exists()
 
 
+def test_a_tidy_job_keeps_only_what_its_result_reads(spark, tmp_path):
+    session = with_scratch_folder(spark, tmp_path)
+
+    @tidy
+    def inner():
+        return materialize(materialize(session.range(5)).where("id > 2"))
+
+    @tidy
+    def outer(fail):
+        needed, _ = run_concurrently(session, lambda _: inner(), range(2))
+        if fail:
+            raise RuntimeError("power cut")
+        return session.range(1).select(needed.selectExpr("sum(id)").scalar())
+
+    with pytest.raises(RuntimeError):
+        outer(fail=True)
+    assert not list(tmp_path.iterdir())
+    assert outer(fail=False).first()[0] == 7 and len(list(tmp_path.iterdir())) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
