@@ -2,7 +2,8 @@
 
 from shelfmark.model import Catalog
 from shelfmark.plans.dashboard import Limits, dashboard, report_on_dump, write_dashboard
-from shelfmark.plans.load import load_dump, load_ledger, load_staged
+from shelfmark.plans.load import LoadReport, load_dump, load_ledger, load_staged
+from shelfmark.plans.repair import repair_catalog
 from shelfmark.plans.salvage import salvage_dump
 from shelfmark.session import build_session
 from shelfmark.sources.store import TableStore
@@ -11,6 +12,7 @@ from shelfmark.sources.tables import empty_catalog, read_catalog, write_catalog
 __all__ = [
     "Catalog",
     "Limits",
+    "LoadReport",
     "TableStore",
     "build_session",
     "dashboard",
@@ -19,6 +21,7 @@ __all__ = [
     "load_ledger",
     "load_staged",
     "read_catalog",
+    "repair_catalog",
     "report_on_dump",
     "salvage_dump",
     "write_catalog",

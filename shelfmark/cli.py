@@ -8,24 +8,29 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import fields
+from itertools import batched, chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.model import FEATURED_ASIN
+from shelfmark.model import Table
 from shelfmark.plans import load
 from shelfmark.plans.dashboard import Limits, dashboard, report_on_dump, write_dashboard
 from shelfmark.plans.publish import publish_catalog
+from shelfmark.plans.repair import repair_catalog
 from shelfmark.plans.salvage import salvage_dump
+from shelfmark.plans.validation import RECORD_VIOLATIONS, VIOLATIONS
 from shelfmark.registry import all_queries
 from shelfmark.session import build_session
+from shelfmark.sources.scratch import tidy
 from shelfmark.sources.store import TableStore
 from shelfmark.streaming.products import live_dump_products
 
-SHOWN_ROWS = 100
+# Results are printed whole, with columns lined up within pages of this many rows.
+PAGE_ROWS = 1_000
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command. The exit status is 1 if a load refused a batch in this run."""
+    """Run one command. The exit status is 1 if a load leaves any of its input refused."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
         for name, query in all_queries().items():
@@ -34,21 +39,32 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shelfmark").setLevel(logging.INFO)
     spark = spark or build_session(dict(setting.split("=", 1) for setting in options.conf))
-    return options.run(spark, options) or 0
+    return tidy(options.run)(spark, options) or 0
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     store = TableStore(spark, options.catalog)
-    before = store.current().number
     if options.command == "load":
-        load.load_dump(options.dump, store, options.source)
-    else:
-        load.load_staged(options.staged, store, options.source)
-    settled = [version for version in load.settled_batches(store) if version.number > before]
-    for version in settled:
-        sizes = {table: sum(segment.row_count for segment in parts) for table, parts in version.segments.items()}
-        print(json.dumps({**version.note, "rows": sizes}))
-    return int(not all(version.note["accepted"] for version in settled))
+        return _tell(load.load_dump(options.dump, store, options.source, options.retry), store, RECORD_VIOLATIONS)
+    return _tell(load.load_staged(options.staged, store, options.source, options.retry), store, VIOLATIONS)
+
+
+def _tell(report: load.LoadReport, store: TableStore, violations: Table) -> int:
+    """Print what a load did, and why input stands refused; return the exit status."""
+    for version in report.tried:
+        note = {name: value for name, value in version.note.items() if name not in ("files", "stamp")}
+        print(json.dumps({**note, "rows": load.table_sizes(version)}))
+    if report.refused:
+        print(f"Refused; the catalog's table {violations.name} has the details:")
+        kind = [name for name in violations.columns if name in ("batch_no", "table_name", "rule", "subject")]
+        _show(load.reasons_for(report.refused, store, violations).groupBy(*kind).count().orderBy(*kind))
+    return int(bool(report.refused))
+
+
+def _refusals(spark: SparkSession, options: argparse.Namespace) -> None:
+    store = TableStore(spark, options.catalog)
+    for violations in filter(store.current().filled_segments, (RECORD_VIOLATIONS, VIOLATIONS)):
+        _show(store.read(violations).orderBy("source", "run_no", *violations.columns), options.rows)
 
 
 def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -60,26 +76,34 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(publish_catalog(spark, options.data, options.catalog))
 
 
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    changes = repair_catalog(spark, options.data, options.catalog)
+    _show(changes.groupBy("table_name", "action").count().orderBy("table_name", "action"))
+
+
 def _unused(spark: SparkSession, options: argparse.Namespace) -> None:
     for folder in TableStore(spark, options.catalog).unused_folders(options.keep):
         print(folder)
 
 
-def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> int:
     limits = Limits(**{limit.name: getattr(options, f"top_{limit.name}") for limit in fields(Limits)})
+    status = 0
     if options.command == "report-on-dump":
-        reports = report_on_dump(spark, options.dump, options.catalog, options.reports, options.asin, limits)
+        loaded, reports = report_on_dump(spark, options.dump, options.catalog, options.reports, options.asin, limits)
+        status = _tell(loaded, TableStore(spark, options.catalog), RECORD_VIOLATIONS)
     elif options.reports:
         reports = write_dashboard(spark, options.catalog, options.reports, options.asin, limits)
     else:
         reports = dashboard(spark, options.catalog, options.asin, limits)
     for name, report in reports.items():
         print(name)
-        _show(report)
+        _show(report, options.rows)
+    return status
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    live = live_dump_products(spark, options.inbox, options.output)
+    live = live_dump_products(spark, options.inbox, options.output, options.max_bytes)
     if options.once:
         live.catch_up()
     else:
@@ -91,18 +115,26 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
     offered = {name: getattr(options, name) for name in ("asin", "output_dir", "staged_dir")}
     given = {name: value for name, value in offered.items() if value is not None}
-    unused = given.keys() - inspect.signature(query).parameters.keys()
-    if unused:
+    parameters = inspect.signature(query).parameters.keys()
+    if unused := given.keys() - parameters:
         raise SystemExit(f"{options.name} takes no {', '.join(sorted(unused))}")
+    if "asin" in parameters - given.keys():
+        raise SystemExit(f"{options.name} needs --asin")
     result = query(spark, options.data, **given)
     if options.result:
         result.write.parquet(options.result)
     else:
-        _show(result)
+        _show(result, options.rows)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _show(rows: DataFrame, limit: int | None = None) -> None:
+    """Print all rows, or the first ``limit``. The driver holds one partition at a time."""
+    texts = (rows if limit is None else rows.limit(limit)).select([rows[name].cast("string") for name in rows.columns])
+    for page in batched(chain([rows.columns], texts.fillna("NULL").toLocalIterator()), PAGE_ROWS):
+        widths = [max(map(len, column)) for column in zip(*page)]
+        for line in page:
+            print(" | ".join(map(str.ljust, line, widths)).rstrip())
+    print()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -122,8 +154,11 @@ def _parser() -> argparse.ArgumentParser:
         command("load-staged", _load, "load staged tables, each batch all or nothing", "staged", "catalog"),
     ):
         loading.add_argument("--source", help="the name under which batches are remembered; by default the path")
+        loading.add_argument("--retry", action="store_true", help="try refused batches again even if unchanged")
+    refusals = command("refusals", _refusals, "list every reason for which a batch was ever refused", "catalog")
     command("salvage", _salvage, "build a catalog from the usable records of a dump", "dump", "catalog")
     command("publish", _publish, "store seven tables as one catalog version", "data", "catalog")
+    command("repair", _repair, "store seven tables with their references mended", "data", "catalog")
     unused = command("unused", _unused, "list the folders that only old versions need", "catalog")
     unused.add_argument("--keep", type=int, default=2, metavar="N", help="how many versions must stay readable")
 
@@ -131,12 +166,13 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--reports", help="also write each report to a new folder under this one")
     both = command("report-on-dump", _dashboard, "load, then write the reports", "dump", "catalog", "reports")
     for reporting in (report, both):
-        reporting.add_argument("--asin", default=FEATURED_ASIN, help="the product to report on")
+        reporting.add_argument("--asin", required=True, help="the product to report on")
         for limit in fields(Limits):
             reporting.add_argument(f"--top-{limit.name}", type=int, default=limit.default, metavar="N")
 
     watch = command("watch", _watch, "keep a products table current as dump files arrive", "inbox", "output")
     watch.add_argument("--once", action="store_true", help="take in what has arrived, then stop")
+    watch.add_argument("--max-bytes", type=int, metavar="N", help="take plain files in about this many bytes at a time")
 
     command("list", None, "list the queries")
     query = command("query", _query, "run one query on a data folder")
@@ -146,4 +182,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--output-dir", help="where a query that writes tables puts them")
     query.add_argument("--staged-dir", help="where a merge finds the staged tables")
     query.add_argument("--result", help="write the result to this new folder instead of showing it")
+    for showing in (refusals, report, both, query):
+        showing.add_argument("--rows", type=int, metavar="N", help="show only the first N rows of each result")
     return parser

@@ -1,7 +1,8 @@
 """The catalog rows in a parsed dump, unchecked: faulty and repeated records give rows like any other.
 
-Rows keep the ``batch_no`` of their record. Those that a later row can supersede also have
-``seq``, their place in the dump. Numbering comes from array positions, so it needs no shuffle.
+Rows keep the ``batch_no`` of their record, and any other of its columns that the caller names as
+``kept``. Those that a later row can supersede also have ``seq``, their place in the dump.
+Numbering comes from array positions, so it needs no shuffle.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from shelfmark.ingest.records import DUMP_ORDER
 from shelfmark.model import PRODUCTS
 
 
-def extract_products(parsed: DataFrame) -> DataFrame:
+def extract_products(parsed: DataFrame, *kept: str) -> DataFrame:
     """One product per record. A discontinued one has no title, rank or group."""
-    return parsed.where("opens").selectExpr(*PRODUCTS.columns, "batch_no", f"{DUMP_ORDER} AS seq")
+    return parsed.where("opens").selectExpr(*PRODUCTS.columns, "batch_no", f"{DUMP_ORDER} AS seq", *kept)
 
 
 def extract_groups(products: DataFrame) -> DataFrame:
@@ -23,17 +24,17 @@ def extract_groups(products: DataFrame) -> DataFrame:
     return products.where("group_name IS NOT NULL").groupBy("group_name").agg(*named(record_count="count(*)"))
 
 
-def extract_similar(parsed: DataFrame) -> DataFrame:
+def extract_similar(parsed: DataFrame, *kept: str) -> DataFrame:
     """One directed link per listed target. No reverse link is added."""
-    return parsed.where("opens").selectExpr("asin", "explode(similar_asins) AS similar_asin", "batch_no")
+    return parsed.where("opens").selectExpr("asin", "explode(similar_asins) AS similar_asin", "batch_no", *kept)
 
 
-def extract_paths(parsed: DataFrame) -> DataFrame:
+def extract_paths(parsed: DataFrame, *kept: str) -> DataFrame:
     """One path per path line, numbered from 0 within its record, with its ``node_count``."""
-    return _numbered_paths(parsed).selectExpr("asin", "path_no", "size(nodes) AS node_count", "batch_no")
+    return _numbered_paths(parsed).selectExpr("asin", "path_no", "size(nodes) AS node_count", "batch_no", *kept)
 
 
-def extract_path_nodes(parsed: DataFrame) -> DataFrame:
+def extract_path_nodes(parsed: DataFrame, *kept: str) -> DataFrame:
     """One row per node of each path line, with its ``depth`` from 1 and its ``category_name``."""
     nodes = _numbered_paths(parsed).selectExpr("*", "posexplode(nodes) AS (level, node)")
     return nodes.selectExpr(
@@ -44,6 +45,7 @@ def extract_path_nodes(parsed: DataFrame) -> DataFrame:
         "node.category_name",
         "batch_no",
         f"struct({DUMP_ORDER} AS fragment, path_no, level) AS seq",
+        *kept,
     )
 
 
@@ -53,7 +55,7 @@ def extract_categories(path_nodes: DataFrame) -> DataFrame:
     return identified.agg(*named(category_name="nullif(max_by(category_name, seq), '')"))
 
 
-def extract_reviews(parsed: DataFrame) -> DataFrame:
+def extract_reviews(parsed: DataFrame, *kept: str) -> DataFrame:
     """One review per review line, numbered from 0 within its record, so that identical lines all survive."""
     return parsed.selectExpr("*", "posexplode(reviews) AS (place, review)").selectExpr(
         "asin",
@@ -64,6 +66,7 @@ def extract_reviews(parsed: DataFrame) -> DataFrame:
         "review.votes",
         "review.helpful",
         "batch_no",
+        *kept,
     )
 
 

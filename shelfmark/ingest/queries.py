@@ -14,67 +14,80 @@ from shelfmark.ingest.records import nest_records, parse_records
 from shelfmark.ingest.restore import restore_dump
 from shelfmark.model import CATEGORY_PATH_NODES, DUMP_LINES, PRODUCTS, REVIEWS
 from shelfmark.sources.dump_files import archived_fragments, dump_file_names, read_dump
+from shelfmark.sources.scratch import tidy
 from shelfmark.sources.tables import read_table, read_tables
 
 
+@tidy
 def dump_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dump file's records, checked against its banner."""
     folder = restore_dump(spark, data_dir)
     return inspection.file_summary(read_dump(spark, folder), dump_file_names(spark, folder))
 
 
+@tidy
 def dump_parsed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record as one typed row, with its links, paths and reviews nested in it."""
     return nest_records(_parse_files(spark, data_dir))
 
 
+@tidy
 def dump_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every malformed record, and what is wrong with it."""
     return inspection.record_faults(_parse_files(spark, data_dir))
 
 
+@tidy
 def dump_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product row of every record."""
     parsed = _parse_lines(spark, data_dir, "ASIN", "title", "group", "salesrank")
     return extract.extract_products(parsed).selectExpr(*PRODUCTS.columns)
 
 
+@tidy
 def dump_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product groups that the dump names, and how often."""
     return extract.extract_groups(extract.extract_products(_parse_lines(spark, data_dir, "group")))
 
 
+@tidy
 def dump_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's similar-product links."""
     return extract.extract_similar(_parse_lines(spark, data_dir, "ASIN", "similar")).drop("batch_no")
 
 
+@tidy
 def dump_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's category paths, numbered per record."""
     return extract.extract_paths(_parse_lines(spark, data_dir, "ASIN", "path")).drop("batch_no")
 
 
+@tidy
 def dump_path_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes of the dump's category paths."""
     nodes = extract.extract_path_nodes(_parse_lines(spark, data_dir, "ASIN", "path"))
     return nodes.selectExpr(*CATEGORY_PATH_NODES.columns)
 
 
+@tidy
 def dump_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's category dictionary; the last name of an id wins."""
     return extract.extract_categories(extract.extract_path_nodes(_parse_lines(spark, data_dir, "path")))
 
 
+@tidy
 def dump_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump's review lines, typed and numbered."""
     return extract.extract_reviews(_parse_lines(spark, data_dir, "ASIN", "review")).drop("batch_no")
 
 
+@tidy
 def dump_review_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per group, the share of the declared reviews that the dump holds."""
     return inspection.review_coverage(_parse_lines(spark, data_dir, "group", "reviews", "review"))
 
 
+@tidy
 def dump_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the dump would change in the stored catalog, product by product."""
     parsed = _parse_lines(spark, data_dir, *LINE_STARTS)
@@ -82,9 +95,9 @@ def dump_catalog_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parse_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_records(read_dump(spark, restore_dump(spark, data_dir))).fragments
+    return parse_records(read_dump(spark, restore_dump(spark, data_dir)))
 
 
 def _parse_lines(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     needed = read_table(spark, data_dir, DUMP_LINES).where(is_one_of("line", kinds))
-    return parse_records(archived_fragments(needed)).fragments
+    return parse_records(archived_fragments(needed), kinds=kinds)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from shelfmark.functions import dump_syntax
 from shelfmark.functions.columns import listed, named
-from shelfmark.functions.dump_syntax import LABELS, number, tokens
-from shelfmark.ingest.stitch import Stitched, stitch
+from shelfmark.functions.dump_syntax import LABELS, LINE_STARTS, number, tokens
+from shelfmark.ingest.stitch import stitch
 from shelfmark.model import Table
 from shelfmark.operators.constraints import too_long
 
@@ -45,8 +45,18 @@ _FAULTS = {
     "review_count": f"NOT review_count <=> if(reviews_text IS NULL, 0, {number('downloaded_text', 'bigint')})",
 }
 
+# The columns that each kind of line fills, and what a column of each type holds without any such line.
+_FILLED_BY = {
+    "path": ("paths", "path_count", "paths_before", "has_looping_path"),
+    "review": ("reviews", "review_count", "reviews_before", "has_bad_date"),
+    **{label: (f"{label.lower()}_text",) for label in LABELS},
+}
+_BLANKS = {"bigint": "0", "boolean": "false", "string": "NULL"}
+
 
-def parse_records(fragments: DataFrame, by_batch: bool = False, keep_text: bool = False) -> Stitched:
+def parse_records(
+    fragments: DataFrame, by_batch: bool = False, keep_text: bool = False, kinds: Collection[str] = tuple(LINE_STARTS)
+) -> DataFrame:
     """Parse what ``shelfmark.sources.dump_files`` reads. Faulty and repeated records are kept.
 
     The result has a row per fragment of a record; ``opens`` marks the first, so that filter gives
@@ -57,6 +67,9 @@ def parse_records(fragments: DataFrame, by_batch: bool = False, keep_text: bool
     ``declared_reviews`` (the total that the source claims), ``review_count`` (the lines present),
     its ``faults``, whether a value is ``too_long`` for the catalog, and whether it ``repeats_key``
     within itself. A missing or unreadable value is null.
+
+    A caller whose fragments hold only some ``kinds`` of line names them. The columns of the other
+    kinds are then neither computed nor written to the intermediate table.
     """
     raw_text = ["raw_text"] if keep_text else []
     place = [column for column in fragments.columns if column != "text"]
@@ -79,17 +92,18 @@ def parse_records(fragments: DataFrame, by_batch: bool = False, keep_text: bool
             *(f"{condition} AS {flaw}" for flaw, condition in _ENTRY_FLAWS.items()),
         )
     )
-    stitched = stitch(
-        measured,
-        merge={
-            **dict.fromkeys(_HEADER_TEXTS, "first"),
-            **dict.fromkeys(["path_count", "review_count"], "sum"),
-            **dict.fromkeys(_ENTRY_FLAWS, "max"),
-        },
-        offsets={"fragment_no": "1", "paths_before": "path_count", "reviews_before": "review_count"},
-        by_batch=by_batch,
-    )
-    return replace(stitched, fragments=_with_typed_header(stitched.fragments.where("id_text IS NOT NULL")))
+    merge = {
+        **dict.fromkeys(_HEADER_TEXTS, "first"),
+        **dict.fromkeys(["path_count", "review_count"], "sum"),
+        **dict.fromkeys(_ENTRY_FLAWS, "max"),
+    }
+    offsets = {"fragment_no": "1", "paths_before": "path_count", "reviews_before": "review_count"}
+    types = dict(measured.dtypes) | dict.fromkeys(offsets, "bigint")
+    unused = {name: types[name] for kind, names in _FILLED_BY.items() if kind not in kinds for name in names}
+    merge, offsets = ({name: rules[name] for name in rules if name not in unused} for rules in (merge, offsets))
+    stitched = stitch(measured.drop(*unused), merge, offsets, by_batch).where("id_text IS NOT NULL")
+    blanks = (f"CAST({_BLANKS.get(sql_type, 'array()')} AS {sql_type}) AS {name}" for name, sql_type in unused.items())
+    return _with_typed_header(stitched.selectExpr("*", *blanks))
 
 
 def nest_records(parsed: DataFrame) -> DataFrame:

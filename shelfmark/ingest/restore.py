@@ -9,7 +9,7 @@ from shelfmark.functions.dump_syntax import RECORD_START
 from shelfmark.model import DUMP_LINES
 from shelfmark.operators.ranking import BEFORE_HERE, UP_TO_HERE
 from shelfmark.sources.dump_files import SPLIT_SUFFIX, in_blocks
-from shelfmark.sources.scratch import scratch_folder
+from shelfmark.sources.scratch import temporary_folder
 from shelfmark.sources.tables import read_table
 
 
@@ -29,8 +29,8 @@ def write_dump(dump_lines: DataFrame, folder: str) -> None:
 
 
 def restore_dump(spark: SparkSession, data_dir: str) -> str:
-    """Write a data folder's ``dump_lines`` as text files to a new scratch folder, and return its path."""
-    folder = scratch_folder(spark, "dump")
+    """Write a data folder's ``dump_lines`` as text files to a temporary folder, and return its path."""
+    folder = temporary_folder(spark, "dump")
     write_dump(read_table(spark, data_dir, DUMP_LINES), folder)
     return folder
 

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named
 from shelfmark.operators.ranking import BEFORE_HERE, UP_TO_HERE, WHOLE_GROUP
-from shelfmark.sources.scratch import Saved, save
+from shelfmark.sources.scratch import save
 
 FRAGMENT_KEY = ["file_name", "block", "part_no"]
 
@@ -17,17 +16,9 @@ FRAGMENT_KEY = ["file_name", "block", "part_no"]
 MAX_BROADCAST_BLOCKS = 2_000_000
 
 
-@dataclass(frozen=True)
-class Stitched:
-    """The ``fragments`` of a dump, and the intermediate ``table`` they are read from."""
-
-    fragments: DataFrame
-    table: Saved
-
-
 def stitch(
     measured: DataFrame, merge: Mapping[str, str], offsets: Mapping[str, str], by_batch: bool = False
-) -> Stitched:
+) -> DataFrame:
     """Turn figures ``measured`` on each fragment into those of its record.
 
     Every fragment gets its record's ``record_no`` and ``batch_no``. Records count from 0 within
@@ -49,13 +40,12 @@ def stitch(
     starts = fragments.where(is_mended).groupBy("file_name", "block").agg(*named(start="max(record_no - opened)"))
     if table.totals["blocks"] <= MAX_BROADCAST_BLOCKS:
         starts = starts.hint("broadcast")
-    numbered = (
+    return (
         fragments.where(f"whole OR {is_mended}")
         # As an outer join to distinct keys, this is dropped from any query that needs no record number.
         .join(starts, ["file_name", "block"], "left")
         .selectExpr(*measured.columns, *offsets, "start + opened AS record_no")
     )
-    return Stitched(numbered, table)
 
 
 def _mend(partial: DataFrame, merge: Mapping[str, str], offsets: Mapping[str, str]) -> DataFrame:

@@ -16,7 +16,7 @@ MAX_LENGTH = {
     "title": 500,
 }
 
-# The product that single-product reports describe when the caller names none.
+# The shop's featured product, which the ``queries`` modules describe unless they are given another.
 FEATURED_ASIN = "0412730953"
 
 

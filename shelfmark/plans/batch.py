@@ -1,4 +1,4 @@
-"""What a batch of incoming rows does to the catalog.
+"""What batches of incoming rows do to the catalog.
 
 Within a batch, the last row of a product adds or overwrites it, nulls included. New groups and
 categories are added and stored ones stay. Links, reviews, paths and nodes are appended, and an
@@ -7,12 +7,16 @@ unknown link target becomes a code-only placeholder product.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shelfmark.functions.columns import named, union_all
 from shelfmark.ingest import extract
+from shelfmark.ingest.records import RECORD_KEY
 from shelfmark.model import (
+    CATALOG_TABLES,
     CATEGORIES,
     CATEGORY_PATH_NODES,
     CATEGORY_PATHS,
@@ -23,8 +27,7 @@ from shelfmark.model import (
     Catalog,
     Table,
 )
-from shelfmark.operators.merge import add_placeholders, append, upsert
-from shelfmark.sources.store import Changes
+from shelfmark.operators.merge import append, latest_per_key, matching_rows, upsert
 
 APPEND_ONLY_TABLES = (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS, CATEGORY_PATH_NODES)
 
@@ -45,11 +48,11 @@ class Incoming:
     @classmethod
     def from_dump(cls, parsed: DataFrame) -> Incoming:
         return cls(
-            extract.extract_products(parsed),
-            extract.extract_similar(parsed),
-            extract.extract_reviews(parsed),
-            extract.extract_paths(parsed),
-            extract.extract_path_nodes(parsed),
+            extract.extract_products(parsed, *RECORD_KEY),
+            extract.extract_similar(parsed, *RECORD_KEY),
+            extract.extract_reviews(parsed, *RECORD_KEY),
+            extract.extract_paths(parsed, *RECORD_KEY),
+            extract.extract_path_nodes(parsed, *RECORD_KEY),
         )
 
     @classmethod
@@ -59,8 +62,11 @@ class Incoming:
     def __getitem__(self, table: Table) -> DataFrame:
         return getattr(self, table.name)
 
-    def batch(self, batch_no: int) -> Incoming:
-        return Incoming(*(rows.where(f"batch_no = {batch_no}") for rows in vars(self).values()))
+    def only(self, batches: Collection[int]) -> Incoming:
+        return Incoming(*(rows.where(rows.batch_no.isin(list(batches))) for rows in vars(self).values()))
+
+    def as_one_batch(self) -> Incoming:
+        return Incoming(*(rows.selectExpr("* EXCEPT (batch_no)", "0 AS batch_no") for rows in vars(self).values()))
 
 
 def staged_paths(staged_nodes: DataFrame) -> DataFrame:
@@ -68,22 +74,43 @@ def staged_paths(staged_nodes: DataFrame) -> DataFrame:
     return staged_nodes.select("batch_no", *CATEGORY_PATHS.key).distinct()
 
 
-def batch_changes(catalog: Catalog, batch: Incoming) -> Changes:
-    """The writes that take ``batch`` in. Only ``products`` is rewritten; the others just grow."""
-    with_placeholders = add_placeholders(catalog.products, batch.similar_products)
-    groups = extract.extract_groups(batch.products)
-    categories = extract.extract_categories(batch.category_path_nodes)
-    return Changes(
-        replace={PRODUCTS: upsert(with_placeholders, batch.products, PRODUCTS.key, order="seq")},
-        append={
-            PRODUCT_GROUPS: groups.join(catalog.product_groups, "group_name", "left_anti"),
-            CATEGORIES: categories.join(catalog.categories, "category_id", "left_anti"),
-            **{table: batch[table] for table in APPEND_ONLY_TABLES},
-        },
-    )
-
+def rows_to_write(catalog: Catalog, accepted: Incoming) -> dict[Table, DataFrame]:
+    """What the batches add to each table, taken in ascending order; every row has its ``batch_no``.
 
-def apply_changes(catalog: Catalog, changes: Changes) -> Catalog:
-    """The catalog that committing ``batch_changes`` would give, without writing anything."""
-    grown = {table.name: append(catalog[table], rows) for table, rows in changes.append.items()}
-    return replace(catalog, **grown, **{table.name: rows for table, rows in changes.replace.items()})
+    A product row also says whether it ``overwrites`` one that is there by then. Nothing else of
+    the catalog is written again, and the stored tables are scanned but not shuffled for a small load.
+    """
+    groups = accepted.products.where("group_name IS NOT NULL").groupBy("group_name")
+    categories = accepted.category_path_nodes.where("category_id IS NOT NULL").groupBy("category_id")
+    first_batch = named(batch_no="min(batch_no)")
+    last_name_in_it = named(category_name="nullif(max_by(category_name, struct(-bigint(batch_no), seq)), '')")
+    return {
+        PRODUCT_GROUPS: groups.agg(*first_batch).join(catalog.product_groups, "group_name", "left_anti"),
+        PRODUCTS: _product_rows(catalog.products, accepted),
+        CATEGORIES: categories.agg(*first_batch, *last_name_in_it).join(catalog.categories, "category_id", "left_anti"),
+        **{table: accepted[table] for table in APPEND_ONLY_TABLES},
+    }
+
+
+def with_batch(catalog: Catalog, incoming: Incoming) -> Catalog:
+    """The catalog after taking ``incoming`` in as one batch, unchecked and without writing anything."""
+    rows = rows_to_write(catalog, incoming.as_one_batch())
+    grown = {table.name: append(catalog[table], rows[table]) for table in CATALOG_TABLES}
+    return Catalog(**grown | {PRODUCTS.name: upsert(catalog.products, rows[PRODUCTS], PRODUCTS.key)})
+
+
+def _product_rows(stored: DataFrame, accepted: Incoming) -> DataFrame:
+    targets = accepted.similar_products.where("similar_asin IS NOT NULL")
+    mentions = union_all(
+        [
+            accepted.products.selectExpr(*PRODUCTS.columns, "batch_no", "seq", "true AS listed"),
+            targets.selectExpr("similar_asin AS asin", "batch_no", "false AS listed"),
+        ]
+    )
+    known = matching_rows(stored.selectExpr("asin", "true AS known"), mentions, ["asin"])
+    return (
+        latest_per_key(mentions, ["asin", "batch_no"], "struct(listed, seq)")
+        .join(known, "asin", "left")
+        .selectExpr("*", "known IS NOT NULL OR batch_no > min(batch_no) OVER (PARTITION BY asin) AS overwrites")
+        .where("listed OR NOT overwrites")
+    )

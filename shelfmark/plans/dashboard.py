@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -10,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.functions.columns import union_all
 from shelfmark.model import CATEGORIES, CATEGORY_PATH_NODES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.operators.ranking import number_rows
-from shelfmark.plans.load import load_dump
+from shelfmark.plans.load import LoadReport, load_dump
 from shelfmark.reports import core
+from shelfmark.reports.common import helpful_positive_totals
 from shelfmark.session import run_concurrently
+from shelfmark.sources.files import Location
+from shelfmark.sources.scratch import materialize, tidy
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_tables
 
@@ -33,37 +37,47 @@ def dashboard(spark: SparkSession, catalog_dir: str, asin: str, limits: Limits =
     products, links, reviews, categories, nodes = read_tables(
         spark, catalog_dir, PRODUCTS, SIMILAR_PRODUCTS, REVIEWS, CATEGORIES, CATEGORY_PATH_NODES, verify=True
     )
+    totals = materialize(helpful_positive_totals(reviews))
     return {
         "product_lookup": core.product_lookup(products, asin),
         "most_helpful_reviews": core.most_helpful_reviews(products, reviews, asin, limits.reviews),
         "better_selling_similar": core.better_selling_similar(products, links, asin),
         "daily_rating": core.daily_rating(reviews, asin),
         "top_sellers_by_group": core.top_sellers_by_group(products, limits.sellers),
-        "top_rated_products": core.top_rated_products(products, reviews, limits.products),
-        "top_rated_categories": core.top_rated_categories(categories, nodes, reviews, limits.categories),
+        "top_rated_products": core.top_rated_products(products, reviews, limits.products, totals),
+        "top_rated_categories": core.top_rated_categories(categories, nodes, reviews, limits.categories, totals),
         "top_reviewers_by_group": core.top_reviewers_by_group(products, reviews, limits.customers),
     }
 
 
+@tidy
 def write_dashboard(
     spark: SparkSession, catalog_dir: str, report_dir: str, asin: str, limits: Limits = Limits()
 ) -> dict[str, DataFrame]:
-    """Write each report to its own new folder under ``report_dir``, and return them as written."""
+    """Write each report to its own folder under ``report_dir``, and return them as written.
+
+    A report appears only when it is complete. One from an earlier run is kept under ``_earlier``.
+    """
     reports = dashboard(spark, catalog_dir, asin, limits)
+    folder, run = Location(spark, report_dir), uuid.uuid4().hex
 
     def write(name: str) -> DataFrame:
-        reports[name].write.parquet(f"{report_dir}/{name}")
-        return spark.read.schema(reports[name].schema).parquet(f"{report_dir}/{name}")
+        draft, report = folder / f"_{name}-{run}", folder / name
+        reports[name].write.parquet(str(draft))
+        if report.exists():
+            report.move_to(folder / "_earlier" / run / name)
+        draft.move_to(report)
+        return spark.read.schema(reports[name].schema).parquet(str(report))
 
     return dict(zip(reports, run_concurrently(spark, write, reports)))
 
 
 def report_on_dump(
     spark: SparkSession, dump_path: str, catalog_dir: str, report_dir: str, asin: str, limits: Limits = Limits()
-) -> dict[str, DataFrame]:
+) -> tuple[LoadReport, dict[str, DataFrame]]:
     """The whole application: create the tables, load a text dump, and report on what was written."""
-    load_dump(dump_path, TableStore(spark, catalog_dir))
-    return write_dashboard(spark, catalog_dir, report_dir, asin, limits)
+    loaded = load_dump(dump_path, TableStore(spark, catalog_dir))
+    return loaded, write_dashboard(spark, catalog_dir, report_dir, asin, limits)
 
 
 def dashboard_lines(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,13 +5,14 @@ Run it against a new kind of storage before trusting that storage with a catalog
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from contextlib import suppress
-from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.model import Table
 from shelfmark.plans.load import load_dump, settled_batches
-from shelfmark.sources.store import Changes, TableStore, Version
+from shelfmark.sources.store import TableStore
 
 
 class LoadInterrupted(RuntimeError):
@@ -25,18 +26,19 @@ class InterruptedStore(TableStore):
         super().__init__(spark, folder)
         self._survived_batches = survived_batches
 
-    def commit(self, base: Version, changes: Changes, **note: Any) -> Version:
-        if "batch_no" in note and len(settled_batches(self)) >= self._survived_batches:
-            writes = list({**changes.replace, **changes.append}.items())
-            self.write_segments(dict(writes[: (len(writes) + 1) // 2]))
-            raise LoadInterrupted(f"stopped in batch {note['batch_no']}")
-        return super().commit(base, changes, **note)
+    def write_parts(self, rows_by_table: Mapping[Table, DataFrame], parts: Sequence[str]) -> dict[Table, dict]:
+        if len(settled_batches(self)) >= self._survived_batches:
+            writes = list(rows_by_table.items())
+            super().write_parts(dict(writes[: (len(writes) + 1) // 2]), parts)
+            raise LoadInterrupted(f"stopped after {self._survived_batches} batches")
+        return super().write_parts(rows_by_table, parts)
 
 
 def rehearse_restart(spark: SparkSession, dump_path: str, catalog_dir: str, survived_batches: int = 2) -> TableStore:
     """Load a dump in three runs: one that is broken off, one that finishes, and one with nothing to do."""
     with suppress(LoadInterrupted):
-        load_dump(dump_path, InterruptedStore(spark, catalog_dir, survived_batches))
+        failing = InterruptedStore(spark, catalog_dir, survived_batches)
+        load_dump(dump_path, failing, batches_per_pass=max(survived_batches, 1))
     store = TableStore(spark, catalog_dir)
     load_dump(dump_path, store)
     finished = store.current()

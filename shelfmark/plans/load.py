@@ -1,64 +1,110 @@
-"""Load batches into a versioned catalog, each all or nothing, in a way that can be resumed.
+"""Load batches into a versioned catalog, each all or nothing, as often as new input arrives.
 
-Every batch ends in exactly one commit: either its rows in all seven tables, or its violations in
-the ``violations`` table. The commit's note is also the durable record that the batch is settled,
-so no crash can separate the two, and a rerun picks up from what is on disk.
+Every try of a batch ends in exactly one commit: either its rows in all seven tables, or the reasons
+for refusing it. The commit's note lists the files that were tried, each with a fingerprint of its
+content, so no crash can separate the two and a rerun works from what is on disk alone.
 
-Batch numbers count per *source*, which is the input's path unless the caller names it. A batch
-is settled once; corrections and late files must come under a new number.
+A run tries, per batch number, whatever is present and not yet loaded. So late files of an accepted
+batch are loaded, and a refused batch is tried again once its files have changed. A loaded file that
+changes counts as new, and is refused if it would repeat rows. Batch numbers count per *source*,
+which is the input's path unless the caller names it.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import literal_rows, named, union_all
+from shelfmark.functions.columns import listed, literal_rows, named, union_all
 from shelfmark.ingest.records import parse_records
-from shelfmark.model import CATALOG_TABLES, PRODUCTS, STAGED_TABLES, Catalog
-from shelfmark.plans.batch import Incoming, apply_changes, batch_changes
-from shelfmark.plans.validation import VIOLATIONS, Suspects
-from shelfmark.sources.dump_files import read_dump
+from shelfmark.model import CATALOG_TABLES, PRODUCTS, STAGED_TABLES, Catalog, Table
+from shelfmark.plans.batch import Incoming, rows_to_write, with_batch
+from shelfmark.plans.validation import DumpSuspects, StagedSuspects
+from shelfmark.sources.dump_files import batch_stamps, read_dump
 from shelfmark.sources.files import Location
-from shelfmark.sources.scratch import save
-from shelfmark.sources.store import Changes, TableStore, Version, empty_table
+from shelfmark.sources.scratch import tidy
+from shelfmark.sources.store import Segment, TableStore, Version
 from shelfmark.sources.tables import catalog_at, create_catalog, read_tables
 
 log = logging.getLogger(__name__)
 
+# A pass checks and writes its batches together, and then commits them one by one.
+BATCHES_PER_PASS = 16
+
 _NOTE_SCHEMA = "source string, batch_no int, accepted boolean, run_no int, record_count bigint"
 
 
-def load_dump(dump_path: str, store: TableStore, source: str | None = None) -> None:
-    """Load the batches of a text dump that the catalog has not settled yet, in ascending order."""
-    run = _Run(store, source or str(Location(store.spark, dump_path)))
-    # The text is parsed once. Each batch then reads only its own partition of the typed rows.
-    dump = parse_records(read_dump(store.spark, dump_path, skip_batches=run.settled), by_batch=True)
-    if record_counts := _count_by_batch(dump.fragments.where("opens")):
-        run.settle(Incoming.from_dump(dump.fragments), Suspects.in_dump(run.catalog, dump.fragments), record_counts)
-    dump.table.discard()
+def _entry_hashes(entries: str) -> str:
+    hashes = f"transform({entries}, (entry, place) -> shiftright(xxhash64(asin, {entries}_before + place, entry), 24))"
+    return f"aggregate({hashes}, 0L, (total, next) -> total + next)"
+
+
+# Summed over a file's fragments, this does not depend on where they were cut.
+_FRAGMENT_HASH = f"""{_entry_hashes("paths")} + {_entry_hashes("reviews")}
+    + if(opens, shiftright(xxhash64(to_json(struct({listed(PRODUCTS.columns)}, similar_asins, faults))), 24), 0)"""
+
+
+@dataclass(frozen=True)
+class LoadReport:
+    """The commits of the batches that a run ``tried``, and those, of any run, whose input still stands ``refused``."""
+
+    tried: list[Version] = field(default_factory=list)
+    refused: list[Version] = field(default_factory=list)
+
+
+@tidy
+def load_dump(
+    dump_path: str,
+    store: TableStore,
+    source: str | None = None,
+    retry: bool = False,
+    batches_per_pass: int = BATCHES_PER_PASS,
+) -> LoadReport:
+    """Load what is new in a text dump. With ``retry``, refused batches are tried again even if unchanged."""
+    run = _Run(store, source or str(Location(store.spark, dump_path)), retry, batches_per_pass)
+    stamps = batch_stamps(store.spark, dump_path)
+    untouched = run.skip_untouched(stamps)
+    if len(untouched) < len(stamps):
+        # The text is parsed once. Each pass then reads only its own partitions of the typed rows.
+        parsed = parse_records(read_dump(store.spark, dump_path, untouched), by_batch=True)
+        content = parsed.selectExpr("batch_no", "file_name", "int(opens) AS records", f"{_FRAGMENT_HASH} AS hash")
+        run.load(content, lambda catalog, chosen: DumpSuspects(catalog, parsed.where(chosen)))
+    return run.report
+
+
+@tidy
+def load_staged(
+    staged_dir: str,
+    store: TableStore,
+    source: str | None = None,
+    retry: bool = False,
+    batches_per_pass: int = BATCHES_PER_PASS,
+) -> LoadReport:
+    """Load what is new in a folder's four staged tables. Late rows should come in files of their own."""
+    run = _Run(store, source or str(Location(store.spark, staged_dir)), retry, batches_per_pass)
+    staged = [
+        rows.selectExpr("*", "_metadata.file_path AS file_name", f"{_row_hash(rows)} AS hash")
+        for rows in read_tables(store.spark, staged_dir, *STAGED_TABLES, verify=True)
+    ]
 
+    def examine(catalog: Catalog, chosen: Column) -> StagedSuspects:
+        return StagedSuspects(catalog, Incoming.from_staged(*(rows.where(chosen) for rows in staged)))
 
-def load_staged(staged_dir: str, store: TableStore, source: str | None = None) -> None:
-    """Load the batches of a folder's four staged tables that the catalog has not settled yet."""
-    run = _Run(store, source or str(Location(store.spark, staged_dir)))
-    tables = read_tables(store.spark, staged_dir, *STAGED_TABLES, verify=True)
-    staged = [rows.where(~rows.batch_no.isin(run.settled)) for rows in tables]
-    if record_counts := _count_by_batch(union_all(rows.select("batch_no") for rows in staged)):
-        incoming = Incoming.from_staged(*staged)
-        run.settle(incoming, Suspects.among_rows(run.catalog, incoming), record_counts)
+    run.load(union_all(rows.selectExpr("batch_no", "file_name", "1 AS records", "hash") for rows in staged), examine)
+    return run.report
 
 
 def load_batch(catalog: Catalog, parsed: DataFrame) -> tuple[Catalog, DataFrame]:
     """A dry run: the catalog with the ``parsed`` records added as one batch, and what forbids keeping it."""
-    merged = apply_changes(catalog, batch_changes(catalog, Incoming.from_dump(parsed)))
     as_one = parsed.selectExpr("* EXCEPT (batch_no)", "0 AS batch_no")
-    violations = Suspects.in_dump(catalog, as_one).violations(0, (), merged.products)
-    if violations is None:
-        violations = empty_table(parsed.sparkSession, VIOLATIONS)
-    return merged, violations.drop("batch_no")
+    violations = DumpSuspects(catalog, as_one).violations(refused=[0], accepted=[])
+    return with_batch(catalog, Incoming.from_dump(parsed)), violations.drop("batch_no")
 
 
 def settled_batches(store: TableStore) -> list[Version]:
@@ -66,62 +112,125 @@ def settled_batches(store: TableStore) -> list[Version]:
     return [version for version in store.history() if "batch_no" in version.note]
 
 
-def load_ledger(store: TableStore) -> DataFrame:
-    """One row per settled batch and catalog table: the batch's note, and the table's ``row_count`` after it.
+def table_sizes(version: Version) -> dict[str, int]:
+    """The rows of each catalog table, as counted when its segments were written. A load's patches add none."""
+    return {
+        table.name: sum(segment.row_count for segment in version.segments[table.name] if not segment.is_patch)
+        for table in CATALOG_TABLES
+    }
 
-    The rows are counted in the written files, each segment once however many versions share it.
-    """
+
+def load_ledger(store: TableStore) -> DataFrame:
+    """One row per try of a batch and catalog table: the try's note, and the table's ``row_count`` after it."""
     entries = [
-        {**version.note, "table_name": table.name, "segment": segment.path}
+        {**version.note, "files": None, "table_name": name, "row_count": size}
         for version in settled_batches(store)
-        for table in CATALOG_TABLES
-        for segment in version.segments[table.name]
+        for name, size in table_sizes(version).items()
     ]
-    folders = sorted({f"{store.folder}/{entry['segment']}" for entry in entries})
-    per_file = store.spark.read.schema("asin string").parquet(*folders).groupBy("_metadata.file_path").count()
-    counts = per_file.selectExpr("regexp_extract(file_path, '(tables/[^/]+/[^/]+)/[^/]+$') AS segment", "count")
+    return literal_rows(store.spark, entries, f"{_NOTE_SCHEMA}, table_name string, row_count bigint")
+
 
-    ledger = literal_rows(store.spark, entries, f"{_NOTE_SCHEMA}, table_name string, segment string")
-    per_table = ledger.join(counts, "segment", "left").groupBy(*ledger.drop("segment").columns)
-    return per_table.agg(*named(row_count="coalesce(sum(count), 0)"))
+def reasons_for(refusals: Iterable[Version], store: TableStore, violations: Table) -> DataFrame:
+    """The rows that these commits added to a table of violations."""
+    tries = ["{source}/{run_no}/{batch_no}".format(**version.note) for version in refusals]
+    chosen = F.concat_ws("/", "source", "run_no", "batch_no").isin(tries)
+    return store.read(violations).where(chosen).drop("source", "run_no")
 
 
-def _count_by_batch(records: DataFrame) -> dict[int, int]:
-    counts = dict(records.groupBy("batch_no").count().collect())
-    log.info("%d batches to settle", len(counts))
-    return counts
+def _row_hash(rows: DataFrame) -> str:
+    return f"xxhash64({listed(f'{column}, {column} IS NULL' for column in rows.columns)})"
 
 
 class _Run:
     """One attempt at loading what is left of a source."""
 
-    def __init__(self, store: TableStore, source: str) -> None:
-        earlier = [version.note for version in settled_batches(store) if version.note["source"] == source]
-        self._store = store
-        self._note = {"source": source, "run_no": 1 + max((note["run_no"] for note in earlier), default=0)}
+    def __init__(self, store: TableStore, source: str, retry: bool, batches_per_pass: int) -> None:
+        earlier = [version for version in settled_batches(store) if version.note["source"] == source]
+        self._earlier: dict[int, list[Version]] = defaultdict(list)
+        for version in earlier:
+            if version.note["accepted"] or not retry:
+                self._earlier[version.note["batch_no"]].append(version)
+        self._store, self._batches_per_pass = store, batches_per_pass
+        self._note = {"source": source, "run_no": 1 + max((version.note["run_no"] for version in earlier), default=0)}
+        self._stamps: Mapping[int, int | None] = {}
         self._version = create_catalog(store)
-        self.catalog = catalog_at(store, self._version)
-        self.settled = [note["batch_no"] for note in earlier]
-
-    def settle(self, incoming: Incoming, suspects: Suspects, record_counts: Mapping[int, int]) -> None:
-        """Accept or refuse each batch, checked against the catalog as it then stands."""
-        accepted: list[int] = []
-        for batch_no, record_count in sorted(record_counts.items()):
-            changes = batch_changes(self.catalog, incoming.batch(batch_no))
-            possible = suspects.violations(batch_no, accepted, changes.replace[PRODUCTS])
-            violations = None if possible is None else save(possible, count="count(*)")
-            is_valid = violations is None or not violations.totals["count"]
-            self._version = self._store.commit(
+        self.report = LoadReport()
+
+    def skip_untouched(self, stamps: Mapping[int, int | None]) -> list[int]:
+        """The batches whose files have the names, sizes and times that they had at the last try."""
+        self._stamps = stamps
+        last_tries = [self._earlier[batch_no][-1] for batch_no in stamps if self._earlier[batch_no]]
+        same = [last for last in last_tries if last.note["stamp"] == stamps[last.note["batch_no"]] is not None]
+        self.report.refused.extend(last for last in same if not last.note["accepted"])
+        return [last.note["batch_no"] for last in same]
+
+    def load(self, content: DataFrame, examine: Callable[[Catalog, Column], DumpSuspects | StagedSuspects]) -> None:
+        """Try all that is not loaded yet, given rows of ``batch_no``, ``file_name``, ``records`` and ``hash``."""
+        totals = named(records="sum(records)", fingerprint="sum(CAST(hash AS decimal(20)))")
+        present: dict[int, list[Row]] = defaultdict(list)
+        for file in sorted(content.groupBy("batch_no", "file_name").agg(*totals).where("records > 0").collect()):
+            present[file.batch_no].append(file)
+        pending = {batch_no: new for batch_no, files in present.items() if (new := self._to_try(batch_no, files))}
+
+        for batches in batched(pending, self._batches_per_pass):
+            loaded = [f"{n}/{file.file_name}" for n in batches for file in set(present[n]) - set(pending[n])]
+            chosen = F.col("batch_no").isin(*batches) & ~F.concat_ws("/", "batch_no", "file_name").isin(loaded)
+            self._settle({batch_no: pending[batch_no] for batch_no in batches}, examine, chosen)
+
+    def _to_try(self, batch_no: int, files: list[Row]) -> list[Row]:
+        """The batch's files that are not loaded, unless just those were refused the last time."""
+        tries = self._earlier[batch_no]
+        loaded = Counter(value for t in tries if t.note["accepted"] for value in t.note["files"].values())
+        # Fingerprints add up, so the same rows are recognised even when they are spread over other files.
+        if sum(loaded.elements()) == sum(int(file.fingerprint) for file in files):
+            return []
+        new = []
+        for file in files:
+            loaded[int(file.fingerprint)] -= 1
+            if loaded[int(file.fingerprint)] < 0:
+                new.append(file)
+        if new and tries and not tries[-1].note["accepted"]:
+            if sum(tries[-1].note["files"].values()) == sum(int(file.fingerprint) for file in new):
+                self.report.refused.append(tries[-1])
+                return []
+        return new
+
+    @tidy
+    def _settle(self, files: Mapping[int, Sequence[Row]], examine: Callable, chosen: Column) -> None:
+        """Accept or refuse each batch, checked against the catalog as the ones before it leave it."""
+        self._version = self._store.fold_patches(self._version, PRODUCTS)
+        catalog = catalog_at(self._store, self._version)
+        suspects = examine(catalog, chosen)
+        accepted = suspects.acceptable(files)
+        rows = rows_to_write(catalog, suspects.incoming.only(accepted)) if accepted else {}
+        if refused := sorted(files.keys() - set(accepted)):
+            table, reasons = suspects.reasons(refused, accepted)
+            rows[table] = reasons.withColumns({name: F.lit(value) for name, value in self._note.items()})
+
+        for batch_no, segments in self._write(rows, files).items():
+            self._version = self._store.publish(
                 self._version,
-                changes if is_valid else Changes(append={VIOLATIONS: violations.rows}),
+                segments,
                 **self._note,
                 batch_no=batch_no,
-                accepted=is_valid,
-                record_count=record_count,
+                accepted=batch_no in accepted,
+                record_count=sum(file.records for file in files[batch_no]),
+                files={file.file_name: int(file.fingerprint) for file in files[batch_no]},
+                stamp=self._stamps.get(batch_no),
             )
-            if is_valid:
-                self.catalog = catalog_at(self._store, self._version)
-                accepted.append(batch_no)
-                log.info("batch %d accepted as version %d", batch_no, self._version.number)
-            else:
-                log.info("batch %d refused with %d violations", batch_no, violations.totals["count"])
+            self.report.tried.append(self._version)
+            if batch_no in refused:
+                self.report.refused.append(self._version)
+            log.info("batch %d %s", batch_no, "refused" if batch_no in refused else "accepted")
+
+    def _write(self, rows: Mapping[Table, DataFrame], batches: Iterable[int]) -> dict[int, dict[Table, list[Segment]]]:
+        """Each batch's still invisible segments. Products that overwrite others go to a patch of their own."""
+        segments: dict[int, dict[Table, list[Segment]]] = {batch_no: defaultdict(list) for batch_no in batches}
+        parts = {f"{number}-{kind}": (number, kind == "patch") for number in segments for kind in ("new", "patch")}
+        kinds = defaultdict(lambda: "'new'", {PRODUCTS: "if(overwrites, 'patch', 'new')"})
+        parted = {table: rows[table].selectExpr("*", f"batch_no || '-' || {kinds[table]} AS part") for table in rows}
+        for table, written in self._store.write_parts(parted, list(parts)).items():
+            for part, segment in written.items():
+                batch_no, is_patch = parts[part]
+                segments[batch_no][table].append(Segment(segment.path, segment.row_count, is_patch))
+        return segments

@@ -21,15 +21,17 @@ from shelfmark.model import (
     REVIEWS,
     SIMILAR_PRODUCTS,
 )
-from shelfmark.plans import drill, load, publish, salvage
+from shelfmark.plans import drill, load, publish, repair, salvage
 from shelfmark.plans.dashboard import dashboard_lines, report_on_dump, write_dashboard
-from shelfmark.sources.scratch import scratch_folder
+from shelfmark.plans.validation import RECORD_VIOLATIONS
+from shelfmark.sources.scratch import scratch_folder, tidy
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import catalog_at, copy_tables, read_tables
 
 _TABLE_SIZES = ("batch_no", "table_name", "accepted", "row_count")
 
 
+@tidy
 def load_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the dump into an empty catalog; each table's size after each batch."""
     store = TableStore(spark, _folder(spark, output_dir, "catalog"))
@@ -37,6 +39,15 @@ def load_dump(spark: SparkSession, data_dir: str, output_dir: str | None = None)
     return load.load_ledger(store).selectExpr(*_TABLE_SIZES)
 
 
+@tidy
+def load_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the dump into an empty catalog; every record that got its batch refused, with the rules it breaks."""
+    store = TableStore(spark, _folder(spark, output_dir, "catalog"))
+    report = load.load_dump(restore_dump(spark, data_dir), store, source=f"{data_dir}/{DUMP_LINES.name}")
+    return load.reasons_for(report.refused, store, RECORD_VIOLATIONS)
+
+
+@tidy
 def load_dump_into_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the dump into a copy of the stored catalog; every final product with its row counts."""
     store = copy_tables(spark, data_dir, _folder(spark, output_dir, "catalog"), *CATALOG_TABLES)
@@ -54,6 +65,7 @@ def load_dump_into_catalog(spark: SparkSession, data_dir: str, output_dir: str |
     return products.fillna(0, list(counted))
 
 
+@tidy
 def load_dump_restart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Break the load off in its third batch and resume it; which run settled each batch."""
     store = drill.rehearse_restart(spark, restore_dump(spark, data_dir), _folder(spark, output_dir, "catalog"))
@@ -66,12 +78,14 @@ def load_dump_restart(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+@tidy
 def load_dump_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the dump's usable records and set the others aside; every record's outcome."""
     store = TableStore(spark, _folder(spark, output_dir, "catalog"))
     return salvage.salvage_dump(restore_dump(spark, data_dir), store)
 
 
+@tidy
 def load_staged_batches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the staged rows into a copy of the stored catalog; each table's size after each batch."""
     store = copy_tables(spark, data_dir, _folder(spark, output_dir, "catalog"), *CATALOG_TABLES)
@@ -79,6 +93,7 @@ def load_staged_batches(spark: SparkSession, data_dir: str, output_dir: str | No
     return load.load_ledger(store).selectExpr(*_TABLE_SIZES)
 
 
+@tidy
 def dashboard(
     spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN, output_dir: str | None = None
 ) -> DataFrame:
@@ -86,19 +101,29 @@ def dashboard(
     return dashboard_lines(write_dashboard(spark, data_dir, _folder(spark, output_dir, "reports"), asin))
 
 
+@tidy
 def dump_to_dashboard(
     spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN, output_dir: str | None = None
 ) -> DataFrame:
     """Load the dump into an empty catalog and write the eight reports on it; all their lines."""
     folders = (_folder(spark, output_dir, "catalog"), _folder(spark, output_dir, "reports"))
-    return dashboard_lines(report_on_dump(spark, restore_dump(spark, data_dir), *folders, asin))
+    _, reports = report_on_dump(spark, restore_dump(spark, data_dir), *folders, asin)
+    return dashboard_lines(reports)
 
 
+@tidy
 def publish_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the seven tables as one catalog version; a profile of every column as read back."""
     return publish.publish_catalog(spark, data_dir, _folder(spark, output_dir, "catalog"))
 
 
+@tidy
+def repair_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the catalog with all seven references mended; every row that was added or set aside."""
+    return repair.repair_catalog(spark, data_dir, _folder(spark, output_dir, "catalog"))
+
+
+@tidy
 def export_product_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one JSON document per product; the documents as read back."""
     folder = _folder(spark, output_dir, "documents")

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named
 from shelfmark.ingest.records import DUMP_ORDER, RECORD_KEY, REJECTED_RECORDS, parse_records
+from shelfmark.model import CATALOG_TABLES
 from shelfmark.operators.constraints import catalog_violations
 from shelfmark.operators.merge import latest_per_key
-from shelfmark.plans.batch import Incoming, batch_changes
+from shelfmark.plans.batch import Incoming, with_batch
 from shelfmark.sources.dump_files import read_dump
-from shelfmark.sources.scratch import materialize
+from shelfmark.sources.scratch import materialize, tidy
 from shelfmark.sources.store import Changes, TableStore
 from shelfmark.sources.tables import catalog_at, empty_catalog
 
@@ -47,6 +48,7 @@ def record_outcomes(parsed: DataFrame) -> DataFrame:
     )
 
 
+@tidy
 def salvage_dump(dump_path: str, store: TableStore) -> DataFrame:
     """Fill a new catalog from the dump's loadable records, and return every record's outcome.
 
@@ -56,15 +58,15 @@ def salvage_dump(dump_path: str, store: TableStore) -> DataFrame:
     base = store.current()
     if base.number:
         raise FileExistsError(f"{store.folder} already holds a catalog")
-    dump = parse_records(read_dump(store.spark, dump_path), keep_text=True)
-    outcomes = materialize(record_outcomes(dump.fragments))
+    parsed = parse_records(read_dump(store.spark, dump_path), keep_text=True)
+    outcomes = materialize(record_outcomes(parsed))
     rejected = materialize(outcomes.where("outcome <> 'loaded'").select(*RECORD_KEY, "outcome"))
 
-    loaded = Incoming.from_dump(dump.fragments.join(rejected, RECORD_KEY, "left_anti"))
-    changes = batch_changes(empty_catalog(store.spark), loaded)
-    tables = {**changes.replace, **changes.append, REJECTED_RECORDS: dump.fragments.join(rejected, RECORD_KEY)}
+    loaded = Incoming.from_dump(parsed.join(rejected, RECORD_KEY, "left_anti"))
+    catalog = with_batch(empty_catalog(store.spark), loaded)
+    tables = {table: catalog[table] for table in CATALOG_TABLES}
+    tables[REJECTED_RECORDS] = parsed.join(rejected, RECORD_KEY)
     version = store.commit(base, Changes(replace=tables))
-    dump.table.discard()
 
     broken = catalog_violations(catalog_at(store, version)).groupBy("table_name", "rule").count().collect()
     if broken:

@@ -1,35 +1,54 @@
 """The rules that can refuse a batch.
 
-Whether a batch is valid depends on which earlier ones got in, so batches are settled in turn. But
-the costly search is done for all of them together: it reads the large stored tables once per
-load, and leaves a short list of *suspects*. A suspect is a ``VIOLATIONS`` row with a ``doubt``
-that says what is left to find out, and a batch that has none needs no further check.
+Whether a batch is valid depends on which earlier ones got in, so batches are judged in turn. But
+the costly search is done for several together: it reads the large stored tables once, and leaves
+a short list of *suspects*. A suspect is a ``VIOLATIONS`` row with a ``doubt`` that says what is
+left to find out, and a batch that has none needs no further check.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import key_text, listed, named, union_all
 from shelfmark.ingest.records import RECORD_KEY
 from shelfmark.model import CATEGORY_PATH_NODES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS, STAGED_PATH_NODES, Catalog, Table
-from shelfmark.operators.constraints import column_violations, describe_violation, key_violations
-from shelfmark.operators.merge import matching_rows, missing_rows
+from shelfmark.operators.constraints import column_violations, describe_violation, key_violations, too_long
+from shelfmark.operators.merge import latest_per_key, matching_rows, missing_rows
 from shelfmark.operators.ranking import UP_TO_HERE
 from shelfmark.plans.batch import APPEND_ONLY_TABLES, Incoming
 from shelfmark.sources.scratch import materialize
 
-# Why batches were refused: one row per broken rule and offending key.
-VIOLATIONS = Table("violations", "batch_no int, table_name string, column_name string, rule string, key string")
+# Why staged batches were refused: one row per try, broken rule and offending key.
+VIOLATIONS = Table(
+    "violations",
+    "batch_no int, table_name string, column_name string, rule string, key string, source string, run_no int",
+)
+# Why batches of a dump were refused: one row per try, record, broken rule, and what in the record breaks it.
+RECORD_VIOLATIONS = Table(
+    "record_violations",
+    "batch_no int, file_name string, record_no bigint, asin string, rule string, subject string, occurrences bigint, "
+    "source string, run_no int",
+)
 
-# The kinds of doubt.
+# The kinds of doubt. The second and third depend on whether a batch that the key is ``also_in`` got in.
 NONE = "none"
 KEY_ALSO_IN_OTHER_BATCH = "key_also_in_other_batch"
 PRODUCT_MAY_BE_UNKNOWN = "product_may_be_unknown"
 ID_MAY_BE_SHARED = "id_may_be_shared"
 
+# The values of a parsed fragment that have a length limit. Those of the header count once, where it opens.
+_LIMITED_VALUES = {
+    **{column: f"if(opens, array({column}), NULL)" for column in ("asin", "title", "group_name")},
+    "similar_asin": "if(opens, similar_asins, NULL)",
+    "customer_id": "reviews.customer_id",
+    "category_name": "flatten(paths).category_name",
+}
+
 # Nodes bring category names with them, so they are held to the wider rules of the staged table.
 _COLUMN_RULES = {
     PRODUCTS: PRODUCTS,
@@ -40,68 +59,147 @@ _COLUMN_RULES = {
 
 
 class Suspects:
-    """Everything in any incoming batch that breaks a rule, or may by the time its turn comes."""
-
-    def __init__(self, *found: DataFrame) -> None:
-        self._rows = materialize(union_all(found))
-        # At most a few rows for each pair of batches.
-        doubts = self._rows.selectExpr("batch_no", "doubt", "explode_outer(also_in) AS other_batch")
-        self._doubts = doubts.distinct().collect()
-
-    @classmethod
-    def among_rows(cls, catalog: Catalog, incoming: Incoming) -> Suspects:
-        return cls(
-            _misfits(incoming),
-            _key_clashes(catalog, incoming),
-            _products_not_in_batch(incoming),
-            _contested_ids(catalog.products, incoming.products),
+    """Everything in some incoming batches that breaks a rule, or may by the time its turn comes."""
+
+    def __init__(self, catalog: Catalog, incoming: Incoming, *found: DataFrame) -> None:
+        self.incoming = incoming
+        self._claims = union_all([catalog.products, incoming.products]).drop("title", "sales_rank", "group_name")
+        self._rows = materialize(union_all([*found, _contested_ids(self._claims)]))
+        # At most one row per batch, kind of doubt and set of other batches.
+        self._doubts = self._rows.select("batch_no", "doubt", "also_in").distinct().collect()
+
+    def acceptable(self, batches: Iterable[int]) -> list[int]:
+        """The batches that get in when all are tried in ascending order."""
+        accepted: list[int] = []
+        for batch_no in sorted(batches):
+            if not self._is_refused(batch_no, accepted):
+                accepted.append(batch_no)
+        return accepted
+
+    def violations(self, refused: Collection[int], accepted: Collection[int]) -> DataFrame:
+        """The ``VIOLATIONS`` of the ``refused`` batches."""
+        shared_ids = [
+            key_violations(self._ids_after(batch_no, accepted), ["product_id"]).selectExpr(
+                f"{batch_no} AS batch_no", *describe_violation(PRODUCTS, ["product_id"], "repeated_key")
+            )
+            for batch_no in filter(self._may_share_ids, refused)
+        ]
+        found = union_all([self._rows.where(_is_confirmed(accepted)), *shared_ids])
+        return found.select("batch_no", "table_name", "column_name", "rule", "key")
+
+    def _is_refused(self, batch_no: int, accepted: list[int]) -> bool:
+        for batch, doubt, also_in in self._doubts:
+            other_got_in = not set(accepted).isdisjoint(also_in or ())
+            decisive = KEY_ALSO_IN_OTHER_BATCH if other_got_in else PRODUCT_MAY_BE_UNKNOWN
+            if batch == batch_no and doubt in (NONE, decisive):
+                return True
+        if not self._may_share_ids(batch_no):
+            return False
+        return not key_violations(self._ids_after(batch_no, accepted), ["product_id"]).isEmpty()
+
+    def _may_share_ids(self, batch_no: int) -> bool:
+        return any(doubt == ID_MAY_BE_SHARED and batch in (batch_no, None) for batch, doubt, _ in self._doubts)
+
+    def _ids_after(self, batch_no: int, accepted: Collection[int]) -> DataFrame:
+        """The row that each product with a claim to a contested id would have after this batch."""
+        applied = [batch_no, *(other for other in accepted if other < batch_no)]
+        claims = self._rival_claims.where(f"batch_no IS NULL OR batch_no IN ({listed(map(str, applied))})")
+        return latest_per_key(claims, ["asin"], "struct(batch_no, seq)")
+
+    @cached_property
+    def _rival_claims(self) -> DataFrame:
+        contested = self._rows.where(f"doubt = '{ID_MAY_BE_SHARED}'").select("product_id")
+        rivals = self._claims.join(contested, "product_id", "left_semi").select("asin").distinct()
+        return materialize(self._claims.join(rivals, "asin", "left_semi"))
+
+
+class StagedSuspects(Suspects):
+    """The suspects among staged rows."""
+
+    def __init__(self, catalog: Catalog, incoming: Incoming) -> None:
+        found = (_misfits(incoming), _key_clashes(catalog, incoming), _unknown_products(catalog, incoming))
+        super().__init__(catalog, incoming, *found)
+
+    def reasons(self, refused: Collection[int], accepted: Collection[int]) -> tuple[Table, DataFrame]:
+        return VIOLATIONS, self.violations(refused, accepted)
+
+
+class DumpSuspects(Suspects):
+    """Each record of a dump was checked by itself as it was parsed, so only clashes between records are left."""
+
+    def __init__(self, catalog: Catalog, parsed: DataFrame) -> None:
+        self._parsed = parsed
+        self._rivals = Incoming.from_dump(_records_that_can_clash(catalog, parsed))
+        found = (_flawed_records(parsed.where("opens")), _key_clashes(catalog, self._rivals))
+        super().__init__(catalog, Incoming.from_dump(parsed), *found)
+
+    def reasons(self, refused: Collection[int], accepted: Collection[int]) -> tuple[Table, DataFrame]:
+        """The ``RECORD_VIOLATIONS`` of the ``refused`` batches."""
+        record = ["batch_no", *RECORD_KEY, "asin"]
+        keys = union_all(
+            self._rivals[table].selectExpr(*record, *describe_violation(table, table.key, "repeated_key"))
+            for table in APPEND_ONLY_TABLES
+        )
+        clashes = self._rows.where(_is_confirmed(accepted))
+        clashing = keys.join(clashes, ["batch_no", "asin", "table_name", "key"], "left_semi")
+        return RECORD_VIOLATIONS, union_all(
+            [
+                _own_flaws(self._parsed.where(self._parsed.batch_no.isin(list(refused))), record),
+                clashing.groupBy(*record, "rule", *named(subject="table_name")).agg(*named(occurrences="count(*)")),
+                *(self._id_sharers(batch_no, accepted) for batch_no in filter(self._may_share_ids, refused)),
+            ]
+        )
+
+    def _id_sharers(self, batch_no: int, accepted: Collection[int]) -> DataFrame:
+        """The batch's records that would share an id. If only stored products do, those, without a record."""
+        products = self._ids_after(batch_no, accepted).selectExpr("*", f"batch_no <=> {batch_no} AS own")
+        shared = key_violations(products, ["product_id"], any_own="bool_or(own)")
+        return products.join(shared, "product_id").where("own OR NOT any_own").selectExpr(
+            f"{batch_no} AS batch_no",
+            *RECORD_KEY,
+            "asin",
+            "'repeated_id' AS rule",
+            "'product_id' AS subject",
+            "1L AS occurrences",
         )
 
-    @classmethod
-    def in_dump(cls, catalog: Catalog, parsed: DataFrame) -> Suspects:
-        """Each record was checked by itself as it was parsed, so only clashes between records are left."""
-        records = parsed.where("opens")
-        rivals = Incoming.from_dump(_records_that_can_clash(catalog, parsed))
-        return cls(_flawed_records(records), _key_clashes(catalog, rivals), _contested_ids(catalog.products, records))
-
-    def violations(self, batch_no: int, accepted: Collection[int], merged_products: DataFrame) -> DataFrame | None:
-        """The batch's ``VIOLATIONS`` after the ``accepted`` ones, or None if it cannot have any."""
-        doubts = {
-            doubt
-            for batch, doubt, other_batch in self._doubts
-            if batch in (batch_no, None) and (other_batch is None or other_batch in accepted)
-        }
-        found = []
-        for doubt in sorted(doubts):
-            rows = self._rows.where(f"batch_no = {batch_no} AND doubt = '{doubt}'")
-            if doubt == KEY_ALSO_IN_OTHER_BATCH:
-                rows = rows.where(f"arrays_overlap(also_in, array({listed(map(str, accepted))}))")
-            elif doubt == PRODUCT_MAY_BE_UNKNOWN:
-                rows = missing_rows(rows, merged_products.selectExpr("asin AS key"), ["key"])
-            elif doubt == ID_MAY_BE_SHARED:
-                rows = key_violations(merged_products, ["product_id"]).selectExpr(
-                    f"{batch_no} AS batch_no", *describe_violation(PRODUCTS, ["product_id"], "repeated_key")
-                )
-            found.append(rows.selectExpr(*VIOLATIONS.columns))
-        return union_all(found) if found else None
+
+def _is_confirmed(accepted: Collection[int]) -> Column:
+    """Whether a suspect, other than a contested id, turned out to break its rule."""
+    other_got_in = F.exists("also_in", lambda other: other.isin(list(accepted)))
+    decisive = F.when(other_got_in, KEY_ALSO_IN_OTHER_BATCH).otherwise(PRODUCT_MAY_BE_UNKNOWN)
+    return F.col("doubt").isin(F.lit(NONE), decisive)
+
+
+def _own_flaws(parsed: DataFrame, record: list[str]) -> DataFrame:
+    """Each record's faults, and its over-long values counted by column."""
+    faults = "transform(faults, fault -> struct('fault' AS rule, fault AS subject, int(opens) AS found))"
+    misfits = listed(
+        f"struct('too_long' AS rule, '{column}' AS subject,"
+        f" size(filter({values}, value -> {too_long(column, 'value')})) AS found)"
+        for column, values in _LIMITED_VALUES.items()
+    )
+    flawed = parsed.where("size(faults) > 0 OR too_long")
+    found = flawed.selectExpr(*record, f"inline(concat({faults}, array({misfits})))").where("found > 0")
+    return found.groupBy(*record, "rule", "subject").agg(*named(occurrences="sum(found)"))
 
 
 def _flawed_records(records: DataFrame) -> DataFrame:
-    misfits = "array(if(too_long, 'too_long', NULL), if(repeats_key, 'repeated_key', NULL))"
     return records.selectExpr(
         "batch_no",
         "'dump' AS table_name",
-        f"explode(concat(faults, array_compact({misfits}))) AS rule",
+        "explode(if(too_long, array_append(faults, 'too_long'), faults)) AS rule",
         f"{key_text(RECORD_KEY)} AS key",
         f"'{NONE}' AS doubt",
     )
 
 
 def _records_that_can_clash(catalog: Catalog, parsed: DataFrame) -> DataFrame:
-    """The records whose asin has other records or stored rows: every append-only key starts with the asin."""
-    owners = union_all(catalog[table].select("asin") for table in APPEND_ONLY_TABLES).distinct()
-    contested = materialize(key_violations(parsed.where("opens").select("asin").union(owners), ["asin"]))
-    return materialize(parsed.drop("record_no").join(contested, "asin", "left_semi").hint("rebalance"))
+    """The records that repeat a key of their own, or whose asin, with which every key starts, has other rows."""
+    stored = union_all(catalog[table].select("asin") for table in APPEND_ONLY_TABLES).distinct()
+    owners = union_all([parsed.where("opens").select("asin", "repeats_key"), stored]).groupBy("asin")
+    contested = materialize(owners.agg(*named(clash="count(*) > 1 OR bool_or(repeats_key)")).where("clash"))
+    return materialize(parsed.join(contested, "asin", "left_semi").hint("rebalance"))
 
 
 def _misfits(incoming: Incoming) -> DataFrame:
@@ -120,7 +218,7 @@ def _misfits(incoming: Incoming) -> DataFrame:
 
 
 def _key_clashes(catalog: Catalog, incoming: Incoming) -> DataFrame:
-    """The keys that a batch repeats, that are stored already, or that are ``also_in`` other batches."""
+    """The keys that a batch repeats, that are stored already, or that are ``also_in`` earlier batches."""
 
     def keys_of(table: Table) -> DataFrame:
         offered = incoming[table].selectExpr("batch_no", *table.key).dropna()
@@ -145,43 +243,49 @@ def _key_clashes(catalog: Catalog, incoming: Incoming) -> DataFrame:
         )
         .where("batch_no IS NOT NULL")
         .selectExpr(
-            *VIOLATIONS.columns,
+            "batch_no",
+            *key,
             f"if(certain, '{NONE}', '{KEY_ALSO_IN_OTHER_BATCH}') AS doubt",
-            "if(certain, NULL, batches) AS also_in",
+            "if(certain, NULL, sort_array(filter(batches, other -> other < batch_no))) AS also_in",
         )
     )
 
 
-def _products_not_in_batch(incoming: Incoming) -> DataFrame:
-    """The products that a batch's rows belong to but that it does not list."""
+def _unknown_products(catalog: Catalog, incoming: Incoming) -> DataFrame:
+    """The products that a batch's rows belong to, but that are neither stored nor listed or linked to in it."""
     owners = union_all(
         incoming[table].where("asin IS NOT NULL").selectExpr("batch_no", "asin", f"'{table.name}' AS table_name")
         for table in (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATH_NODES)
     )
-    listings = incoming.products.select("batch_no", "asin").distinct()
-    unlisted = owners.distinct().join(listings, ["batch_no", "asin"], "left_anti")
-    return unlisted.selectExpr(
-        "batch_no",
-        "table_name",
-        "'asin' AS column_name",
-        "'missing_parent' AS rule",
-        "asin AS key",
-        f"'{PRODUCT_MAY_BE_UNKNOWN}' AS doubt",
+    targets = incoming.similar_products.select("batch_no", "similar_asin")
+    mentions = incoming.products.select("batch_no", "asin").union(targets)
+    return (
+        missing_rows(owners.distinct(), catalog.products, ["asin"])
+        .join(mentions.groupBy("asin").agg(*named(batches="collect_set(batch_no)")), "asin", "left")
+        .where("batches IS NULL OR NOT array_contains(batches, batch_no)")
+        .selectExpr(
+            "batch_no",
+            "table_name",
+            "'asin' AS column_name",
+            "'missing_parent' AS rule",
+            "asin AS key",
+            f"'{PRODUCT_MAY_BE_UNKNOWN}' AS doubt",
+            "sort_array(filter(batches, other -> other < batch_no)) AS also_in",
+        )
     )
 
 
-def _contested_ids(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The batches that give a product an id which another code has claimed by then.
+def _contested_ids(claims: DataFrame) -> DataFrame:
+    """The ids that a batch gives to a product although another code has claimed them by then.
 
-    A row without a batch concerns them all: it means that two stored products share an id.
+    A row without a batch concerns them all: it means that two stored products share the id.
     """
-    claims = union_all([stored.select("asin", "product_id"), incoming.select("asin", "product_id", "batch_no")])
     so_far = f"(PARTITION BY product_id ORDER BY batch_no NULLS FIRST {UP_TO_HERE})"
     return (
         claims.where("product_id IS NOT NULL")
         .groupBy("product_id", "batch_no")
         .agg(*named(lowest="min(asin)", highest="max(asin)"))
-        .selectExpr("batch_no", f"min(lowest) OVER {so_far} < max(highest) OVER {so_far} AS contested")
+        .selectExpr("*", f"min(lowest) OVER {so_far} < max(highest) OVER {so_far} AS contested")
         .where("contested")
-        .selectExpr("batch_no", f"'{ID_MAY_BE_SHARED}' AS doubt")
+        .selectExpr("batch_no", "product_id", f"'{ID_MAY_BE_SHARED}' AS doubt")
     )

@@ -22,9 +22,6 @@ from shelfmark.reports.common import (
     reviews_per_customer_and_group,
 )
 
-# Up to this many product codes are looked up by a filter on the scan. More go through a join.
-MAX_LOOKUP_CODES = 1_000
-
 
 def product_lookup(products: DataFrame, asin: str) -> DataFrame:
     """The product with exactly this code, if there is one."""
@@ -48,11 +45,7 @@ def better_selling_similar(products: DataFrame, links: DataFrame, asin: str) ->
     Ranks compare as plain numbers here, so 0 and -1 beat every positive rank.
     """
     targets = links.where(F.col("asin") == asin).selectExpr("similar_asin AS asin")
-    codes = [row.asin for row in targets.take(MAX_LOOKUP_CODES + 1)]
-    if len(codes) <= MAX_LOOKUP_CODES:
-        similar = products.where(F.col("asin").isin(codes))
-    else:
-        similar = products.join(targets, "asin", "left_semi")
+    similar = products.join(targets, "asin", "left_semi")
     own_rank = product_lookup(products, asin).select("sales_rank").scalar()
     return similar.where(F.col("sales_rank") < own_rank).selectExpr(*PRODUCTS.columns).orderBy("sales_rank", "asin")
 
@@ -69,15 +62,22 @@ def top_sellers_by_group(products: DataFrame, k: int = 10) -> DataFrame:
     return top_k_per_group(ranked, ["group_name"], BEST_SELLERS_FIRST, k, "group_rank")
 
 
-def top_rated_products(products: DataFrame, reviews: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` products with the highest mean rating over their helpful positive reviews."""
-    rated = products.join(helpful_positive_totals(reviews), "asin").selectExpr(
+def top_rated_products(
+    products: DataFrame, reviews: DataFrame, k: int = 10, totals: DataFrame | None = None
+) -> DataFrame:
+    """The ``k`` products with the highest mean rating over their helpful positive reviews.
+
+    A caller that has the ``helpful_positive_totals`` of the reviews passes them as ``totals``.
+    """
+    rated = products.join(totals or helpful_positive_totals(reviews), "asin").selectExpr(
         "asin", "title", "group_name", "rating_sum / review_count AS avg_rating"
     )
     return rated.orderBy(F.desc("avg_rating"), "asin").limit(k)
 
 
-def top_rated_categories(categories: DataFrame, nodes: DataFrame, reviews: DataFrame, k: int = 5) -> DataFrame:
+def top_rated_categories(
+    categories: DataFrame, nodes: DataFrame, reviews: DataFrame, k: int = 5, totals: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` category names with the highest mean rating over helpful positive reviews.
 
     Categories that share a name are pooled, and a review counts once for every path node of its
@@ -85,7 +85,7 @@ def top_rated_categories(categories: DataFrame, nodes: DataFrame, reviews: DataF
     before they meet the names, so neither join multiplies rows or has a root category as hot key.
     """
     per_category = (
-        salted_join(nodes.select("asin", "path_no", "category_id"), helpful_positive_totals(reviews), "asin")
+        salted_join(nodes.select("asin", "path_no", "category_id"), totals or helpful_positive_totals(reviews), "asin")
         .groupBy("category_id")
         .agg(*named(rating_sum="sum(rating_sum)", review_count="sum(review_count)"))
     )

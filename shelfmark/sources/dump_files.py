@@ -18,14 +18,14 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import literal_rows
+from shelfmark.functions.columns import literal_rows, named
 from shelfmark.operators.skew import rows_per_task
 from shelfmark.sources.files import Location
 from shelfmark.sources.fragments import cut_into_fragments
-from shelfmark.sources.tables import ANY_FILE_AGE
+from shelfmark.sources.tables import stream_options
 
 SPLIT_SUFFIX = ".split"
 
@@ -34,23 +34,23 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 _LINE_COLUMNS = ("_metadata.file_path AS url", "_metadata.file_block_start AS offset", "value AS line")
 _PIECE = rf"r'file=([^/]*)\{SPLIT_SUFFIX}/piece=(-?[0-9]+)/'"
-_BATCH_NO = "if(contains(url, '/batch_no='), int(substring_index(substring_index(url, '/batch_no=', -1), '/', 1)), 1)"
 
 
 def read_dump(spark: SparkSession, path: str, skip_batches: Collection[int] = ()) -> DataFrame:
     """The fragments of the dump at ``path``. The files of ``skip_batches`` are not opened."""
     lines = spark.read.options(**TEXT_OPTIONS).text(str(path)).selectExpr(*_LINE_COLUMNS)
     if skip_batches:
-        lines = lines.where(~F.expr(_BATCH_NO).isin(list(skip_batches)))
+        lines = lines.where(~_batch_no(_url_within(spark, path)).isin(list(skip_batches)))
     return file_fragments(lines, path)
 
 
-def watch_dump(spark: SparkSession, folder: str) -> DataFrame:
+def watch_dump(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """A stream of the lines of the dump files that are moved into ``folder``, each file whole.
 
-    Apply ``file_fragments`` to each micro-batch.
+    Apply ``file_fragments`` to each micro-batch. ``max_bytes`` limits one, as for ``watch_table``;
+    it could part the pieces of a split file, so it is for folders of plain files only.
     """
-    reader = spark.readStream.options(**TEXT_OPTIONS, maxFileAge=ANY_FILE_AGE)
+    reader = spark.readStream.options(**TEXT_OPTIONS | stream_options(max_bytes))
     return reader.text(str(folder)).selectExpr(*_LINE_COLUMNS)
 
 
@@ -67,6 +67,18 @@ def dump_file_names(spark: SparkSession, path: str) -> DataFrame:
     return _describe_files(urls, path).select("file_name")
 
 
+def batch_stamps(spark: SparkSession, path: str) -> dict[int, int | None]:
+    """For each batch, a hash of the names, sizes and times of its files, none of which is opened.
+
+    A batch has none if it shares a file with another, since records are numbered through both.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
+    files = _describe_files(listing.selectExpr("_metadata.file_path AS url", "length", "modificationTime"), path)
+    shared = "min(batch_no) OVER (PARTITION BY file_name) < max(batch_no) OVER (PARTITION BY file_name) AS shared"
+    stamp = "if(bool_or(shared), NULL, bit_xor(xxhash64(url, length, modificationTime)))"
+    return dict(files.selectExpr("*", shared).groupBy("batch_no").agg(*named(stamp=stamp)).collect())
+
+
 def in_blocks(dump_lines: DataFrame) -> DataFrame:
     """Partition a dump that is archived as a table of lines by ``block``, a task-sized run of one file."""
     block = f"line_no DIV {rows_per_task(dump_lines.sparkSession)} AS block"
@@ -79,18 +91,27 @@ def archived_fragments(dump_lines: DataFrame) -> DataFrame:
     return cut_into_fragments(in_order.drop("line_no"), ["block", "file_name"])
 
 
+def _url_within(spark: SparkSession, dump_path: str) -> Column:
+    """The part of each row's ``url`` below the dump's own folder. The names above that mean nothing."""
+    dump = Location(spark, dump_path)
+    root = (dump.parent if dump.is_file() else dump).url_path.rstrip("/") + "/"
+    return F.substr("url", F.instr("url", root) + F.length(F.lit(root)))
+
+
+def _batch_no(path: Column) -> Column:
+    rooted = F.concat(F.lit("/"), path)
+    number = F.substring_index(F.substring_index(rooted, "/batch_no=", -1), "/", 1)
+    return F.when(rooted.contains("/batch_no="), number.cast("int")).otherwise(1)
+
+
 def _describe_files(rows: DataFrame, dump_path: str) -> DataFrame:
     """Add the ``file_name``, ``batch_no`` and ``piece`` that follow from each row's ``url``."""
-    dump = Location(rows.sparkSession, dump_path)
-    root = (dump.parent if dump.is_file() else dump).url_path.rstrip("/") + "/"
-    path = "url_decode(replace(substring(url, instr(url, root) + length(root)), '+', '%2B')) AS path"
+    within = _url_within(rows.sparkSession, dump_path)
     # A split file's name is encoded twice: to keep it ASCII, and by Spark as a partition value.
     split_name = f"url_decode(url_decode(regexp_extract(path, {_PIECE}, 1)))"
     return (
-        rows.withColumn("root", F.lit(root))
-        .selectExpr("*", path)
+        rows.withColumns({"within": within, "batch_no": _batch_no(within)})
+        .selectExpr("*", "url_decode(replace(within, '+', '%2B')) AS path")
         .selectExpr("*", f"bigint(nullif(regexp_extract(path, {_PIECE}, 2), '')) AS piece")
-        .selectExpr(
-            *rows.columns, "piece", f"if(piece IS NULL, path, {split_name}) AS file_name", f"{_BATCH_NO} AS batch_no"
-        )
+        .selectExpr(*rows.columns, "piece", f"if(piece IS NULL, path, {split_name}) AS file_name", "batch_no")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 
 from shelfmark.ingest.queries import dump_faults, dump_parsed_records
@@ -35,7 +35,9 @@ class Batch:
     """Incoming rows by table, in order of precedence."""
 
     rows: Tables = field(default_factory=lambda: defaultdict(list))
-    faulty: bool = False
+    # For a dump: the same rows by file name and record number, and each record's faults.
+    records: dict[tuple, Tables] = field(default_factory=dict)
+    faults: list[tuple] = field(default_factory=list)
 
 
 def stored_tables(data_dir: str) -> Tables:
@@ -46,8 +48,8 @@ def dump_batches(data_dir: str) -> dict[int, Batch]:
     """The batches of the archived dump, as DuckDB parses it."""
     batches: dict[int, Batch] = defaultdict(Batch)
     _, records = run_sql(query_sql(dump_parsed_records), data_dir)
-    for _, _, batch_no, product_id, asin, title, group, rank, targets, paths, reviews in sorted(records):
-        rows = batches[batch_no].rows
+    for *key, batch_no, product_id, asin, title, group, rank, targets, paths, reviews in sorted(records):
+        rows = batches[batch_no].records[*key] = defaultdict(list)
         rows[PRODUCTS].append((asin, product_id, title, rank, group))
         rows[SIMILAR_PRODUCTS] += [(asin, target) for target in targets]
         for number, review in enumerate(reviews):
@@ -58,11 +60,35 @@ def dump_batches(data_dir: str) -> dict[int, Batch]:
             for depth, node in enumerate(path, 1):
                 rows[CATEGORY_PATH_NODES].append((asin, number, node["category_id"], depth))
                 rows[CATEGORIES].append(tuple(node.values()))
+        for table, of_table in rows.items():
+            batches[batch_no].rows[table] += of_table
     for fault in run_sql(query_sql(dump_faults), data_dir)[1]:
-        batches[fault[3]].faulty = True
+        batches[fault[3]].faults.append(fault[:3])
     return batches
 
 
+def record_violations(batch: Batch, catalog: Tables) -> list[tuple]:
+    """File name, record number, asin, rule, subject and occurrences of all that a dump's batch breaks."""
+    merged = _merge(catalog, batch.rows)
+    appended = (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS, CATEGORY_PATH_NODES)
+    keys = Counter((table, row[: len(table.key)]) for table in appended for row in merged[table])
+    ids = Counter(product_id for asin, product_id, *_ in merged[PRODUCTS] if None not in (asin, product_id))
+    last_records = {rows[PRODUCTS][0][0]: record for record, rows in batch.records.items()}
+    found = []
+    for record, rows in batch.records.items():
+        asin, product_id, *_ = rows[PRODUCTS][0]
+        broken = Counter(("fault", fault) for *faulty, fault in batch.faults if tuple(faulty) == record)
+        for table, row in ((table, row) for table, of_table in rows.items() for row in of_table):
+            for column, value in zip(table.columns, row):
+                if column in LENGTHS and (column != "asin" or table == PRODUCTS):
+                    broken["too_long", column] += len(value or "") > LENGTHS[column]
+            key = row[: len(table.key)]
+            broken["repeated_key", table.name] += None not in key and keys[table, key] > 1
+        broken["repeated_id", "product_id"] += asin is not None and last_records[asin] == record and ids[product_id] > 1
+        found += [(*record, asin, *rule, occurrences) for rule, occurrences in (+broken).items()]
+    return found
+
+
 def staged_batches(data_dir: str) -> dict[int, Batch]:
     batches: dict[int, Batch] = defaultdict(Batch)
     feeds = {
@@ -86,7 +112,7 @@ def load(batches: dict[int, Batch], catalog: Tables | None = None) -> tuple[list
     steps = []
     for batch_no, batch in sorted(batches.items()):
         merged = _merge(catalog, batch.rows)
-        accepted = not batch.faulty and _fits(batch.rows) and _is_consistent(merged, batch.rows)
+        accepted = not batch.faults and _fits(batch.rows) and _is_consistent(merged, batch.rows)
         catalog = merged if accepted else catalog
         steps.append((batch_no, accepted, catalog))
     return steps, catalog

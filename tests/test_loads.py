@@ -15,8 +15,8 @@ from shelfmark.model import (
     SIMILAR_PRODUCTS,
     STAGED_PRODUCTS,
 )
-from shelfmark.plans.queries import dashboard, load_staged_batches
-from shelfmark.plans.validation import VIOLATIONS
+from shelfmark.plans.queries import dashboard, load_staged_batches, repair_catalog
+from shelfmark.plans.validation import RECORD_VIOLATIONS, VIOLATIONS
 from shelfmark.registry import query_sql
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, runs, write_data_folder, written_rows
@@ -45,28 +45,47 @@ def test_written_catalog_and_reasons_for_refusal(result):
     steps, catalog = expected_load(result)
     for table in CATALOG_TABLES:
         assert_same_rows(written_rows(f"{result.output_dir}/catalog", table), catalog[table])
-    explained = {violation[0] for violation in written_rows(f"{result.output_dir}/catalog", VIOLATIONS)}
+    reasons = VIOLATIONS if result.name == "load_staged_batches" else RECORD_VIOLATIONS
+    explained = {violation[0] for violation in written_rows(f"{result.output_dir}/catalog", reasons)}
     assert explained == {batch_no for batch_no, accepted, _ in steps if not accepted}
 
 
-@runs("load_dump", "load_dump_into_catalog", "load_staged_batches", on=["awkward"])
-def test_each_kind_of_violation_is_named(result):
-    found = {violation[:2] + violation[3:] for violation in written_rows(f"{result.output_dir}/catalog", VIOLATIONS)}
-    expected = {
-        "load_dump": {
-            (2, "dump", "no_asin", "007|0"),
-            (4, "category_paths", "repeated_key", "D1|0"),
-            (5, "products", "repeated_key", "78"),
-        },
-        "load_dump_into_catalog": {(2, "dump", "bad_number", "007|1")},
-        "load_staged_batches": {
-            (2, "products", "too_long", "x" * 11),
-            (4, "similar_products", "repeated_key", "NEW0|NEW1"),
-            (5, "reviews", "missing_parent", "ONLY4"),
-            (6, "products", "repeated_key", "3"),
-        },
+@runs("load_violations", "load_dump_into_catalog", "load_dump_restart")
+def test_every_offending_record_is_named_with_its_rules(result):
+    steps, _ = expected_load(result)
+    batches = brute_force.dump_batches(result.data_dir)
+    expected = [
+        (batch_no, *violation)
+        for batch_no, accepted, catalog in steps
+        if not accepted
+        for violation in brute_force.record_violations(batches[batch_no], catalog)
+    ]
+    assert_same_rows([row[:-2] for row in written_rows(f"{result.output_dir}/catalog", RECORD_VIOLATIONS)], expected)
+    if result.name == "load_violations":
+        assert_same_rows(result.rows, expected)
+
+
+@runs("load_staged_batches", on=["awkward"])
+def test_each_kind_of_staged_violation_is_named(result):
+    found = {violation[:2] + violation[3:5] for violation in written_rows(f"{result.output_dir}/catalog", VIOLATIONS)}
+    assert found >= {
+        (2, "products", "too_long", "x" * 11),
+        (4, "similar_products", "repeated_key", "NEW0|NEW1"),
+        (5, "reviews", "missing_parent", "ONLY4"),
+        (6, "products", "repeated_key", "3"),
     }
-    assert expected[result.name] <= found
+
+
+@runs("repair_catalog", on=["sample"])
+def test_a_repair_keeps_every_row_somewhere_and_needs_no_second(result, spark):
+    catalog_dir = f"{result.output_dir}/catalog"
+    assert {row.action for row in result.rows} == {"added", "set_aside"}
+    for table, stored in brute_force.stored_tables(result.data_dir).items():
+        kept = written_rows(catalog_dir, table)
+        rejected = [row[:-1] for row in written_rows(catalog_dir, table.quarantine)]
+        added = sum(row.table_name == table.name and row.action == "added" for row in result.rows)
+        assert set(stored) <= {*kept, *rejected} and len(kept) + len(rejected) == len(stored) + added
+    assert repair_catalog(spark, catalog_dir).isEmpty()
 
 
 @runs("load_dump_into_catalog")

@@ -28,11 +28,11 @@ def catalog_dir(spark, tmp_path_factory):
 
 
 def records_of(spark, path):
-    return nest_records(parse_records(read_dump(spark, path)).fragments).drop("file_name").collect()
+    return nest_records(parse_records(read_dump(spark, path))).drop("file_name").collect()
 
 
 def batch_of(spark, path, text):
-    return parse_records(read_dump(spark, write_text(path, text))).fragments
+    return parse_records(read_dump(spark, write_text(path, text)))
 
 
 def test_tables(spark, catalog_dir):
@@ -134,6 +134,11 @@ def test_files_of_skipped_batches_are_not_opened(spark, tmp_path):
     assert [row.batch_no for row in read_dump(spark, tmp_path, skip_batches=[1]).collect()] == [2]
 
 
+def test_folders_above_the_dump_do_not_name_its_batch(spark, tmp_path):
+    write_text(tmp_path / "batch_no=7/dump/crawl.txt", "Id:   1\n")
+    assert [row.batch_no for row in read_dump(spark, tmp_path / "batch_no=7/dump", skip_batches=[7]).collect()] == [1]
+
+
 def test_a_second_batch_fills_placeholders_and_overwrites_products_but_not_names(spark, catalog_dir, tmp_path):
     text = "Id:   9\nASIN: X9\ntitle: Found\ncategories: 2\n|Trips[11]|Old[30]\n|New[30]\nId:   3\nASIN: A3\n"
     merged, violations = load_batch(read_catalog(spark, catalog_dir), batch_of(spark, tmp_path / "next.txt", text))
@@ -155,7 +160,7 @@ def test_readers_see_nothing_of_a_half_written_batch(spark, tmp_path):
     dump, folder = write_text(tmp_path / "dump.txt", SMALL_DUMP), tmp_path / "catalog"
     with pytest.raises(LoadInterrupted):
         load_dump(dump, InterruptedStore(spark, folder, survived_batches=0))
-    on_disk = [spark.read.parquet(f"{folder}/tables/{table.name}/*") for table in CATALOG_TABLES]
+    on_disk = [spark.read.parquet(f"{folder}/tables/{t.name}", recursiveFileLookup=True) for t in CATALOG_TABLES]
     assert 0 < sum(not rows.isEmpty() for rows in on_disk) < len(CATALOG_TABLES)
     catalog = read_catalog(spark, folder)
     assert all(catalog[table].isEmpty() for table in CATALOG_TABLES)
@@ -188,9 +193,11 @@ def test_command_line(spark, catalog_dir, tmp_path, capsys):
     assert spark.read.parquet(str(tmp_path / "out")).first().product_id == 2
     with pytest.raises(SystemExit, match="takes no asin"):
         main(["query", "category_tree", catalog_dir, "--asin", "A2"], spark)
+    with pytest.raises(SystemExit, match="needs --asin"):
+        main(["query", "product_lookup", catalog_dir], spark)
 
     refused = ["load", write_text(tmp_path / "bad.txt", "Id:   1\n"), str(tmp_path / "catalog")]
-    assert [main(refused, spark), main(refused, spark)] == [1, 0]
+    assert [main(refused, spark), main(refused, spark)] == [1, 1]
     # Another dump has its own batch numbers, so its first batch is not taken for settled.
     assert main(["load", write_text(tmp_path / "good.txt", "Id:   1\nASIN: A\n"), refused[2]], spark) == 0
     assert written_rows(refused[2], PRODUCTS) == [("A", 1, None, None, None)]
