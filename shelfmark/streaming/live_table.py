@@ -2,54 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfmark.model import Table
-from shelfmark.sources.scratch import Saved, save
-from shelfmark.sources.store import Changes, TableStore, Version, empty_table
+from shelfmark.sources.scratch import tidy
+from shelfmark.sources.store import Changes, TableStore, empty_table
+from shelfmark.streaming.relay import Relay, computed
 
-
-class Step:
-    """What a job can use while it turns one micro-batch into ``Changes``."""
-
-    def __init__(self, store: TableStore, version: Version) -> None:
-        self._store = store
-        self._version = version
-        self._kept: list[Saved] = []
-
-    def stored(self, table: Table) -> DataFrame:
-        """``table`` as the previous micro-batch left it."""
-        return self._store.read(table, self._version)
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once, for use until the commit."""
-        self._kept.append(save(rows))
-        # A micro-batch belongs to the stream's own session, which may have adaptive execution off.
-        return self._store.spark.read.schema(rows.schema).parquet(self._kept[-1].path)
-
-    def adopt(self, table: Saved) -> None:
-        """Have an intermediate table discarded after the commit, like the kept ones."""
-        self._kept.append(table)
-
-    def commit(self, changes: Changes, **note: Any) -> None:
-        self._store.commit(self._version, changes, **note)
-        for saved in self._kept:
-            saved.discard()
+# Gives a table as the previous micro-batch left it.
+Stored = Callable[[Table], DataFrame]
 
 
 @dataclass(frozen=True)
 class LiveTable:
     """A ``table`` in ``folder`` that follows the stream ``updates``.
 
-    ``prepare`` computes each micro-batch once; by default it just keeps the rows. ``apply`` turns
-    the outcome into the changes to commit; by default it is upserted as it is. ``initial`` gives
-    the tables' content before the first micro-batch, and ``rejected`` is a stream for the quarantine.
+    ``apply`` turns each micro-batch into the changes to commit; by default it is upserted as it is.
+    ``relays`` are the steps, in order, that lead up to ``updates``. ``initial`` is the table's
+    content before the first micro-batch, and ``rejected`` is a stream for the quarantine.
 
     The folder holds everything: table versions, stream checkpoints and the quarantine. Each
     commit notes its micro-batch, so one that Spark delivers again after a crash is not applied twice.
@@ -58,37 +34,27 @@ class LiveTable:
     folder: str
     table: Table
     updates: DataFrame
-    apply: Callable[[DataFrame, Step], Changes] | None = None
-    prepare: Callable[[DataFrame, Step], DataFrame] | None = None
-    initial: Callable[[Step], Mapping[Table, DataFrame]] | None = None
+    apply: Callable[[DataFrame, Stored], Changes] | None = None
+    relays: Sequence[Relay] = ()
+    initial: DataFrame | None = None
     rejected: DataFrame | None = None
 
     def start(self, **trigger: Any) -> list[StreamingQuery]:
         """Start or resume the streaming queries, with the arguments of ``DataStreamWriter.trigger``."""
-        if not self._store.current().number:
-            step = Step(self._store, Version())
-            initial = self.initial(step) if self.initial else {self.table: empty_table(self._store.spark, self.table)}
-            step.commit(Changes(replace=initial))
-        writers = {"updates": self.updates.writeStream.outputMode("update").foreachBatch(self.take_batch)}
-        if self.rejected is not None:
-            writers["quarantine"] = self.rejected.writeStream.format("parquet").option("path", self._quarantine_dir)
-        return [
-            writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start(
-                checkpointLocation=f"{self.folder}/checkpoints/{name}"
-            )
-            for name, writer in writers.items()
-        ]
-
-    def catch_up(self) -> None:
-        """Take in everything that has arrived so far, then stop."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
-
+        return [writer.trigger(**(trigger or {"processingTime": "0 seconds"})).start() for writer in self._writers()]
+
+    def catch_up(self) -> list[StreamingQuery]:
+        """Take in everything that has arrived so far, step by step, and return the stopped queries."""
+        queries = []
+        for writer in self._writers():
+            queries.append(writer.trigger(availableNow=True).start())
+            try:
+                queries[-1].awaitTermination()
+            finally:
+                queries[-1].stop()
+        return queries
+
+    @tidy
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch, unless that has happened already."""
         version = self._store.current()
@@ -99,10 +65,9 @@ class LiveTable:
             # The stream's own state advances only if the rows are computed.
             rows.write.format("noop").mode("append").save()
             return
-        step = Step(self._store, version)
-        updates = self.prepare(rows, step) if self.prepare else step.keep(rows)
-        changes = self.apply(updates, step) if self.apply else Changes(upsert={self.table: updates})
-        step.commit(changes, batch_id=batch_id)
+        updates, stored = computed(rows, self._store.spark), partial(self._store.read, version=version)
+        changes = self.apply(updates, stored) if self.apply else Changes(upsert={self.table: updates})
+        self._store.commit(version, changes, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The table as of the last commit."""
@@ -112,11 +77,18 @@ class LiveTable:
         """The ``rejected`` rows so far."""
         if self.rejected is None:
             raise ValueError(f"{self.table.name} has no quarantine stream")
-        return self.updates.sparkSession.read.schema(self.rejected.schema).parquet(self._quarantine_dir)
+        return self.updates.sparkSession.read.schema(self.rejected.schema).parquet(f"{self.folder}/quarantine")
 
-    @property
-    def _quarantine_dir(self) -> str:
-        return f"{self.folder}/quarantine"
+    def _writers(self) -> list[DataStreamWriter]:
+        """Set the table up if it is new, and return the writer of each step."""
+        self._store.create({self.table: self.initial or empty_table(self._store.spark, self.table)})
+        own = {"updates": self.updates.writeStream.outputMode("update").foreachBatch(self.take_batch)}
+        if self.rejected is not None:
+            own["quarantine"] = self.rejected.writeStream.format("parquet").option("path", f"{self.folder}/quarantine")
+        return [
+            *(relay.writer() for relay in self.relays),
+            *(writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}") for name, writer in own.items()),
+        ]
 
     @cached_property
     def _store(self) -> TableStore:

@@ -9,11 +9,11 @@ from shelfmark.functions.terms import PRODUCT_DETAILS
 from shelfmark.ingest.records import REJECTED_RECORDS, parse_records
 from shelfmark.model import PRODUCTS, Table
 from shelfmark.operators.constraints import rejection_reason, too_long
-from shelfmark.operators.merge import matching_rows, missing_rows, upsert
-from shelfmark.operators.skew import salted_join
+from shelfmark.operators.merge import latest_per_key
 from shelfmark.sources.dump_files import file_fragments, watch_dump
 from shelfmark.sources.store import Changes
-from shelfmark.streaming.live_table import LiveTable, Step
+from shelfmark.streaming.live_table import LiveTable, Stored
+from shelfmark.streaming.relay import Relay, join_streams, seed
 
 UPDATED_PRODUCTS = Table("products", f"{PRODUCTS.schema}, last_seq bigint, change_count bigint", PRODUCTS.key)
 CRAWLED_PRODUCTS = Table(
@@ -29,8 +29,10 @@ NEW_LISTINGS = Table(
     "asin string, listed_at timestamp, early_count bigint, first_day_count bigint, first_day_rating double",
     key=("asin",),
 )
-# What has arrived about products that are not stored: the first listing, without seq, and each review.
-ARRIVALS = Table("arrivals", "asin string, seq bigint, received_at timestamp, rating int", key=("asin", "seq"))
+LISTING_TIMES = Table("listing_times", "asin string, listed_at timestamp")
+LISTING_COUNTS = Table(
+    "listing_counts", f"{LISTING_TIMES.schema}, early bigint, first_day bigint, ratings bigint, stars bigint"
+)
 
 
 def live_products(product_feed: DataFrame, products: DataFrame, folder: str) -> LiveTable:
@@ -46,102 +48,99 @@ def live_products(product_feed: DataFrame, products: DataFrame, folder: str) ->
         folder,
         UPDATED_PRODUCTS,
         latest.selectExpr("asin", "details.*", "last_seq", "change_count"),
-        initial=lambda step: {UPDATED_PRODUCTS: untouched},
+        initial=untouched,
         rejected=screened.where("reason IS NOT NULL"),
     )
 
 
-def live_dump_products(spark: SparkSession, inbox: str, folder: str) -> LiveTable:
+def live_dump_products(spark: SparkSession, inbox: str, folder: str, max_bytes: int | None = None) -> LiveTable:
     """The products of the dump files that arrive in ``inbox``, with placeholders for link targets.
 
     Each product remembers where in the dump its record stood, so a file that arrives late cannot
-    overwrite a later record. Faulty and over-long records go to the ``rejected_records`` table.
+    overwrite a later record. Faulty and over-long records go to its relay's ``rejected_records``.
     """
     record = [column for column in CRAWLED_PRODUCTS.columns if column not in ("asin", "record_count")]
     # A mere link target has only nulls for its place in the dump, and so loses to any record.
     last_record = f"max_by(struct({listed(record)}), struct(batch_no, file_name, record_no))"
 
-    def prepare(lines: DataFrame, step: Step) -> DataFrame:
-        dump = parse_records(file_fragments(lines, inbox), keep_text=True)
-        step.adopt(dump.table)
+    def merged(mentions: DataFrame) -> DataFrame:
+        products = mentions.groupBy("asin").agg(*named(last=last_record, record_count="sum(record_count)"))
+        return products.selectExpr("asin", "last.*", "record_count")
+
+    def parse(lines: DataFrame) -> dict[Table, DataFrame]:
         outcome = "CASE WHEN size(faults) > 0 THEN 'faulty' WHEN too_long THEN 'too_long' END AS outcome"
-        return dump.fragments.selectExpr("*", outcome)
-
-    def apply(parsed: DataFrame, step: Step) -> Changes:
-        usable = step.keep(parsed.where("opens AND outcome IS NULL").selectExpr("asin", *record, "similar_asins"))
-        mentions = union_all(
-            [
-                usable.selectExpr("asin", *record, "1L AS record_count"),
-                usable.selectExpr("explode(similar_asins) AS asin", "0L AS record_count"),
-            ]
-        )
-        merged = (
-            mentions.unionByName(matching_rows(step.stored(CRAWLED_PRODUCTS), mentions, ["asin"]))
-            .groupBy("asin")
-            .agg(*named(last=last_record, record_count="sum(record_count)"))
-        )
-        return Changes(
-            upsert={CRAWLED_PRODUCTS: merged.selectExpr("asin", "last.*", "record_count")},
-            append={REJECTED_RECORDS: parsed.where("outcome IS NOT NULL")},
-        )
-
-    return LiveTable(folder, CRAWLED_PRODUCTS, watch_dump(spark, inbox), apply, prepare)
+        parsed = parse_records(file_fragments(lines, inbox), keep_text=True).selectExpr("*", outcome)
+        usable = parsed.where("opens AND outcome IS NULL")
+        mentions = [
+            usable.selectExpr("asin", *record, "1L AS record_count"),
+            usable.selectExpr("explode(similar_asins) AS asin", "0L AS record_count"),
+        ]
+        return {CRAWLED_PRODUCTS: merged(union_all(mentions)), REJECTED_RECORDS: parsed.where("outcome IS NOT NULL")}
+
+    parser = Relay(f"{folder}/steps/parsed", watch_dump(spark, inbox, max_bytes), parse, stateful=False)
+    return LiveTable(folder, CRAWLED_PRODUCTS, merged(parser.watch(CRAWLED_PRODUCTS)), relays=[parser])
 
 
 def live_placeholders(link_feed: DataFrame, product_feed: DataFrame, products: DataFrame, folder: str) -> LiveTable:
     """The link targets that ``products`` lacks: ``open``, ``filled`` later, or ``not_needed`` after all."""
-    mentions = union_all(
-        [
-            link_feed.selectExpr("similar_asin AS asin", "received_at AS linked_at"),
-            product_feed.selectExpr("asin", "received_at AS listed_at"),
-        ]
-    )
-    firsts = (
-        mentions.where(f"asin IS NOT NULL AND NOT {too_long('asin')}")
-        .groupBy("asin")
-        .agg(*named(first_linked_at="min(linked_at)", listed_at="min(listed_at)"))
+    mentions = [
+        link_feed.selectExpr("similar_asin AS asin", "received_at AS linked_at"),
+        product_feed.selectExpr("asin", "received_at AS listed_at"),
+    ]
+    firsts = _of_new_products(
+        union_all(mentions).where(f"NOT {too_long('asin')}"),
+        products,
+        folder,
+        first_linked_at="min(linked_at)",
+        listed_at="min(listed_at)",
     )
-
-    def apply(changed: DataFrame, step: Step) -> Changes:
-        targets = missing_rows(changed.where("first_linked_at IS NOT NULL"), products, ["asin"])
-        status = """CASE WHEN listed_at IS NULL THEN 'open'
-                         WHEN listed_at > first_linked_at THEN 'filled'
-                         ELSE 'not_needed' END AS status"""
-        return Changes(upsert={PLACEHOLDERS: targets.selectExpr("*", status)})
-
-    return LiveTable(folder, PLACEHOLDERS, firsts, apply)
+    status = """CASE WHEN listed_at IS NULL THEN 'open'
+                     WHEN listed_at > first_linked_at THEN 'filled'
+                     ELSE 'not_needed' END AS status"""
+    return LiveTable(folder, PLACEHOLDERS, firsts.where("first_linked_at IS NOT NULL").selectExpr("*", status))
 
 
 def live_listings(product_feed: DataFrame, review_feed: DataFrame, products: DataFrame, folder: str) -> LiveTable:
     """Each product that ``products`` lacks, with its reviews before and in the 24 hours after its listing.
 
-    A late row can move a listing earlier, and its first day with it. A stream-to-stream join
-    could not take back what it has emitted, so the affected products are recounted instead.
+    A late row can move a listing earlier, and its first day with it. A join cannot take back what
+    it has emitted, so reviews are counted against every time that a listing has had, and the
+    earliest time's counts are shown.
     """
-    arrivals = (
-        union_all([product_feed.select("asin", "received_at"), review_feed.select(*ARRIVALS.columns)])
-        .where("asin IS NOT NULL")
-        .groupBy(*ARRIVALS.key)
-        .agg(*named(received_at="min(received_at)", rating="min(rating)"))
-    )
+    earliest = _of_new_products(product_feed, products, folder, listed_at="min(received_at)")
+    listings = Relay(f"{folder}/steps/listed", earliest, lambda changed: {LISTING_TIMES: changed})
+
+    times = listings.watch(LISTING_TIMES).dropDuplicates()
+    reviews = review_feed.select("asin", "seq", "received_at", "rating")
+    matched = join_streams(reviews, times, "asin").dropDuplicates([*LISTING_TIMES.columns, "seq"])
     first_day = "received_at >= listed_at AND unix_micros(received_at) - unix_micros(listed_at) < 86400000000"
+    counts = named(
+        early="count_if(received_at < listed_at)",
+        first_day=f"count_if({first_day})",
+        ratings=f"count(if({first_day}, rating, NULL))",
+        stars=f"sum(if({first_day}, rating, NULL))",
+    )
+    counted = Relay(
+        f"{folder}/steps/counted",
+        union_all([matched, listings.watch(LISTING_TIMES)]),
+        lambda rows: {LISTING_COUNTS: rows.groupBy(*LISTING_TIMES.columns).agg(*counts)},
+        output_mode="append",
+    )
+
+    def apply(changed: DataFrame, stored: Stored) -> Changes:
+        return Changes(upsert={NEW_LISTINGS: latest_per_key(changed, ["asin"], "-unix_micros(listed_at)")})
+
+    totals = named(
+        early_count="sum(early)",
+        first_day_count="sum(first_day)",
+        first_day_rating="try_divide(sum(stars), sum(ratings))",
+    )
+    updates = counted.watch(LISTING_COUNTS).groupBy(*LISTING_TIMES.columns).agg(*totals)
+    return LiveTable(folder, NEW_LISTINGS, updates, apply, [listings, counted])
+
 
-    def apply(changed: DataFrame, step: Step) -> Changes:
-        stored_products = matching_rows(products.select("asin"), changed, ["asin"])
-        changed = step.keep(salted_join(changed, stored_products, "asin", "left_anti"))
-        known = upsert(matching_rows(step.stored(ARRIVALS), changed, ["asin"]), changed, ARRIVALS.key)
-        listings = known.where("seq IS NULL").selectExpr("asin", "received_at AS listed_at")
-        counted = (
-            salted_join(known, listings, "asin")
-            .groupBy("asin", "listed_at")
-            .agg(
-                *named(
-                    early_count="count_if(received_at < listed_at)",
-                    first_day_count=f"count_if(seq IS NOT NULL AND {first_day})",
-                    first_day_rating=f"avg(if({first_day}, rating, NULL))",
-                )
-            )
-        )
-        return Changes(upsert={ARRIVALS: changed, NEW_LISTINGS: counted})
-
-    return LiveTable(folder, NEW_LISTINGS, arrivals, apply)
+def _of_new_products(feed: DataFrame, products: DataFrame, folder: str, **aggregates: str) -> DataFrame:
+    """Updates of the named SQL aggregates for each asin that ``products`` lacked when the folder was first used."""
+    stored = seed(products.selectExpr("asin", "true AS stored"), f"{folder}/seeds/products")
+    by_product = union_all([feed, stored]).where("asin IS NOT NULL").groupBy("asin")
+    return by_product.agg(*named(**aggregates, stored="max(stored)")).where("stored IS NULL").drop("stored")

@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.model import PRODUCTS, REVIEWS, STAGED_PRODUCTS, STAGED_REVIEWS, STAGED_SIMILAR
+from shelfmark.sources.scratch import tidy
 from shelfmark.sources.tables import read_table, read_tables
 from shelfmark.streaming import products, reviews
 from shelfmark.streaming.replay import Replay
 
 
+@tidy
 def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The products of the dump, taken in file by file."""
     replay = Replay(spark, data_dir, output_dir)
@@ -20,6 +22,7 @@ def stream_dump_ingest(spark: SparkSession, data_dir: str, output_dir: str | Non
     return crawled.selectExpr(*PRODUCTS.columns, "record_count")
 
 
+@tidy
 def stream_product_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored products with the product feed applied."""
     replay = Replay(spark, data_dir, output_dir)
@@ -27,6 +30,7 @@ def stream_product_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     return replay.run(products.live_products(replay.feed(STAGED_PRODUCTS), stored, replay.folder))
 
 
+@tidy
 def stream_placeholders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The placeholders that the link feed calls for, and whether the product feed filled them."""
     replay = Replay(spark, data_dir, output_dir)
@@ -34,6 +38,7 @@ def stream_placeholders(spark: SparkSession, data_dir: str, output_dir: str | No
     return replay.run(products.live_placeholders(*feeds, read_table(spark, data_dir, PRODUCTS), replay.folder))
 
 
+@tidy
 def stream_listing_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each new product's reviews before its listing and on its first day."""
     replay = Replay(spark, data_dir, output_dir)
@@ -41,24 +46,28 @@ def stream_listing_reviews(spark: SparkSession, data_dir: str, output_dir: str |
     return replay.run(products.live_listings(*feeds, read_table(spark, data_dir, PRODUCTS), replay.folder))
 
 
+@tidy
 def stream_review_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each review of the feed exactly once."""
     replay = Replay(spark, data_dir, output_dir)
     return replay.run(reviews.live_reviews(replay.feed(STAGED_REVIEWS), replay.folder))
 
 
+@tidy
 def stream_daily_rating(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product's daily mean rating over the feed."""
     replay = Replay(spark, data_dir, output_dir)
     return replay.run(reviews.live_daily_ratings(replay.feed(STAGED_REVIEWS), replay.folder))
 
 
+@tidy
 def stream_most_helpful_reviews(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every product's most-helpful-reviews panel over the feed."""
     replay = Replay(spark, data_dir, output_dir)
     return replay.run(reviews.live_review_panels(replay.feed(STAGED_REVIEWS), replay.folder))
 
 
+@tidy
 def stream_top_reviewers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each group's ten most active customers, over the stored reviews and the feed."""
     replay = Replay(spark, data_dir, output_dir)
@@ -66,6 +75,7 @@ def stream_top_reviewers(spark: SparkSession, data_dir: str, output_dir: str | N
     return replay.run(reviews.live_leaderboard(replay.feed(STAGED_REVIEWS), *stored, replay.folder))
 
 
+@tidy
 def stream_feed_health(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The review feed's volume and defects, hour by hour."""
     replay = Replay(spark, data_dir, output_dir)

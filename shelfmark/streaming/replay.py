@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.ingest.restore import restore_dump
 from shelfmark.model import Table
 from shelfmark.sources.files import Location
-from shelfmark.sources.scratch import scratch_folder
+from shelfmark.sources.scratch import scratch_folder, temporary_folder
 from shelfmark.sources.tables import read_table, watch_table
 from shelfmark.streaming.live_table import LiveTable
 
@@ -29,7 +29,7 @@ class Replay:
 
     def feed(self, table: Table) -> DataFrame:
         """A stream that will deliver the rows of a staged table."""
-        waiting = scratch_folder(self._spark, "deliveries")
+        waiting = temporary_folder(self._spark, "deliveries")
         rows = read_table(self._spark, self._data_dir, table).selectExpr("*", "batch_no AS delivery")
         rows.write.parquet(waiting, partitionBy="delivery")
         return watch_table(self._spark, self._inbox_for(waiting), table)
@@ -54,7 +54,8 @@ class Replay:
 
     def _inbox_for(self, waiting_dir: str) -> str:
         """A new, empty inbox, into which ``run`` will move the ``<name>=<batch>`` folders of ``waiting_dir``."""
-        waiting, inbox = Location(self._spark, waiting_dir), Location(self._spark, scratch_folder(self._spark, "inbox"))
+        waiting = Location(self._spark, waiting_dir)
+        inbox = Location(self._spark, temporary_folder(self._spark, "inbox"))
         inbox.make_folder()
         for name in waiting.names():
             self._moves[int(name.partition("=")[2])].append((waiting / name, inbox / name))

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import named, union_all
+from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.model import REVIEWS, Table
 from shelfmark.operators.constraints import rejection_reason
-from shelfmark.operators.merge import matching_rows, missing_rows, upsert
-from shelfmark.reports.common import review_panels, reviewer_leaderboard, reviews_per_customer_and_group
+from shelfmark.operators.merge import matching_rows, upsert
+from shelfmark.reports.common import PANEL_ORDERS, review_panels, reviewer_leaderboard
 from shelfmark.sources.store import Changes
-from shelfmark.streaming.live_table import LiveTable, Step
+from shelfmark.streaming.live_table import LiveTable, Stored
+from shelfmark.streaming.relay import Relay, join_streams, seed
 
 UNIQUE_REVIEWS = Table("reviews", f"{REVIEWS.schema}, seq bigint", REVIEWS.key)
 DAILY_RATINGS = Table(
     "daily_ratings", "asin string, review_date date, review_count bigint, avg_rating double", ("asin", "review_date")
 )
+RATING_CHANGES = Table("rating_changes", "asin string, review_date date, reviews bigint, stars bigint")
 PANELS = Table("panels", f"label string, position bigint, {REVIEWS.schema}", ("asin", "label", "position"))
 REVIEW_COUNTS = Table(
     "review_counts", "customer_id string, group_name string, review_count bigint", ("customer_id", "group_name")
@@ -32,17 +34,19 @@ FEED_HEALTH_PARTS = Table("feed_health_parts", f"{FEED_HEALTH.schema}, seq_range
 IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in REVIEWS.required)
 
 SEQS_PER_RANGE = 4_096
+REVIEW_NUMBERS_PER_RANGE = 4_096
 
 
-def first_copies(review_feed: DataFrame) -> DataFrame:
-    """A stream of updates with each review key's row of the lowest ``seq`` so far.
+def first_copies(review_feed: DataFrame, **details: str) -> DataFrame:
+    """Each review key's row of the lowest ``seq`` so far, with the named SQL aggregates over all its rows.
 
     ``dropDuplicates`` would keep whichever copy arrives first, which differs from run to run.
     """
     firsts = review_feed.groupBy(*REVIEWS.key).agg(
-        *named(**{column: f"min_by({column}, seq)" for column in ("rating", "votes", "helpful")}, seq="min(seq)")
+        *named(**{column: f"min_by({column}, seq)" for column in ("rating", "votes", "helpful")}, seq="min(seq)"),
+        *named(**details),
     )
-    return firsts.selectExpr(*UNIQUE_REVIEWS.columns)
+    return firsts.selectExpr(*UNIQUE_REVIEWS.columns, *details)
 
 
 def live_reviews(review_feed: DataFrame, folder: str) -> LiveTable:
@@ -53,33 +57,50 @@ def live_reviews(review_feed: DataFrame, folder: str) -> LiveTable:
 
 
 def live_daily_ratings(review_feed: DataFrame, folder: str) -> LiveTable:
-    """Each asin's review count and mean rating per day. A late review corrects its own day only."""
+    """Each asin's review count and mean rating per day. A late review corrects its own day only.
 
-    def apply(changed: DataFrame, step: Step) -> Changes:
-        same_days = matching_rows(step.stored(UNIQUE_REVIEWS), changed, DAILY_RATINGS.key)
-        days = upsert(same_days, changed, REVIEWS.key).groupBy(*DAILY_RATINGS.key)
-        ratings = days.agg(*named(review_count="count(*)", avg_rating="avg(rating)"))
-        return Changes(upsert={UNIQUE_REVIEWS: changed, DAILY_RATINGS: ratings})
-
-    return LiveTable(folder, DAILY_RATINGS, first_copies(review_feed.where(IS_COMPLETE)), apply)
+    The state of a review holds its versions, each with the time of the micro-batch that brought
+    it. So it can tell what the review counted for before, and pass on just the difference.
+    """
+    versions = review_feed.where(IS_COMPLETE).groupBy(*REVIEWS.key)
+    counted = versions.agg(*named(seen="collect_set(struct(seq, rating, now() AS at))")).selectExpr(
+        *DAILY_RATINGS.key,
+        "array_min(seen).rating AS rating",
+        "array_min(filter(seen, version -> version.at <> now())).rating AS earlier",
+    )
+    differences = named(reviews="count(*) - count(earlier)", stars="sum(rating) - coalesce(sum(earlier), 0)")
+    changes = Relay(
+        f"{folder}/steps/changes",
+        counted,
+        lambda reviews: {RATING_CHANGES: reviews.groupBy(*DAILY_RATINGS.key).agg(*differences)},
+    )
+    days = changes.watch(RATING_CHANGES).groupBy(*DAILY_RATINGS.key)
+    ratings = days.agg(*named(review_count="sum(reviews)", avg_rating="sum(stars) / sum(reviews)"))
+    return LiveTable(folder, DAILY_RATINGS, ratings, relays=[changes])
 
 
 def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5) -> LiveTable:
     """Each asin's most-helpful-reviews panel.
 
-    New reviews only compete with those on the panel. All of an asin's reviews are ranked again
-    just when one on its panel is corrected by an earlier copy, and so may have to make way.
+    An earlier copy can correct a review, which may then have to make way for any other. So all
+    reviews stay in the state, in ranges of review numbers. A range passes on its own best and its
+    corrected reviews, and the panel is chosen from what the asin's ranges have passed on.
     """
+    gathered = named(reviews=f"collect_set(struct({listed(UNIQUE_REVIEWS.columns)}))")
+    in_range = f"asin, review_no DIV {REVIEW_NUMBERS_PER_RANGE}"
 
-    def apply(changed: DataFrame, step: Step) -> Changes:
-        shown = matching_rows(step.stored(PANELS), changed, ["asin"]).selectExpr(*REVIEWS.columns)
-        latest = changed.selectExpr(*REVIEWS.key, "struct(rating, helpful) AS now")
-        corrected = shown.join(latest, list(REVIEWS.key)).where("now <> struct(rating, helpful)")
-        waiting = matching_rows(step.stored(UNIQUE_REVIEWS), corrected, ["asin"])
-        rivals = upsert(shown.unionByName(waiting.drop("seq")).distinct(), changed, REVIEWS.key)
-        return Changes(upsert={UNIQUE_REVIEWS: changed, PANELS: review_panels(step.keep(rivals), k)})
+    def contenders(ranges: DataFrame) -> dict[Table, DataFrame]:
+        reviews = first_copies(ranges.selectExpr("inline(reviews)"), copies="count(*)")
+        places = (f"row_number() OVER (PARTITION BY {in_range} ORDER BY {order})" for order in PANEL_ORDERS.values())
+        placed = reviews.selectExpr("*", f"least({listed(places)}) AS place")
+        return {UNIQUE_REVIEWS: placed.where(f"place <= {k} OR copies > 1")}
 
-    return LiveTable(folder, PANELS, first_copies(review_feed.where(IS_COMPLETE)), apply)
+    def apply(products: DataFrame, stored: Stored) -> Changes:
+        return Changes(upsert={PANELS: review_panels(first_copies(products.selectExpr("inline(reviews)")), k)})
+
+    numbered = review_feed.where(IS_COMPLETE).selectExpr("*", f"struct({in_range}) AS review_range")
+    best = Relay(f"{folder}/steps/contenders", numbered.groupBy("review_range").agg(*gathered), contenders)
+    return LiveTable(folder, PANELS, best.watch(UNIQUE_REVIEWS).groupBy("asin").agg(*gathered), apply, [best])
 
 
 def live_leaderboard(
@@ -87,24 +108,26 @@ def live_leaderboard(
 ) -> LiveTable:
     """Each group's ``k`` most active customers, over the stored ``reviews`` and the feed together.
 
+    The stored tables are read into the state once, as they are when the folder is first used.
     Counts only grow, so the new leaders are among the old ones and those whose count just changed.
     """
-
-    def initial(step: Step) -> dict[Table, DataFrame]:
-        counts = step.keep(reviews_per_customer_and_group(products, reviews))
-        return {REVIEW_COUNTS: counts, LEADERBOARD: reviewer_leaderboard(counts, k)}
+    stored_keys = seed(reviews.select(*REVIEWS.key), f"{folder}/seeds/reviews")
+    groups = seed(products.select("asin", "group_name"), f"{folder}/seeds/products")
+    new_keys = review_feed.where(IS_COMPLETE).select(*REVIEWS.key).union(stored_keys).dropDuplicates()
+    added = Relay(
+        f"{folder}/steps/added",
+        join_streams(new_keys, groups, "asin").select(*REVIEW_COUNTS.key),
+        lambda grouped: {REVIEW_COUNTS: grouped.groupBy(*REVIEW_COUNTS.key).agg(*named(review_count="count(*)"))},
+        output_mode="append",
+    )
 
     def combine(aggregate: str, *counts: DataFrame) -> DataFrame:
         return union_all(counts).groupBy(*REVIEW_COUNTS.key).agg(*named(review_count=f"{aggregate}(review_count)"))
 
-    def apply(new_keys: DataFrame, step: Step) -> Changes:
-        added = step.keep(reviews_per_customer_and_group(products, missing_rows(new_keys, reviews, REVIEWS.key)))
-        raised = step.keep(combine("sum", added, matching_rows(step.stored(REVIEW_COUNTS), added, REVIEW_COUNTS.key)))
-        leaders = reviewer_leaderboard(combine("max", raised, step.stored(LEADERBOARD)), k)
-        return Changes(upsert={REVIEW_COUNTS: raised}, replace={LEADERBOARD: leaders})
+    def apply(raised: DataFrame, stored: Stored) -> Changes:
+        return Changes(replace={LEADERBOARD: reviewer_leaderboard(combine("max", raised, stored(LEADERBOARD)), k)})
 
-    new_keys = review_feed.where(IS_COMPLETE).select(*REVIEWS.key).dropDuplicates()
-    return LiveTable(folder, LEADERBOARD, new_keys, apply, initial=initial)
+    return LiveTable(folder, LEADERBOARD, combine("sum", added.watch(REVIEW_COUNTS)), apply, [added])
 
 
 def live_feed_health(review_feed: DataFrame, folder: str, late_after_days: int = 7) -> LiveTable:
@@ -125,8 +148,8 @@ def live_feed_health(review_feed: DataFrame, folder: str, late_after_days: int =
     hour = f"timestamp_seconds({seconds} - pmod({seconds}, 3600))"
     parts = review_feed.groupBy(*named(window_start=hour, seq_range=f"seq DIV {SEQS_PER_RANGE}")).agg(*named(**counts))
 
-    def apply(changed: DataFrame, step: Step) -> Changes:
-        same_hours = matching_rows(step.stored(FEED_HEALTH_PARTS), changed, FEED_HEALTH.key)
+    def apply(changed: DataFrame, stored: Stored) -> Changes:
+        same_hours = matching_rows(stored(FEED_HEALTH_PARTS), changed, FEED_HEALTH.key)
         hours = upsert(same_hours, changed, FEED_HEALTH_PARTS.key).groupBy(*FEED_HEALTH.key)
         totals = hours.agg(*named(**{name: f"sum({name})" for name in counts}))
         return Changes(upsert={FEED_HEALTH_PARTS: changed, FEED_HEALTH: totals})

@@ -1,7 +1,9 @@
 """Live tables under the conditions that the plain replay does not create: reordering and crashes."""
 
 import os
+from dataclasses import replace
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,9 +16,20 @@ from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_tables, watch_table
 from shelfmark.streaming import products, queries, reviews
 from shelfmark.streaming.live_table import LiveTable
+from shelfmark.streaming.relay import Relay
 from tests.brute_force import stored_tables
 from tests.small_dump import write_text
-from tests.support import assert_matches_sql, assert_same_rows, frame_of, read_rows, write_data_folder, write_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame_of,
+    read_rows,
+    rows_read,
+    write_data_folder,
+    write_rows,
+)
+
+NEW_YEAR = datetime(2024, 1, 1, tzinfo=UTC)
 
 # Each query's live table, with the feeds and stored tables it takes.
 LIVE_TABLES = {
@@ -37,7 +50,7 @@ def open_inbox(spark, inbox, table):
 
 
 def staged_review(seq, review_no, helpful, asin="A"):
-    return seq, 1, datetime(2024, 1, 1, tzinfo=UTC), asin, date(2024, 1, 1), "C", review_no, 5, 9, helpful
+    return seq, 1, NEW_YEAR, asin, date(2024, 1, 1), "C", review_no, 5, 9, helpful
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
@@ -135,4 +148,78 @@ def test_a_late_dump_file_does_not_overwrite_a_later_record(spark, tmp_path):
     crawled = store.read(products.CRAWLED_PRODUCTS).select("asin", "product_id", "title", "record_count")
     assert_same_rows(crawled.collect(), [("A", 1, "newer", 2), ("B", 2, None, 1), ("C", None, None, 0)])
     rejected = (9, "batch_no=9/z.txt", 2, "faulty", 0, "Id:   x\nASIN: C")
-    assert_same_rows(store.read(REJECTED_RECORDS).collect(), [rejected])
+    (parser,) = products.live_dump_products(spark, str(tmp_path / "inbox"), str(tmp_path / "live")).relays
+    assert_same_rows(parser.read(REJECTED_RECORDS).collect(), [rejected])
+
+
+def test_rejected_product_changes_reach_the_quarantine_whole(spark, tmp_path):
+    feed = open_inbox(spark, tmp_path / "inbox", STAGED_PRODUCTS)
+    live = products.live_products(feed, frame_of(spark, PRODUCTS, []), str(tmp_path / "live"))
+    details = [("A", "fits"), (None, "no code"), ("A", "t" * 501)]
+    changes = [(seq, 1, NEW_YEAR, asin, 7, title, 1, "Book") for seq, (asin, title) in enumerate(details)]
+    write_rows(tmp_path / "inbox/0.parquet", STAGED_PRODUCTS, changes)
+    live.catch_up()
+    assert_same_rows(live.read_quarantine().collect(), [(*changes[1], "null_value"), (*changes[2], "too_long")])
+    assert live.read().first().title == "fits"
+
+
+def test_a_step_that_crashes_after_passing_rows_on_does_not_pass_them_again(spark, tmp_path):
+    class Crashing(Relay):
+        def take_batch(self, rows, batch_id):
+            super().take_batch(rows, batch_id)
+            raise RuntimeError("power cut")
+
+    live = reviews.live_daily_ratings(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
+    write_rows(tmp_path / "inbox/0.parquet", STAGED_REVIEWS, [staged_review(1, 1, 0), staged_review(2, 2, 0)])
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        replace(live, relays=[Crashing(**vars(relay)) for relay in live.relays]).catch_up()
+    write_rows(tmp_path / "inbox/1.parquet", STAGED_REVIEWS, [staged_review(2, 2, 0), staged_review(3, 3, 0)])
+    live.catch_up()
+    assert live.read().first().review_count == 3
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_daily_rating",
+        "stream_dump_ingest",
+        "stream_listing_reviews",
+        "stream_most_helpful_reviews",
+        "stream_placeholders",
+        "stream_top_reviewers",
+    ],
+)
+def test_a_small_increment_does_not_read_the_history(spark, tmp_path, name):
+    def rows_about(numbers):
+        codes = [f"P{number}" for number in numbers]
+        return {
+            PRODUCTS: [(code, None, None, None, "Book") for code in codes[::2]],
+            REVIEWS: [staged_review(0, 0, 0, code)[3:] for code in codes],
+            STAGED_PRODUCTS: [(len(codes), 1, NEW_YEAR, code, None, None, None, None) for code in codes],
+            STAGED_SIMILAR: [("A", code, 1, NEW_YEAR) for code in codes],
+            STAGED_REVIEWS: [staged_review(len(codes), len(codes), 0, code) for code in codes],
+        }
+
+    def deliver(numbers):
+        for table in feeds:
+            write_rows(tmp_path / table.name / f"{len(numbers)}.parquet", table, rows_about(numbers)[table])
+        write_text(tmp_path / f"dump/{len(numbers)}.txt", "".join(f"Id:   {n}\nASIN: P{n}\n" for n in numbers))
+
+    history = range(5_000)
+    from_dump = partial(products.live_dump_products, spark, f"{tmp_path}/dump")
+    build, feeds, stored = LIVE_TABLES.get(name, (from_dump, [], []))
+    deliver(history)
+    streams = [watch_table(spark, tmp_path / table.name, table) for table in feeds]
+    for table in stored:
+        write_rows(tmp_path / f"{table.name}.parquet", table, rows_about(history)[table])
+    live = build(*streams, *read_tables(spark, tmp_path, *stored), str(tmp_path / "live"))
+    assert rows_read(spark, [query.runId for query in live.catch_up()]) >= len(history)
+    deliver(range(4))
+    assert 0 < rows_read(spark, [query.runId for query in live.catch_up()]) < 100
+
+
+def test_a_backlog_can_be_taken_in_small_micro_batches(spark, tmp_path):
+    for seq in range(3):
+        write_rows(tmp_path / f"inbox/{seq}.parquet", STAGED_REVIEWS, [staged_review(seq, seq, 0)])
+    live = reviews.live_reviews(watch_table(spark, tmp_path / "inbox", STAGED_REVIEWS, 1), str(tmp_path / "live"))
+    assert [progress.numInputRows for progress in live.catch_up()[0].recentProgress] == [1, 1, 1]
