@@ -6,44 +6,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.graph import structure, suggestions, walks
 from shelfmark.model import FEATURED_ASIN, PRODUCTS, SIMILAR_PRODUCTS
+from shelfmark.sources.scratch import tidy
 from shelfmark.sources.tables import read_table, read_tables
 
 
+@tidy
 def similar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The families of products that links connect."""
     return structure.similar_components(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS))
 
 
+@tidy
 def similar_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The densely linked communities within those families."""
     return structure.similar_communities(read_table(spark, data_dir, SIMILAR_PRODUCTS))
 
 
+@tidy
 def similar_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How tightly knit each product's neighbourhood is."""
     return structure.similar_triangles(read_table(spark, data_dir, SIMILAR_PRODUCTS))
 
 
+@tidy
 def similar_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is to a shopper who keeps following links."""
     return walks.similar_pagerank(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS))
 
 
+@tidy
 def similar_hops(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
     """How many clicks it takes from each product to the given one."""
     return walks.similar_hops(read_table(spark, data_dir, SIMILAR_PRODUCTS), asin)
 
 
+@tidy
 def best_seller_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product at which each chain of better-selling alternatives ends."""
     return walks.best_seller_chain(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS))
 
 
+@tidy
 def infer_missing_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A group for each product that has none, taken from its neighbours."""
     return walks.infer_missing_groups(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS))
 
 
+@tidy
 def similar_two_hop_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five more entries for each similar list, from the lists of its entries."""
     return suggestions.similar_two_hop_suggestions(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS))

@@ -6,18 +6,14 @@ executor costs at most the current iteration.
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import literal_rows, named
 from shelfmark.graph.links import all_nodes, undirected_edges, without_self_links
+from shelfmark.graph.waves import spread_in_waves
 from shelfmark.operators.skew import repeated_join, salted_join
 from shelfmark.reports.products import better_selling_links
-from shelfmark.sources.scratch import materialize, read_together, save
-
-# A search keeps each wave as its own table, and folds them into one when there are this many.
-MAX_WAVE_TABLES = 24
+from shelfmark.sources.scratch import materialize, save
 
 
 def similar_pagerank(products: DataFrame, links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -50,8 +46,8 @@ def similar_hops(links: DataFrame, goal: str) -> DataFrame:
     """For each asin that can reach ``goal``: the fewest links needed, and the first step to take."""
     start = literal_rows(links.sparkSession, [{"node": goal, "value": goal}], "node string, value string")
     backwards = links.selectExpr("similar_asin AS sender", "asin AS node")
-    reached = spread_in_waves(start, backwards, "min(sender)")
-    return reached.selectExpr("node AS asin", "wave AS hops", "value AS next_asin")
+    reached = spread_in_waves(start, backwards, "min(value)")
+    return reached.selectExpr("node AS asin", "wave AS hops", "sender AS next_asin")
 
 
 def infer_missing_groups(products: DataFrame, links: DataFrame) -> DataFrame:
@@ -68,28 +64,6 @@ def infer_missing_groups(products: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def spread_in_waves(seeds: DataFrame, edges: DataFrame, choose: str) -> DataFrame:
-    """Breadth-first search from the ``(node, value)`` seeds along ``(sender, node)`` edges.
-
-    Returns every other ``node`` that is reached, with the ``wave`` that reached it, from 1, and its
-    ``value``: the SQL aggregate ``choose`` over the ``sender`` and ``value`` of that wave's senders.
-    """
-    reached = [save(seeds.selectExpr("node", "value", "0 AS wave"), count="count(*)")]
-    with repeated_join(edges, "sender") as join_edges:
-        for wave in count(1):
-            front = reached[-1]
-            if not front.totals["count"]:
-                break
-            if len(reached) >= MAX_WAVE_TABLES:
-                behind, reached = reached[:-1], [save(read_together(reached[:-1])), front]
-                for table in behind:
-                    table.discard()
-            offers = join_edges(front.rows.selectExpr("node AS sender", "value"), "inner")
-            fresh = offers.groupBy("node").agg(*named(value=choose)).join(read_together(reached), "node", "left_anti")
-            reached.append(save(fresh.selectExpr("node", "value", f"{wave} AS wave"), count="count(*)"))
-    return read_together(reached).where("wave > 0")
-
-
 def best_seller_chain(products: DataFrame, links: DataFrame) -> DataFrame:
     """Where a shopper ends who keeps moving to the best-selling similar product that sells better.
 

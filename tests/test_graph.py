@@ -1,14 +1,16 @@
 """The iterative link analyses against textbook versions in plain Python."""
 
+import random
 from collections import Counter, defaultdict
 from itertools import combinations, count, pairwise
+from statistics import multimode
 
 import pytest
 
-from shelfmark.graph import structure, walks
+from shelfmark.graph import structure, walks, waves
 from shelfmark.model import FEATURED_ASIN, PRODUCTS, SIMILAR_PRODUCTS
 from shelfmark.sources.store import empty_table
-from tests.support import assert_same_rows, frame_of, runs
+from tests.support import assert_same_rows, frame_of, runs, with_scratch_folder
 
 
 def links_of(result):
@@ -133,8 +135,33 @@ def test_a_long_chain_takes_few_iterations(spark):
     assert_same_rows(ends.collect(), [(node, "0599", 599 - place) for place, node in enumerate(chain)])
 
 
-def test_a_search_survives_folding_its_waves(spark, monkeypatch):
-    monkeypatch.setattr(walks, "MAX_WAVE_TABLES", 3)
-    links = frame_of(spark, SIMILAR_PRODUCTS, [*pairwise("abcdefg"), *pairwise("gfedcba")])
-    expected = [(node, 6 - place, after) for place, (node, after) in enumerate(pairwise("abcdefg"))]
-    assert_same_rows(walks.similar_hops(links, "g").collect(), expected)
+def test_searches_jump_along_a_long_chain(spark, tmp_path, written_plans):
+    session = with_scratch_folder(spark, tmp_path)
+    chain = [f"{number:04d}" for number in range(600)]
+    links = frame_of(session, SIMILAR_PRODUCTS, pairwise(chain))
+    expected = [(node, 599 - place, after) for place, (node, after) in enumerate(pairwise(chain))]
+    assert_same_rows(walks.similar_hops(links, "0599").collect(), expected)
+
+    groups = {"0000": "Toy", "0598": "Book"}
+    products = frame_of(session, PRODUCTS, [(node, None, None, None, groups.get(node)) for node in chain])
+    expected = [(chain[n], "Toy" if n < 299 else "Book", min(n, abs(598 - n))) for n in range(600) if n not in (0, 598)]
+    assert_same_rows(walks.infer_missing_groups(products, links).collect(), expected)
+    assert len(written_plans[str(tmp_path)]) < 35
+
+
+def test_a_search_through_chains_cycles_and_junctions_equals_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(waves, "STEPS_PER_STRETCH", 3)
+    chance = random.Random(5)
+    edges = {*pairwise(range(100)), *pairwise(range(70, 20, -1)), *pairwise([200, 201, 202, 200]), (202, 50), (7, 7)}
+    edges |= {(chance.randrange(100), chance.randrange(110)) for _ in range(25)}
+    reached = {0: (0, None, "b"), 60: (0, None, "a"), 64: (0, None, "c")}
+    seeds = frame_of(spark, "node int, value string", [(node, value) for node, (*_, value) in reached.items()])
+    for wave in range(1, 100):
+        senders = defaultdict(list)
+        for sender, node in edges:
+            if sender in reached and node not in reached:
+                senders[node].append(sender)
+        for node, of_node in senders.items():
+            reached[node] = (wave, min(of_node), min(multimode(reached[sender][2] for sender in of_node)))
+    found = waves.spread_in_waves(seeds, frame_of(spark, "sender int, node int", edges), "mode(value, true)")
+    assert_same_rows(found.collect(), [(node, *outcome) for node, outcome in reached.items() if outcome[0]])
