@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.terms import TITLE_WORDS
 from shelfmark.graph.links import undirected_edges
 from shelfmark.operators.overlap import similar_sets
+from shelfmark.operators.short_sets import similar_short_sets
 from shelfmark.reports.common import audiences
 
 
@@ -18,8 +19,8 @@ def shared_audience(reviews: DataFrame, min_jaccard: float = 0.6, min_customers:
 
 def similar_titles(products: DataFrame, links: DataFrame, min_jaccard: float = 0.7, min_words: int = 3) -> DataFrame:
     """The pairs of products whose titles have nearly the same words, and whether they are ``linked``."""
-    words = products.selectExpr("asin AS set_id", f"explode({TITLE_WORDS}) AS member")
-    pairs = similar_sets(words, min_jaccard, min_words).spelled_out()
+    titles = products.selectExpr("asin AS set_id", f"{TITLE_WORDS} AS members").where(f"size(members) >= {min_words}")
+    pairs = similar_short_sets(titles, min_jaccard).spelled_out()
     linked = undirected_edges(links).selectExpr("low AS set_a", "high AS set_b", "true AS linked")
     return pairs.join(linked, ["set_a", "set_b"], "left").selectExpr(
         "set_a AS asin_a", "set_b AS asin_b", "jaccard", "linked IS NOT NULL AS linked"

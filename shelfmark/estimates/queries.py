@@ -6,34 +6,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.estimates import near_duplicates, sketches
 from shelfmark.model import CATEGORY_PATH_NODES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
+from shelfmark.sources.scratch import tidy
 from shelfmark.sources.tables import read_table, read_tables
 
 
+@tidy
 def approx_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different customers reviewed each category."""
     return sketches.reviewers_by_category(*read_tables(spark, data_dir, CATEGORY_PATH_NODES, REVIEWS))
 
 
+@tidy
 def approx_rolling_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many customers were active in each group over the trailing twelve months."""
     return sketches.rolling_reviewers(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def approx_sales_rank_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of sales ranks in each group."""
     return sketches.sales_rank_quantiles(read_table(spark, data_dir, PRODUCTS))
 
 
+@tidy
 def approx_heavy_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that write an outsized share of all reviews."""
     return sketches.heavy_reviewers(read_table(spark, data_dir, REVIEWS))
 
 
+@tidy
 def approx_shared_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products with largely the same customers."""
     return near_duplicates.shared_audience(read_table(spark, data_dir, REVIEWS))
 
 
+@tidy
 def approx_similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products with nearly the same title."""
     return near_duplicates.similar_titles(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS))

@@ -15,6 +15,7 @@ from shelfmark.operators.merge import add_placeholders, insert_missing, upsert
 from shelfmark.operators.overlap import similar_sets
 from shelfmark.operators.ranking import number_rows, running_total, slice_in_order, top_k_per_group
 from shelfmark.operators.routes import leading_routes
+from shelfmark.operators.short_sets import meetings, similar_short_sets
 from shelfmark.operators.skew import (
     ROWS_PER_TASK_SETTING,
     count_up_to,
@@ -52,6 +53,16 @@ def test_salted_join_spreads_a_table_joined_to_its_own_totals(strained):
     assert largest_task_share(salted_join(rows, totals, "key")) < 0.45
 
 
+def test_a_compressible_table_is_salted_and_the_copies_are_not_broadcast(spark, tmp_path):
+    spark.range(3_000_000).selectExpr("0L AS key", "id DIV 1000 AS id").write.parquet(str(tmp_path / "rows"))
+    assert sum(file.stat().st_size for file in (tmp_path / "rows").iterdir()) < 100_000
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert max(hot_keys(rows, "key").salts.values()) >= 6
+    joined = salted_join(rows, spark.range(5).toDF("key"), "key").selectExpr("sum(id)")
+    assert joined.collect() == rows.selectExpr("sum(id)").collect()
+    assert "Generate explode" in physical_plan(joined) and "Broadcast" not in physical_plan(joined)
+
+
 def test_salted_join_refuses_what_it_would_get_wrong(strained):
     rows = lopsided(strained)
     with pytest.raises(ValueError, match="repeat unmatched rows"):
@@ -125,12 +136,15 @@ def test_catalog_rules_spare_placeholders_and_odd_ratings(spark):
         empty_catalog(spark),
         products=frame_of(spark, PRODUCTS, products + placeholders),
         reviews=frame_of(spark, REVIEWS, reviews),
+        similar_products=frame_of(spark, SIMILAR_PRODUCTS, [("a", None), (None, "a")]),
     )
     expected = [
         ("products", "product_id", "repeated_key", "1"),
         ("products", "title", "too_long", "a"),
         ("products", "group_name", "missing_parent", "Unknown"),
         ("reviews", "rating", "null", "a|2020-01-02|C|0"),
+        ("similar_products", "similar_asin", "null", "a|<null>"),
+        ("similar_products", "asin", "null", "<null>|a"),
     ]
     assert_same_rows(catalog_violations(catalog).collect(), expected)
 
@@ -165,6 +179,29 @@ def test_similar_sets_misses_no_pair_of_any_size(spark, threshold, task_rows):
     assert_same_rows(similar_sets(members, threshold, 2).spelled_out().collect(), expected)
 
 
+def test_short_sets_are_found_against_all_pairs(spark):
+    chance, sets = random.Random(4), {}
+    for family in range(150):
+        base = chance.sample(range(300), 3 + family % 20)
+        for variant in range(5):
+            kept = chance.sample(base, chance.randint(len(base) * 3 // 4, len(base)))
+            sets[f"{family}-{variant}"] = {*kept, *chance.sample(range(300), chance.randint(0, 1))}
+    expected = {
+        (a, b, shared, shared / len(sets[a] | sets[b]))
+        for a, b in combinations(sorted(sets), 2)
+        if 10 * (shared := len(sets[a] & sets[b])) >= 7 * len(sets[a] | sets[b])
+    }
+    rows = spark.createDataFrame([(name, list(sets[name])) for name in sets], "set_id string, members array<int>")
+    found = set(map(tuple, similar_short_sets(rows, 0.7).spelled_out().collect()))
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+
+
+def test_frequent_members_alone_make_no_short_sets_meet(spark):
+    # All 200 million pairs of these sets share two of four members.
+    sets = spark.range(20_000).selectExpr("id AS set_id", "array(-2L, -1L, id DIV 150, 1000 + id % 150) AS members")
+    assert meetings(sets, 0.7).isEmpty()
+
+
 def test_pairs_exactly_at_the_threshold_are_found_when_what_they_share_is_commonest(spark):
     # Each pair shares 3n members and has n of its own on either side, so its Jaccard index is 0.6.
     members = [
