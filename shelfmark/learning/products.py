@@ -16,9 +16,8 @@ from shelfmark.sources.scratch import save
 # Every fifth product is kept out of training, to measure the models on.
 IS_HELD_OUT = "product_id % 5 <=> 0"
 
-# Words are hashed into this many buckets, or fewer if one weight per group and bucket would be too many.
+# Words are hashed into this many buckets. The model holds one weight per bucket and group.
 WORD_BUCKETS = 1 << 18
-MAX_MODEL_WEIGHTS = 1 << 24
 
 # Most title words are rare, and light smoothing lets them count. Chosen by cross-validation.
 WORD_SMOOTHING = 0.03
@@ -63,7 +62,7 @@ def predict_sales_rank(products: DataFrame, reviews: DataFrame, links: DataFrame
     return model.transform(examples).selectExpr("asin", "split", "log_rank", "predicted_log_rank")
 
 
-def classify_group_from_title(products: DataFrame) -> DataFrame:
+def classify_group_from_title(products: DataFrame, buckets: int = WORD_BUCKETS) -> DataFrame:
     """Every titled product with the group that a naive Bayes model reads from the title's words."""
     titled = products.where("title IS NOT NULL").selectExpr(
         "asin", f"{_split('group_name IS NULL', 'unlabelled')} AS split", "group_name", f"{TITLE_WORDS} AS words"
@@ -73,7 +72,6 @@ def classify_group_from_title(products: DataFrame) -> DataFrame:
         return titled.selectExpr("asin", "split", "group_name", "string(NULL) AS predicted_group")
 
     groups = StringIndexer(inputCol="group_name", outputCol="label").fit(examples)
-    buckets = min(WORD_BUCKETS, MAX_MODEL_WEIGHTS // len(groups.labels))
     model = Pipeline(
         stages=[
             HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),

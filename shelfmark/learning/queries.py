@@ -6,45 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.learning import customers, products, recommendations, reviews, rings
 from shelfmark.model import CATEGORY_PATH_NODES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
+from shelfmark.sources.scratch import tidy
 from shelfmark.sources.tables import read_table, read_tables
 
 
+@tidy
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews from 2023 on, each with the rating that earlier reviews lead one to expect."""
     return reviews.predict_ratings(read_table(spark, data_dir, REVIEWS))
 
 
+@tidy
 def predict_review_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews from 2023 on, each with the share of voters expected to find it helpful."""
     return reviews.predict_review_helpfulness(read_table(spark, data_dir, REVIEWS))
 
 
+@tidy
 def recommend_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unreviewed products for every customer, as of the start of 2023."""
     return recommendations.recommend_products(*read_tables(spark, data_dir, REVIEWS, PRODUCTS, SIMILAR_PRODUCTS))
 
 
+@tidy
 def predict_similar_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """A similar list for every product that has none, or whose own is held out."""
     tables = read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS, CATEGORY_PATH_NODES, REVIEWS)
     return recommendations.predict_similar_links(*tables)
 
 
+@tidy
 def predict_sales_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimated sales rank for every product, from its reviews, links and group."""
     return products.predict_sales_rank(*read_tables(spark, data_dir, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS))
 
 
+@tidy
 def classify_group_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group that each product's title suggests."""
     return products.classify_group_from_title(read_table(spark, data_dir, PRODUCTS))
 
 
+@tidy
 def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five segments of customers, by activity, ratings and helpfulness."""
     return customers.reviewer_segments(read_table(spark, data_dir, REVIEWS))
 
 
+@tidy
 def suspicious_reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that review in lockstep, ring by ring."""
     return rings.suspicious_reviewer_rings(*read_tables(spark, data_dir, REVIEWS, PRODUCTS))

@@ -2,49 +2,119 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named
 from shelfmark.operators.contraction import connected_components
-from shelfmark.operators.overlap import similar_sets
 from shelfmark.operators.skew import salted_join
-from shelfmark.sources.scratch import materialize
+from shelfmark.sources.scratch import materialize, save, tidy
+
+# Added to the numbers of moves and accounts, so that a coincidence is not taken for common in a tiny table.
+PRIOR_MOVES = 100_000
+PRIOR_ACCOUNTS = 10_000
+
+_CELL = ["work", "rating", "day"]
 
 
+@tidy
 def suspicious_reviewer_rings(
-    reviews: DataFrame, products: DataFrame, min_products: int = 2, min_jaccard: float = 0.5
+    reviews: DataFrame, products: DataFrame, days_apart: int = 3, min_products: int = 3, false_alarms: float = 1e-4
 ) -> DataFrame:
-    """Rings of accounts that keep giving the same products the same rating in the same week.
+    """Rings of accounts that keep giving the same products the same rating at most ``days_apart``.
+
+    A *move* is a product, a rating and a day. Its *crowd* is all moves that coincide with it, so
+    the crowd's share of all moves is the chance that any one review would. Two accounts are in
+    lockstep if they coincide on at least ``min_products``, and so improbably, given how much each
+    writes, that only the share ``false_alarms`` of independent accounts would have such a partner.
+    A ring is all accounts that lockstep connects. Editions that share reviews count as one
+    product, or each copy would look like a repeat offence.
+
+    Returns one row per account: the ``ring``, named by its smallest id, the ``ring_size``, the
+    account's ``move_count``, and the products, share and mean rating of its moves with other members.
+    """
+    moves = salted_join(reviews.drop("votes", "helpful"), _works(reviews, products), "asin")
+    moves = materialize(moves.selectExpr("customer_id", "work", "rating", "unix_date(review_date) AS day").distinct())
+    accounts = save(
+        moves.groupBy("customer_id").agg(*named(move_count="count(*)")),
+        moves=f"coalesce(sum(move_count), 0) + {PRIOR_MOVES}",
+        accounts=f"count(*) + {PRIOR_ACCOUNTS}",
+    )
+    crowded = salted_join(moves, _crowds(moves, days_apart).where("several"), _CELL)
+    crowded = materialize(salted_join(crowded, accounts.rows, "customer_id"))
+
+    scored = _score_pairs(crowded, days_apart, accounts.totals["moves"], min_products)
+    needed = math.log(accounts.totals["accounts"] / false_alarms)
+    edges = materialize(scored.where(f"shared >= {min_products} AND evidence >= {needed}"))
+    members = connected_components(edges.selectExpr("explode(array(low, high)) AS node").distinct(), edges)
+
+    own = crowded.select("customer_id", "move_count", *_CELL)
+    ring_moves = materialize(salted_join(own, members.toDF("customer_id", "ring", "ring_size"), "customer_id"))
+    together = salted_join(ring_moves, _crowds(ring_moves, days_apart, "ring").where("several"), ["ring", *_CELL])
+    return together.groupBy("ring", "customer_id", "ring_size", "move_count").agg(
+        *named(
+            lockstep_products="count(DISTINCT work)",
+            lockstep_share="count(*) / move_count",
+            lockstep_avg_rating="avg(rating)",
+        )
+    )
+
 
-    A *move* is a product, a calendar week and a rating. Two accounts are in lockstep if their
-    moves reach ``min_jaccard``, and a ring is all accounts that lockstep connects. Moves that
-    nobody else made are ignored, so solitary reviews do not dilute the evidence. Editions that
-    share reviews count as one product, or each copy would look like a repeat offence.
+def _crowds(moves: DataFrame, days_apart: int, *within: str) -> DataFrame:
+    """For each move made: its ``crowd``, whether that has ``several`` accounts, and one account per day as ``leaders``.
 
-    Returns one row per account that moved with its ring on at least ``min_products``: the
-    ``ring``, named by its smallest id, the ``ring_size``, the account's ``move_count``, and the
-    products, share and mean rating of the moves it made with other members. This is a list to
-    look into: two accounts can share two moves by chance, while a large ring with many cannot.
+    A day's leader is the account that hashes lowest, so a ring tends to have the same one throughout.
     """
-    moves = materialize(
-        salted_join(reviews.drop("votes", "helpful"), _works(reviews, products), "asin")
-        .selectExpr("customer_id", "struct(work, trunc(review_date, 'WEEK') AS week, rating) AS move")
+    by_day = named(
+        moves="count(*)",
+        low="min(customer_id)",
+        high="max(customer_id)",
+        leader="min_by(customer_id, xxhash64(customer_id))",
+    )
+    series = ", ".join([*within, "work", "rating"])
+    near = f"(PARTITION BY {series} ORDER BY day RANGE BETWEEN {days_apart} PRECEDING AND {days_apart} FOLLOWING)"
+    days = moves.groupBy(*within, *_CELL).agg(*by_day)
+    return days.selectExpr(
+        *within,
+        *_CELL,
+        f"sum(moves) OVER {near} AS crowd",
+        f"min(low) OVER {near} < max(high) OVER {near} AS several",
+        f"collect_set(leader) OVER {near} AS leaders",
+    )
+
+
+def _score_pairs(crowded: DataFrame, days_apart: int, all_moves: int, min_products: int) -> DataFrame:
+    """Accounts ``low`` and ``high`` with the products they have ``shared``, and minus the log of that chance.
+
+    An account is compared only with the leaders of its crowds, so no crowd is expanded into pairs,
+    and the moves of the account with fewer are looked up among those of the other.
+    """
+    crowded = crowded.where(f"move_count >= {min_products}")
+    sizes = crowded.selectExpr("customer_id AS leader", "struct(move_count, customer_id) AS other").distinct()
+    proposed = crowded.selectExpr("struct(move_count, customer_id) AS one", "explode(leaders) AS leader")
+    pairs = (
+        salted_join(proposed.where("leader <> one.customer_id"), sizes, "leader")
+        .selectExpr("least(one, other).customer_id AS customer_id", "greatest(one, other).customer_id AS partner")
         .distinct()
     )
-    ring_moves = materialize(salted_join(moves, _rings(moves, min_products, min_jaccard), "customer_id"))
-    together = _made_by_several(ring_moves, "ring", "move").selectExpr("*", "move AS shared")
+    days_around = f"explode(sequence(day - {days_apart}, day + {days_apart})) AS day"
+    reach = crowded.selectExpr("customer_id AS partner", "move_count AS partner_moves", "work", "rating", days_around)
+    # Any of the account's moves could have been the shared ones. This bounds the log of the ways to choose them.
+    ways = "shared * ln(move_count / shared) + coalesce((shared - move_count) * ln(1 - shared / move_count), 0)"
     return (
-        salted_join(ring_moves, together, ["ring", "move"], "left")
-        .groupBy("ring", "customer_id", "ring_size")
-        .agg(
-            *named(
-                move_count="count(*)",
-                lockstep_products="count(DISTINCT shared.work)",
-                lockstep_share="count(shared) / count(*)",
-                lockstep_avg_rating="avg(shared.rating)",
-            )
+        salted_join(crowded, materialize(pairs), "customer_id")
+        .join(reach, ["partner", *_CELL])
+        .groupBy("customer_id", "partner", "move_count", "work")
+        .agg(*named(surprise=f"max(greatest(ln({all_moves} / crowd / partner_moves), 0))"))
+        .groupBy("customer_id", "partner", "move_count")
+        .agg(*named(shared="count(*)", surprise="sum(surprise)"))
+        .selectExpr(
+            "least(customer_id, partner) AS low",
+            "greatest(customer_id, partner) AS high",
+            "shared",
+            f"surprise - ({ways}) AS evidence",
         )
-        .where(f"lockstep_products >= {min_products}")
     )
 
 
@@ -66,21 +136,3 @@ def _works(reviews: DataFrame, products: DataFrame) -> DataFrame:
         .agg(*named(work="min(work)"))
     )
     return products.join(editions, "asin", "left").selectExpr("asin", "coalesce(work, asin) AS work")
-
-
-def _rings(moves: DataFrame, min_moves: int, min_jaccard: float) -> DataFrame:
-    """The ``ring`` and ``ring_size`` of each ``customer_id`` that is in lockstep with another."""
-    joint = salted_join(moves, _made_by_several(moves, "move"), "move", "left_semi")
-    lockstep = similar_sets(joint.selectExpr("customer_id AS set_id", "move AS member"), min_jaccard, min_moves)
-    # Accounts with equal moves are tied to the first of them, not each to every other.
-    edges = materialize(
-        lockstep.pairs.where(f"shared >= {min_moves}")
-        .selectExpr("least(smaller, larger) AS low", "greatest(smaller, larger) AS high")
-        .union(lockstep.groups.where("set_id <> first_id").select("first_id", "set_id"))
-    )
-    accounts = edges.selectExpr("explode(array(low, high)) AS node").distinct()
-    return connected_components(accounts, edges).toDF("customer_id", "ring", "ring_size")
-
-
-def _made_by_several(moves: DataFrame, *key: str) -> DataFrame:
-    return moves.groupBy(*key).count().where("count > 1").drop("count")

@@ -1,6 +1,7 @@
 """The models: complete and valid output, accuracy on held-out rows, and no leak from those rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import islice
@@ -12,7 +13,7 @@ from shelfmark.learning.recommendations import recommend_products
 from shelfmark.learning.rings import suspicious_reviewer_rings
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.registry import all_queries
-from tests.support import assert_same_rows, frame_of, runs, write_data_folder
+from tests.support import assert_same_rows, frame_of, read_rows, runs, sample_data, write_data_folder
 
 CUTOFF = date(2023, 1, 1)
 
@@ -240,12 +241,53 @@ def test_changing_the_held_out_answers_changes_no_prediction(result, spark, tmp_
 def test_ring_members_share_their_moves(result):
     moves = defaultdict(set)
     for review in result.input(REVIEWS):
-        moves[review.customer_id].add((review.asin, review.review_date.isocalendar()[:2], review.rating))
-    assert len({row.customer_id for row in result.rows}) == len(result.rows) <= len(moves) / 5
+        moves[review.customer_id].add((review.asin, review.rating, review.review_date))
+    assert len(result.rows) <= len(moves) / 5
     for row in result.rows:
-        others = set().union(*(made for customer, made in moves.items() if customer != row.customer_id))
-        assert 2 <= row.lockstep_products <= len(moves[row.customer_id] & others)
-        assert row.ring <= row.customer_id and row.ring_size >= 2
+        partners = [other.customer_id for other in result.rows if other.ring == row.ring and other != row]
+        theirs = set().union(*(moves[partner] for partner in partners))
+        near = {(asin, rating, day + timedelta(gap)) for asin, rating, day in theirs for gap in range(-3, 4)}
+        assert 3 <= row.lockstep_products <= len(moves[row.customer_id] & near)
+        assert row.ring <= row.customer_id and row.ring_size == len(partners) + 1
+
+
+def rings_among(spark, written):
+    """Each reported account's ring, given made-up reviews as asin, day, customer and rating."""
+    reviews = [(*key, number, rating, 0, 0) for number, (*key, rating) in enumerate(written)]
+    products = [(asin, None, None, None, None) for asin in {review[0] for review in reviews}]
+    found = suspicious_reviewer_rings(frame_of(spark, REVIEWS, reviews), frame_of(spark, PRODUCTS, products))
+    return dict(found.select("customer_id", "ring").collect())
+
+
+def test_a_pair_is_found_on_any_weekday_and_two_coincidences_are_not(spark):
+    written = [
+        (f"T{shift}{target}", CUTOFF + timedelta(14 * target + shift + late), f"pair{shift}{late}", 5)
+        for shift in range(7)
+        for target in range(6)
+        for late in (0, 1)
+    ]
+    for busy in "ab":
+        written += [(f"{busy * (n > 1)}{n}", CUTOFF + timedelta(n), busy, 4) for n in range(200)]
+    assert rings_among(spark, written) == {f"pair{n}{late}": f"pair{n}0" for n in range(7) for late in (0, 1)}
+
+
+def test_precision_and_recall_on_rings_planted_among_the_sample_reviews(spark):
+    chance = random.Random(9)
+    reviews, products = (read_rows(sample_data("sf0.01"), table) for table in (REVIEWS, PRODUCTS))
+    accounts = iter(chance.sample(sorted({review.customer_id for review in reviews}), 150))
+    planted, members = [], set()
+    for size in (2, 2, 2, 3, 3, 5, 8, 20, 80):
+        ring = list(islice(accounts, size))
+        members.update(ring)
+        for target in chance.sample(products, 8):
+            day, rating = CUTOFF - timedelta(chance.randrange(2000)), chance.choice([1, 5])
+            taking_part = [member for member in ring if chance.random() < 0.85]
+            planted += [(target.asin, day + timedelta(chance.randrange(4)), m, 9999, rating, 0, 0) for m in taking_part]
+    rows = frame_of(spark, REVIEWS, [*(vars(review).values() for review in reviews), *planted])
+    catalog = frame_of(spark, PRODUCTS, [vars(product).values() for product in products])
+    found = {row.customer_id for row in suspicious_reviewer_rings(rows, catalog).collect()}
+    assert len(found & members) >= 0.95 * len(found)
+    assert len(found & members) >= 0.95 * len(members)
 
 
 @pytest.mark.parametrize("session", ["spark", "strained"])
