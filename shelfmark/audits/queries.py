@@ -19,10 +19,11 @@ from shelfmark.model import (
 )
 from shelfmark.operators import constraints
 from shelfmark.plans.batch import APPEND_ONLY_TABLES, staged_paths
-from shelfmark.sources.scratch import scratch_folder
+from shelfmark.sources.scratch import scratch_folder, tidy
 from shelfmark.sources.tables import read_catalog, read_table, read_tables
 
 
+@tidy
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary keys that would occur twice if the staged rows were appended."""
     held = read_tables(spark, data_dir, *APPEND_ONLY_TABLES)
@@ -30,21 +31,25 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(staged.repeated_keys, APPEND_ONLY_TABLES, held, [links, reviews, staged_paths(nodes), nodes]))
 
 
+@tidy
 def product_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that would share an id if the staged products were merged."""
     return staged.product_id_conflicts(*read_tables(spark, data_dir, PRODUCTS, STAGED_PRODUCTS))
 
 
+@tidy
 def catalog_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parent rows that the stored catalog's foreign keys miss."""
     return constraints.catalog_orphans(read_catalog(spark, data_dir))
 
 
+@tidy
 def catalog_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key, uniqueness, null, length and foreign-key rule that the stored catalog breaks."""
     return constraints.catalog_violations(read_catalog(spark, data_dir))
 
 
+@tidy
 def column_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write out the staged rows with a forbidden null or over-long text; their counts per rule."""
     offending = staged.offending_rows(dict(zip(STAGED_TABLES, read_tables(spark, data_dir, *STAGED_TABLES))))
@@ -53,21 +58,25 @@ def column_violations(spark: SparkSession, data_dir: str, output_dir: str | None
     return staged.count_by_rule(spark.read.schema(offending.schema).parquet(folder))
 
 
+@tidy
 def category_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category ids that go by several names, with each name."""
     return staged.category_name_conflicts(*read_tables(spark, data_dir, CATEGORIES, STAGED_PATH_NODES))
 
 
+@tidy
 def repeated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far repeated reviews distort each product's count and mean."""
     return stored.repeated_reviews(read_table(spark, data_dir, REVIEWS))
 
 
+@tidy
 def placeholder_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that are linked to but were never crawled, most wanted first."""
     return stored.placeholder_backlog(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS))
 
 
+@tidy
 def shared_review_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that carry the same reviews as another."""
     return stored.shared_review_editions(read_table(spark, data_dir, REVIEWS))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.columns import key_text, listed, named, union_all
 from shelfmark.model import Table
 from shelfmark.operators.constraints import column_violations, key_violations
-from shelfmark.operators.merge import matching_rows, upsert
+from shelfmark.operators.merge import upsert
 from shelfmark.operators.skew import salted_join
 from shelfmark.sources.scratch import materialize
 
@@ -17,11 +17,9 @@ from shelfmark.sources.scratch import materialize
 def repeated_keys(table: Table, stored: DataFrame, staged: DataFrame) -> DataFrame:
     """The keys of an append-only ``table`` that would occur more than once, and where they come from.
 
-    The narrow tables that are nothing but a key are counted in full, which also shows a row that
-    was stored twice. Of the large ones, only the keys that staged rows use are shuffled.
+    All stored keys are counted, so one that is stored twice shows even if no staged row has it.
     """
-    held = stored if len(table.key) == len(table.columns) else matching_rows(stored, staged, table.key)
-    keys = staged.selectExpr(*table.key, "true AS staged").union(held.selectExpr(*table.key, "false"))
+    keys = staged.selectExpr(*table.key, "true AS staged").union(stored.selectExpr(*table.key, "false"))
     repeats = key_violations(keys, table.key, stored_count="count_if(NOT staged)", staged_count="count_if(staged)")
     key_rest = f"{key_text(table.key[1:])} AS key_rest"
     return repeats.selectExpr(f"'{table.name}' AS table_name", "asin", key_rest, "stored_count", "staged_count")

@@ -23,8 +23,9 @@ def listed(expressions: Iterable[str]) -> str:
 
 
 def key_text(columns: Iterable[str]) -> str:
-    """SQL for a key as readable text, its parts joined by ``|``."""
-    return f"concat_ws('|', {listed(f'string({column})' for column in columns)})"
+    """SQL for a key as readable text: its parts joined by ``|``, with ``<null>`` for a missing one."""
+    parts = (f"coalesce(string({column}), '<null>')" for column in columns)
+    return f"concat_ws('|', {listed(parts)})"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

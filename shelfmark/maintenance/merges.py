@@ -89,7 +89,9 @@ def append_similar(links: DataFrame, staged: DataFrame, known: DataFrame) -> Mer
     The report has every resulting link once, with the flag ``added``.
     """
     reason = f"coalesce({rejection_reason(SIMILAR_PRODUCTS)}, if(known, NULL, 'unknown_product')) AS reason"
-    screened = materialize(_mark_known(staged, known, staged).selectExpr(*staged.columns, reason))
+    # Salting goes by a row's values, so exact copies need a number of their own to be spread out.
+    numbered = materialize(staged.selectExpr("*", "monotonically_increasing_id() AS row_no"))
+    screened = materialize(_mark_known(numbered, known, staged).selectExpr(*staged.columns, reason))
     valid = screened.where("reason IS NULL").select(*SIMILAR_PRODUCTS.key).distinct()
     merge = _add(SIMILAR_PRODUCTS, links, missing_rows(valid, links, SIMILAR_PRODUCTS.key))
     rejected = {STAGED_SIMILAR.quarantine: screened.where("reason IS NOT NULL")}

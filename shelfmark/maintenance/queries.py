@@ -25,9 +25,11 @@ from shelfmark.model import (
     STAGED_REVIEWS,
     STAGED_SIMILAR,
 )
+from shelfmark.sources.scratch import tidy
 from shelfmark.sources.tables import read_tables
 
 
+@tidy
 def upsert_products(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, staged_dir: str | None = None
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def upsert_products(
     return run.commit(merges.upsert_products(*run.read(PRODUCTS, STAGED_PRODUCTS)))
 
 
+@tidy
 def insert_missing_groups(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, staged_dir: str | None = None
 ) -> DataFrame:
@@ -44,6 +47,7 @@ def insert_missing_groups(
     return run.commit(merges.insert_missing_groups(*run.read(PRODUCT_GROUPS, STAGED_PRODUCTS)))
 
 
+@tidy
 def insert_missing_categories(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, staged_dir: str | None = None
 ) -> DataFrame:
@@ -52,6 +56,7 @@ def insert_missing_categories(
     return run.commit(merges.insert_missing_categories(*run.read(CATEGORIES, STAGED_PATH_NODES)))
 
 
+@tidy
 def add_placeholders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, staged_dir: str | None = None
 ) -> DataFrame:
@@ -60,6 +65,7 @@ def add_placeholders(
     return run.commit(merges.add_placeholders(*run.read(PRODUCTS, SIMILAR_PRODUCTS, STAGED_SIMILAR)))
 
 
+@tidy
 def append_reviews(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, staged_dir: str | None = None
 ) -> DataFrame:
@@ -69,6 +75,7 @@ def append_reviews(
     return run.commit(merges.append_reviews(*run.read(REVIEWS, STAGED_REVIEWS), known))
 
 
+@tidy
 def append_similar(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, staged_dir: str | None = None
 ) -> DataFrame:
@@ -78,6 +85,7 @@ def append_similar(
     return run.commit(merges.append_similar(*run.read(SIMILAR_PRODUCTS, STAGED_SIMILAR), known))
 
 
+@tidy
 def append_category_paths(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, staged_dir: str | None = None
 ) -> DataFrame:
@@ -88,6 +96,7 @@ def append_category_paths(
     return run.commit(merges.append_category_paths(*tables, known))
 
 
+@tidy
 def product_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version that each product goes through as the staged rows are applied."""
     return history.product_history(*read_tables(spark, data_dir, PRODUCTS, STAGED_PRODUCTS))

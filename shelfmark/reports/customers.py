@@ -111,7 +111,7 @@ def similar_link_overlap(links: DataFrame, products: DataFrame, nodes: DataFrame
 
     # A link and its reverse have the same figures, so each pair of ends is measured once.
     pairs = links.groupBy(*named(low="least(asin, similar_asin)", high="greatest(asin, similar_asin)")).agg(
-        *named(upward="count_if(asin <= similar_asin)", downward="count_if(asin > similar_asin)")
+        *named(upward="bool_or(asin <= similar_asin)", downward="bool_or(asin > similar_asin)")
     )
     pairs = materialize(join_both_ends(pairs, profiles, hubs(links.toDF("low", "high")), "left"))
     measured = pairs
@@ -125,12 +125,11 @@ def similar_link_overlap(links: DataFrame, products: DataFrame, nodes: DataFrame
         )
         measured = measured.join(shared, ["low", "high"], "left")
 
-    directions = """concat(
-        array_repeat(named_struct('asin', low, 'similar_asin', high), int(upward)),
-        array_repeat(named_struct('asin', high, 'similar_asin', low), int(downward)))"""
-    return measured.selectExpr(
-        f"inline({directions})",
-        "low = high OR (upward > 0 AND downward > 0) AS mutual",
+    directions = "stack(2, low, high, upward, high, low, downward) AS (asin, similar_asin, is_link)"
+    return measured.selectExpr("*", directions).where("is_link").selectExpr(
+        "asin",
+        "similar_asin",
+        "low = high OR (upward AND downward) AS mutual",
         "of_low.group_name = of_high.group_name AS same_group",
         *(f"coalesce({name}, 0) AS shared_{name}" for name in sets),
     )

@@ -31,7 +31,7 @@ def better_selling_links(products: DataFrame, links: DataFrame) -> DataFrame:
 
 def better_selling_similar_all(products: DataFrame, links: DataFrame) -> DataFrame:
     """Every product's better-selling alternatives, best first."""
-    better = better_selling_links(products, links)
+    better = better_selling_links(products, links).distinct()
     return number_rows(better, ["asin"], "similar_rank, similar_asin", "position", hot_keys(links, "asin"))
 
 

@@ -6,131 +6,157 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.model import CATEGORIES, CATEGORY_PATH_NODES, FEATURED_ASIN, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.reports import categories, core, customers, products, trends
+from shelfmark.sources.scratch import tidy
 from shelfmark.sources.tables import read_table, read_tables
 
 
+@tidy
 def product_lookup(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
     """One product, by its code."""
     return core.product_lookup(read_table(spark, data_dir, PRODUCTS), asin)
 
 
+@tidy
 def most_helpful_reviews(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
     """One product's five most helpful reviews leaning high, and the five leaning low."""
     return core.most_helpful_reviews(*read_tables(spark, data_dir, PRODUCTS, REVIEWS), asin)
 
 
+@tidy
 def better_selling_similar(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
     """The similar products that outsell one product."""
     return core.better_selling_similar(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS), asin)
 
 
+@tidy
 def daily_rating(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
     """One product's mean rating, day by day."""
     return core.daily_rating(read_table(spark, data_dir, REVIEWS), asin)
 
 
+@tidy
 def top_sellers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's ten best sellers."""
     return core.top_sellers_by_group(read_table(spark, data_dir, PRODUCTS))
 
 
+@tidy
 def top_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products rated highest by helpful positive reviews."""
     return core.top_rated_products(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def top_rated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five category names rated highest by helpful positive reviews."""
     return core.top_rated_categories(*read_tables(spark, data_dir, CATEGORIES, CATEGORY_PATH_NODES, REVIEWS))
 
 
+@tidy
 def top_reviewers_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's ten most active customers."""
     return core.top_reviewers_by_group(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def most_helpful_reviews_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most-helpful-reviews panel of every product."""
     return products.most_helpful_reviews_all(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def better_selling_similar_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """The better-selling alternatives of every product."""
     return products.better_selling_similar_all(*read_tables(spark, data_dir, PRODUCTS, SIMILAR_PRODUCTS))
 
 
+@tidy
 def top_weighted_products_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's ten best-rated products, with small review counts damped."""
     return products.top_weighted_products_by_group(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status, rank and activity of every product."""
     tables = read_tables(spark, data_dir, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS, CATEGORY_PATH_NODES)
     return products.product_scorecard(*tables)
 
 
+@tidy
 def sales_rank_review_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely sales follow review counts and ratings in each group."""
     return products.sales_rank_review_correlation(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def daily_rating_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and running mean ratings of every product."""
     return trends.daily_rating_all(read_table(spark, data_dir, REVIEWS))
 
 
+@tidy
 def group_rating_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each group's ratings on every calendar day, with a 30-day moving mean."""
     return trends.group_rating_calendar(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def group_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review totals by group and year, with subtotals."""
     return trends.group_year_totals(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def review_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a product got a sudden wave of reviews."""
     return trends.review_bursts(read_table(spark, data_dir, REVIEWS))
 
 
+@tidy
 def category_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled and per-product mean ratings of every category name."""
     return categories.category_ratings(*read_tables(spark, data_dir, CATEGORIES, CATEGORY_PATH_NODES, REVIEWS))
 
 
+@tidy
 def top_sellers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ten best sellers."""
     tables = read_tables(spark, data_dir, PRODUCTS, CATEGORIES, CATEGORY_PATH_NODES)
     return categories.top_sellers_by_category(*tables)
 
 
+@tidy
 def top_reviewers_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's ten most active customers."""
     return categories.top_reviewers_by_category(*read_tables(spark, data_dir, CATEGORY_PATH_NODES, REVIEWS))
 
 
+@tidy
 def category_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category hierarchy, recovered from the products' paths."""
     return categories.category_tree(*read_tables(spark, data_dir, CATEGORIES, CATEGORY_PATH_NODES))
 
 
+@tidy
 def category_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which categories imply which others, as hints at missing classifications."""
     return categories.category_association_rules(read_table(spark, data_dir, CATEGORY_PATH_NODES))
 
 
+@tidy
 def reviewer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity, helpfulness, rating bias and favourite group of every customer."""
     return customers.reviewer_profiles(*read_tables(spark, data_dir, PRODUCTS, REVIEWS))
 
 
+@tidy
 def also_reviewed(spark: SparkSession, data_dir: str, asin: str = FEATURED_ASIN) -> DataFrame:
     """The other products that one product's customers reviewed."""
     return customers.also_reviewed(*read_tables(spark, data_dir, REVIEWS, PRODUCTS, SIMILAR_PRODUCTS), asin)
 
 
+@tidy
 def similar_link_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two ends of each similar-product link have in common."""
     tables = read_tables(spark, data_dir, SIMILAR_PRODUCTS, PRODUCTS, CATEGORY_PATH_NODES, REVIEWS)

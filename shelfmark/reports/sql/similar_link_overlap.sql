@@ -10,4 +10,4 @@ SELECT asin, similar_asin,
           SELECT customer_id FROM reviews WHERE asin = link.asin
           INTERSECT
           SELECT customer_id FROM reviews WHERE asin = link.similar_asin)) AS shared_reviewers
-FROM similar_products AS link
+FROM (SELECT DISTINCT * FROM similar_products) AS link

@@ -2,7 +2,7 @@
 
 import pytest
 
-from shelfmark.model import SIMILAR_PRODUCTS
+from shelfmark.plans.batch import APPEND_ONLY_TABLES
 from shelfmark.registry import all_queries, query_sql
 from tests.awkward_data import awkward_tables
 from tests.support import assert_matches_sql, plain, run_sql, runs, write_data_folder
@@ -21,14 +21,26 @@ def test_the_awkward_tables_give_every_query_something_to_find(result):
 
 
 @pytest.mark.parametrize(
-    "name", ["append_similar", "key_violations", "also_reviewed", "similar_link_overlap", "similar_two_hop_suggestions"]
+    "name",
+    [
+        "also_reviewed",
+        "append_similar",
+        "better_selling_similar_all",
+        "key_violations",
+        "repair_catalog",
+        "similar_link_overlap",
+        "similar_two_hop_suggestions",
+    ],
 )
-def test_links_that_were_stored_twice(spark, tmp_path, name):
+def test_rows_that_were_stored_twice(spark, tmp_path, name):
     tables = awkward_tables()
-    tables[SIMILAR_PRODUCTS] += tables[SIMILAR_PRODUCTS][::3]
+    for table in APPEND_ONLY_TABLES:
+        tables[table] += tables[table][::3]
     data_dir = write_data_folder(tmp_path, tables)
     frame = all_queries()[name](spark, data_dir)
-    assert_matches_sql(frame.columns, frame.collect(), STATEMENTS[name], data_dir)
+    rows = frame.collect()
+    assert_matches_sql(frame.columns, rows, STATEMENTS[name], data_dir)
+    assert len(set(rows)) == len(rows)
 
 
 @runs("most_helpful_reviews", "better_selling_similar", "daily_rating", "top_rated_products", "top_rated_categories")
