@@ -8,7 +8,17 @@ from tests.support import runs
 LISTING = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
 
 
+def listed_columns(name):
+    (entry,) = [line for line in LISTING.splitlines() if line.startswith(f"| `{name}` |")]
+    return entry.split("|")[-2].strip().split(", ")
+
+
 @runs(*all_queries(), on=["sample", "empty"])
 def test_every_query_is_listed_with_its_columns(result):
-    (entry,) = [line for line in LISTING.splitlines() if line.startswith(f"| `{result.name}` |")]
-    assert entry.endswith(f"| {', '.join(result.frame.columns)} |")
+    assert [column.strip("*") for column in listed_columns(result.name)] == result.frame.columns
+
+
+@runs(*all_queries(), on=["sample", "strained"])
+def test_every_result_is_unique_on_its_key(result):
+    key = [column.strip("*") for column in listed_columns(result.name) if column.startswith("**")]
+    assert key and len({tuple(row[column] for column in key) for row in result.rows}) == len(result.rows)

@@ -6,15 +6,29 @@ import pytest
 
 from shelfmark.ingest import extract
 from shelfmark.ingest.records import parse_records
+from shelfmark.model import PRODUCTS
 from shelfmark.registry import all_queries
+from shelfmark.reports.core import better_selling_similar
 from shelfmark.sources.dump_files import read_dump
+from shelfmark.sources.scratch import folders_read
 from tests.small_dump import SMALL_DUMP, write_text
-from tests.support import physical_plan, runs
+from tests.support import frame_of, physical_plan, runs
 
 
 @runs(*all_queries(), on=["sample", "strained"])
-def test_no_python_workers_and_no_joins_without_keys(result):
-    assert not re.search(r"EvalPython|InPandas|InArrow|Cartesian|NestedLoop", physical_plan(result.frame))
+def test_only_cutting_a_dump_needs_python_and_no_join_lacks_keys(result):
+    for plan in [*result.written_plans, physical_plan(result.frame)]:
+        assert not re.search(r"EvalPython|InPandas|InArrow (?!cut\()|Cartesian|NestedLoop", plan)
+
+
+@runs("dump_products", "load_dump", "stream_dump_ingest", on=["sample"])
+def test_the_plans_of_intermediate_tables_are_seen(result):
+    assert any("MapInArrow cut(" in plan for plan in result.written_plans)
+
+
+@runs(*all_queries(), on=["sample", "strained"])
+def test_only_tables_that_the_result_reads_stay_in_the_scratch_folder(result):
+    assert set(result.scratch_folders) <= folders_read(result.frame)
 
 
 @runs(
@@ -38,7 +52,13 @@ def test_a_single_ranking_needs_no_full_sort(result):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-@pytest.mark.parametrize("name", ["product_lookup", "most_helpful_reviews", "better_selling_similar", "daily_rating"])
+def test_building_a_single_product_report_runs_no_job(spark):
+    unreadable = spark.range(1).selectExpr("string(raise_error('read')) AS asin", "'B' AS similar_asin")
+    products = frame_of(spark, PRODUCTS, [("A", 1, None, 2, None), ("B", 2, None, 1, None)])
+    assert "LeftSemi" in physical_plan(better_selling_similar(products, unreadable, "A"))
+
+
+@pytest.mark.parametrize("name", ["product_lookup", "most_helpful_reviews", "daily_rating"])
 def test_single_product_reports_push_the_code_into_every_scan(spark, awkward_dir, name):
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
@@ -49,7 +69,7 @@ def test_single_product_reports_push_the_code_into_every_scan(spark, awkward_dir
 def test_text_becomes_catalog_rows_without_a_shuffle(strained, tmp_path):
     fragments = read_dump(strained, write_text(tmp_path / "dump.txt", SMALL_DUMP))
     assert "Exchange" not in physical_plan(fragments)
-    parsed = parse_records(fragments).fragments
+    parsed = parse_records(fragments)
     for table in ("products", "similar", "paths", "path_nodes", "reviews"):
         assert "Exchange" not in physical_plan(getattr(extract, f"extract_{table}")(parsed))
 
@@ -63,6 +83,6 @@ def test_an_enormous_record_is_spread_over_rows_and_tasks(spark, tmp_path):
     sizes = fragments.selectExpr("spark_partition_id()", "length(text)").collect()
     assert len(dict(sizes)) == 3 and max(size for _, size in sizes) < 2_000_000
 
-    parsed = parse_records(fragments).fragments
+    parsed = parse_records(fragments)
     assert parsed.where("size(faults) > 0").isEmpty()
     assert extract.extract_reviews(parsed).where("asin = 'LAST' AND customer_id = 'C' || review_no").count() == 150_000
