@@ -3,10 +3,14 @@
 Each stage takes the session, all the documents that the stage before it kept, and the data folder.
 Its result is written as Parquet to the shared scratch folder and read back for the next stage, so
 a lost executor never costs more than part of one stage.
+
+From a shell: ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.llm import mixing
@@ -15,6 +19,7 @@ from shelfmark.llm.language import fit_languages, keep_identified
 from shelfmark.llm.near_duplicates import drop_near_duplicates
 from shelfmark.llm.queries import BUDGET_SHARE, MAX_REPEATS, SHARDS, WEIGHT_CYCLE, read_corpus_table
 from shelfmark.llm.sharding import assign_shards
+from shelfmark.session import build_session
 from shelfmark.sources.scratch import save, tidy
 
 
@@ -66,3 +71,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if previous:
             previous.discard()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and shard a corpus.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the finished corpus")
+    options = parser.parse_args()
+    tidy(lambda: run(build_session(), options.data).write.parquet(options.output))()
