@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.arrays import bounds_of
-from shelfmark.llm.tasks import chunks, per_text, share, text_bytes, with_whole_row
+from shelfmark.llm.tasks import chunks, limit_batches, per_text, share, text_bytes, with_whole_row
 from shelfmark.llm.words import PLAIN_WORDS, SPACE, Words, code_points
 from shelfmark.sources.scratch import save, tidy
 
@@ -62,6 +62,7 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` by its ``lang``. Rows without a label or a letter teach nothing."""
     rows = labelled.select(labelled.lang.cast("string"), text_bytes(labelled.text).alias("text")).dropna()
+    limit_batches(labelled.sparkSession)
     of_tasks = rows.mapInArrow(_count_grams, "lang string, bucket int, count bigint")
     counts = save(of_tasks.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))).rows
     languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))

@@ -21,6 +21,9 @@ from shelfmark.llm.arrays import opens_run, run_bounds
 CHUNK_BYTES = 1 << 20
 OUTPUT_ROWS = 2_000
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 
 class _WithCode:
     """Unpickles as ``value``, whose classes travel along. A plain broadcast would only name them."""
@@ -41,6 +44,21 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(DataType.fromDDL(schema))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size.
+
+    By default a batch takes up to 64 MiB outside the JVM's heap, and as much again in the worker.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Workers are reused, and their allocators would keep the most that any earlier task needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_bytes(text: Column) -> Column:
     return text.cast("string").cast("binary")
 
@@ -59,10 +77,13 @@ def per_text(
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def apply(texts: pa.Array) -> pa.Array:
-        results = [pa.array(compute(chunk), arrow_type) for chunk in chunks(texts, chunk_bytes)]
-        return pa.chunked_array(results, arrow_type).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            results = [pa.array(compute(chunk), arrow_type) for chunk in chunks(texts, chunk_bytes)]
+            yield pa.chunked_array(results, arrow_type).combine_chunks()
+        release_memory()
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(apply, spark_type)(text_bytes(text))
 
 
@@ -88,7 +109,9 @@ def per_group(
         results = (row for _, of_group in groups for row in compute(pa.concat_batches([part for _, part in of_group])))
         for some in batched(results, OUTPUT_ROWS):
             yield pa.record_batch(list(zip(*some)), schema=result_schema)
+        release_memory()
 
+    limit_batches(rows.sparkSession)
     return rows.repartition(*key).sortWithinPartitions(*key).mapInArrow(apply, schema)
 
 
