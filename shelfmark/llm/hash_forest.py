@@ -10,12 +10,16 @@ time. The ascent ends when a vector as near as the last result would most likely
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 
 from shelfmark.llm.arrays import bounds_of
 
 HASH_BITS = 32
+# Candidates are scored this many at a time, so that their copies stay in the processor's cache.
+SCORED_TOGETHER = 1024
+MIN_STEP_ENTRIES = 256
 
 
 class HashForest:
@@ -26,9 +30,10 @@ class HashForest:
         self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS))
         norms = np.linalg.norm(vectors, axis=1)
         self._shortest, self._longest = norms.min(), norms.max()
+        self._rough = (vectors / self._longest).astype(np.float32)
         # With the tree's number in front of each string, all trees fit in one sorted array.
         strings = self.hash_strings(vectors)
-        self._rows = np.argsort(strings, axis=1).ravel()
+        self._rows = np.argsort(strings, axis=1).astype(np.int32).ravel()
         self._strings = np.sort(strings, axis=1).ravel()
 
     def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
@@ -40,36 +45,45 @@ class HashForest:
         self, query: np.ndarray, strings: np.ndarray, k: int, recall: float, skip_id: int | None
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best vectors found for a query with these ``hash_strings``, best first."""
-        unseen = self._ids != skip_id
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        norm = np.linalg.norm(query)
-        # Matrix products round differently from row to row, so near ties stay in until the end.
-        slack = 1e-12 * norm * self._longest
-        low = high = np.searchsorted(self._strings, strings)
-        for depth in range(self._longest_match(strings, low), -1, -1):
-            span = 1 << (HASH_BITS - depth)
-            wider_low, wider_high = np.searchsorted(self._strings, [strings & -span, (strings & -span) + span])
-            met = np.zeros_like(unseen)
-            met[self._rows[_ranges(np.append(wider_low, high), np.append(low, wider_high))]] = True
-            low, high = wider_low, wider_high
-            new_rows = np.flatnonzero(met & unseen)
-            unseen[new_rows] = False
-            rows, scores = np.append(rows, new_rows), np.append(scores, self._vectors.take(new_rows, axis=0) @ query)
+        direction = (query / np.linalg.norm(query)).astype(np.float32)
+        # Candidates are sifted in single precision, and stay in if its rounding errors could matter.
+        slack = 2 * (len(query) + 2) * np.finfo(np.float32).eps
+        rows, scores = np.empty(0, np.int64), np.empty(0, np.float32)
+        for depth, new_rows in self._ascend(strings, self._ids != skip_id):
+            pieces = (new_rows[start : start + SCORED_TOGETHER] for start in range(0, len(new_rows), SCORED_TOGETHER))
+            scores = np.concatenate([scores, *(self._rough.take(piece, axis=0) @ direction for piece in pieces)])
+            rows = np.concatenate([rows, new_rows])
             if len(rows) >= k:
-                last_score = np.partition(scores, -k)[-k]
-                contending = scores >= last_score - slack
-                rows, scores = rows[contending], scores[contending]
-                if self._chance_of_meeting(last_score / norm, depth) > recall:
+                least = np.partition(scores, -k)[-k] - slack
+                rows, scores = rows[scores >= least], scores[scores >= least]
+                if self._chance_of_meeting(least * self._longest, depth) > recall:
                     break
 
         scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
         best = np.lexsort((self._ids[rows], -scores))[:k]
         return self._ids[rows[best]], scores[best]
 
-    def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
-        """The longest prefix that any tree shares with the query: it is beside where the query would go."""
-        beside = self._strings.take([places - 1, places], mode="clip")
-        return HASH_BITS - int((beside ^ strings).min()).bit_length()
+    def _ascend(self, strings: np.ndarray, unseen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """From the longest match upwards, each depth with the ``unseen`` rows that first share a prefix there.
+
+        The ranges of all depths are found at once. Sparse depths are taken together with the next.
+        """
+        low = high = np.searchsorted(self._strings, strings)
+        # The longest prefix that a tree shares with the query is right beside where the query would go.
+        differing_bits = int((self._strings.take([low - 1, low], mode="clip") ^ strings).min()).bit_length()
+        spans = 1 << np.arange(differing_bits, HASH_BITS + 1)
+        prefixes = strings[:, None] & -spans
+        lows, highs = np.searchsorted(self._strings, prefixes).T, np.searchsorted(self._strings, prefixes + spans).T
+        taken = 0
+        for step, entries in enumerate((highs - lows).sum(axis=1).tolist()):
+            depth = len(spans) - 1 - step
+            if depth == 0 or entries >= taken + MIN_STEP_ENTRIES:
+                met = np.zeros(len(unseen), bool)
+                met[self._rows.take(_ranges(np.append(lows[step], high), np.append(low, highs[step])))] = True
+                new_rows = np.flatnonzero(met & unseen)
+                unseen[new_rows] = False
+                low, high, taken = lows[step], highs[step], entries
+                yield depth, new_rows
 
     def _chance_of_meeting(self, score: float, depth: int) -> float:
         """The least chance that a vector with this score for a unit query shares ``depth`` bits in some tree."""

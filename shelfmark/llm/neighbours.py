@@ -17,8 +17,8 @@ from shelfmark.llm.hash_forest import HashForest
 from shelfmark.operators.ranking import top_k_per_group
 from shelfmark.operators.skew import shuffle_partitions
 
-# The numbers (components and hash strings) that a shard or a block holds: 16 MiB of them.
-SHARD_VALUES = 1 << 21
+# The numbers (components and hash strings) that a shard or a block holds: 32 MiB of them.
+SHARD_VALUES = 1 << 22
 
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
