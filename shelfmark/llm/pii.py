@@ -57,7 +57,7 @@ class Tagger:
 def fit_tagger(annotated: DataFrame, max_texts: int = 2000, max_characters: int = 10_000) -> Tagger:
     """Train on rows of ``text`` and ``spans`` (structs of ``kind``, ``start`` and ``end``).
 
-    The driver fits a sample, chosen by hash, of at most ``max_texts`` whole texts of up to
+    The fit uses a sample, chosen by hash, of at most ``max_texts`` whole texts of up to
     ``max_characters``. Rows with a null are skipped. A tagger without examples finds only patterns.
     """
     sample = _sample(annotated.select("text", "spans").dropna(), max_texts, max_characters)
@@ -66,7 +66,7 @@ def fit_tagger(annotated: DataFrame, max_texts: int = 2000, max_characters: int
 
 def bootstrap_tagger(documents: DataFrame, max_texts: int = 500, max_characters: int = 1000, seed: int = 0) -> Tagger:
     """Train without annotations, on a sample like that of ``fit_tagger`` with surrogate mentions written into it."""
-    carriers = sorted({text for (text,) in _sample(documents.select("text"), max_texts, max_characters)})
+    carriers = [text for (text,) in _sample(documents.select("text"), max_texts, max_characters)]
     random = Random(seed)
     padded = [*carriers, *[""] * (max_texts - len(carriers))]
     return Tagger.trained_on([with_surrogates(carrier, random) for carrier in padded])
@@ -109,4 +109,7 @@ def _decoded(texts: list[bytes]) -> list[str]:
 
 
 def _sample(rows: DataFrame, max_texts: int, max_characters: int) -> list:
-    return rows.where(F.length("text") <= max_characters).orderBy(F.xxhash64("text")).take(max_texts)
+    """About twice the wanted rows are picked by hash first, or every task would send its own ``max_texts``."""
+    short = rows.where(F.length("text") <= max_characters)
+    picked = short.where(F.pmod(F.xxhash64("text"), F.lit(max(short.count(), 1))) < 2 * max_texts)
+    return picked.distinct().orderBy(F.xxhash64("text"), *rows.columns).take(max_texts)
