@@ -35,7 +35,7 @@ _FILLER = len(CUES)
 EDGE_KINDS = SPACED, JOINED, REPEATED, INTRODUCED = range(4)
 MIN_SKIP_LENGTH = 3
 
-_LOWER, _CAPITALISED, _UPPER, _SHORT_NUMBER, _LONG_NUMBER, _MIXED = range(6)
+_LOWER, _CAPITALISED, _INITIAL, _UPPER, _SHORT_NUMBER, _LONG_NUMBER, _MIXED = range(7)
 _SPACE, _JOINER, _AT_SIGN, _STOP, _COMMA, _COLON, _OTHER_GAP = range(7)
 _IN_TEXT, _IN_MAILBOX, _IN_PATTERN = range(3)
 LONG_NUMBER_DIGITS = 6
@@ -76,7 +76,8 @@ class Mentions:
         raw = np.frombuffer(words.joined, np.uint8)
 
         # The second and third words of a name are as good as introduced by the cue before the first.
-        follows_capital = self._previous(shape == _CAPITALISED) & (shape == _CAPITALISED)
+        is_capital = (shape == _CAPITALISED) | (shape == _INITIAL)
+        follows_capital = self._previous(is_capital) & is_capital
         earlier_cue = self._previous(cue) * follows_capital
         earlier_cue = np.maximum(earlier_cue, self._previous(earlier_cue) * follows_capital)
         introduced = (cue > 0) | (earlier_cue > 0) | (setting == _IN_MAILBOX) | (raw[words.starts - 1] == ord("@"))
@@ -86,6 +87,7 @@ class Mentions:
         self._nodes = nodes = np.flatnonzero(((shape != _LOWER) | introduced | echoes) & (setting != _IN_PATTERN))
 
         gap = self._gaps(raw)
+        gap[(gap == _STOP) & self._previous((shape == _INITIAL) & introduced)[nodes]] = _SPACE
         self._in_text = setting[nodes] == _IN_TEXT
         self._chained = (np.diff(nodes, prepend=-2) == 1) & (gap <= _JOINER)
         shape, cue, is_common = shape[nodes], cue[nodes], is_common[nodes]
@@ -139,6 +141,7 @@ class Mentions:
         content = np.bitwise_or.reduceat(classes, words.starts)
         shapes = {
             _LOWER: content == _HAS_LOWER,
+            _INITIAL: (content == _HAS_UPPER) & (words.ends - words.starts == 1),
             _UPPER: content == _HAS_UPPER,
             _CAPITALISED: (content == _HAS_UPPER + _HAS_LOWER) & (classes[words.starts] == _HAS_UPPER),
             _LONG_NUMBER: (content == _HAS_DIGIT) & (words.ends - words.starts >= LONG_NUMBER_DIGITS),

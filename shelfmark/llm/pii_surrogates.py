@@ -22,23 +22,30 @@ _STORIES = [
     (["{Title}. {First} {Last}", "{Title} {First} {Last}", "{Title}. {First} {Middle} {Last}"], ["{Last}", "{First}"]),
     (["{naming} {filler} {First} {Last}", "{naming} {First} {Last}"], ["{Last}", "{First}", "{First} {Last}"]),
     (["{Naming}: {First} {Last}", "{Naming},\n{First} {Last}", "{Title}. {First}-{Middle} {Last}"], ["{Last}"]),
+    (["{Title}. {Initial}'{Last}", "{Naming} {First} {Initial}'{Last}", "{Title} {Initial}. {Last}"], ["{Last}"]),
+    (["{Title}. {Last}. {Thing}", "{Title} {Last}, {Thing}", "{Naming} {Last}\n{Thing}"], ["{Last}", "{Thing}"]),
     (["{First} {Last} <{first}.{last}@example.org>", "{first}_{last}@example.org"], ["{First} {Last}", "{Last}"]),
     (["{login} {handle}", "{Login}: {handle}", "{login} {filler} {handle}", "{handle}@example.org"], ["{handle}"]),
-    (["{Login}: {nickname}", "@{nickname}", "@{handle}", "{Login}: {nickname}_{handle}"], []),
+    (["{Login}: {nickname}", "@{nickname}", "@{handle}", "{Login} {filler}: {nickname}_{suffix}"], []),
     (["{numbering} {filler} {id}", "{Numbering}: {id}", "{numbering} {id}", "{numbering} {filler}. {id}"], ["{id}"]),
 ]
 _LOOK_ALIKES = [
     (["{Thing}", "{Thing} {Other}", "{THING}", "{Thing}-{Other}"], ["{Thing}", "{Thing} {Other}"]),
+    (["{stop}. {Thing}", "{stop}\n{Thing}", "{stop}. {Stop}"], ["{Letter}", "{stop}. {Letter}", "{Letter} {Thing}"]),
     (["{code}", "{thing}{small}", "{small}"], ["{code}", "{thing}{small}"]),
     (["{naming} {thing}", "{login} {thing}", "{numbering} {thing}", "{title} {thing}"], ["{thing}", "{Thing}"]),
     (["{naming}. {Thing}", "{login}. {Thing}", "{numbering}. {Thing}", "{naming}\n{Thing}"], ["{thing}", "{Thing}"]),
     (["{Naming} {Stop}", "{naming} {stop}", "{numbering} {small}", "{title}. {Stop}", "{login}, {thing}"], []),
     (["{thing}.{other}@example.org"], ["{thing}", "{other}"]),
 ]
-_KINDS = dict.fromkeys(["first", "middle", "last"], "person") | {"handle": "handle", "nickname": "handle", "id": "id"}
+_KINDS = {
+    **dict.fromkeys(["first", "initial", "middle", "last"], "person"),
+    **dict.fromkeys(["handle", "nickname", "suffix"], "handle"),
+    "id": "id",
+}
 
 STORIES_PER_TEXT = 2
-LOOK_ALIKES_PER_TEXT = 3
+LOOK_ALIKES_PER_TEXT = 4
 MAX_MENTIONS = 4
 
 
@@ -85,6 +92,8 @@ def _invent(random: Random) -> dict[str, str]:
         **{name: random.choice(words) for name, words in CUES.items()},
         **{name: word() for name in ("first", "middle", "last", "nickname", "thing", "other")},
         "handle": f"{word()}{random.randrange(100)}",
+        **{name: random.choice(ascii_uppercase) for name in ("initial", "letter")},
+        "suffix": str(random.randrange(100)),
         "id": number(),
         "code": number(),
         "small": str(random.randrange(3000)),

@@ -3,7 +3,7 @@
 STOP_WORDS = frozenset(
     """
     a about all an and are as at be been but by can for from had has have he her his if in is it its
-    not of on or she so that the their there they this to was we were which will with would you
+    not of on or she so that the their there they this to us was we were which will with would you
 
     aber als am an auch auf aus bei das dass dem den der des die ein eine einer er es für hat ich im
     in ist mit nach nicht oder sich sie sind um und von war wie wir wird zu zum

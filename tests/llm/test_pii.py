@@ -63,7 +63,7 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(edges, tolerance):
     field = Field(random.normal(size=(3, 4)), 0.7 * random.normal(size=(3, 3, 3)))
     exact = np.zeros((3, 4))
     for labels in product(range(3), repeat=4):
-        pairwise = sum(field.edge_weights[labels[left], labels[right], kind] for kind, (left, right) in enumerate(edges))
+        pairwise = sum(field.edge_weights[labels[one], labels[other], kind] for kind, (one, other) in enumerate(edges))
         exact[labels, range(4)] += np.exp(field.node_weights[labels, range(4)].sum() + pairwise)
     beliefs, _ = field.beliefs(Graph(np.arange(4)[None], *np.array(edges).T, np.arange(3)))
     assert beliefs == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
@@ -94,6 +94,11 @@ def test_kinds(tagger):
     ]
 
 
+def test_initials_belong_to_a_name_and_the_next_sentence_does_not(tagger):
+    text = "Ask Prof. J. Orrel or Mr O'Quill. Yesterday it rained. A dog barked."
+    assert tagged(tagger, text) == [("person", "J. Orrel"), ("person", "O'Quill")]
+
+
 def test_a_mailbox_gives_a_name_away(tagger):
     text = f"ask Tamsin Orrel about it {FILLER} tamsin.orrel@example.com"
     assert tagged(tagger, text) == [("email", "tamsin.orrel@example.com"), ("person", "Tamsin Orrel")]
@@ -131,7 +136,8 @@ def test_sample_documents_have_their_patterns_and_little_else(spark):
 def test_training_on_annotations(spark):
     random = Random(8)
     schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
-    annotated = spark.createDataFrame([with_surrogates(FILLER[:200], random) for _ in range(150)] + [(None, [])], schema)
+    examples = [with_surrogates(FILLER[:200], random) for _ in range(150)]
+    annotated = spark.createDataFrame([*examples, (None, [])], schema)
     assert tagged(fit_tagger(annotated), "ask Mr. Orrel at 10.0.0.1") == [("ip", "10.0.0.1"), ("person", "Orrel")]
     assert tagged(fit_tagger(annotated.limit(0)), "ask Mr. Orrel at 10.0.0.1") == [("ip", "10.0.0.1")]
 
