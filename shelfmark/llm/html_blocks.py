@@ -43,6 +43,8 @@ FURNITURE_NAMES = frozenset(
     pager pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
+# Words in a class, an id or a role that mark the content.
+CONTENT_NAMES = frozenset("article content entry main post story".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not its role.
@@ -60,6 +62,7 @@ class Element:
     first: int
     end: int = 0
     furniture: bool = False
+    content: bool = False
     # Whether text directly in here is left out, or is part of a link.
     unread: bool = False
     linked: bool = False
@@ -109,7 +112,8 @@ class _PageReader(HTMLParser):
 
         attributes = {name: value or "" for name, value in attrs}
         around = self._open[-1]
-        furniture = tag in FURNITURE_TAGS or bool(attributes) and _marks_furniture(attributes)
+        role, names = attributes.get("role"), _name_words(attributes) if attributes else []
+        furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not FURNITURE_NAMES.isdisjoint(names)
         # Marked inline elements, such as an advert inside a sentence, just drop out of their block.
         unread = tag in UNREAD_TAGS or furniture and not is_block or bool(attributes) and _hides(attributes)
         element = Element(
@@ -117,6 +121,7 @@ class _PageReader(HTMLParser):
             self._open_blocks[-1],
             len(self.blocks),
             furniture=furniture and tag != "body",
+            content=tag == "main" or not CONTENT_NAMES.isdisjoint([role, *names]),
             unread=around.unread or unread and tag not in ("html", "body"),
             linked=around.linked or tag == "a" and "href" in attributes,
         )
@@ -175,10 +180,9 @@ class _PageReader(HTMLParser):
             self._pieces, self._linked_length, self._after_break = [], 0, False
 
 
-def _marks_furniture(attributes: dict[str, str]) -> bool:
+def _name_words(attributes: dict[str, str]) -> list[str]:
     names = _MODIFIER_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    words = map(str.lower, _NAME_WORDS.findall(names))
-    return attributes.get("role") in FURNITURE_ROLES or not FURNITURE_NAMES.isdisjoint(words)
+    return [word.lower() for word in _NAME_WORDS.findall(names)]
 
 
 def _hides(attributes: dict[str, str]) -> bool:

@@ -1,6 +1,6 @@
 """Extract the main text of web pages with two passes of rules over their blocks (after Pomikálek, 2011).
 
-The first pass judges each block alone, by its link density, length and stop-word density. The
+The first pass classifies each block alone, by its link density, length and stop-word density. The
 second lets the blocks that this leaves in doubt inherit from their nearest decided neighbours.
 
 Markup is believed where it is explicit. Blocks in menus, footers, comments and the like are set
@@ -22,6 +22,9 @@ from shelfmark.llm.tasks import per_text
 
 GOOD, PLAUSIBLE, DOUBTFUL, BAD = "good", "plausible", "doubtful", "bad"
 
+# A box with the main heading and this many paragraphs is an article, not just the head of one.
+ARTICLE_PARAGRAPHS = 3
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -35,11 +38,14 @@ class Rules:
     many_stop_words: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
-    def judge(self, block: Block) -> str:
+    def is_paragraph(self, block: Block) -> bool:
+        return len(block.text) >= self.short_length and block.link_density <= self.good_link_density
+
+    def classify(self, block: Block) -> str:
         """The block's label without regard to its neighbours."""
         if block.link_density > self.max_link_density and block.element.tag != "h1":
             return BAD
-        if len(block.text) < self.short_length or block.link_density > self.good_link_density:
+        if not self.is_paragraph(block):
             return DOUBTFUL
         words = block.text.lower().split()
         density = sum(word.strip(string.punctuation) in self.stop_words for word in words) / len(words)
@@ -72,18 +78,21 @@ def extract_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def good_blocks(html: str, rules: Rules = Rules()) -> list[str]:
     """The texts of the blocks that belong to the page's article."""
-    blocks, has_article = _candidates(*read_page(html))
-    labels = [rules.judge(block) for block in blocks]
-    if GOOD not in labels:
+    blocks, has_article = _candidates(*read_page(html), rules)
+    labels = [rules.classify(block) for block in blocks]
+    if has_article or GOOD not in labels:
         labels = [GOOD if label == PLAUSIBLE else label for label in labels]
+    if GOOD not in labels:
+        # In a language without known stop words, length and links must do.
+        labels = [GOOD if rules.is_paragraph(block) else label for label, block in zip(labels, blocks)]
     edge = (GOOD if has_article else BAD, None)
-    judged = list(zip(labels, blocks))
-    before, after = _nearest_decided(judged, edge), reversed(list(_nearest_decided(reversed(judged), edge)))
-    return [block.text for (label, block), *around in zip(judged, before, after) if _inherit(label, block, around)]
+    labelled = list(zip(labels, blocks))
+    before, after = _nearest_decided(labelled, edge), reversed(list(_nearest_decided(reversed(labelled), edge)))
+    return [block.text for (label, block), *around in zip(labelled, before, after) if _inherit(label, block, around)]
 
 
-def _nearest_decided(judged: Iterable[tuple[str, Block]], nearest: tuple) -> Iterator[tuple]:
-    for label, block in judged:
+def _nearest_decided(labelled: Iterable[tuple[str, Block]], nearest: tuple) -> Iterator[tuple]:
+    for label, block in labelled:
         yield nearest
         if label in (GOOD, BAD):
             nearest = label, block
@@ -93,7 +102,7 @@ def _inherit(label: str, block: Block, neighbours: list[tuple[str, Block | None]
     """Whether a block is kept, given the nearest decided blocks before and after it."""
     if label in (GOOD, BAD):
         return label == GOOD
-    good = [other for verdict, other in neighbours if verdict == GOOD]
+    good = [other for decision, other in neighbours if decision == GOOD]
     if len(good) != 1:
         return bool(good)
     # On the border between text and boilerplate, a block needs a reason to side with the text.
@@ -106,27 +115,30 @@ def _are_siblings(one: Element, other: Element) -> bool:
     return one is other or one.parent is other.parent and one.tag == other.tag != "div"
 
 
-def _candidates(blocks: list[Block], elements: list[Element]) -> tuple[list[Block], bool]:
+def _candidates(blocks: list[Block], elements: list[Element], rules: Rules) -> tuple[list[Block], bool]:
     """The blocks that the markup does not rule out, and whether it shows them to be the article."""
     set_aside = _furniture(blocks, elements)
-    prose = _Totals(0 if block.element in set_aside else _prose_length(block) for block in blocks)
-    titles = _Totals(block.element.tag == "h1" and block.element not in set_aside for block in blocks)
-    page = elements[0]
-
-    articles = [element for element in elements if element.tag == "article" and prose[element]]
-    scopes = (
-        [article for article in articles if titles[article]],
-        articles if 4 * sum(prose[article] for article in articles) >= prose[page] else [],
-        [
-            element
-            for element in elements[1:]
-            if element.tag not in ("body", "h1") and 2 * prose[element] >= prose[page] > 0
-            if titles[element] or element.tag == "main"
-        ][-1:],
+    prose, titles, paragraphs = (
+        _Totals(0 if block.element in set_aside else measure(block) for block in blocks)
+        for measure in (_prose_length, lambda block: block.element.tag == "h1", rules.is_paragraph)
+    )
+    page, *inner = elements
+    boxes = [element for element in inner if prose[element] and element.tag not in ("body", "h1", "p")]
+    articles = [box for box in boxes if box.tag == "article"]
+    large = {box for box in boxes if 2 * prose[box] >= prose[page]}
+    around_title = [box for box in boxes if titles[box] and (box in large or paragraphs[box] >= ARTICLE_PARAGRAPHS)]
+    # From the clearest sign to the weakest. Boxes are in page order, so the innermost comes last.
+    scope = (
+        [article for article in articles if titles[article]]
+        or (articles if 4 * sum(prose[article] for article in articles) >= prose[page] else [])
+        or [box for box in around_title if titles[box] >= titles[page] or box in large][-1:]
+        or [box for box in boxes if box.content and box in large][:1]
     )
-    scope = next(filter(None, scopes), [])
-    inside = (block for element in scope or [page] for block in blocks[element.first : element.end])
-    return [block for block in inside if block.element not in set_aside], bool(scope)
+    inside = set(scope or [page])
+    for element in inner:
+        if element.parent in inside and element not in set_aside:
+            inside.add(element)
+    return [block for block in blocks if block.element in inside], bool(scope)
 
 
 def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:

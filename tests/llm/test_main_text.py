@@ -24,6 +24,8 @@ LAYOUTS = {
     "named boxes": f"<div id='cookieBar'>{PROSE}</div><div class='post has-sidebar'>{BODY}</div>"
     f"<div class='reader_comments'>{CHATTER * 20}</div><div class='site-footer'>Imprint</div>",
     "plain boxes": f"<div>Site name</div><div>{LINKS}</div><div>{BODY}</div><div>{CHATTER}</div><div>© Site</div>",
+    "long unmarked discussion": f"<div><div>{BODY}</div><div>{CHATTER * 20}</div></div>",
+    "heading apart": f"<div><div><h1>{ARTICLE[0]}</h1><p>{PROSE}</div><div><p>{'<p>'.join(ARTICLE[2:])}</div></div>©",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>Buy now<tr><td>© Site</table>",
     "flat": f"Site name{LINKS}{BODY}{LINKS}<p>© Site</p>",
     "wrapped in a form": f"<form><div class='sidebar-layout'>{LINKS}<div>{BODY}</div></div></form>",
@@ -44,10 +46,25 @@ def test_short_blocks_follow_their_neighbours():
     assert good_blocks(page) == [PROSE, "Between", PROSE]
 
 
+def test_a_sentence_between_links_is_kept_only_inside_an_article():
+    page = f"<p>{PROSE}</p>{LINKS}{CHATTER}{LINKS}"
+    assert [len(good_blocks(page)), len(good_blocks(f"<article>{page}</article>"))] == [1, 2]
+
+
 def test_stop_words_tell_prose_from_keywords():
     assert good_blocks(f"<div>{'ferry tickets cheap ' * 20}</div>{LINKS}<div>{PROSE}</div>") == [PROSE]
 
 
+def test_a_language_without_known_stop_words_still_gives_its_paragraphs():
+    text = "Lautta oli myöhässä, joten laiturilla olleet ihmiset joutuivat odottamaan sitä sateessa."
+    assert good_blocks(f"{LINKS}<h2>Lautta</h2><p>{text}</p>{LINKS}<div>© Sivu</div>") == ["Lautta", text]
+
+
+def test_a_box_named_as_content_bounds_an_article_without_a_heading():
+    page = f"<div>{CHATTER}</div><div id='story'><div>Short.</div><p>{PROSE}</p></div><div>{CHATTER}</div>"
+    assert good_blocks(page) == ["Short.", PROSE]
+
+
 def test_references_spaces_and_inline_markup():
     page = "<article><p> a&amp;b\n\t<b>bo</b>ld&nbsp;&#x1F600;<br>1 < 2 &lt;p&gt;<br> <br>next &#" + "9" * 5000 + ";"
     assert good_blocks(page) == ["a&b bold 😀 1 < 2 <p>", "next \N{REPLACEMENT CHARACTER}"]
@@ -65,7 +82,8 @@ def test_sample_pages(spark):
         texts = (" ".join(html.unescape(re.sub(r"<br?>", " ", block)).split()) for block in blocks)
         return "\n\n".join(filter(None, texts))
 
-    expected = [(row["page_id"], row["url"], text := article_of(row["html"]), len(text)) for row in sample_rows("pages")]
+    pages = sample_rows("pages")
+    expected = [(page["page_id"], page["url"], text := article_of(page["html"]), len(text)) for page in pages]
     assert sorted(queries.page_texts(spark, sample_data("sf0.01")).collect()) == sorted(expected)
 
 
