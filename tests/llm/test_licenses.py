@@ -77,7 +77,8 @@ def test_sample_documents(spark):
         row["doc_id"]: ",".join(license_id for line, license_id in lines.items() if line in row["text"])
         for row in sample_rows("documents")
     }
-    assert dict(queries.license_notices(spark, sample_data("sf0.01")).select("doc_id", "licenses").collect()) == expected
+    notices = queries.license_notices(spark, sample_data("sf0.01"))
+    assert dict(notices.select("doc_id", "licenses").collect()) == expected
 
 
 def test_odd_rows_and_own_templates(spark):

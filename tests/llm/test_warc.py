@@ -38,7 +38,7 @@ def archive(spark, tmp_path_factory):
 def test_round_trip_in_sorted_order(spark, archive):
     records = sorted(read_archive(spark, str(archive[0])).collect())
     payloads = {record.page_id: record.payload for record in records if record.record_type == "response"}
-    restored = [(r.page_id, r.url, payloads[r.page_id if r.refers_to is None else r.refers_to].decode()) for r in records]
+    restored = [(r.page_id, r.url, payloads.get(r.refers_to, r.payload).decode()) for r in records]
     assert restored == sorted(made_up_pages(), key=lambda page: (page[1], page[0]))
     assert len(records) - len(payloads) == 29
 
