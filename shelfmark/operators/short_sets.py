@@ -12,7 +12,7 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import literal_rows, named
+from shelfmark.functions.columns import listed, literal_rows, named
 from shelfmark.operators.overlap import SimilarSets
 from shelfmark.operators.skew import many_to_many_join, partners_per_task, salted_join
 from shelfmark.sources.scratch import materialize
@@ -46,9 +46,10 @@ def meetings(sets: DataFrame, min_jaccard: float) -> DataFrame:
     if not 0.5 <= min_jaccard <= 1:
         raise ValueError("signatures can tell only similarities of a half or more")
     signed = materialize(_subsets(sets, Fraction(str(min_jaccard))).union(_bands(sets, min_jaccard)))
-    share = partners_per_task(sets.sparkSession)
-    joined = many_to_many_join(signed.toDF("smaller", "token"), signed.toDF("larger", "token"), "token", share)
-    return joined.where("smaller < larger").drop("token")
+    ones = signed.where("as_smaller").selectExpr("set_id AS smaller", "token", "as_larger AS either_way")
+    others = signed.where("as_larger").selectExpr("set_id AS larger", "token")
+    joined = many_to_many_join(ones, others, "token", partners_per_task(sets.sparkSession))
+    return joined.where("smaller < larger OR NOT either_way").select("smaller", "larger")
 
 
 def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -62,7 +63,8 @@ def _subsets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     ]
     subsets = literal_rows(sets.sparkSession, choices, "size int, sizes array<int>, places array<int>")
     chosen = sets.selectExpr("*", "size(members) AS size").join(subsets.hint("broadcast"), "size")
-    return chosen.selectExpr("set_id", "xxhash64(sizes, transform(places, place -> members[place])) AS token")
+    token = "xxhash64(sizes, transform(places, place -> members[place])) AS token"
+    return chosen.selectExpr("set_id", token, "size = sizes[0] AS as_smaller", "size = sizes[1] AS as_larger")
 
 
 def _bands(sets: DataFrame, min_jaccard: float) -> DataFrame:
@@ -70,4 +72,5 @@ def _bands(sets: DataFrame, min_jaccard: float) -> DataFrame:
     minima = (f"array_min(transform(members, member -> xxhash64(band, {row}, member)))" for row in range(BAND_ROWS))
     long_sets = sets.where(f"size(members) > {MAX_SIZE_FOR_SUBSETS}")
     banded = long_sets.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-    return banded.selectExpr("set_id", f"xxhash64({', '.join(minima)}) AS token")
+    token = f"xxhash64({listed(minima)}) AS token"
+    return banded.selectExpr("set_id", token, "true AS as_smaller", "true AS as_larger")
