@@ -20,7 +20,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.functions.columns import union_all
+from shelfmark.functions.columns import listed, union_all
 from shelfmark.model import Table
 from shelfmark.operators.merge import upsert
 from shelfmark.session import run_concurrently
@@ -67,8 +67,8 @@ class Changes:
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """A typed table without rows, in a form that the optimizer prunes from joins and unions."""
-    columns = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in table.types.items())
-    return spark.range(0).selectExpr(*columns).limit(0)
+    nulls = listed(f"CAST(NULL AS {sql_type})" for sql_type in table.types.values())
+    return spark.sql(f"SELECT * FROM VALUES ({nulls}) AS empty({listed(table.columns)}) WHERE false")
 
 
 def require_columns(rows: DataFrame, table: Table) -> None:
