@@ -23,7 +23,7 @@ def file_summary(fragments: DataFrame, file_names: DataFrame) -> DataFrame:
     )
     stitched = stitch(measured, merge={"filled_lines": "sum", "declared": "first"}, offsets={})
     return (
-        union_all([stitched.fragments, file_names])
+        union_all([stitched, file_names])
         .groupBy("file_name")
         .agg(
             *named(

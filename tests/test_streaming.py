@@ -98,17 +98,19 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, tmp_path, after_commit):
 
 def test_a_running_stream_picks_files_up_and_a_stale_checkpoint_is_refused(spark, tmp_path):
     live = reviews.live_daily_ratings(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
-    (query,) = live.start()
+    steps = live.start()
     try:
         for seq in (1, 2):
             write_rows(tmp_path / "arriving.parquet", STAGED_REVIEWS, [staged_review(seq, seq, 0)])
             (tmp_path / "arriving.parquet").rename(tmp_path / f"inbox/{seq}.parquet")
             # The first wait can end on a listing that began before the file came.
-            query.processAllAvailable()
-            query.processAllAvailable()
+            for query in steps:
+                query.processAllAvailable()
+                query.processAllAvailable()
             assert live.read().first().review_count == seq
     finally:
-        query.stop()
+        for query in steps:
+            query.stop()
     with pytest.raises(RuntimeError, match="behind its table"):
         live.take_batch(live.read(), 0)
 
