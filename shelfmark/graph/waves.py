@@ -1,5 +1,7 @@
 """Breadth-first search that jumps along chains instead of walking them.
 
+Most searches end within one *stretch* of plain waves. Only what is left after that is prepared for jumping.
+
 What a node passes on over an edge it got from one of its senders other than that edge's own end.
 If it has just one such sender, the edge merely continues that one's. Following this back leads to
 the edge's *head*, the last node at which there is anything to decide, and pointer jumping finds
@@ -13,11 +15,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import named, union_all
+from shelfmark.functions.columns import named
 from shelfmark.operators.skew import hot_keys, repeated_join, salted_join
 from shelfmark.sources.scratch import Saved, materialize, read_together, save, tidy
 
-# After this many steps, the edges into and out of the nodes reached so far are dropped.
+# After this many steps, the edges into the nodes reached so far are dropped.
 STEPS_PER_STRETCH = 16
 
 _OFFER = ("node", "sender", "value", "wave + length AS wave")
@@ -38,16 +40,27 @@ def spread_in_waves(seeds: DataFrame, edges: DataFrame, choose: str) -> DataFram
         columns = [key] if isinstance(key, str) else key
         return salted_join(skewed, other, columns, how, hot_keys(skewed, *columns, at_most=graph.totals["count"]))
 
-    routes = _routes_from_heads(graph.rows, join)
+    start = _save_step(seeds.selectExpr("node", "node AS sender", "value", "0 AS wave", "true AS settled"))
+    last_step, near = _run_stretch(start, graph.rows.selectExpr("*", "sender AS head", "1 AS length"), choose)
+    near = near.select("node", "wave", "sender", "value")
+    if last_step.totals["next_wave"] is None:
+        return near
+    remaining = materialize(join(graph.rows, near.select("node"), "node", "left_anti"))
+    return near.unionByName(_jump_onward(last_step.rows, _routes_from_heads(remaining, join), choose, join))
+
+
+def _jump_onward(front: DataFrame, routes: DataFrame, choose: str, join: Callable[..., DataFrame]) -> DataFrame:
+    """Search from head to head, and then fill in all other nodes at once."""
     between_heads = materialize(join(routes, routes.selectExpr("head AS node").distinct(), "node", "left_semi"))
-    heads = seeds.selectExpr("node AS head", "value", "0 AS wave")
+    heads = front.selectExpr("node AS head", "value", "wave")
     offers = _save_step(join(between_heads, heads, "head").selectExpr(*_OFFER, "false AS settled"))
     while offers.totals["next_wave"] is not None:
         offers, reached = _run_stretch(offers, between_heads, choose)
         heads = heads.union(reached.select("node", "value", "wave"))
         if offers.totals["next_wave"] is not None:
-            remaining = join(between_heads, reached.select("node"), "node", "left_anti")
-            between_heads = materialize(join(remaining, reached.selectExpr("node AS head"), "head", "left_anti"))
+            between_heads = materialize(join(between_heads, reached.select("node"), "node", "left_anti"))
+            still_open = join(offers.rows, reached.select("node"), "node", "left_anti")
+            offers = _save_step(still_open.unionByName(offers.rows.where("settled")))
 
     arrivals = join(routes, heads, "head").selectExpr(*_OFFER).groupBy("node", "wave")
     of_waves = arrivals.agg(*named(sender="min(sender)", value=choose))
@@ -76,20 +89,28 @@ def _routes_from_heads(edges: DataFrame, join: Callable[..., DataFrame]) -> Data
 
 
 def _run_stretch(offers: Saved, routes: DataFrame, choose: str) -> tuple[Saved, DataFrame]:
-    """Settle the heads with the earliest offers, again and again; return the offers left and the heads reached."""
+    """Settle one wave of heads per step; return the last step's table, and all the heads that were settled.
+
+    A step's table holds the heads it has ``settled``, and the offers that will arrive in later waves.
+    """
     steps: list[Saved] = []
     with repeated_join(routes, "head") as join_routes:
         while len(steps) < STEPS_PER_STRETCH and (wave := offers.totals["next_wave"]) is not None:
-            pending = offers.rows.where("NOT settled")
-            front = pending.where(f"wave = {wave}").groupBy("node", "wave").agg(*named(value=choose))
-            onward = join_routes(front.withColumnRenamed("node", "head"), "inner").selectExpr(*_OFFER)
-            reached = union_all([front, *([read_together(steps).where("settled")] if steps else [])])
-            still_open = pending.drop("settled").unionByName(onward).join(reached, "node", "left_anti")
-            marked = [still_open.selectExpr("*", "false AS settled"), front.selectExpr("*", "true AS settled")]
-            offers = _save_step(union_all(marked))
+            front = offers.rows.where("settled").selectExpr("node AS head", "value", "wave")
+            pending = offers.rows.where("NOT settled").drop("settled")
+            # The offers that arrive now are pooled per node. Later ones stay apart, as more may join them.
+            pooled = (
+                pending.unionByName(join_routes(front, "inner").selectExpr(*_OFFER))
+                .groupBy("node", "wave", *named(apart=f"if(wave = {wave}, NULL, sender)"))
+                .agg(*named(sender="min(sender)", value=choose, settled=f"wave = {wave}"))
+                .drop("apart")
+            )
+            if steps:
+                pooled = pooled.join(read_together(steps).where("settled"), "node", "left_anti")
+            offers = _save_step(pooled)
             steps.append(offers)
-    return offers, materialize(read_together(steps).where("settled"))
+    return offers, materialize(read_together(steps or [offers]).where("settled"))
 
 
 def _save_step(rows: DataFrame) -> Saved:
-    return save(rows, next_wave="min(if(settled, NULL, wave))")
+    return save(rows, next_wave="min(if(settled, wave + 1, wave))")

@@ -141,15 +141,18 @@ def test_searches_jump_along_a_long_chain(spark, tmp_path, written_plans):
     links = frame_of(session, SIMILAR_PRODUCTS, pairwise(chain))
     expected = [(node, 599 - place, after) for place, (node, after) in enumerate(pairwise(chain))]
     assert_same_rows(walks.similar_hops(links, "0599").collect(), expected)
+    assert len(written_plans.pop(str(tmp_path))) < waves.STEPS_PER_STRETCH + 20
 
     groups = {"0000": "Toy", "0598": "Book"}
     products = frame_of(session, PRODUCTS, [(node, None, None, None, groups.get(node)) for node in chain])
     expected = [(chain[n], "Toy" if n < 299 else "Book", min(n, abs(598 - n))) for n in range(600) if n not in (0, 598)]
     assert_same_rows(walks.infer_missing_groups(products, links).collect(), expected)
-    assert len(written_plans[str(tmp_path)]) < 35
+    assert len(written_plans.pop(str(tmp_path))) < waves.STEPS_PER_STRETCH + 20
 
 
-def test_a_search_through_chains_cycles_and_junctions_equals_a_plain_one(spark, monkeypatch):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_a_search_through_chains_cycles_and_junctions_equals_a_plain_one(session, request, monkeypatch):
+    spark = request.getfixturevalue(session)
     monkeypatch.setattr(waves, "STEPS_PER_STRETCH", 3)
     chance = random.Random(5)
     edges = {*pairwise(range(100)), *pairwise(range(70, 20, -1)), *pairwise([200, 201, 202, 200]), (202, 50), (7, 7)}
