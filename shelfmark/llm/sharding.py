@@ -39,7 +39,8 @@ def shard_of(key: Column, shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy().view(np.uint64), shards))
 
-    return F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string")))
+    # The result is never null. Saying so keeps a join on it from calling Python once more, to test that.
+    return F.coalesce(F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string"))), F.lit(0))
 
 
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
