@@ -137,6 +137,10 @@ def reasons_for(refusals: Iterable[Version], store: TableStore, violations: Tabl
     return store.read(violations).where(chosen).drop("source", "run_no")
 
 
+def _fingerprints(version: Version) -> Iterable[int]:
+    return version.note.get("files", {}).values()
+
+
 def _row_hash(rows: DataFrame) -> str:
     return f"xxhash64({listed(f'{column}, {column} IS NULL' for column in rows.columns)})"
 
@@ -160,7 +164,8 @@ class _Run:
         """The batches whose files have the names, sizes and times that they had at the last try."""
         self._stamps = stamps
         last_tries = [self._earlier[batch_no][-1] for batch_no in stamps if self._earlier[batch_no]]
-        same = [last for last in last_tries if last.note["stamp"] == stamps[last.note["batch_no"]] is not None]
+        stamped = [last for last in last_tries if last.note.get("stamp") is not None]
+        same = [last for last in stamped if last.note["stamp"] == stamps[last.note["batch_no"]]]
         self.report.refused.extend(last for last in same if not last.note["accepted"])
         return [last.note["batch_no"] for last in same]
 
@@ -180,7 +185,7 @@ class _Run:
     def _to_try(self, batch_no: int, files: list[Row]) -> list[Row]:
         """The batch's files that are not loaded, unless just those were refused the last time."""
         tries = self._earlier[batch_no]
-        loaded = Counter(value for t in tries if t.note["accepted"] for value in t.note["files"].values())
+        loaded = Counter(value for version in tries if version.note["accepted"] for value in _fingerprints(version))
         # Fingerprints add up, so the same rows are recognised even when they are spread over other files.
         if sum(loaded.elements()) == sum(int(file.fingerprint) for file in files):
             return []
@@ -190,7 +195,7 @@ class _Run:
             if loaded[int(file.fingerprint)] < 0:
                 new.append(file)
         if new and tries and not tries[-1].note["accepted"]:
-            if sum(tries[-1].note["files"].values()) == sum(int(file.fingerprint) for file in new):
+            if sum(_fingerprints(tries[-1])) == sum(int(file.fingerprint) for file in new):
                 self.report.refused.append(tries[-1])
                 return []
         return new

@@ -17,7 +17,7 @@ from shelfmark.sources.scratch import CHECKPOINT_SETTING
 from tests.awkward_data import awkward_tables
 from tests.support import Result, physical_plan, sample_data, with_scratch_folder, write_data_folder
 
-CONCURRENT_QUERIES = 3
+CONCURRENT_QUERIES = 4
 
 
 def pytest_collection_modifyitems(items):
