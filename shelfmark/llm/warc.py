@@ -39,7 +39,7 @@ RECORD_SCHEMA = (
     " payload_bytes long, payload_digest string, payload binary"
 )
 
-# The borders are picked on the driver from about this many keys per shard, so shards are limited too.
+# About this many keys per shard are collected to pick the borders. Beyond the most shards, they grow instead.
 SAMPLED_KEYS_PER_SHARD = 32
 MAX_SHARDS = 50_000
 HEADER_BYTES = 500
