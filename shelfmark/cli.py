@@ -128,7 +128,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _show(rows: DataFrame, limit: int | None = None) -> None:
-    """Print all rows, or the first ``limit``. The driver holds one partition at a time."""
+    """Print all rows, or the first ``limit``, fetching one partition at a time."""
     texts = (rows if limit is None else rows.limit(limit)).select([rows[name].cast("string") for name in rows.columns])
     for page in batched(chain([rows.columns], texts.fillna("NULL").toLocalIterator()), PAGE_ROWS):
         widths = [max(map(len, column)) for column in zip(*page)]
