@@ -1,9 +1,9 @@
 """Find and mask personal data with patterns and a skip-chain conditional random field.
 
-Patterns find addresses and card and phone numbers. The field adds people, user names and document
-numbers. It shares potentials between distant occurrences of a word, so that a name which a text
-introduces once is also found wherever it stands bare. Each document is labelled inside one task,
-and the corpus is never shuffled.
+Patterns find addresses and card and phone numbers. The field adds people, user names, document
+numbers, and secrets such as passwords and access tokens. It shares potentials between distant
+occurrences of a word, so that what a text introduces once is also found wherever it stands bare.
+Each document is labelled inside one task, and the corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -76,8 +76,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Each document, whole in ``row``, with the ``spans`` of personal data in its whole ``text``.
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points. They are ordered by
-    kind (email, ip, card, phone, person, handle, id), and then by start. Spans of different patterns
-    may overlap; the field only labels words outside them.
+    kind (email, ip, card, phone, person, handle, id, secret), and then by start. Spans of different
+    patterns may overlap; the field only labels words outside them.
 
     Null and empty texts have no spans. Every row gets its own answer whatever its other columns
     hold, so repeated rows agree, and no rows give no rows.

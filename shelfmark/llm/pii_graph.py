@@ -1,4 +1,4 @@
-"""Turn texts into the skip-chain graph in which names, user names and document numbers are labelled.
+"""Turn texts into the skip-chain graph in which names, user names, document numbers and secrets are labelled.
 
 A plain lower-case word that nothing points to is fixed to the label ``other``. That cuts the chain
 there without changing any belief, and leaves about one word in eight as a node.
@@ -16,7 +16,7 @@ from shelfmark.llm.pii_patterns import Span, pattern_spans
 from shelfmark.llm.skip_chain import Graph
 from shelfmark.llm.words import NARROWED_WORDS, OTHER_LOWER, OTHER_UPPER, Words, narrowed
 
-LEARNED_KINDS = ("person", "handle", "id")
+LEARNED_KINDS = ("person", "handle", "id", "secret")
 LABELS = ("other", *LEARNED_KINDS)
 
 # Words that tend to introduce personal data, by class. A filler may stand between a cue and the data.
@@ -26,6 +26,7 @@ CUES = {
         señor señora signed sincerely""".split(),
     "login": "benutzername identifiant login nickname user username usuario".split(),
     "numbering": "account ausweis compte cuenta dni iban konto pasaporte passeport passport reisepass ssn".split(),
+    "unlocking": "apikey bearer clave contraseña kennwort key passe passwd password passwort pwd secret token".split(),
     "filler": "es est id is ist no nr number nummer numéro número".split(),
 }
 _FILLER = len(CUES)
@@ -35,10 +36,11 @@ _FILLER = len(CUES)
 EDGE_KINDS = SPACED, JOINED, REPEATED, INTRODUCED = range(4)
 MIN_SKIP_LENGTH = 3
 
-_LOWER, _CAPITALISED, _INITIAL, _UPPER, _SHORT_NUMBER, _LONG_NUMBER, _MIXED = range(7)
-_SPACE, _JOINER, _AT_SIGN, _STOP, _COMMA, _COLON, _OTHER_GAP = range(7)
+_LOWER, _CAPITALISED, _INITIAL, _UPPER, _SHORT_NUMBER, _LONG_NUMBER, _MIXED, _LONG_MIXED = range(8)
+_SPACE, _JOINER, _AT_SIGN, _STOP, _COMMA, _COLON, _QUOTED_VALUE, _OTHER_GAP = range(8)
 _IN_TEXT, _IN_MAILBOX, _IN_PATTERN = range(3)
 LONG_NUMBER_DIGITS = 6
+LONG_MIXED_LENGTH = 16
 
 # A feature combines three attributes, each below 8, in one of six ways.
 _FEATURE_SHAPE = (6, 8, 8, 8)
@@ -146,6 +148,7 @@ class Mentions:
             _CAPITALISED: (content == _HAS_UPPER + _HAS_LOWER) & (classes[words.starts] == _HAS_UPPER),
             _LONG_NUMBER: (content == _HAS_DIGIT) & (words.ends - words.starts >= LONG_NUMBER_DIGITS),
             _SHORT_NUMBER: content == _HAS_DIGIT,
+            _LONG_MIXED: words.ends - words.starts >= LONG_MIXED_LENGTH,
         }
         return np.select(list(shapes.values()), np.array(list(shapes), np.uint8), np.uint8(_MIXED))
 
@@ -175,6 +178,8 @@ class Mentions:
         starts, previous_ends = words.starts[nodes], words.ends[nodes - 1]
         first, single = raw[previous_ends], starts - previous_ends == 1
         inner = self._previous(np.ones(len(words), bool))[nodes]
+        # In settings and code, a space or a closing quote may stand before the sign.
+        assigns = np.isin(first, list(b":=")) | ~single & np.isin(raw.take(previous_ends + 1, mode="clip"), list(b":="))
         gaps = {
             _AT_SIGN: raw[starts - 1] == ord("@"),
             _OTHER_GAP: ~inner,
@@ -182,7 +187,8 @@ class Mentions:
             _JOINER: single & np.isin(first, list(b"-_.'")),
             _STOP: first == ord("."),
             _COMMA: first == ord(","),
-            _COLON: np.isin(first, list(b":=")),
+            _QUOTED_VALUE: assigns & np.isin(raw[starts - 1], list(b"'\"")),
+            _COLON: assigns,
         }
         return np.select(list(gaps.values()), list(gaps), _OTHER_GAP)
 

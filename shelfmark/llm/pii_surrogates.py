@@ -1,8 +1,8 @@
 """Training examples for a corpus that nobody has annotated.
 
 Texts with real personal data marked in them are rarely allowed to exist. So invented people, user
-names and numbers are written into texts of the corpus: each is introduced once and then mentioned
-bare, where only a skip edge can tell it from the look-alikes that are written in beside it.
+names, numbers and secrets are written into texts of the corpus: each is introduced once and then
+mentioned bare, where only a skip edge can tell it from the look-alikes that are written in beside it.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from random import Random
-from string import Formatter, ascii_uppercase
+from string import Formatter, ascii_letters, ascii_uppercase, digits
 
 from shelfmark.llm.pii_graph import CUES
 from shelfmark.llm.pii_patterns import Span
@@ -28,6 +28,9 @@ _STORIES = [
     (["{login} {handle}", "{Login}: {handle}", "{login} {filler} {handle}", "{handle}@example.org"], ["{handle}"]),
     (["{Login}: {nickname}", "@{nickname}", "@{handle}", "{Login} {filler}: {nickname}_{suffix}"], []),
     (["{numbering} {filler} {id}", "{Numbering}: {id}", "{numbering} {id}", "{numbering} {filler}. {id}"], ["{id}"]),
+    (["{Unlocking} {key}", "{unlocking} {filler} {key}", "{Unlocking}: {key}", "{THING}_{UNLOCKING}={key}"], ["{key}"]),
+    (["{unlocking} = '{key}'", '"{unlocking}": "{key}"', '{unlocking}="{password}"', "{unlocking} {lead}-{key}"], []),
+    (["{Unlocking}: {password}", "{unlocking} {filler} {password}", "{unlocking}={password}"], ["{password}"]),
 ]
 _LOOK_ALIKES = [
     (["{Thing}", "{Thing} {Other}", "{THING}", "{Thing}-{Other}"], ["{Thing}", "{Thing} {Other}"]),
@@ -37,15 +40,19 @@ _LOOK_ALIKES = [
     (["{naming}. {Thing}", "{login}. {Thing}", "{numbering}. {Thing}", "{naming}\n{Thing}"], ["{thing}", "{Thing}"]),
     (["{Naming} {Stop}", "{naming} {stop}", "{numbering} {small}", "{title}. {Stop}", "{login}, {thing}"], []),
     (["{thing}.{other}@example.org"], ["{thing}", "{other}"]),
+    (["{checksum}", "{thing}: {checksum}", '{thing} = "{checksum}"', '{thing} = "{Other}"'], ["{checksum}"]),
+    (["{unlocking} {thing}", "{Unlocking} {Thing}", "{unlocking}. {Thing}", "{unlocking} {small}"], ["{thing}"]),
+    (["{unlocking} {filler} {thing}", "{unlocking}: {stop}", "{unlocking} {stop}", "{unlocking}-{thing}"], []),
 ]
 _KINDS = {
     **dict.fromkeys(["first", "initial", "middle", "last"], "person"),
     **dict.fromkeys(["handle", "nickname", "suffix"], "handle"),
     "id": "id",
+    **dict.fromkeys(["key", "lead", "password"], "secret"),
 }
 
-STORIES_PER_TEXT = 2
-LOOK_ALIKES_PER_TEXT = 4
+STORIES_PER_TEXT = 3
+LOOK_ALIKES_PER_TEXT = 6
 MAX_MENTIONS = 4
 
 
@@ -84,9 +91,13 @@ def _invent(random: Random) -> dict[str, str]:
         return "".join(random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(3, 4)))
 
     def number() -> str:
-        digits = str(random.randrange(10**8, 10**9))
-        grouped = f"{digits[:3]}-{digits[3:5]}-{digits[5:]}"
-        return random.choice([digits, grouped, random.choice(ascii_uppercase) + digits])
+        plain = str(random.randrange(10**8, 10**9))
+        grouped = f"{plain[:3]}-{plain[3:5]}-{plain[5:]}"
+        return random.choice([plain, grouped, random.choice(ascii_uppercase) + plain])
+
+    def key() -> str:
+        alphabet = digits + random.choice(["abcdef", ascii_uppercase, ascii_letters])
+        return "".join(random.choices(alphabet, k=random.randint(20, 64)))
 
     return {
         **{name: random.choice(words) for name, words in CUES.items()},
@@ -96,6 +107,9 @@ def _invent(random: Random) -> dict[str, str]:
         "suffix": str(random.randrange(100)),
         "id": number(),
         "code": number(),
+        **{name: key() for name in ("key", "checksum")},
+        "lead": word()[:3],
+        "password": f"{word().capitalize()}{random.randrange(1000)}",
         "small": str(random.randrange(3000)),
         "stop": random.choice(sorted(STOP_WORDS)),
     }

@@ -94,6 +94,13 @@ def test_kinds(tagger):
     ]
 
 
+def test_a_secret_is_found_wherever_it_recurs_and_a_checksum_is_not(tagger):
+    # The key, the checksum and the password are made up for this test.
+    key, checksum = "0a1b2c3d" * 4, "9f8e7d6c" * 4
+    text = f'send {key} with {checksum} {FILLER} API_KEY="{key}" {FILLER} the password is Otter42 and the key is lost'
+    assert tagged(tagger, text) == [("secret", key), ("secret", key), ("secret", "Otter42")]
+
+
 def test_initials_belong_to_a_name_and_the_next_sentence_does_not(tagger):
     text = "Ask Prof. J. Orrel or Mr O'Quill. Yesterday it rained. A dog barked."
     assert tagged(tagger, text) == [("person", "J. Orrel"), ("person", "O'Quill")]
@@ -121,7 +128,7 @@ def test_held_out_precision_and_recall(tagger):
     assert len(found & wanted) / len(wanted) > 0.95
 
 
-def test_sample_documents_have_their_patterns_and_little_else(spark):
+def test_sample_documents_have_their_patterns_and_tokens_and_nothing_else(spark):
     texts = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     rows = queries.personal_data(spark, sample_data("sf0.01")).collect()
     assert len(rows) == len(texts)
@@ -130,7 +137,10 @@ def test_sample_documents_have_their_patterns_and_little_else(spark):
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_email + row.n_ip + row.n_card + row.n_phone == len(spans)
-        assert row.spans == listed
+        tokens = re.finditer(r'(?i)token\s=\s"(\w+)"', texts[row.doc_id])
+        spans = [*spans, *(("secret", *token.span(1)) for token in tokens)]
+        assert row.spans == ",".join(":".join(map(str, span)) for span in spans)
+    assert any("secret" in row.spans for row in rows)
 
 
 def test_training_on_annotations(spark):
