@@ -2,8 +2,8 @@
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and
 binary-searches every suffix of the benchmark in it. Words are compared as they are, not by hash.
-The corpus is never shuffled. The benchmark is broadcast in blocks of bounded size, with one pass
-over the corpus per block.
+The benchmark is broadcast in blocks of bounded size, with one pass over the corpus per block. A
+single block needs no shuffle. Several write down only their hits, which are joined back at the end.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased. A
 *window* is ``window`` consecutive words of an item, or all of a shorter item that has any.
@@ -19,19 +19,22 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import named
 from shelfmark.llm.arrays import run_bounds, spread
 from shelfmark.llm.suffix_array import NO_TOKEN, SuffixArray
 from shelfmark.llm.tasks import per_text, share, text_bytes, with_whole_row
 from shelfmark.llm.words import PLAIN_WORDS, Words
-from shelfmark.sources.scratch import save, tidy
+from shelfmark.operators.ranking import BEFORE_HERE
+from shelfmark.sources.scratch import materialize, read_together, save, tidy
 
 WINDOW = 10
 SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _MATCHES = "array<struct<start: bigint, length: bigint, item_id: string, item_start: bigint>>"
 _FINDINGS = f"struct<n_words: bigint, item_ids: array<string>, matches: {_MATCHES}>"
 
@@ -69,26 +72,14 @@ def find_contamination(
         raise ValueError("a window needs at least one word")
     items = benchmark.select(benchmark.item_id.cast("string"), text_bytes(benchmark.text).alias("text"))
     total_bytes = items.selectExpr("sum(length(text) + coalesce(length(item_id), 0))").first()[0]
-    blocks = max(1, math.ceil((total_bytes or 0) / block_bytes))
-
-    rows = with_whole_row(documents, item_ids=F.array().cast("array<string>"), matches=F.array().cast(_MATCHES))
-    written = None
-    for block in range(blocks):
-        of_block = items.where(f"text IS NOT NULL AND pmod(xxhash64(item_id, text), {blocks}) = {block}").distinct()
-        shared = share(documents.sparkSession, _Items(of_block.toArrow(), window))
-        found = per_text(partial(_search_shard, shared), F.col("row.text"), _FINDINGS, shard_bytes)
-        rows = rows.withColumn("found", found).selectExpr(
-            "row",
-            "found.n_words",
-            "sort_array(array_union(item_ids, found.item_ids)) AS item_ids",
-            "sort_array(concat(matches, found.matches)) AS matches",
-        )
-        if block + 1 < blocks:
-            previous, written = written, save(rows)
-            rows = written.rows
-            shared.destroy()
-            if previous:
-                previous.discard()
+    count = max(1, math.ceil((total_bytes or 0) / block_bytes))
+    blocks = [items.where(f"text IS NOT NULL AND pmod(xxhash64(item_id, text), {count}) = {n}") for n in range(count)]
+
+    if count == 1:
+        found = _search(documents.text, _share_items(blocks[0], window), shard_bytes)
+        rows = with_whole_row(documents, found=found).select("row", "found.*")
+    else:
+        rows = _search_block_by_block(documents, blocks, window, shard_bytes)
     return rows.selectExpr("row", "n_words", f"{_COVERED_WORDS} AS n_hit", "item_ids", "matches")
 
 
@@ -97,6 +88,42 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return find_contamination(documents, benchmark, window).where("size(matches) = 0").select("row.*")
 
 
+def _share_items(block: DataFrame, window: int) -> Broadcast:
+    return share(block.sparkSession, _Items(block.distinct().toArrow(), window))
+
+
+def _search(text: Column, shared: Broadcast, shard_bytes: int) -> Column:
+    return per_text(partial(_search_shard, shared), text, _FINDINGS, shard_bytes)
+
+
+def _search_block_by_block(documents: DataFrame, blocks: list[DataFrame], window: int, shard_bytes: int) -> DataFrame:
+    """The findings of all blocks together. Hits are kept by the digest of their text, so once for all its copies."""
+    digest = F.unhex(F.sha2(F.coalesce(text_bytes(documents.text), F.lit(b"")), 256))
+    of_blocks = []
+    for block in blocks:
+        shared = _share_items(block, window)
+        found = documents.select(digest.alias("digest"), _search(documents.text, shared, shard_bytes).alias("found"))
+        hit = found.where("size(found.matches) > 0").select("digest", "found.item_ids", "found.matches")
+        of_blocks.append(save(hit.distinct()))
+        shared.destroy()
+
+    hits = materialize(_pooled(read_together(of_blocks)))
+    n_words = F.coalesce(F.regexp_count(documents.text, F.lit(_WORD)), F.lit(0)).cast("bigint")
+    # Both sides come straight from a shuffle, if any, so adaptive execution splits a text with many copies.
+    rows = with_whole_row(documents, digest=digest, n_words=n_words).join(hits, "digest", "left")
+    return rows.selectExpr("row", "n_words", *(f"nvl({name}, array()) AS {name}" for name in ("item_ids", "matches")))
+
+
+def _pooled(hits: DataFrame) -> DataFrame:
+    """One row per ``digest``, without the matches that lie inside a longer one from another block."""
+    in_order = "PARTITION BY digest ORDER BY start, length DESC, item_id NULLS LAST, item_start"
+    reach = f"coalesce(max(start + length) OVER ({in_order} {BEFORE_HERE}), 0) AS reach"
+    longest = hits.selectExpr("digest", "inline(matches)").selectExpr("*", reach).where("start + length > reach")
+    matches = named(matches="sort_array(collect_list(struct(start, length, item_id, item_start)))")
+    item_ids = named(item_ids="sort_array(array_distinct(flatten(collect_list(item_ids))))")
+    return hits.groupBy("digest").agg(*item_ids).join(longest.groupBy("digest").agg(*matches), "digest")
+
+
 class _Items:
     """A block of the benchmark as one sequence of words, with a gap after each item."""
 

@@ -4,6 +4,7 @@ import re
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from shelfmark.llm import queries
 from shelfmark.llm.decontamination import drop_contaminated, find_contamination
 from shelfmark.llm.suffix_array import SuffixArray
 from tests.llm.support import ODD_TEXTS, assert_query_matches_sql, documents_of, made_up_words, with_clashes
-from tests.support import frame_of, physical_plan, sample_data
+from tests.support import frame_of, physical_plan, sample_data, with_scratch_folder
 
 
 def benchmark_of(spark, items):
@@ -67,6 +68,25 @@ def test_the_longest_match_is_located(spark):
     assert [tuple(match) for match in row.matches] == [(7, 25, "8", 5)]
 
 
+def test_several_blocks_give_the_same_matches_and_write_no_text(spark, tmp_path):
+    words = made_up_words(Random(3), 60)
+    passages = [(0, 40), (0, 40), (5, 20), (0, 12), (25, 40), (30, 55), (33, 45)]
+    items = [(number, " ".join(words[start:end])) for number, (start, end) in enumerate(passages)]
+    session = with_scratch_folder(spark, tmp_path)
+    documents = with_clashes(documents_of(session, [*[" ".join(words)] * 3, *ODD_TEXTS]))
+    whole, in_blocks = (
+        find_contamination(documents, benchmark_of(session, items), block_bytes=size).selectExpr(
+            "row.doc_id", "* EXCEPT (row)"
+        )
+        for size in (1 << 20, 300)
+    )
+    rows = sorted(in_blocks.collect())
+    assert rows == sorted(whole.collect())
+    assert [tuple(match) for match in rows[0].matches] == [(0, 40, "0", 0), (30, 25, "5", 0)]
+    (hits,) = tmp_path.iterdir()
+    assert pq.read_table(hits).shape == (1, 3)
+
+
 def test_a_match_does_not_run_from_one_document_into_the_next(spark):
     documents = documents_of(spark, ["a b c", "d e f"]).coalesce(1)
     assert drop_contaminated(documents, benchmark_of(spark, [(1, "c d")])).count() == 2
