@@ -4,6 +4,9 @@ Each stage takes the session, all the documents that the stage before it kept, a
 Its result is written as Parquet to the shared scratch folder and read back for the next stage, so
 a lost executor never costs more than part of one stage.
 
+Every stage reads texts whole, however long, and gives no rows for no rows. Extra columns pass
+through whatever their names, except that the last stage replaces ``shard`` and ``slot``.
+
 From a shell: ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
@@ -26,29 +29,47 @@ from shelfmark.sources.scratch import save, tidy
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mainly in one of the languages which the ``lang`` labels teach.
 
-    A document needs no label of its own. Texts without a letter go, and all go if none has a label.
+    A document needs no label, id or source of its own, and repeated rows stay or go together. Null
+    texts and those without a letter go, and all go if none has a label. Of languages that tie, the
+    one that sorts first is the main one.
     """
     return keep_identified(docs, fit_languages(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles. Blank texts stay."""
+    """Keep the smallest id of each group linked by a similarity of 0.8 on five-word shingles.
+
+    Null and blank texts, and rows without an id, are linked with nothing. Rows that share an id tie
+    by a hash of their text, and of rows equal in id and text one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter one.
+
+    Only the text decides, so nothing ties and repeated rows stay or go together. Null and empty
+    texts stay, as do all under an empty benchmark.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document never, once or twice, so that every source, null included, meets its target."""
+    """Take each document never, once or twice, so that every source, null included, meets its target.
+
+    Null and empty texts are taken once for each time that their source is taken whole. Repeated
+    rows and null ids are documents of their own, and rows that share an id tie by their content.
+    """
     weights = mixing.cycled_weights(docs, WEIGHT_CYCLE)
     return mixing.take_mix(mixing.plan_mix(docs, weights, BUDGET_SHARE, MAX_REPEATS))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a ``shard`` by its ``doc_id`` and a ``slot`` of its own, replacing columns of those names."""
+    """Give every row a ``shard`` by its ``doc_id`` and a ``slot`` of its own.
+
+    No row goes, whatever its text. Rows that share an id, null included, take consecutive slots of
+    one shard, by a hash of their content.
+    """
     return assign_shards(docs, SHARDS)
 
 
