@@ -47,6 +47,16 @@ class HotKeys:
 
     salts: Mapping[int, int]
     column: str = "_salt"
+    salt_source: str = "*"
+
+    def salted_by(self, column: str) -> HotKeys:
+        """The same keys, salted by a column that tells their rows apart. Other columns need not be hashable then."""
+        return replace(self, salt_source=column)
+
+    def is_hot(self, key: Sequence[str]) -> str:
+        """SQL for whether a row has one of the keys."""
+        hashes = listed(f"{value}L" for value in self.salts)
+        return f"(xxhash64({listed(key)}) IN ({hashes}))" if self.salts else "false"
 
     def join_columns(self, key: Sequence[str]) -> list[str]:
         return [*key, self.column] if self.salts else list(key)
@@ -55,7 +65,8 @@ class HotKeys:
         """Give each row one salt. It is a hash of the row's values, so a retried task repeats it."""
         if not self.salts:
             return rows
-        return rows.selectExpr("*", f"int(pmod(xxhash64(*), {self._salt_count(key)})) AS {self.column}")
+        salt = f"int(pmod(xxhash64({self.salt_source}), {self._salt_count(key)}))"
+        return rows.selectExpr("*", f"{salt} AS {self.column}")
 
     def replicate(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Repeat each row once for every salt of its key.
@@ -68,10 +79,8 @@ class HotKeys:
         return copies.hint("merge")
 
     def _salt_count(self, key: Sequence[str]) -> str:
-        hashed = f"xxhash64({listed(key)})"
-        hashes = listed(f"{value}L" for value in self.salts)
         counts = listed(f"{value}L, {count}" for value, count in self.salts.items())
-        return f"if({hashed} IN ({hashes}), map({counts})[{hashed}], 1)"
+        return f"if({self.is_hot(key)}, map({counts})[xxhash64({listed(key)})], 1)"
 
 
 def hot_keys(rows: DataFrame, *key: str, share: int | None = None, at_most: int | None = None) -> HotKeys:
