@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.model import REVIEWS, Table
 from shelfmark.operators.constraints import rejection_reason
-from shelfmark.operators.merge import matching_rows, upsert
 from shelfmark.reports.common import PANEL_ORDERS, review_panels, reviewer_leaderboard
 from shelfmark.sources.store import Changes
 from shelfmark.streaming.live_table import LiveTable, Stored
@@ -29,11 +28,9 @@ FEED_HEALTH = Table(
     "null_count bigint, late_count bigint, future_count bigint",
     ("window_start",),
 )
-FEED_HEALTH_PARTS = Table("feed_health_parts", f"{FEED_HEALTH.schema}, seq_range bigint", ("window_start", "seq_range"))
 
 IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in REVIEWS.required)
 
-SEQS_PER_RANGE = 4_096
 REVIEW_NUMBERS_PER_RANGE = 4_096
 
 
@@ -133,25 +130,22 @@ def live_leaderboard(
 def live_feed_health(review_feed: DataFrame, folder: str, late_after_days: int = 7) -> LiveTable:
     """Per UTC hour of arrival: rows, copies, incomplete rows, and rows dated far back or in the future.
 
-    Counting copies takes the set of an hour's ``seq`` values. It is kept in ranges of fixed size,
-    so a flood within one hour spreads over many state keys.
+    Copies are the rows beyond the first of each ``seq`` in an hour. Those firsts are found in a state
+    keyed by both, so a flood within one hour spreads over all tasks, and an hour keeps only five counts.
     """
     seconds = "unix_seconds(received_at)"
-    days_late = f"floor({seconds} / 86400) - unix_date(review_date)"
-    counts = {
-        "row_count": "count(*)",
-        "copy_count": "count(*) - size(collect_set(seq))",
-        "null_count": f"count_if(NOT ({IS_COMPLETE}))",
-        "late_count": f"count_if({days_late} > {late_after_days})",
-        "future_count": f"count_if({days_late} < 0)",
-    }
-    hour = f"timestamp_seconds({seconds} - pmod({seconds}, 3600))"
-    parts = review_feed.groupBy(*named(window_start=hour, seq_range=f"seq DIV {SEQS_PER_RANGE}")).agg(*named(**counts))
-
-    def apply(changed: DataFrame, stored: Stored) -> Changes:
-        same_hours = matching_rows(stored(FEED_HEALTH_PARTS), changed, FEED_HEALTH.key)
-        hours = upsert(same_hours, changed, FEED_HEALTH_PARTS.key).groupBy(*FEED_HEALTH.key)
-        totals = hours.agg(*named(**{name: f"sum({name})" for name in counts}))
-        return Changes(upsert={FEED_HEALTH_PARTS: changed, FEED_HEALTH: totals})
-
-    return LiveTable(folder, FEED_HEALTH, parts, apply)
+    arrivals = review_feed.selectExpr(
+        f"timestamp_seconds({seconds} - pmod({seconds}, 3600)) AS window_start",
+        "seq",
+        f"{IS_COMPLETE} AS is_complete",
+        f"floor({seconds} / 86400) - unix_date(review_date) AS days_late",
+    )
+    firsts = arrivals.selectExpr("window_start", "seq AS new_seq").dropDuplicates()
+    counts = named(
+        row_count="count(is_complete)",
+        copy_count="count(is_complete) - count(new_seq)",
+        null_count="count_if(NOT is_complete)",
+        late_count=f"count_if(days_late > {late_after_days})",
+        future_count="count_if(days_late < 0)",
+    )
+    return LiveTable(folder, FEED_HEALTH, union_all([arrivals, firsts]).groupBy(*FEED_HEALTH.key).agg(*counts))

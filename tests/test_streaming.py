@@ -2,7 +2,7 @@
 
 import os
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import partial
 
 import pytest
@@ -220,6 +220,16 @@ def test_a_small_increment_does_not_read_the_history(spark, tmp_path, name):
     assert 0 < rows_read(spark, [query.runId for query in live.catch_up()]) < 100
 
 
+def test_a_late_copy_corrects_its_hour_without_reading_the_others(spark, tmp_path):
+    hours = [(seq, 1, NEW_YEAR + timedelta(hours=seq), *staged_review(seq, seq, 0)[3:]) for seq in range(2_000)]
+    live = reviews.live_feed_health(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
+    write_rows(tmp_path / "inbox/0.parquet", STAGED_REVIEWS, hours)
+    live.catch_up()
+    write_rows(tmp_path / "inbox/1.parquet", STAGED_REVIEWS, hours[:1])
+    assert 0 < rows_read(spark, [query.runId for query in live.catch_up()]) < 100
+    assert_same_rows(live.read().where("copy_count > 0").collect(), [(NEW_YEAR, 2, 1, 0, 0, 0)])
+
+
 def test_a_backlog_can_be_taken_in_small_micro_batches(spark, tmp_path):
     for seq in range(3):
         write_rows(tmp_path / f"inbox/{seq}.parquet", STAGED_REVIEWS, [staged_review(seq, seq, 0)])
