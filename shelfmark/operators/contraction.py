@@ -64,9 +64,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def component_labels(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has a neighbour, with a ``label``: some node of its component, the same for all of them.
 
-    A node is labelled with whichever of itself and its neighbours hashes lowest, under a new hash
-    on each level, so no order of the ids can slow the contraction down (Bögeholz et al.,
-    "In-database connected component analysis", 2020).
+    Each node picks whichever of itself and its neighbours hashes lowest, under a new hash on each
+    level, so no order of the ids can slow the contraction down (Bögeholz et al., "In-database
+    connected component analysis", 2020). It is labelled with the pick of its lowest neighbour,
+    which merges a hub and all its leaves in one level.
     """
     levels = []
     graph = save(edges.where("low <> high").selectExpr("low", "high", "1L AS weight"), edges="count(*)")
@@ -82,12 +83,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
 def _lowest_nearby(edges: DataFrame, seed: int, hot: HotKeys) -> DataFrame:
     def rank(node: str) -> str:
-        return f"xxhash64('{seed}', {node})"
+        return f"struct(xxhash64('{seed}', {node}) AS hashed, {node} AS id)"
 
-    picks = (
-        edges.selectExpr("explode(array(low, high)) AS node", f"if({rank('low')} < {rank('high')}, low, high) AS pick")
+    nodes = (
+        edges.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
         .groupBy("node")
-        .agg(*named(pick=f"min_by(pick, struct({rank('pick')}, pick))"))
+        .agg(*named(neighbour=f"min({rank('neighbour')}).id"))
     )
-    # Following the pick's own pick as well merges more nodes per level.
-    return salted_join(picks, picks.toDF("pick", "label"), "pick", hot=hot).drop("pick")
+    picks = nodes.selectExpr("node", f"least({rank('node')}, {rank('neighbour')}).id")
+    return salted_join(nodes, picks.toDF("neighbour", "label"), "neighbour", hot=hot).drop("neighbour")
