@@ -1,8 +1,8 @@
-"""Number the rows of each group in a seeded random order, however large a group is.
+"""Number or choose the rows of each group in a seeded random order, however large a group is.
 
-Each row has a ``draw``, a uniform 64-bit hash. Its top bits cut a group into even slices, so the
-slices need no sampling and come out the same after a retry. A row's place is the number of rows in
-earlier slices plus its place in its own; it does not depend on how many slices there are.
+Each row has its values in the struct ``row``, and a ``draw``: a uniform 64-bit hash of its key. The
+top bits of the draws cut a group into even slices, which come out the same after a retry. Rows that
+share a draw go by a hash of their values. No result depends on how many slices there are.
 """
 
 from __future__ import annotations
@@ -10,29 +10,88 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import listed
-from shelfmark.operators.ranking import BEFORE_HERE
-from shelfmark.operators.skew import shuffle_partitions
+from shelfmark.functions.columns import listed, named
+from shelfmark.llm.tasks import ROW_HASH
+from shelfmark.operators.ranking import BEFORE_HERE, number_rows
+from shelfmark.operators.skew import hot_keys, salted_join, shuffle_partitions
+from shelfmark.sources.scratch import materialize, save
 
 SLICES_PER_PARTITION = 4
 
 
-def number_by_draw(
-    rows: DataFrame, group: Sequence[str], ties: Sequence[str], of_groups: DataFrame | None = None
-) -> DataFrame:
-    """Add ``place``, which counts each group's rows from 0 by ``draw`` and then by the ``ties`` columns.
+def number_by_draw(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``place``, which counts each group's rows from 0. The ``group`` columns are never null.
 
-    The ``group`` columns are never null. ``of_groups`` has one row per group, whose other columns
-    are added to its rows. ``rows`` is read twice and shuffled once.
+    A row's place is the number of rows in earlier slices plus its place in its own, so the rows are
+    shuffled once. Only a slice that a frequent key makes too large for one task is sorted across many.
     """
+    sliced, one_slice = _sliced(rows), [*group, "draw_slice"]
+    counts = sliced.groupBy(*one_slice).count()
+    slices = counts.selectExpr(*one_slice, f"{_rows_before(group, 'draw_slice')} AS earlier")
+
+    hot = hot_keys(sliced, *one_slice)
+    is_crowded = hot.is_hot(one_slice)
+    in_slice = f"row_number() OVER (PARTITION BY {listed(one_slice)} ORDER BY draw, {ROW_HASH})"
+    numbered = sliced.where(f"NOT {is_crowded}").join(slices, one_slice).selectExpr("*", f"{in_slice} AS row_no")
+    if hot.salts:
+        crowds = _number_crowds(sliced.where(is_crowded), one_slice)
+        numbered = numbered.unionByName(salted_join(crowds, slices, one_slice, hot=hot.salted_by("row_no")))
+    return numbered.selectExpr(*rows.columns, "earlier + row_no - 1 AS place")
+
+
+def choose_by_draw(rows: DataFrame, group: Sequence[str], draws: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Add the columns of ``quotas``, and ``chosen``: whether a row is among the first ``quota`` of its group.
+
+    ``draws`` has the ``count`` of rows per group and draw. ``quotas`` has one row per group, and asks
+    for no more rows than the group has. Those two tell at which draw each quota runs out, so the
+    rows themselves are only compared with that cut, and are not sorted.
+    """
+    sliced, one_slice = _sliced(draws), [*group, "draw_slice"]
+    slices = sliced.groupBy(*one_slice).agg(*named(count="sum(count)"))
+    slices = slices.join(quotas.selectExpr("*", "quota AS unfilled"), list(group))
+    last_slices = _where_filled(slices, group, "draw_slice")
+    last_draws = _where_filled(sliced.join(last_slices.drop("count"), one_slice), group, "draw")
+    cuts = save(
+        last_draws.selectExpr(*quotas.columns, "draw AS cut", "unfilled", "unfilled NOT IN (0, count) AS splits"),
+        splits="count_if(splits)",
+    )
+
+    # Both sides come straight from a shuffle, if any, so adaptive execution splits a large group.
+    compared = rows.join(cuts.rows, list(group))
+    contested = "splits AND draw = cut"
+    decided = compared.selectExpr("*", "draw < cut OR draw = cut AND unfilled > 0 AS chosen")
+    if cuts.totals["splits"]:
+        rivals = _number_crowds(compared.where(contested), group)
+        settled = rivals.selectExpr(*compared.columns, "row_no <= unfilled AS chosen")
+        decided = decided.where(f"NOT ({contested})").unionByName(settled)
+    return decided.drop("cut", "unfilled", "splits")
+
+
+def _sliced(rows: DataFrame) -> DataFrame:
     slice_bits = (SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    sliced = rows.selectExpr("*", f"shiftright(draw, {64 - slice_bits}) AS slice_no")
-    earlier = f"sum(count) OVER (PARTITION BY {listed(group)} ORDER BY slice_no {BEFORE_HERE})"
-    counts = sliced.groupBy(*group, "slice_no").count()
-    slices = counts.selectExpr(*group, "slice_no", f"coalesce({earlier}, 0) AS earlier")
-    if of_groups is not None:
-        slices = slices.join(of_groups, list(group))
-    in_slice = f"row_number() OVER (PARTITION BY {listed(group)}, slice_no ORDER BY {listed(['draw', *ties])})"
-    joined = sliced.join(slices, [*group, "slice_no"])
-    return joined.selectExpr("* EXCEPT (slice_no, earlier)", f"earlier + {in_slice} - 1 AS place")
+    return rows.selectExpr("*", f"shiftright(draw, {64 - slice_bits}) AS draw_slice")
+
+
+def _rows_before(group: Sequence[str], order: str) -> str:
+    return f"coalesce(sum(count) OVER (PARTITION BY {listed(group)} ORDER BY {order} {BEFORE_HERE}), 0)"
+
+
+def _where_filled(parts: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """The part of each group that takes the last of its ``unfilled`` places, with those that are left for it.
+
+    A group without any place gives its first part.
+    """
+    counted = parts.selectExpr("*", f"{_rows_before(group, order)} AS earlier")
+    last = counted.where("greatest(unfilled, 1) - earlier BETWEEN 1 AND count")
+    return last.selectExpr("* EXCEPT (unfilled, earlier)", "unfilled - earlier AS unfilled")
+
+
+def _number_crowds(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add ``row_no``, from 1, in groups where any number of rows may share a draw or be equal throughout.
+
+    A serial number lets a range sort part equal rows. Which of them gets which number makes no difference.
+    """
+    told_apart = materialize(rows.withColumns({"content": F.expr(ROW_HASH), "serial": F.monotonically_increasing_id()}))
+    return number_rows(told_apart, group, "draw, content, serial", "row_no").drop("content", "serial")

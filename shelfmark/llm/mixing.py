@@ -3,7 +3,8 @@
 A source is first taken whole as often as its target allows. For the rest of the target, documents
 are counted by exact length, a subset sum over those counts says how many of each length to take,
 and a seeded draw says which. The search sees one row per length, never one per document: a source
-of ``n`` tokens has at most ``sqrt(2 * n)`` different lengths.
+of ``n`` tokens has at most ``sqrt(2 * n)`` different lengths. Its outcome is one cut-off draw per
+source and length, so the texts are not shuffled while that table is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import named
-from shelfmark.llm.draws import number_by_draw
+from shelfmark.llm.draws import choose_by_draw
 from shelfmark.llm.knapsack import fit_budget
 from shelfmark.llm.tasks import with_whole_row
 from shelfmark.operators.ranking import number_rows
@@ -51,29 +52,27 @@ def plan_mix(
 
     Null is a source like any other. A source without a positive weight gets nothing, and weights
     given twice add up. Null and empty texts have size 0, and are taken only when their source is
-    taken whole. Repeated rows and null ids are documents of their own, ties go by ``doc_id``, other
-    columns are not read, and no rows give no rows. The result does not depend on partitioning.
+    taken whole. Documents of one length are drawn by ``doc_id``. Repeated rows and null ids are
+    documents of their own, and rows that share an id tie by a hash of all their values. No rows give
+    no rows, and the result does not depend on partitioning.
     """
     if budget_share < 0 or max_repeats < 1:
         raise ValueError("the budget cannot be negative, and a document must be allowed once")
     size = word_count(documents.text) if size is None else F.greatest(size.cast("bigint"), F.lit(0))
     # Inside a struct, a null source joins like any other value.
     rows = with_whole_row(
-        documents,
-        origin=F.struct(documents.source),
-        size=size,
-        doc_id=documents.doc_id,
-        draw=F.xxhash64(F.lit(f"mix {seed}"), documents.doc_id),
+        documents, origin=F.struct(documents.source), size=size, draw=F.xxhash64(F.lit(f"mix {seed}"), documents.doc_id)
     )
-    lengths = materialize(rows.groupBy("origin", "size").count())
+    draws = materialize(rows.groupBy("origin", "size", "draw").count())
+    lengths = materialize(draws.groupBy("origin", "size").agg(*named(count="sum(count)")))
     sources = lengths.groupBy("origin").agg(*named(source_size="sum(size * count)"))
     summed = weights.groupBy(F.struct("source").alias("origin")).agg(*named(weight="double(sum(weight))"))
     weighed = sources.join(summed, "origin", "left").withColumn("weight", F.greatest("weight", F.lit(0.0)))
     targets = _capped_targets(materialize(weighed), budget_share, max_repeats)
 
     quotas = materialize(_quotas(lengths.join(targets, "origin"), seed))
-    return number_by_draw(rows, ["origin", "size"], ["doc_id"], quotas).selectExpr(
-        "row", "size", "source_size", "target", "int(passes + if(place < extra, 1, 0)) AS copies"
+    return choose_by_draw(rows, ["origin", "size"], draws, quotas).selectExpr(
+        "row", "size", "source_size", "target", "int(passes) + int(chosen) AS copies"
     )
 
 
@@ -101,15 +100,15 @@ def _capped_targets(sources: DataFrame, budget_share: float, max_repeats: int) -
 
 
 def _quotas(lengths: DataFrame, seed: int) -> DataFrame:
-    """Add ``passes``, how often the source is taken whole, and ``extra``, the documents of a length beyond that."""
+    """Add ``passes``, how often the source is taken whole, and ``quota``, the documents of a length beyond that."""
 
     def fit_source(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("size")
         sizes, counts = rows["size"].to_numpy(), rows["count"].to_numpy()
         passes, rest = divmod(round(rows["target"][0].as_py()), rows["source_size"][0].as_py() or 1)
-        extra = np.zeros_like(counts)
-        extra[sizes > 0] = fit_budget(sizes[sizes > 0], counts[sizes > 0], rest, np.random.default_rng(seed))
-        return rows.append_column("passes", pa.repeat(passes, len(rows))).append_column("extra", pa.array(extra))
+        quota = np.zeros_like(counts)
+        quota[sizes > 0] = fit_budget(sizes[sizes > 0], counts[sizes > 0], rest, np.random.default_rng(seed))
+        return rows.append_column("passes", pa.repeat(passes, len(rows))).append_column("quota", pa.array(quota))
 
-    with_quota = lengths.selectExpr("*", "bigint(NULL) AS passes", "bigint(NULL) AS extra")
+    with_quota = lengths.selectExpr("*", "bigint(NULL) AS passes", "bigint(NULL) AS quota")
     return lengths.groupBy("origin").applyInArrow(fit_source, with_quota.schema).drop("count")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.llm.draws import number_by_draw
 from shelfmark.llm.tasks import with_whole_row
+from shelfmark.sources.scratch import tidy
 
 # The multiplier of the algorithm's linear congruential generator.
 _MULTIPLIER = np.uint64(2862933555777941757)
@@ -43,19 +44,19 @@ def shard_of(key: Column, shards: int) -> Column:
     return F.coalesce(F.arrow_udf(jump, "int")(F.xxhash64(key.cast("string"))), F.lit(0))
 
 
+@tidy
 def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Every row with its ``shard`` and its ``slot``, which numbers a shard's rows from 0 in seeded random order.
 
-    Rows with the same key, null included, share a shard and take consecutive slots, in the order
-    of their other values. Columns already named ``shard`` or ``slot`` are replaced, all others
-    pass through unread, and no rows give no rows.
+    Rows with the same key, null included, share a shard and take consecutive slots, by a hash of
+    their values; no task gets all of them if they are many. Columns already named ``shard`` or
+    ``slot`` are replaced, all others pass through, and no rows give no rows.
     """
     rows = rows.drop("shard", "slot")
     keyed = with_whole_row(
         rows, shard=shard_of(rows[key], shards), draw=F.xxhash64(F.lit(f"slot {seed}"), rows[key].cast("string"))
     )
-    numbered = number_by_draw(keyed.selectExpr("*", "xxhash64(string(row)) AS content"), ["shard"], ["content"])
-    return numbered.selectExpr("row.*", "shard", "place AS slot")
+    return number_by_draw(keyed, ["shard"]).selectExpr("row.*", "shard", "place AS slot")
 
 
 def shard_moves(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:

@@ -24,6 +24,9 @@ OUTPUT_ROWS = 2_000
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 
+# SQL for a hash of the struct that ``with_whole_row`` makes. As text, it may hold any type.
+ROW_HASH = "xxhash64(string(row))"
+
 
 class _WithCode:
     """Unpickles as ``value``, whose classes travel along. A plain broadcast would only name them."""

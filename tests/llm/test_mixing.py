@@ -75,6 +75,16 @@ def test_the_choice_follows_the_seed_and_not_the_partitions(spark, strained):
     assert chosen(spark, 1, seed=1) == chosen(strained, 7, seed=1) != chosen(spark, 1, seed=2)
 
 
+def test_rows_that_share_an_id_are_chosen_alike_in_any_order(spark):
+    rows = [(None, f"text {number}", None, "a") for number in range(100)]
+    weights = frame_of(spark, "source string, weight int", [("a", 1)])
+    one, other = (
+        sorted(row.text for row in take_mix(plan_mix(frame_of(spark, DOCUMENTS, given), weights, 0.5)).collect())
+        for given in (rows, rows[::-1])
+    )
+    assert one == other and len(one) == 50
+
+
 def test_odd_rows(spark):
     rows = [(None, text, None, source) for text in ODD_TEXTS for source in (None, "é")]
     rows += [(7, "a b", None, "")] * 9 + [(8, None, None, "Z")]
