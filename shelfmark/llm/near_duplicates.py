@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from shelfmark.functions.columns import named
 from shelfmark.llm.arrays import run_bounds
 from shelfmark.llm.shingles import SIGNATURE, SKETCH_LONGS, Scheme, ShingleSets, sketch_distances
-from shelfmark.llm.tasks import per_group, per_text, text_bytes, with_whole_row
+from shelfmark.llm.tasks import ROW_HASH, per_group, per_text, text_bytes, with_whole_row
 from shelfmark.operators.contraction import component_labels
+from shelfmark.operators.ranking import top_k_per_group
 from shelfmark.operators.skew import hot_keys, partners_per_task, salted_join
 from shelfmark.sources.scratch import materialize, save, tidy
 
@@ -79,15 +80,23 @@ def group_near_duplicates(
     )
 
 
+@tidy
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows of ``documents`` that ``group_near_duplicates`` keeps; one of those equal in id and text."""
+    """The rows of ``documents`` that ``group_near_duplicates`` keeps.
+
+    Of rows equal in id and text one stays, by a hash of its values. The texts are sorted for that only
+    if there are such rows, and each task then passes on just one of a kind.
+    """
     groups = group_near_duplicates(documents, shingle_words, threshold)
-    dropped = groups.where("NOT kept").selectExpr("struct(doc_id, text_hash) AS document")
-    rows = with_whole_row(documents, document=_identity(documents)).join(dropped, "document", "left_anti")
-    copy_no = "row_number() OVER (PARTITION BY document ORDER BY xxhash64(string(row)))"
-    return rows.selectExpr("row", f"{copy_no} AS copy_no").where("copy_no = 1").select("row.*")
+    identities = groups.groupBy(*named(document="struct(doc_id, text_hash)"), "kept").count()
+    surplus = save(identities.where("NOT kept OR count > 1"), repeated="count_if(count > 1)")
+    rows = with_whole_row(documents, document=_identity(documents))
+    if surplus.totals["repeated"]:
+        rows = top_k_per_group(rows, ["document"], ROW_HASH, 1, "copy_no")
+    # The optimizer would move an anti-join ahead of that step, and so send all repeats to one task.
+    return rows.join(surplus.rows, "document", "left").where("kept IS NOT FALSE").select("row.*")
 
 
 def _identity(documents: DataFrame) -> Column:
@@ -107,7 +116,8 @@ class _Search:
     def labels(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """Each ``node`` that shares a bucket, with its ``document`` and the ``label`` of its component."""
         nodes = self._candidates(sets)
-        texts = texts.join(nodes.select("document", "node"), "document").dropDuplicates(["document"])
+        # Grouping by another column than the join's leaves adaptive execution free to split a much repeated row.
+        texts = texts.join(nodes.select("document", "node"), "document").dropDuplicates(["node"])
         texts = materialize(texts.select("node", text_bytes(texts.text).alias("text")))
 
         by_leaders = component_labels(self._confirm(self._ask_leaders(nodes), texts))

@@ -11,7 +11,7 @@ from shelfmark.llm import queries
 from shelfmark.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from shelfmark.llm.shingles import SKETCH_BITS, Scheme, sketch_distances
 from tests.llm.support import ODD_TEXTS, documents_of, made_up_words, sample_rows, with_clashes
-from tests.support import sample_data
+from tests.support import physical_plan, sample_data
 
 
 def shingles_of(text, width):
@@ -97,5 +97,13 @@ def test_odd_rows(spark):
     assert sorted(row.doc_id or -1 for row in kept.select("doc_id").collect()) == [-1, -1, *range(1, 10), 21, 21, 22]
 
 
+@pytest.mark.parametrize("repeats", [1, 300])
+def test_texts_are_shuffled_only_for_repeated_rows_and_those_are_trimmed_first(spark, repeats):
+    kept = drop_near_duplicates(documents_of(spark, ["one", "two", *["three"] * repeats], [1, 2, *[3] * repeats]))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 3]
+    _, shuffle, before_it = physical_plan(kept).partition("Exchange hashpartitioning")
+    assert "WindowGroupLimit" in before_it if repeats > 1 else not shuffle
+
+
 def test_no_rows(spark):
     assert drop_near_duplicates(documents_of(spark, [])).count() == 0
