@@ -10,7 +10,8 @@ No step lists the pairs of a bucket, and no bucket is capped:
 
 Steps 2 and 3 only say which nodes have a close partner in which *block*, a bounded set of similar
 nodes. Each text then travels once per such block, and not once per partner or band, to a task that
-intersects the full sets and returns a spanning forest of the links it finds.
+intersects the full sets and returns a spanning forest of the links it finds. Bloom filters keep
+the texts that share no bucket, or that are sure to stay, out of the shuffles.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import named
 from shelfmark.llm.arrays import run_bounds
+from shelfmark.llm.bloom import might_be_in
 from shelfmark.llm.shingles import SIGNATURE, SKETCH_LONGS, Scheme, ShingleSets, sketch_distances
 from shelfmark.llm.tasks import ROW_HASH, per_group, per_text, text_bytes, with_whole_row
 from shelfmark.operators.contraction import component_labels
@@ -93,10 +95,13 @@ def drop_near_duplicates(
     identities = groups.groupBy(*named(document="struct(doc_id, text_hash)"), "kept").count()
     surplus = save(identities.where("NOT kept OR count > 1"), repeated="count_if(count > 1)")
     rows = with_whole_row(documents, document=_identity(documents))
+    in_doubt = might_be_in(surplus.rows, "document")
+    doubtful = rows.where(in_doubt)
     if surplus.totals["repeated"]:
-        rows = top_k_per_group(rows, ["document"], ROW_HASH, 1, "copy_no")
+        doubtful = top_k_per_group(doubtful, ["document"], ROW_HASH, 1, "copy_no")
     # The optimizer would move an anti-join ahead of that step, and so send all repeats to one task.
-    return rows.join(surplus.rows, "document", "left").where("kept IS NOT FALSE").select("row.*")
+    cleared = doubtful.join(surplus.rows, "document", "left").where("kept IS NOT FALSE")
+    return rows.where(~in_doubt).select("row").union(cleared.select("row")).select("row.*")
 
 
 def _identity(documents: DataFrame) -> Column:
@@ -116,6 +121,7 @@ class _Search:
     def labels(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
         """Each ``node`` that shares a bucket, with its ``document`` and the ``label`` of its component."""
         nodes = self._candidates(sets)
+        texts = texts.where(might_be_in(nodes, "document"))
         # Grouping by another column than the join's leaves adaptive execution free to split a much repeated row.
         texts = texts.join(nodes.select("document", "node"), "document").dropDuplicates(["node"])
         texts = materialize(texts.select("node", text_bytes(texts.text).alias("text")))
