@@ -6,9 +6,9 @@ import math
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import named
-from shelfmark.operators.contraction import connected_components
-from shelfmark.operators.skew import salted_join
+from shelfmark.functions.columns import listed, named
+from shelfmark.operators.contraction import component_labels, connected_components
+from shelfmark.operators.skew import many_to_many_join, partners_per_task, salted_join
 from shelfmark.sources.scratch import materialize, save, tidy
 
 # Added to the numbers of moves and accounts, so that a coincidence is not taken for common in a tiny table.
@@ -16,6 +16,8 @@ PRIOR_MOVES = 100_000
 PRIOR_ACCOUNTS = 10_000
 
 _CELL = ["work", "rating", "day"]
+# A bound adds its terms in another order than the score does, and rounding must not rule a pair out.
+_ROUNDING = 1e-6
 
 
 @tidy
@@ -31,6 +33,9 @@ def suspicious_reviewer_rings(
     A ring is all accounts that lockstep connects. Editions that share reviews count as one
     product, or each copy would look like a repeat offence.
 
+    Accounts are first compared with the leaders of their crowds, which joins up a large ring with few
+    pairs. Those still apart are then searched exactly, so the rings are those that all pairs would give.
+
     Returns one row per account: the ``ring``, named by its smallest id, the ``ring_size``, the
     account's ``move_count``, and the products, share and mean rating of its moves with other members.
     """
@@ -44,9 +49,16 @@ def suspicious_reviewer_rings(
     crowded = salted_join(moves, _crowds(moves, days_apart).where("several"), _CELL)
     crowded = materialize(salted_join(crowded, accounts.rows, "customer_id"))
 
-    scored = _score_pairs(crowded, days_apart, accounts.totals["moves"], min_products)
-    needed = math.log(accounts.totals["accounts"] / false_alarms)
-    edges = materialize(scored.where(f"shared >= {min_products} AND evidence >= {needed}"))
+    active = crowded.where(f"move_count >= {min_products}")
+    all_moves, needed = accounts.totals["moves"], math.log(accounts.totals["accounts"] / false_alarms)
+
+    def in_lockstep(pairs: DataFrame) -> DataFrame:
+        scored = _score_pairs(active, pairs, days_apart, all_moves)
+        return materialize(scored.where(f"shared >= {min_products} AND evidence >= {needed}"))
+
+    edges = in_lockstep(_leader_pairs(active))
+    rest = _remaining_pairs(active, component_labels(edges), days_apart, all_moves, min_products, needed - _ROUNDING)
+    edges = edges.unionByName(in_lockstep(rest))
     members = connected_components(edges.selectExpr("explode(array(low, high)) AS node").distinct(), edges)
 
     own = crowded.select("customer_id", "move_count", *_CELL)
@@ -84,29 +96,105 @@ def _crowds(moves: DataFrame, days_apart: int, *within: str) -> DataFrame:
     )
 
 
-def _score_pairs(crowded: DataFrame, days_apart: int, all_moves: int, min_products: int) -> DataFrame:
-    """Accounts ``low`` and ``high`` with the products they have ``shared``, and minus the log of that chance.
-
-    An account is compared only with the leaders of its crowds, so no crowd is expanded into pairs,
-    and the moves of the account with fewer are looked up among those of the other.
-    """
-    crowded = crowded.where(f"move_count >= {min_products}")
+def _leader_pairs(crowded: DataFrame) -> DataFrame:
+    """Each account with the leaders of its crowds. Of the two, the ``partner`` is the one with more moves."""
     sizes = crowded.selectExpr("customer_id AS leader", "struct(move_count, customer_id) AS other").distinct()
     proposed = crowded.selectExpr("struct(move_count, customer_id) AS one", "explode(leaders) AS leader")
-    pairs = (
+    return materialize(
         salted_join(proposed.where("leader <> one.customer_id"), sizes, "leader")
         .selectExpr("least(one, other).customer_id AS customer_id", "greatest(one, other).customer_id AS partner")
         .distinct()
     )
+
+
+@tidy
+def _remaining_pairs(
+    crowded: DataFrame, labels: DataFrame, days_apart: int, all_moves: int, min_products: int, needed: float
+) -> DataFrame:
+    """Pairs like those of ``_leader_pairs``, among them all in lockstep that ``labels`` does not connect yet.
+
+    An account's rarest moves meet their whole crowds, in bounded tiles. A pair stays if those meetings
+    could be enough, were all the account's other moves shared too.
+    """
+    labelled = salted_join(crowded, materialize(labels.toDF("customer_id", "label")), "customer_id", "left")
+    labelled = materialize(labelled.selectExpr("* EXCEPT (leaders, label)", "coalesce(label, customer_id) AS label"))
+    rarest = materialize(_rarest_moves(labelled, all_moves, min_products, needed))
+    cells = rarest.groupBy(*_CELL, "label").count().groupBy(*_CELL).agg(*named(largest="max_by(label, count)"))
+    cells = materialize(cells)
+
+    # A cell's largest component has a token of its own that only outsiders visit, so its members never meet.
+    token = f"struct({listed(_CELL)}, inside) AS token"
+    ones = (
+        salted_join(rarest, cells, _CELL)
+        .selectExpr("*", "label = largest AS inside")
+        .selectExpr(token, "customer_id", "move_count", "label", "crowd", "other_moves", "other_surprise")
+    )
+    others = (
+        salted_join(_reach(labelled, days_apart, "label AS partner_label"), cells, _CELL)
+        .selectExpr("*", "explode(if(partner_label = largest, array(false), array(false, true))) AS inside")
+        .selectExpr(token, "partner", "partner_moves", "partner_label")
+    )
+    side = partners_per_task(crowded.sparkSession)
+    return materialize(
+        many_to_many_join(materialize(ones), materialize(others), "token", side)
+        .where("label <> partner_label")
+        .where("move_count < partner_moves OR move_count = partner_moves AND customer_id < partner")
+        .groupBy("customer_id", "partner", "other_moves", "other_surprise")
+        .agg(*named(met="count(*)", surprise=f"sum({_surprise(all_moves, 'partner_moves')})"))
+        .where(f"met + other_moves >= {min_products} AND surprise + other_surprise >= {needed}")
+        .select("customer_id", "partner")
+    )
+
+
+def _rarest_moves(crowded: DataFrame, all_moves: int, min_products: int, needed: float) -> DataFrame:
+    """The moves of which an account must share one to be in lockstep with any that has at least as many.
+
+    Its most crowded moves are left out for as long as they are, all together, too few or too likely for
+    lockstep. There are ``other_moves`` of those, and they add at most ``other_surprise`` to any pair.
+    """
+    # An account has far fewer sizes of crowd than moves, so even a very busy one makes a small window.
+    from_here = "(PARTITION BY customer_id ORDER BY crowd DESC)"
+    enough = f"sum(moves) OVER {from_here} >= {min_products} AND sum(surprise) OVER {from_here} >= {needed}"
+    by_account = named(
+        widest="max(if(enough, crowd, 0))",
+        other_moves="sum(if(enough, 0, moves))",
+        other_surprise="sum(if(enough, 0, surprise))",
+    )
+    limits = (
+        crowded.groupBy("customer_id", "crowd")
+        .agg(*named(moves="count(*)", surprise=f"sum({_surprise(all_moves, 'move_count')})"))
+        .selectExpr("*", f"{enough} AS enough")
+        .groupBy("customer_id")
+        .agg(*by_account)
+    )
+    return salted_join(crowded, limits.where("widest > 0"), "customer_id").where("crowd <= widest")
+
+
+def _reach(crowded: DataFrame, days_apart: int, *carried: str) -> DataFrame:
+    """Each move of a ``partner``, repeated for every day with which it coincides."""
     days_around = f"explode(sequence(day - {days_apart}, day + {days_apart})) AS day"
-    reach = crowded.selectExpr("customer_id AS partner", "move_count AS partner_moves", "work", "rating", days_around)
+    return crowded.selectExpr(
+        "customer_id AS partner", "move_count AS partner_moves", *carried, "work", "rating", days_around
+    )
+
+
+def _surprise(all_moves: int, move_count: str) -> str:
+    """SQL for minus the log of the chance that one of ``move_count`` moves falls into a ``crowd``."""
+    return f"greatest(ln({all_moves} / crowd / {move_count}), 0)"
+
+
+def _score_pairs(crowded: DataFrame, pairs: DataFrame, days_apart: int, all_moves: int) -> DataFrame:
+    """The ``pairs`` as ``low`` and ``high``, with the products they have ``shared`` and minus the log of that chance.
+
+    The moves of the account with fewer are looked up among those of the other.
+    """
     # Any of the account's moves could have been the shared ones. This bounds the log of the ways to choose them.
     ways = "shared * ln(move_count / shared) + coalesce((shared - move_count) * ln(1 - shared / move_count), 0)"
     return (
-        salted_join(crowded, materialize(pairs), "customer_id")
-        .join(reach, ["partner", *_CELL])
+        salted_join(crowded, pairs, "customer_id")
+        .join(_reach(crowded, days_apart), ["partner", *_CELL])
         .groupBy("customer_id", "partner", "move_count", "work")
-        .agg(*named(surprise=f"max(greatest(ln({all_moves} / crowd / partner_moves), 0))"))
+        .agg(*named(surprise=f"max({_surprise(all_moves, 'partner_moves')})"))
         .groupBy("customer_id", "partner", "move_count")
         .agg(*named(shared="count(*)", surprise="sum(surprise)"))
         .selectExpr(

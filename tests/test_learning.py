@@ -4,7 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import islice
+from itertools import combinations, islice
 from statistics import fmean, pstdev
 
 import pytest
@@ -271,6 +271,55 @@ def test_a_pair_is_found_on_any_weekday_and_two_coincidences_are_not(spark):
     assert rings_among(spark, written) == {f"pair{n}{late}": f"pair{n}0" for n in range(7) for late in (0, 1)}
 
 
+def accounts_by_hash(spark, count):
+    """Made-up account ids, those that would lead a day first."""
+    ids = spark.range(count).selectExpr("'account' || id AS name").selectExpr("xxhash64(name)", "name")
+    return [name for _, name in sorted(ids.collect())]
+
+
+def rings_by_all_pairs(written):
+    """What ``rings_among`` should give, by scoring every two accounts."""
+    moves, made = defaultdict(list), Counter()
+    for asin, day, account, rating in set(written):
+        moves[account].append((asin, rating, day))
+        made[asin, rating, day] += 1
+    near = {move: {(*move[:2], move[2] + timedelta(gap)) for gap in range(-3, 4)} for move in made}
+    odds = {move: (made.total() + 100_000) / sum(made[other] for other in near[move]) for move in made}
+    rings = {}
+    for one, other in combinations(sorted(moves, key=lambda account: (len(moves[account]), account)), 2):
+        surprises = defaultdict(float)
+        for move in moves[one]:
+            if not near[move].isdisjoint(moves[other]):
+                surprises[move[0]] = max(surprises[move[0]], math.log(odds[move] / len(moves[other])))
+        count, shared = len(moves[one]), len(surprises)
+        ways = sum(part * math.log(count / part) for part in (shared, count - shared) if part)
+        if shared >= 3 and sum(surprises.values()) - ways >= math.log((len(moves) + 10_000) / 1e-4):
+            ring = rings.get(one, {one}) | rings.get(other, {other})
+            rings.update(dict.fromkeys(ring, ring))
+    return {account: min(ring) for account, ring in rings.items()}
+
+
+def test_a_pair_is_found_although_others_lead_all_its_crowded_days(spark):
+    *bystanders, one, other = accounts_by_hash(spark, 802)
+    written = [(f"T{number % 8}", CUTOFF, account, 5) for number, account in enumerate(bystanders)]
+    written += [(f"T{target}", CUTOFF, account, 5) for target in range(8) for account in (one, other)]
+    assert rings_among(spark, written) == dict.fromkeys([one, other], min(one, other))
+
+
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_rings_on_crowded_days_are_those_of_all_pairs(session, request):
+    spark = request.getfixturevalue(session)
+    chance = random.Random(4)
+    written = [
+        (f"T{target}", CUTOFF + timedelta(chance.randrange(7)), account, chance.choice([4, 5, 5]))
+        for account in accounts_by_hash(spark, 200)
+        for target in chance.choices(range(20), [1 / (3 + n) for n in range(20)], k=chance.randint(1, 11))
+    ]
+    expected = rings_by_all_pairs(written)
+    assert len(set(expected.values())) >= 3 and len(expected) <= 150
+    assert rings_among(spark, written) == expected
+
+
 def test_precision_and_recall_on_rings_planted_among_the_sample_reviews(spark):
     chance = random.Random(9)
     reviews, products = (read_rows(sample_data("sf0.01"), table) for table in (REVIEWS, PRODUCTS))
