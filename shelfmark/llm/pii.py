@@ -3,28 +3,34 @@
 Patterns find addresses and card and phone numbers. The field adds people, user names, document
 numbers, and secrets such as passwords and access tokens. It shares potentials between distant
 occurrences of a word, so that what a text introduces once is also found wherever it stands bare.
-Each document is labelled inside one task, and the corpus is never shuffled.
+Each document is labelled inside one task. Finding the common words shuffles hashes and counts, and
+of the texts only those that may be repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import KeyTable
+from shelfmark.llm.arrays import KeyTable, opens_run
+from shelfmark.llm.bloom import might_be_in
 from shelfmark.llm.pii_graph import EDGE_KINDS, FEATURE_COUNT, LABELS, Mentions, word_keys
 from shelfmark.llm.pii_patterns import Span
 from shelfmark.llm.pii_surrogates import with_surrogates
 from shelfmark.llm.skip_chain import Field, train
 from shelfmark.llm.stop_words import STOP_WORDS
-from shelfmark.llm.tasks import per_text, with_whole_row
+from shelfmark.llm.tasks import chunks, limit_batches, per_text, release_memory, text_bytes, with_whole_row
+from shelfmark.llm.words import NARROWED_WORDS, Words, narrowed
+from shelfmark.sources.scratch import save, tidy
 
-# A word is common if it is in this share of the distinct training texts, and in this many.
+# A word is common if it is in this share of all distinct texts, and in this many.
 COMMON_SHARE = 0.05
 COMMON_TEXTS = 10
 
@@ -39,13 +45,8 @@ class Tagger:
     common: KeyTable
 
     @classmethod
-    def trained_on(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> Tagger:
-        texts = [text for text, _ in examples]
-        per_text_keys = [np.unique(word_keys([text])) for text in {"", *texts}]
-        keys, counts = np.unique(np.concatenate(per_text_keys), return_counts=True)
-        frequent = keys[counts >= max(COMMON_SHARE * len(per_text_keys), COMMON_TEXTS)]
-        common = KeyTable(np.append(frequent, word_keys(STOP_WORDS)))
-        mentions = Mentions(texts, common)
+    def trained_on(cls, examples: Sequence[tuple[str, Sequence[Span]]], common: KeyTable) -> Tagger:
+        mentions = Mentions([text for text, _ in examples], common)
         labels = mentions.labels_of([spans for _, spans in examples])
         return cls(train(mentions.graph, labels, len(LABELS), FEATURE_COUNT, len(EDGE_KINDS)), common)
 
@@ -57,11 +58,14 @@ class Tagger:
 def fit_tagger(annotated: DataFrame, max_texts: int = 2000, max_characters: int = 10_000) -> Tagger:
     """Train on rows of ``text`` and ``spans`` (structs of ``kind``, ``start`` and ``end``).
 
-    The fit uses a sample, chosen by hash, of at most ``max_texts`` whole texts of up to
-    ``max_characters``. Rows with a null are skipped. A tagger without examples finds only patterns.
+    The weights are fitted on a sample, chosen by hash, of at most ``max_texts`` whole texts of up to
+    ``max_characters``. Common words are counted in all texts, whatever their length. Rows with a null
+    are skipped. A tagger without examples finds only patterns.
     """
-    sample = _sample(annotated.select("text", "spans").dropna(), max_texts, max_characters)
-    return Tagger.trained_on([(text, [Span(s.kind, s.start, s.end) for s in spans]) for text, spans in sample])
+    annotated = annotated.select("text", "spans").dropna()
+    sample = _sample(annotated, max_texts, max_characters)
+    examples = [(text, [Span(s.kind, s.start, s.end) for s in spans]) for text, spans in sample]
+    return Tagger.trained_on(examples, _common_words(annotated))
 
 
 def bootstrap_tagger(documents: DataFrame, max_texts: int = 500, max_characters: int = 1000, seed: int = 0) -> Tagger:
@@ -69,7 +73,7 @@ def bootstrap_tagger(documents: DataFrame, max_texts: int = 500, max_characters:
     carriers = [text for (text,) in _sample(documents.select("text"), max_texts, max_characters)]
     random = Random(seed)
     padded = [*carriers, *[""] * (max_texts - len(carriers))]
-    return Tagger.trained_on([with_surrogates(carrier, random) for carrier in padded])
+    return Tagger.trained_on([with_surrogates(carrier, random) for carrier in padded], _common_words(documents))
 
 
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
@@ -108,6 +112,37 @@ def _decoded(texts: list[bytes]) -> list[str]:
     return [text.decode(errors="replace") for text in texts]
 
 
+@tidy
+def _common_words(documents: DataFrame) -> KeyTable:
+    """The stop words and the common words, which are at most those of an average text over ``COMMON_SHARE``."""
+    texts = documents.select(text_bytes(documents.text).alias("text")).dropna()
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    copies = save(texts.groupBy("text_hash").count(), distinct="count(*)")
+    may_repeat = might_be_in(copies.rows.where("count > 1"), "text_hash")
+    distinct = texts.where(~may_repeat).select("text").union(texts.where(may_repeat).select("text").distinct())
+
+    limit_batches(documents.sparkSession)
+    counts = distinct.mapInArrow(_count_texts_by_word, "word long, texts long")
+    least = max(COMMON_SHARE * copies.totals["distinct"], COMMON_TEXTS)
+    frequent = counts.groupBy("word").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least)
+    keys = np.array([row.word for row in frequent.collect()], np.int64).view(np.uint64)
+    return KeyTable(np.append(keys, word_keys(STOP_WORDS)))
+
+
+def _count_texts_by_word(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk of texts, the key of every ``word`` and the number of ``texts`` that have it."""
+    for batch in batches:
+        for chunk in chunks(batch["text"]):
+            words = Words(narrowed(_decoded(chunk)), NARROWED_WORDS)
+            keys = words.hashes()
+            for start, end in pairwise(words.bounds.tolist()):
+                keys[start:end].sort()
+            is_first = opens_run(keys) | opens_run(np.repeat(np.arange(len(chunk)), words.counts()))
+            keys, counts = np.unique(keys[is_first], return_counts=True)
+            yield pa.record_batch({"word": keys.view(np.int64), "texts": counts})
+    release_memory()
+
+
 def _sample(rows: DataFrame, max_texts: int, max_characters: int) -> list:
     """About twice the wanted rows are picked by hash first, or every task would send its own ``max_texts``."""
     short = rows.where(F.length("text") <= max_characters)

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from shelfmark.llm import queries
 from shelfmark.llm.pii import bootstrap_tagger, find_personal_data, fit_tagger, masked
-from shelfmark.llm.pii_graph import INTRODUCED, LEARNED_KINDS, REPEATED
+from shelfmark.llm.pii_graph import INTRODUCED, LEARNED_KINDS, REPEATED, word_keys
 from shelfmark.llm.pii_patterns import pattern_spans
 from shelfmark.llm.pii_surrogates import with_surrogates
 from shelfmark.llm.skip_chain import Field, Graph
@@ -83,6 +83,16 @@ def test_labels_stay_consistent_over_many_mentions_and_within_their_document(tag
     assert (len(introduced), len(bare)) == (301, 0)
 
 
+def test_common_words_are_counted_in_all_distinct_texts(spark):
+    # Of 400 distinct texts, 20 make a word common. Only the 12 with the name are short enough to train on.
+    texts = [f"note {number} from Quillfeather" for number in range(12)]
+    texts += [f"{number} {FILLER} {'Gewölbe ' * (number < 20)}{'ledger ' * 3 * (number < 19)}" for number in range(388)]
+    tagger = bootstrap_tagger(documents_of(spark, [*texts, *texts[12:14] * 30, None]))
+    assert tagger.common.holds(word_keys(["gewölbe", "ledger", "quillfeather"])).tolist() == [True, False, False]
+    text = f"we saw Quillfeather {FILLER} said Dr. Quillfeather"
+    assert tagged(tagger, text) == [("person", "Quillfeather")] * 2
+
+
 def test_kinds(tagger):
     text = "😀 My name is Øyvind Złotny. Username: oz1987, passport no. X44120987. Later oz1987 wrote to Złotny."
     assert tagged(tagger, text) == [
