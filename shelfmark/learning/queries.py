@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.learning import customers, products, recommendations, reviews, rings
-from shelfmark.model import CATEGORY_PATH_NODES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
+from shelfmark.functions.columns import union_all
+from shelfmark.learning import allies, customers, products, recommendations, reviews, rings
+from shelfmark.model import CATEGORY_PATH_NODES, PARTNER_REVIEWS, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.sources.scratch import tidy
 from shelfmark.sources.tables import read_table, read_tables
 
@@ -55,5 +56,12 @@ def reviewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @tidy
 def suspicious_reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts that review in lockstep, ring by ring."""
-    return rings.suspicious_reviewer_rings(*read_tables(spark, data_dir, REVIEWS, PRODUCTS))
+    """The accounts that keep giving the same ratings within days, here or at the partner shop, ring by ring."""
+    own, of_partner, stored = read_tables(spark, data_dir, REVIEWS, PARTNER_REVIEWS, PRODUCTS)
+    return allies.ally_rings(union_all([own, of_partner]), stored)
+
+
+@tidy
+def lockstep_reviewer_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose reviews coincide too often for chance, ring by ring."""
+    return rings.lockstep_rings(*read_tables(spark, data_dir, REVIEWS, PRODUCTS))

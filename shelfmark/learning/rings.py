@@ -1,4 +1,4 @@
-"""Find groups of accounts that act as one."""
+"""Find groups of accounts that act as one more often than chance can explain."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ _ROUNDING = 1e-6
 
 
 @tidy
-def suspicious_reviewer_rings(
+def lockstep_rings(
     reviews: DataFrame, products: DataFrame, days_apart: int = 3, min_products: int = 3, false_alarms: float = 1e-4
 ) -> DataFrame:
     """Rings of accounts that keep giving the same products the same rating at most ``days_apart``.

@@ -132,6 +132,11 @@ STAGED_PATH_NODES = Table(
 
 STAGED_TABLES = (STAGED_PRODUCTS, STAGED_SIMILAR, STAGED_REVIEWS, STAGED_PATH_NODES)
 
+# Unmoderated reviews from a partner shop with the same product codes and accounts. No load reads them.
+PARTNER_REVIEWS = Table(
+    "partner_reviews", "review_id bigint, asin string, review_date date, customer_id string, rating int"
+)
+
 
 @dataclass(frozen=True)
 class Catalog:

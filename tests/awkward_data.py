@@ -15,6 +15,7 @@ from shelfmark.model import (
     CATEGORY_PATHS,
     DUMP_LINES,
     FEATURED_ASIN,
+    PARTNER_REVIEWS,
     PRODUCT_GROUPS,
     PRODUCTS,
     REVIEWS,
@@ -44,7 +45,23 @@ START = datetime(2024, 1, 1, tzinfo=UTC)
 def awkward_tables(seed: int = 7) -> dict[Table, list[tuple]]:
     chance = random.Random(seed)
     tables = _stored_tables(chance)
-    return {**tables, **_staged_tables(chance, tables), DUMP_LINES: _dump_lines(chance, tables)}
+    tables |= {**_staged_tables(chance, tables), DUMP_LINES: _dump_lines(chance, tables)}
+    return {**tables, PARTNER_REVIEWS: _partner_reviews(chance)}
+
+
+def _partner_reviews(chance: random.Random) -> list[tuple]:
+    """Twins, a chain, a loose crowd, and pairs on either side of each limit for allies."""
+    moves = [(code, 0, f"twin{number}", 5) for number in range(40) for code in CODES[:5]]
+    moves += [(code, 3, "near twin", 5) for code in CODES[:6]] + [(code, 4, "too late", 5) for code in CODES[:5]]
+    moves += [(f"LINK{5 * link + step}", 0, f"chain{link}", 1) for link in range(6) for step in range(10)]
+    moves += [(code, chance.randrange(6), f"crowd{n}", 2) for n in range(70) for code in chance.sample(CODES[:11], 7)]
+    for pair, (shared, own) in enumerate([(5, 45), (5, 46), (4, 0), (6, 45)]):
+        moves += [(code, 100 + 9 * pair, f"pair{pair}{one}", 3) for one in "ab" for code in CODES[-shared:]] * 2
+        moves += [(f"OWN{pair}-{number}", 0, f"pair{pair}a", 3) for number in range(own)]
+    rows = [(code, date(2021, 1, 1) + timedelta(day), customer, rating) for code, day, customer, rating in moves]
+    complete = ("EXTRA", date(2021, 1, 1), "pair0a", 3)
+    rows += [(*complete[:gap], None, *complete[gap + 1 :]) for gap in range(4)]
+    return [(review_id, *row) for review_id, row in enumerate(rows)]
 
 
 def _stored_tables(chance: random.Random) -> dict[Table, list[tuple]]:

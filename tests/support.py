@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import math
 import os
+import uuid
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from pathlib import Path
@@ -18,10 +19,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from shelfmark.model import CATALOG_TABLES, DUMP_LINES, STAGED_TABLES, Table
+from shelfmark.model import CATALOG_TABLES, DUMP_LINES, PARTNER_REVIEWS, STAGED_TABLES, Table
 from shelfmark.sources.scratch import CHECKPOINT_SETTING
 
-ALL_TABLES = (*CATALOG_TABLES, *STAGED_TABLES, DUMP_LINES)
+ALL_TABLES = (*CATALOG_TABLES, *STAGED_TABLES, DUMP_LINES, PARTNER_REVIEWS)
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -71,11 +72,27 @@ def with_scratch_folder(spark: SparkSession, folder: Path) -> SparkSession:
 
 def rows_read(spark: SparkSession, job_groups: Iterable[str]) -> int:
     """The rows that the jobs of these groups took from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, job_groups))
+
+
+def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> SimpleNamespace:
+    """Run ``action``, and return its ``result`` with the ``rows`` and ``bytes`` that its jobs shuffled."""
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    written = [(stage.shuffleWriteRecords(), stage.shuffleWriteBytes()) for stage in _stages(spark, [group])]
+    return SimpleNamespace(result=result, rows=sum(rows for rows, _ in written), bytes=sum(size for _, size in written))
+
+
+def _stages(spark: SparkSession, job_groups: Iterable[str]) -> list:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for group in job_groups for job in tracker.getJobIdsForGroup(group)]
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in {s for job in jobs for s in job.stageIds})
+    return [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
 
 
 def sample_data(scale: str) -> str:

@@ -10,7 +10,7 @@ from statistics import fmean, pstdev
 import pytest
 
 from shelfmark.learning.recommendations import recommend_products
-from shelfmark.learning.rings import suspicious_reviewer_rings
+from shelfmark.learning.rings import lockstep_rings
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.registry import all_queries
 from tests.support import assert_same_rows, frame_of, read_rows, runs, sample_data, write_data_folder
@@ -237,7 +237,7 @@ def test_changing_the_held_out_answers_changes_no_prediction(result, spark, tmp_
     assert_same_rows(again.select(*predictions).collect(), result.frame.select(*predictions).collect())
 
 
-@runs("suspicious_reviewer_rings")
+@runs("lockstep_reviewer_rings")
 def test_ring_members_share_their_moves(result):
     moves = defaultdict(set)
     for review in result.input(REVIEWS):
@@ -255,7 +255,7 @@ def rings_among(spark, written):
     """Each reported account's ring, given made-up reviews as asin, day, customer and rating."""
     reviews = [(*key, number, rating, 0, 0) for number, (*key, rating) in enumerate(written)]
     products = [(asin, None, None, None, None) for asin in {review[0] for review in reviews}]
-    found = suspicious_reviewer_rings(frame_of(spark, REVIEWS, reviews), frame_of(spark, PRODUCTS, products))
+    found = lockstep_rings(frame_of(spark, REVIEWS, reviews), frame_of(spark, PRODUCTS, products))
     return dict(found.select("customer_id", "ring").collect())
 
 
@@ -334,7 +334,7 @@ def test_precision_and_recall_on_rings_planted_among_the_sample_reviews(spark):
             planted += [(target.asin, day + timedelta(chance.randrange(4)), m, 9999, rating, 0, 0) for m in taking_part]
     rows = frame_of(spark, REVIEWS, [*(vars(review).values() for review in reviews), *planted])
     catalog = frame_of(spark, PRODUCTS, [vars(product).values() for product in products])
-    found = {row.customer_id for row in suspicious_reviewer_rings(rows, catalog).collect()}
+    found = {row.customer_id for row in lockstep_rings(rows, catalog).collect()}
     assert len(found & members) >= 0.95 * len(found)
     assert len(found & members) >= 0.95 * len(members)
 
@@ -357,7 +357,7 @@ def test_planted_rings_are_found_despite_camouflage_and_editions_are_not(session
     reviews.append(("E1", monday, "reader2", 2, 1, 0, 0))
     products = [(asin, None, None, None, None) for asin in {review[0] for review in reviews}]
 
-    found = suspicious_reviewer_rings(frame_of(spark, REVIEWS, reviews), frame_of(spark, PRODUCTS, products))
+    found = lockstep_rings(frame_of(spark, REVIEWS, reviews), frame_of(spark, PRODUCTS, products))
     expected = [("ring0", f"ring{member}", 4, 9 + n, n, n / (9 + n), 5.0) for member, n in enumerate([5, 5, 4, 4])]
     expected += [("blitz0", f"blitz{member}", 3, 3, 3, 1.0, 1.0) for member in range(3)]
     assert_same_rows(found.collect(), expected)
