@@ -52,7 +52,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 def _tell(report: load.LoadReport, store: TableStore, violations: Table) -> int:
     """Print what a load did, and why input stands refused; return the exit status."""
     for version in report.tried:
-        note = {name: value for name, value in version.note.items() if name not in ("files", "stamp")}
+        note = {name: version.note[name] for name in load.NOTE_COLUMNS}
         print(json.dumps({**note, "rows": load.table_sizes(version)}))
     if report.refused:
         print(f"Refused; the catalog's table {violations.name} has the details:")

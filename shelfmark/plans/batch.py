@@ -7,12 +7,12 @@ unknown link target becomes a code-only placeholder product.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import named, union_all
+from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.ingest import extract
 from shelfmark.ingest.records import RECORD_KEY
 from shelfmark.model import (
@@ -27,10 +27,13 @@ from shelfmark.model import (
     Catalog,
     Table,
 )
-from shelfmark.operators.merge import append, latest_per_key, matching_rows, upsert
+from shelfmark.operators.merge import append, latest_per_key, missing_rows, upsert
+from shelfmark.sources.scratch import materialize
 
 APPEND_ONLY_TABLES = (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS, CATEGORY_PATH_NODES)
 
+PRODUCT = f"struct({listed(PRODUCTS.columns)})"
+
 
 @dataclass(frozen=True)
 class Incoming:
@@ -74,11 +77,28 @@ def staged_paths(staged_nodes: DataFrame) -> DataFrame:
     return staged_nodes.select("batch_no", *CATEGORY_PATHS.key).distinct()
 
 
+def products_around(
+    incoming: Incoming, written: DataFrame, look_up: Callable[[DataFrame], DataFrame], *other_ids: DataFrame
+) -> DataFrame:
+    """The stored products that ``incoming`` mentions, or that may hold one of its ids or of the ``other_ids``.
+
+    ``written`` has at least every product's present row, and ``look_up`` fetches the products of a
+    table of asins. The keys are written out first. Spark then knows their size, and for a small
+    batch broadcasts them, so that the stored side is scanned but never shuffled.
+    """
+    owners = (incoming[table].select("asin") for table in APPEND_ONLY_TABLES)
+    targets = incoming.similar_products.selectExpr("similar_asin AS asin")
+    keys = materialize(union_all([incoming.products.select("asin", "product_id"), *owners, targets, *other_ids]).distinct())
+    holders = written.join(keys.select("product_id").dropna(), "product_id", "left_semi")
+    return materialize(look_up(materialize(keys.select("asin").union(holders.select("asin")))))
+
+
 def rows_to_write(catalog: Catalog, accepted: Incoming) -> dict[Table, DataFrame]:
     """What the batches add to each table, taken in ascending order; every row has its ``batch_no``.
 
-    A product row also says whether it ``overwrites`` one that is there by then. Nothing else of
-    the catalog is written again, and the stored tables are scanned but not shuffled for a small load.
+    A product row also says whether it ``overwrites`` one that is there by then, and has the ``stored``
+    one. Nothing else of the catalog is written again, and of its products only those around the
+    batches are needed.
     """
     groups = accepted.products.where("group_name IS NOT NULL").groupBy("group_name")
     categories = accepted.category_path_nodes.where("category_id IS NOT NULL").groupBy("category_id")
@@ -87,7 +107,7 @@ def rows_to_write(catalog: Catalog, accepted: Incoming) -> dict[Table, DataFrame
     return {
         PRODUCT_GROUPS: groups.agg(*first_batch).join(catalog.product_groups, "group_name", "left_anti"),
         PRODUCTS: _product_rows(catalog.products, accepted),
-        CATEGORIES: categories.agg(*first_batch, *last_name_in_it).join(catalog.categories, "category_id", "left_anti"),
+        CATEGORIES: missing_rows(categories.agg(*first_batch, *last_name_in_it), catalog.categories, ["category_id"]),
         **{table: accepted[table] for table in APPEND_ONLY_TABLES},
     }
 
@@ -107,10 +127,9 @@ def _product_rows(stored: DataFrame, accepted: Incoming) -> DataFrame:
             targets.selectExpr("similar_asin AS asin", "batch_no", "false AS listed"),
         ]
     )
-    known = matching_rows(stored.selectExpr("asin", "true AS known"), mentions, ["asin"])
     return (
         latest_per_key(mentions, ["asin", "batch_no"], "struct(listed, seq)")
-        .join(known, "asin", "left")
-        .selectExpr("*", "known IS NOT NULL OR batch_no > min(batch_no) OVER (PARTITION BY asin) AS overwrites")
+        .join(stored.selectExpr("asin", f"{PRODUCT} AS stored"), "asin", "left")
+        .selectExpr("*", "stored IS NOT NULL OR batch_no > min(batch_no) OVER (PARTITION BY asin) AS overwrites")
         .where("listed OR NOT overwrites")
     )

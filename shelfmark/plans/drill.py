@@ -11,7 +11,8 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.model import Table
-from shelfmark.plans.load import load_dump, settled_batches
+from shelfmark.plans.ledger import settled_batches
+from shelfmark.plans.load import load_dump
 from shelfmark.sources.store import TableStore
 
 

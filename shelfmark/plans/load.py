@@ -1,34 +1,42 @@
-"""Load batches into a versioned catalog, each all or nothing, as often as new input arrives.
+"""Load batches into a versioned catalog, each all or nothing, as often as the input changes.
 
-Every try of a batch ends in exactly one commit: either its rows in all seven tables, or the reasons
-for refusing it. The commit's note lists the files that were tried, each with a fingerprint of its
-content, so no crash can separate the two and a rerun works from what is on disk alone.
+Every try of a batch ends in exactly one commit: either its rows in all seven tables and in the
+ledger, or the reasons for refusing it. So a rerun works from what is on disk alone:
 
-A run tries, per batch number, whatever is present and not yet loaded. So late files of an accepted
-batch are loaded, and a refused batch is tried again once its files have changed. A loaded file that
-changes counts as new, and is refused if it would repeat rows. Batch numbers count per *source*,
-which is the input's path unless the caller names it.
+- If nothing has changed, it does nothing, and reports the batches that stand refused.
+- Files that were never loaded, late and corrected ones too, go on top of the catalog as it stands.
+- If a loaded file of a dump has grown, shrunk or been edited, the run is a *replay*: it has the effect
+  of loading the whole dump again in order, but skips the rows that each file has given before.
+  Nothing is deleted, so a review or node that was edited repeats its key and is refused.
+
+Batch numbers count per *source*, which is the input's path unless the caller names it. Only a few
+figures per batch reach Spark's driver.
 """
 
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import batched
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed, literal_rows, named, union_all
 from shelfmark.ingest.records import parse_records
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, STAGED_TABLES, Catalog, Table
-from shelfmark.plans.batch import Incoming, rows_to_write, with_batch
+from shelfmark.operators.constraints import key_violations
+from shelfmark.plans import listings
+from shelfmark.plans.batch import Incoming, products_around, rows_to_write, with_batch
+from shelfmark.plans.ledger import FILE_KEY, LISTINGS, LOADED_FILES, LOADED_ROWS, ChangedFiles, Ledger, settled_batches
 from shelfmark.plans.validation import DumpSuspects, StagedSuspects
-from shelfmark.sources.dump_files import batch_stamps, read_dump
+from shelfmark.sources.dump_files import list_dump_files, read_dump
 from shelfmark.sources.files import Location
-from shelfmark.sources.scratch import tidy
+from shelfmark.sources.scratch import materialize, save, tidy
 from shelfmark.sources.store import Segment, TableStore, Version
 from shelfmark.sources.tables import catalog_at, create_catalog, read_tables
 
@@ -37,17 +45,7 @@ log = logging.getLogger(__name__)
 # A pass checks and writes its batches together, and then commits them one by one.
 BATCHES_PER_PASS = 16
 
-_NOTE_SCHEMA = "source string, batch_no int, accepted boolean, run_no int, record_count bigint"
-
-
-def _entry_hashes(entries: str) -> str:
-    hashes = f"transform({entries}, (entry, place) -> shiftright(xxhash64(asin, {entries}_before + place, entry), 24))"
-    return f"aggregate({hashes}, 0L, (total, next) -> total + next)"
-
-
-# Summed over a file's fragments, this does not depend on where they were cut.
-_FRAGMENT_HASH = f"""{_entry_hashes("paths")} + {_entry_hashes("reviews")}
-    + if(opens, shiftright(xxhash64(to_json(struct({listed(PRODUCTS.columns)}, similar_asins, faults))), 24), 0)"""
+NOTE_COLUMNS = {"source": "string", "batch_no": "int", "accepted": "boolean", "run_no": "int", "record_count": "bigint"}
 
 
 @dataclass(frozen=True)
@@ -66,16 +64,8 @@ def load_dump(
     retry: bool = False,
     batches_per_pass: int = BATCHES_PER_PASS,
 ) -> LoadReport:
-    """Load what is new in a text dump. With ``retry``, refused batches are tried again even if unchanged."""
-    run = _Run(store, source or str(Location(store.spark, dump_path)), retry, batches_per_pass)
-    stamps = batch_stamps(store.spark, dump_path)
-    untouched = run.skip_untouched(stamps)
-    if len(untouched) < len(stamps):
-        # The text is parsed once. Each pass then reads only its own partitions of the typed rows.
-        parsed = parse_records(read_dump(store.spark, dump_path, untouched), by_batch=True)
-        content = parsed.selectExpr("batch_no", "file_name", "int(opens) AS records", f"{_FRAGMENT_HASH} AS hash")
-        run.load(content, lambda catalog, chosen: DumpSuspects(catalog, parsed.where(chosen)))
-    return run.report
+    """Load what has changed in a text dump. With ``retry``, refused batches are tried again even if unchanged."""
+    return _DumpRun(store, source or str(Location(store.spark, dump_path)), retry).load(dump_path, batches_per_pass)
 
 
 @tidy
@@ -86,32 +76,19 @@ def load_staged(
     retry: bool = False,
     batches_per_pass: int = BATCHES_PER_PASS,
 ) -> LoadReport:
-    """Load what is new in a folder's four staged tables. Late rows should come in files of their own."""
-    run = _Run(store, source or str(Location(store.spark, staged_dir)), retry, batches_per_pass)
-    staged = [
-        rows.selectExpr("*", "_metadata.file_path AS file_name", f"{_row_hash(rows)} AS hash")
-        for rows in read_tables(store.spark, staged_dir, *STAGED_TABLES, verify=True)
-    ]
-
-    def examine(catalog: Catalog, chosen: Column) -> StagedSuspects:
-        return StagedSuspects(catalog, Incoming.from_staged(*(rows.where(chosen) for rows in staged)))
-
-    run.load(union_all(rows.selectExpr("batch_no", "file_name", "1 AS records", "hash") for rows in staged), examine)
-    return run.report
+    """Load the rows that are new in a folder's four staged tables, whichever files they come in or move to."""
+    return _StagedRun(store, source or str(Location(store.spark, staged_dir)), retry).load(staged_dir, batches_per_pass)
 
 
 def load_batch(catalog: Catalog, parsed: DataFrame) -> tuple[Catalog, DataFrame]:
     """A dry run: the catalog with the ``parsed`` records added as one batch, and what forbids keeping it."""
     as_one = parsed.selectExpr("* EXCEPT (batch_no)", "0 AS batch_no")
-    violations = DumpSuspects(catalog, as_one).violations(refused=[0], accepted=[])
+    look_up = partial(catalog.products.join, on="asin", how="left_semi")
+    nearby = replace(catalog, products=products_around(Incoming.from_dump(as_one), catalog.products, look_up))
+    violations = DumpSuspects(nearby, as_one).violations(refused=[0], accepted=[])
     return with_batch(catalog, Incoming.from_dump(parsed)), violations.drop("batch_no")
 
 
-def settled_batches(store: TableStore) -> list[Version]:
-    """The versions that accepted or refused a batch, oldest first."""
-    return [version for version in store.history() if "batch_no" in version.note]
-
-
 def table_sizes(version: Version) -> dict[str, int]:
     """The rows of each catalog table, as counted when its segments were written. A load's patches add none."""
     return {
@@ -123,11 +100,12 @@ def table_sizes(version: Version) -> dict[str, int]:
 def load_ledger(store: TableStore) -> DataFrame:
     """One row per try of a batch and catalog table: the try's note, and the table's ``row_count`` after it."""
     entries = [
-        {**version.note, "files": None, "table_name": name, "row_count": size}
+        {**{name: version.note[name] for name in NOTE_COLUMNS}, "table_name": name, "row_count": size}
         for version in settled_batches(store)
         for name, size in table_sizes(version).items()
     ]
-    return literal_rows(store.spark, entries, f"{_NOTE_SCHEMA}, table_name string, row_count bigint")
+    notes = listed(f"{name} {sql_type}" for name, sql_type in NOTE_COLUMNS.items())
+    return literal_rows(store.spark, entries, f"{notes}, table_name string, row_count bigint")
 
 
 def reasons_for(refusals: Iterable[Version], store: TableStore, violations: Table) -> DataFrame:
@@ -137,105 +115,223 @@ def reasons_for(refusals: Iterable[Version], store: TableStore, violations: Tabl
     return store.read(violations).where(chosen).drop("source", "run_no")
 
 
-def _fingerprints(version: Version) -> Iterable[int]:
-    return version.note.get("files", {}).values()
-
-
-def _row_hash(rows: DataFrame) -> str:
-    return f"xxhash64({listed(f'{column}, {column} IS NULL' for column in rows.columns)})"
+def _of_batches(rows: DataFrame, batches: Iterable[int]) -> DataFrame:
+    return rows.where(F.col("batch_no").isin(list(batches)))
 
 
 class _Run:
-    """One attempt at loading what is left of a source."""
-
-    def __init__(self, store: TableStore, source: str, retry: bool, batches_per_pass: int) -> None:
-        earlier = [version for version in settled_batches(store) if version.note["source"] == source]
-        self._earlier: dict[int, list[Version]] = defaultdict(list)
-        for version in earlier:
-            if version.note["accepted"] or not retry:
-                self._earlier[version.note["batch_no"]].append(version)
-        self._store, self._batches_per_pass = store, batches_per_pass
-        self._note = {"source": source, "run_no": 1 + max((version.note["run_no"] for version in earlier), default=0)}
-        self._stamps: Mapping[int, int | None] = {}
-        self._version = create_catalog(store)
-        self.report = LoadReport()
-
-    def skip_untouched(self, stamps: Mapping[int, int | None]) -> list[int]:
-        """The batches whose files have the names, sizes and times that they had at the last try."""
-        self._stamps = stamps
-        last_tries = [self._earlier[batch_no][-1] for batch_no in stamps if self._earlier[batch_no]]
-        stamped = [last for last in last_tries if last.note.get("stamp") is not None]
-        same = [last for last in stamped if last.note["stamp"] == stamps[last.note["batch_no"]]]
-        self.report.refused.extend(last for last in same if not last.note["accepted"])
-        return [last.note["batch_no"] for last in same]
-
-    def load(self, content: DataFrame, examine: Callable[[Catalog, Column], DumpSuspects | StagedSuspects]) -> None:
-        """Try all that is not loaded yet, given rows of ``batch_no``, ``file_name``, ``records`` and ``hash``."""
-        totals = named(records="sum(records)", fingerprint="sum(CAST(hash AS decimal(20)))")
-        present: dict[int, list[Row]] = defaultdict(list)
-        for file in sorted(content.groupBy("batch_no", "file_name").agg(*totals).where("records > 0").collect()):
-            present[file.batch_no].append(file)
-        pending = {batch_no: new for batch_no, files in present.items() if (new := self._to_try(batch_no, files))}
-
-        for batches in batched(pending, self._batches_per_pass):
-            loaded = [f"{n}/{file.file_name}" for n in batches for file in set(present[n]) - set(pending[n])]
-            chosen = F.col("batch_no").isin(*batches) & ~F.concat_ws("/", "batch_no", "file_name").isin(loaded)
-            self._settle({batch_no: pending[batch_no] for batch_no in batches}, examine, chosen)
-
-    def _to_try(self, batch_no: int, files: list[Row]) -> list[Row]:
-        """The batch's files that are not loaded, unless just those were refused the last time."""
-        tries = self._earlier[batch_no]
-        loaded = Counter(value for version in tries if version.note["accepted"] for value in _fingerprints(version))
-        # Fingerprints add up, so the same rows are recognised even when they are spread over other files.
-        if sum(loaded.elements()) == sum(int(file.fingerprint) for file in files):
-            return []
-        new = []
-        for file in files:
-            loaded[int(file.fingerprint)] -= 1
-            if loaded[int(file.fingerprint)] < 0:
-                new.append(file)
-        if new and tries and not tries[-1].note["accepted"]:
-            if sum(_fingerprints(tries[-1])) == sum(int(file.fingerprint) for file in new):
-                self.report.refused.append(tries[-1])
-                return []
-        return new
+    """One attempt at loading what has changed in a source."""
 
-    @tidy
-    def _settle(self, files: Mapping[int, Sequence[Row]], examine: Callable, chosen: Column) -> None:
-        """Accept or refuse each batch, checked against the catalog as the ones before it leave it."""
-        self._version = self._store.fold_patches(self._version, PRODUCTS)
-        catalog = catalog_at(self._store, self._version)
-        suspects = examine(catalog, chosen)
-        accepted = suspects.acceptable(files)
-        rows = rows_to_write(catalog, suspects.incoming.only(accepted)) if accepted else {}
-        if refused := sorted(files.keys() - set(accepted)):
+    def __init__(self, store: TableStore, source: str, retry: bool) -> None:
+        self._store, self._retry = store, retry
+        self._version = create_catalog(store)
+        self._ledger = Ledger(store, self._version, source)
+        # A load never makes two products share an id, so what one has found out holds until someone else writes.
+        self._ids_unique = self._version.note.get("ids_unique", not self._version.filled_segments(PRODUCTS))
+        self._figures: dict[int, dict[str, Any]] = defaultdict(lambda: {"record_count": 0})
+        self._report = LoadReport()
+
+    def _standing(self, mark: str, present: dict[int, int]) -> set[int]:
+        """Note the batches' ``stamp`` or ``fingerprint``, and return those that need no new try, as it is unchanged."""
+        for batch_no, value in present.items():
+            self._figures[batch_no][mark] = value
+        return set() if self._retry else self._ledger.refused_with(mark, present)
+
+    def _finish(self, standing: Iterable[int]) -> LoadReport:
+        self._report.refused.extend(self._ledger.refusals[batch_no] for batch_no in sorted(standing))
+        return self._report
+
+    def _catalog_around(self, incoming: Incoming, *other_ids: DataFrame) -> Catalog:
+        """The catalog with only those products that ``incoming`` can touch, or that have one of the ``other_ids``."""
+        self._version = version = self._store.fold_patches(self._version, PRODUCTS)
+        catalog = catalog_at(self._store, version)
+        if not version.filled_segments(PRODUCTS):
+            return catalog
+        written, look_up = self._store.read_unpatched(PRODUCTS, version), partial(self._store.read, PRODUCTS, version)
+        return replace(catalog, products=products_around(incoming, written, look_up, *other_ids))
+
+    def _outcome(
+        self, suspects: DumpSuspects | StagedSuspects, batches: Collection[int], accepted: Sequence[int]
+    ) -> dict[Table, DataFrame]:
+        """The catalog rows of the accepted batches, and the reasons for refusing the others."""
+        rows = rows_to_write(suspects.catalog, suspects.incoming.only(accepted)) if accepted else {}
+        if refused := sorted(set(batches) - set(accepted)):
             table, reasons = suspects.reasons(refused, accepted)
-            rows[table] = reasons.withColumns({name: F.lit(value) for name, value in self._note.items()})
-
-        for batch_no, segments in self._write(rows, files).items():
-            self._version = self._store.publish(
-                self._version,
-                segments,
-                **self._note,
-                batch_no=batch_no,
-                accepted=batch_no in accepted,
-                record_count=sum(file.records for file in files[batch_no]),
-                files={file.file_name: int(file.fingerprint) for file in files[batch_no]},
-                stamp=self._stamps.get(batch_no),
-            )
-            self.report.tried.append(self._version)
-            if batch_no in refused:
-                self.report.refused.append(self._version)
-            log.info("batch %d %s", batch_no, "refused" if batch_no in refused else "accepted")
+            rows[table] = reasons
+        return rows
 
     def _write(self, rows: Mapping[Table, DataFrame], batches: Iterable[int]) -> dict[int, dict[Table, list[Segment]]]:
         """Each batch's still invisible segments. Products that overwrite others go to a patch of their own."""
-        segments: dict[int, dict[Table, list[Segment]]] = {batch_no: defaultdict(list) for batch_no in batches}
+        segments: dict[int, dict[Table, list[Segment]]] = {batch_no: defaultdict(list) for batch_no in sorted(batches)}
         parts = {f"{number}-{kind}": (number, kind == "patch") for number in segments for kind in ("new", "patch")}
         kinds = defaultdict(lambda: "'new'", {PRODUCTS: "if(overwrites, 'patch', 'new')"})
-        parted = {table: rows[table].selectExpr("*", f"batch_no || '-' || {kinds[table]} AS part") for table in rows}
+        of_run = {"source": F.lit(self._ledger.source), "run_no": F.lit(self._ledger.next_run_no)}
+        parted = {
+            table: of_table.withColumns({**of_run, "part": F.expr(f"batch_no || '-' || {kinds[table]}")})
+            for table, of_table in rows.items()
+        }
         for table, written in self._store.write_parts(parted, list(parts)).items():
             for part, segment in written.items():
                 batch_no, is_patch = parts[part]
                 segments[batch_no][table].append(Segment(segment.path, segment.row_count, is_patch))
         return segments
+
+    def _publish(self, batch_no: int, accepted: bool, segments: Mapping[Table, list[Segment]], **note: Any) -> None:
+        self._version = self._store.publish(
+            self._version,
+            segments,
+            source=self._ledger.source,
+            run_no=self._ledger.next_run_no,
+            batch_no=batch_no,
+            accepted=accepted,
+            ids_unique=self._ids_unique,
+            **self._figures[batch_no],
+            **note,
+        )
+        self._report.tried.append(self._version)
+        if not accepted:
+            self._report.refused.append(self._version)
+        log.info("batch %d %s", batch_no, "accepted" if accepted else "refused")
+
+
+class _DumpRun(_Run):
+    """Only files with a new size or time are read, and only listings with new content are tried."""
+
+    _files: ChangedFiles
+    _parsed: DataFrame
+    _differing: DataFrame
+
+    def load(self, dump_path: str, batches_per_pass: int) -> LoadReport:
+        spark, ledger = self._store.spark, self._ledger
+        self._files = files = ledger.changed_files(list_dump_files(spark, dump_path))
+        standing = self._standing("stamp", files.stamps)
+        # A replay tries refused batches too, so their files are read if it may come to one.
+        may_replay = ledger.unfinished or bool((files.rewritten | ledger.suspended) - standing)
+        to_read = files.of(list(files.stamps if may_replay else files.stamps.keys() - standing))
+        if not may_replay and files.stamps.keys() <= standing:
+            return self._finish(standing)
+
+        # The text is parsed once. Each pass then reads only its own partitions of the typed rows.
+        is_rerun = ledger.loaded or standing
+        self._parsed = parse_records(read_dump(spark, dump_path, files=to_read if is_rerun else None), by_batch=True)
+        self._differing = materialize(listings.differences(self._parsed, to_read, ledger))
+        totals = named(
+            records="coalesce(sum(records), 0)",
+            fingerprint="bit_xor(xxhash64(file_name, asin, hash, record_no))",
+            edited="bool_or(was_loaded)",
+        )
+        changed = self._differing.where("changed").groupBy("batch_no").agg(*totals).collect()
+        for batch in changed:
+            self._figures[batch.batch_no]["record_count"] = batch.records
+        standing |= self._standing("fingerprint", {batch.batch_no: batch.fingerprint for batch in changed})
+
+        pending = {batch.batch_no for batch in changed}
+        if ledger.unfinished or ({batch.batch_no for batch in changed if batch.edited} | ledger.suspended) - standing:
+            replayed = ledger.loaded | {batch_no for batch_no in pending if batch_no < max(ledger.loaded)}
+            self._replay(replayed, pending & replayed)
+            pending, standing = pending - replayed, set()
+        for batches in batched(sorted(pending - standing), batches_per_pass):
+            self._add(batches)
+        return self._finish(standing)
+
+    @tidy
+    def _add(self, batches: Sequence[int]) -> None:
+        """Accept or refuse each batch's new files, checked against the catalog as the batches before leave it."""
+        records = _of_batches(self._parsed, batches)
+        if not self._ledger.loaded.isdisjoint(batches):
+            records = records.join(self._files.rows.where("loaded_in IS NULL"), FILE_KEY, "left_semi")
+        suspects = DumpSuspects(self._catalog_around(Incoming.from_dump(records)), records)
+        accepted = suspects.acceptable(batches)
+        rows = self._outcome(suspects, batches, accepted) | self._entries(suspects, accepted)
+        for batch_no, segments in self._write(rows, batches).items():
+            self._publish(batch_no, batch_no in accepted, segments)
+
+    @tidy
+    def _replay(self, batches: set[int], changed: set[int]) -> None:
+        """Bring the catalog in line with all files of the ``batches``, writing only what the ``changed`` ones cause."""
+        ledger, replay = self._ledger, listings.Replay(self._parsed, self._differing, batches, self._ledger)
+
+        def examine(whole_batches: set[int]) -> tuple[DumpSuspects, set[int], list[int]]:
+            products = replay.product_rows(whole_batches)
+            rows_of = partial(replay.incoming, products=products)
+            found = DumpSuspects(self._catalog_around(rows_of(replay.records)), replay.records, rows_of)
+            concerned = changed | ledger.suspended | {n for (n,) in products.select("batch_no").distinct().collect()}
+            return found, concerned, found.acceptable(concerned)
+
+        suspects, tried, accepted = examine(ledger.loaded if ledger.unfinished else set())
+        # A loaded batch that falls out, or comes back, changes who has the last word on any product that it lists.
+        turned = {n for n in tried & ledger.loaded if (n in accepted) == (n in ledger.suspended)}
+        if turned and not ledger.unfinished:
+            suspects, tried, accepted = examine(turned)
+
+        rows = self._outcome(suspects, tried, accepted) | self._entries(suspects, accepted)
+        if accepted:
+            rows[PRODUCTS] = listings.without_idle_writes(rows[PRODUCTS])
+        written = [(n, segments) for n, segments in self._write(rows, tried).items() if segments or n in turned]
+        # If nothing is left of an unfinished replay, an empty commit says so.
+        commits = written or [(batch_no, {}) for batch_no in accepted[-1:]]
+        for place, (batch_no, segments) in enumerate(commits, 1):
+            self._publish(batch_no, batch_no in accepted, segments, to_replay=len(commits) - place)
+
+    def _entries(self, suspects: DumpSuspects, accepted: Sequence[int]) -> dict[Table, DataFrame]:
+        """What the accepted batches add to the ledger."""
+        if not accepted:
+            return {}
+        return {
+            LOADED_FILES: self._files.of(accepted),
+            LISTINGS: listings.with_renumbering(_of_batches(self._differing, accepted), suspects.catalog.products),
+            LOADED_ROWS: listings.row_hashes(suspects.incoming.only(accepted)),
+        }
+
+
+class _StagedRun(_Run):
+    """A file's stamp is a hash of its rows. A row of a changed file is new unless a changed file had it before."""
+
+    def load(self, staged_dir: str, batches_per_pass: int) -> LoadReport:
+        staged = [self._hashed(rows) for rows in read_tables(self._store.spark, staged_dir, *STAGED_TABLES, verify=True)]
+        hashes = union_all(rows.select(*FILE_KEY, "asin", "row_hash") for rows in staged)
+        content = "xxhash64(sum(CAST(row_hash AS decimal(20))))"
+        files = self._ledger.changed_files(hashes.groupBy(*FILE_KEY).agg(*named(stamp=content)))
+        standing = self._standing("stamp", files.stamps)
+        if files.stamps.keys() <= standing:
+            return self._finish(standing)
+
+        if self._ledger.loaded:
+            to_read = files.of(list(files.stamps.keys() - standing))
+            as_loaded = to_read.selectExpr(*FILE_KEY, "loaded_in AS run_no")
+            known = materialize(self._ledger.read(LOADED_ROWS).join(as_loaded, as_loaded.columns, "left_semi"))
+            hashes, *staged = (rows.join(to_read, FILE_KEY, "left_semi") for rows in (hashes, *staged))
+            staged = [materialize(rows.join(known, ["batch_no", "asin", "row_hash"], "left_anti")) for rows in staged]
+        new = union_all(rows.select("batch_no", "row_hash") for rows in staged).groupBy("batch_no")
+        changed = new.agg(*named(records="count(*)", fingerprint=content)).collect()
+        for batch in changed:
+            self._figures[batch.batch_no]["record_count"] = batch.records
+        standing |= self._standing("fingerprint", {batch.batch_no: batch.fingerprint for batch in changed})
+
+        for batches in batched(sorted({batch.batch_no for batch in changed} - standing), batches_per_pass):
+            self._add(batches, Incoming.from_staged(*staged).only(batches), files, hashes)
+        return self._finish(standing)
+
+    @tidy
+    def _add(self, batches: Sequence[int], incoming: Incoming, files: ChangedFiles, hashes: DataFrame) -> None:
+        """Accept or refuse each batch's new rows, checked against the catalog as the batches before leave it."""
+        suspects = StagedSuspects(self._catalog_around(incoming, *self._shared_ids()), incoming)
+        accepted = suspects.acceptable(batches)
+        rows = self._outcome(suspects, batches, accepted)
+        if accepted:
+            rows |= {LOADED_FILES: files.of(accepted), LOADED_ROWS: _of_batches(hashes, accepted)}
+        for batch_no, segments in self._write(rows, batches).items():
+            self._publish(batch_no, batch_no in accepted, segments)
+
+    def _shared_ids(self) -> list[DataFrame]:
+        """The ids that stored products share, if any. All products are grouped only until none is found."""
+        if self._ids_unique:
+            return []
+        shared = save(key_violations(self._store.read(PRODUCTS, self._version), ["product_id"]), count="count(*)")
+        self._ids_unique = not shared.totals["count"]
+        return [shared.rows.select("product_id")]
+
+    @staticmethod
+    def _hashed(rows: DataFrame) -> DataFrame:
+        values = listed(f"{column}, {column} IS NULL" for column in rows.columns)
+        return rows.selectExpr("*", "_metadata.file_path AS file_name", f"xxhash64({values}) AS row_hash")

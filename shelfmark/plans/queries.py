@@ -14,7 +14,6 @@ from shelfmark.model import (
     CATALOG_TABLES,
     CATEGORIES,
     CATEGORY_PATH_NODES,
-    CATEGORY_PATHS,
     DUMP_LINES,
     FEATURED_ASIN,
     PRODUCTS,
@@ -22,6 +21,7 @@ from shelfmark.model import (
     SIMILAR_PRODUCTS,
 )
 from shelfmark.plans import drill, load, publish, repair, salvage
+from shelfmark.plans.changes import product_inventory
 from shelfmark.plans.dashboard import dashboard_lines, report_on_dump, write_dashboard
 from shelfmark.plans.validation import RECORD_VIOLATIONS
 from shelfmark.sources.scratch import scratch_folder, tidy
@@ -52,17 +52,7 @@ def load_dump_into_catalog(spark: SparkSession, data_dir: str, output_dir: str |
     """Load the dump into a copy of the stored catalog; every final product with its row counts."""
     store = copy_tables(spark, data_dir, _folder(spark, output_dir, "catalog"), *CATALOG_TABLES)
     load.load_dump(restore_dump(spark, data_dir), store, source=f"{data_dir}/{DUMP_LINES.name}")
-    catalog = catalog_at(store, store.current())
-    counted = {
-        "link_count": SIMILAR_PRODUCTS,
-        "review_count": REVIEWS,
-        "path_count": CATEGORY_PATHS,
-        "node_count": CATEGORY_PATH_NODES,
-    }
-    products = catalog.products
-    for name, table in counted.items():
-        products = products.join(catalog[table].groupBy("asin").count().toDF("asin", name), "asin", "left")
-    return products.fillna(0, list(counted))
+    return product_inventory(catalog_at(store, store.current()))
 
 
 @tidy

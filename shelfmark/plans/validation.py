@@ -4,11 +4,14 @@ Whether a batch is valid depends on which earlier ones got in, so batches are ju
 the costly search is done for several together: it reads the large stored tables once, and leaves
 a short list of *suspects*. A suspect is a ``VIOLATIONS`` row with a ``doubt`` that says what is
 left to find out, and a batch that has none needs no further check.
+
+Every search starts from the batches' own keys. The ``catalog`` needs to hold only the products
+around them, and for a small batch its other tables are scanned but not shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -62,7 +65,7 @@ class Suspects:
     """Everything in some incoming batches that breaks a rule, or may by the time its turn comes."""
 
     def __init__(self, catalog: Catalog, incoming: Incoming, *found: DataFrame) -> None:
-        self.incoming = incoming
+        self.catalog, self.incoming = catalog, incoming
         self._claims = union_all([catalog.products, incoming.products]).drop("title", "sales_rank", "group_name")
         self._rows = materialize(union_all([*found, _contested_ids(self._claims)]))
         # At most one row per batch, kind of doubt and set of other batches.
@@ -79,7 +82,7 @@ class Suspects:
     def violations(self, refused: Collection[int], accepted: Collection[int]) -> DataFrame:
         """The ``VIOLATIONS`` of the ``refused`` batches."""
         shared_ids = [
-            key_violations(self._ids_after(batch_no, accepted), ["product_id"]).selectExpr(
+            self._shared_ids(batch_no, accepted).selectExpr(
                 f"{batch_no} AS batch_no", *describe_violation(PRODUCTS, ["product_id"], "repeated_key")
             )
             for batch_no in filter(self._may_share_ids, refused)
@@ -93,13 +96,16 @@ class Suspects:
             decisive = KEY_ALSO_IN_OTHER_BATCH if other_got_in else PRODUCT_MAY_BE_UNKNOWN
             if batch == batch_no and doubt in (NONE, decisive):
                 return True
-        if not self._may_share_ids(batch_no):
-            return False
-        return not key_violations(self._ids_after(batch_no, accepted), ["product_id"]).isEmpty()
+        return self._may_share_ids(batch_no) and not self._shared_ids(batch_no, accepted).isEmpty()
 
     def _may_share_ids(self, batch_no: int) -> bool:
         return any(doubt == ID_MAY_BE_SHARED and batch in (batch_no, None) for batch, doubt, _ in self._doubts)
 
+    def _shared_ids(self, batch_no: int, accepted: Collection[int]) -> DataFrame:
+        """The ids that would occur twice after this batch, each with whether it ``writes`` them."""
+        products = self._ids_after(batch_no, accepted)
+        return key_violations(products, ["product_id"], writes=f"bool_or(batch_no <=> {batch_no})")
+
     def _ids_after(self, batch_no: int, accepted: Collection[int]) -> DataFrame:
         """The row that each product with a claim to a contested id would have after this batch."""
         applied = [batch_no, *(other for other in accepted if other < batch_no)]
@@ -114,7 +120,7 @@ class Suspects:
 
 
 class StagedSuspects(Suspects):
-    """The suspects among staged rows."""
+    """The suspects among staged rows. An id that stored products share refuses every batch until one resolves it."""
 
     def __init__(self, catalog: Catalog, incoming: Incoming) -> None:
         found = (_misfits(incoming), _key_clashes(catalog, incoming), _unknown_products(catalog, incoming))
@@ -125,13 +131,18 @@ class StagedSuspects(Suspects):
 
 
 class DumpSuspects(Suspects):
-    """Each record of a dump was checked by itself as it was parsed, so only clashes between records are left."""
+    """Each record of a dump was checked by itself as it was parsed, so only clashes between records are left.
+
+    ``rows_of`` gives the rows that some of the records offer. A shared id counts only if the batch writes it.
+    """
 
-    def __init__(self, catalog: Catalog, parsed: DataFrame) -> None:
+    def __init__(
+        self, catalog: Catalog, parsed: DataFrame, rows_of: Callable[[DataFrame], Incoming] = Incoming.from_dump
+    ) -> None:
         self._parsed = parsed
-        self._rivals = Incoming.from_dump(_records_that_can_clash(catalog, parsed))
+        self._rivals = rows_of(_records_that_can_clash(catalog, parsed))
         found = (_flawed_records(parsed.where("opens")), _key_clashes(catalog, self._rivals))
-        super().__init__(catalog, Incoming.from_dump(parsed), *found)
+        super().__init__(catalog, rows_of(parsed), *found)
 
     def reasons(self, refused: Collection[int], accepted: Collection[int]) -> tuple[Table, DataFrame]:
         """The ``RECORD_VIOLATIONS`` of the ``refused`` batches."""
@@ -150,17 +161,17 @@ class DumpSuspects(Suspects):
             ]
         )
 
+    def _may_share_ids(self, batch_no: int) -> bool:
+        return any(doubt == ID_MAY_BE_SHARED and batch == batch_no for batch, doubt, _ in self._doubts)
+
+    def _shared_ids(self, batch_no: int, accepted: Collection[int]) -> DataFrame:
+        return super()._shared_ids(batch_no, accepted).where("writes")
+
     def _id_sharers(self, batch_no: int, accepted: Collection[int]) -> DataFrame:
-        """The batch's records that would share an id. If only stored products do, those, without a record."""
-        products = self._ids_after(batch_no, accepted).selectExpr("*", f"batch_no <=> {batch_no} AS own")
-        shared = key_violations(products, ["product_id"], any_own="bool_or(own)")
-        return products.join(shared, "product_id").where("own OR NOT any_own").selectExpr(
-            f"{batch_no} AS batch_no",
-            *RECORD_KEY,
-            "asin",
-            "'repeated_id' AS rule",
-            "'product_id' AS subject",
-            "1L AS occurrences",
+        """The batch's records that would share an id."""
+        own = self._ids_after(batch_no, accepted).where(f"batch_no = {batch_no}")
+        return own.join(self._shared_ids(batch_no, accepted), "product_id", "left_semi").selectExpr(
+            "batch_no", *RECORD_KEY, "asin", "'repeated_id' AS rule", "'product_id' AS subject", "1L AS occurrences"
         )
 
 
@@ -196,9 +207,11 @@ def _flawed_records(records: DataFrame) -> DataFrame:
 
 def _records_that_can_clash(catalog: Catalog, parsed: DataFrame) -> DataFrame:
     """The records that repeat a key of their own, or whose asin, with which every key starts, has other rows."""
+    owners = parsed.where("opens").groupBy("asin").agg(*named(clash="count(*) > 1 OR bool_or(repeats_key)"))
+    owners = materialize(owners)
+    # Spark moves the join ahead of the aggregate if it can broadcast the owners, and else shuffles one row per asin.
     stored = union_all(catalog[table].select("asin") for table in APPEND_ONLY_TABLES).distinct()
-    owners = union_all([parsed.where("opens").select("asin", "repeats_key"), stored]).groupBy("asin")
-    contested = materialize(owners.agg(*named(clash="count(*) > 1 OR bool_or(repeats_key)")).where("clash"))
+    contested = materialize(owners.where("clash").select("asin").union(stored.join(owners, "asin", "left_semi")))
     return materialize(parsed.join(contested, "asin", "left_semi").hint("rebalance"))
 
 

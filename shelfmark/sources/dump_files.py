@@ -21,7 +21,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import literal_rows, named
+from shelfmark.functions.columns import listed, literal_rows, named
 from shelfmark.operators.skew import rows_per_task
 from shelfmark.sources.files import Location
 from shelfmark.sources.fragments import cut_into_fragments
@@ -32,15 +32,27 @@ SPLIT_SUFFIX = ".split"
 # Only a line feed ends a line. By default a lone carriage return inside a title would, too.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# Files are picked for reading by their bucket, so that a list of any length becomes a filter of bounded size.
+FILE_BUCKETS = 1 << 16
+
 _LINE_COLUMNS = ("_metadata.file_path AS url", "_metadata.file_block_start AS offset", "value AS line")
 _PIECE = rf"r'file=([^/]*)\{SPLIT_SUFFIX}/piece=(-?[0-9]+)/'"
 
 
-def read_dump(spark: SparkSession, path: str, skip_batches: Collection[int] = ()) -> DataFrame:
-    """The fragments of the dump at ``path``. The files of ``skip_batches`` are not opened."""
+def read_dump(
+    spark: SparkSession, path: str, skip_batches: Collection[int] = (), files: DataFrame | None = None
+) -> DataFrame:
+    """The fragments of the dump at ``path``. The files of ``skip_batches`` are not opened.
+
+    Given some rows of ``list_dump_files``, only those ``files`` and the few that share their buckets are.
+    """
     lines = spark.read.options(**TEXT_OPTIONS).text(str(path)).selectExpr(*_LINE_COLUMNS)
     if skip_batches:
         lines = lines.where(~_batch_no(_url_within(spark, path)).isin(list(skip_batches)))
+    if files is not None:
+        buckets = [str(bucket) for (bucket,) in files.select("bucket").dropna().distinct().collect()]
+        bucketed = lines.withColumn("bucket", _bucket(_url_within(spark, path)))
+        lines = bucketed.where(f"bucket IN ({listed(['-1', *buckets])})").drop("bucket")
     return file_fragments(lines, path)
 
 
@@ -67,16 +79,13 @@ def dump_file_names(spark: SparkSession, path: str) -> DataFrame:
     return _describe_files(urls, path).select("file_name")
 
 
-def batch_stamps(spark: SparkSession, path: str) -> dict[int, int | None]:
-    """For each batch, a hash of the names, sizes and times of its files, none of which is opened.
-
-    A batch has none if it shares a file with another, since records are numbered through both.
-    """
+def list_dump_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``batch_no`` and ``file_name`` with its ``bucket``, and a ``stamp`` of its size and time. None is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    files = _describe_files(listing.selectExpr("_metadata.file_path AS url", "length", "modificationTime"), path)
-    shared = "min(batch_no) OVER (PARTITION BY file_name) < max(batch_no) OVER (PARTITION BY file_name) AS shared"
-    stamp = "if(bool_or(shared), NULL, bit_xor(xxhash64(url, length, modificationTime)))"
-    return dict(files.selectExpr("*", shared).groupBy("batch_no").agg(*named(stamp=stamp)).collect())
+    pieces = listing.selectExpr("_metadata.file_path AS url", "length", "modificationTime")
+    pieces = _describe_files(pieces.withColumn("bucket", _bucket(_url_within(spark, path))), path)
+    stamp = named(stamp="bit_xor(xxhash64(url, length, modificationTime))", bucket="min(bucket)")
+    return pieces.groupBy("batch_no", "file_name").agg(*stamp)
 
 
 def in_blocks(dump_lines: DataFrame) -> DataFrame:
@@ -104,6 +113,13 @@ def _batch_no(path: Column) -> Column:
     return F.when(rooted.contains("/batch_no="), number.cast("int")).otherwise(1)
 
 
+def _bucket(path: Column) -> Column:
+    """The pieces of a split file share a bucket under all its batches, since records are numbered through them."""
+    mark = f"{SPLIT_SUFFIX}/piece="
+    name = F.when(path.contains(mark), F.substring_index(F.substring_index(path, mark, 1), "/", -1)).otherwise(path)
+    return F.pmod(F.xxhash64(name), F.lit(FILE_BUCKETS))
+
+
 def _describe_files(rows: DataFrame, dump_path: str) -> DataFrame:
     """Add the ``file_name``, ``batch_no`` and ``piece`` that follow from each row's ``url``."""
     within = _url_within(rows.sparkSession, dump_path)

@@ -122,9 +122,16 @@ class TableStore:
         written = (f"tables/{table}/{name}" for table in tables.names() for name in (tables / table).names())
         return [f"{self.folder}/{path}" for path in written if path not in used]
 
-    def read(self, table: Table, version: Version | None = None) -> DataFrame:
-        """The rows of ``table`` in ``version``, by default the newest."""
-        return self._combine(table, (version or self.current()).filled_segments(table))
+    def read(self, table: Table, version: Version | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of ``table`` in ``version``, by default the newest.
+
+        Given ``keys``, only their rows are returned, and they are picked out before patches are applied.
+        """
+        return self._combine(table, (version or self.current()).filled_segments(table), keys)
+
+    def read_unpatched(self, table: Table, version: Version) -> DataFrame:
+        """A plain scan of ``table``, in which the rows that patches replace are still there."""
+        return self._scan(table, version.filled_segments(table))
 
     def create(self, initial_rows: Mapping[Table, DataFrame]) -> Version:
         """Create those of the tables that do not exist yet. Existing ones stay as they are."""
@@ -199,10 +206,14 @@ class TableStore:
             require_columns(rows, table)
         return dict(zip(rows_by_table, run_concurrently(self.spark, write, rows_by_table)))
 
-    def _combine(self, table: Table, segments: list[Segment]) -> DataFrame:
-        rows = self._scan(table, [s for s in segments if not s.is_patch])
+    def _combine(self, table: Table, segments: list[Segment], keys: DataFrame | None = None) -> DataFrame:
+        def scan(chosen: list[Segment]) -> DataFrame:
+            scanned = self._scan(table, chosen)
+            return scanned if keys is None else scanned.join(keys, list(table.key), "left_semi").select(*table.columns)
+
+        rows = scan([s for s in segments if not s.is_patch])
         patches = [
-            self._scan(table, [segment]).selectExpr("*", f"{age} AS patch_no")
+            scan([segment]).selectExpr("*", f"{age} AS patch_no")
             for age, segment in enumerate(segments)
             if segment.is_patch
         ]

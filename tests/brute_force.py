@@ -118,6 +118,27 @@ def load(batches: dict[int, Batch], catalog: Tables | None = None) -> tuple[list
     return steps, catalog
 
 
+def reload(batches: dict[int, Batch], catalog: Tables, given: set[tuple]) -> Tables:
+    """The catalog after loading a whole dump again. ``given`` holds the file, table and row of all loaded so far."""
+    earlier = set(given)
+    for batch_no, batch in sorted(batches.items()):
+        unseen, offered = Batch(faults=batch.faults, records=batch.records), set()
+        for (file_name, _), rows in batch.records.items():
+            for table, of_table in rows.items():
+                unseen.rows[table] += [row for row in of_table if (file_name, table, row) not in earlier]
+                offered |= {(file_name, table, row) for row in of_table if table not in (PRODUCTS, CATEGORIES)}
+        ((_, accepted, catalog),), _ = load({batch_no: unseen}, catalog)
+        given |= offered if accepted else set()
+    return catalog
+
+
+def inventory(catalog: Tables) -> list[tuple]:
+    """Every product with the numbers of its links, reviews, paths and nodes."""
+    children = (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS, CATEGORY_PATH_NODES)
+    counts = [Counter(row[0] for row in catalog[table]) for table in children]
+    return [(*product, *(count[product[0]] for count in counts)) for product in catalog[PRODUCTS]]
+
+
 def _merge(catalog: Tables, rows: Tables) -> Tables:
     products = {target: (target, None, None, None, None) for _, target in rows[SIMILAR_PRODUCTS]}
     products |= {product[0]: product for product in catalog[PRODUCTS] + rows[PRODUCTS]}

@@ -1,20 +1,11 @@
 """The loads against a row-by-row model: what they report, and what they leave on disk."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import UTC, datetime
 from pathlib import Path
 
 from shelfmark.ingest.records import REJECTED_RECORDS
-from shelfmark.model import (
-    CATALOG_TABLES,
-    CATEGORY_PATH_NODES,
-    CATEGORY_PATHS,
-    DUMP_LINES,
-    PRODUCTS,
-    REVIEWS,
-    SIMILAR_PRODUCTS,
-    STAGED_PRODUCTS,
-)
+from shelfmark.model import CATALOG_TABLES, DUMP_LINES, PRODUCTS, STAGED_PRODUCTS
 from shelfmark.plans.queries import dashboard, load_staged_batches, repair_catalog
 from shelfmark.plans.validation import RECORD_VIOLATIONS, VIOLATIONS
 from shelfmark.registry import query_sql
@@ -91,10 +82,7 @@ def test_a_repair_keeps_every_row_somewhere_and_needs_no_second(result, spark):
 @runs("load_dump_into_catalog")
 def test_products_with_their_row_counts(result):
     _, catalog = expected_load(result)
-    children = (SIMILAR_PRODUCTS, REVIEWS, CATEGORY_PATHS, CATEGORY_PATH_NODES)
-    counts = [Counter(row[0] for row in catalog[table]) for table in children]
-    expected = [(*product, *(count[product[0]] for count in counts)) for product in catalog[PRODUCTS]]
-    assert_same_rows(result.rows, expected)
+    assert_same_rows(result.rows, brute_force.inventory(catalog))
 
 
 @runs("load_dump_restart")

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from shelfmark.cli import main
-from shelfmark.model import PRODUCTS, SIMILAR_PRODUCTS, STAGED_PRODUCTS, STAGED_SIMILAR, STAGED_TABLES
+from shelfmark.model import CATALOG_TABLES, PRODUCTS, SIMILAR_PRODUCTS, STAGED_PRODUCTS, STAGED_SIMILAR, STAGED_TABLES
 from shelfmark.plans import queries
 from shelfmark.plans.load import load_dump, load_ledger, load_staged, reasons_for
 from shelfmark.plans.validation import RECORD_VIOLATIONS
@@ -73,10 +73,15 @@ def test_a_refused_file_stays_reported_until_it_is_corrected(store, tmp_path):
     assert outcomes(load_dump(write_text(tmp_path / "dump.txt", SMALL_DUMP), store)) == ([(True, 6)], 0)
 
 
-def test_a_loaded_file_that_grows_is_refused_and_not_doubled(store, tmp_path):
-    load_dump(write_text(tmp_path / "dump.txt", SMALL_DUMP), store)
-    grown = write_text(tmp_path / "dump.txt", SMALL_DUMP + "Id:   9\nASIN: X9\n")
-    assert outcomes(load_dump(grown, store)) == ([(False, 7)], 1)
+def test_a_loaded_file_that_grows_adds_only_its_new_record_and_lets_a_new_file_in(store, tmp_path):
+    write_text(tmp_path / "dump/a.txt", SMALL_DUMP)
+    (first,) = load_dump(str(tmp_path / "dump"), store).tried
+    write_text(tmp_path / "dump/a.txt", SMALL_DUMP.replace("Id:   1\n", "Id:   8\nASIN: N8\nId:   1\n"))
+    write_text(tmp_path / "dump/b.txt", "Id:   9\nASIN: N9\n")
+    report = load_dump(str(tmp_path / "dump"), store)
+    assert outcomes(report) == ([(True, 2)], 0)
+    added = {t.name: report.tried[0].segments[t.name][len(first.segments[t.name]) :] for t in CATALOG_TABLES}
+    assert [(name, s.row_count, s.is_patch) for name in added for s in added[name]] == [(PRODUCTS.name, 2, False)]
 
 
 def test_the_same_lines_laid_out_afresh_change_nothing(spark, strained, awkward_dir, tmp_path):
@@ -99,6 +104,17 @@ def test_late_staged_rows_are_loaded(store, tmp_path):
     assert outcomes(load_staged(staged, store)) == ([], 0)
     assert_same_rows(written_rows(store.folder, SIMILAR_PRODUCTS), [("A", "B"), ("A", "C")])
 
+    stage("late", STAGED_SIMILAR, [])
+    stage("first", STAGED_SIMILAR, [("A", target, 1, ARRIVAL) for target in "CB"])
+    assert outcomes(load_staged(staged, store)) == ([], 0)
+    stage("first", STAGED_SIMILAR, [("A", target, 1, ARRIVAL) for target in "BCD"])
+    stage("first", STAGED_PRODUCTS, [(1, 1, ARRIVAL, "A", 1, "Edited", None, None)])
+    assert outcomes(load_staged(staged, store)) == ([(True, 2)], 0)
+    stage("first", STAGED_PRODUCTS, [(1, 1, ARRIVAL, "A", 1, None, None, None)])
+    assert outcomes(load_staged(staged, store)) == ([(True, 1)], 0)
+    assert ("A", 1, None, None, None) in written_rows(store.folder, PRODUCTS)
+    assert_same_rows(written_rows(store.folder, SIMILAR_PRODUCTS), [("A", target) for target in "BCD"])
+
 
 def test_reporting_on_a_dump_tells_of_refusals_can_be_rerun_and_prints_whole_reports(spark, tmp_path, capsys):
     folders = [write_text(tmp_path / "dump.txt", DIRTY_DUMP), str(tmp_path / "catalog"), str(tmp_path / "reports")]

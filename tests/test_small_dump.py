@@ -12,7 +12,8 @@ from shelfmark.model import CATALOG_TABLES, CATEGORIES, PRODUCTS, REVIEWS
 from shelfmark.operators.constraints import catalog_violations
 from shelfmark.plans.dashboard import Limits, dashboard
 from shelfmark.plans.drill import InterruptedStore, LoadInterrupted
-from shelfmark.plans.load import load_batch, load_dump, settled_batches
+from shelfmark.plans.ledger import settled_batches
+from shelfmark.plans.load import load_batch, load_dump
 from shelfmark.sources.dump_files import dump_file_names, read_dump
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_catalog
