@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -9,6 +11,8 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_FACTOR = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_FACTOR = np.uint64(0x94D049BB133111EB)
 
+COMPARED_TOGETHER = 1 << 14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers, one to one."""
@@ -40,6 +44,57 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(opens_run(values)), len(values))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable ``argsort``, several times faster, for integers that leave room in 63 bits for their own index."""
+    bits = len(keys).bit_length()
+    return np.sort(keys.astype(np.int64) << bits | np.arange(len(keys))) & ((1 << bits) - 1)
+
+
+def over_windows(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` values in a row."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = pick(values[:-step], values[step:]), covered + step
+    return values
+
+
+def agreement(text: np.ndarray, ours: np.ndarray, theirs: np.ndarray, step: int = 1, limit: int = 0) -> np.ndarray:
+    """For how many symbols, up to any ``limit``, the text is the same from each two different positions on.
+
+    The text's last symbol must be unique. It also ends a comparison that goes backwards, with ``step`` -1.
+    """
+    lengths, going, done = np.zeros(len(ours), np.int64), np.arange(len(ours)), 0
+    limit = limit or len(text)
+    while len(going) and done < limit:
+        width = min(max(min(done, COMPARED_TOGETHER // len(going)), 1), limit - done)
+        ahead = step * np.arange(done, done + width)[:, None]
+        same = text.take(ours[going] + ahead, mode="wrap") == text.take(theirs[going] + ahead, mode="wrap")
+        throughout, done = same.all(axis=0), done + width
+        if width > 1:
+            lengths[going] += same.argmin(axis=0)
+        going = going[throughout]
+        lengths[going] = done
+    return lengths
+
+
+class RangeMinima:
+    """The least of any range of values in constant time, from the minima of all ranges of each power of two."""
+
+    def __init__(self, values: np.ndarray) -> None:
+        self._table = np.empty((len(values).bit_length(), len(values)), values.dtype)
+        self._table[0] = values
+        for level, (shorter, longer) in enumerate(pairwise(self._table)):
+            count = len(values) - (2 << level) + 1
+            np.minimum(shorter[:count], shorter[1 << level :][:count], out=longer[:count])
+
+    def between(self, firsts: np.ndarray, lasts: np.ndarray | int) -> np.ndarray:
+        """The least value from each first place up to and including its last."""
+        levels = np.frexp(lasts - firsts + 1)[1].astype(np.int64) - 1
+        rows = levels * self._table.shape[1]
+        return np.minimum(self._table.take(rows + firsts), self._table.take(rows + lasts + 1 - (1 << levels)))
+
+
 class KeyTable:
     """A small set of well-mixed 64-bit keys, for looking up many values of which few are in it."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import mixing, pii, warc
+from shelfmark.llm.collocations import best_collocations, mine_collocations
 from shelfmark.llm.decontamination import find_contamination
 from shelfmark.llm.language import fit_languages, identify_languages
 from shelfmark.llm.licenses import scan_licenses
@@ -13,6 +14,7 @@ from shelfmark.llm.main_text import extract_main_text
 from shelfmark.llm.near_duplicates import group_near_duplicates
 from shelfmark.llm.neighbours import nearest_neighbours
 from shelfmark.llm.pii_patterns import PATTERN_KINDS
+from shelfmark.llm.repeats import find_repeats
 from shelfmark.llm.sharding import assign_shards, shard_of
 from shelfmark.sources.scratch import materialize, scratch_folder, tidy
 
@@ -24,6 +26,8 @@ MAX_REPEATS = 2
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 
+COLLOCATIONS_PER_LANGUAGE = 2_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``documents``, ``benchmark``, ``pages`` and ``embeddings``."""
@@ -126,3 +130,22 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages).selectExpr("*", "bigint(length(text)) AS n_chars")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it lies in 50-byte strings of earlier documents, and a digest of the rest."""
+    documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_repeats(documents).selectExpr(
+        "row.doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+@tidy
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's two thousand most tightly bound phrases of two or three words."""
+    collocations = mine_collocations(read_corpus_table(spark, data_dir, "documents"))
+    return best_collocations(collocations, COLLOCATIONS_PER_LANGUAGE)

@@ -73,6 +73,18 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[list[byt
         yield [text or b"" for text in texts[start:end].to_pylist()]
 
 
+def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value per run of ``values``. Spark shuffles a run far faster so than as that many rows."""
+    offsets = (bounds * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+
+
+def unpacked(runs: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    """The values of ``packed`` runs, end to end."""
+    return np.frombuffer(b"".join(runs.to_pylist()), dtype)
+
+
 def per_text(
     compute: Callable[[list[bytes]], Sequence], text: Column, result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:

@@ -15,13 +15,13 @@ from shelfmark.llm.arrays import GOLDEN, bounds_of, mix, spread
 SPACE = ord(" ")
 
 
-def _alphabet(separators: bytes) -> bytes:
+def alphabet(separators: bytes) -> bytes:
     return bytes.maketrans(separators, b" " * len(separators)).lower()
 
 
 # Both lower-case A to Z. The first splits at ASCII white space, the second at ASCII punctuation too.
-SPACED_WORDS = _alphabet(b" \t\n\v\f\r")
-PLAIN_WORDS = _alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
+SPACED_WORDS = alphabet(b" \t\n\v\f\r")
+PLAIN_WORDS = alphabet(bytes(byte for byte in range(128) if not chr(byte).isalnum()))
 
 # ``narrowed`` gives letters beyond ASCII one of 64 codes per case, and this alphabet merges the two cases.
 OTHER_UPPER, OTHER_LOWER = 128, 192
@@ -64,9 +64,9 @@ class Words:
     into ``folded``, which is the same in the given alphabet.
     """
 
-    def __init__(self, texts: Sequence[bytes], alphabet: bytes) -> None:
+    def __init__(self, texts: Sequence[bytes], folding: bytes) -> None:
         self.joined = b"\n".join([b"", *texts, b""])
-        self.folded = np.frombuffer(self.joined.translate(alphabet), np.uint8)
+        self.folded = np.frombuffer(self.joined.translate(folding), np.uint8)
         self.offsets = bounds_of([len(text) + 1 for text in texts]) + 1
         self._in_word = self.folded != SPACE
         edges = np.flatnonzero(self._in_word[1:] != self._in_word[:-1])
