@@ -5,10 +5,13 @@ No step lists the pairs of a bucket, and no bucket is capped:
 1. Documents with equal shingle sets become one *node*. Nodes that agree on a band share a *bucket*.
 2. Each node tries one partner: the smallest leader of its buckets whose sketch is close to its own.
    That joins up a group of near copies, however large, with one link per member.
-3. Buckets that still hold several components are cut into tiles, where the sketches of all nodes in
+3. A bucket that is still *crowded* with unlinked nodes, as for pages from one template, is given up. Its
+   nodes get a bucket for each of their rarest shingles instead, of which any two linked sets must share
+   one (Xiao et al., 2008). If such a bucket is crowded too, its nodes first try the smallest of them.
+4. Buckets that still hold several components are cut into tiles, where the sketches of all nodes in
    different components are compared. The nodes of a bucket's largest component never meet each other.
 
-Steps 2 and 3 only say which nodes have a close partner in which *block*, a bounded set of similar
+Steps 2 to 4 only say which nodes have a close partner in which *block*, a bounded set of similar
 nodes. Each text then travels once per such block, and not once per partner or band, to a task that
 intersects the full sets and returns a spanning forest of the links it finds. Bloom filters keep
 the texts that share no bucket, or that are sure to stay, out of the shuffles.
@@ -29,16 +32,18 @@ from shelfmark.functions.columns import named
 from shelfmark.llm.arrays import run_bounds
 from shelfmark.llm.bloom import might_be_in
 from shelfmark.llm.shingles import SIGNATURE, SKETCH_LONGS, Scheme, ShingleSets, sketch_distances
-from shelfmark.llm.tasks import ROW_HASH, per_group, per_text, text_bytes, with_whole_row
+from shelfmark.llm.tasks import ROW_HASH, per_group, per_text, release_memory, text_bytes, with_whole_row
 from shelfmark.operators.contraction import component_labels
 from shelfmark.operators.ranking import top_k_per_group
 from shelfmark.operators.skew import hot_keys, partners_per_task, salted_join
-from shelfmark.sources.scratch import materialize, save, tidy
+from shelfmark.sources.scratch import Saved, materialize, save, tidy
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 # A longer document takes more than one place in its block, which bounds a task's memory.
 SHINGLES_PER_PLACE = 500
+# A bucket is crowded if more nodes than this, or than a tile's side, lie outside its largest component.
+CROWD = 64
 
 _TWO_BLOCKS = ["least(block, partner) AS low", "greatest(block, partner) AS high"]
 
@@ -126,13 +131,16 @@ class _Search:
         texts = texts.join(nodes.select("document", "node"), "document").dropDuplicates(["node"])
         texts = materialize(texts.select("node", text_bytes(texts.text).alias("text")))
 
-        by_leaders = component_labels(self._confirm(self._ask_leaders(nodes), texts))
-        nodes = nodes.drop("leaders").join(by_leaders, "node", "left")
-        nodes = materialize(nodes.withColumn("label", F.coalesce("label", "node")))
-
-        by_the_rest = component_labels(self._confirm(self._ask_the_rest(nodes), texts)).toDF("label", "merged")
-        labelled = self.join(nodes.select("node", "document", "label"), by_the_rest, "label", "left")
-        return materialize(labelled.selectExpr("node", "document", "coalesce(merged, label) AS label"))
+        unlinked = nodes.selectExpr("*", "node AS label")
+        nodes = self._merged(unlinked, self._ask_leaders(unlinked, self.scheme.max_distance(0.1)), texts)
+        buckets = self._open_buckets(nodes)
+        if buckets.totals["crowded"]:
+            nodes = self._with_rare_shingles(nodes, buckets.rows, texts)
+            buckets = self._open_buckets(nodes)
+        if buckets.totals["crowded"]:
+            nodes = self._merged(nodes, self._ask_leaders(nodes, self.scheme.max_distance()), texts)
+            buckets = self._open_buckets(nodes)
+        return self._merged(nodes.select("node", "document", "label"), self._ask_the_rest(nodes, buckets.rows), texts)
 
     @tidy
     def _candidates(self, sets: DataFrame) -> DataFrame:
@@ -150,35 +158,65 @@ class _Search:
         block = f"xxhash64(anchor, {_one_of('blocks')}) AS block"
         return materialize(self.join(nodes, anchors, "anchor").selectExpr("* EXCEPT (anchor, blocks)", block))
 
-    def _ask_leaders(self, nodes: DataFrame) -> DataFrame:
-        """Requests to compare each node with its smallest leader whose sketch says they are probably linked."""
-        followers = nodes.selectExpr("node", "block", "sketch", "explode(leaders) AS leader").where("leader <> node")
-        leaders = nodes.selectExpr("node AS leader", "block AS leader_block", "sketch AS leader_sketch")
+    def _ask_leaders(self, nodes: DataFrame, max_distance: int) -> DataFrame:
+        """Requests to compare each node with its smallest leader whose sketch is within ``max_distance``."""
+        placed = nodes.selectExpr("*", "struct(node, label, block) AS place")
+        followers = placed.selectExpr("place", "sketch", "explode(leaders) AS leader").where("leader <> place.node")
+        leaders = placed.selectExpr("node AS leader", "place AS other", "sketch AS leader_sketch")
         distance = " + ".join(f"bit_count(sketch[{i}] ^ leader_sketch[{i}])" for i in range(SKETCH_LONGS))
-        close = self.join(followers, leaders, "leader").where(f"{distance} <= {self.scheme.max_distance(0.1)}")
-        chosen = close.groupBy("node", "block").agg(*named(leader="min(leader)", other="min_by(leader_block, leader)"))
-        both_ends = chosen.selectExpr("stack(2, node, block, other, leader, other, block) AS (node, block, partner)")
-        return both_ends.selectExpr("node", "node AS label", *_TWO_BLOCKS).distinct()
+        close = self.join(followers, leaders, "leader").where(f"place.label <> other.label AND {distance} <= {max_distance}")
+        chosen = close.groupBy("place").agg(*named(other="min(other)"))
+        both_ends = chosen.selectExpr("stack(2, place, other.block, other, place.block) AS (place, partner)")
+        return both_ends.select("place.*", "partner").selectExpr("node", "label", *_TWO_BLOCKS).distinct()
+
+    def _open_buckets(self, nodes: DataFrame) -> Saved:
+        """The buckets with several components, with the ``largest`` of those and the nodes ``inside`` and ``outside`` it."""
+        sizes = named(inside="max(count)", outside="sum(count) - max(count)", largest="max_by(label, count)")
+        components = nodes.selectExpr("label", "explode(buckets) AS bucket").groupBy("bucket", "label").count()
+        buckets = components.groupBy("bucket").agg(*sizes).where("outside > 0")
+        crowded = f"outside > {min(CROWD, self.tile_side)} AS crowded"
+        return save(buckets.selectExpr("*", crowded), crowded="count_if(crowded)")
 
-    def _ask_the_rest(self, nodes: DataFrame) -> DataFrame:
+    @tidy
+    def _with_rare_shingles(self, nodes: DataFrame, buckets: DataFrame, texts: DataFrame) -> DataFrame:
+        """The nodes with their rarest shingles in place of crowded buckets, and the smallest sets of those as leaders.
+
+        All sets order their shingles alike, from the rarest. Two sets share at most what ``remains`` of
+        either from their first common shingle on, so a shingle after which too little remains needs no bucket.
+        """
+        members = self.join(nodes.selectExpr("node", "explode(buckets) AS bucket"), buckets, "bucket")
+        of_nodes = named(calm="collect_list(if(crowded, NULL, bucket))", crowded="bool_or(crowded)")
+        of_nodes = materialize(members.groupBy("node").agg(*of_nodes))
+        crowd = materialize(texts.join(of_nodes.where("crowded"), "node", "left_semi"))
+        shingles = crowd.mapInArrow(partial(_list_shingles, self.scheme.width), "node long, size long, shingle long")
+
+        of_shingle = named(frequency="count(*)", smallest="min(size)")
+        repeated = materialize(shingles.groupBy("shingle").agg(*of_shingle).where("frequency > 1"))
+        remains = "row_number() OVER (PARTITION BY node ORDER BY frequency DESC, shingle DESC) AS remains"
+        part, whole = self.scheme.threshold.as_integer_ratio()
+        enough = f"{whole}L * remains >= {part} * size AND {whole + part}L * remains >= {part} * (size + smallest)"
+        # Both sides come straight from a shuffle, so adaptive execution splits the shingles of a template.
+        rarest = materialize(shingles.join(repeated, "shingle").selectExpr("*", remains).where(enough))
+
+        smallest = rarest.groupBy("shingle").agg(*named(leader="min_by(node, struct(size, node))", members="count(*)"))
+        met = rarest.join(materialize(smallest.where("members > 1")), "shingle")
+        by_shingles = met.groupBy("node").agg(*named(rare="collect_list(shingle)", leaders="collect_set(leader)"))
+        joined = nodes.drop("buckets").join(of_nodes, "node", "left").join(by_shingles, "node", "left")
+        new_buckets = "concat(nvl(calm, array()), nvl(rare, array())) AS buckets"
+        return materialize(joined.selectExpr("* EXCEPT (calm, crowded, rare)", new_buckets))
+
+    def _ask_the_rest(self, nodes: DataFrame, buckets: DataFrame) -> DataFrame:
         """Requests that cover every two nodes of different components that share a bucket and have close sketches."""
         members = nodes.selectExpr("node", "label", "block", "size", "sketch", "explode(buckets) AS bucket")
         side = self.tile_side
         # Slices are numbered with those of the largest component last. A small bucket is one slice.
-        buckets = (
-            members.groupBy("bucket", "label")
-            .count()
-            .groupBy("bucket")
-            .agg(*named(total="sum(count)", inside="max(count)", largest="max_by(label, count)"))
-            .where("total > inside")
-            .selectExpr(
-                "bucket",
-                f"if(total > {side}, largest, NULL) AS largest",
-                f"ceil((total - inside) / {side}) AS outer_slices",
-                f"if(total > {side}, ceil(inside / {side}), 0) AS inner_slices",
-            )
+        buckets = buckets.selectExpr(
+            "bucket",
+            f"if(inside + outside > {side}, largest, NULL) AS largest",
+            f"ceil(outside / {side}) AS outer_slices",
+            f"if(inside + outside > {side}, ceil(inside / {side}), 0) AS inner_slices",
         )
-        sliced = self.join(members, materialize(buckets), "bucket").selectExpr(
+        sliced = self.join(members, buckets, "bucket").selectExpr(
             *members.columns,
             f"if(label = largest, outer_slices + {_one_of('inner_slices')}, {_one_of('outer_slices')}) AS slice",
             "explode(sequence(0L, outer_slices + if(label = largest, 0, inner_slices) - 1)) AS other",
@@ -190,10 +228,20 @@ class _Search:
         merged = lists.groupBy("low", "high").agg(*named(nodes="array_distinct(flatten(collect_list(nodes)))"))
         return merged.selectExpr("low", "high", "explode(nodes) AS node").join(nodes.select("node", "label"), "node")
 
-    def _confirm(self, requests: DataFrame, texts: DataFrame) -> DataFrame:
-        """Edges between labels, given each ``node`` and ``label`` that the blocks ``low`` and ``high`` must compare."""
+    def _merged(self, nodes: DataFrame, requests: DataFrame, texts: DataFrame) -> DataFrame:
+        """The nodes with new labels, given each ``node`` and ``label`` that the blocks ``low`` and ``high`` must compare."""
         meetings = requests.join(texts, "node")
-        return per_group(meetings, ["low", "high"], partial(_link_sets, self.scheme), "low long, high long")
+        edges = per_group(meetings, ["low", "high"], partial(_link_sets, self.scheme), "low long, high long")
+        labelled = self.join(nodes.drop("leaders"), component_labels(edges).toDF("label", "merged"), "label", "left")
+        return materialize(labelled.withColumn("label", F.coalesce("merged", "label")).drop("merged"))
+
+
+def _list_shingles(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        sets = ShingleSets(batch["text"].to_pylist(), width)
+        nodes, sizes = (np.repeat(values, sets.sizes) for values in (batch["node"].to_numpy(), sets.sizes))
+        yield pa.record_batch({"node": nodes, "size": sizes, "shingle": sets.values.view(np.int64)})
+    release_memory()
 
 
 def _one_of(parts: str) -> str:

@@ -11,7 +11,7 @@ from shelfmark.llm import queries
 from shelfmark.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from shelfmark.llm.shingles import SKETCH_BITS, Scheme, sketch_distances
 from tests.llm.support import ODD_TEXTS, documents_of, made_up_words, sample_rows, with_clashes
-from tests.support import physical_plan, sample_data
+from tests.support import physical_plan, sample_data, shuffled_by
 
 
 def shingles_of(text, width):
@@ -74,6 +74,30 @@ def test_a_large_group_of_near_copies_leaves_one(spark):
     assert [row.doc_id for row in drop_near_duplicates(documents_of(spark, texts)).collect()] == [0]
 
 
+def templated_texts(count, own_words):
+    random = Random(5)
+    template = made_up_words(random, 160)
+    return [" ".join(template + made_up_words(random, random.choice(own_words))) for _ in range(count)]
+
+
+def test_links_among_pages_from_one_template_are_all_found(spark):
+    texts = templated_texts(400, range(16, 60))
+    texts += [f"{text} once more" for text in texts[:20]]
+    expected = brute_force(texts, 2)
+    assert 200 < sum(kept for *_, kept in expected) < 380
+    assert sorted(group_near_duplicates(documents_of(spark, texts), 2).drop("text_hash").collect()) == expected
+
+
+def test_pages_from_one_template_cost_in_proportion_to_their_number(spark):
+    def run(count):
+        documents = documents_of(spark, templated_texts(count, [30, 40]))
+        return shuffled_by(spark, lambda: group_near_duplicates(documents, 2).where("kept").count())
+
+    few, many = run(1500), run(6000)
+    assert (few.result, many.result) == (1500, 6000)
+    assert many.bytes < 4.5 * few.bytes and many.rows < 4.5 * few.rows
+
+
 @pytest.mark.parametrize("shared", [160, 180, 196])
 def test_odd_sketches_estimate_high_similarities(shared):
     scheme, random, estimates = Scheme.tuned(1, 0.8), Random(shared), []
