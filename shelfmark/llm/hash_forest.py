@@ -1,98 +1,143 @@
-"""A forest of hash prefixes over one shard of vectors (Bawa, Condie and Ganesan, 2005).
+"""A stored forest of hash prefixes over any number of vectors (Bawa, Condie and Ganesan, 2005).
 
-Each tree gives a vector a long string of bits, the sides it takes of random hyperplanes, and keeps
-the strings in a sorted array; a node of the tree is the range that shares a prefix. A query
-descends each tree to its longest matching prefix, and then all trees ascend together, one bit at a
-time. The ascent ends when a vector as near as the last result would most likely have been met
-(Aumüller et al., 2019), so hard queries look further than easy ones and no setting depends on the data.
+Each tree gives a vector a long string of bits, the sides it takes of random hyperplanes. With the
+vector's length and the tree's number in front, all strings form one sorted array, in which a node of a
+tree is the run that shares a prefix. Spark sorts that array once and stores it in *ranges* of bounded size::
+
+    entries/range_no=0/part-*.parquet
+    ranges/part-*.parquet
+
+``ranges`` has one row per range with its first and last string, and is written last.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import named
 from shelfmark.llm.arrays import bounds_of
+from shelfmark.llm.tasks import limit_batches, packed, unpacked
+from shelfmark.operators.skew import shuffle_partitions
+from shelfmark.sources.scratch import save, tidy
 
 HASH_BITS = 32
-# Candidates are scored this many at a time, so that their copies stay in the processor's cache.
-SCORED_TOGETHER = 1024
-MIN_STEP_ENTRIES = 256
+TREE_BITS = 8
+# Every tree holds a copy of each vector. More trees let a search stop at longer prefixes.
+TREES = 12
+# A task searches one range at a time, in memory.
+RANGE_BYTES = 32 << 20
+
+_ENTRY = "string bigint, row_no bigint, vec_id bigint, vector binary, norm double, range_no int"
+
+
+@dataclass(frozen=True)
+class Outline:
+    """How a forest hashes, the ``firsts`` and ``lasts`` strings of its ranges, and the bounds of its norms.
+
+    It has one entry per task that wrote the forest. No id has more than ``most_repeats`` rows.
+    """
+
+    trees: int
+    seed: int
+    range_numbers: np.ndarray
+    firsts: np.ndarray
+    lasts: np.ndarray
+    shortest: float
+    longest: float
+    most_repeats: int
+
+    def ranges_between(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of the first range with strings from each low up to its high, and the number of such ranges."""
+        first = np.searchsorted(self.lasts, lows)
+        return first, np.searchsorted(self.firsts, highs) - first
 
 
+@dataclass(frozen=True)
 class HashForest:
-    """An index of finite, non-zero ``vectors`` of one length for the largest inner products."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, trees: int, seed: int) -> None:
-        self._ids, self._vectors = ids, vectors
-        self._planes = np.random.default_rng(seed).standard_normal((trees, vectors.shape[1], HASH_BITS))
-        norms = np.linalg.norm(vectors, axis=1)
-        self._shortest, self._longest = norms.min(), norms.max()
-        self._rough = (vectors / self._longest).astype(np.float32)
-        # With the tree's number in front of each string, all trees fit in one sorted array.
-        strings = self.hash_strings(vectors)
-        self._rows = np.argsort(strings, axis=1).astype(np.int32).ravel()
-        self._strings = np.sort(strings, axis=1).ravel()
-
-    def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
-        """One string per tree (rows) and vector (columns)."""
-        sides = [np.packbits(vectors @ planes > 0, axis=1).view(">u4")[:, 0] for planes in self._planes]
-        return np.array(sides, np.int64) | np.arange(len(self._planes))[:, None] << HASH_BITS
-
-    def search(
-        self, query: np.ndarray, strings: np.ndarray, k: int, recall: float, skip_id: int | None
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best vectors found for a query with these ``hash_strings``, best first."""
-        direction = (query / np.linalg.norm(query)).astype(np.float32)
-        # Candidates are sifted in single precision, and stay in if its rounding errors could matter.
-        slack = 2 * (len(query) + 2) * np.finfo(np.float32).eps
-        rows, scores = np.empty(0, np.int64), np.empty(0, np.float32)
-        for depth, new_rows in self._ascend(strings, self._ids != skip_id):
-            pieces = (new_rows[start : start + SCORED_TOGETHER] for start in range(0, len(new_rows), SCORED_TOGETHER))
-            scores = np.concatenate([scores, *(self._rough.take(piece, axis=0) @ direction for piece in pieces)])
-            rows = np.concatenate([rows, new_rows])
-            if len(rows) >= k:
-                least = np.partition(scores, -k)[-k] - slack
-                rows, scores = rows[scores >= least], scores[scores >= least]
-                if self._chance_of_meeting(least * self._longest, depth) > recall:
-                    break
-
-        scores = np.cumsum(self._vectors[rows] * query, axis=1)[:, -1]
-        best = np.lexsort((self._ids[rows], -scores))[:k]
-        return self._ids[rows[best]], scores[best]
-
-    def _ascend(self, strings: np.ndarray, unseen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """From the longest match upwards, each depth with the ``unseen`` rows that first share a prefix there.
-
-        The ranges of all depths are found at once. Sparse depths are taken together with the next.
-        """
-        low = high = np.searchsorted(self._strings, strings)
-        # The longest prefix that a tree shares with the query is right beside where the query would go.
-        differing_bits = int((self._strings.take([low - 1, low], mode="clip") ^ strings).min()).bit_length()
-        spans = 1 << np.arange(differing_bits, HASH_BITS + 1)
-        prefixes = strings[:, None] & -spans
-        lows, highs = np.searchsorted(self._strings, prefixes).T, np.searchsorted(self._strings, prefixes + spans).T
-        taken = 0
-        for step, entries in enumerate((highs - lows).sum(axis=1).tolist()):
-            depth = len(spans) - 1 - step
-            if depth == 0 or entries >= taken + MIN_STEP_ENTRIES:
-                met = np.zeros(len(unseen), bool)
-                met[self._rows.take(_ranges(np.append(lows[step], high), np.append(low, highs[step])))] = True
-                new_rows = np.flatnonzero(met & unseen)
-                unseen[new_rows] = False
-                low, high, taken = lows[step], highs[step], entries
-                yield depth, new_rows
-
-    def _chance_of_meeting(self, score: float, depth: int) -> float:
-        """The least chance that a vector with this score for a unit query shares ``depth`` bits in some tree."""
-        cosine = score / (self._longest if score > 0 else self._shortest)
-        same_side = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
-        return 1 - (1 - same_side**depth) ** len(self._planes)
-
-
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All numbers from each start up to its end."""
-    bounds = bounds_of(ends - starts)
-    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)
+    entries: DataFrame
+    outline: Outline
+
+
+@tidy
+def build_forest(
+    vectors: DataFrame, folder: str, trees: int = TREES, seed: int = 0, range_bytes: int = RANGE_BYTES
+) -> HashForest:
+    """Index every ``usable`` row of ``vectors`` in the new ``folder``. Copies of a vector spread over ranges by id."""
+    if not 0 < trees <= 1 << TREE_BITS:
+        raise ValueError(f"a forest has from 1 to {1 << TREE_BITS} trees")
+    spark = vectors.sparkSession
+    rows = usable(vectors).withColumn("row_no", F.monotonically_increasing_id())
+    hashed = save(rows.withColumn("strings", hash_strings(rows.vector, trees, seed)), size="sum(length(vector) + 32)")
+    ranges = max(math.ceil(trees * (hashed.totals["size"] or 0) / range_bytes), shuffle_partitions(spark))
+    (
+        hashed.rows.selectExpr("explode(strings) AS string", "row_no", "vec_id", "vector", "norm")
+        .repartitionByRange(ranges, "string", "vec_id", "row_no")
+        .withColumn("range_no", F.spark_partition_id())
+        .sortWithinPartitions("range_no", "string")
+        .write.parquet(f"{folder}/entries", partitionBy="range_no")
+    )
+
+    (most_repeats,) = hashed.rows.groupBy("vec_id").count().agg(F.max("count")).first()
+    bounds = named(first="min(string)", last="max(string)", shortest="min(norm)", longest="max(norm)")
+    settings = named(trees=str(trees), seed=str(seed), most_repeats=str(most_repeats or 0))
+    _entries(spark, folder).groupBy("range_no").agg(*bounds, *settings).write.parquet(f"{folder}/ranges")
+    return open_forest(spark, folder)
+
+
+def open_forest(spark: SparkSession, folder: str) -> HashForest:
+    """The forest that ``build_forest`` wrote to ``folder``."""
+    ranges = spark.read.parquet(f"{folder}/ranges").toArrow().sort_by("range_no")
+    trees, seed, longest, most_repeats = (
+        pc.max(ranges[name]).as_py() or 0 for name in ("trees", "seed", "longest", "most_repeats")
+    )
+    directory = (ranges[name].to_numpy() for name in ("range_no", "first", "last"))
+    outline = Outline(trees, seed, *directory, pc.min(ranges["shortest"]).as_py() or 0, longest, most_repeats)
+    return HashForest(_entries(spark, folder), outline)
+
+
+def usable(rows: DataFrame) -> DataFrame:
+    """The ``vec_id``, packed ``vector`` and ``norm`` of each row with an id and a finite, non-zero ``embedding``."""
+
+    def pack(embeddings: pa.Array) -> pa.Array:
+        return packed(embeddings.flatten().to_numpy(), bounds_of(embeddings.value_lengths().to_numpy()))
+
+    limit_batches(rows.sparkSession)
+    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    # NaN sorts above infinity.
+    largest = "greatest(array_max(embedding), -array_min(embedding))"
+    complete = "NOT exists(embedding, value -> value IS NULL)"
+    finite = typed.where(f"vec_id IS NOT NULL AND {complete} AND {largest} > 0 AND {largest} < double('inf')")
+    norm = named(norm="aggregate(embedding, 0D, (total, value) -> hypot(total, value))")
+    return finite.select("vec_id", F.arrow_udf(pack, "binary")("embedding").alias("vector"), *norm)
+
+
+def as_matrix(vectors: pa.Array) -> np.ndarray:
+    """Packed vectors of one length, as rows."""
+    return unpacked(vectors, np.float64).reshape(len(vectors), -1)
+
+
+def hash_strings(vector: Column, trees: int, seed: int) -> Column:
+    """A packed vector's string in each tree."""
+
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            lengths, strings = pc.binary_length(vectors).to_numpy() // 8, np.empty((len(vectors), trees), np.int64)
+            for length in np.unique(lengths).tolist():
+                planes = np.random.default_rng(seed).standard_normal((length, trees * HASH_BITS))
+                sides = np.packbits(as_matrix(vectors.filter(lengths == length)) @ planes > 0, axis=1)
+                strings[lengths == length] = (length << TREE_BITS | np.arange(trees)) << HASH_BITS | sides.view(">u4")
+            yield pa.ListArray.from_arrays(trees * np.arange(len(vectors) + 1), strings.ravel())
+
+    return F.arrow_udf(compute, "array<bigint>")(vector)
+
+
+def _entries(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(_ENTRY).parquet(f"{folder}/entries")

@@ -1,94 +1,216 @@
-"""Approximate nearest neighbours by inner product, with a hash-prefix forest per shard of the vectors.
+"""Approximate nearest neighbours by inner product, in a stored hash-prefix forest.
 
-Vectors are dealt into shards by id, so copies of one vector spread evenly, and queries into blocks.
-A task indexes one shard and searches it for one block; Spark then keeps each query's best answers.
+A query first *descends* each tree to the longest prefix that it shares with enough vectors. Then all its
+trees *ascend* together, in a few rounds, until a vector as near as its last result would most likely have
+been met (Aumüller et al., 2019). So hard queries look further than easy ones, and no setting depends on
+the data. In each round a query is sent only to the ranges under its prefix, and each of those is read
+once, however many queries come to it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from shelfmark.llm.hash_forest import HashForest
+from shelfmark.functions.columns import listed, named, union_all
+from shelfmark.llm.arrays import run_bounds, spread
+from shelfmark.llm.hash_forest import (
+    HASH_BITS,
+    RANGE_BYTES,
+    TREES,
+    HashForest,
+    Outline,
+    as_matrix,
+    build_forest,
+    hash_strings,
+    usable,
+)
+from shelfmark.llm.tasks import release_memory, runs_of, share
 from shelfmark.operators.ranking import top_k_per_group
-from shelfmark.operators.skew import shuffle_partitions
+from shelfmark.sources.scratch import materialize, save, temporary_folder, tidy
 
-# The numbers (components and hash strings) that a shard or a block holds: 32 MiB of them.
-SHARD_VALUES = 1 << 22
+# A descent ends at this many vectors per wanted result, so that its best tell how far to ascend.
+DESCENT_FACTOR = 8
+# The first ascent drops at most this many bits, and each later one twice as many as the last.
+FIRST_ASCENT = 6
+SCORED_TOGETHER = 1 << 18
 
-_ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = "query_no bigint, row_no bigint, vec_id bigint, score double, depth int"
+_NEAREST_FIRST = "score DESC, vec_id"
 
 
+@tidy
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
     k: int,
     recall: float = 0.95,
-    trees: int = 64,
+    trees: int = TREES,
     skip_own_id: bool = True,
-    shard_values: int = SHARD_VALUES,
+    range_bytes: int = RANGE_BYTES,
     seed: int = 0,
+) -> DataFrame:
+    """``search_forest`` in a forest of the ``vectors`` that is built for this search alone."""
+    forest = build_forest(vectors, temporary_folder(vectors.sparkSession, "forest"), trees, seed, range_bytes)
+    return search_forest(forest, queries, k, recall, skip_own_id)
+
+
+@tidy
+def search_forest(
+    forest: HashForest, queries: DataFrame, k: int, recall: float = 0.95, skip_own_id: bool = True
 ) -> DataFrame:
     """Each query's ``k`` nearest vectors found, as ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both inputs have ``vec_id`` and ``embedding``. The score is the exact inner product in double
+    Queries and vectors have ``vec_id`` and ``embedding``. The score is the exact inner product in double
     precision, and ties go to the smaller id. Each true neighbour is found with a chance of at least
     ``recall``; 1 makes the search exact. A query with fewer than ``k`` candidates gets them all.
 
     Rows without an id take no part, nor do vectors that are null, zero, or hold a null or non-finite
     component. Only vectors of equal length are compared. A repeated vector row is a candidate each
-    time, and queries that share an id share one list. Other columns are not read, and an empty
-    input gives no rows.
+    time, queries that share an id share one list, and equal queries are searched once. Other columns
+    are not read, and an empty input gives no rows.
     """
-    if k < 1 or trees < 1 or not 0 < recall <= 1:
-        raise ValueError("k and trees must be positive, and recall a probability")
-    vectors, queries = _usable(vectors), _usable(queries).distinct()
-    shards, blocks = (
-        max(1, math.ceil((rows.selectExpr(f"sum(size(embedding) + {trees})").first()[0] or 0) / shard_values))
-        for rows in (vectors, queries)
-    )
-    indexed = vectors.selectExpr("*", f"{_one_of(shards)} AS shard", f"{_each_of(blocks)} AS block", "false AS asks")
-    asking = queries.selectExpr("*", f"{_each_of(shards)} AS shard", f"{_one_of(blocks)} AS block", "true AS asks")
-    tile = ["shard", "block", "dimensions"]
-    # Adaptive execution would merge the tiles, as it sees their few bytes and not their work.
-    tasks = max(shuffle_partitions(vectors.sparkSession), shards * blocks)
-    tiles = indexed.unionByName(asking).selectExpr("*", "size(embedding) AS dimensions").repartition(tasks, *tile)
-
-    search = partial(_search_tile, k=k, recall=recall, trees=trees, skip_own_id=skip_own_id, seed=seed)
-    found = tiles.groupBy(*tile).applyInArrow(lambda rows: search(rows), "query_id long, vec_id long, score double")
-    ranked = top_k_per_group(found, ["query_id"], "score DESC, vec_id", k, "rank")
+    if k < 1 or not 0 < recall <= 1:
+        raise ValueError("k must be positive, and recall a probability")
+    outline, spark = forest.outline, queries.sparkSession
+    wanted, shared = k + skip_own_id * outline.most_repeats, share(spark, outline)
+    asked = materialize(usable(queries).distinct())
+    distinct = asked.select("vector", "norm").distinct().selectExpr("*", "monotonically_increasing_id() AS query_no")
+    distinct = materialize(distinct.withColumn("strings", hash_strings(distinct.vector, outline.trees, outline.seed)))
+
+    going, best, step = distinct.selectExpr("*", "int(NULL) AS depth", "double(NULL) AS least"), [], FIRST_ASCENT
+    while True:
+        found = materialize(_visit(forest, going, shared, wanted))
+        candidates = union_all(rows.select("query_no", "row_no", "vec_id", "score") for rows in (found, *best))
+        best = [materialize(top_k_per_group(candidates.distinct(), ["query_no"], _NEAREST_FIRST, wanted, "place"))]
+        going = (
+            going.drop("least")
+            .join(best[0].where(f"place = {wanted}").selectExpr("query_no", "score AS least"), "query_no", "left")
+            .join(found.groupBy("query_no").agg(*named(reached="min(depth)")), "query_no", "left")
+            .selectExpr("*", f"{_deep_enough(outline, recall)} AS enough")
+            .where("depth IS NULL OR depth > enough")
+            .selectExpr(*distinct.columns, f"greatest(enough, coalesce(depth, reached) - {step}) AS depth", "least")
+        )
+        ascending = save(going, count="count(*)")
+        if not ascending.totals["count"]:
+            break
+        going, step = ascending.rows, 2 * step
+
+    # Both sides of each join come straight from a shuffle, so adaptive execution splits a much-asked vector.
+    askers = materialize(asked.join(distinct, "vector").selectExpr("vec_id AS query_id", "query_no"))
+    answers = askers.join(best[0], "query_no").where("vec_id <> query_id" if skip_own_id else "true")
+    ranked = top_k_per_group(answers, ["query_id"], _NEAREST_FIRST, k, "rank")
     return ranked.selectExpr("query_id", "int(rank) AS rank", "vec_id", "score")
 
 
-def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
-    # NaN sorts above infinity.
-    largest = "greatest(array_max(embedding), -array_min(embedding))"
-    complete = "NOT exists(embedding, value -> value IS NULL)"
-    return typed.where(f"vec_id IS NOT NULL AND {complete} AND {largest} > 0 AND {largest} < double('inf')")
-
-
-def _one_of(parts: int) -> str:
-    return f"int(pmod(xxhash64(vec_id), {parts}))"
+def _deep_enough(outline: Outline, recall: float) -> str:
+    """SQL for the most bits that a vector with the ``least`` wanted score shares with the query in some tree.
 
-
-def _each_of(parts: int) -> str:
-    return f"explode(sequence(0, {parts - 1}))"
-
-
-def _search_tile(rows: pa.Table, k: int, recall: float, trees: int, skip_own_id: bool, seed: int) -> pa.Table:
-    asks, ids = rows["asks"].to_numpy(), rows["vec_id"].to_numpy()
-    if asks.all() or not asks.any():
-        return _ANSWERS.empty_table()
-    vectors = rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-    forest = HashForest(ids[~asks], vectors[~asks], trees, seed)
-    answers = [
-        forest.search(query, strings, k, recall, query_id if skip_own_id else None)
-        for query_id, query, strings in zip(ids[asks], vectors[asks], forest.hash_strings(vectors[asks]).T)
-    ]
-    query_ids = np.repeat(ids[asks], [len(found) for found, _ in answers])
-    return pa.table([query_ids, *map(np.concatenate, zip(*answers))], schema=_ANSWERS)
+    That holds with a chance of at least ``recall``. It is 0 while the query has too few results.
+    """
+    cosine = f"try_divide(least / norm, double(if(least > 0, '{outline.longest}', '{outline.shortest}')))"
+    same_side = f"1 - acos(greatest(least({cosine}, 1 - 1e-12), -1)) / pi()"
+    bits = f"{math.log(1 - (1 - recall) ** (1 / max(outline.trees, 1)))}D / ln({same_side})"
+    return f"if(least IS NULL, 0, int(least(coalesce({bits}, 0), {HASH_BITS})))"
+
+
+def _visit(forest: HashForest, queries: DataFrame, shared: Broadcast, wanted: int) -> DataFrame:
+    """Each query's best vectors in every range under its prefixes of ``depth`` bits. With no depth, it descends."""
+    columns = "query_no bigint, vector binary, depth int, least double, string bigint, range_no int"
+    requests = queries.mapInArrow(partial(_route, shared), columns)
+    visited = [number for (number,) in requests.select("range_no").distinct().collect()]
+    entries = forest.entries.where(f"range_no IN ({listed(map(str, [-1, *visited]))})").drop("norm")
+    both = union_all([entries.selectExpr("*", "0 AS asks"), requests.selectExpr("*", "1 AS asks")])
+    by_range = both.repartitionById(max(visited, default=0) + 1, "range_no")
+    in_order = by_range.sortWithinPartitions("range_no", "asks", "depth", "string")
+    return in_order.mapInArrow(partial(_search_ranges, wanted), _FOUND)
+
+
+def _route(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A request for every query, tree and range. At the root all trees are alike, so only the first is asked."""
+    outline: Outline = shared.value
+    for batch in filter(len, batches):
+        strings = batch["strings"].flatten().to_numpy().reshape(len(batch), outline.trees)
+        descends = batch["depth"].is_null().to_numpy(zero_copy_only=False)[:, None]
+        spans = 1 << HASH_BITS - batch["depth"].fill_null(0).to_numpy().astype(np.int64)[:, None]
+        first, count = outline.ranges_between(strings & -spans, (strings & -spans) + spans)
+        nearest = np.clip(np.searchsorted(outline.lasts, strings), first, first + count - 1)
+        first, count = np.where(descends, nearest, first), np.where(descends, np.minimum(count, 1), count)
+        count[:, 1:] *= descends | (spans < 1 << HASH_BITS)
+        for rows in np.split(np.arange(len(batch)), run_bounds(np.cumsum(count.sum(axis=1)) >> 13)[1:-1]):
+            asked, step = spread(count[rows].ravel())
+            query, tree = np.divmod(asked + rows[0] * outline.trees, max(outline.trees, 1))
+            requests = batch.select(["query_no", "vector", "depth", "least"]).take(query)
+            range_numbers = pa.array(outline.range_numbers[first[query, tree] + step])
+            yield requests.append_column("string", pa.array(strings[query, tree])).append_column("range_no", range_numbers)
+
+
+def _search_ranges(wanted: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold one range's entries at a time, and stream its requests past them."""
+    for (_, asks), pieces in groupby(runs_of(batches, ["range_no", "asks"]), key=lambda piece: piece[0]):
+        if not asks:
+            entries = _Range(pa.concat_batches([rows for _, rows in pieces]))
+        else:
+            for _, requests in pieces:
+                yield from entries.search(requests, wanted)
+    release_memory()
+
+
+class _Range:
+    """A sorted run of the forest's entries."""
+
+    def __init__(self, entries: pa.RecordBatch) -> None:
+        self._strings, self._row_nos, self._ids = (entries[name].to_numpy() for name in ("string", "row_no", "vec_id"))
+        self._vectors = entries["vector"]
+
+    def search(self, requests: pa.RecordBatch, wanted: int) -> Iterator[pa.RecordBatch]:
+        """The best of the node that each request asks for. Requests for one node are scored as a matrix product."""
+        strings, least = requests["string"].to_numpy(), requests["least"].fill_null(-math.inf).to_numpy()
+        descends = requests["depth"].null_count
+        depths = self._descend(strings, DESCENT_FACTOR * wanted) if descends else requests["depth"].to_numpy()
+        lows, highs = self._nodes(strings, depths)
+        found = []
+        for first, end in pairwise(run_bounds(lows << 32 | highs)):
+            if (low := lows[first]) < (high := highs[first]):
+                vectors, together = as_matrix(self._vectors[low:high]), SCORED_TOGETHER // (high - low) + 1
+                for start in range(first, end, together):
+                    some = slice(start, min(start + together, end))
+                    queries = as_matrix(requests["vector"][some])
+                    query, row, score = _best(queries, least[some], vectors, self._ids[low:high], wanted)
+                    found.append((start + query, low + row, score))
+        if found:
+            query, row, score = map(np.concatenate, zip(*found))
+            columns = {"query_no": requests["query_no"].take(query), "row_no": self._row_nos[row]}
+            yield pa.record_batch({**columns, "vec_id": self._ids[row], "score": score, "depth": depths[query]})
+
+    def _descend(self, strings: np.ndarray, size: int) -> np.ndarray:
+        """The length of each string's longest prefix that ``size`` entries share, or 0."""
+        lows, highs = self._nodes(strings[:, None], np.arange(1, HASH_BITS + 1))
+        return (highs - lows >= size).sum(axis=1, dtype=np.int32)
+
+    def _nodes(self, strings: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spans = 1 << HASH_BITS - depths.astype(np.int64)
+        return np.searchsorted(self._strings, strings & -spans), np.searchsorted(self._strings, (strings & -spans) + spans)
+
+
+def _best(queries: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
+    """The query, vector and score of each query's ``k`` best that are not clearly below its ``least``."""
+    rough = queries @ vectors.T
+    if len(vectors) > k:
+        least = np.maximum(least, np.partition(rough, -k, axis=1)[:, -k])
+    # A matrix product adds in no fixed order, so those near the top are scored again from left to right.
+    slack = 4 * queries.shape[1] * np.finfo(float).eps * np.abs(queries).sum(axis=1) * np.abs(vectors).max()
+    query, row = np.nonzero(rough >= (least - slack)[:, None])
+    score = np.zeros(len(query))
+    for of_queries, of_vectors in zip(queries.T, vectors.T):
+        score += of_queries[query] * of_vectors[row]
+    order = np.lexsort((ids[row], -score, query))
+    order = order[spread(np.diff(run_bounds(query)))[1] < k]
+    return [query[order], row[order], score[order]]

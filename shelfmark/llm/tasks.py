@@ -102,6 +102,15 @@ def per_text(
     return F.arrow_udf(apply, spark_type)(text_bytes(text))
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], key: Sequence[str]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """The batches cut wherever the non-null numbers in the ``key`` columns change, each piece with its key."""
+    for batch in filter(len, batches):
+        keys = [batch[name].to_numpy() for name in key]
+        starts = np.flatnonzero(np.any([opens_run(values) for values in keys], axis=0))
+        for start, end in pairwise([*starts.tolist(), len(batch)]):
+            yield [values[start] for values in keys], batch.slice(start, end - start)
+
+
 def per_group(
     rows: DataFrame, key: Sequence[str], compute: Callable[[pa.RecordBatch], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -112,15 +121,8 @@ def per_group(
     """
     result_schema = arrow_schema(schema)
 
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in filter(len, batches):
-            keys = [batch[name].to_numpy() for name in key]
-            starts = np.flatnonzero(np.any([opens_run(values) for values in keys], axis=0))
-            for start, end in pairwise([*starts.tolist(), len(batch)]):
-                yield [values[start] for values in keys], batch.slice(start, end - start)
-
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = groupby(pieces(batches), key=lambda piece: piece[0])
+        groups = groupby(runs_of(batches, key), key=lambda piece: piece[0])
         results = (row for _, of_group in groups for row in compute(pa.concat_batches([part for _, part in of_group])))
         for some in batched(results, OUTPUT_ROWS):
             yield pa.record_batch(list(zip(*some)), schema=result_schema)

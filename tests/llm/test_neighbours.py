@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 
 from shelfmark.llm import queries
-from shelfmark.llm.hash_forest import HashForest
-from shelfmark.llm.neighbours import nearest_neighbours
+from shelfmark.llm.hash_forest import build_forest, open_forest
+from shelfmark.llm.neighbours import nearest_neighbours, search_forest
 from tests.llm.support import sample_rows, with_clashes
-from tests.support import sample_data
+from tests.support import sample_data, shuffled_by
 
 
 def vectors_of(spark, rows):
@@ -42,29 +42,32 @@ def test_recall_on_the_sample(spark):
 
 
 @pytest.mark.parametrize(("wanted", "least"), [(0.95, 0.95), (1.0, 1.0)])
-def test_recall_with_unequal_norms_over_many_shards_and_blocks(spark, wanted, least):
+def test_recall_with_unequal_norms_over_many_ranges(spark, wanted, least):
     random = np.random.default_rng(1)
     vectors = random.standard_normal((1200, 12)) * random.lognormal(size=(1200, 1))
     rows = vectors_of(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(rows, rows.where("vec_id % 3 = 0"), 5, wanted, shard_values=25_000)
+    found = nearest_neighbours(rows, rows.where("vec_id % 3 = 0"), 5, wanted, range_bytes=100_000)
     assert recall_of(found.collect(), vectors, 5) >= least
 
 
-def test_an_easy_query_meets_few_vectors():
-    class Counted(np.ndarray):
-        scored = 0
-
-        def take(self, rows, axis):
-            Counted.scored += len(rows)
-            return np.asarray(self).take(rows, axis)
-
+def test_a_stored_forest_is_read_only_where_queries_go_and_not_once_per_query(spark, tmp_path):
     random = np.random.default_rng(2)
     vectors = np.repeat(random.standard_normal((500, 32)), 20, axis=0) + 0.1 * random.standard_normal((10_000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest = HashForest(np.arange(10_000), vectors.view(Counted), trees=16, seed=0)
-    found, _ = forest.search(vectors[0], forest.hash_strings(vectors[:1])[:, 0], 10, 0.95, skip_id=0)
-    assert set(found) <= set(range(1, 20))
-    assert 10 <= Counted.scored < 100
+    rows = vectors_of(spark, enumerate(vectors.tolist()))
+    build_forest(rows, str(tmp_path / "forest"), trees=4, range_bytes=200_000)
+    forest = open_forest(spark, str(tmp_path / "forest"))
+    entries = forest.entries.count()
+    assert entries == 4 * len(vectors)
+
+    def search(condition):
+        run = shuffled_by(spark, lambda: search_forest(forest, rows.where(condition), 3).collect())
+        assert recall_of(run.result, vectors, 3) >= 0.95
+        return run.rows
+
+    assert search("vec_id = 0") < entries / 4
+    # A descent and one ascent read each entry once. The rest is a few rows per query and tree.
+    assert search("vec_id % 10 = 0") < 2 * entries + 1000 * 100
 
 
 def test_odd_rows_and_ties(spark):
@@ -78,7 +81,7 @@ def test_odd_rows_and_ties(spark):
 def test_many_copies_tie_by_id(spark):
     vector = np.random.default_rng(3).standard_normal(37).tolist()
     vectors = vectors_of(spark, [(vec_id, vector) for vec_id in range(999, -1, -1)])
-    found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 4, shard_values=30_000)
+    found = nearest_neighbours(vectors, vectors.where("vec_id = 2"), 4, range_bytes=150_000)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 1, 3, 4]
 
 
