@@ -1,4 +1,4 @@
-"""Cut a web page into blocks of text, each with what its markup says about it."""
+"""Cut a web page into blocks of text, and note the tags and names of the elements around them."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import chain
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that start and end a block of text.
@@ -32,23 +33,14 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Elements, ARIA roles, and words in a class or id that mark the furniture around an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
-)
-FURNITURE_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs byline comment comments consent cookie
-    cookies copyright discussion disqus foot footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pager pagination popup promo recommended related replies reply share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
-)
-# Words in a class, an id or a role that mark the content.
-CONTENT_NAMES = frozenset("article content entry main post story".split())
+# In these, classes only colour the syntax.
+CODE_TAGS = ("code", "pre")
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# Classes such as "has-sidebar" or "tag-social" describe an element's surroundings or topic, not its role.
-_MODIFIER_CLASS = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with)[_-]\S*")
+# Classes such as "has-sidebar", "tag-social" or "comments-open" describe surroundings, a topic or a state.
+_MODIFIER_CLASS = re.compile(
+    r"(?<![^\s_-])(?:category|has|no|tag|with)[_-]\S*|(?<!\S)\S+[_-](?:closed|disabled|enabled|open)(?!\S)"
+)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -61,8 +53,10 @@ class Element:
     parent: Element | None
     first: int
     end: int = 0
-    furniture: bool = False
-    content: bool = False
+    role: str | None = None
+    # Each class and the id, as lower-case words.
+    names: tuple[tuple[str, ...], ...] = ()
+    id: tuple[str, ...] = ()
     # Whether text directly in here is left out, or is part of a link.
     unread: bool = False
     linked: bool = False
@@ -70,11 +64,15 @@ class Element:
 
 @dataclass
 class Block:
-    """A run of text with single spaces, and the innermost block-level element around it."""
+    """A run of text with single spaces, and the innermost block-level element around it.
+
+    ``wrapped_in`` has the words that name the inline element around each piece of the text.
+    """
 
     text: str
     link_density: float
     element: Element
+    wrapped_in: frozenset[str]
 
 
 def read_page(html: str) -> tuple[list[Block], list[Element]]:
@@ -85,6 +83,11 @@ def read_page(html: str) -> tuple[list[Block], list[Element]]:
     return reader.blocks, reader.elements
 
 
+def name_words(name: str) -> tuple[str, ...]:
+    """The lower-case words of a name in any style, such as ``side-bar`` or ``sideBar``."""
+    return tuple(word.lower() for word in _NAME_WORDS.findall(name))
+
+
 class _PageReader(HTMLParser):
     """Follows the nesting as leniently as a browser: stray end tags are ignored, and missing ones implied."""
 
@@ -96,6 +99,7 @@ class _PageReader(HTMLParser):
         self._open, self._open_blocks = [page], [page]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._wrapped_in: frozenset[str] | None = None
         self._linked_length = 0
         self._after_break = False
 
@@ -112,19 +116,19 @@ class _PageReader(HTMLParser):
 
         attributes = {name: value or "" for name, value in attrs}
         around = self._open[-1]
-        role, names = attributes.get("role"), _name_words(attributes) if attributes else []
-        furniture = tag in FURNITURE_TAGS or role in FURNITURE_ROLES or not FURNITURE_NAMES.isdisjoint(names)
-        # Marked inline elements, such as an advert inside a sentence, just drop out of their block.
-        unread = tag in UNREAD_TAGS or furniture and not is_block or bool(attributes) and _hides(attributes)
+        unread = tag in UNREAD_TAGS or bool(attributes) and _hides(attributes)
         element = Element(
             tag,
             self._open_blocks[-1],
             len(self.blocks),
-            furniture=furniture and tag != "body",
-            content=tag == "main" or not CONTENT_NAMES.isdisjoint([role, *names]),
+            role=attributes.get("role"),
             unread=around.unread or unread and tag not in ("html", "body"),
             linked=around.linked or tag == "a" and "href" in attributes,
         )
+        if ("class" in attributes or "id" in attributes) and not any(map(self._open_tags.get, CODE_TAGS)):
+            names = _MODIFIER_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
+            element.names = tuple(filter(None, map(name_words, names.split())))
+            element.id = name_words(attributes.get("id", ""))
         self._open.append(element)
         self._open_tags[tag] += 1
         if is_block:
@@ -142,6 +146,9 @@ class _PageReader(HTMLParser):
         if not around.unread:
             self._pieces.append(data)
             self._after_break = self._after_break and data.isspace()
+            if self._wrapped_in != frozenset() and not data.isspace():
+                words = frozenset(chain.from_iterable(() if around is self._open_blocks[-1] else around.names))
+                self._wrapped_in = words if self._wrapped_in is None else words & self._wrapped_in
             if around.linked:
                 self._linked_length += len(" ".join(data.split()))
 
@@ -176,13 +183,8 @@ class _PageReader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._linked_length / len(text), self._open_blocks[-1]))
-            self._pieces, self._linked_length, self._after_break = [], 0, False
-
-
-def _name_words(attributes: dict[str, str]) -> list[str]:
-    names = _MODIFIER_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    return [word.lower() for word in _NAME_WORDS.findall(names)]
+                self.blocks.append(Block(text, self._linked_length / len(text), self._open_blocks[-1], self._wrapped_in))
+            self._pieces, self._wrapped_in, self._linked_length, self._after_break = [], None, 0, False
 
 
 def _hides(attributes: dict[str, str]) -> bool:

@@ -1,10 +1,8 @@
 """Extract the main text of web pages with two passes of rules over their blocks (after Pomikálek, 2011).
 
-The first pass classifies each block alone, by its link density, length and stop-word density. The
-second lets the blocks that this leaves in doubt inherit from their nearest decided neighbours.
-
-Markup is believed where it is explicit. Blocks in menus, footers, comments and the like are set
-aside first, and if the page shows where its article is, the edges of that count as good neighbours.
+The first pass classifies each block alone. Its link density, length and stop-word density give it points,
+and the markup around it adds or takes some (``page_layout``). The second pass lets the blocks that this
+leaves in doubt inherit from their nearest decided neighbours. No word is ever cut out of a block.
 """
 
 from __future__ import annotations
@@ -12,18 +10,19 @@ from __future__ import annotations
 import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 
 from shelfmark.llm.html_blocks import HEADINGS, Block, Element, read_page
+from shelfmark.llm.page_layout import Layout
 from shelfmark.llm.stop_words import STOP_WORDS
 from shelfmark.llm.tasks import per_text
 
 GOOD, PLAUSIBLE, DOUBTFUL, BAD = "good", "plausible", "doubtful", "bad"
 
-# A box with the main heading and this many paragraphs is an article, not just the head of one.
-ARTICLE_PARAGRAPHS = 3
+# The points that a block's own text earns. ``PROSE`` in all makes it good, and ``SENTENCE`` plausible.
+PROSE, SENTENCE, FRAGMENT, LINKS = 5, 3, 0, -9
+MOST_FOR_BAD = -2
 
 
 @dataclass(frozen=True)
@@ -31,6 +30,7 @@ class Rules:
     """The thresholds of the first pass. Lengths are in characters."""
 
     max_link_density: float = 0.5
+    sentence_link_density: float = 0.8
     good_link_density: float = 0.25
     short_length: int = 70
     long_length: int = 200
@@ -41,17 +41,19 @@ class Rules:
     def is_paragraph(self, block: Block) -> bool:
         return len(block.text) >= self.short_length and block.link_density <= self.good_link_density
 
-    def classify(self, block: Block) -> str:
-        """The block's label without regard to its neighbours."""
+    def points(self, block: Block) -> int:
+        """What the block's text alone says about it."""
         if block.link_density > self.max_link_density and block.element.tag != "h1":
-            return BAD
+            # A short sentence is mostly link as soon as it has one, but unlike a menu it goes on around it.
+            is_sentence = block.link_density < self.sentence_link_density and block.text.endswith((".", "!", "?"))
+            return FRAGMENT if is_sentence else LINKS
         if not self.is_paragraph(block):
-            return DOUBTFUL
+            return FRAGMENT
         words = block.text.lower().split()
         density = sum(word.strip(string.punctuation) in self.stop_words for word in words) / len(words)
         if density >= self.many_stop_words and len(block.text) >= self.long_length:
-            return GOOD
-        return PLAUSIBLE if density >= self.some_stop_words else DOUBTFUL
+            return PROSE
+        return SENTENCE if density >= self.some_stop_words else FRAGMENT
 
 
 def main_text(html: Column, rules: Rules = Rules()) -> Column:
@@ -78,19 +80,31 @@ def extract_main_text(pages: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def good_blocks(html: str, rules: Rules = Rules()) -> list[str]:
     """The texts of the blocks that belong to the page's article."""
-    blocks, has_article = _candidates(*read_page(html), rules)
-    labels = [rules.classify(block) for block in blocks]
-    if has_article or GOOD not in labels:
-        labels = [GOOD if label == PLAUSIBLE else label for label in labels]
-    if GOOD not in labels:
-        # In a language without known stop words, length and links must do.
-        labels = [GOOD if rules.is_paragraph(block) else label for label, block in zip(labels, blocks)]
-    edge = (GOOD if has_article else BAD, None)
-    labelled = list(zip(labels, blocks))
+    blocks, elements = read_page(html)
+    own, paragraphs = list(map(rules.points, blocks)), list(map(rules.is_paragraph, blocks))
+    layout = Layout(blocks, elements, paragraphs, [points == PROSE for points in own])
+    # An advert or a sidebar that the markup gives away says nothing about the blocks beside it.
+    labelled = [
+        (label, block)
+        for block, points, evidence in zip(blocks, own, layout.evidence)
+        if (label := _label(points + evidence)) != BAD or evidence > MOST_FOR_BAD
+    ]
+    # Without clear prose sentences must do, and in a language without known stop words, length and links.
+    for is_best in (lambda label, _: label == PLAUSIBLE, lambda _, block: rules.is_paragraph(block)):
+        if all(label != GOOD for label, _ in labelled):
+            labelled = [(GOOD if is_best(label, block) else label, block) for label, block in labelled]
+
+    edge = (GOOD if layout.shows_article else BAD, None)
     before, after = _nearest_decided(labelled, edge), reversed(list(_nearest_decided(reversed(labelled), edge)))
     return [block.text for (label, block), *around in zip(labelled, before, after) if _inherit(label, block, around)]
 
 
+def _label(points: int) -> str:
+    if points >= SENTENCE:
+        return GOOD if points >= PROSE else PLAUSIBLE
+    return BAD if points <= MOST_FOR_BAD else DOUBTFUL
+
+
 def _nearest_decided(labelled: Iterable[tuple[str, Block]], nearest: tuple) -> Iterator[tuple]:
     for label, block in labelled:
         yield nearest
@@ -113,67 +127,3 @@ def _inherit(label: str, block: Block, neighbours: list[tuple[str, Block | None]
 
 def _are_siblings(one: Element, other: Element) -> bool:
     return one is other or one.parent is other.parent and one.tag == other.tag != "div"
-
-
-def _candidates(blocks: list[Block], elements: list[Element], rules: Rules) -> tuple[list[Block], bool]:
-    """The blocks that the markup does not rule out, and whether it shows them to be the article."""
-    set_aside = _furniture(blocks, elements)
-    prose, titles, paragraphs = (
-        _Totals(0 if block.element in set_aside else measure(block) for block in blocks)
-        for measure in (_prose_length, lambda block: block.element.tag == "h1", rules.is_paragraph)
-    )
-    page, *inner = elements
-    boxes = [element for element in inner if prose[element] and element.tag not in ("body", "h1", "p")]
-    articles = [box for box in boxes if box.tag == "article"]
-    large = {box for box in boxes if 2 * prose[box] >= prose[page]}
-    around_title = [box for box in boxes if titles[box] and (box in large or paragraphs[box] >= ARTICLE_PARAGRAPHS)]
-    # From the clearest sign to the weakest. Boxes are in page order, so the innermost comes last.
-    scope = (
-        [article for article in articles if titles[article]]
-        or (articles if 4 * sum(prose[article] for article in articles) >= prose[page] else [])
-        or [box for box in around_title if titles[box] >= titles[page] or box in large][-1:]
-        or [box for box in boxes if box.content and box in large][:1]
-    )
-    inside = set(scope or [page])
-    for element in inner:
-        if element.parent in inside and element not in set_aside:
-            inside.add(element)
-    return [block for block in blocks if block.element in inside], bool(scope)
-
-
-def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The marked elements with all inside them, except wrappers of the whole content and an article's own title."""
-    prose = _Totals(map(_prose_length, blocks))
-    titles = _Totals(block.element.tag == "h1" for block in blocks)
-    around_content: set[Element | None] = set()
-    for element in reversed(elements):
-        if element.tag == "main" or element.tag == "article" and titles[element] or element in around_content:
-            around_content.update((element, element.parent))
-
-    set_aside: set[Element] = set()
-    in_article: set[Element] = set()
-    for element in elements[1:]:
-        inside = element.parent in in_article
-        if inside or element.tag == "article":
-            in_article.add(element)
-        holds_most = element.tag in ("div", "form", "section") and 2 * prose[element] > prose[elements[0]]
-        exempt = element in around_content or titles[element] and (inside or holds_most)
-        # An article inside an article is a comment on it.
-        marked = element.furniture or inside and element.tag == "article"
-        if element.parent in set_aside or marked and not exempt:
-            set_aside.add(element)
-    return set_aside
-
-
-def _prose_length(block: Block) -> int:
-    return round(len(block.text) * (1 - block.link_density))
-
-
-class _Totals:
-    """The sum of a value per block over any element."""
-
-    def __init__(self, values: Iterable[int]) -> None:
-        self._before = list(accumulate(values, initial=0))
-
-    def __getitem__(self, element: Element) -> int:
-        return self._before[element.end] - self._before[element.first]

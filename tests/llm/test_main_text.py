@@ -35,10 +35,59 @@ LAYOUTS = {
 }
 
 
+@pytest.mark.parametrize("title", ["h1", "h2"])
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_layouts(layout):
+def test_layouts(layout, title):
     head = "<!DOCTYPE html><html><head><title>T</title><style>p {}</style><script>a = '</p><p>x'</script></head>"
-    assert good_blocks(f"{head}<body class='nav-open'>{LAYOUTS[layout]}<!-- <p>old --></body></html>") == ARTICLE
+    body = LAYOUTS[layout].replace(f"<h1>{ARTICLE[0]}</h1>", f"<{title}>{ARTICLE[0]}</{title}>")
+    assert good_blocks(f"{head}<body class='nav-open'>{body}<!-- <p>old --></body></html>") == ARTICLE
+
+
+POST = f"<h2>Late ferry</h2><p>{PROSE}</p><p>{PROSE} Again.</p>"
+MISLEADING_PAGES = [
+    f"<article class='post comments-open'>{POST}</article>",
+    f"<div class='content-sidebar-wrap'>{POST}<div class='sidebar'>{CHATTER}</div></div>",
+    f"<form>{LINKS}{POST}</form>",
+    f"<div class='sidebar-left'>{POST}</div><div id='comments'><h2>Comments</h2>{CHATTER * 20}</div>",
+    f"<article class='comment'>{POST}</article>",
+    f"<article><header><h2>Late ferry</h2><p>{PROSE}</p></header><p>{PROSE} Again.</p></article>",
+    f"<article>{POST}</article><article><p>{PROSE} Really.</p></article>",
+    f"<div>{POST}</div><article><h4>Ann says</h4><p>{PROSE} Really.</p></article>",
+    f"<main><article class='page'><article>{POST}</article></article></main>",
+    f"<article>{POST}<p><span class='ad'>Buy now</span></p><div class='related'>More ferries</div></article>",
+]
+
+
+@pytest.mark.parametrize("page", MISLEADING_PAGES, ids=range(len(MISLEADING_PAGES)))
+def test_text_outweighs_misleading_markup(page):
+    assert good_blocks(f"<nav>{LINKS}</nav>{page}<footer>© Site</footer>") == ["Late ferry", PROSE, f"{PROSE} Again."]
+
+
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_sections_may_be_named_after_any_topic(box):
+    topics = {"discussion": "What it means", "related-work": "Earlier studies", "cookies": "Cookies"}
+    sections = "".join(f"<section id='{name}'><h2>{title}</h2><p>{PROSE}</section>" for name, title in topics.items())
+    expected = [text for title in [*topics.values(), "Risks"] for text in (title, PROSE)]
+    assert good_blocks(f"<{box}>{POST}{sections}<h2 id='side-effects'>Risks</h2><p>{PROSE}</{box}>")[3:] == expected
+
+
+def test_no_word_is_cut_out_of_a_block():
+    sentence = "<p>The <a id='share-price' href='/x'>share price</a> fell.</p>"
+    code = "<pre><code><span class='hljs-comment'># add</span>\nx + 1</code></pre><pre><i class='comment'># end</i></pre>"
+    found = good_blocks(f"<article>{POST}{sentence}{code}<p>{PROSE}</p></article>")
+    assert found[3:-1] == ["The share price fell.", "# add x + 1", "# end"]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.text("gpsl", max_size=12).filter(lambda kinds: "g" in kinds))
+def test_without_telling_markup_two_plain_passes_decide(kinds):
+    texts = {"g": PROSE, "p": PROSE[:90].strip(), "s": "Short", "l": "<a href='/'>Somewhere else</a>"}
+    expected = []
+    for place, kind in enumerate(kinds):
+        around = [re.sub("[ps]", "", side)[:1] == "g" for side in (kinds[:place][::-1], kinds[place + 1 :])]
+        if {"g": True, "p": any(around), "s": all(around), "l": False}[kind]:
+            expected.append(f"{texts[kind]} {place}")
+    assert good_blocks("".join(f"<div>{texts[kind]} {place}</div>" for place, kind in enumerate(kinds))) == expected
 
 
 def test_short_blocks_follow_their_neighbours():
