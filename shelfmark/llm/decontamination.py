@@ -1,7 +1,8 @@
 """Find benchmark passages in training documents with suffix arrays, and remove those documents.
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and
-binary-searches every suffix of the benchmark in it. Words are compared as they are, not by hash.
+binary-searches every suffix of the benchmark in it, as far as a window. Matches that go on get their
+whole length from an LCP array, so a long one costs no more per word. Words are never compared by hash.
 The benchmark is broadcast in blocks of bounded size, with one pass over the corpus per block. A
 single block needs no shuffle. Several write down only their hits, which are joined back at the end.
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import named
 from shelfmark.llm.arrays import run_bounds, spread
-from shelfmark.llm.suffix_array import NO_TOKEN, SuffixArray
+from shelfmark.llm.suffix_array import NO_TOKEN, SuffixArray, longest_matches
 from shelfmark.llm.tasks import per_text, share, text_bytes, with_whole_row
 from shelfmark.llm.words import PLAIN_WORDS, Words
 from shelfmark.operators.ranking import BEFORE_HERE
@@ -132,6 +133,7 @@ class _Items:
         words = Words(items["text"].to_pylist(), PLAIN_WORDS)
         self._codes, self._vocabulary = words.encoded()
         self._ends = words.bounds[1:]
+        self.full_window = window
         self.ids = items["item_id"].to_pylist()
         self.item, self.place = (values.astype(np.int32) for values in spread(words.counts() + 1))
         # The length of the window that starts at each position. Near an item's end it cannot be reached.
@@ -152,7 +154,8 @@ def _search_shard(shared: Broadcast, texts: list[bytes]) -> list[tuple]:
 
     longest, origin = np.zeros(len(text_at), np.int64), np.zeros(len(text_at), np.int64)
     items_of_text: list[set[int]] = [set() for _ in texts]
-    for length, starts, low, high in index.search(items.in_terms_of(vocabulary)):
+    pattern = items.in_terms_of(vocabulary)
+    for length, starts, low, high in index.search(pattern, items.full_window):
         # Equal passages have the same range, and all others are disjoint: no position is listed twice.
         long_enough = np.flatnonzero(items.window[starts] <= length)
         distinct = long_enough[np.unique(low[long_enough], return_index=True)[1]]
@@ -166,6 +169,9 @@ def _search_shard(shared: Broadcast, texts: list[bytes]) -> list[tuple]:
             owners = set(items.item[starts[windows[first:last]]].tolist())
             for text in np.unique(text_at[index.order[low[windows[first]] : high[windows[first]]]]):
                 items_of_text[text] |= owners
+        if length == items.full_window:
+            positions = np.sort(positions)
+            longest[positions], origin[positions] = _extended(index.tokens, positions, pattern, starts, length)
 
     positions = np.flatnonzero(longest)
     reach = np.maximum.accumulate(positions + longest[positions])
@@ -176,3 +182,20 @@ def _search_shard(shared: Broadcast, texts: list[bytes]) -> list[tuple]:
         matches[text_at[position]].append(match)
     item_ids = [sorted({items.ids[item] for item in found} - {None}) for found in items_of_text]
     return list(zip(words.counts().tolist(), item_ids, matches))
+
+
+def _extended(
+    tokens: np.ndarray, positions: np.ndarray, pattern: np.ndarray, starts: np.ndarray, window: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The longest match at each of the ``positions`` where a window of the pattern's ``starts`` occurs, and its origin.
+
+    A longer match consists of such windows, so only the words that they cover are looked at.
+    """
+    both, marked = np.append(tokens, pattern), np.append(positions, len(tokens) + starts)
+    edges = np.bincount(marked, minlength=len(both)) - np.bincount(marked + window, minlength=len(both))
+    covered = np.cumsum(edges) > 0
+    kept = np.flatnonzero(covered | np.roll(covered, 1))
+    # Each covered stretch ends in a token of its own.
+    stretches = np.where(covered[kept], both[kept], tokens.max() + 1 + np.cumsum(~covered[kept]))
+    lengths, origins = longest_matches(stretches, *np.split(np.searchsorted(kept, marked), [len(positions)]))
+    return lengths, kept[origins] - len(tokens)

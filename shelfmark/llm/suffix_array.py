@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 
-from shelfmark.llm.arrays import opens_run
+from shelfmark.llm.arrays import RangeMinima, agreement, opens_run
 
 NO_TOKEN = -1
 
@@ -23,15 +22,15 @@ class SuffixArray:
         self.tokens = tokens.astype(np.int64)
         self.order = _sort_suffixes(self.tokens)
 
-    def search(self, pattern: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Follow every suffix of ``pattern``, which ends in ``NO_TOKEN``, for as long as it occurs.
+    def search(self, pattern: np.ndarray, max_length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Follow every suffix of ``pattern``, which ends in ``NO_TOKEN``, for as long as it occurs, up to ``max_length``.
 
         For each ``length`` from 1 this yields the ``starts`` in the pattern whose next ``length``
         tokens occur, and the range from ``low`` to ``high`` of ``order`` that lists where.
         """
         starts = np.flatnonzero(pattern != NO_TOKEN)
         low, high = np.zeros_like(starts), np.full_like(starts, len(self.order))
-        for depth in count():
+        for depth in range(max_length):
             wanted = pattern[starts + depth]
             low = self._first_at_least(wanted, depth, low, high)
             high = self._first_at_least(wanted + 1, depth, low, high)
@@ -41,6 +40,19 @@ class SuffixArray:
             starts, low, high = starts[found], low[found], high[found]
             yield depth + 1, starts, low, high
 
+    def common_prefixes(self) -> np.ndarray:
+        """The LCP array: how many tokens each suffix in ``order`` shares with the one before it.
+
+        Most suffixes share one less than the suffix a token earlier. Only the others are compared, which
+        takes time n log n in all (Kärkkäinen, Manzini and Puglisi, 2009).
+        """
+        tokens, positions, before = self.tokens, np.arange(len(self.tokens)), np.empty_like(self.order)
+        before[self.order] = np.roll(self.order, 1)
+        fresh = np.flatnonzero((tokens[positions - 1] != tokens[before - 1]) & (tokens == tokens[before]))
+        reach = positions.copy()
+        reach[fresh] += agreement(tokens, fresh, before[fresh])
+        return (np.maximum.accumulate(reach) - positions)[self.order]
+
     def _first_at_least(self, wanted: np.ndarray, depth: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Binary searches, side by side, in ranges whose suffixes agree on their first ``depth`` tokens."""
         low, high = low.copy(), high.copy()
@@ -54,6 +66,28 @@ class SuffixArray:
         return low
 
 
+def longest_matches(tokens: np.ndarray, starts: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the ``starts``, the most tokens it shares with any of the ``sources``, and the first that has them.
+
+    Both are positions in ``tokens``. The best source is next to a start in the suffix array, and the
+    others that tie lie around it as far as the LCP array stays that high.
+    """
+    index = SuffixArray(tokens)
+    ranks, common = np.argsort(index.order), RangeMinima(np.append(index.common_prefixes(), 0))
+    own, of_sources = ranks[starts], np.concatenate([[-1], np.sort(ranks[sources]), [len(tokens)]])
+    above = np.searchsorted(of_sources, own)
+    lengths = np.maximum(common.between(of_sources[above - 1] + 1, own), common.between(own + 1, of_sources[above]))
+
+    low, high = own, own
+    for step in 1 << np.arange(len(tokens).bit_length())[::-1]:
+        lower, higher = np.maximum(low - step, -1), np.minimum(high + step, len(tokens))
+        low = np.where(common.between(lower + 1, low) >= lengths, lower, low)
+        high = np.where(common.between(high + 1, higher) >= lengths, higher, high)
+    places = np.full(len(tokens), len(tokens))
+    places[ranks[sources]] = sources
+    return lengths, RangeMinima(places).between(low, high)
+
+
 def _sort_suffixes(tokens: np.ndarray) -> np.ndarray:
     """Prefix doubling that sorts again only the suffixes that are still tied (Larsson and Sadakane, 2007)."""
     size = len(tokens)

@@ -1,6 +1,8 @@
 """Suffix-array search against a plain scan for every window."""
 
+import os
 import re
+import time
 from random import Random
 
 import numpy as np
@@ -11,7 +13,7 @@ from hypothesis import strategies as st
 
 from shelfmark.llm import queries
 from shelfmark.llm.decontamination import drop_contaminated, find_contamination
-from shelfmark.llm.suffix_array import SuffixArray
+from shelfmark.llm.suffix_array import SuffixArray, longest_matches
 from tests.llm.support import ODD_TEXTS, assert_query_matches_sql, documents_of, made_up_words, with_clashes
 from tests.support import frame_of, physical_plan, sample_data, with_scratch_folder
 
@@ -68,6 +70,25 @@ def test_the_longest_match_is_located(spark):
     assert [tuple(match) for match in row.matches] == [(7, 25, "8", 5)]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 1), min_size=1, max_size=40), st.lists(st.integers(0, 1), max_size=40))
+def test_longest_matches_and_their_first_sources(text, source):
+    tokens = [*text, 2, 0, 1, *source, 3]
+    starts, sources = range(len(text)), range(len(text) + 1, len(tokens) - 1)
+    shared = [[len(os.path.commonprefix([tokens[start:], tokens[other:]])) for other in sources] for start in starts]
+    found = longest_matches(np.array(tokens), np.array(starts), np.array(sources))
+    assert list(zip(*found)) == [(max(lengths), sources[np.argmax(lengths)]) for lengths in shared]
+
+
+def test_a_very_long_item_that_is_copied_whole_takes_seconds(spark):
+    items = [(1, " ".join(made_up_words(Random(4), 100_000))), (2, "ab " * 100_000)]
+    documents = documents_of(spark, [f"before {text} after" for _, text in items])
+    began = time.monotonic()
+    rows = find_contamination(documents, benchmark_of(spark, items)).select("matches").collect()
+    assert [[tuple(match) for match in row.matches] for row in rows] == [[(1, 100_000, name, 0)] for name in "12"]
+    assert time.monotonic() - began < 60
+
+
 def test_several_blocks_give_the_same_matches_and_write_no_text(spark, tmp_path):
     words = made_up_words(Random(3), 60)
     passages = [(0, 40), (0, 40), (5, 20), (0, 12), (25, 40), (30, 55), (33, 45)]
