@@ -7,13 +7,15 @@ raises the log-likelihood by more than a penalty (after Lui, Lau and Baldwin, 20
 
 One more component, under which all n-grams are equally likely, takes the words that no known
 language explains. So a text in an unknown script gets a low score, not a confident wrong answer.
+
+The model is sparse and takes any number of languages. They are scored one at a time, into a table that
+moves to disk if it is large.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -25,18 +27,22 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.arrays import bounds_of
-from shelfmark.llm.tasks import chunks, limit_batches, per_text, share, text_bytes, with_whole_row
+from shelfmark.llm.arrays import bounds_of, stable_order
+from shelfmark.llm.spill import Tape
+from shelfmark.llm.tasks import chunks, limit_batches, per_text, release_memory, share, text_bytes, with_whole_row
 from shelfmark.llm.words import PLAIN_WORDS, SPACE, Words, code_points
-from shelfmark.sources.scratch import save, tidy
+from shelfmark.sources.scratch import Saved, save, tidy
 
 UNDETERMINED = "und"
 
 LONGEST_GRAM = 4
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
-# A language takes 1 MiB of the model, which is broadcast.
-MAX_LANGUAGES = 256
+# The model is broadcast, at eight bytes an entry. Beyond this, neighbouring buckets are merged.
+MAX_ENTRIES = 8 << 20
+# A task counts this many languages at a time, at 2 MiB each.
+COUNTED_TOGETHER = 16
+MAX_TABLE_VALUES = 1 << 21
 SMOOTHING = 0.01
 # A character is part of this many n-grams, and should count as evidence once.
 GRAMS_PER_CHARACTER = LONGEST_GRAM * (LONGEST_GRAM + 1) // 2
@@ -52,29 +58,50 @@ _PREDICTION = "struct<lang_pred: string, score: double, mixture: array<struct<la
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language and hashed n-gram, the log of how much likelier the n-gram is than by chance."""
+    """Per language and hashed n-gram, the log of how much likelier the n-gram is than by chance.
+
+    Language ``i`` has the ``buckets`` and ``log_odds`` from ``bounds[i]`` up to ``bounds[i + 1]``, and
+    ``unseen[i]`` for all other buckets. A bucket is an n-gram's hash without its last ``dropped_bits``.
+    """
 
     languages: tuple[str, ...]
+    dropped_bits: int
+    bounds: np.ndarray
+    buckets: np.ndarray
     log_odds: np.ndarray
+    unseen: np.ndarray
+
+    def dense(self, language: int) -> np.ndarray:
+        """One language's log odds for every hash."""
+        values, seen = np.full(BUCKETS >> self.dropped_bits, self.unseen[language]), slice(*self.bounds[language:][:2])
+        values[self.buckets[seen]] = self.log_odds[seen]
+        return np.repeat(values, 1 << self.dropped_bits) if self.dropped_bits else values
 
 
 @tidy
-def fit_languages(labelled: DataFrame) -> LanguageModel:
-    """Count the n-grams of every whole ``text`` by its ``lang``. Rows without a label or a letter teach nothing."""
+def fit_languages(labelled: DataFrame, max_entries: int = MAX_ENTRIES) -> LanguageModel:
+    """Count the n-grams of every whole ``text`` by its ``lang``. Rows without a label or a letter teach nothing.
+
+    Every label is learned. If that takes more than ``max_entries`` counts, all get coarser buckets.
+    """
     rows = labelled.select(labelled.lang.cast("string"), text_bytes(labelled.text).alias("text")).dropna()
     limit_batches(labelled.sparkSession)
-    of_tasks = rows.mapInArrow(_count_grams, "lang string, bucket int, count bigint")
-    counts = save(of_tasks.groupBy("lang", "bucket").agg(F.sum("count").alias("count"))).rows
-    languages = sorted(row.lang for row in counts.select("lang").distinct().take(MAX_LANGUAGES + 1))
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
 
-    found = counts.toArrow()
-    table = np.full((len(languages), BUCKETS), SMOOTHING, np.float32)
-    language = pc.index_in(found["lang"], value_set=pa.array(languages, found["lang"].type))
-    table[language.to_numpy(), found["bucket"].to_numpy()] += found["count"].to_numpy()
-    means = table.mean(axis=1, keepdims=True, dtype=np.float64).astype(np.float32)
-    return LanguageModel(tuple(languages), np.log(table / means))
+    def added_up(parts: DataFrame) -> Saved:
+        return save(parts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")), entries="count(*)")
+
+    counts, dropped_bits = added_up(rows.mapInArrow(_count_grams, "lang string, bucket int, count bigint")), 0
+    while counts.totals["entries"] > max_entries and dropped_bits < BUCKET_BITS:
+        counts, dropped_bits = added_up(counts.rows.withColumn("bucket", F.shiftright("bucket", 1))), dropped_bits + 1
+
+    found = counts.rows.toArrow()
+    languages = sorted(found["lang"].unique().to_pylist())
+    language = pc.index_in(found["lang"], value_set=pa.array(languages, found["lang"].type)).to_numpy()
+    order, seen = stable_order(language), found["count"].to_numpy()
+    means = np.bincount(language, seen, len(languages)) / (BUCKETS >> dropped_bits) + SMOOTHING
+    log_odds, unseen = (np.log(odds).astype(np.float32) for odds in ((seen + SMOOTHING) / means[language], SMOOTHING / means))
+    bounds, buckets = bounds_of(np.bincount(language)), found["bucket"].to_numpy()[order]
+    return LanguageModel(tuple(languages), dropped_bits, bounds, buckets, log_odds[order], unseen)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
@@ -93,10 +120,18 @@ def identify_languages(documents: DataFrame, model: LanguageModel, penalty: floa
     return with_whole_row(documents, found=found).select("row", "found.*")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` that have a main language with at least this score."""
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Collection[str] | None = None
+) -> DataFrame:
+    """The rows of ``documents`` whose main language has at least this score and is ``wanted``, by default any.
+
+    Raises ``ValueError`` if the model knows no language or lacks a wanted one, since rows would go unseen.
+    """
+    if not model.languages or not set(wanted or ()) <= set(model.languages):
+        raise ValueError(f"the model cannot identify {'any language' if wanted is None else sorted(wanted)}")
     found = identify_languages(documents, model)
-    return found.where((found.lang_pred != UNDETERMINED) & (found.score >= min_score)).select("row.*")
+    is_wanted = found.lang_pred != UNDETERMINED if wanted is None else found.lang_pred.isin(list(wanted))
+    return found.where(is_wanted & (found.score >= min_score)).select("row.*")
 
 
 def fit_shares(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
@@ -165,31 +200,46 @@ class _Grams:
 
 
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS, np.int64))
+    counts: dict[str, np.ndarray] = {}
+
+    def handed_on(lang: str) -> pa.RecordBatch:
+        of_lang = counts.pop(lang)
+        buckets = np.flatnonzero(of_lang).astype(np.int32)
+        return pa.record_batch({"lang": pa.repeat(lang, len(buckets)), "bucket": buckets, "count": of_lang[buckets]})
+
     for batch in batches:
-        for lang in batch["lang"].unique():
+        for lang in batch["lang"].unique().to_pylist():
             for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], lang))):
-                counts[lang.as_py()] += _Grams(texts).counts()
-            if len(counts) > MAX_LANGUAGES:
-                raise ValueError(f"a model holds at most {MAX_LANGUAGES} languages")
-    for lang, of_lang in counts.items():
-        buckets = np.flatnonzero(of_lang).astype(np.int32)
-        yield pa.record_batch({"lang": pa.repeat(lang, len(buckets)), "bucket": buckets, "count": of_lang[buckets]})
+                counts[lang] = counts.pop(lang, 0) + _Grams(texts).counts()
+            if len(counts) > COUNTED_TOGETHER:
+                yield handed_on(next(iter(counts)))
+    yield from map(handed_on, list(counts))
+    release_memory()
+
+
+def _table(components: int, words: int) -> np.ndarray:
+    if components * words <= MAX_TABLE_VALUES:
+        return np.zeros((components, words))
+    return Tape(np.float64, (words,)).mapped(components)
 
 
 def _identify(shared: Broadcast, penalty: float, texts: list[bytes]) -> list[tuple]:
     model: LanguageModel = shared.value
     grams = _Grams(texts)
     # The last row is the component for unknown words, whose log odds are 0 by definition.
-    evidence = np.array([*map(grams.totals, model.log_odds), np.zeros(len(grams.entry_starts))]) / GRAMS_PER_CHARACTER
-    evidence = np.maximum(evidence - evidence.max(axis=0), -MAX_WORD_EVIDENCE)
-    likelihoods = np.exp(evidence)
+    evidence = _table(len(model.languages) + 1, len(grams.entry_starts))
+    for language in range(len(model.languages)):
+        evidence[language] = grams.totals(model.dense(language))
+    evidence /= GRAMS_PER_CHARACTER
+    evidence -= evidence.max(axis=0)
+    np.maximum(evidence, -MAX_WORD_EVIDENCE, out=evidence)
 
     def predict(words: np.ndarray) -> tuple:
         if not len(words) or not model.languages:
             return UNDETERMINED, 0.0, []
-        alone = evidence.take(words, axis=1).sum(axis=1)
-        shares = select_mixture(likelihoods.take(words, axis=1), alone, penalty)
+        of_words = evidence.take(words, axis=1, out=_table(len(evidence), len(words)), mode="clip")
+        alone = of_words.sum(axis=1)
+        shares = select_mixture(np.exp(of_words, out=of_words), alone, penalty)
         known = sorted(shares.keys() - {len(model.languages)}, key=lambda index: (-shares[index], index))
         if not known:
             return model.languages[alone[:-1].argmax()], 0.0, []

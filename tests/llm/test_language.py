@@ -1,12 +1,15 @@
 """Held-out accuracy, recovered proportions, and what is rejected."""
 
+import math
 import zlib
+from itertools import combinations
+from random import Random
 
 import numpy as np
 import pytest
 
 from shelfmark.llm import queries
-from shelfmark.llm.language import fit_languages, fit_shares, identify_languages, keep_identified
+from shelfmark.llm.language import fit_languages, fit_shares, identify_languages, keep_identified, select_mixture
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, documents_of, sample_rows, with_clashes
 from tests.support import frame_of, sample_data
 
@@ -49,6 +52,41 @@ def test_expectation_maximisation_finds_the_best_shares():
     assert fit == pytest.approx(best.max(), abs=0.01)
 
 
+def test_the_chosen_languages_are_the_best_of_all_subsets():
+    random = np.random.default_rng(1)
+    subsets = [subset for size in range(1, 6) for subset in combinations(range(5), size)]
+    for _ in range(60):
+        spoken = random.choice(5, 200, p=random.dirichlet([0.4] * 5))
+        likelihoods = np.exp(random.normal(size=(5, 200)) + 4 * np.eye(5)[:, spoken])
+        fits = {subset: fit_shares(likelihoods[list(subset)])[1] - 2 * len(subset) * math.log(201) for subset in subsets}
+        chosen = select_mixture(likelihoods, np.log(likelihoods).sum(axis=1), penalty=2)
+        assert tuple(sorted(chosen)) == max(fits, key=fits.get)
+
+
+@pytest.mark.parametrize("max_entries", [10**7, 150_000])
+def test_three_hundred_languages_and_a_long_text(spark, max_entries):
+    random = Random(2)
+    alphabets = {f"l{number}": [chr(0x4E00 + code) for code in random.sample(range(600), 5)] for number in range(300)}
+
+    def text(lang, words):
+        return " ".join("".join(random.choices(alphabets[lang], k=4)) for _ in range(words))
+
+    labelled = frame_of(spark, DOCUMENTS, [(None, text(lang, 150), lang, None) for lang in alphabets])
+    model = fit_languages(labelled, max_entries)
+    assert len(model.languages) == 300 and len(model.buckets) <= max_entries
+    texts = [*(text(lang, 20) for lang in alphabets), f"{text('l7', 9000)} {text('l299', 3000)}"]
+    *short, long = identify_languages(documents_of(spark, texts), model).select("lang_pred", "mixture").collect()
+    assert [row.lang_pred for row in short] == list(alphabets)
+    assert dict(long.mixture) == pytest.approx({"l7": 0.75, "l299": 0.25}, abs=0.03)
+
+
+def test_only_the_wanted_languages_stay_and_an_unknown_one_is_refused(spark, model):
+    documents = documents_of(spark, [" ".join(unseen_words(lang)[:50]) for lang in ("es", "de", "en")])
+    assert [row.doc_id for row in keep_identified(documents, model, wanted=["de", "en"]).collect()] == [1, 2]
+    with pytest.raises(ValueError, match="cannot identify"):
+        keep_identified(documents, model, wanted=["fi"])
+
+
 def test_the_end_of_a_long_text_counts(spark, model):
     text = " ".join(unseen_words("de")[:300] * 200 + unseen_words("fr")[:300] * 600)
     (row,) = identify_languages(documents_of(spark, [text]), model).select("lang_pred", "score").collect()
@@ -76,3 +114,5 @@ def test_no_rows_and_no_labels(spark):
     blank = fit_languages(empty)
     assert identify_languages(empty, blank).count() == 0
     assert identify_languages(documents_of(spark, ["word"]), blank).first().lang_pred == "und"
+    with pytest.raises(ValueError, match="cannot identify"):
+        keep_identified(empty, blank)
