@@ -13,27 +13,43 @@ From a shell: ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 from __future__ import annotations
 
 import argparse
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.llm import mixing
 from shelfmark.llm.decontamination import drop_contaminated
-from shelfmark.llm.language import fit_languages, keep_identified
+from shelfmark.llm.language import LanguageModel, fit_languages, keep_identified
 from shelfmark.llm.near_duplicates import drop_near_duplicates
 from shelfmark.llm.queries import BUDGET_SHARE, MAX_REPEATS, SHARDS, WEIGHT_CYCLE, read_corpus_table
 from shelfmark.llm.sharding import assign_shards
 from shelfmark.session import build_session
 from shelfmark.sources.scratch import save, tidy
 
+log = logging.getLogger(__name__)
 
-def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are mainly in one of the languages which the ``lang`` labels teach.
+
+def filter_by_language(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    model: LanguageModel | None = None,
+    wanted: Collection[str] | None = None,
+) -> DataFrame:
+    """Keep the documents that are mainly in a ``wanted`` language, by default any that the ``model`` knows.
+
+    Without a model the ``lang`` labels teach one. If there are none either, and no language is asked
+    for, nothing can be judged: all documents stay, and a warning says so.
 
     A document needs no label, id or source of its own, and repeated rows stay or go together. Null
-    texts and those without a letter go, and all go if none has a label. Of languages that tie, the
-    one that sorts first is the main one.
+    texts and those without a letter go. Of languages that tie, the one that sorts first is the main one.
     """
-    return keep_identified(docs, fit_languages(docs))
+    model = model or fit_languages(docs)
+    if not model.languages and wanted is None:
+        log.warning("no document has a language label, so none is filtered by language")
+        return docs
+    return keep_identified(docs, model, wanted=wanted)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -83,11 +99,14 @@ STAGES = [
 
 
 @tidy
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, model: LanguageModel | None = None, languages: Collection[str] | None = None
+) -> DataFrame:
     """The rows of the finished corpus: the columns of ``documents``, with ``shard`` and ``slot``."""
+    options = {filter_by_language: {"model": model, "wanted": languages}}
     docs, written = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        previous, written = written, save(stage(spark, docs, sf_dir))
+        previous, written = written, save(stage(spark, docs, sf_dir, **options.get(stage, {})))
         docs = written.rows
         if previous:
             previous.discard()
@@ -98,5 +117,6 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and shard a corpus.")
     parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the finished corpus")
-    options = parser.parse_args()
-    tidy(lambda: run(build_session(), options.data).write.parquet(options.output))()
+    parser.add_argument("--languages", nargs="+", help="keep only these of the languages that the labels teach")
+    given = parser.parse_args()
+    tidy(lambda: run(build_session(), given.data, languages=given.languages).write.parquet(given.output))()
