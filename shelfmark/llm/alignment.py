@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from shelfmark.llm.arrays import GOLDEN
+from shelfmark.llm.arrays import GOLDEN, over_windows
 from shelfmark.llm.words import eight_bytes
 
 GRAM_LETTERS = 8
@@ -22,20 +22,12 @@ def winnow(letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if len(letters) < GUARANTEED_LETTERS:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     hashes = eight_bytes(letters)[: 1 - GRAM_LETTERS] * GOLDEN
-    lowest = _over_windows(np.minimum, hashes)
-    positions = np.flatnonzero(hashes == _over_windows(np.maximum, np.pad(lowest, WINNOW_WINDOW - 1)))
+    lowest = over_windows(np.minimum, hashes, WINNOW_WINDOW)
+    positions = np.flatnonzero(hashes == over_windows(np.maximum, np.pad(lowest, WINNOW_WINDOW - 1), WINNOW_WINDOW))
     # Minima are mostly small numbers; multiplying again spreads them out.
     return positions, hashes[positions] * GOLDEN
 
 
-def _over_windows(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
-    covered = 1
-    while covered < WINNOW_WINDOW:
-        step = min(covered, WINNOW_WINDOW - covered)
-        values, covered = pick(values[:-step], values[step:]), covered + step
-    return values
-
-
 def align(template: Sequence, text: Sequence, low: int, high: int) -> tuple[int, list[tuple[int, int]]]:
     """The best Smith-Waterman alignment whose text positions are ``low`` to ``high`` past the template's.
 

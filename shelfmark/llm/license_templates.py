@@ -4,14 +4,32 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
+WORDING, NAME, TITLE = "wording", "name", "title"
+
 
 class Template(NamedTuple):
-    """One wording of a license. A match must include the words of ``required``, which set it apart from its kin."""
+    """One text of a license. A match must include the words of ``required``, which set it apart from its kin.
+
+    Its ``kind`` is some of the license's wording, a notice that gives its name, or the title of its whole
+    text. In the last two, nothing that changes the meaning may stand between the required words.
+    """
 
     license: str
     text: str
     required: str = ""
-
+    kind: str = WORDING
+
+
+# Words that turn one license into another, words that leave a name's meaning alone, and other spellings.
+QUALIFIERS = frozenset(b"affero lesser library nc nd noderivatives noncommercial sa sharealike".split())
+FILLERS = frozenset(b"either generic international license public software the universal unported v version".split())
+SPELLINGS = {
+    b"licence": b"license",
+    b"licenced": b"licensed",
+    b"noderivative": b"noderivatives",
+    b"noderivativeworks": b"noderivatives",
+    b"noderivs": b"noderivatives",
+}
 
 # SPDX identifiers, and the names by which notices refer to them.
 _NAMES = {
@@ -24,13 +42,14 @@ _NAMES = {
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
 }
 
-# The GNU licenses: identifier, name and version.
+# The GNU licenses: identifier, name, version and date.
 _GNU = [
-    ("AGPL-3.0", "GNU Affero General Public License", "3"),
-    ("GPL-2.0", "GNU General Public License", "2"),
-    ("GPL-3.0", "GNU General Public License", "3"),
-    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
-    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
+    ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1", "February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
 ]
 
 # The Creative Commons licenses: abbreviation and name.
@@ -79,9 +98,9 @@ _UNLICENSE_OPENING = "This is free and unencumbered software released into the p
 
 
 def standard_templates() -> list[Template]:
-    """Headers, one-line notices and SPDX tags of about 25 licenses, and the reservation of all rights."""
+    """Titles, headers and one-line notices of about 25 licenses, and the reservation of all rights."""
     names = dict(_NAMES)
-    for license_id, name, version in _GNU:
+    for license_id, name, version, _ in _GNU:
         names[license_id] = [f"{name}, version {version}", f"{name} v{version}"]
     for terms, name in _CREATIVE_COMMONS.items():
         for version in ("3.0", "4.0"):
@@ -96,12 +115,20 @@ def standard_templates() -> list[Template]:
         Template("MIT", _MIT_GRANT),
         Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla"),
         Template("Unlicense", _UNLICENSE_OPENING, "unencumbered"),
+        Template("Apache-2.0", "Apache License Version 2.0, January 2004", "Apache 2.0 2004", TITLE),
+        Template("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0", TITLE),
+        Template("CC0-1.0", "CC0 1.0 Universal Statement of Purpose", "CC0 1.0", TITLE),
+        Template("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", "Mozilla 2.0 Definitions", TITLE),
     ]
-    for license_id, name, version in _GNU:
+    for license_id, name, version, date in _GNU:
         templates.append(Template(license_id, _GNU_HEADER.format(name=name, version=version), f"{name} {version}"))
+        templates.append(Template(license_id, f"{name} Version {version}, {date}", f"{name} {version} {date}", TITLE))
+    for terms, name in _CREATIVE_COMMONS.items():
+        older, newer = f"Legal Code {name} 3.0 Unported", f"{name} 4.0 International Public License"
+        templates.append(Template(f"CC-{terms}-3.0", f"Creative Commons {older}", f"Code {name} 3.0", TITLE))
+        templates.append(Template(f"CC-{terms}-4.0", f"Creative Commons {newer}", f"Commons {name} 4.0 Public", TITLE))
     for license_id, spellings in names.items():
-        templates.append(Template(license_id, f"SPDX-License-Identifier: {license_id}", license_id))
         for name in spellings:
             lead = "licensed under" if name.startswith("CC") else "under the"
-            templates.append(Template(license_id, f"{lead} {name}", name))
+            templates.append(Template(license_id, f"{lead} {name}", name, NAME))
     return templates

@@ -3,7 +3,10 @@
 The templates' fingerprints form a small inverted index that every task holds, so the corpus is read
 once and never shuffled. Fingerprints that a document shares with a template at about the same shift
 make a candidate, and those shifts are the band in which the two are aligned word by word. Case,
-punctuation, line breaks and comment marks play no part.
+punctuation, line breaks and comment marks play no part, and a word may be split, as in "Non-Commercial".
+
+What the document adds counts too. A notice with a foreign word in a license's name, or with a qualifier
+that the template lacks, is never given that license. SPDX tags are parsed, not aligned.
 """
 
 from __future__ import annotations
@@ -18,7 +21,17 @@ from pyspark.sql import DataFrame
 
 from shelfmark.llm.alignment import GUARANTEED_LETTERS, align, winnow
 from shelfmark.llm.arrays import KeyTable, opens_run, spread
-from shelfmark.llm.license_templates import Template, standard_templates
+from shelfmark.llm.license_templates import (
+    FILLERS,
+    NAME,
+    QUALIFIERS,
+    SPELLINGS,
+    TITLE,
+    WORDING,
+    Template,
+    standard_templates,
+)
+from shelfmark.llm.spdx import tagged_licenses
 from shelfmark.llm.tasks import per_text, share, with_whole_row
 from shelfmark.llm.words import NARROWED_WORDS, Words, narrowed
 
@@ -29,6 +42,10 @@ MIN_SEED_SHARE = 0.25
 # How many words an alignment may drift beyond its seeds, and seeds of one candidate from each other.
 BAND_MARGIN = 4
 MAX_DRIFT = 24
+MIN_SPLIT_LETTERS = 6
+
+# The SPDX term for a license that could not be determined.
+UNCLEAR = "NOASSERTION"
 
 _MATCHES = "array<struct<start: bigint, end: bigint, license: string, coverage: double>>"
 
@@ -40,7 +57,8 @@ def scan_licenses(
 
     A match has a ``start`` and an exclusive ``end`` in code points, a ``license``, and a ``coverage``:
     the share of the template's words that it has in order. Where matches overlap, the better
-    alignment wins, then the fuller one, then the license that sorts first.
+    alignment wins, then the fuller one, then the license that sorts first. A notice that contradicts
+    every template that it resembles has the license ``NOASSERTION``. Each license in an SPDX tag is a match.
 
     Null and empty texts have no matches. Every row gets its own answer whatever its other columns
     hold, and no rows give no rows.
@@ -59,6 +77,7 @@ class _Match(NamedTuple):
     last_word: int
     license: str
     coverage: float
+    kind: str
 
 
 class _Fingerprinted:
@@ -86,10 +105,10 @@ class TemplateIndex:
         self._sizes = np.array([len(of_template.hashes) for of_template in prints])
         if not self._sizes.all():
             raise ValueError(f"a template needs at least {GUARANTEED_LETTERS} letters and digits")
-        self._licenses = [template.license for template in templates]
+        self._templates = list(templates)
         self._words = [of_template.spelled(0, len(of_template.words)) for of_template in prints]
-        required = narrowed([template.required for template in templates])
-        self._required = [set(words.translate(NARROWED_WORDS).split()) for words in required]
+        self._required = [_word_set(template.required) for template in templates]
+        self._harmless = [FILLERS | _word_set(f"{template.license} {template.required}") for template in templates]
 
         hashes = np.concatenate([of_template.hashes for of_template in prints])
         by_hash = np.argsort(hashes, kind="stable")
@@ -105,14 +124,16 @@ class TemplateIndex:
         found: dict[int, list[_Match]] = defaultdict(list)
         for text, template, low, high in self._candidates(scanned):
             first = max(low, words.bounds[text])
-            end = min(high + len(self._words[template]), words.bounds[text + 1])
+            end = min(high + len(self._words[template]) + BAND_MARGIN, words.bounds[text + 1])
             found[text] += self._matches(template, scanned.spelled(first, end), first, low, high, min_coverage)
 
         def located(match: _Match, text: int) -> tuple:
             start, end = words.starts[match.first_word], words.ends[match.last_word]
             return int(start - words.offsets[text]), int(end - words.offsets[text]), match.license, match.coverage
 
-        return [sorted(located(match, text) for match in _without_overlaps(found[text])) for text in range(len(texts))]
+        aligned = ([located(match, text) for match in _chosen(found[text])] for text in range(len(texts)))
+        tagged = ([(*tag, 1.0) for tag in tagged_licenses(text)] for text in texts)
+        return [sorted(matches + tags) for matches, tags in zip(aligned, tagged)]
 
     def _candidates(self, scanned: _Fingerprinted) -> Iterator[tuple[int, int, int, int]]:
         """Each text and template with enough seeds close together, and the band of shifts around those."""
@@ -141,6 +162,7 @@ class TemplateIndex:
     ) -> Iterator[_Match]:
         """The template's alignments with a passage that starts at word ``first``, best first."""
         wording, required = self._words[template], self._required[template]
+        _respell(passage, set(wording))
         while required <= (present := set(passage)):
             if sum(word in present for word in wording) / len(wording) < min_coverage:
                 return
@@ -149,11 +171,43 @@ class TemplateIndex:
                 return
             start, last = pairs[0][1], pairs[-1][1]
             if required <= {wording[place] for place, _ in pairs}:
-                yield _Match(score, first + start, first + last, self._licenses[template], len(pairs) / len(wording))
+                license_id, _, _, kind = self._templates[template]
+                match = _Match(score, first + start, first + last, license_id, len(pairs) / len(wording), kind)
+                yield match._replace(score=0, license=UNCLEAR) if self._contradicts(template, passage, pairs) else match
             passage[start : last + 1] = [b""] * (last + 1 - start)
 
-
-def _without_overlaps(matches: list[_Match]) -> Iterator[_Match]:
+    def _contradicts(self, template: int, passage: list[bytes], pairs: list[tuple[int, int]]) -> bool:
+        """Whether the words that the passage adds to an aligned template may make it another license."""
+        wording, harmless, paired = self._words[template], self._harmless[template], {at for _, at in pairs}
+        name = [at for place, at in pairs if wording[place] in self._required[template]]
+        if not name:
+            return False
+        added = {passage[at] for at in range(name[0], name[-1]) if passage[at] and at not in paired} - harmless
+        if self._templates[template].kind == WORDING:
+            return not QUALIFIERS.isdisjoint(added)
+        following = next((word for word in passage[name[-1] + 1 :] if word and word not in harmless), None)
+        return bool(added) or following in QUALIFIERS and self._templates[template].license.startswith("CC-")
+
+
+def _word_set(text: str) -> set[bytes]:
+    return set(narrowed([text])[0].translate(NARROWED_WORDS).split())
+
+
+def _respell(passage: list[bytes], wording: set[bytes]) -> None:
+    """Use the usual spellings, and put split words together again. Their other pieces become empty words."""
+    for start in range(len(passage)):
+        for pieces in (3, 2, 1) if passage[start] else ():
+            joined = b"".join(passage[start : start + pieces])
+            word = SPELLINGS.get(joined, joined)
+            if len(word) >= MIN_SPLIT_LETTERS and (word in wording or word in QUALIFIERS):
+                passage[start : start + pieces] = [word, b"", b""][: min(pieces, len(passage) - start)]
+                break
+
+
+def _chosen(matches: list[_Match]) -> Iterator[_Match]:
+    """The best of overlapping matches. A whole license text mentions others in passing, which does not count."""
+    if any(match.kind == TITLE and match.score for match in matches):
+        matches = [match for match in matches if match.kind != NAME or match.coverage == 1]
     taken: set[int] = set()
     for match in sorted(matches, key=lambda match: (-match.score, -match.coverage, match.license, match.first_word)):
         words = range(match.first_word, match.last_word + 1)

@@ -1,5 +1,7 @@
 """Fingerprints and alignments against their definitions, and notices planted in made-up text."""
 
+from itertools import product
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -10,7 +12,7 @@ from hypothesis import strategies as st
 from shelfmark.llm import queries
 from shelfmark.llm.alignment import GAP, GUARANTEED_LETTERS, MATCH, MISMATCH, align, winnow
 from shelfmark.llm.license_templates import Template, standard_templates
-from shelfmark.llm.licenses import TemplateIndex, scan_licenses
+from shelfmark.llm.licenses import UNCLEAR, TemplateIndex, scan_licenses
 from tests.llm.support import ODD_TEXTS, documents_of, made_up_words, sample_rows, with_clashes
 from tests.support import sample_data
 
@@ -57,6 +59,75 @@ def test_edits_and_comment_marks_lower_only_the_coverage():
     assert found_in(MIT_GRANT[: len(MIT_GRANT) // 2]) == []
 
 
+def licenses_in(text):
+    return [license_id for license_id, _, _ in found_in(text)]
+
+
+RESTRICTIONS = {
+    "NC": ["NonCommercial", "Non-Commercial", "Non Commercial", "Noncom-\nmercial"],
+    "SA": ["ShareAlike", "Share Alike", "share-alike"],
+    "ND": ["NoDerivatives", "No Derivatives", "NoDerivs", "No Derivative Works", "No-Derivs"],
+    "NC-SA": ["Non-Commercial Share-Alike"],
+    "NC-ND": ["Non Commercial No Derivative Works"],
+}
+
+
+@pytest.mark.parametrize("terms", RESTRICTIONS)
+def test_every_spelling_of_a_restriction_is_seen(terms):
+    for spelling, version in product(RESTRICTIONS[terms], ("3.0", "4.0")):
+        text = f"This is licensed under the Creative Commons Attribution {spelling} {version} licence."
+        assert licenses_in(text) == [f"CC-BY-{terms}-{version}"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "the Creative Commons Attribution NonComercial 4.0 license",
+        "the Creative Commons Attribution 4.0 International Non-Commercial license",
+        "the Creative Commons NonCommercial Attribution 4.0 license",
+        "CC BY-ND-NC 4.0",
+        "the MIT-0 License",
+    ],
+)
+def test_a_name_that_no_template_explains_is_unclear_and_never_free(name):
+    assert licenses_in(f"This is licensed under {name}.") == [UNCLEAR]
+
+
+def test_spdx_expressions_give_all_their_licenses():
+    text = """// SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR (MIT AND BSD-3-Clause) */
+    # SPDX-License-Identifier: MIT-0. Or ask us.
+    SPDX-License-Identifier:
+    nothing"""
+    expected = ["GPL-2.0+ WITH Linux-syscall-note", "MIT", "BSD-3-Clause", "MIT-0"]
+    assert found_in(text) == [(name, name, 1.0) for name in expected]
+
+
+@pytest.mark.parametrize("name", "Apache-2.0 BSD CC0-1.0 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-2.0".split())
+def test_whole_license_texts_are_named_rightly(name):
+    path = Path("/usr/share/common-licenses", name)
+    if not path.exists():
+        pytest.skip("this system has no copy of the license")
+    expected = "BSD-3-Clause" if name == "BSD" else name if "." in name else f"{name}.0"
+    text = path.read_text()
+    reservation = ["LicenseRef-All-Rights-Reserved"] * ("All rights reserved" in text)
+    assert set(licenses_in(text)) == {expected, *reservation}
+
+
+def test_fingerprints_propose_nearly_all_that_aligning_everywhere_finds():
+    class Exhaustive(TemplateIndex):
+        def _candidates(self, scanned):
+            for template, wording in enumerate(self._words):
+                yield 0, template, -len(wording), len(scanned.words)
+
+    random, exhaustive, wanted, found = Random(8), Exhaustive(standard_templates()), 0, 0
+    for template in standard_templates() * 2:
+        words = [random.choice(["", "other", f"{word} also"]) if random.random() < 0.1 else word for word in template.text.split()]
+        text = " ".join([*made_up_words(random, 5), *words, *made_up_words(random, 5)])
+        everywhere, proposed = ({match[2] for match in index.scan([text], 0.8)[0]} for index in (exhaustive, INDEX))
+        wanted, found = wanted + len(everywhere), found + len(everywhere & proposed)
+    assert wanted > 100 and found / wanted >= 0.95
+
+
 def test_mere_mentions_are_left_alone():
     assert found_in("Under the general license to park, all public rights are reserved for version 3 of MIT.") == []
 
