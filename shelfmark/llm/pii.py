@@ -33,26 +33,30 @@ from shelfmark.sources.scratch import save, tidy
 # A word is common if it is in this share of all distinct texts, and in this many.
 COMMON_SHARE = 0.05
 COMMON_TEXTS = 10
+MIN_TRAIT_TEXTS = 2
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained field, and the words that are too common to be anyone's name."""
+    """A trained field, the traits that it has weights for, and the words too common to be anyone's name."""
 
     field: Field
+    traits: KeyTable
     common: KeyTable
 
     @classmethod
     def trained_on(cls, examples: Sequence[tuple[str, Sequence[Span]]], common: KeyTable) -> Tagger:
         mentions = Mentions([text for text, _ in examples], common)
         labels = mentions.labels_of([spans for _, spans in examples])
-        return cls(train(mentions.graph, labels, len(LABELS), FEATURE_COUNT, len(EDGE_KINDS)), common)
+        traits = mentions.shared_traits(MIN_TRAIT_TEXTS)
+        field = train(mentions.graph(traits), labels, len(LABELS), FEATURE_COUNT + len(traits.keys), len(EDGE_KINDS))
+        return cls(field, traits, common)
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         mentions = Mentions(texts, self.common)
-        return mentions.spans_of(self.field.labels(mentions.graph))
+        return mentions.spans_of(self.field.labels(mentions.graph(self.traits)))
 
 
 def fit_tagger(annotated: DataFrame, max_texts: int = 2000, max_characters: int = 10_000) -> Tagger:

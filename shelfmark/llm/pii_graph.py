@@ -2,19 +2,23 @@
 
 A plain lower-case word that nothing points to is fixed to the label ``other``. That cuts the chain
 there without changing any belief, and leaves about one word in eight as a node.
+
+Every node has features of its shape and of any cue before it. A capitalised word also has hashed
+*traits*: the word, its affixes, the run of capitals that it is part of, and the words around that run.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 import numpy as np
 
 from shelfmark.llm.arrays import KeyTable, mix, opens_run
 from shelfmark.llm.pii_patterns import Span, pattern_spans
 from shelfmark.llm.skip_chain import Graph
-from shelfmark.llm.words import NARROWED_WORDS, OTHER_LOWER, OTHER_UPPER, Words, narrowed
+from shelfmark.llm.words import NARROWED_WORDS, OTHER_LOWER, OTHER_UPPER, Words, eight_bytes, narrowed
 
 LEARNED_KINDS = ("person", "handle", "id", "secret")
 LABELS = ("other", *LEARNED_KINDS)
@@ -30,11 +34,14 @@ CUES = {
     "filler": "es est id is ist no nr number nummer numéro número".split(),
 }
 _FILLER = len(CUES)
+# The keywords of style sheets and documentation comments that start with an at sign, and are nobody's user name.
+AT_KEYWORDS = "charset font import keyframes media page param property return returns see supports throws".split()
 
-# The kinds of edge: neighbours with a space or a joiner between them, a word and its previous
-# occurrence, and a word and its first introduced occurrence. Words that differ only in case are alike.
-EDGE_KINDS = SPACED, JOINED, REPEATED, INTRODUCED = range(4)
-MIN_SKIP_LENGTH = 3
+# The kinds of edge: neighbours with a space or a joiner between them, a word and its previous occurrence,
+# a word and its first introduced occurrence, and a word and a similar one that is introduced.
+# Words that differ only in case are alike. Similar ones have the same stem.
+EDGE_KINDS = SPACED, JOINED, REPEATED, INTRODUCED, SIMILAR = range(5)
+STEM_LETTERS = 7
 
 _LOWER, _CAPITALISED, _INITIAL, _UPPER, _SHORT_NUMBER, _LONG_NUMBER, _MIXED, _LONG_MIXED = range(8)
 _SPACE, _JOINER, _AT_SIGN, _STOP, _COMMA, _COLON, _QUOTED_VALUE, _OTHER_GAP = range(8)
@@ -44,7 +51,9 @@ LONG_MIXED_LENGTH = 16
 
 # A feature combines three attributes, each below 8, in one of six ways.
 _FEATURE_SHAPE = (6, 8, 8, 8)
-FEATURE_COUNT = int(np.prod(_FEATURE_SHAPE))
+NO_FEATURE = int(np.prod(_FEATURE_SHAPE))
+FEATURE_COUNT = NO_FEATURE + 1
+AFFIX_LETTERS = 3
 
 _HAS_LOWER, _HAS_UPPER, _HAS_DIGIT = 1, 2, 4
 _PERSONAL_MAILBOX = re.compile(r"(?:[A-Za-z]{2,}+[._-][A-Za-z]{2,}+|[A-Za-z]++[0-9]++)@")
@@ -62,12 +71,13 @@ def word_keys(words: Iterable[str]) -> np.ndarray:
 
 _CHARACTER_CLASSES = bytes(map(_character_class, range(256)))
 _CUE_KEYS = word_keys(word for words in CUES.values() for word in words)
+_AT_RULES = KeyTable(word_keys(AT_KEYWORDS))
 _CUE_TABLE = KeyTable(_CUE_KEYS)
 _CUE_CLASSES = np.repeat(np.arange(len(CUES)) + 1, [len(words) for words in CUES.values()])[np.argsort(_CUE_KEYS)]
 
 
 class Mentions:
-    """Some texts as one ``graph``, and the ``patterns`` found in each. ``common`` words get no skip edges."""
+    """Some texts as one graph, and the ``patterns`` found in each. Initials and ``common`` words get no skip edges."""
 
     def __init__(self, texts: Sequence[str], common: KeyTable) -> None:
         self.patterns = [pattern_spans(text) for text in texts]
@@ -82,14 +92,16 @@ class Mentions:
         follows_capital = self._previous(is_capital) & is_capital
         earlier_cue = self._previous(cue) * follows_capital
         earlier_cue = np.maximum(earlier_cue, self._previous(earlier_cue) * follows_capital)
-        introduced = (cue > 0) | (earlier_cue > 0) | (setting == _IN_MAILBOX) | (raw[words.starts - 1] == ord("@"))
-        can_skip = ~is_common & (words.ends - words.starts >= MIN_SKIP_LENGTH) & (setting != _IN_PATTERN)
+        is_addressed = raw[words.starts - 1] == ord("@")
+        is_addressed[is_addressed] = ~_AT_RULES.holds(keys[is_addressed])
+        introduced = (cue > 0) | (earlier_cue > 0) | (setting == _IN_MAILBOX) | is_addressed
+        can_skip = ~is_common & (words.ends - words.starts > 1) & (setting != _IN_PATTERN)
         alike = keys + np.repeat(mix(np.arange(len(texts), dtype=np.uint64)), words.counts())
         echoes = KeyTable(alike[introduced & can_skip]).holds(alike)
         self._nodes = nodes = np.flatnonzero(((shape != _LOWER) | introduced | echoes) & (setting != _IN_PATTERN))
 
         gap = self._gaps(raw)
-        gap[(gap == _STOP) & self._previous((shape == _INITIAL) & introduced)[nodes]] = _SPACE
+        gap[(gap == _STOP) & self._previous((shape == _INITIAL) & (introduced | follows_capital))[nodes]] = _SPACE
         self._in_text = setting[nodes] == _IN_TEXT
         self._chained = (np.diff(nodes, prepend=-2) == 1) & (gap <= _JOINER)
         shape, cue, is_common = shape[nodes], cue[nodes], is_common[nodes]
@@ -105,7 +117,61 @@ class Mentions:
         right = np.flatnonzero(self._chained)
         chain = (right - 1, right, np.where(gap[right] == _JOINER, JOINED, SPACED))
         skips = _skip_edges(np.flatnonzero(can_skip[nodes]), alike[nodes], introduced[nodes])
-        self.graph = Graph(np.array(features), *map(np.concatenate, zip(chain, *skips)))
+        self._capitals = capitals = np.flatnonzero(is_capital[nodes] & ~is_common)
+        self._traits, stems = self._describe(nodes[capitals], keys, gap[capitals])
+        stems += alike[nodes[capitals]] - keys[nodes[capitals]]
+        similar = _similar_edges(capitals, stems, alike[nodes], introduced[nodes])
+        self._graph = Graph(np.array(features), *map(np.concatenate, zip(chain, *skips, similar)))
+
+    def graph(self, vocabulary: KeyTable) -> Graph:
+        """The graph, with a feature after the first ``FEATURE_COUNT`` for each trait in the ``vocabulary``."""
+        positions, places = vocabulary.find(self._traits.ravel())
+        trait, capital = np.unravel_index(positions, self._traits.shape)
+        known = np.full((len(self._traits), len(self._nodes)), NO_FEATURE)
+        known[trait, self._capitals[capital]] = FEATURE_COUNT + places
+        return replace(self._graph, features=np.concatenate([self._graph.features, known]))
+
+    def shared_traits(self, min_texts: int) -> KeyTable:
+        """The traits that several texts have. Those of one text alone would only be learned by heart."""
+        texts = np.broadcast_to(self._words.text_of(self._nodes[self._capitals]).view(np.uint64), self._traits.shape)
+        traits, counts = np.unique(np.unique([self._traits.ravel(), texts.ravel()], axis=1)[0], return_counts=True)
+        return KeyTable(traits[counts >= min_texts])
+
+    def _describe(self, capitals: np.ndarray, keys: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The traits (rows) and the stem of each of these capitalised words, given the ``gap`` before each."""
+        words = self._words
+        opens = (np.diff(capitals, prepend=-2) > 1) | (gap > _JOINER)
+        run = np.cumsum(opens) - 1
+        first, last, gap = capitals[opens][run], capitals[np.roll(opens, -1)][run], gap[opens][run]
+        text = words.text_of(capitals)
+
+        def word_at(places: np.ndarray) -> np.ndarray:
+            return keys.take(places, mode="clip") * ((places >= words.bounds[text]) & (places < words.bounds[text + 1]))
+
+        starts, ends, loads = words.starts[capitals], words.ends[capitals], eight_bytes(words.folded)
+
+        def letters(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+            return loads[start] << (64 - 8 * count).view(np.uint64)
+
+        affix = np.minimum(ends - starts, AFFIX_LETTERS)
+        # Any word is capitalised where it opens a sentence alone, so what is known of it counts apart there.
+        is_opening = (gap == _STOP) | (gap == _OTHER_GAP)
+        is_lone, size, place = is_opening & (first == last), np.minimum(last - first, 3), np.minimum(capitals - first, 3)
+        traits = [
+            (keys[capitals], is_lone),
+            (letters(starts, affix), is_lone),
+            (letters(ends - affix, affix), is_lone),
+            (keys[first] * (capitals > first), place > 0),
+            (keys[last] * (capitals < last), is_opening & (place == 0)),
+            (word_at(capitals + 1) * (capitals < last), is_opening & (place == 0)),
+            (word_at(first - 1) * ~is_opening, gap),
+            ((mix(word_at(first - 2)) + word_at(first - 1)) * ~is_opening, gap),
+            (word_at(last + 1) * (np.frombuffer(words.joined, np.uint8)[words.ends[last]] == ord(" ")), size > 2),
+            ((4 * size + place).view(np.uint64), is_opening),
+        ]
+        hashed = [mix(mix(key) + (16 * detail + number).view(np.uint64)) for number, (key, detail) in enumerate(traits)]
+        is_plural = (words.folded[ends - 1] == ord("s")) & (ends - starts > AFFIX_LETTERS)
+        return np.array(hashed), mix(letters(starts, np.minimum(ends - starts - is_plural, STEM_LETTERS)))
 
     def labels_of(self, spans: Sequence[Sequence[Span]]) -> np.ndarray:
         """Each node's label, given the true spans of each text."""
@@ -195,13 +261,24 @@ class Mentions:
 
 def _skip_edges(nodes: np.ndarray, alike: np.ndarray, introduced: np.ndarray) -> list[tuple[np.ndarray, ...]]:
     """At most two edges per occurrence of a word, which keep all its occurrences two steps from an introduction."""
-    nodes = nodes[np.argsort(alike[nodes], kind="stable")]
-    opens = opens_run(alike[nodes])
-    later = np.flatnonzero(~opens)
-    none = len(alike)
-    anchors = np.minimum.reduceat(np.where(introduced[nodes], nodes, none), np.flatnonzero(opens))[np.cumsum(opens) - 1]
-    echoing = (anchors != none) & (anchors != nodes)
+    nodes, opens, anchors = _grouped(nodes, alike[nodes], introduced)
+    later, echoing = np.flatnonzero(~opens), anchors != nodes
     return [
         (nodes[later - 1], nodes[later], np.full(len(later), REPEATED)),
         (anchors[echoing], nodes[echoing], np.full(echoing.sum(), INTRODUCED)),
     ]
+
+
+def _similar_edges(nodes: np.ndarray, stems: np.ndarray, alike: np.ndarray, introduced: np.ndarray) -> tuple:
+    """An edge from the first introduced word with a stem to each other word with it, such as a plural or a typo."""
+    nodes, _, anchors = _grouped(nodes, stems, introduced)
+    differs = alike[anchors] != alike[nodes]
+    return anchors[differs], nodes[differs], np.full(differs.sum(), SIMILAR)
+
+
+def _grouped(nodes: np.ndarray, keys: np.ndarray, introduced: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes by key, whether each opens its group, and the group's first introduced node, or else itself."""
+    order = np.argsort(keys, kind="stable")
+    nodes, opens, none = nodes[order], opens_run(keys[order]), len(introduced)
+    anchors = np.minimum.reduceat(np.where(introduced[nodes], nodes, none), np.flatnonzero(opens))[np.cumsum(opens) - 1]
+    return nodes, opens, np.where(anchors == none, nodes, anchors)

@@ -1,8 +1,9 @@
 """Training examples for a corpus that nobody has annotated.
 
 Texts with real personal data marked in them are rarely allowed to exist. So invented people, user
-names, numbers and secrets are written into texts of the corpus: each is introduced once and then
-mentioned bare, where only a skip edge can tell it from the look-alikes that are written in beside it.
+names, numbers and secrets are written into texts of the corpus: each is introduced once, by a cue or
+in an everyday phrase, and then mentioned bare, where only a skip edge can tell it from the look-alikes
+that are written in beside it.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 from random import Random
 from string import Formatter, ascii_letters, ascii_uppercase, digits
 
+from shelfmark.llm import pii_phrases
 from shelfmark.llm.pii_graph import CUES
 from shelfmark.llm.pii_patterns import Span
 from shelfmark.llm.stop_words import STOP_WORDS
@@ -19,6 +21,7 @@ from shelfmark.llm.stop_words import STOP_WORDS
 # The ways to introduce something, and the ways to mention it again.
 _STORIES = [
     (["{Title}. {Last}", "{Title} {Last}", "{Naming} {Last}", "{naming} {filler} {Last}"], ["{Last}", "{LAST}"]),
+    (["{Title}. {Last}", "{Title} {First} {Last}"], ["{Variant}", "{Last}"]),
     (["{Title}. {First} {Last}", "{Title} {First} {Last}", "{Title}. {First} {Middle} {Last}"], ["{Last}", "{First}"]),
     (["{naming} {filler} {First} {Last}", "{naming} {First} {Last}"], ["{Last}", "{First}", "{First} {Last}"]),
     (["{Naming}: {First} {Last}", "{Naming},\n{First} {Last}", "{Title}. {First}-{Middle} {Last}"], ["{Last}"]),
@@ -33,7 +36,7 @@ _STORIES = [
     (["{Unlocking}: {password}", "{unlocking} {filler} {password}", "{unlocking}={password}"], ["{password}"]),
 ]
 _LOOK_ALIKES = [
-    (["{Thing}", "{Thing} {Other}", "{THING}", "{Thing}-{Other}"], ["{Thing}", "{Thing} {Other}"]),
+    (["{Thing}", "{Thing} {Other}", "{THING}", "{Thing}-{Other}"], ["{Thing}", "{Thing}s"]),
     (["{stop}. {Thing}", "{stop}\n{Thing}", "{stop}. {Stop}"], ["{Letter}", "{stop}. {Letter}", "{Letter} {Thing}"]),
     (["{code}", "{thing}{small}", "{small}"], ["{code}", "{thing}{small}"]),
     (["{naming} {thing}", "{login} {thing}", "{numbering} {thing}", "{title} {thing}"], ["{thing}", "{Thing}"]),
@@ -44,12 +47,42 @@ _LOOK_ALIKES = [
     (["{unlocking} {thing}", "{Unlocking} {Thing}", "{unlocking}. {Thing}", "{unlocking} {small}"], ["{thing}"]),
     (["{unlocking} {filler} {thing}", "{unlocking}: {stop}", "{unlocking} {stop}", "{unlocking}-{thing}"], []),
 ]
+# People without a cue, and capitalised words that are no people. These stand between plain words.
+_PEOPLE = [
+    (["{to_person} {Given} {Surname}", ". {To_Person} {Given} {Surname}"], ["{Surname}"]),
+    ([". {Given} {Surname} {does}", "{Given} {Surname} {does}", ". {Opener} {Given} {Surname} {does}"], []),
+    (["{thing} {Given} {Surname}", "{thing}, {Given} {Surname},", "{Given} {Surname} {thing}"], []),
+    ([". {Known} {Surname}", ". {Known} {Surname},", ". {Opener} {Known} {Surname}", "{Known} {Surname}."], []),
+    (["{to_person} {Known}", ". {To_Person} {Known},", ". {Known} {does}", ". {Opener} {Known} {does}"], []),
+    ([". {Closing},\n{Given} {Surname}\n", ". {Closing}, {Given} {Surname}.", ". {Closing}, {Given}."], []),
+    (["{to_person} {Given} {Initial}. {Surname}", "{thing}: {Known} {Surname}", "{Known} {thing}"], []),
+]
+_THINGS = [
+    (["{to_thing} {Thing}", "{to_thing} {Thing} {is}", ". {Thing} {is}", ". {Opener} {Thing} {is}"], ["{Thing}"]),
+    (["{to_thing} {Thing} {Ending}", "{small} {Surname_Of_Thing} {Ending}", ". {Thing} {Ending} {is}"], []),
+    (["{to_thing} {Opening} {Thing}", ". {Opening} {Thing} {is}", "{to_person} {Opening} {Ending}"], []),
+    (["{stop} {Opening} {Thing} {Ending}", "{stop} {Thing} {Ending}", "the {Thing} {Other}"], []),
+    ([". {Naming} {Role}", "{naming} {Role}", ". {To_Person} {Role},", "{to_person} {Role}", "{stop} {Role}"], []),
+    (["\n{Thing} {Other} {Ending} {Opening} {Role}\n", ". {Thing} {Other}", "\n{Thing} {Thing} {Other} {Other}"], []),
+    (["{to_thing} {Thing}", "{to_thing} {Other}.", "{thing}, {Thing} {small}"], []),
+]
 _KINDS = {
-    **dict.fromkeys(["first", "initial", "middle", "last"], "person"),
+    **dict.fromkeys(["first", "given", "known", "initial", "middle", "last", "surname", "variant"], "person"),
     **dict.fromkeys(["handle", "nickname", "suffix"], "handle"),
     "id": "id",
     **dict.fromkeys(["key", "lead", "password"], "secret"),
 }
+_PHRASES = {
+    "to_person": pii_phrases.BEFORE_PEOPLE,
+    "does": pii_phrases.AFTER_PEOPLE,
+    "closing": pii_phrases.CLOSINGS,
+    "to_thing": pii_phrases.BEFORE_THINGS,
+    "is": pii_phrases.AFTER_THINGS,
+    "opening": pii_phrases.FIRST_WORDS,
+    "ending": pii_phrases.LAST_WORDS,
+    "role": pii_phrases.ROLES,
+}
+_STOP_WORDS = sorted(STOP_WORDS)
 
 STORIES_PER_TEXT = 3
 LOOK_ALIKES_PER_TEXT = 6
@@ -62,6 +95,7 @@ def with_surrogates(carrier: str, random: Random) -> tuple[str, list[Span]]:
     for openings, mentions in [
         *random.sample(_STORIES, STORIES_PER_TEXT),
         *random.sample(_LOOK_ALIKES, LOOK_ALIKES_PER_TEXT),
+        *([[f"{{stop}} {phrase} {{plain}}" for phrase in ways] for ways in story] for story in _PEOPLE + _THINGS),
     ]:
         values = _invent(random)
         again = random.choices(mentions, k=random.randint(0, MAX_MENTIONS)) if mentions else []
@@ -90,6 +124,12 @@ def _invent(random: Random) -> dict[str, str]:
     def word() -> str:
         return "".join(random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(random.randint(3, 4)))
 
+    def surname() -> str:
+        return random.choice([word(), word() + random.choice(pii_phrases.SURNAME_ENDINGS), pick(pii_phrases.SURNAMES)])
+
+    def pick(phrases: list[str]) -> str:
+        return random.choice(phrases).strip()
+
     def number() -> str:
         plain = str(random.randrange(10**8, 10**9))
         grouped = f"{plain[:3]}-{plain[3:5]}-{plain[5:]}"
@@ -99,9 +139,16 @@ def _invent(random: Random) -> dict[str, str]:
         alphabet = digits + random.choice(["abcdef", ascii_uppercase, ascii_letters])
         return "".join(random.choices(alphabet, k=random.randint(20, 64)))
 
+    last, known = word(), pick(pii_phrases.GIVEN_NAMES)
     return {
-        **{name: random.choice(words) for name, words in CUES.items()},
-        **{name: word() for name in ("first", "middle", "last", "nickname", "thing", "other")},
+        **{name: pick(words) for name, words in (CUES | _PHRASES).items()},
+        **{name: word() for name in ("first", "middle", "nickname", "thing", "other")},
+        **{name: surname() for name in ("surname", "surname_of_thing")},
+        "last": last,
+        "variant": f"{last}s",
+        "known": known,
+        "given": random.choice([known, word()]),
+        "opener": random.choice([pick(pii_phrases.OPENERS), word()]),
         "handle": f"{word()}{random.randrange(100)}",
         **{name: random.choice(ascii_uppercase) for name in ("initial", "letter")},
         "suffix": str(random.randrange(100)),
@@ -111,5 +158,5 @@ def _invent(random: Random) -> dict[str, str]:
         "lead": word()[:3],
         "password": f"{word().capitalize()}{random.randrange(1000)}",
         "small": str(random.randrange(3000)),
-        "stop": random.choice(sorted(STOP_WORDS)),
+        **{name: random.choice(_STOP_WORDS) for name in ("stop", "plain")},
     }

@@ -39,21 +39,24 @@ class Field:
 
     def beliefs(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """The chance of each label per node, and of each pair of labels per edge, by loopy sum-product."""
-        own = sum(self.node_weights.take(features, axis=1) for features in graph.features)
+        node_weights = self.node_weights.astype(np.float32)
+        own = sum(node_weights.take(features, axis=1) for features in graph.features)
         linked, senders = np.unique(np.append(graph.left, graph.right), return_inverse=True)
         edges = len(graph.kind)
         # Message i goes from left to right along edge i, and message i + edges comes back.
         receivers = np.roll(senders, edges)
-        forward = np.exp(self.edge_weights).take(graph.kind, axis=2)
+        forward = np.exp(self.edge_weights, dtype=np.float32).take(graph.kind, axis=2)
         potentials = np.concatenate([forward, forward.swapaxes(0, 1)], axis=2)
+        of_linked = own.take(linked, axis=1)
 
         def gathered(messages: np.ndarray) -> np.ndarray:
-            return own[:, linked] + [np.bincount(receivers, of_label, len(linked)) for of_label in messages]
+            received = [np.bincount(receivers, of_label, len(linked)) for of_label in messages]
+            return of_linked + np.array(received, np.float32)
 
         def without_reply(messages: np.ndarray) -> np.ndarray:
             return _softmax(gathered(messages).take(senders, axis=1) - np.roll(messages, edges, axis=1))
 
-        messages = np.zeros((len(own), 2 * edges))
+        messages = np.zeros((len(own), 2 * edges), np.float32)
         for _ in range(SWEEPS):
             sent = np.log(np.einsum("ae,abe->be", without_reply(messages), potentials))
             messages = DAMPING * messages + (1 - DAMPING) * sent

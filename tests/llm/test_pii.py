@@ -20,6 +20,7 @@ from shelfmark.llm.pii_graph import INTRODUCED, LEARNED_KINDS, REPEATED, word_ke
 from shelfmark.llm.pii_patterns import pattern_spans
 from shelfmark.llm.pii_surrogates import with_surrogates
 from shelfmark.llm.skip_chain import Field, Graph
+from tests.llm import written_sentences
 from tests.llm.support import ODD_TEXTS, documents_of, sample_rows, with_clashes
 from tests.support import sample_data
 
@@ -121,6 +122,25 @@ def test_a_mailbox_gives_a_name_away(tagger):
     assert tagged(tagger, text) == [("email", "tamsin.orrel@example.com"), ("person", "Tamsin Orrel")]
 
 
+def test_short_and_similar_names_get_skip_edges(tagger):
+    assert tagged(tagger, "Dr. Qi arrived. We then saw Qi leave.") == [("person", "Qi")] * 2
+    assert tagged(tagger, "Dr. Li arrived. Later Li left.") == [("person", "Li")] * 2
+    text = f"we saw Quillfeathers there {FILLER} said Dr. Quillfeather"
+    assert tagged(tagger, text) == [("person", "Quillfeathers"), ("person", "Quillfeather")]
+
+
+def test_names_need_no_cue_and_a_cue_makes_no_name(tagger):
+    assert tagged(tagger, "John Smith lives at 12 Baker Street.") == [("person", "John Smith")]
+    assert tagged(tagger, "Hi Anna, thanks. Best, Peter Miller") == [("person", "Anna"), ("person", "Peter Miller")]
+    for text in ("Contact Support", "Dear Customer,", "a file named Makefile", "@media (min-width: 9em) {"):
+        assert tagged(tagger, text) == []
+
+
+def test_precision_and_recall_on_hand_written_sentences(tagger):
+    precision, recall = written_sentences.scores(tagger)
+    assert precision >= 0.85 and recall >= 0.75
+
+
 def test_held_out_precision_and_recall(tagger):
     random = Random(99)
     carriers = [row["text"] for row in sample_rows("documents") if 1000 < len(row["text"]) < 3000]
