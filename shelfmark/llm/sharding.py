@@ -60,7 +60,11 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", seed: int =
 
 
 def shard_moves(rows: DataFrame, shards: int, new_shards: int, key: str = "doc_id") -> DataFrame:
-    """The ``key``, ``shard`` and ``new_shard`` of the rows that must move when the number of shards changes."""
+    """The ``key``, ``shard`` and ``new_shard`` of the rows that must move when the number of shards changes.
+
+    Rows that share a key, null included, move together, and each is listed. Other columns are not
+    read, and no rows give no rows.
+    """
     placed = rows.select(
         rows[key].alias("key"),
         shard_of(rows[key], shards).alias("shard"),

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from shelfmark.llm.language import fit_languages
 from shelfmark.model import Table
 from shelfmark.sources.scratch import folders_read
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, sample_rows, with_clashes
@@ -56,5 +57,12 @@ def test_each_stage_takes_odd_rows(spark, tmp_path, name, stage):
     assert Counter(row.doc_id for row in result.select("doc_id").collect()) == Counter(expected[name])
 
 
+def test_an_unlabelled_corpus_is_kept_or_judged_by_a_given_model(spark):
+    labelled = frame_of(spark, DOCUMENTS, [(0, "the ferry was late", "en", None), (1, "12 34", "en", None)])
+    unlabelled = labelled.selectExpr("* EXCEPT (lang)", "string(NULL) AS lang")
+    assert corpus_pipeline.filter_by_language(spark, unlabelled, "").count() == 2
+    assert corpus_pipeline.filter_by_language(spark, unlabelled, "", fit_languages(labelled)).count() == 1
+
+
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [], [])).count() == 0

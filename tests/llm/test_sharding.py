@@ -1,5 +1,6 @@
 """Jump hashing against its published form, and the laws that shards and slots obey."""
 
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -50,6 +51,8 @@ def test_sample_documents(spark):
     sizes = {row["doc_id"]: len(row["text"].encode()) + 16 for row in sample_rows("documents")}
     rows = queries.document_shards(spark, sample_data("sf0.01")).collect()
     assert {row.doc_id: row["size"] for row in rows} == sizes
+    checksums = {row["doc_id"]: zlib.crc32(row["text"].encode()) for row in sample_rows("documents")}
+    assert {row.doc_id: row.text_crc32 for row in rows} == checksums
     assert {row.shard for row in rows} == set(range(40))
     assert all(row.grown_shard in (row.shard, 40) for row in rows)
     assert_gapless(rows)
@@ -63,3 +66,10 @@ def test_odd_rows(spark):
     assert len(rows) == 2 * len(ODD_TEXTS) and len({(row.doc_id, row.shard) for row in rows}) == 2
     assert_gapless(rows)
     assert assign_shards(documents.limit(0), 40).count() == 0
+
+
+def test_moves_of_odd_rows(spark):
+    documents = with_clashes(documents_of(spark, [None] * 4, [None, None, 1, 1]))
+    moves = shard_moves(documents, 1, 10**6).collect()
+    assert [row.key for row in moves] == [None, None, 1, 1] and len(set(moves)) == 2
+    assert shard_moves(documents.limit(0), 1, 2).count() == 0

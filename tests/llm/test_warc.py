@@ -1,6 +1,7 @@
 """Archives give back what went in, byte for byte, however the work was divided."""
 
 import gzip
+import hashlib
 import re
 from random import Random
 
@@ -98,3 +99,15 @@ def test_query_against_sql(spark, tmp_path):
     write_rows(tmp_path / "pages.parquet", PAGES, [*made_up_pages(), (-1, None, None)])
     for data_dir in (str(tmp_path), sample_data("sf0.01")):
         assert_query_matches_sql(spark, queries.archived_pages, data_dir, "pages")
+
+
+def test_query_against_plain_python(spark, tmp_path):
+    pages = [*made_up_pages(), (-1, None, None)]
+    write_rows(tmp_path / "pages.parquet", PAGES, pages)
+    payloads = {page_id: (html or "").encode() for page_id, _, html in pages}
+    responses = {payload: page_id for page_id, payload in sorted(payloads.items()) if len(payload) >= 1000}
+    expected = []
+    for page_id, payload in sorted(payloads.items()):
+        kind = ("response", None) if responses.get(payload, page_id) == page_id else ("revisit", responses[payload])
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert sorted(queries.archived_pages(spark, str(tmp_path)).collect()) == expected
