@@ -77,7 +77,18 @@ def homes_of(texts: DataFrame, window: int, total_bytes: int, crowd: int = CROWD
 
     pages = texts.select("key", "text").mapInArrow(deal, "bucket bigint, crowded boolean, ranges binary")
     schema = "key bigint, start int, end int, home bigint, crowded boolean"
-    return pages.groupBy("bucket", "crowded").applyInArrow(lambda of_bucket: settle(of_bucket), schema)
+    ranges = pages.groupBy("bucket", "crowded").applyInArrow(lambda of_bucket: settle(of_bucket), schema)
+    return ranges.repartition("key").sortWithinPartitions("key").mapInArrow(_join_neighbours, schema)
+
+
+def _join_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Make one range of those that overlap in one home. Those that a batch's end parts merely stay apart."""
+    for batch in filter(len, batches):
+        batch = batch.sort_by([(name, "ascending") for name in ("key", "home", "start")])
+        keys, homes, starts, ends = (batch[name].to_numpy() for name in ("key", "home", "start", "end"))
+        firsts = np.flatnonzero(opens_run(keys) | opens_run(homes) | (starts > np.roll(ends, 1)))
+        joined = batch.take(firsts).drop_columns("end").append_column("end", pa.array(np.maximum.reduceat(ends, firsts)))
+        yield joined.select(batch.column_names)
 
 
 def _frequent_anchors(texts: DataFrame, window: int) -> KeyTable:

@@ -90,7 +90,8 @@ class RangeMinima:
 
     def between(self, firsts: np.ndarray, lasts: np.ndarray | int) -> np.ndarray:
         """The least value from each first place up to and including its last."""
-        levels = np.frexp(lasts - firsts + 1)[1].astype(np.int64) - 1
+        # The exponent of a double is the floor of its binary logarithm.
+        levels = ((lasts - firsts + 1).astype(np.float64).view(np.int64) >> 52) - 1023
         rows = levels * self._table.shape[1]
         return np.minimum(self._table.take(rows + firsts), self._table.take(rows + lasts + 1 - (1 << levels)))
 

@@ -14,6 +14,7 @@ level's text and valley positions are mapped files, which are read at random.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
 from itertools import chain, pairwise
@@ -26,9 +27,9 @@ from shelfmark.llm.spill import SpillQueue, Tape
 # With all the arrays made from it, and the queues' share, a tuple of a block takes about this much memory.
 BYTES_PER_TUPLE = 640
 BLOCKS_PER_QUEUE = 4
-# The more bands a level has, the fewer suffixes induce within their own, which is done one at a time.
-BANDS = 24
-MIN_BAND = 256
+# Each band has a fixed cost, but in a larger one more suffixes induce within it, one at a time.
+# The two balance at about this multiple of the square root of a level's length.
+BAND_FACTOR = 14
 SHORT_PREFIX = 32
 
 SYMBOL, POSITION, LCP = range(3)
@@ -54,7 +55,7 @@ def sort_suffixes(pieces: Iterable[np.ndarray], memory_bytes: int) -> Iterator[t
 
 
 def _band_size(length: int, block: int) -> int:
-    return min(max(length // BANDS, MIN_BAND), max(block // 2, 1))
+    return min(BAND_FACTOR * math.isqrt(length), max(block // 2, 1))
 
 
 def _bands(samples: np.ndarray, end: int) -> np.ndarray:
@@ -83,7 +84,7 @@ class _Level:
         return (tuples for tuples, _ in self._induce(seeds))
 
     def _tuples(self, positions: np.ndarray, common: np.ndarray | int) -> np.ndarray:
-        return np.stack(np.broadcast_arrays(self.text[positions], positions, common), axis=1).astype(self.dtype)
+        return np.stack(np.broadcast_arrays(self.text.take(positions), positions, common), axis=1, dtype=self.dtype)
 
     def _valleys(self) -> Tape:
         """Where the symbols fall and, after any number of repeats, rise again. The final 0 counts too."""
@@ -92,43 +93,41 @@ class _Level:
             piece = text[start - 1 : start + self.block]
             steps = np.append(steps[-1:], start + np.flatnonzero(piece[1:] != piece[:-1]))
             falls = text[steps] < text[steps - 1]
-            valleys.append(steps[:-1][falls[:-1] & ~falls[1:]])
+            valleys.append(steps[:-1].compress(falls[:-1] & ~falls[1:]))
         valleys.append(np.array([len(text) - 1]))
         return valleys
 
     def _induce(self, seeds: Iterable[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """All suffixes from the largest down, with whether each is small, given blocks of valleys sorted by symbol."""
-        large = (tuples[induced] for tuples, induced in _Pass(self, 1).run(seeds))
-        mirror = np.array([-1, 1, 1], self.dtype)
-        return _Pass(self, -1).run(tuples * mirror for tuples in self._turned(large))
+        large = (tuples.compress(induced, axis=0) for tuples, induced in _Pass(self, 1).run(seeds))
+        return _Pass(self, -1).run(self._turned(large))
 
     def _turned(self, blocks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        """Sorted tuples in the opposite order, each common prefix moving to the other of its two suffixes."""
+        """Sorted tuples in the opposite order: symbols are negated, and a common prefix moves to its other suffix."""
         tape, carried = Tape(self.dtype, (3,)), 0
         for tuples in blocks:
             tape.append(tuples)
         for tuples in tape.blocks(self.block, backward=True):
             shifted = np.append(carried, tuples[:, LCP])
-            tuples[:, LCP], carried = shifted[:-1], shifted[-1]
-            yield tuples
+            yield np.stack([-tuples[:, SYMBOL], tuples[:, POSITION], shifted[:-1]], axis=1, dtype=self.dtype)
+            carried = shifted[-1]
 
     def _reduced(self, valleys: Tape) -> _Level:
         """The text with one symbol per valley, which ranks the stretch from there to the next valley."""
         text, length, spacing = self.text, len(self.text), _band_size(len(valleys), self.block)
         # Valleys with one symbol are taken to agree without end, and so then do all equal stretches.
-        unsorted = (self._tuples(some[stable_order(text[some])], length) for some in valleys.blocks(self.block))
+        unsorted = (self._tuples(some[stable_order(text.take(some))], length) for some in valleys.blocks(self.block))
         bands = np.arange(0, length + self.block, self.block)
         by_position, samples = self.queue(bands, 2), []
         stretches, last_stretch, last_name, left = 0, 0, len(valleys), len(valleys) - 1
         for tuples, small in self._induce(unsorted):
             stretch = stretches + np.cumsum(tuples[:, LCP] < length)
-            rows = np.flatnonzero(small)
-            rows = rows[text[tuples[rows, POSITION] - 1] > -tuples[rows, SYMBOL]]
+            rows = np.flatnonzero(small & (text.take(tuples[:, POSITION] - 1) > -tuples[:, SYMBOL]))
             stretches = stretch[-1]
             if len(rows):
                 ranks, positions = left - np.arange(len(rows)), tuples[rows, POSITION]
                 names = np.minimum.accumulate(np.where(np.diff(stretch[rows], prepend=last_stretch), ranks, last_name))
-                by_position.push(np.stack([positions, names.astype(self.dtype)], axis=1)[stable_order(positions)])
+                by_position.push(np.stack([positions, names], axis=1, dtype=self.dtype).take(stable_order(positions), 0))
                 samples.append(names[left % spacing :: spacing].copy())
                 last_stretch, last_name, left = stretch[rows[-1]], names[-1], left - len(rows)
 
@@ -199,19 +198,20 @@ class _Pass:
         """A small band with several symbols, in memory. What it induces within itself goes through a heap."""
         queued, seeds = self._queue.pop(band), self._seeds.pop(band)
         tuples, kinds = np.concatenate([queued, seeds]), np.repeat([_QUEUED, _SEED], [len(queued), len(seeds)])
-        before = self._sign * self._text[tuples[:, POSITION] - 1]
+        before = self._sign * self._text.take(tuples[:, POSITION] - 1)
         rows = np.flatnonzero((before >= tuples[:, SYMBOL] + (kinds == _SEED)) & (before < high))
-        heap = sorted(np.stack([tuples[rows, SYMBOL], kinds[rows], rows, tuples[rows, POSITION]], axis=1).tolist())
+        rows = rows[stable_order(tuples[rows, SYMBOL])]
+        heap = list(zip(*(part.tolist() for part in (tuples[rows, SYMBOL], kinds[rows], rows, tuples[rows, POSITION]))))
         text, sign, local = memoryview(self._text), self._sign, []
         while heap:
             _, _, inducer, position = heappop(heap)
             symbol = sign * text[position - 1]
             if symbol <= sign * text[position - 2] < high:
-                heappush(heap, [symbol, _LOCAL, len(tuples) + len(local), position - 1])
-            local.append((symbol, position - 1, inducer))
+                heappush(heap, (symbol, _LOCAL, len(tuples) + len(local) // 3, position - 1))
+            local += symbol, position - 1, inducer
 
         tuples = np.concatenate([tuples, np.array(local, tuples.dtype).reshape(-1, 3)])
-        keys = 3 * tuples[:, SYMBOL] + np.append(kinds, np.full(len(local), _LOCAL))
+        keys = 3 * tuples[:, SYMBOL] + np.append(kinds, np.full(len(local) // 3, _LOCAL))
         order = stable_order(keys)
         tuples, keys = tuples.take(order, axis=0), keys[order]
         self._fill_prefixes(tuples, keys, order, is_local=order >= len(kinds))
@@ -230,7 +230,8 @@ class _Pass:
         seams = np.flatnonzero(new_key & ~new_symbol)
         common[seams] = agreement(self._text, positions[seams - 1], positions[seams])
         values = memoryview(common)
-        for row, low, high in np.stack([rows, lows, highs], axis=1)[symbols[lows] == symbols[highs]].tolist():
+        alike = symbols[lows] == symbols[highs]
+        for row, low, high in zip(rows[alike].tolist(), lows[alike].tolist(), highs[alike].tolist()):
             values[row] = 1 + min(values[low + 1 : high + 1])
         tuples[:, LCP] = common
 
@@ -240,13 +241,13 @@ class _Pass:
         It shares with the last one queued for its symbol that symbol, and all that their two inducers share.
         """
         positions = tuples[:, POSITION] - 1
-        before = self._sign * self._text[positions]
+        before = self._sign * self._text.take(positions)
         rows = spent + np.flatnonzero(before[spent:] >= least)
         rows = rows[stable_order(before[rows])]
         symbols = before[rows].astype(tuples.dtype)
         firsts = np.flatnonzero(opens_run(symbols))
         minima = RangeMinima(np.append(tuples[:, LCP], tuples.dtype.type(np.iinfo(tuples.dtype).max)))
-        starts = np.roll(rows, 1) + 1
+        starts = np.append(0, rows + 1)[:-1]
         starts[firsts] = 0
         common = minima.between(starts, rows)
 

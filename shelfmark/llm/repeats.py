@@ -5,7 +5,7 @@ streams a shard to disk and sorts its suffixes there (``induced_sort``). Equal w
 suffix array with a long enough common prefix, and in each run all but the smallest ``doc_id`` are marked.
 
 Large groups are reduced before they are sorted: of equal texts, and of equal passages with a crowded
-anchor, only the first is. A home that is still too large for a shard is spread window by window.
+anchor, only the first is. Such a home that is still too large for a shard is spread window by window.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.llm.anchors import CROWD, homes_of
 from shelfmark.llm.arrays import bounds_of
-from shelfmark.llm.bloom import might_be_in
+from shelfmark.llm.bloom import KEYS_PER_WORD, MAX_WORDS, might_be_in
 from shelfmark.llm.induced_sort import BYTES_PER_TUPLE, sort_suffixes
 from shelfmark.llm.spill import Tape
 from shelfmark.llm.tasks import limit_batches, release_memory, text_bytes, unpacked, with_whole_row
@@ -38,6 +38,7 @@ MEMORY_BYTES = 32 << 20
 # A document is known by its id and a hash of its id and text, since rows may share an id.
 _DOCUMENT = ["doc_id", "key"]
 _SPAN = [*_DOCUMENT, "start", "end"]
+_HOME = ["home", "crowded"]
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -95,11 +96,11 @@ def _removed_spans(texts: DataFrame, window: int, shard_bytes: int, memory_bytes
     firsts, copied_passages = _split_copies(passages.where("crowded"), ["home", "text"])
     passages, copied = passages.where("NOT crowded").unionByName(firsts), [copied_texts, copied_passages]
 
-    loads = passages.groupBy("home").agg(*named(load="sum(end - start)"))
-    loads = save(loads, total="coalesce(sum(load), 0)", overloaded=f"count_if(load > {shard_bytes})")
+    loads, too_much = passages.groupBy(*_HOME).agg(*named(load="sum(end - start)")), f"crowded AND load > {shard_bytes}"
+    loads = save(loads, total="coalesce(sum(load), 0)", overloaded=f"count_if({too_much})")
     size = loads.totals["total"]
     if loads.totals["overloaded"]:
-        passages = salted_join(passages, loads.rows.where(f"load > {shard_bytes}"), "home", "left")
+        passages = salted_join(passages, loads.rows.where(too_much), _HOME, "left")
         windows = save(_windows(passages.where("load IS NOT NULL"), window), count="count(*)")
         firsts, copied_windows = _split_copies(windows.rows, ["text"])
         passages, copied = union_all([passages.where("load IS NULL"), firsts]), [*copied, copied_windows]
@@ -117,13 +118,19 @@ def _removed_spans(texts: DataFrame, window: int, shard_bytes: int, memory_bytes
 
 
 def _without_copies(texts: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-    """The distinct rows whose text no earlier document has, the spans of all others, and the bytes of all."""
+    """The distinct rows whose text no earlier document has, the spans of all others, and the bytes of all.
+
+    A few of the others may stay among the first, which costs time but changes no result.
+    """
     digests = texts.selectExpr(*_DOCUMENT, "0 AS start", "length(text) AS end", "unhex(sha2(text, 256)) AS digest")
-    digests = save(digests.groupBy(*digests.columns).count(), size="coalesce(sum(end), 0)")
+    totals = {"size": "coalesce(sum(end), 0)", "texts": "count(*)", "repeated": "count_if(count > 1)"}
+    digests = save(digests.groupBy(*digests.columns).count(), **totals)
     firsts, copies = _split_copies(digests.rows, ["digest"])
-    in_doubt = might_be_in(copies.union(firsts.where("count > 1")), "key")
-    cleared = materialize(texts.where(in_doubt).join(copies, _DOCUMENT, "left_anti").distinct())
-    return texts.where(~in_doubt).unionByName(cleared), copies, digests.totals["size"]
+    if digests.totals["repeated"] or digests.totals["texts"] > MAX_WORDS * KEYS_PER_WORD:
+        originals = materialize(texts.join(firsts, _DOCUMENT, "left_semi").distinct())
+    else:
+        originals = texts.where(might_be_in(firsts, "key"))
+    return originals, copies, digests.totals["size"]
 
 
 def _split_copies(rows: DataFrame, content: list[str]) -> tuple[DataFrame, DataFrame]:
@@ -137,9 +144,8 @@ def _split_copies(rows: DataFrame, content: list[str]) -> tuple[DataFrame, DataF
 
 @tidy
 def _passages(texts: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The ``text`` of the ranges, of which those that overlap in one home become one."""
-    merged = _merged(ranges.repartition("key"), ["key", "home", "crowded"])
-    wanted = materialize(merged.groupBy("key").agg(*named(ranges="collect_list(struct(start, end, home, crowded))")))
+    """The ranges with their ``text``."""
+    wanted = materialize(ranges.groupBy("key").agg(*named(ranges="collect_list(struct(start, end, home, crowded))")))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,7 +153,7 @@ def _passages(texts: DataFrame, ranges: DataFrame) -> DataFrame:
             starts, ends, homes, crowded = ranges.flatten()
             yield _sliced(batch, rows.to_numpy(), starts.to_numpy(), ends.to_numpy(), home=homes, crowded=crowded)
 
-    with_ranges = texts.where(might_be_in(wanted, "key")).join(wanted, "key").selectExpr("*", "0 AS start")
+    with_ranges = texts.join(wanted, "key").selectExpr("*", "0 AS start")
     schema = "doc_id bigint, key bigint, start int, end int, text binary, home bigint, crowded boolean"
     return materialize(with_ranges.mapInArrow(cut, schema), ["crowded"])
 
