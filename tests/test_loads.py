@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from shelfmark.ingest.records import REJECTED_RECORDS
-from shelfmark.model import CATALOG_TABLES, DUMP_LINES, PRODUCTS, STAGED_PRODUCTS
+from shelfmark.model import CATALOG_TABLES, DUMP_LINES, PRODUCTS, REVIEWS, STAGED_PRODUCTS
 from shelfmark.plans.queries import dashboard, load_staged_batches, repair_catalog
 from shelfmark.plans.validation import RECORD_VIOLATIONS, VIOLATIONS
 from shelfmark.registry import query_sql
