@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named
-from shelfmark.operators.skew import HotKeys, hot_keys, salted_join
+from shelfmark.operators.skew import HotKeys, hot_keys, rows_per_task, salted_join
 from shelfmark.sources.scratch import materialize, save
 
 
@@ -74,9 +74,12 @@ def component_labels(edges: DataFrame) -> DataFrame:
     most_nodes = 2 * graph.totals["edges"]
     while graph.totals["edges"]:
         hot = hubs(graph.rows, graph.totals["edges"])
-        labels = materialize(_lowest_nearby(graph.rows, seed=len(levels), hot=hot))
+        # The last levels are far below one task's share, and would spend their time on empty partitions.
+        is_tiny = 10 * graph.totals["edges"] <= rows_per_task(edges.sparkSession)
+        level = graph.rows.coalesce(1) if is_tiny else graph.rows
+        labels = materialize(_lowest_nearby(level, seed=len(levels), hot=hot))
         levels.append(labels)
-        previous, graph = graph, save(merge_nodes(graph.rows, labels, hot).where("low <> high"), edges="count(*)")
+        previous, graph = graph, save(merge_nodes(level, labels, hot).where("low <> high"), edges="count(*)")
         previous.discard()
     return final_labels(levels, most_nodes) if levels else graph.rows.selectExpr("low AS node", "low AS label")
 
