@@ -93,22 +93,21 @@ def group_spellings(
 
 def near_pairs(vocabulary: DataFrame, parts: int = PARTS) -> DataFrame:
     """Every two rows, as the structs ``one`` and ``other``, whose distinct ``word`` are one edit apart."""
-    sorted_letters = vocabulary.selectExpr("struct(*) AS entry", "array_join(sort_array(split(word, '')), '') AS letters")
     # Counting in unary, a vector is the word's sorted letters, and a projection is those of the kept parts.
-    of_part = _partition_letters(vocabulary, parts)
-    choices = list(combinations(range(parts), 2))
-    projections = [F.xxhash64(F.translate("letters", of_part[i] + of_part[j], "")) for i, j in choices]
-    projected = sorted_letters.select("entry", F.array(*projections).alias("projections"))
+    words = vocabulary.selectExpr("word", "struct(*) AS entry", "array_join(sort_array(split(word, '')), '') AS letters")
+    of_part, choices = _partition_letters(vocabulary, parts), list(combinations(range(parts), 2))
+    projections = [F.xxhash64(F.lit([i, j]), F.translate("letters", of_part[i] + of_part[j], "")) for i, j in choices]
+    halves = F.array(*_halves(words.word, F.length("word")), *_halves(words.word, F.length("word") - 1))
+    hashed = materialize(words.select("entry", F.array(*projections).alias("projections"), halves.alias("halves")))
 
     # An insertion changes a single dimension, so against shorter words each part needs to be left out only once.
     covering = [choices.index((min(part, parts - 2), min(part + 1, parts - 1))) for part in range(0, parts, 2)]
-    signatures = [
-        F.struct(F.xxhash64(F.lit(choice), F.col("projections")[choice], *half).alias("signature"), longer.alias("longer"))
-        for longer, chosen in ((F.lit(0), range(len(choices))), (F.lit(1), covering))
-        for half in _halves(F.col("entry.word"), F.length("entry.word") - longer)
-        for choice in chosen
-    ]
-    signed = materialize(projected).select(F.inline(F.array(*signatures)), "entry")
+    signed = (
+        hashed.selectExpr("entry", "projections", "posexplode(halves) AS (half_no, half)")
+        .selectExpr("entry", "half_no >= 2 AS longer", "half", "posexplode(projections) AS (choice, projection)")
+        .where(~F.col("longer") | F.col("choice").isin(covering))
+        .selectExpr("xxhash64(half, projection)", "int(longer)", "entry")
+    )
     ones, others = signed.toDF("signature", "longer", "one"), signed.toDF("signature", "other_longer", "other")
     return (
         many_to_many_join(ones, others, "signature", partners_per_task(vocabulary.sparkSession))
@@ -119,10 +118,11 @@ def near_pairs(vocabulary: DataFrame, parts: int = PARTS) -> DataFrame:
     )
 
 
-def _halves(word: Column, length: Column) -> list[tuple[Column, ...]]:
-    """The two ends of a word that together have ``length`` code points, each with what tells it from others."""
+def _halves(word: Column, length: Column) -> list[Column]:
+    """Hashes of the two ends of a word that together have ``length`` code points."""
     front = F.shiftright(length, 1)
-    return [(length, F.lit(True), F.left(word, front)), (length, F.lit(False), F.right(word, length - front))]
+    ends = (F.left(word, front), F.right(word, length - front))
+    return [F.xxhash64(length, F.lit(side), end) for side, end in enumerate(ends)]
 
 
 def _partition_letters(vocabulary: DataFrame, parts: int) -> list[str]:
