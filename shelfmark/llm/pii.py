@@ -2,7 +2,7 @@
 
 Patterns find addresses and card and phone numbers. The field adds people, user names, document
 numbers, and secrets such as passwords and access tokens. It shares potentials between distant
-occurrences of a word, so that what a text introduces once is also found wherever it stands bare.
+occurrences of equal or similar words, so that what a text introduces once is also found where it stands bare.
 Each document is labelled inside one task. Finding the common words shuffles hashes and counts, and
 of the texts only those that may be repeated.
 """

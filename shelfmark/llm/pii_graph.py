@@ -156,7 +156,8 @@ class Mentions:
         affix = np.minimum(ends - starts, AFFIX_LETTERS)
         # Any word is capitalised where it opens a sentence alone, so what is known of it counts apart there.
         is_opening = (gap == _STOP) | (gap == _OTHER_GAP)
-        is_lone, size, place = is_opening & (first == last), np.minimum(last - first, 3), np.minimum(capitals - first, 3)
+        is_lone = is_opening & (first == last)
+        size, place = np.minimum(last - first, 3), np.minimum(capitals - first, 3)
         traits = [
             (keys[capitals], is_lone),
             (letters(starts, affix), is_lone),
@@ -168,6 +169,7 @@ class Mentions:
             ((mix(word_at(first - 2)) + word_at(first - 1)) * ~is_opening, gap),
             (word_at(last + 1) * (np.frombuffer(words.joined, np.uint8)[words.ends[last]] == ord(" ")), size > 2),
             ((4 * size + place).view(np.uint64), is_opening),
+            ((keys[first] == word_at(first + 1)).astype(np.uint64), size > 0),
         ]
         hashed = [mix(mix(key) + (16 * detail + number).view(np.uint64)) for number, (key, detail) in enumerate(traits)]
         is_plural = (words.folded[ends - 1] == ord("s")) & (ends - starts > AFFIX_LETTERS)

@@ -56,4 +56,6 @@ ROLES = """
     reader sales sir staff subscriber support team there unknown visitor world monday tuesday wednesday thursday
     friday saturday sunday january february march july september october november december english french german
     """.split()
-OPENERS = "after also although because before finally however later meanwhile next now please so then today when".split()
+OPENERS = """
+    after also although because before finally however later meanwhile next now please so then today when
+    """.split()

@@ -65,6 +65,7 @@ _THINGS = [
     ([". {Naming} {Role}", "{naming} {Role}", ". {To_Person} {Role},", "{to_person} {Role}", "{stop} {Role}"], []),
     (["\n{Thing} {Other} {Ending} {Opening} {Role}\n", ". {Thing} {Other}", "\n{Thing} {Thing} {Other} {Other}"], []),
     (["{to_thing} {Thing}", "{to_thing} {Other}.", "{thing}, {Thing} {small}"], []),
+    (["{thing} {Other}", "{thing} {Other}."], []),
 ]
 _KINDS = {
     **dict.fromkeys(["first", "given", "known", "initial", "middle", "last", "surname", "variant"], "person"),

@@ -1,7 +1,8 @@
 """A conditional random field on a graph with loops: belief propagation, and training by it.
 
 Neighbouring words form chains, and *skip edges* join words that are far apart (Sutton and McCallum,
-2004). All edges of one kind share one table of potentials.
+2004). All edges of one kind share one table of potentials. The messages that reach a node over edges of
+one kind are averaged, so that hundreds of bare mentions cannot outvote the one that tells what a word is.
 """
 
 from __future__ import annotations
@@ -47,6 +48,8 @@ class Field:
         receivers = np.roll(senders, edges)
         forward = np.exp(self.edge_weights, dtype=np.float32).take(graph.kind, axis=2)
         potentials = np.concatenate([forward, forward.swapaxes(0, 1)], axis=2)
+        channels = receivers * self.edge_weights.shape[2] + np.tile(graph.kind, 2)
+        shares = 1 / np.bincount(channels)[channels].astype(np.float32)
         of_linked = own.take(linked, axis=1)
 
         def gathered(messages: np.ndarray) -> np.ndarray:
@@ -59,7 +62,7 @@ class Field:
         messages = np.zeros((len(own), 2 * edges), np.float32)
         for _ in range(SWEEPS):
             sent = np.log(np.einsum("ae,abe->be", without_reply(messages), potentials))
-            messages = DAMPING * messages + (1 - DAMPING) * sent
+            messages = DAMPING * messages + (1 - DAMPING) * shares * sent
 
         ends = without_reply(messages)
         pairs = ends[:, None, :edges] * forward * ends[None, :, edges:]
