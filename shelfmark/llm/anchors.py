@@ -55,7 +55,8 @@ def homes_of(texts: DataFrame, window: int, total_bytes: int, crowd: int = CROWD
             order = stable_order(pages)
             bounds = run_bounds(pages[order])
             page = pages[order[bounds[:-1]]]
-            yield pa.record_batch({"bucket": page >> 1, "crowded": page % 2 == 1, "ranges": packed(ranges[order], bounds)})
+            runs = packed(ranges[order], bounds)
+            yield pa.record_batch({"bucket": page >> 1, "crowded": page % 2 == 1, "ranges": runs})
         release_memory()
 
     def settle(pages: pa.Table) -> pa.Table:
@@ -87,7 +88,8 @@ def _join_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         batch = batch.sort_by([(name, "ascending") for name in ("key", "home", "start")])
         keys, homes, starts, ends = (batch[name].to_numpy() for name in ("key", "home", "start", "end"))
         firsts = np.flatnonzero(opens_run(keys) | opens_run(homes) | (starts > np.roll(ends, 1)))
-        joined = batch.take(firsts).drop_columns("end").append_column("end", pa.array(np.maximum.reduceat(ends, firsts)))
+        last_ends = pa.array(np.maximum.reduceat(ends, firsts))
+        joined = batch.take(firsts).drop_columns("end").append_column("end", last_ends)
         yield joined.select(batch.column_names)
 
 
@@ -98,7 +100,8 @@ def _frequent_anchors(texts: DataFrame, window: int) -> KeyTable:
             yield pa.record_batch({"anchor": anchors.view(np.int64), "count": counts})
 
     sample = texts.where(F.pmod("key", SAMPLE_SPACING) == 0).select("key", "text")
-    counts = sample.mapInArrow(count, "anchor bigint, count bigint").groupBy("anchor").agg(F.sum("count").alias("count"))
+    of_batches = sample.mapInArrow(count, "anchor bigint, count bigint")
+    counts = of_batches.groupBy("anchor").agg(F.sum("count").alias("count"))
     largest = counts.where(F.col("count") >= SAMPLED_CROWD).orderBy(F.desc("count")).limit(MAX_SAMPLED_ANCHORS)
     return KeyTable(largest.toArrow()["anchor"].to_numpy().view(np.uint64))
 

@@ -53,7 +53,8 @@ def mine_collocations(
         .join(absorbed.selectExpr("lang", "part AS phrase"), ["lang", "phrase"], "left_anti")
     )
     sizes = materialize(counts.where("phrase = ''").selectExpr("lang", "count AS n").hint("rebalance"))
-    return salted_join(scored, sizes, "lang").select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
+    sized = salted_join(scored, sizes, "lang")
+    return sized.select("lang", "phrase", "a", "weakest.l", "weakest.r", "n", "weakest.score")
 
 
 def best_collocations(collocations: DataFrame, k: int) -> DataFrame:

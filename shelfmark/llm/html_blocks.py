@@ -183,7 +183,8 @@ class _PageReader(HTMLParser):
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self.blocks.append(Block(text, self._linked_length / len(text), self._open_blocks[-1], self._wrapped_in))
+                link_density = self._linked_length / len(text)
+                self.blocks.append(Block(text, link_density, self._open_blocks[-1], self._wrapped_in))
             self._pieces, self._wrapped_in, self._linked_length, self._after_break = [], None, 0, False
 
 

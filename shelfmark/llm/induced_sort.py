@@ -127,7 +127,8 @@ class _Level:
             if len(rows):
                 ranks, positions = left - np.arange(len(rows)), tuples[rows, POSITION]
                 names = np.minimum.accumulate(np.where(np.diff(stretch[rows], prepend=last_stretch), ranks, last_name))
-                by_position.push(np.stack([positions, names], axis=1, dtype=self.dtype).take(stable_order(positions), 0))
+                named = np.stack([positions, names], axis=1, dtype=self.dtype)
+                by_position.push(named.take(stable_order(positions), axis=0))
                 samples.append(names[left % spacing :: spacing].copy())
                 last_stretch, last_name, left = stretch[rows[-1]], names[-1], left - len(rows)
 

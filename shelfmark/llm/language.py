@@ -99,7 +99,8 @@ def fit_languages(labelled: DataFrame, max_entries: int = MAX_ENTRIES) -> Langua
     language = pc.index_in(found["lang"], value_set=pa.array(languages, found["lang"].type)).to_numpy()
     order, seen = stable_order(language), found["count"].to_numpy()
     means = np.bincount(language, seen, len(languages)) / (BUCKETS >> dropped_bits) + SMOOTHING
-    log_odds, unseen = (np.log(odds).astype(np.float32) for odds in ((seen + SMOOTHING) / means[language], SMOOTHING / means))
+    log_odds = np.log((seen + SMOOTHING) / means[language]).astype(np.float32)
+    unseen = np.log(SMOOTHING / means).astype(np.float32)
     bounds, buckets = bounds_of(np.bincount(language)), found["bucket"].to_numpy()[order]
     return LanguageModel(tuple(languages), dropped_bits, bounds, buckets, log_odds[order], unseen)
 

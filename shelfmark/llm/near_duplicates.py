@@ -164,13 +164,14 @@ class _Search:
         followers = placed.selectExpr("place", "sketch", "explode(leaders) AS leader").where("leader <> place.node")
         leaders = placed.selectExpr("node AS leader", "place AS other", "sketch AS leader_sketch")
         distance = " + ".join(f"bit_count(sketch[{i}] ^ leader_sketch[{i}])" for i in range(SKETCH_LONGS))
-        close = self.join(followers, leaders, "leader").where(f"place.label <> other.label AND {distance} <= {max_distance}")
+        apart = self.join(followers, leaders, "leader").where("place.label <> other.label")
+        close = apart.where(f"{distance} <= {max_distance}")
         chosen = close.groupBy("place").agg(*named(other="min(other)"))
         both_ends = chosen.selectExpr("stack(2, place, other.block, other, place.block) AS (place, partner)")
         return both_ends.select("place.*", "partner").selectExpr("node", "label", *_TWO_BLOCKS).distinct()
 
     def _open_buckets(self, nodes: DataFrame) -> Saved:
-        """The buckets with several components, with the ``largest`` of those and the nodes ``inside`` and ``outside`` it."""
+        """The buckets with several components, with the ``largest`` and the nodes ``inside`` and ``outside`` it."""
         sizes = named(inside="max(count)", outside="sum(count) - max(count)", largest="max_by(label, count)")
         components = nodes.selectExpr("label", "explode(buckets) AS bucket").groupBy("bucket", "label").count()
         buckets = components.groupBy("bucket").agg(*sizes).where("outside > 0")
@@ -229,7 +230,7 @@ class _Search:
         return merged.selectExpr("low", "high", "explode(nodes) AS node").join(nodes.select("node", "label"), "node")
 
     def _merged(self, nodes: DataFrame, requests: DataFrame, texts: DataFrame) -> DataFrame:
-        """The nodes with new labels, given each ``node`` and ``label`` that the blocks ``low`` and ``high`` must compare."""
+        """The nodes with new labels, given each ``node`` and ``label`` that blocks ``low`` and ``high`` compare."""
         meetings = requests.join(texts, "node")
         edges = per_group(meetings, ["low", "high"], partial(_link_sets, self.scheme), "low long, high long")
         labelled = self.join(nodes.drop("leaders"), component_labels(edges).toDF("label", "merged"), "label", "left")

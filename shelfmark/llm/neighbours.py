@@ -149,7 +149,8 @@ def _route(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
             query, tree = np.divmod(asked + rows[0] * outline.trees, max(outline.trees, 1))
             requests = batch.select(["query_no", "vector", "depth", "least"]).take(query)
             range_numbers = pa.array(outline.range_numbers[first[query, tree] + step])
-            yield requests.append_column("string", pa.array(strings[query, tree])).append_column("range_no", range_numbers)
+            requests = requests.append_column("string", pa.array(strings[query, tree]))
+            yield requests.append_column("range_no", range_numbers)
 
 
 def _search_ranges(wanted: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -197,7 +198,8 @@ class _Range:
 
     def _nodes(self, strings: np.ndarray, depths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         spans = 1 << HASH_BITS - depths.astype(np.int64)
-        return np.searchsorted(self._strings, strings & -spans), np.searchsorted(self._strings, (strings & -spans) + spans)
+        prefixes = strings & -spans
+        return np.searchsorted(self._strings, prefixes), np.searchsorted(self._strings, prefixes + spans)
 
 
 def _best(queries: np.ndarray, least: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:

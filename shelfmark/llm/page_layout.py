@@ -192,7 +192,8 @@ class Layout:
         return [box for box in whole if box in large and _is_content(box)][:1]
 
     def _has_titled_text_before(self, element: Element) -> bool:
-        titles, paragraphs = self._headings(_TITLE_RANKS, self._set_aside), self._totals(self._paragraphs, self._set_aside)
+        titles = self._headings(_TITLE_RANKS, self._set_aside)
+        paragraphs = self._totals(self._paragraphs, self._set_aside)
         return bool(titles.before(element) and paragraphs.before(element))
 
 

@@ -94,7 +94,8 @@ def count_phrases(
     limit_batches(spark)
     lang, text = F.coalesce(documents.lang.cast("string"), F.lit(NO_LANGUAGE)), text_bytes(documents.text)
     dealt = documents.select(lang.alias("lang"), text.alias("text"), F.pmod(F.xxhash64(text), shards).alias("shard"))
-    corpus = save(dealt.dropna().sortWithinPartitions("shard", "lang"), ["shard"], size="coalesce(sum(length(text)), 0)")
+    in_order = dealt.dropna().sortWithinPartitions("shard", "lang")
+    corpus = save(in_order, ["shard"], size="coalesce(sum(length(text)), 0)")
     size = corpus.totals["size"]
     buckets = max(math.ceil(size / bucket_bytes), spark.sparkContext.defaultParallelism)
     slots = np.full(min(size // BYTES_PER_SLOT + (1 << 16), max_slots), _NEVER, np.uint8)
@@ -122,7 +123,9 @@ def count_phrases(
     return frequent.withColumn("phrase", frequent.phrase.cast("string"))
 
 
-def _scan(shared: Broadcast, scan: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(
+    shared: Broadcast, scan: int, schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Pages with each chunk's counts of the phrases that are active in this scan."""
     schedule: Schedule = shared.value
     for batch in batches:
@@ -204,7 +207,8 @@ def _new_slots(pages: DataFrame, shared: Broadcast) -> np.ndarray:
                 slots = schedule.slots_of(_hashes_of(phrases, lang, schedule.max_words - 1)).ravel()
                 slots = np.sort(slots[schedule.slots[slots] == _NEVER])
                 starts = run_bounds(slots >> 6)[:-1]
-                yield pa.record_batch({"word": slots[starts] >> 6, "bits": np.bitwise_or.reduceat(1 << slots % 64, starts)})
+                bits = np.bitwise_or.reduceat(1 << slots % 64, starts)
+                yield pa.record_batch({"word": slots[starts] >> 6, "bits": bits})
 
     words = pages.where("frequent").mapInArrow(bitmap, "word bigint, bits bigint")
     found = words.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()

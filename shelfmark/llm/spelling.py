@@ -94,7 +94,8 @@ def group_spellings(
 def near_pairs(vocabulary: DataFrame, parts: int = PARTS) -> DataFrame:
     """Every two rows, as the structs ``one`` and ``other``, whose distinct ``word`` are one edit apart."""
     # Counting in unary, a vector is the word's sorted letters, and a projection is those of the kept parts.
-    words = vocabulary.selectExpr("word", "struct(*) AS entry", "array_join(sort_array(split(word, '')), '') AS letters")
+    letters = "array_join(sort_array(split(word, '')), '') AS letters"
+    words = vocabulary.selectExpr("word", "struct(*) AS entry", letters)
     of_part, choices = _partition_letters(vocabulary, parts), list(combinations(range(parts), 2))
     projections = [F.xxhash64(F.lit([i, j]), F.translate("letters", of_part[i] + of_part[j], "")) for i, j in choices]
     halves = F.array(*_halves(words.word, F.length("word")), *_halves(words.word, F.length("word") - 1))

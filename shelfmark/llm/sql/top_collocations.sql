@@ -21,6 +21,7 @@ scored AS (
         JOIN counts x ON x.lang = c.lang AND x.words = c.words[1:k]
         JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
     QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
-SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, phrase, a, l, r, n, score
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
 FROM scored JOIN totals USING (lang)
 QUALIFY rank <= 2000

@@ -23,7 +23,7 @@ class SuffixArray:
         self.order = _sort_suffixes(self.tokens)
 
     def search(self, pattern: np.ndarray, max_length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """Follow every suffix of ``pattern``, which ends in ``NO_TOKEN``, for as long as it occurs, up to ``max_length``.
+        """Follow every suffix of ``pattern``, which ends in ``NO_TOKEN``, while it occurs, up to ``max_length``.
 
         For each ``length`` from 1 this yields the ``starts`` in the pattern whose next ``length``
         tokens occur, and the range from ``low`` to ``high`` of ``order`` that lists where.

@@ -25,7 +25,8 @@ def brute_force(rows, max_words, min_count):
 
 def made_up_rows():
     random = Random(1)
-    words, gaps = ["a", "A", "É", "é", "\0", *(f"w{n}" for n in range(200))], [" "] * 12 + ["\t", "  ", ". ", "\r", "?!"]
+    words = ["a", "A", "É", "é", "\0", *(f"w{n}" for n in range(200))]
+    gaps = [" "] * 12 + ["\t", "  ", ". ", "\r", "?!"]
     weights = [1 / rank for rank in range(1, len(words) + 1)]
 
     def text():

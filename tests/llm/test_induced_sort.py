@@ -2,6 +2,8 @@
 
 import os
 import tracemalloc
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from random import Random
 
 import numpy as np
@@ -56,18 +58,18 @@ def test_hard_texts(name, block):
     assert induced(HARD_TEXTS[name], block) == plainly(HARD_TEXTS[name])
 
 
-def test_memory_does_not_grow_with_the_shard():
-    def peak(words):
-        text = np.frombuffer(" ".join(made_up_words(Random(2), words, 3000) * 2).encode(), np.uint8)
-        tracemalloc.start()
-        try:
-            assert sum(len(positions) for positions, _ in sort_suffixes([text], 2 << 20)) == len(text)
-            return tracemalloc.get_traced_memory()[1]
-        finally:
-            tracemalloc.stop()
+def peak_while_sorting(text, memory_bytes):
+    tracemalloc.start()
+    blocks = sort_suffixes([np.frombuffer(text, np.uint8)], memory_bytes)
+    assert sum(len(positions) for positions, _ in blocks) == len(text)
+    return tracemalloc.get_traced_memory()[1]
 
-    # The tuples alone take twelve bytes per byte of text, or 5 MB.
-    assert peak(40_000) < 2.5 * (1 << 20)
+
+def test_memory_stays_within_its_budget():
+    # The tuples alone take twelve bytes per byte of text, or 5 MB. A process of its own keeps other tests out.
+    text = " ".join(made_up_words(Random(2), 40_000, 3000) * 2).encode()
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        assert pool.submit(peak_while_sorting, text, 2 << 20).result() < 2.5 * (1 << 20)
 
 
 def test_equal_keys_leave_the_queue_in_the_order_they_came():

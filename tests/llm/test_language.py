@@ -58,7 +58,7 @@ def test_the_chosen_languages_are_the_best_of_all_subsets():
     for _ in range(60):
         spoken = random.choice(5, 200, p=random.dirichlet([0.4] * 5))
         likelihoods = np.exp(random.normal(size=(5, 200)) + 4 * np.eye(5)[:, spoken])
-        fits = {subset: fit_shares(likelihoods[list(subset)])[1] - 2 * len(subset) * math.log(201) for subset in subsets}
+        fits = {some: fit_shares(likelihoods[list(some)])[1] - 2 * len(some) * math.log(201) for some in subsets}
         chosen = select_mixture(likelihoods, np.log(likelihoods).sum(axis=1), penalty=2)
         assert tuple(sorted(chosen)) == max(fits, key=fits.get)
 

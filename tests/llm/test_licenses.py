@@ -121,7 +121,10 @@ def test_fingerprints_propose_nearly_all_that_aligning_everywhere_finds():
 
     random, exhaustive, wanted, found = Random(8), Exhaustive(standard_templates()), 0, 0
     for template in standard_templates() * 2:
-        words = [random.choice(["", "other", f"{word} also"]) if random.random() < 0.1 else word for word in template.text.split()]
+        words = [
+            random.choice(["", "other", f"{word} also"]) if random.random() < 0.1 else word
+            for word in template.text.split()
+        ]
         text = " ".join([*made_up_words(random, 5), *words, *made_up_words(random, 5)])
         everywhere, proposed = ({match[2] for match in index.scan([text], 0.8)[0]} for index in (exhaustive, INDEX))
         wanted, found = wanted + len(everywhere), found + len(everywhere & proposed)

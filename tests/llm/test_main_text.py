@@ -73,7 +73,8 @@ def test_sections_may_be_named_after_any_topic(box):
 
 def test_no_word_is_cut_out_of_a_block():
     sentence = "<p>The <a id='share-price' href='/x'>share price</a> fell.</p>"
-    code = "<pre><code><span class='hljs-comment'># add</span>\nx + 1</code></pre><pre><i class='comment'># end</i></pre>"
+    code = "<pre><code><span class='hljs-comment'># add</span>\nx + 1</code></pre>"
+    code += "<pre><i class='comment'># end</i></pre>"
     found = good_blocks(f"<article>{POST}{sentence}{code}<p>{PROSE}</p></article>")
     assert found[3:-1] == ["The share price fell.", "# add x + 1", "# end"]
 

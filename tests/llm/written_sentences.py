@@ -70,7 +70,8 @@ def scores(tagger):
     found, wanted = set(), set()
     for number, marked in enumerate(SENTENCES):
         text = re.sub(r"[][]", "", marked)
-        truth = [(name.start() - 2 * n, name.end() - 2 * n - 2) for n, name in enumerate(re.finditer(r"\[.*?]", marked))]
+        names = enumerate(re.finditer(r"\[.*?]", marked))
+        truth = [(name.start() - 2 * earlier, name.end() - 2 * earlier - 2) for earlier, name in names]
         people = [(start, end) for kind, start, end in tagger.tag([text])[0] if kind == "person"]
         for words, spans in ((wanted, truth), (found, people)):
             words.update((number, word.start()) for span in spans for word in re.compile(r"\w+").finditer(text, *span))
