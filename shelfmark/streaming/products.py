@@ -100,19 +100,24 @@ def live_placeholders(link_feed: DataFrame, product_feed: DataFrame, products: D
     return LiveTable(folder, PLACEHOLDERS, firsts.where("first_linked_at IS NOT NULL").selectExpr("*", status))
 
 
-def live_listings(product_feed: DataFrame, review_feed: DataFrame, products: DataFrame, folder: str) -> LiveTable:
+def live_listings(
+    product_feed: DataFrame, review_feed: DataFrame, products: DataFrame, folder: str, salts: int = 64
+) -> LiveTable:
     """Each product that ``products`` lacks, with its reviews before and in the 24 hours after its listing.
 
     A late row can move a listing earlier, and its first day with it. A join cannot take back what
     it has emitted, so reviews are counted against every time that a listing has had, and the
     earliest time's counts are shown.
+
+    Nothing tells which new product will be hot, so each one's reviews are spread over ``salts`` state
+    keys. Only the few listings are repeated for that. The number must stay the same for a folder.
     """
     earliest = _of_new_products(product_feed, products, folder, listed_at="min(received_at)")
     listings = Relay(f"{folder}/steps/listed", earliest, lambda changed: {LISTING_TIMES: changed})
 
     times = listings.watch(LISTING_TIMES).dropDuplicates()
     reviews = review_feed.select("asin", "seq", "received_at", "rating")
-    matched = join_streams(reviews, times, "asin").dropDuplicates([*LISTING_TIMES.columns, "seq"])
+    matched = join_streams(reviews, times, "asin", salts).dropDuplicates([*LISTING_TIMES.columns, "seq"])
     first_day = "received_at >= listed_at AND unix_micros(received_at) - unix_micros(listed_at) < 86400000000"
     counts = named(
         early="count_if(received_at < listed_at)",

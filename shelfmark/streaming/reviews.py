@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import listed, named, union_all
@@ -10,7 +12,7 @@ from shelfmark.operators.constraints import rejection_reason
 from shelfmark.reports.common import PANEL_ORDERS, review_panels, reviewer_leaderboard
 from shelfmark.sources.store import Changes
 from shelfmark.streaming.live_table import LiveTable, Stored
-from shelfmark.streaming.relay import Relay, join_streams, seed
+from shelfmark.streaming.relay import Relay, join_streams, lasting_hot_keys, seed
 
 UNIQUE_REVIEWS = Table("reviews", f"{REVIEWS.schema}, seq bigint", REVIEWS.key)
 DAILY_RATINGS = Table(
@@ -31,7 +33,7 @@ FEED_HEALTH = Table(
 
 IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in REVIEWS.required)
 
-REVIEW_NUMBERS_PER_RANGE = 4_096
+HEATS_PER_ROUND = 64
 
 
 def first_copies(review_feed: DataFrame, **details: str) -> DataFrame:
@@ -76,28 +78,32 @@ def live_daily_ratings(review_feed: DataFrame, folder: str) -> LiveTable:
     return LiveTable(folder, DAILY_RATINGS, ratings, relays=[changes])
 
 
-def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5) -> LiveTable:
+def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5, rounds: int = 2) -> LiveTable:
     """Each asin's most-helpful-reviews panel.
 
     An earlier copy can correct a review, which may then have to make way for any other. So all
-    reviews stay in the state, in ranges of review numbers. A range passes on its own best and its
-    corrected reviews, and the panel is chosen from what the asin's ranges have passed on.
+    reviews stay in the state, as a tournament: a hash of its key deals each into a *heat*, which passes
+    its own best and its corrected reviews on to the next of the ``rounds``. A first heat holds one in
+    ``HEATS_PER_ROUND ** rounds`` of a product's reviews, and a later one only what its heats have passed on.
     """
     gathered = named(reviews=f"collect_set(struct({listed(UNIQUE_REVIEWS.columns)}))")
-    in_range = f"asin, review_no DIV {REVIEW_NUMBERS_PER_RANGE}"
 
-    def contenders(ranges: DataFrame) -> dict[Table, DataFrame]:
-        reviews = first_copies(ranges.selectExpr("inline(reviews)"), copies="count(*)")
-        places = (f"row_number() OVER (PARTITION BY {in_range} ORDER BY {order})" for order in PANEL_ORDERS.values())
+    def contenders(heat: str, heats: DataFrame) -> dict[Table, DataFrame]:
+        reviews = first_copies(heats.selectExpr("inline(reviews)"), copies="count(*)").selectExpr("*", heat)
+        places = (f"row_number() OVER (PARTITION BY asin, heat ORDER BY {order})" for order in PANEL_ORDERS.values())
         placed = reviews.selectExpr("*", f"least({listed(places)}) AS place")
         return {UNIQUE_REVIEWS: placed.where(f"place <= {k} OR copies > 1")}
 
     def apply(products: DataFrame, stored: Stored) -> Changes:
         return Changes(upsert={PANELS: review_panels(first_copies(products.selectExpr("inline(reviews)")), k)})
 
-    numbered = review_feed.where(IS_COMPLETE).selectExpr("*", f"struct({in_range}) AS review_range")
-    best = Relay(f"{folder}/steps/contenders", numbered.groupBy("review_range").agg(*gathered), contenders)
-    return LiveTable(folder, PANELS, best.watch(UNIQUE_REVIEWS).groupBy("asin").agg(*gathered), apply, [best])
+    entrants, relays = review_feed.where(IS_COMPLETE), []
+    for to_go in range(rounds, 0, -1):
+        heat = f"pmod(xxhash64({listed(REVIEWS.key)}), {HEATS_PER_ROUND**to_go}) AS heat"
+        heats = entrants.selectExpr("*", heat).groupBy("asin", "heat").agg(*gathered)
+        relays.append(Relay(f"{folder}/steps/heats-{to_go}", heats, partial(contenders, heat)))
+        entrants = relays[-1].watch(UNIQUE_REVIEWS)
+    return LiveTable(folder, PANELS, entrants.groupBy("asin").agg(*gathered), apply, relays)
 
 
 def live_leaderboard(
@@ -105,15 +111,17 @@ def live_leaderboard(
 ) -> LiveTable:
     """Each group's ``k`` most active customers, over the stored ``reviews`` and the feed together.
 
-    The stored tables are read into the state once, as they are when the folder is first used.
+    The stored tables are read into the state once, as they are when the folder is first used. A
+    product is spread over as many more tasks as its stored reviews call for.
     Counts only grow, so the new leaders are among the old ones and those whose count just changed.
     """
     stored_keys = seed(reviews.select(*REVIEWS.key), f"{folder}/seeds/reviews")
     groups = seed(products.select("asin", "group_name"), f"{folder}/seeds/products")
     new_keys = review_feed.where(IS_COMPLETE).select(*REVIEWS.key).union(stored_keys).dropDuplicates()
+    hot = lasting_hot_keys(reviews, "asin", f"{folder}/seeds/hot_products.json")
     added = Relay(
         f"{folder}/steps/added",
-        join_streams(new_keys, groups, "asin").select(*REVIEW_COUNTS.key),
+        join_streams(new_keys, groups, "asin", hot=hot).select(*REVIEW_COUNTS.key),
         lambda grouped: {REVIEW_COUNTS: grouped.groupBy(*REVIEW_COUNTS.key).agg(*named(review_count="count(*)"))},
         output_mode="append",
     )

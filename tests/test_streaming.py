@@ -16,7 +16,7 @@ from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_tables, watch_table
 from shelfmark.streaming import products, queries, reviews
 from shelfmark.streaming.live_table import LiveTable
-from shelfmark.streaming.relay import Relay
+from shelfmark.streaming.relay import Relay, lasting_hot_keys
 from tests.brute_force import stored_tables
 from tests.small_dump import write_text
 from tests.support import (
@@ -126,6 +126,27 @@ def test_a_corrected_review_makes_way_for_one_that_had_left_the_panel(spark, tmp
     assert leaders == [{1}, {2}, {1}]
 
 
+def test_the_largest_state_value_stays_level_when_a_product_has_ten_times_the_reviews(spark, tmp_path):
+    def largest_value(count):
+        folder = tmp_path / str(count)
+        rows = [(seq, 1, NEW_YEAR, "A", date(2024, 1, 1), f"C{seq}", 0, 5, 9, seq) for seq in range(count)]
+        write_rows(folder / "inbox/0.parquet", STAGED_REVIEWS, rows)
+        live = reviews.live_review_panels(watch_table(spark, folder / "inbox", STAGED_REVIEWS), str(folder / "live"))
+        live.catch_up()
+        assert {row.helpful for row in live.read().collect()} == set(range(count - 5, count))
+        states = [spark.read.format("statestore").load(str(state.parent)) for state in folder.rglob("state")]
+        return max(state.selectExpr("max(length(to_json(value)))").first()[0] for state in states)
+
+    assert largest_value(30_000) < 1.2 * largest_value(3_000)
+
+
+def test_a_product_with_many_stored_reviews_keeps_its_salts(strained, tmp_path):
+    stored, path = frame_of(strained, "asin string", [("HOT",)] * 90 + [("B",)]), str(tmp_path / "hot.json")
+    first = lasting_hot_keys(stored, "asin", path)
+    assert list(first.salts.values()) == [10]
+    assert lasting_hot_keys(stored.limit(0), "asin", path) == first
+
+
 def test_rejected_rows_reach_the_quarantine_once_and_old_files_are_not_ignored(spark, tmp_path):
     live = reviews.live_reviews(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
     write_rows(tmp_path / "inbox/new.parquet", STAGED_REVIEWS, [staged_review(1, 1, None), staged_review(2, 2, 0)])
