@@ -83,7 +83,8 @@ def _moves_with_company(reviews: DataFrame, days_apart: int, min_products: int,
     crowds = days.selectExpr(*_CELL, f"if({several}, sum(moves) OVER {near}, NULL) AS crowd").dropna()
     shared = materialize(salted_join(moves, crowds, _CELL))
 
-    by_share = f"({min_share.numerator} * count(DISTINCT asin) + {min_share.denominator - 1}) DIV {min_share.denominator}"
+    part, whole = min_share.as_integer_ratio()
+    by_share = f"({part} * count(DISTINCT asin) + {whole - 1}) DIV {whole}"
     needs = moves.groupBy("customer_id").agg(*named(need=f"greatest({min_products}, {by_share}, 1)"))
     accounts = shared.groupBy("customer_id").agg(*named(reach="count(DISTINCT asin)")).join(needs, "customer_id")
     return materialize(salted_join(shared, accounts.where("reach >= need"), "customer_id"))
@@ -95,7 +96,8 @@ def _candidate_pairs(moves: DataFrame, days_apart: int) -> DataFrame:
     An account leaves out fewer moves than it needs, so it meets each ally on one of the others.
     """
     # An account has far fewer sizes of crowd than moves, so even a very busy one makes a small window.
-    spared = f"crowd > {SMALL_CROWD} AND sum(count) OVER (PARTITION BY customer_id ORDER BY crowd DESC) < need AS spared"
+    as_crowded = "sum(count) OVER (PARTITION BY customer_id ORDER BY crowd DESC)"
+    spared = f"crowd > {SMALL_CROWD} AND {as_crowded} < need AS spared"
     limits = (
         moves.groupBy("customer_id", "need", "crowd")
         .count()

@@ -88,7 +88,8 @@ def products_around(
     """
     owners = (incoming[table].select("asin") for table in APPEND_ONLY_TABLES)
     targets = incoming.similar_products.selectExpr("similar_asin AS asin")
-    keys = materialize(union_all([incoming.products.select("asin", "product_id"), *owners, targets, *other_ids]).distinct())
+    mentioned = union_all([incoming.products.select("asin", "product_id"), *owners, targets, *other_ids])
+    keys = materialize(mentioned.distinct())
     holders = written.join(keys.select("product_id").dropna(), "product_id", "left_semi")
     return materialize(look_up(materialize(keys.select("asin").union(holders.select("asin")))))
 

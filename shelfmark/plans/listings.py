@@ -58,7 +58,7 @@ def differences(parsed: DataFrame, files: DataFrame, ledger: Ledger) -> DataFram
     if not ledger.loaded:
         return present.selectExpr("*", "true AS changed", "false AS was_loaded")
 
-    known = ledger.read(LISTINGS).join(files, FILE_KEY).select(*LISTING_KEY, "was_loaded", "run_no", "record_no", "hash")
+    known = ledger.read(LISTINGS).select(*LISTING_KEY, "run_no", "record_no", "hash").join(files, FILE_KEY)
     now, before = "run_no IS NULL", "max_by(struct(hash, record_no), run_no)"
     values = [name for name in present.columns if name not in LISTING_KEY]
     return (

@@ -288,7 +288,7 @@ class _StagedRun(_Run):
     """A file's stamp is a hash of its rows. A row of a changed file is new unless a changed file had it before."""
 
     def load(self, staged_dir: str, batches_per_pass: int) -> LoadReport:
-        staged = [self._hashed(rows) for rows in read_tables(self._store.spark, staged_dir, *STAGED_TABLES, verify=True)]
+        staged = list(map(self._hashed, read_tables(self._store.spark, staged_dir, *STAGED_TABLES, verify=True)))
         hashes = union_all(rows.select(*FILE_KEY, "asin", "row_hash") for rows in staged)
         content = "xxhash64(sum(CAST(row_hash AS decimal(20))))"
         files = self._ledger.changed_files(hashes.groupBy(*FILE_KEY).agg(*named(stamp=content)))

@@ -21,7 +21,8 @@ from tests.support import assert_same_rows, shuffled_by, write_data_folder, writ
 def record(product_id, asin, title="t", ratings=(), links=""):
     lines = [f"Id:   {product_id}", f"ASIN: {asin}", f"title: {title}", f"similar: 0 {links}", "categories: 1"]
     lines += ["|Shop[1]|Shelf[2]", f"reviews: total: 9 downloaded: {len(ratings)}"]
-    return "\n".join(lines + [f"2020-1-1 customer: C rating: {rating} votes: 0 helpful: 0" for rating in ratings]) + "\n"
+    lines += [f"2020-1-1 customer: C rating: {rating} votes: 0 helpful: 0" for rating in ratings]
+    return "\n".join(lines) + "\n"
 
 
 def relisting(product_id, asin, title="t"):
