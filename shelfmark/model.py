@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,10 +20,13 @@ MAX_LENGTH = {
 # The shop's featured product, which the ``queries`` modules describe unless they are given another.
 FEATURED_ASIN = "0412730953"
 
+# A column's name and its type, which is a plain one or an array of flat structs.
+_COLUMN = re.compile(r"(\w+)\s+(array<struct<[^>]*>>|[^,\s]+)")
+
 
 @dataclass(frozen=True)
 class Table:
-    """A flat table: its Spark DDL schema, its primary key and the columns that must not be null."""
+    """A table: its Spark DDL schema, its primary key and the columns that must not be null."""
 
     name: str
     schema: str
@@ -31,7 +35,7 @@ class Table:
 
     @property
     def types(self) -> dict[str, str]:
-        return dict(column.split() for column in self.schema.split(","))
+        return dict(_COLUMN.findall(self.schema))
 
     @property
     def columns(self) -> list[str]:

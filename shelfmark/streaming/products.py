@@ -10,10 +10,12 @@ from shelfmark.ingest.records import REJECTED_RECORDS, parse_records
 from shelfmark.model import PRODUCTS, Table
 from shelfmark.operators.constraints import rejection_reason, too_long
 from shelfmark.operators.merge import latest_per_key
+from shelfmark.operators.skew import rows_per_task
 from shelfmark.sources.dump_files import file_fragments, watch_dump
 from shelfmark.sources.store import Changes
+from shelfmark.streaming.arrivals import first_arrivals, for_every_block, in_newest_blocks
 from shelfmark.streaming.live_table import LiveTable, Stored
-from shelfmark.streaming.relay import Relay, join_streams, seed
+from shelfmark.streaming.relay import Relay, lasting, seed
 
 UPDATED_PRODUCTS = Table("products", f"{PRODUCTS.schema}, last_seq bigint, change_count bigint", PRODUCTS.key)
 CRAWLED_PRODUCTS = Table(
@@ -29,9 +31,10 @@ NEW_LISTINGS = Table(
     "asin string, listed_at timestamp, early_count bigint, first_day_count bigint, first_day_rating double",
     key=("asin",),
 )
-LISTING_TIMES = Table("listing_times", "asin string, listed_at timestamp")
+LISTING_TIMES = Table("listing_times", "asin string, block bigint, listed_at timestamp")
+LISTING_REVIEWS = Table("listing_reviews", "asin string, block bigint, received_at timestamp, rating int")
 LISTING_COUNTS = Table(
-    "listing_counts", f"{LISTING_TIMES.schema}, early bigint, first_day bigint, ratings bigint, stars bigint"
+    "listing_counts", "asin string, listed_at timestamp, early bigint, first_day bigint, ratings bigint, stars bigint"
 )
 
 
@@ -100,24 +103,33 @@ def live_placeholders(link_feed: DataFrame, product_feed: DataFrame, products: D
     return LiveTable(folder, PLACEHOLDERS, firsts.where("first_linked_at IS NOT NULL").selectExpr("*", status))
 
 
-def live_listings(
-    product_feed: DataFrame, review_feed: DataFrame, products: DataFrame, folder: str, salts: int = 64
-) -> LiveTable:
+def live_listings(product_feed: DataFrame, review_feed: DataFrame, products: DataFrame, folder: str) -> LiveTable:
     """Each product that ``products`` lacks, with its reviews before and in the 24 hours after its listing.
 
     A late row can move a listing earlier, and its first day with it. A join cannot take back what
     it has emitted, so reviews are counted against every time that a listing has had, and the
     earliest time's counts are shown.
 
-    Nothing tells which new product will be hot, so each one's reviews are spread over ``salts`` state
-    keys. Only the few listings are repeated for that. The number must stay the same for a folder.
+    The join keeps each review once, and none of a stored product. A product's reviews lie in as many
+    blocks as they need, each of one task's share as that was set when the folder was first used.
     """
-    earliest = _of_new_products(product_feed, products, folder, listed_at="min(received_at)")
-    listings = Relay(f"{folder}/steps/listed", earliest, lambda changed: {LISTING_TIMES: changed})
+    spark = review_feed.sparkSession
+    block_rows = lasting(spark, rows_per_task(spark), f"{folder}/seeds/block_rows")
+
+    def in_blocks(new_reviews: DataFrame, touched: DataFrame) -> dict[Table, DataFrame]:
+        new_products = touched.where("stored IS NULL")
+        return {
+            LISTING_TIMES: for_every_block(new_products.where("listed_at IS NOT NULL"), block_rows),
+            LISTING_REVIEWS: in_newest_blocks(new_reviews, new_products, block_rows),
+        }
 
-    times = listings.watch(LISTING_TIMES).dropDuplicates()
     reviews = review_feed.select("asin", "seq", "received_at", "rating")
-    matched = join_streams(reviews, times, "asin", salts).dropDuplicates([*LISTING_TIMES.columns, "seq"])
+    facts = union_all([product_feed.selectExpr("asin", "received_at AS offered_at"), _stored_asins(products, folder)])
+    arrivals = first_arrivals(
+        f"{folder}/steps/listed", reviews, facts, in_blocks, listed_at="min(offered_at)", stored="max(stored)"
+    )
+
+    matched = arrivals.watch(LISTING_REVIEWS).join(arrivals.watch(LISTING_TIMES).dropDuplicates(), ["asin", "block"])
     first_day = "received_at >= listed_at AND unix_micros(received_at) - unix_micros(listed_at) < 86400000000"
     counts = named(
         early="count_if(received_at < listed_at)",
@@ -127,8 +139,8 @@ def live_listings(
     )
     counted = Relay(
         f"{folder}/steps/counted",
-        union_all([matched, listings.watch(LISTING_TIMES)]),
-        lambda rows: {LISTING_COUNTS: rows.groupBy(*LISTING_TIMES.columns).agg(*counts)},
+        union_all([matched, arrivals.watch(LISTING_TIMES)]),
+        lambda rows: {LISTING_COUNTS: rows.groupBy("asin", "listed_at").agg(*counts)},
         output_mode="append",
     )
 
@@ -140,12 +152,15 @@ def live_listings(
         first_day_count="sum(first_day)",
         first_day_rating="try_divide(sum(stars), sum(ratings))",
     )
-    updates = counted.watch(LISTING_COUNTS).groupBy(*LISTING_TIMES.columns).agg(*totals)
-    return LiveTable(folder, NEW_LISTINGS, updates, apply, [listings, counted])
+    updates = counted.watch(LISTING_COUNTS).groupBy("asin", "listed_at").agg(*totals)
+    return LiveTable(folder, NEW_LISTINGS, updates, apply, [arrivals, counted])
 
 
 def _of_new_products(feed: DataFrame, products: DataFrame, folder: str, **aggregates: str) -> DataFrame:
     """Updates of the named SQL aggregates for each asin that ``products`` lacked when the folder was first used."""
-    stored = seed(products.selectExpr("asin", "true AS stored"), f"{folder}/seeds/products")
-    by_product = union_all([feed, stored]).where("asin IS NOT NULL").groupBy("asin")
+    by_product = union_all([feed, _stored_asins(products, folder)]).where("asin IS NOT NULL").groupBy("asin")
     return by_product.agg(*named(**aggregates, stored="max(stored)")).where("stored IS NULL").drop("stored")
+
+
+def _stored_asins(products: DataFrame, folder: str) -> DataFrame:
+    return seed(products.selectExpr("asin", "true AS stored"), f"{folder}/seeds/products")

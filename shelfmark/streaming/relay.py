@@ -7,7 +7,6 @@ then finds what it needs in Spark's keyed state, and none reads the history agai
 
 from __future__ import annotations
 
-import json
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -16,14 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelfmark.model import Table
-from shelfmark.operators.skew import HotKeys, hot_keys
 from shelfmark.sources.files import Location
 from shelfmark.sources.scratch import save, tidy
 from shelfmark.sources.tables import stream_options, watch_table
 
-# Any key may turn hot after the state is laid out, so all get at least this many salts.
-JOIN_SALTS = 8
-
 
 @dataclass(frozen=True)
 class Relay:
@@ -70,21 +65,12 @@ def seed(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.readStream.schema(rows.schema).options(**stream_options(None)).parquet(folder)
 
 
-def lasting_hot_keys(rows: DataFrame, key: str, path: str) -> HotKeys:
-    """The keys that were hot in ``rows`` at the first call. They lay out a state, so they are kept at ``path``."""
-    kept = Location(rows.sparkSession, path)
+def lasting(spark: SparkSession, number: int, path: str) -> int:
+    """The ``number`` of the first call. It lays out a state, so it is kept at ``path``."""
+    kept = Location(spark, path)
     if not kept.exists():
-        kept.write_once(json.dumps(list(hot_keys(rows, key).salts.items())))
-    return HotKeys(dict(json.loads(kept.read_text())))
-
-
-def join_streams(
-    many: DataFrame, few: DataFrame, key: str, salts: int = JOIN_SALTS, hot: HotKeys = HotKeys({})
-) -> DataFrame:
-    """An inner join that never forgets a row. Each key of ``many`` has ``salts`` state keys, and a ``hot`` one more."""
-    scattered = hot.scatter(many, [key]).selectExpr("*", f"int(pmod(xxhash64(*), {salts})) AS salt")
-    replicated = hot.replicate(few, [key]).selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt")
-    return scattered.join(replicated, [*hot.join_columns([key]), "salt"]).drop("salt", hot.column)
+        kept.write_once(str(number))
+    return int(kept.read_text())
 
 
 def computed(micro_batch: DataFrame, spark: SparkSession) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.model import REVIEWS, Table
 from shelfmark.operators.constraints import rejection_reason
-from shelfmark.reports.common import PANEL_ORDERS, review_panels, reviewer_leaderboard
+from shelfmark.operators.merge import latest_per_key
+from shelfmark.reports.common import PANEL_ORDERS, review_panels, reviewer_leaderboard, reviews_per_customer_and_group
 from shelfmark.sources.store import Changes
+from shelfmark.streaming.arrivals import first_arrivals
 from shelfmark.streaming.live_table import LiveTable, Stored
-from shelfmark.streaming.relay import Relay, join_streams, lasting_hot_keys, seed
+from shelfmark.streaming.relay import Relay, seed
 
 UNIQUE_REVIEWS = Table("reviews", f"{REVIEWS.schema}, seq bigint", REVIEWS.key)
 DAILY_RATINGS = Table(
@@ -20,6 +22,9 @@ DAILY_RATINGS = Table(
 )
 RATING_CHANGES = Table("rating_changes", "asin string, review_date date, reviews bigint, stars bigint")
 PANELS = Table("panels", f"label string, position bigint, {REVIEWS.schema}", ("asin", "label", "position"))
+HEAT_LEADERS = Table(
+    "heat_leaders", f"asin string, heat bigint, version bigint, reviews array<struct<{UNIQUE_REVIEWS.schema}>>"
+)
 REVIEW_COUNTS = Table(
     "review_counts", "customer_id string, group_name string, review_count bigint", ("customer_id", "group_name")
 )
@@ -36,16 +41,15 @@ IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in REVIEWS.require
 HEATS_PER_ROUND = 64
 
 
-def first_copies(review_feed: DataFrame, **details: str) -> DataFrame:
-    """Each review key's row of the lowest ``seq`` so far, with the named SQL aggregates over all its rows.
+def first_copies(review_feed: DataFrame) -> DataFrame:
+    """Each review key's row of the lowest ``seq`` so far.
 
     ``dropDuplicates`` would keep whichever copy arrives first, which differs from run to run.
     """
     firsts = review_feed.groupBy(*REVIEWS.key).agg(
-        *named(**{column: f"min_by({column}, seq)" for column in ("rating", "votes", "helpful")}, seq="min(seq)"),
-        *named(**details),
+        *named(**{column: f"min_by({column}, seq)" for column in ("rating", "votes", "helpful")}, seq="min(seq)")
     )
-    return firsts.selectExpr(*UNIQUE_REVIEWS.columns, *details)
+    return firsts.selectExpr(*UNIQUE_REVIEWS.columns)
 
 
 def live_reviews(review_feed: DataFrame, folder: str) -> LiveTable:
@@ -58,10 +62,11 @@ def live_reviews(review_feed: DataFrame, folder: str) -> LiveTable:
 def live_daily_ratings(review_feed: DataFrame, folder: str) -> LiveTable:
     """Each asin's review count and mean rating per day. A late review corrects its own day only.
 
-    The state of a review holds its versions, each with the time of the micro-batch that brought
-    it. So it can tell what the review counted for before, and pass on just the difference.
+    The state of a review holds its distinct versions, each with the time of the micro-batch that first
+    brought it. So it can tell what the review counted for before, and pass on just the difference.
     """
-    versions = review_feed.where(IS_COMPLETE).groupBy(*REVIEWS.key)
+    distinct = review_feed.where(IS_COMPLETE).select(*REVIEWS.key, "seq", "rating").dropDuplicates()
+    versions = distinct.groupBy(*REVIEWS.key)
     counted = versions.agg(*named(seen="collect_set(struct(seq, rating, now() AS at))")).selectExpr(
         *DAILY_RATINGS.key,
         "array_min(seen).rating AS rating",
@@ -83,27 +88,34 @@ def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5, rounds:
 
     An earlier copy can correct a review, which may then have to make way for any other. So all
     reviews stay in the state, as a tournament: a hash of its key deals each into a *heat*, which passes
-    its own best and its corrected reviews on to the next of the ``rounds``. A first heat holds one in
-    ``HEATS_PER_ROUND ** rounds`` of a product's reviews, and a later one only what its heats have passed on.
+    its leaders on to the next of the ``rounds``. A first heat holds one in ``HEATS_PER_ROUND ** rounds``
+    of a product's reviews. A later one has a seat for each of its heats, with only the newest list of
+    leaders from there, so its size is bounded however many reviews arrive or are corrected.
     """
     gathered = named(reviews=f"collect_set(struct({listed(UNIQUE_REVIEWS.columns)}))")
+    seats = (f"max_by(reviews, if(seat = {seat}, version, NULL))" for seat in range(HEATS_PER_ROUND))
+    seated = named(reviews=f"flatten(array_compact(array({listed(seats)})))")
+    version = named(version="count(*)")
 
-    def contenders(heat: str, heats: DataFrame) -> dict[Table, DataFrame]:
-        reviews = first_copies(heats.selectExpr("inline(reviews)"), copies="count(*)").selectExpr("*", heat)
+    def leaders(heats: DataFrame) -> dict[Table, DataFrame]:
+        entrants = heats.selectExpr("heat", "version", "inline(reviews)").repartition("asin", "heat")
+        reviews = latest_per_key(entrants, [*REVIEWS.key, "heat", "version"], "~seq")
         places = (f"row_number() OVER (PARTITION BY asin, heat ORDER BY {order})" for order in PANEL_ORDERS.values())
         placed = reviews.selectExpr("*", f"least({listed(places)}) AS place")
-        return {UNIQUE_REVIEWS: placed.where(f"place <= {k} OR copies > 1")}
+        return {HEAT_LEADERS: placed.where(f"place <= {k}").groupBy("asin", "heat", "version").agg(*gathered)}
 
-    def apply(products: DataFrame, stored: Stored) -> Changes:
-        return Changes(upsert={PANELS: review_panels(first_copies(products.selectExpr("inline(reviews)")), k)})
+    def apply(finals: DataFrame, stored: Stored) -> Changes:
+        return Changes(upsert={PANELS: review_panels(finals.selectExpr("inline(reviews)"), k)})
 
-    entrants, relays = review_feed.where(IS_COMPLETE), []
+    dealt = f"pmod(xxhash64({listed(REVIEWS.key)}), {HEATS_PER_ROUND**rounds}) AS heat"
+    promoted = (f"heat DIV {HEATS_PER_ROUND} AS heat", f"heat % {HEATS_PER_ROUND} AS seat")
+    heats = review_feed.where(IS_COMPLETE).selectExpr("*", dealt).groupBy("asin", "heat").agg(*version, *gathered)
+    relays = []
     for to_go in range(rounds, 0, -1):
-        heat = f"pmod(xxhash64({listed(REVIEWS.key)}), {HEATS_PER_ROUND**to_go}) AS heat"
-        heats = entrants.selectExpr("*", heat).groupBy("asin", "heat").agg(*gathered)
-        relays.append(Relay(f"{folder}/steps/heats-{to_go}", heats, partial(contenders, heat)))
-        entrants = relays[-1].watch(UNIQUE_REVIEWS)
-    return LiveTable(folder, PANELS, entrants.groupBy("asin").agg(*gathered), apply, relays)
+        relays.append(Relay(f"{folder}/steps/heats-{to_go}", heats, leaders))
+        passed_on = relays[-1].watch(HEAT_LEADERS).selectExpr("* EXCEPT (heat)", *promoted)
+        heats = passed_on.groupBy("asin", "heat").agg(*version, *seated)
+    return LiveTable(folder, PANELS, heats, apply, relays)
 
 
 def live_leaderboard(
@@ -111,19 +123,19 @@ def live_leaderboard(
 ) -> LiveTable:
     """Each group's ``k`` most active customers, over the stored ``reviews`` and the feed together.
 
-    The stored tables are read into the state once, as they are when the folder is first used. A
-    product is spread over as many more tasks as its stored reviews call for.
+    The stored tables are read into the state once, as they are when the folder is first used. It
+    holds each review key and each product once, and no product's reviews together.
     Counts only grow, so the new leaders are among the old ones and those whose count just changed.
     """
+
+    def counted(new_keys: DataFrame, touched: DataFrame) -> dict[Table, DataFrame]:
+        return {REVIEW_COUNTS: reviews_per_customer_and_group(touched.where("stored"), new_keys)}
+
     stored_keys = seed(reviews.select(*REVIEWS.key), f"{folder}/seeds/reviews")
-    groups = seed(products.select("asin", "group_name"), f"{folder}/seeds/products")
-    new_keys = review_feed.where(IS_COMPLETE).select(*REVIEWS.key).union(stored_keys).dropDuplicates()
-    hot = lasting_hot_keys(reviews, "asin", f"{folder}/seeds/hot_products.json")
-    added = Relay(
-        f"{folder}/steps/added",
-        join_streams(new_keys, groups, "asin", hot=hot).select(*REVIEW_COUNTS.key),
-        lambda grouped: {REVIEW_COUNTS: grouped.groupBy(*REVIEW_COUNTS.key).agg(*named(review_count="count(*)"))},
-        output_mode="append",
+    keys = review_feed.where(IS_COMPLETE).select(*REVIEWS.key).union(stored_keys)
+    groups = seed(products.selectExpr("asin", "group_name", "true AS stored"), f"{folder}/seeds/products")
+    added = first_arrivals(
+        f"{folder}/steps/added", keys, groups, counted, group_name="max(group_name)", stored="max(stored)"
     )
 
     def combine(aggregate: str, *counts: DataFrame) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.errors import StreamingQueryException
 from shelfmark.cli import main
 from shelfmark.ingest.records import REJECTED_RECORDS
 from shelfmark.model import PRODUCTS, REVIEWS, STAGED_PRODUCTS, STAGED_REVIEWS, STAGED_SIMILAR
+from shelfmark.operators.skew import ROWS_PER_TASK_SETTING
 from shelfmark.registry import query_sql
 from shelfmark.sources.store import TableStore
 from shelfmark.sources.tables import read_tables, watch_table
 from shelfmark.streaming import products, queries, reviews
 from shelfmark.streaming.live_table import LiveTable
-from shelfmark.streaming.relay import Relay, lasting_hot_keys
+from shelfmark.streaming.relay import Relay
 from tests.brute_force import stored_tables
 from tests.small_dump import write_text
 from tests.support import (
@@ -53,6 +54,12 @@ def staged_review(seq, review_no, helpful, asin="A"):
     return seq, 1, NEW_YEAR, asin, date(2024, 1, 1), "C", review_no, 5, 9, helpful
 
 
+def state_of(spark, relay, operator="stateStoreSave", **options):
+    checkpoint = f"{relay.folder}/checkpoint"
+    found = spark.read.format("state-metadata").load(checkpoint).where(f"operatorName = '{operator}'").first()
+    return spark.read.format("statestore").options(operatorId=found.operatorId, **options).load(checkpoint)
+
+
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_result_does_not_depend_on_the_order_of_arrival(spark, awkward_dir, tmp_path, name):
     build, feeds, stored = LIVE_TABLES[name]
@@ -140,11 +147,69 @@ def test_the_largest_state_value_stays_level_when_a_product_has_ten_times_the_re
     assert largest_value(30_000) < 1.2 * largest_value(3_000)
 
 
-def test_a_product_with_many_stored_reviews_keeps_its_salts(strained, tmp_path):
-    stored, path = frame_of(strained, "asin string", [("HOT",)] * 90 + [("B",)]), str(tmp_path / "hot.json")
-    first = lasting_hot_keys(stored, "asin", path)
-    assert list(first.salts.values()) == [10]
-    assert lasting_hot_keys(stored.limit(0), "asin", path) == first
+def test_correcting_every_review_of_a_product_does_not_enlarge_its_final(spark, tmp_path):
+    live = reviews.live_review_panels(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
+    count, sizes = 5_000, []
+    deliveries = [
+        ([staged_review(count + number, number, number) for number in range(count)], range(count - 5, count)),
+        ([staged_review(number, number, count - number) for number in range(count)], range(5)),
+    ]
+    for increment, (rows, leaders) in enumerate(deliveries):
+        write_rows(tmp_path / f"inbox/{increment}.parquet", STAGED_REVIEWS, rows)
+        live.catch_up()
+        assert {row.review_no for row in live.read().collect()} == set(leaders)
+        final = spark.read.format("statestore").load(f"{live.folder}/checkpoints/updates")
+        sizes.append(final.selectExpr("length(to_json(value))").first()[0])
+    assert sizes[1] < 1.1 * sizes[0]
+
+
+def test_the_leaderboard_holds_each_review_and_product_once_and_spreads_a_hot_product(spark, tmp_path):
+    rows = [staged_review(number, number, 0) for number in range(4_000)]
+    write_rows(tmp_path / "inbox/0.parquet", STAGED_REVIEWS, rows[2_000:] * 2)
+    stored = frame_of(spark, REVIEWS, [row[3:] for row in rows[:3_000]])
+    catalog = frame_of(spark, PRODUCTS, [("A", 1, None, None, "Book")])
+    feed = watch_table(spark, tmp_path / "inbox", STAGED_REVIEWS)
+    live = reviews.live_leaderboard(feed, stored, catalog, str(tmp_path / "live"))
+    first_step, _ = live.catch_up()
+    assert_same_rows(live.read().collect(), [("C", "Book", len(rows), 1)])
+    assert sum(state.numRowsTotal for state in first_step.lastProgress.stateOperators) == len(rows) + 1
+    shares = state_of(spark, live.relays[0]).groupBy("partition_id").count().collect()
+    assert len(shares) == 8 and max(count for _, count in shares) < 1.2 * len(rows) / 8
+
+
+def test_a_new_product_gets_more_blocks_as_it_turns_hot_and_a_late_listing_reaches_them_all(spark, tmp_path):
+    def deliver(numbers, listing_hour, share):
+        arrivals = [(n, 1, NEW_YEAR + timedelta(hours=n % 100), *staged_review(n, n, 0)[3:]) for n in numbers]
+        of_stored = [staged_review(-n - 1, n, 0, "OLD") for n in numbers]
+        listing = (listing_hour, 1, NEW_YEAR + timedelta(hours=listing_hour), "A", None, None, None, None)
+        write_rows(tmp_path / f"{STAGED_REVIEWS.name}/{listing_hour}.parquet", STAGED_REVIEWS, arrivals + of_stored)
+        write_rows(tmp_path / f"{STAGED_PRODUCTS.name}/{listing_hour}.parquet", STAGED_PRODUCTS, [listing])
+        session = spark.newSession()
+        session.conf.set(ROWS_PER_TASK_SETTING, share)
+        feeds = [watch_table(session, tmp_path / table.name, table) for table in (STAGED_PRODUCTS, STAGED_REVIEWS)]
+        catalog = frame_of(session, PRODUCTS, [("OLD", 1, None, None, None)])
+        live = products.live_listings(*feeds, catalog, str(tmp_path / "live"))
+        live.catch_up()
+        kept = state_of(session, live.relays[1], "symmetricHashJoin", joinSide="left")
+        return live.read().collect(), [count for _, count in kept.groupBy("key").count().collect()]
+
+    table, blocks = deliver(range(1_000), listing_hour=50, share=500)
+    assert_same_rows(table, [("A", NEW_YEAR + timedelta(hours=50), 500, 240, 5.0)])
+    assert sum(blocks) == 1_000 and max(blocks) < 600
+    # The first reviews come again, and the session's share no longer is the one that laid out the state.
+    table, blocks = deliver(range(10_000), listing_hour=10, share=1_000_000)
+    assert_same_rows(table, [("A", NEW_YEAR + timedelta(hours=10), 1_000, 2_400, 5.0)])
+    assert sum(blocks) == 10_000 and max(blocks) < 600
+
+
+def test_a_review_that_is_delivered_again_adds_nothing_to_its_state(spark, tmp_path):
+    live = reviews.live_daily_ratings(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
+    for delivery in range(2):
+        write_rows(tmp_path / f"inbox/{delivery}.parquet", STAGED_REVIEWS, [staged_review(1, 1, 0)])
+        live.catch_up()
+    assert live.read().first().review_count == 1
+    (review,) = state_of(spark, live.relays[0]).collect()
+    assert review.value == state_of(spark, live.relays[0], batchId=0).first().value
 
 
 def test_rejected_rows_reach_the_quarantine_once_and_old_files_are_not_ignored(spark, tmp_path):
