@@ -41,6 +41,11 @@ def spark(tmp_path_factory):
             "spark.ui.retainedJobs": "5000",
             "spark.ui.retainedStages": "10000",
             "spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false",
+            # On a local disk, Hadoop starts several helper processes for each file of a stream's checkpoint.
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         }
