@@ -54,6 +54,15 @@ class LiveTable:
                 queries[-1].stop()
         return queries
 
+    def unused_folders(self) -> list[str]:
+        """Catch up, and list the folders that no step will read again: passed-on micro-batches and old versions.
+
+        A live table never deletes them. Doing so now and then, while nobody reads an older version, frees
+        their storage and keeps short the listing that each step makes at every trigger.
+        """
+        self.catch_up()
+        return [*(folder for relay in self.relays for folder in relay.passed_on()), *self._store.unused_folders()]
+
     @tidy
     def take_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Commit one micro-batch, unless that has happened already."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -33,6 +33,7 @@ class Relay:
     convert: Callable[[DataFrame], Mapping[Table, DataFrame]]
     output_mode: str = "update"
     stateful: bool = True
+    watched: set[Table] = field(default_factory=set)
 
     def writer(self) -> DataStreamWriter:
         writer = self.source.writeStream.outputMode(self.output_mode).foreachBatch(self.take_batch)
@@ -46,6 +47,7 @@ class Relay:
 
     def watch(self, table: Table) -> DataFrame:
         """The rows of one table as a stream, for the next step."""
+        self.watched.add(table)
         return watch_table(self.source.sparkSession, str(self._outbox(table)), table)
 
     def read(self, table: Table) -> DataFrame:
@@ -53,6 +55,11 @@ class Relay:
         reader = self.source.sparkSession.read.schema(table.schema).option("recursiveFileLookup", "true")
         return reader.parquet(str(self._outbox(table)))
 
+    def passed_on(self) -> list[str]:
+        """The folders written for the next step. Those of a table that no step watches are results, and not listed."""
+        outboxes = map(self._outbox, self.watched)
+        return sorted(str(outbox / name) for outbox in outboxes for name in outbox.names())
+
     def _outbox(self, table: Table) -> Location:
         outbox = Location(self.source.sparkSession, f"{self.folder}/{table.name}")
         outbox.make_folder()

@@ -1,6 +1,7 @@
 """Live tables under the conditions that the plain replay does not create: reordering and crashes."""
 
 import os
+import shutil
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from functools import partial
@@ -212,6 +213,19 @@ def test_a_review_that_is_delivered_again_adds_nothing_to_its_state(spark, tmp_p
     assert review.value == state_of(spark, live.relays[0], batchId=0).first().value
 
 
+def test_a_live_table_goes_on_without_its_unused_folders(spark, tmp_path):
+    feed = open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS)
+    stored = frame_of(spark, REVIEWS, [staged_review(0, 0, 0)[3:]])
+    catalog = frame_of(spark, PRODUCTS, [("A", 1, None, None, "Book")])
+    live = reviews.live_leaderboard(feed, stored, catalog, str(tmp_path / "live"))
+    for last in (1, 2):
+        write_rows(tmp_path / f"inbox/{last}.parquet", STAGED_REVIEWS, [staged_review(n, n, 0) for n in (1, last)])
+        for folder in live.unused_folders():
+            shutil.rmtree(folder.removeprefix("file:"))
+        assert not list((tmp_path / "live/steps").rglob("*.parquet"))
+        assert_same_rows(live.read().collect(), [("C", "Book", last + 1, 1)])
+
+
 def test_rejected_rows_reach_the_quarantine_once_and_old_files_are_not_ignored(spark, tmp_path):
     live = reviews.live_reviews(open_inbox(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
     write_rows(tmp_path / "inbox/new.parquet", STAGED_REVIEWS, [staged_review(1, 1, None), staged_review(2, 2, 0)])
@@ -238,6 +252,7 @@ def test_a_late_dump_file_does_not_overwrite_a_later_record(spark, tmp_path):
     rejected = (9, "batch_no=9/z.txt", 2, "faulty", 0, "Id:   x\nASIN: C")
     (parser,) = products.live_dump_products(spark, str(tmp_path / "inbox"), str(tmp_path / "live")).relays
     assert_same_rows(parser.read(REJECTED_RECORDS).collect(), [rejected])
+    assert [folder.split("/")[-2] for folder in parser.passed_on()] == [products.CRAWLED_PRODUCTS.name] * 2
 
 
 def test_rejected_product_changes_reach_the_quarantine_whole(spark, tmp_path):
