@@ -22,9 +22,9 @@ DAILY_RATINGS = Table(
 )
 RATING_CHANGES = Table("rating_changes", "asin string, review_date date, reviews bigint, stars bigint")
 PANELS = Table("panels", f"label string, position bigint, {REVIEWS.schema}", ("asin", "label", "position"))
-HEAT_LEADERS = Table(
-    "heat_leaders", f"asin string, heat bigint, version bigint, reviews array<struct<{UNIQUE_REVIEWS.schema}>>"
-)
+# A ``standing`` is a version of fixed width, so that the newest sorts last, and then the leaders as JSON.
+# Spark generates far less code for a state of many such texts than for as many arrays of structs.
+STANDINGS = Table("standings", "asin string, heat bigint, standing string")
 REVIEW_COUNTS = Table(
     "review_counts", "customer_id string, group_name string, review_count bigint", ("customer_id", "group_name")
 )
@@ -39,6 +39,7 @@ FEED_HEALTH = Table(
 IS_COMPLETE = " AND ".join(f"{column} IS NOT NULL" for column in REVIEWS.required)
 
 HEATS_PER_ROUND = 64
+VERSION_DIGITS = 19
 
 
 def first_copies(review_feed: DataFrame) -> DataFrame:
@@ -93,8 +94,10 @@ def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5, rounds:
     leaders from there, so its size is bounded however many reviews arrive or are corrected.
     """
     gathered = named(reviews=f"collect_set(struct({listed(UNIQUE_REVIEWS.columns)}))")
-    seats = (f"max_by(reviews, if(seat = {seat}, version, NULL))" for seat in range(HEATS_PER_ROUND))
-    seated = named(reviews=f"flatten(array_compact(array({listed(seats)})))")
+    seats = listed(f"max(if(seat = {seat}, standing, NULL))" for seat in range(HEATS_PER_ROUND))
+    packed = f"lpad(version, {VERSION_DIGITS}, '0') || to_json(reviews) AS standing"
+    unpacked = f"from_json(substr(taken, {VERSION_DIGITS + 1}), 'array<struct<{UNIQUE_REVIEWS.schema}>>')"
+    seated = named(reviews=f"flatten(transform(array_compact(array({seats})), taken -> {unpacked}))")
     version = named(version="count(*)")
 
     def leaders(heats: DataFrame) -> dict[Table, DataFrame]:
@@ -102,7 +105,8 @@ def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5, rounds:
         reviews = latest_per_key(entrants, [*REVIEWS.key, "heat", "version"], "~seq")
         places = (f"row_number() OVER (PARTITION BY asin, heat ORDER BY {order})" for order in PANEL_ORDERS.values())
         placed = reviews.selectExpr("*", f"least({listed(places)}) AS place")
-        return {HEAT_LEADERS: placed.where(f"place <= {k}").groupBy("asin", "heat", "version").agg(*gathered)}
+        leading = placed.where(f"place <= {k}").groupBy("asin", "heat", "version").agg(*gathered)
+        return {STANDINGS: leading.selectExpr("asin", "heat", packed)}
 
     def apply(finals: DataFrame, stored: Stored) -> Changes:
         return Changes(upsert={PANELS: review_panels(finals.selectExpr("inline(reviews)"), k)})
@@ -113,7 +117,7 @@ def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5, rounds:
     relays = []
     for to_go in range(rounds, 0, -1):
         relays.append(Relay(f"{folder}/steps/heats-{to_go}", heats, leaders))
-        passed_on = relays[-1].watch(HEAT_LEADERS).selectExpr("* EXCEPT (heat)", *promoted)
+        passed_on = relays[-1].watch(STANDINGS).selectExpr("* EXCEPT (heat)", *promoted)
         heats = passed_on.groupBy("asin", "heat").agg(*version, *seated)
     return LiveTable(folder, PANELS, heats, apply, relays)
 

@@ -164,6 +164,17 @@ def test_correcting_every_review_of_a_product_does_not_enlarge_its_final(spark,
     assert sizes[1] < 1.1 * sizes[0]
 
 
+def test_odd_values_pass_through_the_heats_unchanged(spark, tmp_path):
+    days = [date(1, 1, 1), date(1582, 10, 10), date(9999, 12, 31)]
+    customers = ["", 'a"\\\n\0', " é\U0001f4d6 "]
+    odd = [("A", day, customer, 2**63 - 1, 0, -1, -(2**31)) for day, customer in zip(days, customers)]
+    write_rows(tmp_path / "inbox/0.parquet", STAGED_REVIEWS, [(seq, 1, NEW_YEAR, *row) for seq, row in enumerate(odd)])
+    feed = watch_table(spark, tmp_path / "inbox", STAGED_REVIEWS)
+    live = reviews.live_review_panels(feed, str(tmp_path / "live"), rounds=1)
+    live.catch_up()
+    assert_same_rows(live.read().select(*REVIEWS.columns).collect(), odd * 2)
+
+
 def test_the_leaderboard_holds_each_review_and_product_once_and_spreads_a_hot_product(spark, tmp_path):
     rows = [staged_review(number, number, 0) for number in range(4_000)]
     write_rows(tmp_path / "inbox/0.parquet", STAGED_REVIEWS, rows[2_000:] * 2)
