@@ -35,6 +35,7 @@ IMPLIED_ENDS = {
 
 # In these, classes only colour the syntax.
 CODE_TAGS = ("code", "pre")
+NAMING_ATTRIBUTES = ("class", "id", "itemprop")
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Classes such as "has-sidebar", "tag-social" or "comments-open" describe surroundings, a topic or a state.
@@ -54,7 +55,7 @@ class Element:
     first: int
     end: int = 0
     role: str | None = None
-    # Each class and the id, as lower-case words.
+    # Each class, the id and each item property, as lower-case words.
     names: tuple[tuple[str, ...], ...] = ()
     id: tuple[str, ...] = ()
     # Whether text directly in here is left out, or is part of a link.
@@ -125,9 +126,9 @@ class _PageReader(HTMLParser):
             unread=around.unread or unread and tag not in ("html", "body"),
             linked=around.linked or tag == "a" and "href" in attributes,
         )
-        if ("class" in attributes or "id" in attributes) and not any(map(self._open_tags.get, CODE_TAGS)):
-            names = _MODIFIER_CLASS.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            element.names = tuple(filter(None, map(name_words, names.split())))
+        names = attributes and " ".join(filter(None, map(attributes.get, NAMING_ATTRIBUTES)))
+        if names and not any(map(self._open_tags.get, CODE_TAGS)):
+            element.names = tuple(filter(None, map(name_words, _MODIFIER_CLASS.sub("", names).split())))
             element.id = name_words(attributes.get("id", ""))
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -189,5 +190,6 @@ class _PageReader(HTMLParser):
 
 
 def _hides(attributes: dict[str, str]) -> bool:
-    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    # What is hidden "until-found" is only folded away.
+    hidden = attributes.get("hidden", "until-found") != "until-found" or attributes.get("aria-hidden") == "true"
     return hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")))

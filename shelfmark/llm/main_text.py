@@ -82,6 +82,10 @@ def good_blocks(html: str, rules: Rules = Rules()) -> list[str]:
     """The texts of the blocks that belong to the page's article."""
     blocks, elements = read_page(html)
     own, paragraphs = list(map(rules.points, blocks)), list(map(rules.is_paragraph, blocks))
+    # A heading often links to its own text. Unlike one in a list of links, it has a paragraph right below.
+    for place, (block, heads_paragraph) in enumerate(zip(blocks, paragraphs[1:])):
+        if heads_paragraph and block.element.tag in HEADINGS:
+            own[place] = max(own[place], FRAGMENT)
     layout = Layout(blocks, elements, paragraphs, [points == PROSE for points in own])
     # An advert or a sidebar that the markup gives away says nothing about the blocks beside it.
     labelled = [

@@ -6,8 +6,9 @@ is about "related work". So a mark is believed only as far as the text inside it
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
-from itertools import accumulate
+from itertools import accumulate, product
 
 from shelfmark.llm.html_blocks import HEADINGS, Block, Element, name_words
 
@@ -36,7 +37,23 @@ FURNITURE_NAMES = COMMENT_NAMES | frozenset(
 VAGUE_NAMES = frozenset("discussion foot notice recommended related reply share sharing side social widget".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
+# Names that run a place or a shape together with such a word, as in "sitefooter" or "commentlist".
+_PLACES = ("", *"bottom left main page right site sub top".split())
+_SHAPES = ("", *"area bar block box form links list section wrap wrapper".split())
+_MARKING_WORD = {"".join(parts): parts[1] for parts in product(_PLACES, sorted(FURNITURE_NAMES), _SHAPES)}
+
+# Headings above readers' comments. One that counts them or asks for one is ``certain``.
+_COMMENTS = "(?:comments?|responses?|replies|kommentare?|commentaires?|coment[aá]rios?)"
+_COMMENTS_HEADING = re.compile(
+    rf"(?:(?P<certain>\d+ {_COMMENTS}(?: (?:on|to) [\"“].*)?|{_COMMENTS} ?\(\d+\)|leave a (?:comment|reply))"
+    r"|(?:readers?'? )?comments|kommentare|commentaires|coment[aá]rios):?",
+    re.IGNORECASE,
+)
+
 _CONTAINERS = frozenset("article center div form section table tbody td tr".split())
+# These come first, so without their end tag they swallow the article.
+_OPENERS = frozenset(["header", "nav"])
+_QUOTING_TAGS = ("blockquote", "figure")
 _TITLE_RANKS = ("h1", "h2", "h3")
 
 
@@ -103,27 +120,29 @@ class Layout:
         comments, marked, owned = self._replies(), set(), set()
         for element in self._inner:
             words = self._telling_words(element) if element.names else ()
-            # A header inside an article has that article's title and lead.
-            by_tag = element.tag in FURNITURE_TAGS and not (element.tag == "header" and element.parent in owned)
-            if not COMMENT_NAMES.isdisjoint(words):
-                comments.add(element)
+            # A header inside an article has that article's title and lead, and a quotation's footer its source.
+            is_lead = element.tag == "header" and element.parent in owned
+            is_source = element.tag == "footer" and element.parent.tag in _QUOTING_TAGS
+            by_tag = element.tag in FURNITURE_TAGS and not (is_lead or is_source)
+            if not COMMENT_NAMES.isdisjoint(words) or self._announces_comments(element):
+                if not self._is_chapter(element):
+                    comments.add(element)
             elif by_tag or words or element.role in FURNITURE_ROLES:
                 marked.add(element)
             if element.parent in owned or element.tag in ("article", "section") or _is_content(element):
                 owned.add(element)
-        if not (candidates := [element for element in marked | comments if element.tag in _CONTAINERS]):
+        paragraphs = Totals(self._paragraphs)
+        candidates = {e for e in marked | comments if e.tag in _CONTAINERS or e.tag in _OPENERS and paragraphs[e] > 1}
+        if not candidates:
             return marked | comments
 
         in_comments, in_any = self._with_contents(comments), self._with_contents(marked | comments)
         prose, unmarked = self._totals(self._lengths, in_comments), self._totals(self._lengths, in_any)
-        paragraphs, headings, titles = Totals(self._paragraphs), *(self._headings(t, set()) for t in (HEADINGS, ["h1"]))
+        headings, titles = (self._headings(tags, set()) for tags in (HEADINGS, ["h1"]))
         declared = [e for e in self._inner if e.tag == "main" or e.tag == "article" and e not in comments]
         has_rival = any(unmarked[element] for element in declared)
-        has_text = has_rival or self._totals(self._paragraphs, in_comments).overall
 
         def holds_article(box: Element) -> bool:
-            if box in comments:
-                return not has_text and box.parent not in in_comments and paragraphs[box] > 0
             is_whole = box.tag == "form" or headings[box] or paragraphs[box] > 1
             return bool(is_whole) and not has_rival and 2 * prose[box] > prose.overall
 
@@ -131,20 +150,48 @@ class Layout:
         for element in reversed(self._inner):
             if element in exempt:
                 exempt.add(element.parent)
-        return (marked | comments) - exempt - set(filter(holds_article, candidates))
+        aside = (marked - exempt - set(filter(holds_article, candidates))) | comments
+        if has_rival or self._totals(self._paragraphs, self._with_contents(aside)).overall:
+            return aside - exempt
+        # With no other text to comment on, the supposed comments are the article.
+        return aside - exempt - {e for e in candidates & comments if e.parent not in in_comments and paragraphs[e]}
+
+    def _opening_heading(self, element: Element) -> Block | None:
+        opening = self._blocks[element.first] if element.first < element.end else None
+        return opening if opening and opening.element.tag in HEADINGS else None
+
+    def _reads_on(self, element: Element) -> bool:
+        """Whether running text directly follows the element's first block. Comments come in boxes of their own."""
+        heading, *following = (block.element for block in self._blocks[element.first : element.first + 2])
+        return any(after.tag in ("p", "pre") and after.parent is heading.parent for after in following)
+
+    def _announces_comments(self, element: Element) -> bool:
+        """Whether a box opens with a heading that stands above readers' comments."""
+        heading = element.tag in _CONTAINERS and self._opening_heading(element)
+        said = heading and _COMMENTS_HEADING.fullmatch(heading.text)
+        return bool(said and (said["certain"] or not self._reads_on(element)))
+
+    def _is_chapter(self, element: Element) -> bool:
+        """Whether an element is a section of running text after which the article goes on with another such."""
+        heading = element.tag == "section" and element.end < len(self._blocks) and self._opening_heading(element)
+        if not heading or (next_heading := self._blocks[element.end].element).tag != heading.element.tag:
+            return False
+        sequel = next_heading.parent
+        is_sibling = sequel.tag == "section" and sequel.parent is element.parent
+        return is_sibling and self._reads_on(element) and self._reads_on(sequel)
 
     def _telling_words(self, element: Element) -> set[str]:
         """The words of an element's names that clearly mark it as furniture. A vague mark is only noted."""
-        opening = self._blocks[element.first] if element.first < element.end else None
-        topic = set(name_words(opening.text)) if opening and opening.element.tag in HEADINGS else set()
+        heading = self._opening_heading(element)
+        topic = set(name_words(heading.text)) if heading else set()
         says_content = element.tag == "main" or any(CONTENT_NAMES.issuperset(name) for name in element.names)
         clear: set[str] = set()
         for name in element.names:
             # An id that spells out the element's own heading is only a target for links.
             if name == element.id and topic.issuperset(name) and COMMENT_NAMES.isdisjoint(name):
                 continue
-            words = FURNITURE_NAMES.intersection(name)
-            if words and not says_content and (name[-1] in words or CONTENT_NAMES.isdisjoint(name)):
+            words = {_MARKING_WORD[word] for word in name if word in _MARKING_WORD}
+            if words and not says_content and (name[-1] in _MARKING_WORD or CONTENT_NAMES.isdisjoint(name)):
                 clear |= words
             elif words or not VAGUE_NAMES.isdisjoint(name):
                 self._vague.add(element)
@@ -154,7 +201,7 @@ class Layout:
         return clear
 
     def _replies(self) -> set[Element]:
-        """The articles that comment on another: those inside one, and untitled ones after a titled text."""
+        """The articles without a title of their own that stand inside another, or after a titled text."""
         articles = [element for element in self._inner if element.tag == "article"]
         titles = self._headings(_TITLE_RANKS[:2], set()) if articles else None
         if len(articles) < 2 and all(titles[article] for article in articles):
@@ -163,7 +210,9 @@ class Layout:
         around = in_articles | self._with_contents(e for e in self._inner if e.tag in FURNITURE_TAGS - {"form"})
         own_titles, paragraphs = self._headings(_TITLE_RANKS[:2], around), self._totals(self._paragraphs, around)
         follow = (e for e in articles if not titles[e] and own_titles.before(e) and paragraphs.before(e) > 1)
-        return {*follow, *(article for article in articles if article.parent in in_articles)}
+        # The entries of a live report have plain titles, where a teaser's is a link.
+        plain_titles = Totals(b.element.tag in _TITLE_RANKS[:2] and not b.link_density for b in self._blocks)
+        return {*follow, *(e for e in articles if e.parent in in_articles and not plain_titles[e])}
 
     def _article_boxes(self) -> list[Element]:
         """The boxes that make up the article, by the clearest sign that the page gives."""

@@ -55,6 +55,11 @@ MISLEADING_PAGES = [
     f"<div>{POST}</div><article><h4>Ann says</h4><p>{PROSE} Really.</p></article>",
     f"<main><article class='page'><article>{POST}</article></article></main>",
     f"<article>{POST}<p><span class='ad'>Buy now</span></p><div class='related'>More ferries</div></article>",
+    f"<article class='tone-comment'>{POST}</article><footer>{CHATTER}</footer>",
+    f"<div><header>{LINKS}<div>{POST}</div></div>",
+    f"<div class='cookiebar'>{PROSE} Agree?</div><div>{POST}</div><div id='sitefooter'>{PROSE} Imprint.</div>",
+    f"<article><h2><a href='/ferry'>Late ferry</a></h2><p>{PROSE}<p>{PROSE} Again.<h3><a href='/b'>Next</a></article>",
+    f"<article><h2>Late ferry</h2><p>{PROSE}</p><div hidden='until-found'>{PROSE} Again.</div></article>",
 ]
 
 
@@ -71,6 +76,34 @@ def test_sections_may_be_named_after_any_topic(box):
     assert good_blocks(f"<{box}>{POST}{sections}<h2 id='side-effects'>Risks</h2><p>{PROSE}</{box}>")[3:] == expected
 
 
+DISCUSSIONS = [
+    f"<div><h3>2 Comments</h3><p>{PROSE} Really.</p>{CHATTER}</div>",
+    f"<section><h2>Kommentare</h2><div><b>Ann</b><p>{PROSE} Really.</p></div></section>",
+    f"<ol class='commentlist'><li>{PROSE} Really.</ol>",
+    f"<div itemprop='comment' itemscope>{PROSE} Really.</div>",
+    "<div><h3>Leave a Reply</h3><p>Your address will not be published.</p></div>",
+]
+
+
+@pytest.mark.parametrize("discussion", DISCUSSIONS, ids=range(len(DISCUSSIONS)))
+def test_comments_are_known_by_more_than_a_plain_name(discussion):
+    for page in (f"<article>{POST}{discussion}</article>", f"<div>{POST}</div>{discussion}"):
+        assert good_blocks(page) == ["Late ferry", PROSE, f"{PROSE} Again."]
+
+
+def test_a_chapter_may_be_about_comments():
+    titles = ["Comments", "Names"]
+    chapters = "".join(f"<section id='{title.lower()}'><h2>{title}</h2><p>{PROSE}</section>" for title in titles)
+    assert good_blocks(f"<article>{POST}{chapters}</article>")[3:] == ["Comments", PROSE, "Names", PROSE]
+
+
+def test_the_entries_of_a_live_report_and_the_source_of_a_quotation_stay():
+    entries = "".join(f"<article><h2>{hour}</h2><p>{PROSE}</article>" for hour in ("Nine", "Ten"))
+    teaser = f"<article><h2><a href='/b'>Another story</a></h2>{CHATTER}</article>"
+    page = f"<article><h1>Live</h1><blockquote><p>Ahoy.<footer>The captain</footer></blockquote>{entries}{teaser}"
+    assert good_blocks(page) == ["Live", "Ahoy.", "The captain", "Nine", PROSE, "Ten", PROSE]
+
+
 def test_no_word_is_cut_out_of_a_block():
     sentence = "<p>The <a id='share-price' href='/x'>share price</a> fell.</p>"
     code = "<pre><code><span class='hljs-comment'># add</span>\nx + 1</code></pre>"
