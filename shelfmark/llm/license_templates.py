@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 WORDING, NAME, TITLE = "wording", "name", "title"
@@ -20,9 +22,15 @@ class Template(NamedTuple):
     kind: str = WORDING
 
 
-# Words that turn one license into another, words that leave a name's meaning alone, and other spellings.
+# Words that turn one license into another, and words that leave a name's meaning alone.
 QUALIFIERS = frozenset(b"affero lesser library nc nd noderivatives noncommercial sa sharealike".split())
 FILLERS = frozenset(b"either generic international license public software the universal unported v version".split())
+# Words that withdraw or narrow a grant when they are added to its wording.
+RESTRICTIONS = frozenset(
+    b"""academic commercial educational evaluation except forbidden never noncommercial nonprofit not personal
+    prohibited""".split()
+)
+# Other spellings of the templates' words.
 SPELLINGS = {
     b"licence": b"license",
     b"licenced": b"licensed",
@@ -34,17 +42,31 @@ SPELLINGS = {
 # SPDX identifiers, and the names by which notices refer to them.
 _NAMES = {
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "Artistic-2.0": ["Artistic License 2.0"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
+    "BSD-4-Clause": ["BSD 4-Clause License"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "BUSL-1.1": ["Business Source License 1.1"],
     "CC0-1.0": ["CC0 1.0"],
+    "EPL-1.0": ["Eclipse Public License 1.0", "Eclipse Public License v1.0"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License v2.0"],
     "ISC": ["ISC License"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
 }
 
+# The words that lead up to a name in a notice.
+_BEFORE_NAMES = ("under the", "terms of the")
+_BEFORE_ABBREVIATIONS = ("available under", "licensed under", "released under")
+
 # The GNU licenses: identifier, name, version and date.
 _GNU = [
     ("AGPL-3.0", "GNU Affero General Public License", "3", "19 November 2007"),
+    ("GFDL-1.2", "GNU Free Documentation License", "1.2", "November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License", "1.3", "3 November 2008"),
+    ("GPL-1.0", "GNU General Public License", "1", "February 1989"),
     ("GPL-2.0", "GNU General Public License", "2", "June 1991"),
     ("GPL-3.0", "GNU General Public License", "3", "29 June 2007"),
     ("LGPL-2.0", "GNU Library General Public License", "2", "June 1991"),
@@ -52,7 +74,8 @@ _GNU = [
     ("LGPL-3.0", "GNU Lesser General Public License", "3", "29 June 2007"),
 ]
 
-# The Creative Commons licenses: abbreviation and name.
+# The Creative Commons licenses: their versions, and each one's abbreviation and name.
+_CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
     "BY-NC": "Attribution-NonCommercial",
@@ -78,6 +101,12 @@ materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_AUTHOR_CLAUSE = """3. The name of the author may not be used to endorse or promote products derived from this
+software without specific prior written permission."""
+
+_BSD_ADVERTISING_CLAUSE = """3. All advertising materials mentioning features or use of this software must display the
+following acknowledgement: This product includes software developed by the copyright holder."""
+
 _GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name}
 as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
 version."""
@@ -98,37 +127,56 @@ _UNLICENSE_OPENING = "This is free and unencumbered software released into the p
 
 
 def standard_templates() -> list[Template]:
-    """Titles, headers and one-line notices of about 25 licenses, and the reservation of all rights."""
-    names = dict(_NAMES)
-    for license_id, name, version, _ in _GNU:
-        names[license_id] = [f"{name}, version {version}", f"{name} v{version}"]
-    for terms, name in _CREATIVE_COMMONS.items():
-        for version in ("3.0", "4.0"):
-            names[f"CC-{terms}-{version}"] = [f"CC {terms} {version}", f"Creative Commons {name} {version}"]
-
+    """Titles, headers and one-line notices of about 50 licenses, and riders that reserve some or all rights."""
+    fourth_clause = _BSD_THIRD_CLAUSE.replace("3.", "4.")
     templates = [
         Template("Apache-2.0", _APACHE_HEADER, "Apache"),
         Template("BSD-2-Clause", _BSD_TWO_CLAUSES),
         Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE}", "endorse promote"),
+        Template("BSD-3-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_AUTHOR_CLAUSE}", "endorse promote"),
+        Template("BSD-4-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_ADVERTISING_CLAUSE}", "advertising"),
+        Template("BSD-4-Clause", f"{_BSD_TWO_CLAUSES} {_BSD_ADVERTISING_CLAUSE} {fourth_clause}", "advertising"),
         Template("ISC", _ISC_GRANT),
+        Template("JSON", f"{_MIT_GRANT} The Software shall be used for Good, not Evil.", "Good Evil"),
         Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
+        Template("LicenseRef-Commons-Clause", "Commons Clause License Condition", "Commons Clause"),
+        Template("LicenseRef-Commons-Clause", "with the Commons Clause", "Commons Clause"),
+        Template("LicenseRef-NonCommercial", "for noncommercial purposes only", "noncommercial"),
+        Template("LicenseRef-NonCommercial", "for noncommercial use only", "noncommercial"),
         Template("MIT", _MIT_GRANT),
         Template("MPL-2.0", _MOZILLA_HEADER, "Mozilla"),
         Template("Unlicense", _UNLICENSE_OPENING, "unencumbered"),
         Template("Apache-2.0", "Apache License Version 2.0, January 2004", "Apache 2.0 2004", TITLE),
         Template("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal", "CC0 1.0", TITLE),
         Template("CC0-1.0", "CC0 1.0 Universal Statement of Purpose", "CC0 1.0", TITLE),
+        Template("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions", "Mozilla 1.1 Definitions", TITLE),
         Template("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions", "Mozilla 2.0 Definitions", TITLE),
     ]
     for license_id, name, version, date in _GNU:
-        templates.append(Template(license_id, _GNU_HEADER.format(name=name, version=version), f"{name} {version}"))
+        if "GPL" in license_id:
+            templates.append(Template(license_id, _GNU_HEADER.format(name=name, version=version), f"{name} {version}"))
         templates.append(Template(license_id, f"{name} Version {version}, {date}", f"{name} {version} {date}", TITLE))
     for terms, name in _CREATIVE_COMMONS.items():
         older, newer = f"Legal Code {name} 3.0 Unported", f"{name} 4.0 International Public License"
         templates.append(Template(f"CC-{terms}-3.0", f"Creative Commons {older}", f"Code {name} 3.0", TITLE))
         templates.append(Template(f"CC-{terms}-4.0", f"Creative Commons {newer}", f"Commons {name} 4.0 Public", TITLE))
+    return [*templates, *_notices()]
+
+
+def _notices() -> Iterator[Template]:
+    """The lines that refer to a license by its name, its abbreviation or its address."""
+    names = dict(_NAMES)
+    for license_id, name, version, _ in _GNU:
+        short = license_id.partition("-")[0]
+        in_full = [f"{name}, version {version}", f"{name} v{version}"]
+        names[license_id] = [*in_full, f"GNU {short} v{version}", f"{short}v{version}"]
+    for (terms, name), version in product(_CREATIVE_COMMONS.items(), _CREATIVE_COMMONS_VERSIONS):
+        license_id, address = f"CC-{terms}-{version}", f"creativecommons.org/licenses/{terms.lower()}/{version}"
+        names[license_id] = [f"CC {terms} {version}", f"Creative Commons {name} {version}"]
+        yield Template(license_id, address, address, NAME)
+
     for license_id, spellings in names.items():
         for name in spellings:
-            lead = "licensed under" if name.startswith("CC") else "under the"
-            templates.append(Template(license_id, f"{lead} {name}", name, NAME))
-    return templates
+            is_abbreviated = name.startswith("CC") or " " not in name
+            for lead in _BEFORE_ABBREVIATIONS if is_abbreviated else _BEFORE_NAMES:
+                yield Template(license_id, f"{lead} {name}", name, NAME)

@@ -5,14 +5,15 @@ once and never shuffled. Fingerprints that a document shares with a template at
 make a candidate, and those shifts are the band in which the two are aligned word by word. Case,
 punctuation, line breaks and comment marks play no part, and a word may be split, as in "Non-Commercial".
 
-What the document adds counts too. A notice with a foreign word in a license's name, or with a qualifier
-that the template lacks, is never given that license. SPDX tags are parsed, not aligned.
+What the document adds counts too. A notice that is denied, has a foreign word in a license's name, or has a
+qualifier or restriction that the template lacks, is never given that license. SPDX tags are parsed, not aligned.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from shelfmark.llm.license_templates import (
     FILLERS,
     NAME,
     QUALIFIERS,
+    RESTRICTIONS,
     SPELLINGS,
     TITLE,
     WORDING,
@@ -47,6 +49,13 @@ MIN_SPLIT_LETTERS = 6
 # The SPDX term for a license that could not be determined.
 UNCLEAR = "NOASSERTION"
 
+# How a sentence leads up to a license that does not apply, as in "is no longer available under the ...".
+_DENIAL = re.compile(
+    r"(?:\b(?:(?:can)?not|never|no\s+longer|formerly)|n['’]t)(?!\s+only)(?:\s+\w+){0,2}(?:\s+under(?:\s+\w+)?)?\s+\Z",
+    re.IGNORECASE,
+)
+_DENIAL_CHARACTERS = 80
+
 _MATCHES = "array<struct<start: bigint, end: bigint, license: string, coverage: double>>"
 
 
@@ -57,8 +66,8 @@ def scan_licenses(
 
     A match has a ``start`` and an exclusive ``end`` in code points, a ``license``, and a ``coverage``:
     the share of the template's words that it has in order. Where matches overlap, the better
-    alignment wins, then the fuller one, then the license that sorts first. A notice that contradicts
-    every template that it resembles has the license ``NOASSERTION``. Each license in an SPDX tag is a match.
+    alignment wins, then the fuller one, then the license that sorts first. A notice that is denied, or contradicts
+    every template that it resembles, has the license ``NOASSERTION``. Each license in an SPDX tag is a match.
 
     Null and empty texts have no matches. Every row gets its own answer whatever its other columns
     hold, and no rows give no rows.
@@ -78,6 +87,8 @@ class _Match(NamedTuple):
     license: str
     coverage: float
     kind: str
+    template: int
+    contradicted: bool
 
 
 class _Fingerprinted:
@@ -128,8 +139,10 @@ class TemplateIndex:
             found[text] += self._matches(template, scanned.spelled(first, end), first, low, high, min_coverage)
 
         def located(match: _Match, text: int) -> tuple:
-            start, end = words.starts[match.first_word], words.ends[match.last_word]
-            return int(start - words.offsets[text]), int(end - words.offsets[text]), match.license, match.coverage
+            start = int(words.starts[match.first_word] - words.offsets[text])
+            end = int(words.ends[match.last_word] - words.offsets[text])
+            denied = match.kind == NAME and _DENIAL.search(texts[text], max(start - _DENIAL_CHARACTERS, 0), start)
+            return start, end, UNCLEAR if denied else match.license, match.coverage
 
         aligned = ([located(match, text) for match in _chosen(found[text])] for text in range(len(texts)))
         tagged = ([(*tag, 1.0) for tag in tagged_licenses(text)] for text in texts)
@@ -172,13 +185,15 @@ class TemplateIndex:
             start, last = pairs[0][1], pairs[-1][1]
             if required <= {wording[place] for place, _ in pairs}:
                 license_id, _, _, kind = self._templates[template]
-                match = _Match(score, first + start, first + last, license_id, len(pairs) / len(wording), kind)
-                yield match._replace(score=0, license=UNCLEAR) if self._contradicts(template, passage, pairs) else match
+                coverage, contradicted = len(pairs) / len(wording), self._contradicts(template, passage, pairs)
+                yield _Match(score, first + start, first + last, license_id, coverage, kind, template, contradicted)
             passage[start : last + 1] = [b""] * (last + 1 - start)
 
     def _contradicts(self, template: int, passage: list[bytes], pairs: list[tuple[int, int]]) -> bool:
         """Whether the words that the passage adds to an aligned template may make it another license."""
         wording, harmless, paired = self._words[template], self._harmless[template], {at for _, at in pairs}
+        if any(passage[at] in RESTRICTIONS for at in range(pairs[0][1], pairs[-1][1]) if at not in paired):
+            return True
         name = [at for place, at in pairs if wording[place] in self._required[template]]
         if not name:
             return False
@@ -199,18 +214,26 @@ def _respell(passage: list[bytes], wording: set[bytes]) -> None:
         for pieces in (3, 2, 1) if passage[start] else ():
             joined = b"".join(passage[start : start + pieces])
             word = SPELLINGS.get(joined, joined)
-            if len(word) >= MIN_SPLIT_LETTERS and (word in wording or word in QUALIFIERS):
+            if len(word) >= MIN_SPLIT_LETTERS and (word in wording or word in QUALIFIERS or word in RESTRICTIONS):
                 passage[start : start + pieces] = [word, b"", b""][: min(pieces, len(passage) - start)]
                 break
 
 
 def _chosen(matches: list[_Match]) -> Iterator[_Match]:
     """The best of overlapping matches. A whole license text mentions others in passing, which does not count."""
+    # A band may show only the part of a template that comes after a restriction, so its fullest alignment speaks.
+    fullest = _best_apart(matches, lambda match: match.template)
+    matches = [match._replace(score=0, license=UNCLEAR) if match.contradicted else match for match in fullest]
     if any(match.kind == TITLE and match.score for match in matches):
         matches = [match for match in matches if match.kind != NAME or match.coverage == 1]
-    taken: set[int] = set()
+    return _best_apart(matches, lambda _: 0)
+
+
+def _best_apart(matches: list[_Match], contest: Callable[[_Match], int]) -> Iterator[_Match]:
+    """The matches that overlap no better one of the same ``contest``."""
+    taken: dict[int, set[int]] = defaultdict(set)
     for match in sorted(matches, key=lambda match: (-match.score, -match.coverage, match.license, match.first_word)):
         words = range(match.first_word, match.last_word + 1)
-        if taken.isdisjoint(words):
-            taken.update(words)
+        if taken[contest(match)].isdisjoint(words):
+            taken[contest(match)].update(words)
             yield match

@@ -13,7 +13,7 @@ _OPERATOR = re.compile(r"[ \t)]+(?:AND|and|OR|or)[ \t(]+")
 
 def tagged_licenses(text: str) -> Iterator[tuple[int, int, str]]:
     """The start, end and identifier of every license in every tag. An exception stays with its license."""
-    for tag in _TAG.finditer(text) if "SPDX-" in text or "spdx-" in text else ():
+    for tag in _TAG.finditer(text) if "ifier:" in text or "IFIER:" in text else ():
         before: re.Match | None = tag
         while before and (term := _TERM.match(text, before.end())):
             yield *term.span(), " WITH ".join(filter(None, term.groups()))

@@ -93,6 +93,51 @@ def test_a_name_that_no_template_explains_is_unclear_and_never_free(name):
     assert licenses_in(f"This is licensed under {name}.") == [UNCLEAR]
 
 
+def longest_wording(license_id):
+    return max((template.text for template in standard_templates() if template.license == license_id), key=len)
+
+
+# The licenses' own wording, with restrictions that are made up for the test.
+@pytest.mark.parametrize(
+    ("license_id", "granted", "restricted"),
+    [
+        ("MIT", "hereby granted", "not granted"),
+        ("MIT", "without restriction", "for non-commercial purposes only"),
+        ("ISC", "any purpose", "any non-commercial purpose"),
+        ("BSD-2-Clause", "are permitted", "are not permitted"),
+        ("BSD-2-Clause", "are permitted", "are permitted for academic use only"),
+        ("BSD-3-Clause", "are permitted", "are permitted for academic use"),
+    ],
+)
+def test_a_grant_with_an_added_restriction_is_never_free(license_id, granted, restricted):
+    text = longest_wording(license_id).replace(granted, restricted)
+    assert licenses_in(text) in ([UNCLEAR], ["LicenseRef-NonCommercial"])
+
+
+@pytest.mark.parametrize(
+    ("notice", "expected"),
+    [
+        ("This work is not licensed under the MIT License.", [UNCLEAR]),
+        ("It may not be copied under the terms of the MIT License.", [UNCLEAR]),
+        ("It is no longer available under CC BY 4.0.", [UNCLEAR]),
+        ("It isn't released under a Creative Commons Attribution 4.0 license.", [UNCLEAR]),
+        ("Like it or not. Licensed under the MIT License.", ["MIT"]),
+        ("Whatever is not otherwise marked is licensed under the MIT License.", ["MIT"]),
+        ("Released under the terms of the MIT license.", ["MIT"]),
+        ("Licensed under GPLv3.", ["GPL-3.0"]),
+        ("Licensed under the GNU LGPL v2.1 or later.", ["LGPL-2.1"]),
+        ("Text is available under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]),
+        ("Licensed under the Creative Commons Attribution-NonCommercial 2.5 license.", ["CC-BY-NC-2.5"]),
+        ("See https://creativecommons.org/licenses/by-nc-nd/4.0/ for more.", ["CC-BY-NC-ND-4.0"]),
+        ("Under the Apache License 2.0 with the Commons Clause.", ["Apache-2.0", "LicenseRef-Commons-Clause"]),
+        ("Under the MIT License, for non-commercial use only.", ["MIT", "LicenseRef-NonCommercial"]),
+        ("Spdx-License-Identifier: MIT", ["MIT"]),
+    ],
+)
+def test_notices_as_people_write_them(notice, expected):
+    assert licenses_in(notice) == expected
+
+
 def test_spdx_expressions_give_all_their_licenses():
     text = """// SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) OR (MIT AND BSD-3-Clause) */
     # SPDX-License-Identifier: MIT-0. Or ask us.
@@ -102,14 +147,16 @@ def test_spdx_expressions_give_all_their_licenses():
     assert found_in(text) == [(name, name, 1.0) for name in expected]
 
 
-@pytest.mark.parametrize("name", "Apache-2.0 BSD CC0-1.0 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-2.0".split())
+@pytest.mark.parametrize(
+    "name", "Apache-2.0 BSD CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1 MPL-2.0".split()
+)
 def test_whole_license_texts_are_named_rightly(name):
     path = Path("/usr/share/common-licenses", name)
     if not path.exists():
         pytest.skip("this system has no copy of the license")
     expected = "BSD-3-Clause" if name == "BSD" else name if "." in name else f"{name}.0"
     text = path.read_text()
-    reservation = ["LicenseRef-All-Rights-Reserved"] * ("All rights reserved" in text)
+    reservation = ["LicenseRef-All-Rights-Reserved"] * ("all rights reserved" in " ".join(text.lower().split()))
     assert set(licenses_in(text)) == {expected, *reservation}
 
 
