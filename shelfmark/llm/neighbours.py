@@ -4,22 +4,23 @@ A query first *descends* each tree to the longest prefix that it shares with eno
 trees *ascend* together, in a few rounds, until a vector as near as its last result would most likely have
 been met (Aumüller et al., 2019). So hard queries look further than easy ones, and no setting depends on
 the data. In each round a query is sent only to the ranges under its prefix, and each of those is read
-once, however many queries come to it.
+once. A range that gets more requests than a task should take is handed to several, which share them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfmark.functions.columns import listed, named, union_all
+from shelfmark.functions.columns import listed, literal_rows, named, union_all
 from shelfmark.llm.arrays import run_bounds, spread
 from shelfmark.llm.hash_forest import (
     HASH_BITS,
@@ -34,6 +35,7 @@ from shelfmark.llm.hash_forest import (
 )
 from shelfmark.llm.tasks import release_memory, runs_of, share
 from shelfmark.operators.ranking import top_k_per_group
+from shelfmark.operators.skew import rows_per_task
 from shelfmark.sources.scratch import materialize, save, temporary_folder, tidy
 
 # A descent ends at this many vectors per wanted result, so that its best tell how far to ascend.
@@ -125,14 +127,34 @@ def _visit(forest: HashForest, queries: DataFrame, shared: Broadcast, wanted: in
     """Each query's best vectors in every range under its prefixes of ``depth`` bits. With no depth, it descends."""
     columns = "query_no bigint, vector binary, depth int, least double, string bigint, range_no int"
     requests = queries.mapInArrow(partial(_route, shared), columns)
-    visited = [number for (number,) in requests.select("range_no").distinct().collect()]
-    entries = forest.entries.where(f"range_no IN ({listed(map(str, [-1, *visited]))})").drop("norm")
-    both = union_all([entries.selectExpr("*", "0 AS asks"), requests.selectExpr("*", "1 AS asks")])
-    by_range = both.repartitionById(max(visited, default=0) + 1, "range_no")
-    in_order = by_range.sortWithinPartitions("range_no", "asks", "depth", "string")
+    visits = dict(requests.groupBy("range_no").count().collect())
+    entries = forest.entries.where(f"range_no IN ({listed(map(str, [-1, *visits]))})").drop("norm")
+    in_order = deal_out(entries, requests, visits).sortWithinPartitions("range_no", "asks", "depth", "string")
     return in_order.mapInArrow(partial(_search_ranges, wanted), _FOUND)
 
 
+def deal_out(entries: DataFrame, requests: DataFrame, visits: Mapping[int, int]) -> DataFrame:
+    """Partitions that each hold all entries of one range, and at most about a task's share of its requests.
+
+    ``visits`` counts the requests by range, so it is no larger than the forest's outline. ``asks`` marks them.
+    """
+    spark = requests.sparkSession
+    task_share = rows_per_task(spark)
+    tasks = [math.ceil(count / task_share) for count in visits.values()]
+    spans = [
+        {"range_no": range_no, "first_task": first, "tasks": count}
+        for range_no, first, count in zip(visits, accumulate(tasks, initial=0), tasks)
+    ]
+    spans = literal_rows(spark, spans, "range_no int, first_task int, tasks int").hint("broadcast")
+    return (
+        union_all([entries.selectExpr("*", "0 AS asks"), requests.selectExpr("*", "1 AS asks")])
+        .join(spans, "range_no")
+        .selectExpr("*", "explode(if(asks = 1, array(pmod(hash(query_no), tasks)), sequence(0, tasks - 1))) AS task")
+        .repartitionById(max(sum(tasks), 1), F.expr("first_task + task"))
+        .drop("first_task", "tasks", "task")
+    )
+
+
 def _route(shared: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A request for every query, tree and range. At the root all trees are alike, so only the first is asked."""
     outline: Outline = shared.value

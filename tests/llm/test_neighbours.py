@@ -9,7 +9,8 @@ import pytest
 
 from shelfmark.llm import queries
 from shelfmark.llm.hash_forest import build_forest, open_forest
-from shelfmark.llm.neighbours import nearest_neighbours, search_forest
+from shelfmark.llm.neighbours import deal_out, nearest_neighbours, search_forest
+from shelfmark.operators.skew import ROWS_PER_TASK_SETTING
 from tests.llm.support import sample_rows, with_clashes
 from tests.support import sample_data, shuffled_by
 
@@ -70,6 +71,30 @@ def test_a_stored_forest_is_read_only_where_queries_go_and_not_once_per_query(sp
     assert search("vec_id % 10 = 0") < 2 * entries + 1000 * 100
 
 
+def test_a_range_that_most_queries_visit_is_shared_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "200")
+    entries = session.range(30).selectExpr("int(id % 3) AS range_no")
+    requests = session.range(2000).selectExpr("id AS query_no", "int(if(id < 100, 2, 0)) AS range_no")
+    dealt = deal_out(entries, requests, {0: 1900, 2: 100}).selectExpr("*", "spark_partition_id() AS task")
+    sizes = dealt.groupBy("task", "range_no", "asks").count().collect()
+    assert [row["count"] for row in sizes if not row.asks] == [10] * 11 and len({row.task for row in sizes}) == 11
+    asked = [row["count"] for row in sizes if row.asks]
+    assert sum(asked) == 2000 and max(asked) < 250
+
+
+def test_sharing_ranges_changes_no_answer(spark, tmp_path):
+    vectors = list(enumerate(np.random.default_rng(4).standard_normal((300, 8)).tolist()))
+    build_forest(vectors_of(spark, vectors), str(tmp_path / "forest"), trees=2)
+    sharing = spark.newSession()
+    sharing.conf.set(ROWS_PER_TASK_SETTING, "30")
+    whole, shared = (
+        search_forest(open_forest(session, str(tmp_path / "forest")), vectors_of(session, vectors[:100]), 3).collect()
+        for session in (spark, sharing)
+    )
+    assert sorted(whole) == sorted(shared) and len(whole) == 300
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (1, [-1.0, 0.0]), (4, [1.0] * 3000)]
