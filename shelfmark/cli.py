@@ -45,7 +45,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     store = TableStore(spark, options.catalog)
     if options.command == "load":
-        return _tell(load.load_dump(options.dump, store, options.source, options.retry), store, RECORD_VIOLATIONS)
+        report = load.load_dump(options.dump, store, options.source, options.retry, reread=options.reread)
+        return _tell(report, store, RECORD_VIOLATIONS)
     return _tell(load.load_staged(options.staged, store, options.source, options.retry), store, VIOLATIONS)
 
 
@@ -149,8 +150,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
+    dump = command("load", _load, "load a text dump, each batch all or nothing", "dump", "catalog")
+    dump.add_argument("--reread", action="store_true", help="compare all files by content, not by size and time")
     for loading in (
-        command("load", _load, "load a text dump, each batch all or nothing", "dump", "catalog"),
+        dump,
         command("load-staged", _load, "load staged tables, each batch all or nothing", "staged", "catalog"),
     ):
         loading.add_argument("--source", help="the name under which batches are remembered; by default the path")

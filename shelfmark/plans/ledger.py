@@ -71,11 +71,15 @@ class Ledger:
         """All entries of the source in one of the three tables."""
         return self._store.read(table, self._version).where(F.col("source") == self.source).drop("source")
 
-    def changed_files(self, present: DataFrame) -> ChangedFiles:
-        """Compare the ``present`` files, as rows of ``batch_no``, ``file_name`` and ``stamp``, with the loaded ones."""
+    def changed_files(self, present: DataFrame, trust_stamps: bool = True) -> ChangedFiles:
+        """Compare the ``present`` files, as rows of ``batch_no``, ``file_name`` and ``stamp``, with the loaded ones.
+
+        Unless stamps are trusted, every file counts as changed.
+        """
         loaded = latest_per_key(self.read(LOADED_FILES), FILE_KEY, "run_no")
         loaded = loaded.selectExpr(*FILE_KEY, "run_no AS loaded_in", "stamp AS loaded_stamp")
-        changed = materialize(present.join(loaded, FILE_KEY, "full").where("NOT stamp <=> loaded_stamp"))
+        differs = "NOT stamp <=> loaded_stamp" if trust_stamps else "coalesce(stamp, loaded_stamp) IS NOT NULL"
+        changed = materialize(present.join(loaded, FILE_KEY, "full").where(differs))
         totals = named(stamp="bit_xor(xxhash64(file_name, stamp))", rewritten="count(loaded_in) > 0")
         batches = changed.groupBy("batch_no").agg(*totals).collect()
         stamps = {batch.batch_no: batch.stamp for batch in batches}

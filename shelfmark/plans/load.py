@@ -63,9 +63,14 @@ def load_dump(
     source: str | None = None,
     retry: bool = False,
     batches_per_pass: int = BATCHES_PER_PASS,
+    reread: bool = False,
 ) -> LoadReport:
-    """Load what has changed in a text dump. With ``retry``, refused batches are tried again even if unchanged."""
-    return _DumpRun(store, source or str(Location(store.spark, dump_path)), retry).load(dump_path, batches_per_pass)
+    """Load what has changed in a text dump. With ``retry``, refused batches are tried again even if unchanged.
+
+    With ``reread`` every file is compared by content, which also finds an edit that kept a file's size and time.
+    """
+    run = _DumpRun(store, source or str(Location(store.spark, dump_path)), retry)
+    return run.load(dump_path, batches_per_pass, reread)
 
 
 @tidy
@@ -195,16 +200,20 @@ class _Run:
 
 
 class _DumpRun(_Run):
-    """Only files with a new size or time are read, and only listings with new content are tried."""
+    """By default only files with a new size or time are read. Only listings with new content are tried."""
 
     _files: ChangedFiles
     _parsed: DataFrame
     _differing: DataFrame
 
-    def load(self, dump_path: str, batches_per_pass: int) -> LoadReport:
+    def load(self, dump_path: str, batches_per_pass: int, reread: bool) -> LoadReport:
         spark, ledger = self._store.spark, self._ledger
-        self._files = files = ledger.changed_files(list_dump_files(spark, dump_path))
-        standing = self._standing("stamp", files.stamps)
+        # No stamp tells whether what only rereading found, and refused, has been corrected.
+        reread = reread or any(ledger.refusals[batch_no].note.get("reread") for batch_no in ledger.suspended)
+        self._files = files = ledger.changed_files(list_dump_files(spark, dump_path), trust_stamps=not reread)
+        standing = set() if reread else self._standing("stamp", files.stamps)
+        for batch_no in files.stamps if reread else ():
+            self._figures[batch_no]["reread"] = True
         # A replay tries refused batches too, so their files are read if it may come to one.
         may_replay = ledger.unfinished or bool((files.rewritten | ledger.suspended) - standing)
         to_read = files.of(list(files.stamps if may_replay else files.stamps.keys() - standing))

@@ -1,5 +1,6 @@
 """Loading one source again and again: nothing is skipped in silence, and nothing is loaded twice."""
 
+import os
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
@@ -84,6 +85,24 @@ def test_a_loaded_file_that_grows_adds_only_its_new_record_and_lets_a_new_file_i
     assert [(name, s.row_count, s.is_patch) for name in added for s in added[name]] == [(PRODUCTS.name, 2, False)]
 
 
+def test_rereading_finds_edits_that_keep_the_size_and_time_of_a_file(spark, store, tmp_path):
+    def deliver(title, rank):
+        path = write_text(tmp_path / "dump.txt", f"Id:   1\nASIN: A\ntitle: {title}\nsalesrank: {rank}\n")
+        os.utime(path, (1e9, 1e9))
+        return path
+
+    load_dump(deliver("X", 1), store)
+    assert outcomes(load_dump(deliver("X", 1), store, reread=True)) == ([], 0)
+    assert outcomes(load_dump(deliver("Y", 1), store)) == ([], 0)
+    assert main(["load", deliver("Y", 1), store.folder, "--reread"], spark) == 0
+    assert written_rows(store.folder, PRODUCTS) == [("A", 1, "Y", 1, None)]
+
+    assert outcomes(load_dump(deliver("Z", "?"), store, reread=True)) == ([(False, 1)], 1)
+    assert outcomes(load_dump(deliver("Z", "?"), store)) == ([], 1)
+    assert outcomes(load_dump(deliver("Z", 2), store)) == ([(True, 1)], 0)
+    assert written_rows(store.folder, PRODUCTS) == [("A", 1, "Z", 2, None)]
+
+
 def test_the_same_lines_laid_out_afresh_change_nothing(spark, strained, awkward_dir, tmp_path):
     ledgers = [queries.load_dump(session, awkward_dir, str(tmp_path)).collect() for session in (spark, strained)]
     assert ledgers[0] == ledgers[1]
