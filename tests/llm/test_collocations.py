@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from shelfmark.llm import queries
-from shelfmark.llm.collocations import best_collocations, mine_collocations
+from shelfmark.llm.collocations import FULL_SCORE, best_collocations, mine_collocations
 from shelfmark.llm.phrase_counts import count_phrases
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_query_matches_sql, with_clashes
 from tests.support import assert_same_rows, frame_of, sample_data
@@ -66,6 +66,15 @@ def test_odd_rows_ties_and_absorbed_phrases(spark):
     assert sorted(found.collect()) == expected
 
 
+def test_scores_are_exact_where_products_pass_64_bits(spark):
+    texts, words = 8, 400_001
+    documents = frame_of(spark, DOCUMENTS, [(number, "a " * words, "en", None) for number in range(texts)])
+    triples, singles, pairs = texts * (words - 2), texts * words, texts * (words - 1)
+    assert FULL_SCORE * triples**2 > 2**63
+    expected = ("en", "a a a", triples, singles, pairs, singles, FULL_SCORE * triples**2 // (singles * pairs))
+    assert mine_collocations(documents, shards=1).collect() == [expected]
+
+
 def test_no_rows(spark):
     assert best_collocations(mine_collocations(frame_of(spark, DOCUMENTS, []), shards=1), 5).count() == 0
     with pytest.raises(ValueError, match="scans"):
