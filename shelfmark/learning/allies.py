@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.operators.contraction import connected_components
 from shelfmark.operators.overlap import group_equal_sets
-from shelfmark.operators.skew import many_to_many_join, partners_per_task, salted_join
+from shelfmark.operators.skew import many_to_many_join, merge_join, partners_per_task
 from shelfmark.sources.scratch import materialize, tidy
 
 # Meeting a crowd of this size costs less than checking the doubtful pairs that leaving it out would bring.
@@ -36,13 +36,14 @@ def ally_rings(
     the ``product_count`` on which some two allies of the ring agree, and the ``best_sales_rank`` of those.
 
     The result is exact. Accounts with the same moves are searched as one, an account's most crowded
-    moves propose no pairs, and other large crowds meet in bounded tiles.
+    moves propose no pairs, and other large crowds meet in bounded tiles. Moves and pairs compress so well
+    that Spark would take millions of them for a small table, so they are joined without broadcasts.
     """
     moves = _moves_with_company(reviews, days_apart, min_products, Fraction(str(min_share)))
     sets = moves.selectExpr("customer_id AS set_id", f"struct(need, {listed(_CELL)}) AS member")
     twins = materialize(group_equal_sets(sets).selectExpr("set_id AS customer_id", "first_id AS node", "copies"))
     firsts = twins.where("customer_id = node").select("customer_id", "copies")
-    moves = materialize(salted_join(moves, firsts, "customer_id"))
+    moves = materialize(merge_join(moves, firsts, "customer_id"))
 
     candidates = _candidate_pairs(moves, days_apart)
     agreed = _agreements(moves, candidates, days_apart).groupBy(*candidates.columns)
@@ -52,20 +53,20 @@ def ally_rings(
     counts = materialize(union_all([ends, among_twins]).groupBy("node").agg(*named(ally_count="sum(others)")))
 
     rings = connected_components(counts.select("node"), allies.selectExpr("customer_id AS low", "partner AS high"))
-    rings = materialize(rings.selectExpr("node", "first_node AS ring_id").join(counts, "node"))
-    members = materialize(salted_join(twins, rings, "node"))
+    rings = materialize(rings.selectExpr("node", "first_node AS ring_id").join(counts.hint("merge"), "node"))
+    members = materialize(merge_join(twins, rings, "node"))
     between_allies = _agreements(moves, allies.select("customer_id", "partner"), days_apart)
     pushed = between_allies.select("partner", "asin").union(moves.where("copies > 1").select("customer_id", "asin"))
     totals = (
-        salted_join(materialize(pushed.toDF("node", "asin").distinct()), rings, "node")
+        merge_join(materialize(pushed.toDF("node", "asin").distinct()), rings, "node")
         .select("ring_id", "asin")
         .distinct()
-        .join(products.where("sales_rank > 0"), "asin", "left")
+        .join(products.where("sales_rank > 0").hint("merge"), "asin", "left")
         .groupBy("ring_id")
         .agg(*named(product_count="count(*)", best_sales_rank="min(sales_rank)"))
         .join(members.groupBy("ring_id").agg(*named(ring_size="count(*)")), "ring_id")
     )
-    return salted_join(members, totals, "ring_id").select(
+    return merge_join(members, totals, "ring_id").select(
         "customer_id", "ring_id", "ring_size", "ally_count", "product_count", "best_sales_rank"
     )
 
@@ -81,13 +82,14 @@ def _moves_with_company(reviews: DataFrame, days_apart: int, min_products: int,
     several = f"min(low) OVER {near} < max(high) OVER {near}"
     days = moves.groupBy(*_CELL).agg(*named(moves="count(*)", low="min(customer_id)", high="max(customer_id)"))
     crowds = days.selectExpr(*_CELL, f"if({several}, sum(moves) OVER {near}, NULL) AS crowd").dropna()
-    shared = materialize(salted_join(moves, crowds, _CELL))
+    shared = materialize(merge_join(moves, crowds, _CELL))
 
     part, whole = min_share.as_integer_ratio()
     by_share = f"({part} * count(DISTINCT asin) + {whole - 1}) DIV {whole}"
     needs = moves.groupBy("customer_id").agg(*named(need=f"greatest({min_products}, {by_share}, 1)"))
-    accounts = shared.groupBy("customer_id").agg(*named(reach="count(DISTINCT asin)")).join(needs, "customer_id")
-    return materialize(salted_join(shared, accounts.where("reach >= need"), "customer_id"))
+    accounts = shared.groupBy("customer_id").agg(*named(reach="count(DISTINCT asin)"))
+    accounts = accounts.join(needs.hint("merge"), "customer_id")
+    return materialize(merge_join(shared, accounts.where("reach >= need"), "customer_id"))
 
 
 def _candidate_pairs(moves: DataFrame, days_apart: int) -> DataFrame:
@@ -106,7 +108,7 @@ def _candidate_pairs(moves: DataFrame, days_apart: int) -> DataFrame:
         .agg(*named(widest="max(if(spared, 0, crowd))", left_out="sum(if(spared, count, 0))"))
     )
     cell = f"struct({listed(_CELL)}) AS cell"
-    probes = salted_join(moves, limits, "customer_id").where("crowd <= widest")
+    probes = merge_join(moves, limits, "customer_id").where("crowd <= widest")
     probes = materialize(probes.selectExpr(cell, "customer_id", "need", "copies", "left_out"))
     others = _around(moves, days_apart).selectExpr(
         cell, "customer_id AS partner", "need AS partner_need", "copies AS partner_copies", "reach"
@@ -123,8 +125,9 @@ def _candidate_pairs(moves: DataFrame, days_apart: int) -> DataFrame:
 
 def _agreements(moves: DataFrame, pairs: DataFrame, days_apart: int) -> DataFrame:
     """The ``pairs`` with each ``asin`` on which they agree, at least once. A pair costs its partner's moves."""
-    of_partners = salted_join(moves.selectExpr("customer_id AS partner", *_CELL), pairs, "partner")
-    return of_partners.join(_around(moves, days_apart), ["customer_id", *_CELL], "left_semi")
+    of_partners = merge_join(moves.selectExpr("customer_id AS partner", *_CELL), pairs, "partner")
+    of_paired = merge_join(moves.select("customer_id", *_CELL), pairs.select("customer_id").distinct(), "customer_id")
+    return of_partners.join(_around(of_paired, days_apart).hint("merge"), ["customer_id", *_CELL], "left_semi")
 
 
 def _around(moves: DataFrame, days_apart: int) -> DataFrame:

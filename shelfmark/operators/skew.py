@@ -117,16 +117,24 @@ def salted_join(
     return hot.scatter(skewed, key).join(hot.replicate(other, key), hot.join_columns(key), how).drop(hot.column)
 
 
+def merge_join(skewed: DataFrame, other: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner ``salted_join`` that broadcasts neither side.
+
+    Spark judges a table by its files, and one that repeats few values is many times larger in memory.
+    """
+    return salted_join(skewed, other.hint("merge"), on)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame, on: str, share: int) -> DataFrame:
     """An inner join that cuts a frequent key into tiles of at most about ``share`` rows from each side.
 
     The number of partitions is fixed, because adaptive execution would merge them again: it sees
-    how little goes into such a join, not how much comes out.
+    how little goes into such a join, not how much comes out. Neither side is ever broadcast.
     """
     hot_left = hot_keys(left, on, share=share)
     hot_right = replace(hot_keys(right, on, share=share), column="_right_salt")
     if not hot_left.salts and not hot_right.salts:
-        return left.join(right, on)
+        return left.join(right.hint("merge"), on)
     tile = hot_right.join_columns(hot_left.join_columns([on]))
     left, right = (
         other.replicate(own.scatter(rows, [on]), [on]).repartition(shuffle_partitions(rows.sparkSession), *tile)

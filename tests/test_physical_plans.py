@@ -86,3 +86,10 @@ def test_an_enormous_record_is_spread_over_rows_and_tasks(spark, tmp_path):
     parsed = parse_records(fragments)
     assert parsed.where("size(faults) > 0").isEmpty()
     assert extract.extract_reviews(parsed).where("asin = 'LAST' AND customer_id = 'C' || review_no").count() == 150_000
+
+
+@runs("suspicious_reviewer_rings", on=["sample"])
+def test_the_moves_and_pairs_of_allies_are_never_broadcast(result):
+    plans = "\n".join([*result.written_plans, physical_plan(result.frame)])
+    assert re.search(r"SortMergeJoin \[partner#", plans)
+    assert not re.search(r"BroadcastHashJoin .*\b(customer_id|partner|cell|day)#", plans)
