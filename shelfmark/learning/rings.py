@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import listed, named
 from shelfmark.operators.contraction import component_labels, connected_components
-from shelfmark.operators.skew import many_to_many_join, partners_per_task, salted_join
+from shelfmark.operators.skew import hot_keys, many_to_many_join, merge_join, partners_per_task, salted_join
 from shelfmark.sources.scratch import materialize, save, tidy
 
 # Added to the numbers of moves and accounts, so that a coincidence is not taken for common in a tiny table.
 PRIOR_MOVES = 100_000
 PRIOR_ACCOUNTS = 10_000
 
+# A crowd up to this size is met as a whole for less than it costs to try its leaders first.
+LEADERLESS_CROWD = 32
+
 _CELL = ["work", "rating", "day"]
+_SPAN = ["work", "rating", "span"]
 # A bound adds its terms in another order than the score does, and rounding must not rule a pair out.
 _ROUNDING = 1e-6
 
@@ -33,23 +37,25 @@ def lockstep_rings(
     A ring is all accounts that lockstep connects. Editions that share reviews count as one
     product, or each copy would look like a repeat offence.
 
-    Accounts are first compared with the leaders of their crowds, which joins up a large ring with few
+    Accounts are first compared with the leaders of large crowds, which joins up a large ring with few
     pairs. Those still apart are then searched exactly, so the rings are those that all pairs would give.
 
     Returns one row per account: the ``ring``, named by its smallest id, the ``ring_size``, the
     account's ``move_count``, and the products, share and mean rating of its moves with other members.
     """
-    moves = salted_join(reviews.drop("votes", "helpful"), _works(reviews, products), "asin")
-    moves = materialize(moves.selectExpr("customer_id", "work", "rating", "unix_date(review_date) AS day").distinct())
+    moves = materialize(_moves(reviews, products, days_apart))
     accounts = save(
-        moves.groupBy("customer_id").agg(*named(move_count="count(*)")),
+        moves.groupBy("customer_id").agg(*named(move_count="count(*)", chances="count_if(NOT alone)")),
         moves=f"coalesce(sum(move_count), 0) + {PRIOR_MOVES}",
         accounts=f"count(*) + {PRIOR_ACCOUNTS}",
     )
-    crowded = salted_join(moves, _crowds(moves, days_apart).where("several"), _CELL)
-    crowded = materialize(salted_join(crowded, accounts.rows, "customer_id"))
+    moves = moves.where("NOT alone").drop("alone")
+    crowds = _crowds(moves, days_apart).where("several")
+    crowds = crowds.selectExpr(*_CELL, "crowd", f"if(crowd > {LEADERLESS_CROWD}, leaders, NULL) AS leaders")
+    busy = hot_keys(moves, "customer_id")
+    crowded = materialize(salted_join(merge_join(moves, crowds, _CELL), accounts.rows, "customer_id", hot=busy))
 
-    active = crowded.where(f"move_count >= {min_products}")
+    active = crowded.where(f"chances >= {min_products}").drop("chances")
     all_moves, needed = accounts.totals["moves"], math.log(accounts.totals["accounts"] / false_alarms)
 
     def in_lockstep(pairs: DataFrame) -> DataFrame:
@@ -73,6 +79,24 @@ def lockstep_rings(
     )
 
 
+def _moves(reviews: DataFrame, products: DataFrame, days_apart: int) -> DataFrame:
+    """The distinct moves. Most coincide with no other, and are marked ``alone`` in the shuffle that finds their work.
+
+    None is taken to be alone if its work's moves lie in several tasks: those of editions, and of hot products.
+    """
+    hot = hot_keys(reviews, "asin")
+    by_product = hot.join_columns(["asin"])
+    rated = reviews.selectExpr("asin", "customer_id", "rating", "unix_date(review_date) AS day")
+    works = hot.replicate(materialize(_works(reviews, products)), ["asin"])
+    rated = hot.scatter(rated, ["asin"]).repartition(*by_product).join(works, by_product)
+
+    by_day = f"OVER (PARTITION BY {listed(by_product)}, rating ORDER BY day)"
+    gap = f"least(bigint(day) - lag(day) {by_day}, lead(day) {by_day} - bigint(day))"
+    alone = f"({gap} <= {days_apart} OR {hot.is_hot(['asin'])}) IS NOT TRUE AS alone"
+    of_editions = rated.where("has_editions").selectExpr("customer_id", *_CELL, "false AS alone").distinct()
+    return rated.where("NOT has_editions").distinct().selectExpr("customer_id", *_CELL, alone).union(of_editions)
+
+
 def _crowds(moves: DataFrame, days_apart: int, *within: str) -> DataFrame:
     """For each move made: its ``crowd``, whether that has ``several`` accounts, and one account per day as ``leaders``.
 
@@ -97,11 +121,12 @@ def _crowds(moves: DataFrame, days_apart: int, *within: str) -> DataFrame:
 
 
 def _leader_pairs(crowded: DataFrame) -> DataFrame:
-    """Each account with the leaders of its crowds. Of the two, the ``partner`` is the one with more moves."""
+    """Each account with those that lead several of its crowds. Of the two, the ``partner`` has more moves."""
     sizes = crowded.selectExpr("customer_id AS leader", "struct(move_count, customer_id) AS other").distinct()
     proposed = crowded.selectExpr("struct(move_count, customer_id) AS one", "explode(leaders) AS leader")
+    repeated = proposed.where("leader <> one.customer_id").groupBy("one", "leader").count().where("count > 1")
     return materialize(
-        salted_join(proposed.where("leader <> one.customer_id"), sizes, "leader")
+        merge_join(materialize(repeated), sizes, "leader")
         .selectExpr("least(one, other).customer_id AS customer_id", "greatest(one, other).customer_id AS partner")
         .distinct()
     )
@@ -118,30 +143,33 @@ def _remaining_pairs(
     """
     labelled = salted_join(crowded, materialize(labels.toDF("customer_id", "label")), "customer_id", "left")
     labelled = materialize(labelled.selectExpr("* EXCEPT (leaders, label)", "coalesce(label, customer_id) AS label"))
-    rarest = materialize(_rarest_moves(labelled, all_moves, min_products, needed))
-    cells = rarest.groupBy(*_CELL, "label").count().groupBy(*_CELL).agg(*named(largest="max_by(label, count)"))
-    cells = materialize(cells)
+    rarest = materialize(_in_spans(_rarest_moves(labelled, all_moves, min_products, needed), days_apart))
+    spans = rarest.groupBy(*_SPAN, "label").count().groupBy(*_SPAN).agg(*named(largest="max_by(label, count)"))
+    spans = materialize(spans)
 
-    # A cell's largest component has a token of its own that only outsiders visit, so its members never meet.
-    token = f"struct({listed(_CELL)}, inside) AS token"
+    # A span's largest component has a token of its own that only outsiders visit, so its members never meet.
+    token = f"struct({listed(_SPAN)}, inside) AS token"
     ones = (
-        salted_join(rarest, cells, _CELL)
+        merge_join(rarest, spans, _SPAN)
         .selectExpr("*", "label = largest AS inside")
-        .selectExpr(token, "customer_id", "move_count", "label", "crowd", "other_moves", "other_surprise")
+        .selectExpr(token, "day", "customer_id", "move_count", "label", "crowd", "other_moves", "other_surprise")
     )
     others = (
-        salted_join(_reach(labelled, days_apart, "label AS partner_label"), cells, _CELL)
+        merge_join(_reach(labelled, days_apart, "label AS partner_label"), spans, _SPAN)
         .selectExpr("*", "explode(if(partner_label = largest, array(false), array(false, true))) AS inside")
-        .selectExpr(token, "partner", "partner_moves", "partner_label")
+        .selectExpr(token, "partner_day", "partner", "partner_moves", "partner_label")
     )
     side = partners_per_task(crowded.sparkSession)
+    surprise = _surprise(all_moves, "partner_moves")
+    # The other moves are more crowded than any that met, so none of them is more surprising.
+    at_best = f"surprise + least(other_surprise, other_moves * lowest) - {_fewest_ways(min_products, 'most')}"
     return materialize(
         many_to_many_join(materialize(ones), materialize(others), "token", side)
-        .where("label <> partner_label")
+        .where(f"label <> partner_label AND abs(day - partner_day) <= {days_apart}")
         .where("move_count < partner_moves OR move_count = partner_moves AND customer_id < partner")
-        .groupBy("customer_id", "partner", "other_moves", "other_surprise")
-        .agg(*named(met="count(*)", surprise=f"sum({_surprise(all_moves, 'partner_moves')})"))
-        .where(f"met + other_moves >= {min_products} AND surprise + other_surprise >= {needed}")
+        .groupBy("customer_id", "partner", "move_count", "other_moves", "other_surprise")
+        .agg(*named(most="count(*) + other_moves", surprise=f"sum({surprise})", lowest=f"min({surprise})"))
+        .where(f"most >= {min_products} AND {at_best} >= {needed}")
         .select("customer_id", "partner")
     )
 
@@ -154,28 +182,48 @@ def _rarest_moves(crowded: DataFrame, all_moves: int, min_products: int, needed:
     """
     # An account has far fewer sizes of crowd than moves, so even a very busy one makes a small window.
     from_here = "(PARTITION BY customer_id ORDER BY crowd DESC)"
-    enough = f"sum(moves) OVER {from_here} >= {min_products} AND sum(surprise) OVER {from_here} >= {needed}"
+    enough = f"most >= {min_products} AND so_far - {_fewest_ways(min_products, 'most')} >= {needed}"
     by_account = named(
         widest="max(if(enough, crowd, 0))",
         other_moves="sum(if(enough, 0, moves))",
         other_surprise="sum(if(enough, 0, surprise))",
     )
     limits = (
-        crowded.groupBy("customer_id", "crowd")
+        crowded.groupBy("customer_id", "move_count", "crowd")
         .agg(*named(moves="count(*)", surprise=f"sum({_surprise(all_moves, 'move_count')})"))
+        .selectExpr("*", f"sum(moves) OVER {from_here} AS most", f"sum(surprise) OVER {from_here} AS so_far")
         .selectExpr("*", f"{enough} AS enough")
         .groupBy("customer_id")
         .agg(*by_account)
     )
-    return salted_join(crowded, limits.where("widest > 0"), "customer_id").where("crowd <= widest")
+    return merge_join(crowded, limits.where("widest > 0"), "customer_id").where("crowd <= widest")
+
+
+def _span(day: str, days_apart: int) -> str:
+    """SQL for the *span* of a day: a run of days so long that a crowd lies in at most two."""
+    return f"floor(({day}) / {2 * days_apart + 1})"
+
+
+def _in_spans(moves: DataFrame, days_apart: int) -> DataFrame:
+    return moves.selectExpr("*", f"{_span('day', days_apart)} AS span")
 
 
 def _reach(crowded: DataFrame, days_apart: int, *carried: str) -> DataFrame:
-    """Each move of a ``partner``, repeated for every day with which it coincides."""
-    days_around = f"explode(sequence(day - {days_apart}, day + {days_apart})) AS day"
-    return crowded.selectExpr(
-        "customer_id AS partner", "move_count AS partner_moves", *carried, "work", "rating", days_around
-    )
+    """Each move of a ``partner``, repeated for every ``span`` in which it coincides with some day."""
+    first, last = (_span(f"day {sign} {days_apart}", days_apart) for sign in "-+")
+    of_partner = ("customer_id AS partner", "move_count AS partner_moves", "day AS partner_day")
+    return crowded.selectExpr(*of_partner, *carried, "work", "rating", f"explode(sequence({first}, {last})) AS span")
+
+
+def _ways(shared: str) -> str:
+    """SQL that bounds the log of the ways to choose ``shared`` of ``move_count`` moves."""
+    rest = f"coalesce(({shared} - move_count) * ln(1 - {shared} / move_count), 0)"
+    return f"({shared} * ln(move_count / {shared}) + {rest})"
+
+
+def _fewest_ways(min_products: int, most: str) -> str:
+    """SQL for the least ``_ways`` from ``min_products`` to ``most``. They are concave, so it lies at one end."""
+    return f"least({_ways(str(max(min_products, 1)))}, {_ways(f'least({most}, move_count)')})"
 
 
 def _surprise(all_moves: int, move_count: str) -> str:
@@ -188,11 +236,12 @@ def _score_pairs(crowded: DataFrame, pairs: DataFrame, days_apart: int, all_move
 
     The moves of the account with fewer are looked up among those of the other.
     """
-    # Any of the account's moves could have been the shared ones. This bounds the log of the ways to choose them.
-    ways = "shared * ln(move_count / shared) + coalesce((shared - move_count) * ln(1 - shared / move_count), 0)"
+    paired = materialize(pairs.selectExpr("explode(array(customer_id, partner)) AS customer_id").distinct())
+    crowded = materialize(salted_join(crowded.drop("leaders"), paired, "customer_id", "left_semi"))
     return (
-        salted_join(crowded, pairs, "customer_id")
-        .join(_reach(crowded, days_apart), ["partner", *_CELL])
+        merge_join(_in_spans(crowded, days_apart), pairs, "customer_id")
+        .join(_reach(crowded, days_apart).hint("merge"), ["partner", *_SPAN])
+        .where(f"abs(day - partner_day) <= {days_apart}")
         .groupBy("customer_id", "partner", "move_count", "work")
         .agg(*named(surprise=f"max({_surprise(all_moves, 'partner_moves')})"))
         .groupBy("customer_id", "partner", "move_count")
@@ -201,7 +250,8 @@ def _score_pairs(crowded: DataFrame, pairs: DataFrame, days_apart: int, all_move
             "least(customer_id, partner) AS low",
             "greatest(customer_id, partner) AS high",
             "shared",
-            f"surprise - ({ways}) AS evidence",
+            # Any of the account's moves could have been the shared ones.
+            f"surprise - {_ways('shared')} AS evidence",
         )
     )
 
@@ -214,13 +264,21 @@ def _works(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """
     voted = reviews.where("votes > 0").drop("review_no")
     identity = [column for column in voted.columns if column != "asin"]
-    copies = voted.groupBy(*identity).agg(*named(work="min(asin)", last="max(asin)")).where("work < last")
+    voted, ends = voted.dropna(subset=identity), {"work": "min(asin)", "last": "max(asin)"}
+    if (hot := hot_keys(voted, *identity)).salts:
+        copies = salted_join(voted, voted.groupBy(*identity).agg(*named(**ends)), identity, hot=hot)
+    else:
+        alike = f"OVER (PARTITION BY {listed(identity)})"
+        copies = voted.selectExpr("*", *(f"{end} {alike} AS {name}" for name, end in ends.items()))
     editions = (
-        salted_join(voted, copies, identity)
+        copies.where("work < last")
         .groupBy("asin", "work")
         .agg(*named(several="min(customer_id) < max(customer_id)"))
         .where("several")
         .groupBy("asin")
         .agg(*named(work="min(work)"))
     )
-    return products.join(editions, "asin", "left").selectExpr("asin", "coalesce(work, asin) AS work")
+    editions = materialize(editions)
+    merged = editions.where("asin <> work").selectExpr("explode(array(asin, work)) AS asin", "true AS merged")
+    works = products.join(editions, "asin", "left").join(merged.distinct(), "asin", "left")
+    return works.selectExpr("asin", "coalesce(work, asin) AS work", "merged IS NOT NULL AS has_editions")

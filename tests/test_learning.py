@@ -13,7 +13,7 @@ from shelfmark.learning.recommendations import recommend_products
 from shelfmark.learning.rings import lockstep_rings
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.registry import all_queries
-from tests.support import assert_same_rows, frame_of, read_rows, runs, sample_data, write_data_folder
+from tests.support import assert_same_rows, frame_of, read_rows, runs, sample_data, shuffled_by, write_data_folder
 
 CUTOFF = date(2023, 1, 1)
 
@@ -361,3 +361,11 @@ def test_planted_rings_are_found_despite_camouflage_and_editions_are_not(session
     expected = [("ring0", f"ring{member}", 4, 9 + n, n, n / (9 + n), 5.0) for member, n in enumerate([5, 5, 4, 4])]
     expected += [("blitz0", f"blitz{member}", 3, 3, 3, 1.0, 1.0) for member in range(3)]
     assert_same_rows(found.collect(), expected)
+
+
+def test_reviews_that_coincide_with_no_other_are_shuffled_only_a_few_times(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    written = [(f"T{n % 100}", CUTOFF + timedelta(10 * (n // 100)), f"account{n % 97}", 5) for n in range(10_000)]
+    shuffled = shuffled_by(session, lambda: rings_among(session, written))
+    assert shuffled.result == {} and shuffled.rows < 3 * len(written)
