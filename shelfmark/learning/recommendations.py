@@ -10,13 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shelfmark.functions.columns import named, union_all
+from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.graph.links import without_self_links
 from shelfmark.learning.products import IS_HELD_OUT
 from shelfmark.learning.reviews import DEFAULT_CUTOFF
-from shelfmark.operators.ranking import number_rows, top_k_per_group
+from shelfmark.operators.ranking import WHOLE_GROUP, number_rows, top_k_per_group
 from shelfmark.operators.routes import leading_routes
-from shelfmark.operators.skew import count_up_to, salted_join
+from shelfmark.operators.skew import count_up_to, hot_keys, salted_join
 from shelfmark.reports.common import audiences
 from shelfmark.sources.scratch import materialize, save
 
@@ -31,6 +31,10 @@ POPULARITY_UNIT = 1_000_000
 PRIOR_RATE = 0.1
 PRIOR_WEIGHT = 10
 
+_CIRCLE = ["kind", "circle"]
+# Two of 64 bits. A list has those of all its targets, so they rule out most others without a join.
+_TARGET_BITS = f"({' | '.join(f'shiftleft(1L, pmod(hash({seed}, similar_asin), 64))' for seed in (0, 1))})"
+
 
 def recommend_products(
     reviews: DataFrame, products: DataFrame, links: DataFrame, cutoff: date = DEFAULT_CUTOFF, k: int = 5
@@ -83,60 +87,95 @@ def predict_similar_links(
     standing = (
         products.select("asin")
         .join(reviews.groupBy("asin").count(), "asin", "left")
-        .join(visible.selectExpr("asin", "true AS has_list").distinct(), "asin", "left")
-        .selectExpr(
-            "asin",
-            f"bigint({POPULARITY_UNIT} * sqrt(coalesce(count, 0) + 3)) AS popularity",
-            "has_list IS NOT NULL AS has_list",
-        )
-    )
-    members = materialize(salted_join(_circles(products, visible, nodes, reviews), standing, "asin"))
-
-    circle = ["kind", "circle"]
-    on_offer = members.where("offered").selectExpr(*circle, "asin AS similar_asin", "popularity")
-    sizes = on_offer.groupBy(*circle).agg(*named(total="sum(popularity)", size_class="int(log2(count(*)))"))
-    favourites = materialize(
-        top_k_per_group(on_offer, circle, "popularity DESC, similar_asin", k + 1, "place")
-        .join(sizes, circle)
-        .selectExpr(*circle, "size_class", "similar_asin", "popularity / total AS share")
+        .join(visible.groupBy("asin").agg(*named(list_bits=f"bit_or({_TARGET_BITS})")), "asin", "left")
+        .selectExpr("asin", f"bigint({POPULARITY_UNIT} * sqrt(coalesce(count, 0) + 3)) AS popularity", "list_bits")
     )
-    choosers = members.where("choosing")
-    proposals = salted_join(choosers, favourites, circle).where("asin <> similar_asin")
-    expected = "double(sum(CAST(share AS decimal(12, 7))))"
-    usage = (
-        proposals.where("has_list")
-        .join(visible.selectExpr("*", "true AS hit"), ["asin", "similar_asin"], "left")
-        .groupBy("kind", "size_class")
-        .agg(*named(rate=f"(count(hit) + {PRIOR_RATE * PRIOR_WEIGHT}D) / ({expected} + {PRIOR_WEIGHT})"))
-    )
-    scored = (
-        proposals.where("NOT has_list")
+    members = materialize(_circles(products, visible, nodes, reviews, materialize(standing)))
+    proposals = _favourites(members, k + 1).where("asin <> similar_asin")
+    usage = _usage(proposals.where("list_bits IS NOT NULL"), visible)
+    scores = (
+        proposals.where("list_bits IS NULL")
         # One row per kind and power of two, whatever the size of the data.
         .join(usage.hint("broadcast"), ["kind", "size_class"], "left")
-        .groupBy("asin", "similar_asin")
-        .agg(*named(score=f"max(coalesce(rate, {PRIOR_RATE}D) * share)"))
+        .selectExpr("asin", "similar_asin", f"coalesce(rate, {PRIOR_RATE}D) * share AS score")
     )
+    hot = hot_keys(members, "asin")
+    scored = hot.grouped(scores, ["asin"], "similar_asin").agg(*named(score="max(score)")).drop(hot.column)
     best = top_k_per_group(scored, ["asin"], "score DESC, similar_asin", k, "position")
     return best.selectExpr("asin", "int(position) AS position", "similar_asin", "score")
 
 
-def _circles(products: DataFrame, links: DataFrame, nodes: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each asin's circles, and whether it is ``choosing`` targets there, is ``offered`` as one, or both."""
+def _favourites(members: DataFrame, count: int) -> DataFrame:
+    """Each chooser with the ``count`` most popular offers of its circle, and their ``share`` of its popularity.
+
+    A circle that fits a task is ranked and handed to its choosers in one shuffle. The choosers of the
+    others are not shuffled: hot keys are limited in number, so their favourites can be broadcast.
+    """
+    members = members.where("kind IS NOT NULL AND circle IS NOT NULL")
+    hot = hot_keys(members, *_CIRCLE)
+    in_order = f"PARTITION BY {listed(_CIRCLE)} ORDER BY offered DESC, popularity DESC, asin"
+    offer = "asin AS similar_asin", "popularity AS weight"
+    totals = {"total": "sum(if(offered, popularity, 0))", "size": "count(if(offered, 1, NULL))"}
+    of_circle = totals | {"offers": f"collect_list(if(offered AND place <= {count}, struct({listed(offer)}), NULL))"}
+    found = (
+        members.where(f"NOT {hot.is_hot(_CIRCLE)}")
+        .selectExpr("*", f"row_number() OVER ({in_order}) AS place")
+        .selectExpr("*", *(f"{total} OVER ({in_order} {WHOLE_GROUP}) AS {name}" for name, total in of_circle.items()))
+        .selectExpr("*", "inline(offers)")
+    )
+    if hot.salts:
+        large = members.where(hot.is_hot(_CIRCLE))
+        leading = top_k_per_group(large.where("offered"), _CIRCLE, "popularity DESC, asin", count, "place")
+        offers = leading.selectExpr(*_CIRCLE, *offer).join(large.groupBy(*_CIRCLE).agg(*named(**totals)), _CIRCLE)
+        found = union_all([found, large.join(materialize(offers).hint("broadcast"), _CIRCLE)])
+    return found.where("choosing").selectExpr(
+        "asin", "list_bits", "kind", "int(log2(size)) AS size_class", "similar_asin", "weight / total AS share"
+    )
+
 
-    def members(rows: DataFrame, kind: str, circle: str, asin: str, **roles: bool) -> DataFrame:
+def _usage(proposals: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``rate`` at which the proposals of each kind and size of circle are links, against their shares.
+
+    Proposals that the ``list_bits`` rule out lose their ends, and so are added up before any shuffle.
+    """
+    ends = ["asin", "similar_asin"]
+    if_possible = {end: f"if((list_bits & {_TARGET_BITS}) = {_TARGET_BITS}, {end}, NULL)" for end in ends}
+    hits = f"sum(if(hit, proposals, 0)) + {PRIOR_RATE * PRIOR_WEIGHT}D"
+    return (
+        proposals.groupBy("kind", "size_class", *named(**if_possible))
+        .agg(*named(proposals="count(*)", shares="sum(CAST(share AS decimal(12, 7)))"))
+        .join(links.selectExpr("*", "true AS hit").hint("merge"), ends, "left")
+        .groupBy("kind", "size_class")
+        .agg(*named(rate=f"({hits}) / (double(sum(shares)) + {PRIOR_WEIGHT})"))
+    )
+
+
+def _circles(
+    products: DataFrame, links: DataFrame, nodes: DataFrame, reviews: DataFrame, standing: DataFrame
+) -> DataFrame:
+    """Each asin's ``standing`` and circles, and whether it is ``choosing`` targets there, is ``offered``, or both."""
+
+    def members(rows: DataFrame, kind: str, circle: str, asin: str, *carried: str, **roles: bool) -> DataFrame:
         flags = (f"{roles.get(role, True)} AS {role}" for role in ("choosing", "offered"))
-        return rows.selectExpr(f"'{kind}' AS kind", f"{circle} AS circle", f"{asin} AS asin", *flags)
+        return rows.selectExpr(f"'{kind}' AS kind", f"{circle} AS circle", f"{asin} AS asin", *flags, *carried)
+
+    # One shuffle both drops repeated reviews and brings the others to their product.
+    hot = hot_keys(reviews, "asin").salted_by("customer_id")
+    by_product = hot.join_columns(["asin"])
+    reviewed = hot.scatter(reviews.select("asin", "customer_id"), ["asin"]).repartition(*by_product).distinct()
+    reviewed = reviewed.join(hot.replicate(standing, ["asin"]), by_product)
 
     links = without_self_links(links)
     # A product's main category is the deepest one on its first path.
     mains = nodes.groupBy("asin").agg(*named(main="min(struct(path_no, -bigint(depth), category_id)).category_id"))
-    return union_all(
+    in_catalog = union_all(
         [
             members(products, "group", "coalesce(group_name, '')", "asin"),
-            members(mains, "category", "string(main)", "asin"),
-            members(audiences(reviews), "customer", "customer_id", "asin"),
+            members(materialize(mains), "category", "string(main)", "asin"),
             members(links, "listed_together", "asin", "similar_asin"),
             members(links, "linked_from", "similar_asin", "asin", choosing=False),
             members(products, "linked_from", "asin", "asin", offered=False),
         ]
     )
+    of_customers = members(reviewed, "customer", "customer_id", "asin", *standing.drop("asin").columns)
+    return salted_join(in_catalog, standing, "asin").unionByName(of_customers)

@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed
@@ -78,6 +78,14 @@ class HotKeys:
         copies = rows.selectExpr("*", f"explode(sequence(0, {self._salt_count(key)} - 1)) AS {self.column}")
         return copies.hint("merge")
 
+    def grouped(self, rows: DataFrame, key: Sequence[str], item: str) -> GroupedData:
+        """``rows`` grouped by ``key``, its salt and ``item``, with all items of a key in one task unless it is hot.
+
+        Ranking a key's items then takes no second shuffle, or one of the leading rows only.
+        """
+        columns = self.join_columns(key)
+        return self.salted_by(item).scatter(rows, key).repartition(*columns).groupBy(*columns, item)
+
     def _salt_count(self, key: Sequence[str]) -> str:
         counts = listed(f"{value}L, {count}" for value, count in self.salts.items())
         return f"if({self.is_hot(key)}, map({counts})[xxhash64({listed(key)})], 1)"

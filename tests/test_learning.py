@@ -9,9 +9,9 @@ from statistics import fmean, pstdev
 
 import pytest
 
-from shelfmark.learning.recommendations import recommend_products
+from shelfmark.learning.recommendations import predict_similar_links, recommend_products
 from shelfmark.learning.rings import lockstep_rings
-from shelfmark.model import CATALOG_TABLES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
+from shelfmark.model import CATALOG_TABLES, CATEGORY_PATH_NODES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS
 from shelfmark.registry import all_queries
 from tests.support import assert_same_rows, frame_of, read_rows, runs, sample_data, shuffled_by, write_data_folder
 
@@ -369,3 +369,22 @@ def test_reviews_that_coincide_with_no_other_are_shuffled_only_a_few_times(spark
     written = [(f"T{n % 100}", CUTOFF + timedelta(10 * (n // 100)), f"account{n % 97}", 5) for n in range(10_000)]
     shuffled = shuffled_by(session, lambda: rings_among(session, written))
     assert shuffled.result == {} and shuffled.rows < 3 * len(written)
+
+
+def small_shop(spark):
+    """Made-up reviews, products and links, in a session that broadcasts nothing unasked."""
+    session, chance = spark.newSession(), random.Random(2)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    codes = [f"P{number:03d}" for number in range(300)]
+    reviews = [(code, date(2022, 1, 1), f"C{n}", n, 5, 0, 0) for n in range(500) for code in chance.sample(codes, 40)]
+    products = [(code, number, None, None, "Book") for number, code in enumerate(codes)]
+    links = [(code, target) for code in codes for target in chance.sample(codes, 3)]
+    tables = {REVIEWS: reviews, PRODUCTS: products, SIMILAR_PRODUCTS: links}
+    return [frame_of(session, table, rows) for table, rows in tables.items()]
+
+
+def test_proposals_that_cannot_be_links_are_not_shuffled_to_learn_from(spark):
+    reviews, products, links = small_shop(spark)
+    nodes = frame_of(reviews.sparkSession, CATEGORY_PATH_NODES, [])
+    shuffled = shuffled_by(spark, lambda: predict_similar_links(products, links, nodes, reviews).collect())
+    assert len(shuffled.result) == 60 * 5 and shuffled.rows < 5 * reviews.count()
