@@ -112,6 +112,8 @@ def salted_join(
     """``skewed.join(other, on, how)`` with the hot keys of ``skewed`` spread over many tasks.
 
     Pass ``hot``, taken from a stored table, when ``skewed`` is too costly to compute twice.
+    A semi or anti join needs no salt: hot rows stay where they are and ask a broadcast of just the hot keys,
+    and the others join as usual, so that a small ``other`` moves no row at all.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted {how} join would repeat unmatched rows")
@@ -122,6 +124,10 @@ def salted_join(
         return skewed.join(other, key, how)
     if skewed.select(*key).dtypes != other.select(*key).dtypes:
         raise ValueError(f"both sides must have the same types in {listed(key)}")
+    if how in ("left_semi", "left_anti"):
+        is_hot = hot.is_hot(key)
+        present = other.select(*key).where(is_hot).distinct().hint("broadcast")
+        return skewed.where(f"NOT {is_hot}").join(other, key, how).union(skewed.where(is_hot).join(present, key, how))
     return hot.scatter(skewed, key).join(hot.replicate(other, key), hot.join_columns(key), how).drop(hot.column)
 
 

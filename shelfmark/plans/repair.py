@@ -16,9 +16,9 @@ from shelfmark.model import (
     Table,
 )
 from shelfmark.operators.constraints import catalog_orphans
-from shelfmark.operators.skew import hot_keys, salted_join
+from shelfmark.operators.skew import hot_keys, rows_per_task, salted_join
 from shelfmark.plans.batch import APPEND_ONLY_TABLES
-from shelfmark.sources.scratch import materialize, tidy
+from shelfmark.sources.scratch import materialize, save, tidy
 from shelfmark.sources.store import Changes, TableStore
 from shelfmark.sources.tables import catalog_at, read_catalog
 
@@ -39,11 +39,13 @@ def repair_catalog(spark: SparkSession, data_dir: str, catalog_dir: str) -> Data
     targets = stored.similar_products.selectExpr("similar_asin AS asin")
     added = {PRODUCTS: _missing_parents(targets, stored, PRODUCTS)}
     owners = union_all(stored[table].select("asin") for table in APPEND_ONLY_TABLES)
-    unknown = materialize(_missing_parents(owners, stored, PRODUCTS).join(added[PRODUCTS], "asin", "left_anti"))
+    missing = _missing_parents(owners, stored, PRODUCTS).join(added[PRODUCTS], "asin", "left_anti")
+    found = save(missing, count="count(*)")
+    unknown = found.rows.hint("broadcast") if found.totals["count"] <= rows_per_task(spark) else found.rows
     set_aside = {}
     for table in APPEND_ONLY_TABLES:
         hot = hot_keys(stored[table], "asin")
-        set_aside[table] = salted_join(stored[table], unknown, "asin", "left_semi", hot).distinct()
+        set_aside[table] = materialize(salted_join(stored[table], unknown, "asin", "left_semi", hot).distinct())
         kept[table] = salted_join(stored[table], unknown, "asin", "left_anti", hot).distinct()
     added[PRODUCT_GROUPS] = _missing_parents(stored.products, stored, PRODUCT_GROUPS)
     for parent in (CATEGORY_PATHS, CATEGORIES):

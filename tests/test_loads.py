@@ -1,16 +1,17 @@
 """The loads against a row-by-row model: what they report, and what they leave on disk."""
 
 from collections import Counter, defaultdict
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from shelfmark.ingest.records import REJECTED_RECORDS
 from shelfmark.model import CATALOG_TABLES, DUMP_LINES, PRODUCTS, REVIEWS, STAGED_PRODUCTS
+from shelfmark.operators.skew import ROWS_PER_TASK_SETTING
 from shelfmark.plans.queries import dashboard, load_staged_batches, repair_catalog
 from shelfmark.plans.validation import RECORD_VIOLATIONS, VIOLATIONS
 from shelfmark.registry import query_sql
 from tests import brute_force
-from tests.support import assert_matches_sql, assert_same_rows, runs, write_data_folder, written_rows
+from tests.support import assert_matches_sql, assert_same_rows, runs, shuffled_by, write_data_folder, written_rows
 
 
 def expected_load(result):
@@ -138,3 +139,15 @@ def test_salvaged_catalog_holds_exactly_the_loaded_records(result, tmp_path):
         for key, outcome in outcomes.items()
         if outcome != "loaded"
     }
+
+
+def test_a_repair_shuffles_the_reviews_once_although_a_product_is_hot(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "1000")
+    counts = {"HOT": 10_000, "COLD": 100, "GONE": 1}
+    reviews = [(asin, date(2024, 1, 1), "C", n, 5, 0, 0) for asin, count in counts.items() for n in range(count)]
+    products = [(asin, None, None, None, None) for asin in ("HOT", "COLD")]
+    data_dir = write_data_folder(tmp_path, {PRODUCTS: products, REVIEWS: reviews})
+    shuffled = shuffled_by(session, lambda: repair_catalog(session, data_dir).collect())
+    assert_same_rows(shuffled.result, [("reviews", "GONE|2024-01-01|C|0", "set_aside", 10_100)])
+    assert shuffled.rows < 1.1 * len(reviews)
