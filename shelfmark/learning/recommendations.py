@@ -27,6 +27,8 @@ LINK_WEIGHT = 3.0
 # Popularity is kept in whole numbers, this many for a fresh review. They add up exactly, so
 # ties do not depend on how the rows are partitioned.
 POPULARITY_UNIT = 1_000_000
+# The head of the popularity chart has as many places as a customer's mask of them has bits.
+HEAD_PLACES = 64
 # How often a kind of circle is taken to be used before any link is seen, and how much evidence that is worth.
 PRIOR_RATE = 0.1
 PRIOR_WEIGHT = 10
@@ -44,6 +46,7 @@ def recommend_products(
     A product scores its recent popularity, plus a bonus for each of the customer's products that
     lists it as similar. So the best are among the linked products and the top of the popularity
     chart, of which a customer with ``n`` reviewed products needs only the first ``n + k`` places.
+    Nearly all find ``k`` unreviewed ones in the chart's head, and get just those.
     """
     earlier = reviews.where(f"review_date < DATE'{cutoff}'")
     seen = materialize(audiences(earlier))
@@ -52,27 +55,45 @@ def recommend_products(
     # A tenth of a review for everyone lets a link count even for a product without any.
     buzz = buzz.selectExpr("asin", f"coalesce(buzz, 0) + {POPULARITY_UNIT // 10} AS buzz")
     chart = save(number_rows(buzz, [], "buzz DESC, asin", "place"), top="coalesce(max(buzz), 1)")
-    offers = chart.rows.selectExpr("place", "asin", f"struct(asin, buzz / {chart.totals['top']} AS appeal) AS target")
-    score = f"target.appeal + {LINK_WEIGHT}D * routes * sqrt(target.appeal)"
-
-    reviewed = seen.groupBy("customer_id").count().toDF("source", "spare")
-    depths = reviewed.selectExpr("source", f"spare + {k} AS depth")
-    popular = salted_join(count_up_to(depths, "depth", "place"), offers, "place")
-    onward = salted_join(links.toDF("middle", "asin"), offers, "asin").selectExpr("middle", "target", "1L AS routes")
-    linked = leading_routes(seen.toDF("middle", "source"), onward, f"{score} DESC, target.asin", k, spare=reviewed)
-    candidates = union_all([linked, popular.selectExpr("source", "target", "0L AS routes")]).selectExpr(
+    offers = chart.rows.selectExpr("place", "asin", "struct(asin, buzz) AS target")
+    appeal = f"(target.buzz / {chart.totals['top']})"
+    score = f"{appeal} + {LINK_WEIGHT}D * routes * sqrt({appeal})"
+
+    head = offers.where(f"place <= {HEAD_PLACES}").hint("broadcast")
+    totals = named(spare="count(*)", taken="coalesce(bit_or(shiftleft(1L, int(place) - 1)), 0)")
+    customers = materialize(seen.join(head, "asin", "left").groupBy("customer_id").agg(*totals))
+    popular = _popular(customers, seen, offers, head, k).selectExpr("customer_id AS source", "target", "0L AS routes")
+
+    onward = salted_join(links.toDF("middle", "asin"), offers, "asin").selectExpr("middle", "target", "1L", "0L")
+    # Every product also leads to itself, which marks it among the targets of those who reviewed it.
+    hops = onward.union(offers.selectExpr("asin", "target", "0L", "1L")).toDF("middle", "target", "routes", "reviewed")
+    spare = customers.selectExpr("customer_id AS source", "spare")
+    linked = leading_routes(seen.toDF("middle", "source"), hops, f"{score} DESC, target.asin", k, spare, sparse=True)
+    candidates = union_all([linked.where("reviewed = 0"), popular]).selectExpr(
         "source AS customer_id", "target.asin", f"{score} AS score"
     )
-    # A reviewed product joins as a row without a score, and strikes its candidates out.
-    scored = (
-        union_all([candidates, seen])
-        .groupBy("customer_id", "asin")
-        .agg(*named(score="max(score)", reviewed="bool_or(score IS NULL)"))
-    )
-    best = top_k_per_group(scored.where("NOT reviewed"), ["customer_id"], "score DESC, asin", k, "position")
+    # A product can be both linked and popular, so it takes twice as many candidates to hold the best.
+    leading = top_k_per_group(candidates, ["customer_id"], "score DESC, asin", 2 * k, "position")
+    scored = leading.groupBy("customer_id", "asin").agg(*named(score="max(score)"))
+    best = top_k_per_group(scored, ["customer_id"], "score DESC, asin", k, "position")
     return best.selectExpr("customer_id", "int(position) AS position", "asin", "score")
 
 
+def _popular(customers: DataFrame, seen: DataFrame, offers: DataFrame, head: DataFrame, k: int) -> DataFrame:
+    """At least the ``k`` most popular unreviewed offers of each customer, who has ``taken`` some of the ``head``."""
+    fits = f"bit_count(taken) + {k} <= {HEAD_PLACES}"
+    free = f"filter(sequence(1L, bit_count(taken) + {k}), place -> (taken & shiftleft(1L, int(place) - 1)) = 0)"
+    in_head = customers.where(fits).selectExpr("customer_id", f"explode(slice({free}, 1, {k})) AS place")
+
+    avid = materialize(customers.where(f"NOT {fits}").selectExpr("customer_id", f"spare + {k} AS depth"))
+    further = salted_join(count_up_to(avid, "depth", "place"), offers, "place")
+    theirs = salted_join(seen, avid, "customer_id", "left_semi").unionByName(seen.where("customer_id IS NULL"))
+    # Inside a struct, a null customer joins like any other value.
+    pair = "struct(customer_id, asin) AS pair"
+    further = further.selectExpr("*", pair).join(theirs.selectExpr(pair).hint("merge"), "pair", "left_anti")
+    return union_all(rows.select("customer_id", "target") for rows in (in_head.join(head, "place"), further))
+
+
 def predict_similar_links(
     products: DataFrame, links: DataFrame, nodes: DataFrame, reviews: DataFrame, k: int = 5
 ) -> DataFrame:

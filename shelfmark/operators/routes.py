@@ -15,6 +15,7 @@ from shelfmark.operators.overlap import group_equal_sets
 from shelfmark.operators.ranking import number_rows
 from shelfmark.operators.skew import (
     count_up_to,
+    hot_keys,
     many_to_many_join,
     partners_per_task,
     rows_per_task,
@@ -27,7 +28,7 @@ MAX_FAN_OUT = 100
 
 
 def leading_routes(
-    first: DataFrame, second: DataFrame, order: str, k: int, spare: DataFrame | None = None
+    first: DataFrame, second: DataFrame, order: str, k: int, spare: DataFrame | None = None, sparse: bool = False
 ) -> DataFrame:
     """Exact totals per ``source`` and ``target``, at least for the first ``k`` targets of each source.
 
@@ -35,11 +36,14 @@ def leading_routes(
     and its other columns are the amounts to add up. ``order`` ranks a source's targets, and must
     not rank one lower for having more routes. A caller that will strike targets out passes
     every source's number of them as ``(source, spare)``, and gets that many more.
+
+    Routes are ``sparse`` if few share both ends. Adding them up before the shuffle then saves nothing,
+    so they are shuffled by source instead, and can be ranked where they are.
     """
     first, second = materialize(first), materialize(second)
     wide = materialize(_wide_middles(first, second))
     if wide.isEmpty():
-        return _add_up(first, second)
+        return _add_up(first, second, by_source=sparse)
 
     narrow_hops = (materialize(salted_join(hops, wide, "middle", "left_anti")) for hops in (first, second))
     narrow = materialize(_add_up(*narrow_hops))
@@ -64,9 +68,13 @@ def _amounts(second: DataFrame) -> list[str]:
     return [column for column in second.columns if column not in ("middle", "target")]
 
 
-def _add_up(first: DataFrame, second: DataFrame) -> DataFrame:
+def _add_up(first: DataFrame, second: DataFrame, by_source: bool = False) -> DataFrame:
     routes = many_to_many_join(first, second, "middle", rows_per_task(first.sparkSession))
-    return routes.groupBy("source", "target").agg(*named(**{amount: f"sum({amount})" for amount in _amounts(second)}))
+    sums = named(**{amount: f"sum({amount})" for amount in _amounts(second)})
+    if not by_source:
+        return routes.groupBy("source", "target").agg(*sums)
+    hot = hot_keys(first, "source")
+    return hot.grouped(routes, ["source"], "target").agg(*sums).drop(hot.column)
 
 
 def _wide_middles(first: DataFrame, second: DataFrame) -> DataFrame:

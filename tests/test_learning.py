@@ -388,3 +388,18 @@ def test_proposals_that_cannot_be_links_are_not_shuffled_to_learn_from(spark):
     nodes = frame_of(reviews.sparkSession, CATEGORY_PATH_NODES, [])
     shuffled = shuffled_by(spark, lambda: predict_similar_links(products, links, nodes, reviews).collect())
     assert len(shuffled.result) == 60 * 5 and shuffled.rows < 5 * reviews.count()
+
+
+def test_a_route_to_a_recommendation_is_shuffled_once(spark):
+    reviews, products, links = small_shop(spark)
+    shuffled = shuffled_by(spark, lambda: recommend_products(reviews, products, links).collect())
+    assert len(shuffled.result) == 500 * 5 and shuffled.rows < 8 * reviews.count()
+
+
+def test_customers_who_reviewed_the_head_of_the_chart_get_the_places_after_it(spark):
+    counts = {"few": 1, "fits": 59, "spills": 60, "all": 64, None: 90}
+    products = frame_of(spark, PRODUCTS, [(f"P{number:02d}", None, None, None, None) for number in range(100)])
+    written = [(f"P{n:02d}", date(2022, 1, 1), name, 0, 5, 0, 0) for name in counts for n in range(counts[name])]
+    found = recommend_products(frame_of(spark, REVIEWS, written), products, frame_of(spark, SIMILAR_PRODUCTS, []))
+    expected = [(name, place + 1, f"P{count + place:02d}") for name, count in counts.items() for place in range(5)]
+    assert_same_rows(found.drop("score").collect(), expected)
