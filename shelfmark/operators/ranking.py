@@ -55,13 +55,20 @@ def running_total(
     """Add ``name``: the sum of the SQL expression ``amount`` over the group's rows up to this one.
 
     Each slice is summed by itself, and then shifted by the totals of the group's earlier slices.
-    A plain window does if no group is larger than a task's share; pass ``hot`` when that is known
-    already. An empty ``group`` makes the whole table one group, which is always sliced.
+    Only groups larger than a task's share are sliced, and a plain window does for all others; pass ``hot``
+    when those groups are known already. An empty ``group`` makes the whole table one group, which is always sliced.
     """
-    if group and not (hot or hot_keys(rows, *group)).salts:
-        in_group = f"(PARTITION BY {listed(group)} ORDER BY {order} {UP_TO_HERE})"
-        return rows.selectExpr("*", f"sum({amount}) OVER {in_group} AS {name}")
+    if not group:
+        return _total_by_slices(rows, group, order, amount, name)
+    hot = hot or hot_keys(rows, *group)
+    in_group = f"sum({amount}) OVER (PARTITION BY {listed(group)} ORDER BY {order} {UP_TO_HERE}) AS {name}"
+    if not hot.salts:
+        return rows.selectExpr("*", in_group)
+    large = _total_by_slices(rows.where(hot.is_hot(group)), group, order, amount, name)
+    return rows.where(f"NOT {hot.is_hot(group)}").selectExpr("*", in_group).union(large)
 
+
+def _total_by_slices(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
     # Inside a struct, a null group joins like any other value.
     sliced = slice_in_order(rows, group, order).selectExpr("*", f"struct({listed(['0', *group])}) AS _group")
     offsets = (

@@ -25,7 +25,7 @@ from shelfmark.operators.skew import (
     salted_join,
 )
 from shelfmark.sources.tables import empty_catalog
-from tests.support import assert_same_rows, frame_of, physical_plan
+from tests.support import assert_same_rows, frame_of, physical_plan, shuffled_by
 
 
 def lopsided(session, size=3_000):
@@ -227,3 +227,12 @@ def test_copies_of_a_set_are_searched_once(spark):
     found = similar_sets(members, 0.7, 3)
     assert_same_rows(found.pairs.collect(), [(1, 0, 5, 5 / 6)])
     assert found.groups.where("first_id = 1 AND copies = 19999").count() == 19_999
+
+
+def test_one_large_group_does_not_send_the_small_ones_through_a_sliced_sort(spark):
+    session = spark.newSession()
+    session.conf.set(ROWS_PER_TASK_SETTING, "1000")
+    rows = session.range(30_000).selectExpr("id", "if(id < 3000, -1, id DIV 10) AS owner")
+    shuffled = shuffled_by(session, lambda: number_rows(rows, ["owner"], "id", "place").drop("owner").collect())
+    assert_same_rows(shuffled.result, [(n, 1 + (n if n < 3_000 else n % 10)) for n in range(30_000)])
+    assert shuffled.rows < 1.3 * 30_000
