@@ -17,6 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from shelfmark.model import CATALOG_TABLES, DUMP_LINES, PARTNER_REVIEWS, STAGED_TABLES, Table
@@ -92,7 +93,18 @@ def _stages(spark: SparkSession, job_groups: Iterable[str]) -> list:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = [tracker.getJobInfo(job) for group in job_groups for job in tracker.getJobIdsForGroup(group)]
-    return [store.lastStageAttempt(stage) for stage in {s for job in jobs for s in job.stageIds}]
+    stages = {}
+    for job in jobs:
+        # In a long session the store forgets skipped stages first, however new. They did no work.
+        skipped = store.job(job.jobId).numSkippedStages()
+        for stage in job.stageIds:
+            try:
+                stages[stage] = store.lastStageAttempt(stage)
+            except Py4JJavaError as error:
+                skipped -= 1
+                if skipped < 0 or "No stage with id" not in str(error):
+                    raise
+    return list(stages.values())
 
 
 def sample_data(scale: str) -> str:
