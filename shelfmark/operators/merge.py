@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed, named
 
+# Up to this many keys are looked up by a filter on the scan.
+MAX_FILTER_KEYS = 200
+# More keys are marked in a bitmap of at most this many 64-bit words, which is broadcast.
+BITMAP_WORDS = 1 << 20
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
     """For each key, the row with the highest value of the SQL expression ``order``.
@@ -35,6 +40,26 @@ def missing_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) ->
     return _filter_by_key(incoming, matches, key, "left_anti")
 
 
+def rows_near(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``stored``, among them all whose key occurs in ``incoming``.
+
+    A few keys become a filter, by which Parquet skips most pages of sorted files. Many become a
+    bitmap of bounded size, which drops most other rows during the scan, before any shuffle.
+    """
+    wanted = incoming.selectExpr(*(f"hex(string({column})) AS {column}" for column in key)).take(MAX_FILTER_KEYS + 1)
+    if len(wanted) > MAX_FILTER_KEYS:
+        word = f"pmod(xxhash64({listed(key)}), {BITMAP_WORDS})"
+        bits = " | ".join(f"shiftleft(1L, pmod(hash({seed}, {listed(key)}), 64))" for seed in range(3))
+        bitmap = incoming.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bits})")).hint("broadcast")
+        return stored.join(bitmap, F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    types = dict(stored.dtypes)
+    for column in key:
+        values = {row[column] for row in wanted}
+        literals = listed(f"CAST(string(X'{value}') AS {types[column]})" for value in sorted(values - {None}))
+        stored = stored.where(f"{column} IN ({literals or 'NULL'}) OR {column} IS NULL AND {None in values}")
+    return stored
+
+
 def append(target: DataFrame, incoming: DataFrame) -> DataFrame:
     """Plain insert. Columns that ``target`` does not have are dropped."""
     return target.unionByName(incoming.selectExpr(*target.columns))

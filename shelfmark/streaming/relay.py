@@ -72,6 +72,13 @@ def seed(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.readStream.schema(rows.schema).options(**stream_options(None)).parquet(folder)
 
 
+def snapshot(spark: SparkSession, rows: Callable[[], DataFrame], folder: str, by: str) -> DataFrame:
+    """The ``rows`` as the first call found them, kept in ``folder`` in files that are sorted for lookups ``by``."""
+    if not (kept := Location(spark, folder)).exists():
+        _write_once(rows().sortWithinPartitions(by), kept)
+    return spark.read.parquet(folder)
+
+
 def lasting(spark: SparkSession, number: int, path: str) -> int:
     """The ``number`` of the first call. It lays out a state, so it is kept at ``path``."""
     kept = Location(spark, path)

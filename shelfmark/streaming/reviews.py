@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.columns import listed, named, union_all
 from shelfmark.model import REVIEWS, Table
 from shelfmark.operators.constraints import rejection_reason
-from shelfmark.operators.merge import latest_per_key
+from shelfmark.operators.merge import latest_per_key, matching_rows, missing_rows, rows_near
 from shelfmark.reports.common import PANEL_ORDERS, review_panels, reviewer_leaderboard, reviews_per_customer_and_group
+from shelfmark.sources.scratch import materialize
 from shelfmark.sources.store import Changes
 from shelfmark.streaming.arrivals import first_arrivals
 from shelfmark.streaming.live_table import LiveTable, Stored
-from shelfmark.streaming.relay import Relay, seed
+from shelfmark.streaming.relay import Relay, seed, snapshot
 
 UNIQUE_REVIEWS = Table("reviews", f"{REVIEWS.schema}, seq bigint", REVIEWS.key)
 DAILY_RATINGS = Table(
@@ -127,17 +128,25 @@ def live_leaderboard(
 ) -> LiveTable:
     """Each group's ``k`` most active customers, over the stored ``reviews`` and the feed together.
 
-    The stored tables are read into the state once, as they are when the folder is first used. It
-    holds each review key and each product once, and no product's reviews together.
+    The stored tables count as they are when the folder is first used. Their review keys and counts are
+    then written as sorted files, in which each micro-batch looks its own up. The state holds only the
+    feed's review keys and the products, each once, and no product's reviews together.
     Counts only grow, so the new leaders are among the old ones and those whose count just changed.
     """
+    spark, seeds = reviews.sparkSession, f"{folder}/seeds"
+
+    def count_stored() -> DataFrame:
+        known = spark.read.parquet(f"{seeds}/products").groupBy("asin").agg(*named(group_name="max(group_name)"))
+        return reviews_per_customer_and_group(known, stored_keys)
 
     def counted(new_keys: DataFrame, touched: DataFrame) -> dict[Table, DataFrame]:
-        return {REVIEW_COUNTS: reviews_per_customer_and_group(touched.where("stored"), new_keys)}
+        unseen = materialize(missing_rows(new_keys, rows_near(stored_keys, new_keys, REVIEWS.key), REVIEWS.key))
+        return {REVIEW_COUNTS: reviews_per_customer_and_group(touched.where("stored"), unseen)}
 
-    stored_keys = seed(reviews.select(*REVIEWS.key), f"{folder}/seeds/reviews")
-    keys = review_feed.where(IS_COMPLETE).select(*REVIEWS.key).union(stored_keys)
-    groups = seed(products.selectExpr("asin", "group_name", "true AS stored"), f"{folder}/seeds/products")
+    groups = seed(products.selectExpr("asin", "group_name", "true AS stored"), f"{seeds}/products")
+    stored_keys = snapshot(spark, reviews.select(*REVIEWS.key).distinct, f"{seeds}/review_keys", by="asin")
+    stored_counts = snapshot(spark, count_stored, f"{seeds}/review_counts", by="customer_id")
+    keys = review_feed.where(IS_COMPLETE).select(*REVIEWS.key)
     added = first_arrivals(
         f"{folder}/steps/added", keys, groups, counted, group_name="max(group_name)", stored="max(stored)"
     )
@@ -146,9 +155,12 @@ def live_leaderboard(
         return union_all(counts).groupBy(*REVIEW_COUNTS.key).agg(*named(review_count=f"{aggregate}(review_count)"))
 
     def apply(raised: DataFrame, stored: Stored) -> Changes:
-        return Changes(replace={LEADERBOARD: reviewer_leaderboard(combine("max", raised, stored(LEADERBOARD)), k)})
+        earlier = matching_rows(rows_near(stored_counts, raised, REVIEW_COUNTS.key), raised, REVIEW_COUNTS.key)
+        contenders = reviewer_leaderboard(combine("sum", raised, earlier), k)
+        return Changes(replace={LEADERBOARD: reviewer_leaderboard(combine("max", contenders, stored(LEADERBOARD)), k)})
 
-    return LiveTable(folder, LEADERBOARD, combine("sum", added.watch(REVIEW_COUNTS)), apply, [added])
+    of_feed = combine("sum", added.watch(REVIEW_COUNTS))
+    return LiveTable(folder, LEADERBOARD, of_feed, apply, [added], initial=reviewer_leaderboard(stored_counts, k))
 
 
 def live_feed_health(review_feed: DataFrame, folder: str, late_after_days: int = 7) -> LiveTable:

@@ -184,9 +184,9 @@ def test_the_leaderboard_holds_each_review_and_product_once_and_spreads_a_hot_pr
     live = reviews.live_leaderboard(feed, stored, catalog, str(tmp_path / "live"))
     first_step, _ = live.catch_up()
     assert_same_rows(live.read().collect(), [("C", "Book", len(rows), 1)])
-    assert sum(state.numRowsTotal for state in first_step.lastProgress.stateOperators) == len(rows) + 1
+    assert sum(state.numRowsTotal for state in first_step.lastProgress.stateOperators) == len(rows[2_000:]) + 1
     shares = state_of(spark, live.relays[0]).groupBy("partition_id").count().collect()
-    assert len(shares) == 8 and max(count for _, count in shares) < 1.2 * len(rows) / 8
+    assert len(shares) == 8 and max(count for _, count in shares) < 1.2 * len(rows[2_000:]) / 8
 
 
 def test_a_new_product_gets_more_blocks_as_it_turns_hot_and_a_late_listing_reaches_them_all(spark, tmp_path):
@@ -347,3 +347,15 @@ def test_a_backlog_can_be_taken_in_small_micro_batches(spark, tmp_path):
         write_rows(tmp_path / f"inbox/{seq}.parquet", STAGED_REVIEWS, [staged_review(seq, seq, 0)])
     live = reviews.live_reviews(watch_table(spark, tmp_path / "inbox", STAGED_REVIEWS, 1), str(tmp_path / "live"))
     assert [progress.numInputRows for progress in live.catch_up()[0].recentProgress] == [1, 1, 1]
+
+
+def test_stored_reviews_count_once_without_entering_the_state_of_the_leaderboard(spark, tmp_path):
+    history = [("A", date(2024, 1, 1), f"C{number}'", 0, 5, 9, 0) for number in range(1_000)]
+    arrivals = [history[5], history[7], ("A", date(2024, 1, 2), "C7'", 0, 5, 9, 0)]
+    write_rows(tmp_path / "inbox/0.parquet", STAGED_REVIEWS, [(n, 1, NEW_YEAR, *r) for n, r in enumerate(arrivals)])
+    stored = frame_of(spark, REVIEWS, history * 2), frame_of(spark, PRODUCTS, [("A", 1, None, None, None)])
+    feed = watch_table(spark, tmp_path / "inbox", STAGED_REVIEWS)
+    live = reviews.live_leaderboard(feed, *stored, str(tmp_path / "live"), k=2)
+    steps = live.catch_up()
+    assert_same_rows(live.read().collect(), [("C7'", None, 2, 1), ("C0'", None, 1, 2)])
+    assert [state.numRowsTotal for step in steps for state in step.lastProgress.stateOperators] == [4, 1]
