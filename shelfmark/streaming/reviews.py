@@ -93,31 +93,43 @@ def live_review_panels(review_feed: DataFrame, folder: str, k: int = 5, rounds:
     its leaders on to the next of the ``rounds``. A first heat holds one in ``HEATS_PER_ROUND ** rounds``
     of a product's reviews. A later one has a seat for each of its heats, with only the newest list of
     leaders from there, so its size is bounded however many reviews arrive or are corrected.
+    Most heats have a single review, or a single seat taken, and pass that on without a contest.
     """
     gathered = named(reviews=f"collect_set(struct({listed(UNIQUE_REVIEWS.columns)}))")
     seats = listed(f"max(if(seat = {seat}, standing, NULL))" for seat in range(HEATS_PER_ROUND))
-    packed = f"lpad(version, {VERSION_DIGITS}, '0') || to_json(reviews) AS standing"
-    unpacked = f"from_json(substr(taken, {VERSION_DIGITS + 1}), 'array<struct<{UNIQUE_REVIEWS.schema}>>')"
-    seated = named(reviews=f"flatten(transform(array_compact(array({seats})), taken -> {unpacked}))")
+    stamp = f"lpad(version, {VERSION_DIGITS}, '0')"
+    packed = f"{stamp} || to_json(reviews) AS standing"
+    seated = named(lists=f"transform(array_compact(array({seats})), taken -> substr(taken, {VERSION_DIGITS + 1}))")
+    unpacked = f"flatten(transform(lists, list -> from_json(list, 'array<struct<{UNIQUE_REVIEWS.schema}>>')))"
     version = named(version="count(*)")
 
-    def leaders(heats: DataFrame) -> dict[Table, DataFrame]:
+    def leaders(heats: DataFrame) -> DataFrame:
         entrants = heats.selectExpr("heat", "version", "inline(reviews)").repartition("asin", "heat")
         reviews = latest_per_key(entrants, [*REVIEWS.key, "heat", "version"], "~seq")
         places = (f"row_number() OVER (PARTITION BY asin, heat ORDER BY {order})" for order in PANEL_ORDERS.values())
         placed = reviews.selectExpr("*", f"least({listed(places)}) AS place")
         leading = placed.where(f"place <= {k}").groupBy("asin", "heat", "version").agg(*gathered)
-        return {STANDINGS: leading.selectExpr("asin", "heat", packed)}
+        return leading.selectExpr("asin", "heat", packed)
+
+    def of_reviews(heats: DataFrame) -> dict[Table, DataFrame]:
+        unopposed = heats.where("size(reviews) = 1").selectExpr("asin", "heat", packed)
+        return {STANDINGS: unopposed.union(leaders(heats.where("size(reviews) > 1")))}
+
+    def of_seats(heats: DataFrame) -> dict[Table, DataFrame]:
+        unopposed = heats.where("size(lists) = 1").selectExpr("asin", "heat", f"{stamp} || lists[0] AS standing")
+        contested = heats.where("size(lists) > 1").selectExpr("heat", "version", f"{unpacked} AS reviews")
+        return {STANDINGS: unopposed.union(leaders(contested))}
 
     def apply(finals: DataFrame, stored: Stored) -> Changes:
-        return Changes(upsert={PANELS: review_panels(finals.selectExpr("inline(reviews)"), k)})
+        finalists = materialize(finals.selectExpr(f"inline({unpacked if rounds else 'reviews'})"))
+        return Changes(upsert={PANELS: review_panels(finalists, k)})
 
     dealt = f"pmod(xxhash64({listed(REVIEWS.key)}), {HEATS_PER_ROUND**rounds}) AS heat"
     promoted = (f"heat DIV {HEATS_PER_ROUND} AS heat", f"heat % {HEATS_PER_ROUND} AS seat")
     heats = review_feed.where(IS_COMPLETE).selectExpr("*", dealt).groupBy("asin", "heat").agg(*version, *gathered)
     relays = []
     for to_go in range(rounds, 0, -1):
-        relays.append(Relay(f"{folder}/steps/heats-{to_go}", heats, leaders))
+        relays.append(Relay(f"{folder}/steps/heats-{to_go}", heats, of_seats if relays else of_reviews))
         passed_on = relays[-1].watch(STANDINGS).selectExpr("* EXCEPT (heat)", *promoted)
         heats = passed_on.groupBy("asin", "heat").agg(*version, *seated)
     return LiveTable(folder, PANELS, heats, apply, relays)

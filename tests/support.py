@@ -76,6 +76,11 @@ def rows_read(spark: SparkSession, job_groups: Iterable[str]) -> int:
     return sum(stage.inputRecords() for stage in _stages(spark, job_groups))
 
 
+def rows_shuffled(spark: SparkSession, job_groups: Iterable[str]) -> int:
+    """The rows that the jobs of these groups shuffled."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, job_groups))
+
+
 def shuffled_by(spark: SparkSession, action: Callable[[], object]) -> SimpleNamespace:
     """Run ``action``, and return its ``result`` with the ``rows`` and ``bytes`` that its jobs shuffled."""
     group = uuid.uuid4().hex

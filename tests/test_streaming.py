@@ -27,6 +27,7 @@ from tests.support import (
     frame_of,
     read_rows,
     rows_read,
+    rows_shuffled,
     write_data_folder,
     write_rows,
 )
@@ -359,3 +360,12 @@ def test_stored_reviews_count_once_without_entering_the_state_of_the_leaderboard
     steps = live.catch_up()
     assert_same_rows(live.read().collect(), [("C7'", None, 2, 1), ("C0'", None, 1, 2)])
     assert [state.numRowsTotal for step in steps for state in step.lastProgress.stateOperators] == [4, 1]
+
+
+def test_a_review_that_is_alone_in_its_heat_is_shuffled_only_into_the_state(spark, tmp_path):
+    rows = [staged_review(number, 0, 0, f"P{number}") for number in range(500)]
+    write_rows(tmp_path / "inbox/0.parquet", STAGED_REVIEWS, rows)
+    live = reviews.live_review_panels(watch_table(spark, tmp_path / "inbox", STAGED_REVIEWS), str(tmp_path / "live"))
+    *heats, _ = live.catch_up()
+    assert live.read().count() == 2 * len(rows)
+    assert [rows_shuffled(spark, [step.runId]) for step in heats] == [len(rows)] * 2
