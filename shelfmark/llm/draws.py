@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed, named
 from shelfmark.llm.tasks import ROW_HASH
-from shelfmark.operators.ranking import BEFORE_HERE, number_rows
+from shelfmark.operators.ranking import BEFORE_HERE, number_rows, total_by_slices
 from shelfmark.operators.skew import hot_keys, salted_join, shuffle_partitions
 from shelfmark.sources.scratch import materialize, save
 
@@ -94,4 +94,8 @@ def _number_crowds(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     A serial number lets a range sort part equal rows. Which of them gets which number makes no difference.
     """
     told_apart = materialize(rows.withColumns({"content": F.expr(ROW_HASH), "serial": F.monotonically_increasing_id()}))
-    return number_rows(told_apart, group, "draw, content, serial", "row_no").drop("content", "serial")
+    order, hot = "draw, content, serial", hot_keys(told_apart, *group)
+    if hot.salts:
+        # Slicing all groups leaves a single copy of the rows to keep.
+        return total_by_slices(told_apart, group, order, "1L", "row_no").drop("content", "serial")
+    return number_rows(told_apart, group, order, "row_no", hot).drop("content", "serial")

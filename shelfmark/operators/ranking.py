@@ -59,16 +59,17 @@ def running_total(
     when those groups are known already. An empty ``group`` makes the whole table one group, which is always sliced.
     """
     if not group:
-        return _total_by_slices(rows, group, order, amount, name)
+        return total_by_slices(rows, group, order, amount, name)
     hot = hot or hot_keys(rows, *group)
     in_group = f"sum({amount}) OVER (PARTITION BY {listed(group)} ORDER BY {order} {UP_TO_HERE}) AS {name}"
     if not hot.salts:
         return rows.selectExpr("*", in_group)
-    large = _total_by_slices(rows.where(hot.is_hot(group)), group, order, amount, name)
+    large = total_by_slices(rows.where(hot.is_hot(group)), group, order, amount, name)
     return rows.where(f"NOT {hot.is_hot(group)}").selectExpr("*", in_group).union(large)
 
 
-def _total_by_slices(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
+def total_by_slices(rows: DataFrame, group: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
+    """A ``running_total`` that slices every group. Its result reads only the slices, and no longer ``rows``."""
     # Inside a struct, a null group joins like any other value.
     sliced = slice_in_order(rows, group, order).selectExpr("*", f"struct({listed(['0', *group])}) AS _group")
     offsets = (
