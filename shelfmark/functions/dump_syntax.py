@@ -66,6 +66,12 @@ def label_value(headers: str, label: str) -> str:
     return f"substring(get(filter({headers}, line -> startswith(line, '{label}: ')), 0), {len(label) + 3})"
 
 
+def first_value(text: str, label: str) -> str:
+    """A single ``label_value``, found without looking at the lines below it."""
+    line = rf"regexp_extract({text}, r'\n *+({label}: [^\n]*)')"
+    return f"substring(nullif({line}, ''), {len(label) + 3})"
+
+
 def banner_total(text: str) -> str:
     """The number on the first line that declares a readable record count."""
     declared = rf"regexp_extract_all({text}, r'\n{BANNER_TOTAL}(-?[0-9]+)(?=\n)')"

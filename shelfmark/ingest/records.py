@@ -106,6 +106,12 @@ def parse_records(
     return _with_typed_header(stitched.selectExpr("*", *blanks))
 
 
+def outline_records(fragments: DataFrame) -> DataFrame:
+    """The fragments, still unparsed, each with the ``record_no``, ``batch_no`` and ``asin`` of its record."""
+    asin = dump_syntax.first_value(dump_syntax.framed("text"), "ASIN")
+    return stitch(fragments.selectExpr("*", f"{asin} AS asin"), {"asin": "first"}, {}, by_batch=True)
+
+
 def nest_records(parsed: DataFrame) -> DataFrame:
     """Each parsed record as one nested row, with all its ``paths`` and ``reviews`` in file order.
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfmark.functions.columns import named, union_all
-from shelfmark.model import CATEGORY_PATH_NODES, CATEGORY_PATHS, REVIEWS, SIMILAR_PRODUCTS, Catalog
+from shelfmark.model import CATEGORY_PATH_NODES, CATEGORY_PATHS, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS, Catalog
+from shelfmark.sources.scratch import materialize
+from shelfmark.sources.store import TableStore, Version
 
 _COUNTED = {
     "link_count": SIMILAR_PRODUCTS,
@@ -15,13 +17,35 @@ _COUNTED = {
 }
 
 
-def product_inventory(catalog: Catalog) -> DataFrame:
-    """Every product with the numbers of its links, reviews, paths and nodes."""
+def product_inventory(catalog: Catalog, among: DataFrame | None = None) -> DataFrame:
+    """Every product, or those ``among`` some asins, with the numbers of its links, reviews, paths and nodes."""
     owners = union_all(catalog[table].selectExpr("asin", f"'{name}' AS kind") for name, table in _COUNTED.items())
     counts = owners.groupBy("asin").agg(*named(**{name: f"count_if(kind = '{name}')" for name in _COUNTED}))
-    return catalog.products.join(counts, "asin", "left").fillna(0, list(_COUNTED))
-
-
-def changed_products(before: Catalog, after: Catalog) -> DataFrame:
-    """The rows of ``product_inventory`` that are new or different in ``after``. Here null equals null."""
-    return product_inventory(after).subtract(product_inventory(before))
+    products = catalog.products
+    if among is not None:
+        # Spark moves the join ahead of the aggregate if it can broadcast the asins.
+        products, counts = (rows.join(among, "asin", "left_semi") for rows in (products, counts))
+    return products.join(counts, "asin", "left").fillna(0, list(_COUNTED))
+
+
+def changed_products(before: Catalog, after: Catalog, among: DataFrame | None = None) -> DataFrame:
+    """The rows of ``product_inventory`` that are new or different in ``after``. Here null equals null.
+
+    For two versions of one store, a search ``among`` their ``touched_asins`` finds the same rows with less work.
+    """
+    return product_inventory(after, among).subtract(product_inventory(before, among))
+
+
+def touched_asins(store: TableStore, before: Version, after: Version) -> DataFrame | None:
+    """The asins in the segments that only one of the versions has; None, for all, if they share no segment.
+
+    A segment never changes, so no other product can differ between the two.
+    """
+    touched, share_any = [], False
+    for table in (PRODUCTS, *_COUNTED.values()):
+        old, new = before.filled_segments(table), after.filled_segments(table)
+        shared = set(old) & set(new)
+        share_any |= bool(shared)
+        unshared = Version(segments={table.name: [segment for segment in old + new if segment not in shared]})
+        touched.append(store.read_unpatched(table, unshared).select("asin"))
+    return materialize(union_all(touched).distinct()) if share_any else None

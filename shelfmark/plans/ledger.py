@@ -27,7 +27,9 @@ LOADED_FILES = Table("loaded_files", f"{_ENTRY}, stamp bigint")
 # Each link, review, path and node of a dump, and each staged row, as a hash.
 LOADED_ROWS = Table("loaded_rows", f"{_ENTRY}, asin string, row_hash bigint")
 # What each file of a dump says about each product; see ``shelfmark.plans.listings``.
-LISTINGS = Table("listings", f"{_ENTRY}, {PRODUCTS.schema}, record_no bigint, hash bigint, renumbers boolean")
+LISTINGS = Table(
+    "listings", f"{_ENTRY}, {PRODUCTS.schema}, record_no bigint, hash bigint, text_hash bigint, renumbers boolean"
+)
 
 
 def settled_batches(store: TableStore) -> list[Version]:

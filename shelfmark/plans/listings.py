@@ -4,6 +4,9 @@ A *listing* is all that one file says about one product in one batch: the values
 its last record there, and a ``hash`` of all those records. A null hash means that the file no
 longer has the product. A record that is inserted into a file thus changes one listing and only moves
 the others, while two records of one product that swap places change theirs.
+
+A listing also has a ``text_hash`` of its records as they are written. While that stays the same, a
+rerun does not parse them again. It is null if one of them was read in several fragments.
 """
 
 from __future__ import annotations
@@ -15,9 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed, named, union_all
-from shelfmark.ingest.records import RECORD_KEY
+from shelfmark.ingest.records import RECORD_KEY, outline_records, parse_records
 from shelfmark.model import PRODUCTS, Table
-from shelfmark.operators.merge import latest_per_key, matching_rows
+from shelfmark.operators.merge import append, latest_per_key, matching_rows
 from shelfmark.plans.batch import APPEND_ONLY_TABLES, PRODUCT, Incoming
 from shelfmark.plans.ledger import FILE_KEY, LISTINGS, LOADED_ROWS, Ledger
 from shelfmark.sources.scratch import materialize
@@ -36,25 +39,49 @@ def _entry_hashes(entries: str) -> str:
 _FRAGMENT_HASH = f"""{_entry_hashes("paths")} + {_entry_hashes("reviews")}
     + if(opens, shiftright(xxhash64(to_json(struct({listed(PRODUCTS.columns)}, similar_asins, faults))), 2), 0)"""
 
+_TEXT_HASH = """if(bool_and(whole),
+    xxhash64(sum(CAST(text_hash AS decimal(20))), count(*), max_by(text_hash, record_no)), NULL)"""
+
+
+def parse_changes(
+    fragments: DataFrame, files: DataFrame, rewritten: Collection[int], ledger: Ledger
+) -> tuple[DataFrame, DataFrame]:
+    """The parsed records of the changed ``files``, at least those of changed listings, and their ``differences``.
+
+    Only in the ``rewritten`` batches have any of these files been loaded before.
+    """
+    fragments, intact = fragments.selectExpr("*", "xxhash64(text) AS text_hash"), None
+    if rewritten:
+        fragments, intact = _without_known_text(fragments, files, rewritten, ledger)
+    parsed = parse_records(fragments, by_batch=True)
+    return parsed, materialize(differences(parsed, files, ledger, intact))
+
 
-def differences(parsed: DataFrame, files: DataFrame, ledger: Ledger) -> DataFrame:
+def differences(parsed: DataFrame, files: DataFrame, ledger: Ledger, intact: DataFrame | None = None) -> DataFrame:
     """The listings of the changed ``files`` that are not in the ledger as they now are.
 
     Each says how many ``records`` it has, whether it has ``changed`` or only moved, and whether its
     file ``was_loaded`` before. The ledger is scanned, but only the entries of these files are shuffled.
+    ``intact`` has the listings that are still there, but whose records were not ``parsed``.
     """
     files = files.selectExpr(*FILE_KEY, "loaded_in IS NOT NULL AS was_loaded")
     totals = named(
         records="count_if(opens)",
         record_no="max(record_no)",
         last=f"max_by({PRODUCT}, record_no)",
-        content=f"sum(CAST({_FRAGMENT_HASH} AS decimal(20)))",
+        content="sum(CAST(content AS decimal(20)))",
+        text_hash=_TEXT_HASH,
     )
+    hashes = ["xxhash64(content, records, to_json(last)) AS hash", "text_hash"]
     present = (
-        parsed.groupBy(*LISTING_KEY)
+        # The aggregate sorts its input, so paths and reviews shrink to their hash ahead of it.
+        parsed.selectExpr("*", f"{_FRAGMENT_HASH} AS content")
+        .groupBy(*LISTING_KEY)
         .agg(*totals)
-        .selectExpr(*FILE_KEY, "last.*", "records", "record_no", "xxhash64(content, records, to_json(last)) AS hash")
+        .selectExpr(*FILE_KEY, "last.*", "records", "record_no", *hashes)
     )
+    if intact is not None:
+        present = append(present, intact)
     if not ledger.loaded:
         return present.selectExpr("*", "true AS changed", "false AS was_loaded")
 
@@ -134,5 +161,24 @@ def without_idle_writes(product_rows: DataFrame) -> DataFrame:
     )
 
 
+def _without_known_text(
+    fragments: DataFrame, files: DataFrame, rewritten: Collection[int], ledger: Ledger
+) -> tuple[DataFrame, DataFrame]:
+    """The fragments that need parsing, and the listings that the ledger has word for word, at their new places."""
+    outlined = outline_records(fragments)
+    may_be_known = F.col("batch_no").isin(list(rewritten))
+    totals = named(records="count(*)", record_no="max(record_no)", text_hash=_TEXT_HASH)
+    present = outlined.where(may_be_known).where("record_no >= 0").groupBy(*LISTING_KEY).agg(*totals)
+    entries = ledger.read(LISTINGS).drop("record_no", "renumbers").join(files, FILE_KEY, "left_semi")
+    known = latest_per_key(entries, LISTING_KEY, "run_no").withColumnRenamed("text_hash", "known_text")
+    compared = materialize(present.join(known, LISTING_KEY, "left"))
+    reworded = materialize(compared.where("(text_hash = known_text) IS NOT TRUE").select(*LISTING_KEY))
+
+    # Records are numbered by the fragments that are not whole, so all of those stay.
+    optional = may_be_known & F.col("whole")
+    needed = union_all([outlined.where(~optional), matching_rows(outlined.where(optional), reworded, LISTING_KEY)])
+    return needed.select(*fragments.columns), compared.where("text_hash = known_text")
+
+
 def _row_hash(table: Table) -> str:
     return f"xxhash64('{table.name}', {listed(table.columns)}) AS row_hash"

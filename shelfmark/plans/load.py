@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed, literal_rows, named, union_all
-from shelfmark.ingest.records import parse_records
 from shelfmark.model import CATALOG_TABLES, PRODUCTS, STAGED_TABLES, Catalog, Table
 from shelfmark.operators.constraints import key_violations
 from shelfmark.plans import listings
@@ -220,10 +219,10 @@ class _DumpRun(_Run):
         if not may_replay and files.stamps.keys() <= standing:
             return self._finish(standing)
 
-        # The text is parsed once. Each pass then reads only its own partitions of the typed rows.
+        # New text is parsed once. Each pass then reads only its own partitions of the typed rows.
         is_rerun = ledger.loaded or standing
-        self._parsed = parse_records(read_dump(spark, dump_path, files=to_read if is_rerun else None), by_batch=True)
-        self._differing = materialize(listings.differences(self._parsed, to_read, ledger))
+        fragments = read_dump(spark, dump_path, files=to_read if is_rerun else None)
+        self._parsed, self._differing = listings.parse_changes(fragments, to_read, files.rewritten, ledger)
         totals = named(
             records="coalesce(sum(records), 0)",
             fingerprint="bit_xor(xxhash64(file_name, asin, hash, record_no))",

@@ -8,10 +8,12 @@ from functools import partial
 import pytest
 
 from shelfmark.model import CATALOG_TABLES, DUMP_LINES, PRODUCTS, REVIEWS, STAGED_PRODUCTS, STAGED_TABLES
+from shelfmark.plans import listings
+from shelfmark.plans.changes import changed_products, touched_asins
 from shelfmark.plans.load import load_dump, load_staged, reasons_for
 from shelfmark.plans.validation import RECORD_VIOLATIONS
 from shelfmark.sources.store import TableStore
-from shelfmark.sources.tables import copy_tables
+from shelfmark.sources.tables import catalog_at, copy_tables
 from tests import brute_force
 from tests.awkward_data import START
 from tests.small_dump import write_text
@@ -131,7 +133,17 @@ def a_replay_that_breaks_off_between_commits_is_finished(supplier):
     assert supplier.load() == []
 
 
+def a_record_that_only_moved_is_reported_at_its_new_place(supplier):
+    first, second, last = relisting(1, "A"), relisting(2, "B"), relisting(3, "C")
+    supplier.load(a1=relisting(4, "D"), a2=first + second + last)
+    assert supplier.load(a2=relisting(5, "E") + second + first + last) == [(2, True, 1)]
+    supplier.load(a1=relisting(1, "D") + relisting(6, "A"))
+    reasons = reasons_for(supplier.report.refused, supplier.store, RECORD_VIOLATIONS).collect()
+    assert [row[2:5] for row in reasons] == [(2, "A", "repeated_id")]
+
+
 STORIES = [
+    a_record_that_only_moved_is_reported_at_its_new_place,
     a_later_batch_keeps_the_last_word_until_it_falls_out,
     a_reverted_file_reverts_its_product,
     only_a_swap_of_one_product_s_records_changes_anything,
@@ -155,6 +167,29 @@ def test_story(told, story):
     told[story].result()
 
 
+def test_only_new_text_is_parsed_and_only_touched_products_are_compared(spark, tmp_path, monkeypatch):
+    supplier, parsed_asins, differences = Supplier(spark, tmp_path), [], listings.differences
+    records = [record(n, f"P{n}", ratings=[5]).replace("\n", "\r\n" if n % 2 else "\n") for n in range(30)]
+    supplier.load(a1="".join(records))
+    store, before = supplier.store, supplier.store.current()
+
+    def recording(parsed, *others):
+        parsed_asins.extend(asin for (asin,) in parsed.select("asin").collect())
+        return differences(parsed, *others)
+
+    monkeypatch.setattr(listings, "differences", recording)
+    records[7] = record(7, "P7", ratings=[5, 4])
+    records.insert(3, relisting(9, "P9", "Relisted"))
+    assert supplier.load(a1="".join(reversed(records))) == [(1, True, 3)]
+    # The record that ends a file, or did when it was loaded, is always parsed.
+    assert sorted(parsed_asins) == ["P0", "P29", "P7", "P9", "P9"]
+
+    touched = touched_asins(store, before, store.current())
+    assert_same_rows(touched.collect(), [("P7",), ("P9",)])
+    catalogs = catalog_at(store, before), catalog_at(store, store.current())
+    assert_same_rows(changed_products(*catalogs, among=touched).collect(), changed_products(*catalogs).collect())
+
+
 def test_untouched_files_are_not_opened(spark, tmp_path):
     store, packed = TableStore(spark, tmp_path / "catalog"), tmp_path / "dump/a.txt.gz"
     write_text(tmp_path / "dump/b.txt", record(2, "B"))
