@@ -101,7 +101,8 @@ def _stages(spark: SparkSession, job_groups: Iterable[str]) -> list:
     stages = {}
     for job in jobs:
         # In a long session the store forgets skipped stages first, however new. They did no work.
-        skipped = store.job(job.jobId).numSkippedStages()
+        # A stage that several running jobs skip counts as skipped only for the first to end.
+        skipped = len(job.stageIds) - store.job(job.jobId).numCompletedStages()
         for stage in job.stageIds:
             try:
                 stages[stage] = store.lastStageAttempt(stage)
