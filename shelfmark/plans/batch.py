@@ -78,15 +78,22 @@ def staged_paths(staged_nodes: DataFrame) -> DataFrame:
 
 
 def products_around(
-    incoming: Incoming, written: DataFrame, look_up: Callable[[DataFrame], DataFrame], *other_ids: DataFrame
+    incoming: Incoming,
+    written: DataFrame,
+    look_up: Callable[[DataFrame], DataFrame],
+    *other_ids: DataFrame,
+    owners_listed: bool = False,
 ) -> DataFrame:
     """The stored products that ``incoming`` mentions, or that may hold one of its ids or of the ``other_ids``.
 
     ``written`` has at least every product's present row, and ``look_up`` fetches the products of a
     table of asins. The keys are written out first. Spark then knows their size, and for a small
     batch broadcasts them, so that the stored side is scanned but never shuffled.
+
+    ``owners_listed`` says that every incoming row belongs to an incoming product, as in a dump.
+    Reviews and paths are then not read.
     """
-    owners = (incoming[table].select("asin") for table in APPEND_ONLY_TABLES)
+    owners = [] if owners_listed else [incoming[table].select("asin") for table in APPEND_ONLY_TABLES]
     targets = incoming.similar_products.selectExpr("similar_asin AS asin")
     mentioned = union_all([incoming.products.select("asin", "product_id"), *owners, targets, *other_ids])
     keys = materialize(mentioned.distinct())

@@ -1,6 +1,6 @@
 """What earlier loads took from a source, kept in the catalog beside the rows themselves.
 
-The ledger is three Parquet tables that only grow. A batch's entries are part of the commit that
+The ledger is four Parquet tables that only grow. A batch's entries are part of the commit that
 accepts it, so no crash can separate the two, and a rerun finds what has changed with joins. Of
 several entries for one file or listing, that of the highest ``run_no`` holds.
 """
@@ -24,7 +24,9 @@ _ENTRY = "source string, run_no int, batch_no int, file_name string"
 
 # Each file with a stamp that changes when the file does. It is null once the file is gone.
 LOADED_FILES = Table("loaded_files", f"{_ENTRY}, stamp bigint")
-# Each link, review, path and node of a dump, and each staged row, as a hash.
+# Each fragment of a record in a new file of a dump, with a hash per link, review, path and node.
+LOADED_RECORDS = Table("loaded_records", f"{_ENTRY}, asin string, row_hashes array<bigint>")
+# Single hashes: of each row that an edit adds to a file of a dump, and of each staged row.
 LOADED_ROWS = Table("loaded_rows", f"{_ENTRY}, asin string, row_hash bigint")
 # What each file of a dump says about each product; see ``shelfmark.plans.listings``.
 LISTINGS = Table(
@@ -70,7 +72,7 @@ class Ledger:
         self.unfinished = bool(tries and tries[-1].note.get("to_replay"))
 
     def read(self, table: Table) -> DataFrame:
-        """All entries of the source in one of the three tables."""
+        """All entries of the source in one of the four tables."""
         return self._store.read(table, self._version).where(F.col("source") == self.source).drop("source")
 
     def changed_files(self, present: DataFrame, trust_stamps: bool = True) -> ChangedFiles:

@@ -22,7 +22,7 @@ from shelfmark.ingest.records import RECORD_KEY, outline_records, parse_records
 from shelfmark.model import PRODUCTS, Table
 from shelfmark.operators.merge import append, latest_per_key, matching_rows
 from shelfmark.plans.batch import APPEND_ONLY_TABLES, PRODUCT, Incoming
-from shelfmark.plans.ledger import FILE_KEY, LISTINGS, LOADED_ROWS, Ledger
+from shelfmark.plans.ledger import FILE_KEY, LISTINGS, LOADED_RECORDS, LOADED_ROWS, Ledger
 from shelfmark.sources.scratch import materialize
 
 LISTING_KEY = [*FILE_KEY, "asin"]
@@ -39,6 +39,15 @@ def _entry_hashes(entries: str) -> str:
 _FRAGMENT_HASH = f"""{_entry_hashes("paths")} + {_entry_hashes("reviews")}
     + if(opens, shiftright(xxhash64(to_json(struct({listed(PRODUCTS.columns)}, similar_asins, faults))), 2), 0)"""
 
+# The ``_row_hash`` of every row that a fragment gives.
+_ROW_HASHES = """concat(
+    transform(if(opens, similar_asins, array()), target -> xxhash64('similar_products', asin, target)),
+    transform(reviews, (r, place) ->
+        xxhash64('reviews', asin, r.review_date, r.customer_id, reviews_before + place, r.rating, r.votes, r.helpful)),
+    transform(paths, (nodes, place) -> xxhash64('category_paths', asin, paths_before + place)),
+    flatten(transform(paths, (nodes, place) -> transform(nodes, (node, level) ->
+        xxhash64('category_path_nodes', asin, paths_before + place, node.category_id, level + 1)))))"""
+
 _TEXT_HASH = """if(bool_and(whole),
     xxhash64(sum(CAST(text_hash AS decimal(20))), count(*), max_by(text_hash, record_no)), NULL)"""
 
@@ -54,15 +63,18 @@ def parse_changes(
     if rewritten:
         fragments, intact = _without_known_text(fragments, files, rewritten, ledger)
     parsed = parse_records(fragments, by_batch=True)
-    return parsed, materialize(differences(parsed, files, ledger, intact))
+    return parsed, materialize(differences(parsed, files, ledger, intact, not rewritten))
 
 
-def differences(parsed: DataFrame, files: DataFrame, ledger: Ledger, intact: DataFrame | None = None) -> DataFrame:
+def differences(
+    parsed: DataFrame, files: DataFrame, ledger: Ledger, intact: DataFrame | None = None, all_new: bool = False
+) -> DataFrame:
     """The listings of the changed ``files`` that are not in the ledger as they now are.
 
     Each says how many ``records`` it has, whether it has ``changed`` or only moved, and whether its
     file ``was_loaded`` before. The ledger is scanned, but only the entries of these files are shuffled.
     ``intact`` has the listings that are still there, but whose records were not ``parsed``.
+    If the files are ``all_new``, the ledger has nothing to compare them with.
     """
     files = files.selectExpr(*FILE_KEY, "loaded_in IS NOT NULL AS was_loaded")
     totals = named(
@@ -84,6 +96,8 @@ def differences(parsed: DataFrame, files: DataFrame, ledger: Ledger, intact: Dat
         present = append(present, intact)
     if not ledger.loaded:
         return present.selectExpr("*", "true AS changed", "false AS was_loaded")
+    if all_new:
+        return present.join(files, FILE_KEY).selectExpr("*", "true AS changed")
 
     known = ledger.read(LISTINGS).select(*LISTING_KEY, "run_no", "record_no", "hash").join(files, FILE_KEY)
     now, before = "run_no IS NULL", "max_by(struct(hash, record_no), run_no)"
@@ -110,6 +124,11 @@ def row_hashes(incoming: Incoming) -> DataFrame:
     return union_all(incoming[table].selectExpr(*LISTING_KEY, _row_hash(table)) for table in APPEND_ONLY_TABLES)
 
 
+def record_hashes(parsed: DataFrame) -> DataFrame:
+    """The ``row_hashes`` of all that some records give, as entries for ``LOADED_RECORDS``."""
+    return parsed.selectExpr(*LISTING_KEY, f"{_ROW_HASHES} AS row_hashes")
+
+
 class Replay:
     """The rows with which the loaded ``batches`` do what loading all their files again would do.
 
@@ -123,8 +142,9 @@ class Replay:
         self._changed = differing.where("changed")
         self._listings = union_all([ledger.read(LISTINGS), differing.withColumn("run_no", F.lit(ledger.next_run_no))])
         self.records = materialize(matching_rows(parsed, self._changed, LISTING_KEY))
-        given = matching_rows(ledger.read(LOADED_ROWS), self._changed, ["file_name", "asin"])
-        self._given = materialize(given.select(*_ROW_KEY))
+        single = ledger.read(LOADED_ROWS).selectExpr("*", "array(row_hash) AS row_hashes")
+        given = matching_rows(append(ledger.read(LOADED_RECORDS), single), self._changed, ["file_name", "asin"])
+        self._given = materialize(given.selectExpr("file_name", "asin", "explode(row_hashes) AS row_hash"))
 
     def product_rows(self, whole_batches: Collection[int]) -> DataFrame:
         """The standing listings of the products in question, and of all that the ``whole_batches`` list."""

@@ -31,9 +31,18 @@ from shelfmark.model import CATALOG_TABLES, PRODUCTS, STAGED_TABLES, Catalog, Ta
 from shelfmark.operators.constraints import key_violations
 from shelfmark.plans import listings
 from shelfmark.plans.batch import Incoming, products_around, rows_to_write, with_batch
-from shelfmark.plans.ledger import FILE_KEY, LISTINGS, LOADED_FILES, LOADED_ROWS, ChangedFiles, Ledger, settled_batches
+from shelfmark.plans.ledger import (
+    FILE_KEY,
+    LISTINGS,
+    LOADED_FILES,
+    LOADED_RECORDS,
+    LOADED_ROWS,
+    ChangedFiles,
+    Ledger,
+    settled_batches,
+)
 from shelfmark.plans.validation import DumpSuspects, StagedSuspects
-from shelfmark.sources.dump_files import list_dump_files, read_dump
+from shelfmark.sources.dump_files import list_dump_files, parsing_session, read_dump
 from shelfmark.sources.files import Location
 from shelfmark.sources.scratch import materialize, save, tidy
 from shelfmark.sources.store import Segment, TableStore, Version
@@ -126,6 +135,8 @@ def _of_batches(rows: DataFrame, batches: Iterable[int]) -> DataFrame:
 class _Run:
     """One attempt at loading what has changed in a source."""
 
+    _owners_listed = False
+
     def __init__(self, store: TableStore, source: str, retry: bool) -> None:
         self._store, self._retry = store, retry
         self._version = create_catalog(store)
@@ -152,7 +163,8 @@ class _Run:
         if not version.filled_segments(PRODUCTS):
             return catalog
         written, look_up = self._store.read_unpatched(PRODUCTS, version), partial(self._store.read, PRODUCTS, version)
-        return replace(catalog, products=products_around(incoming, written, look_up, *other_ids))
+        products = products_around(incoming, written, look_up, *other_ids, owners_listed=self._owners_listed)
+        return replace(catalog, products=products)
 
     def _outcome(
         self, suspects: DumpSuspects | StagedSuspects, batches: Collection[int], accepted: Sequence[int]
@@ -201,6 +213,7 @@ class _Run:
 class _DumpRun(_Run):
     """By default only files with a new size or time are read. Only listings with new content are tried."""
 
+    _owners_listed = True
     _files: ChangedFiles
     _parsed: DataFrame
     _differing: DataFrame
@@ -221,7 +234,7 @@ class _DumpRun(_Run):
 
         # New text is parsed once. Each pass then reads only its own partitions of the typed rows.
         is_rerun = ledger.loaded or standing
-        fragments = read_dump(spark, dump_path, files=to_read if is_rerun else None)
+        fragments = read_dump(parsing_session(to_read), dump_path, files=to_read if is_rerun else None)
         self._parsed, self._differing = listings.parse_changes(fragments, to_read, files.rewritten, ledger)
         totals = named(
             records="coalesce(sum(records), 0)",
@@ -251,6 +264,8 @@ class _DumpRun(_Run):
         suspects = DumpSuspects(self._catalog_around(Incoming.from_dump(records)), records)
         accepted = suspects.acceptable(batches)
         rows = self._outcome(suspects, batches, accepted) | self._entries(suspects, accepted)
+        if accepted:
+            rows[LOADED_RECORDS] = listings.record_hashes(_of_batches(records, accepted))
         for batch_no, segments in self._write(rows, batches).items():
             self._publish(batch_no, batch_no in accepted, segments)
 
@@ -275,6 +290,7 @@ class _DumpRun(_Run):
         rows = self._outcome(suspects, tried, accepted) | self._entries(suspects, accepted)
         if accepted:
             rows[PRODUCTS] = listings.without_idle_writes(rows[PRODUCTS])
+            rows[LOADED_ROWS] = listings.row_hashes(suspects.incoming.only(accepted))
         written = [(n, segments) for n, segments in self._write(rows, tried).items() if segments or n in turned]
         # If nothing is left of an unfinished replay, an empty commit says so.
         commits = written or [(batch_no, {}) for batch_no in accepted[-1:]]
@@ -282,13 +298,12 @@ class _DumpRun(_Run):
             self._publish(batch_no, batch_no in accepted, segments, to_replay=len(commits) - place)
 
     def _entries(self, suspects: DumpSuspects, accepted: Sequence[int]) -> dict[Table, DataFrame]:
-        """What the accepted batches add to the ledger."""
+        """What the accepted batches add to the ledger, apart from the hashes of their rows."""
         if not accepted:
             return {}
         return {
             LOADED_FILES: self._files.of(accepted),
             LISTINGS: listings.with_renumbering(_of_batches(self._differing, accepted), suspects.catalog.products),
-            LOADED_ROWS: listings.row_hashes(suspects.incoming.only(accepted)),
         }
 
 

@@ -12,6 +12,7 @@ around them, and for a small batch its other tables are scanned but not shuffled
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +22,7 @@ from shelfmark.functions.columns import key_text, listed, named, union_all
 from shelfmark.ingest.records import RECORD_KEY
 from shelfmark.model import CATEGORY_PATH_NODES, PRODUCTS, REVIEWS, SIMILAR_PRODUCTS, STAGED_PATH_NODES, Catalog, Table
 from shelfmark.operators.constraints import column_violations, describe_violation, key_violations, too_long
-from shelfmark.operators.merge import latest_per_key, matching_rows, missing_rows
+from shelfmark.operators.merge import latest_per_key, matching_rows, missing_rows, rows_near
 from shelfmark.operators.ranking import UP_TO_HERE
 from shelfmark.plans.batch import APPEND_ONLY_TABLES, Incoming
 from shelfmark.sources.scratch import materialize
@@ -140,8 +141,9 @@ class DumpSuspects(Suspects):
         self, catalog: Catalog, parsed: DataFrame, rows_of: Callable[[DataFrame], Incoming] = Incoming.from_dump
     ) -> None:
         self._parsed = parsed
-        self._rivals = rows_of(_records_that_can_clash(catalog, parsed))
-        found = (_flawed_records(parsed.where("opens")), _key_clashes(catalog, self._rivals))
+        stored, records = _what_can_clash(catalog, parsed)
+        self._rivals = rows_of(records)
+        found = (_flawed_records(parsed.where("opens")), _key_clashes(stored, self._rivals))
         super().__init__(catalog, rows_of(parsed), *found)
 
     def reasons(self, refused: Collection[int], accepted: Collection[int]) -> tuple[Table, DataFrame]:
@@ -205,14 +207,24 @@ def _flawed_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _records_that_can_clash(catalog: Catalog, parsed: DataFrame) -> DataFrame:
-    """The records that repeat a key of their own, or whose asin, with which every key starts, has other rows."""
-    owners = parsed.where("opens").groupBy("asin").agg(*named(clash="count(*) > 1 OR bool_or(repeats_key)"))
+def _what_can_clash(catalog: Catalog, parsed: DataFrame) -> tuple[Catalog, DataFrame]:
+    """The catalog with little more than the keys that a record may repeat, and the records that may repeat any.
+
+    Those repeat a key of their own, or their asin, with which every key starts, has other rows. Both sides
+    are thinned out as they are scanned, so neither is shuffled whole when the clashes are too many to broadcast.
+    """
+    with_rows = parsed.where("path_count > 0 OR review_count > 0 OR size(similar_asins) > 0")
+    owners = with_rows.where("opens").groupBy("asin").agg(*named(clash="count(*) > 1 OR bool_or(repeats_key)"))
     owners = materialize(owners)
+    keys = union_all(catalog[table].selectExpr(*table.key, f"'{table.name}' AS kind") for table in APPEND_ONLY_TABLES)
     # Spark moves the join ahead of the aggregate if it can broadcast the owners, and else shuffles one row per asin.
-    stored = union_all(catalog[table].select("asin") for table in APPEND_ONLY_TABLES).distinct()
-    contested = materialize(owners.where("clash").select("asin").union(stored.join(owners, "asin", "left_semi")))
-    return materialize(parsed.join(contested, "asin", "left_semi").hint("rebalance"))
+    stored = keys.select("asin").distinct().join(owners, "asin", "left_semi").selectExpr("asin", "true AS stored")
+    contested = materialize(union_all([owners.where("clash").select("asin"), stored]))
+
+    near = rows_near(keys, contested.where("stored"), ["asin"])
+    thinned = replace(catalog, **{table.name: near.where(f"kind = '{table.name}'") for table in APPEND_ONLY_TABLES})
+    records = rows_near(with_rows, contested, ["asin"]).join(contested, "asin", "left_semi")
+    return thinned, materialize(records.hint("rebalance"))
 
 
 def _misfits(incoming: Incoming) -> DataFrame:

@@ -38,6 +38,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("shelfmark").config(map=chosen).getOrCreate()
 
 
+def with_defaults(spark: SparkSession, settings: Mapping[str, int | str]) -> SparkSession:
+    """A copy of the session, with those of the ``settings`` that it leaves unset. ``spark`` stays as it is."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            copy.conf.set(name, value)
+    return copy
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

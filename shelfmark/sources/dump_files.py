@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import listed, literal_rows, named
 from shelfmark.operators.skew import rows_per_task
+from shelfmark.session import with_defaults
 from shelfmark.sources.files import Location
 from shelfmark.sources.fragments import cut_into_fragments
 from shelfmark.sources.tables import stream_options
@@ -35,6 +36,10 @@ TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Files are picked for reading by their bucket, so that a list of any length becomes a filter of bounded size.
 FILE_BUCKETS = 1 << 16
 
+# Each core parses this many splits in turn, as far as the bounds on their size allow.
+SPLITS_PER_CORE = 4
+MIN_SPLIT_BYTES, MAX_SPLIT_BYTES = 4 << 20, 128 << 20
+
 _LINE_COLUMNS = ("_metadata.file_path AS url", "_metadata.file_block_start AS offset", "value AS line")
 _PIECE = rf"r'file=([^/]*)\{SPLIT_SUFFIX}/piece=(-?[0-9]+)/'"
 
@@ -80,12 +85,33 @@ def dump_file_names(spark: SparkSession, path: str) -> DataFrame:
 
 
 def list_dump_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``batch_no`` and ``file_name`` with its ``bucket``, and a ``stamp`` of its size and time. None is opened."""
+    """Each ``batch_no`` and ``file_name`` with its ``bucket``, its ``size``, and a ``stamp`` of its size and time.
+
+    None is opened.
+    """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
     pieces = listing.selectExpr("_metadata.file_path AS url", "length", "modificationTime")
     pieces = _describe_files(pieces.withColumn("bucket", _bucket(_url_within(spark, path))), path)
     stamp = named(stamp="bit_xor(xxhash64(url, length, modificationTime))", bucket="min(bucket)")
-    return pieces.groupBy("batch_no", "file_name").agg(*stamp)
+    return pieces.groupBy("batch_no", "file_name").agg(*stamp, *named(size="sum(length)"))
+
+
+def parsing_session(files: DataFrame) -> SparkSession:
+    """A session that deals some ``files`` of ``list_dump_files``, and the tables made from them, evenly to tasks.
+
+    By default Spark counts opening a file like reading 4 MB and makes one task per core. Parsing costs far
+    more than reading, so the task that gets the largest files would run long after the others have ended.
+    """
+    spark = files.sparkSession
+    (size,) = files.selectExpr("coalesce(sum(size), 0)").first()
+    share = size // (SPLITS_PER_CORE * spark.sparkContext.defaultParallelism)
+    settings = {
+        "spark.sql.files.maxPartitionBytes": min(max(share, MIN_SPLIT_BYTES), MAX_SPLIT_BYTES),
+        "spark.sql.files.openCostInBytes": "256k",
+        # A task with files of several batches then writes its records without sorting them.
+        "spark.sql.maxConcurrentOutputFileWriters": 8,
+    }
+    return with_defaults(spark, settings)
 
 
 def in_blocks(dump_lines: DataFrame) -> DataFrame:
